@@ -1,0 +1,93 @@
+"""Parquet tables that take appends and upserts, each applied whole and at most once.
+
+A write may carry its own version number, such as a stream's batch number. Writing a number that
+the table already has does nothing, which makes replays after a stop harmless.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pricelens.operators.joins import lookup
+from pricelens.sources.tables import empty_table
+from pricelens.sources.versions import Version, VersionedFolder
+
+
+class _StoredTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.folder = VersionedFolder(spark, path)
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
+
+    def has(self, number: int | None) -> bool:
+        """Whether the write with this number has been applied."""
+        return number is not None and number <= self.folder.last_number()
+
+    def _scan(self, versions: Sequence[Version], schema: str) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+
+
+class AppendTable(_StoredTable):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add ``rows``."""
+        if not self.has(number):
+            with self.folder.publish(number, full=False) as path:
+                rows.select(*self.columns).write.parquet(path)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self.folder.versions(), self.schema)
+
+    def read_last(self) -> DataFrame:
+        """The rows of the newest append."""
+        return self._scan(self.folder.versions()[-1:], self.schema)
+
+
+class KeyedTable(_StoredTable):
+    """A table in which a write replaces all rows of the keys it holds and leaves the rest untouched.
+
+    A write costs only its own rows. Reading drops the rows that a later write replaced, and after
+    ``max_deltas`` writes the table is rewritten whole so that reading stays cheap. Null is a key
+    like any other, and a key may have many rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_deltas: int = 16):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.max_deltas = max_deltas
+
+    def upsert(self, rows: DataFrame, number: int | None = None, clear: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of the earlier rows of their keys, and of the keys in ``clear``."""
+        live = self.folder.live()
+        last = live[-1].number if live else 0
+        number = last + 1 if number is None else number
+        if number <= last:
+            return
+        changes = rows.select(*self.columns)
+        if clear is not None:
+            cleared = clear.select(*self.keys, F.lit(True).alias("_cleared"))
+            changes = changes.unionByName(cleared, allowMissingColumns=True)
+        self._write(changes, number, full=not live)
+        if len(live) >= self.max_deltas:
+            self._write(self.read(), number, full=True)
+
+    def read(self) -> DataFrame:
+        """The current rows. The result keeps showing them after later writes."""
+        live = self.folder.live()
+        schema = f"{self.schema}, _version bigint, _cleared boolean"
+        rows = self._scan(live, schema).where("_cleared IS NULL")
+        if len(live) > 1:
+            rewritten = self._scan(live[1:], schema).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+            rows = lookup(rows, rewritten, self.keys, match_nulls=True).where("_newest IS NULL OR _version = _newest")
+        return rows.select(*self.columns)
+
+    def _write(self, rows: DataFrame, number: int, full: bool) -> None:
+        with self.folder.publish(number, full) as path:
+            rows.withColumn("_version", F.lit(number).cast("bigint")).write.parquet(path)

@@ -1,0 +1,82 @@
+"""Output folders that are replaced whole or not at all.
+
+Every write goes to a new subfolder and becomes current when an empty marker of the same name is
+created in ``_published``. That needs no rename, so it is as safe on an object store as on HDFS, and
+a job that stops halfway leaves the previous output in force. Nothing is ever deleted here. A folder
+takes one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelens.sources.documents import locate
+
+MARKER = re.compile(r"/_published/(v(\d+)-(full|delta)-[0-9a-f]+)[,}]")
+
+
+class Version(NamedTuple):
+    """A published subfolder. A full one stands alone; the others add to those before them."""
+
+    number: int
+    full: bool
+    path: str
+
+
+class VersionedFolder:
+    """A folder of numbered versions of one output."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._files, self._markers = locate(spark, f"{self.path}/_published")
+
+    def versions(self) -> list[Version]:
+        """Every published version, oldest first."""
+        if not self._files.exists(self._markers):
+            return []
+        # One string crosses from the JVM, rather than several calls for each marker.
+        jvm = self.spark._jvm
+        markers = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._markers))
+        found = MARKER.findall(getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(markers))
+        return sorted(Version(int(number), kind == "full", f"{self.path}/{name}") for name, number, kind in found)
+
+    def live(self) -> list[Version]:
+        """The versions that make up the current output: the last full one and all after it."""
+        versions = self.versions()
+        return versions[max((i for i, version in enumerate(versions) if version.full), default=0) :]
+
+    def superseded(self) -> list[Version]:
+        """The versions that no new reader needs, for a retention job to remove."""
+        live = set(self.live())
+        return [version for version in self.versions() if version not in live]
+
+    def last_number(self) -> int:
+        """The number of the newest version, or 0 before the first."""
+        return max((version.number for version in self.versions()), default=0)
+
+    def current(self) -> str:
+        """The path of the newest version."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been published in {self.path}.")
+        return versions[-1].path
+
+    @contextmanager
+    def publish(self, number: int | None = None, full: bool = True) -> Iterator[str]:
+        """Yield a new path to write to, and make it current if the block ends without an error."""
+        number = self.last_number() + 1 if number is None else number
+        name = f"v{number:08d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{name}"
+        self._files.create(self._markers.suffix(f"/{name}"), False).close()
+
+
+def export_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Publish ``rows`` as Parquet in place of the folder's earlier export, and return them as stored."""
+    with VersionedFolder(rows.sparkSession, folder).publish() as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
