@@ -108,9 +108,7 @@ def best_per_spelling(clean: DataFrame) -> DataFrame:
     Every later choice can be made from these rows, so keys are worked out once per spelling rather
     than once per listing.
     """
-    # Leading with a hash lets the aggregation's sort compare eight bytes instead of whole names.
-    hashed = clean.withColumn("_hash", F.xxhash64("name", "set_slug"))
-    return with_keys(best_listings(hashed, ["_hash", "name", "set_slug"]).drop("_hash"))
+    return with_keys(best_listings(clean, ["name", "set_slug"]))
 
 
 def best_per_card_set(clean: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.learning.classifier import Classifier, Setting, margins
+from pricelens.learning.classifier import Classifier, Setting, with_margins
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, grid_search
 from pricelens.operators import metrics, splits, tiers
@@ -88,7 +88,7 @@ def score_by_model(rows: DataFrame, classifiers: Sequence[Classifier], *carry: s
         )
 
     verdicts = F.array(*(verdict(place, classifier) for place, classifier in enumerate(classifiers)))
-    return rows.withColumn("margins", margins(rows, classifiers)).select(*carry, F.inline(verdicts))
+    return with_margins(rows, classifiers).select(*carry, F.inline(verdicts))
 
 
 def _records(rows: DataFrame) -> list[dict]:

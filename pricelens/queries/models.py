@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.learning.classifier import Setting, margins
+from pricelens.learning.classifier import Setting, with_margins
 from pricelens.learning.fitting import fit_classifiers
 from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, grid_search, tune_threshold
 from pricelens.operators import splits, tiers
@@ -95,7 +95,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     logistic, svm = saved.classifier("logistic"), saved.classifier("svm")
     links = tiers.priced(inputs.priced_catalog(spark, data_dir).full())
     probability, margin = logistic.score(F.col("margins")[0]), svm.score(F.col("margins")[1])
-    return links.withColumn("margins", margins(links, [logistic, svm])).select(
+    return with_margins(links, [logistic, svm]).select(
         "link_id",
         "price_tier",
         probability.alias("probability"),
