@@ -15,7 +15,7 @@ from pricelens.functions.text import term_counts
 from pricelens.learning.spec import FeatureSpec
 from pricelens.operators.joins import lookup
 from pricelens.operators.ordering import running_totals
-from pricelens.sources.tables import empty_table
+from pricelens.sources.tables import small_table
 
 # One row per feature. "source" is its input column, and "token" its term or category.
 FEATURE_SCHEMA = "block string, source string, token string, idf double, fill string, median double, scale double"
@@ -72,7 +72,7 @@ def fit_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_feature_table(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """All fitted features, with their ``block`` and ``feature_name``. ``FEATURE_ORDER`` puts them in order."""
     rows = spec.select(rows)
-    blocks = [empty_table(rows.sparkSession, FEATURE_SCHEMA)]
+    blocks = [small_table(rows.sparkSession, FEATURE_SCHEMA)]
     if spec.text:
         vocabulary = fit_vocabulary(rows, spec).selectExpr("'text' AS block", "term AS token", "idf")
         blocks.append(vocabulary.withColumn("source", F.lit(spec.text)))

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import lookup
+from pricelens.sources.tables import small_table
 from pricelens.workspace import materialize
 
 
@@ -22,31 +24,43 @@ def running_totals(
     sample and are therefore checkpointed: a retried task must see the same ones.
     """
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    if ranged.rdd.getNumPartitions() > 1:
+        return totals_over_ranges(ranged, order, amounts, by).drop("_range")
+    # Adaptive execution found the rows few enough for one range, which has nothing before it.
+    group = Window.partitionBy(*by, "_range")
+    totals = {f"total_{name}": F.sum(F.expr(amount)).over(group) for name, amount in amounts.items()}
+    return ranged.withColumns({**_sums_in_range(order, amounts, by), **totals}).drop("_range")
+
+
+def totals_over_ranges(
+    ranged: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """``running_totals`` for rows that already lie in ordered ranges of bounded size, numbered by ``_range``."""
     part = [*by, "_range"]
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
-
-    if ranged.rdd.getNumPartitions() <= 1:
-        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return ranged.select(
-            *rows.columns,
-            *(total.over(so_far).alias(name) for name, total in sums.items()),
-            *(total.over(whole).alias(f"total_{name}") for name, total in sums.items()),
-        )
-
-    offsets = _range_offsets(ranged.groupBy(*part).agg(*(total.alias(name) for name, total in sums.items())), by)
-    local = ranged.withColumns({f"_local_{name}": total.over(so_far) for name, total in sums.items()})
-    return lookup(local, offsets, part, match_nulls=True).select(
-        *rows.columns,
-        *(F.expr(f"_before_{name} + _local_{name} AS {name}") for name in amounts),
+    subtotals = ranged.groupBy(*part).agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
+    local = ranged.withColumns(_sums_in_range(order, amounts, by))
+    return lookup(local, _range_offsets(subtotals, by), part, match_nulls=True).select(
+        *ranged.columns,
+        *(F.expr(f"_before_{name} + {name} AS {name}") for name in amounts),
         *(f"total_{name}" for name in amounts),
     )
 
 
+def _sums_in_range(order: Sequence[Column | str], amounts: Mapping[str, str], by: Sequence[str]) -> dict[str, Column]:
+    so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.sum(F.expr(amount)).over(so_far) for name, amount in amounts.items()}
+
+
 def _range_offsets(subtotals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """What precedes each range in its group. A group has at most one row per shuffle partition here."""
+    """What precedes each range in its group. A group has only one row per range here."""
     names = subtotals.columns[len(by) + 1 :]
-    ranges = Window.partitionBy(*by or [F.isnull("_range")]).orderBy("_range")
+    if not by:
+        found = np.array(sorted(subtotals.collect()), dtype=np.int64).reshape(-1, len(names) + 1)
+        sums = found[:, 1:]
+        offsets = np.hstack([found[:, :1], sums.cumsum(axis=0) - sums, np.broadcast_to(sums.sum(axis=0), sums.shape)])
+        columns = ["_range", *(f"_before_{name}" for name in names), *(f"total_{name}" for name in names)]
+        return small_table(subtotals.sparkSession, ", ".join(f"{name} bigint" for name in columns), offsets.tolist())
+    ranges = Window.partitionBy(*by).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return subtotals.select(

@@ -10,7 +10,7 @@ from pricelens.plans.reconcile import Reconciliation, reconcile
 from pricelens.plans.scanning import Feed, snapshot_sets
 from pricelens.plans.training import SavedModels, TrainingSettings, train_price_tier
 from pricelens.settings import PricingSettings
-from pricelens.sources.price_files import NoUsableFilesError, read_folder
+from pricelens.sources.price_files import NoUsableFilesError, read_trees
 from pricelens.sources.snapshots import SnapshotFolder
 from pricelens.sources.versions import VersionedFolder
 
@@ -48,7 +48,7 @@ def scan_reconcile_train(
         paths = SnapshotFolder(spark, snapshots).current_paths()
         if not paths:
             raise NoUsableFilesError("No requested set has a complete scan.")
-        reconcile(read_folder(spark, paths, ".csv", recursive=True), rules, catalog, reconciled, pricing, run)
+        reconcile(read_trees(spark, paths), rules, catalog, reconciled, pricing, run)
     priced_catalog = Reconciliation.latest(spark, reconciled).table("priced_catalog")
     if is_due(models):
         train_price_tier(priced_catalog, models, training, "link_id", run)

@@ -67,6 +67,20 @@ def price_catalog(clean: DataFrame, catalog: Catalog, settings: PricingSettings
     return PricedCatalog(catalog, spellings, printings.withColumn("price_tier", tier_at(cut.threshold)), cut)
 
 
+class Summary(NamedTuple):
+    """A run's counts of files and rows, and the lowest top-tier price."""
+
+    n_files: int
+    n_skipped: int
+    n_read: int
+    n_clean: int
+    n_best: int
+    n_catalog: int
+    n_priced: int
+    n_positive: int
+    threshold: float | None
+
+
 @dataclass(frozen=True)
 class Reconciliation:
     """A published run: a folder of CSV tables and a summary of its counts."""
@@ -79,9 +93,9 @@ class Reconciliation:
         """The current run in an output folder."""
         return cls(spark, VersionedFolder(spark, output).current())
 
-    def summary(self) -> dict:
+    def summary(self) -> Summary:
         """The run's counts and threshold."""
-        return read_document(self.spark, f"{self.path}/summary.json")
+        return Summary(**read_document(self.spark, f"{self.path}/summary.json"))
 
     def table(self, name: str) -> DataFrame:
         """``clean_prices``, ``best_prices``, ``priced_catalog``, ``labelled`` or ``skipped_files``, with its types."""
@@ -130,15 +144,9 @@ def reconcile(
             lambda: run.write("priced_catalog", result.full()),
             lambda: run.write("labelled", result.labelled()),
         )
-        summary = {
-            **file_counts.asDict(),
-            "n_read": n_read,
-            "n_clean": n_clean,
-            "n_best": n_best,
-            "n_catalog": n_catalog,
-            **{name: result.cut[name] for name in ("n_priced", "n_positive", "threshold")},
-        }
-        write_document(spark, f"{path}/summary.json", summary)
+        cut = result.cut
+        summary = Summary(*file_counts, n_read, n_clean, n_best, n_catalog, cut.n_priced, cut.n_positive, cut.threshold)
+        write_document(spark, f"{path}/summary.json", summary._asdict())
     log.info("Reconciled into %s: %s", path, summary)
     return run
 

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the queries over price dumps and catalog files."""
 
-from pricelens.queries.pricing_sql import BEST_FIRST, BEST_PRICE_PER_CARD_SET, CASCADE, CLEANING, stripped
+from pricelens.learning.spec import NUMBER_COLUMNS
+from pricelens.queries.pricing_sql import BEST_FIRST, BEST_PRICE_PER_CARD_SET, CASCADE, CLEANING, stripped, without_nan
 from pricelens.sources.price_files import NULL_TOKENS
 
 DUMPS = rf"""
@@ -41,9 +42,9 @@ GATE_PRICE_FILES = f"WITH {DUMPS} SELECT * FROM verdicts"
 
 COMBINE_PRICE_FILES = f"WITH {DUMPS} SELECT * FROM listings"
 
-LOAD_CATALOG_CSV = r"""
+LOAD_CATALOG_CSV = rf"""
 SELECT id, nullif(COLUMNS('^(name|description|frame_type|attribute|race|archetype|type)$'), '') AS '\1',
-       nullif(COLUMNS('^(atk|def|level|linkval|views|upvotes|favorites|comments)$'), 'NaN'::DOUBLE) AS '\1',
+       {without_nan(*NUMBER_COLUMNS)},
        (SELECT count(*) FROM card_set_links WHERE card_id = c.id) AS n_links,
        (SELECT count(DISTINCT set_name) FROM card_set_links JOIN card_sets s ON s.id = set_id WHERE card_id = c.id)
            AS n_sets

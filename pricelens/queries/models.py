@@ -17,8 +17,8 @@ from pricelens.workspace import materialize, new_folder, spread
 
 LOGISTIC = Setting("logistic", max_iter=2000)
 SVM = Setting("svm", max_iter=5000)
-# Coefficients that people will read are fitted more tightly than scoring needs.
-TIGHT_TOLERANCE = 1e-5
+# Coefficients that people will read are fitted until the objective is provably this close to its minimum.
+COEFFICIENT_GAP = 0.01
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coefficients(spark: SparkSession, data_dir: str, setting: Setting) -> DataFrame:
     rows = _labelled(spark, data_dir)
-    (classifier,) = fit_classifiers(rows, [replace(setting, tol=TIGHT_TOLERANCE)])
+    (classifier,) = fit_classifiers(rows, [replace(setting, max_gap=COEFFICIENT_GAP)])
     has_both_tiers = len(splits.tier_sizes(rows)) == 2
     return classifier.coefficients(spark).where(F.lit(has_both_tiers))
 

@@ -18,6 +18,11 @@ def key(name: str) -> str:
     return f"lower({stripped(without_punctuation)})"
 
 
+def without_nan(*columns: str) -> str:
+    """SQL for the columns with NaN turned into null."""
+    return ", ".join(f'if(isnan("{name}"), NULL, "{name}") AS "{name}"' for name in columns)
+
+
 def threshold(relation: str) -> str:
     """SQL for the lowest price in the top fifth of a relation."""
     return f"""(SELECT min(price_market) FROM (
@@ -138,7 +143,7 @@ SELECT *, (price_market >= {threshold("matched")})::INT AS price_tier FROM match
 
 EXPORT_LABELLED_CATALOG = f"""WITH RECURSIVE {ARCHIVE}, {CASCADE}
 SELECT link_id, nullif(COLUMNS('^(name|set_name|description|frame_type|attribute|race|archetype)$'), '') AS '\\1',
-       nullif(COLUMNS('^(atk|def|level|linkval)$'), 'NaN'::DOUBLE) AS '\\1', price_market, price_tier
+       {without_nan("atk", "def", "level", "linkval")}, price_market, price_tier
 FROM (SELECT p.*, c.* EXCLUDE (name) FROM priced_catalog p JOIN cards c ON c.id = card_id)
 WHERE price_market IS NOT NULL"""
 

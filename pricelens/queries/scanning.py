@@ -60,9 +60,9 @@ def fetch_set_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_card_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every variant of every scanned card, and quarantine the pages that aren't good."""
-    cards, faulty = feed.sort_pages(feed.distinct_pages(read_table(spark, data_dir, "card_pages")))
-    export_parquet(faulty, new_folder(spark, "quarantined-pages"))
-    return scans.variant_listings(cards).select(*CARD_PLACE, "variant_index", *LISTING)
+    parsed = feed.parse_once(feed.distinct_pages(read_table(spark, data_dir, "card_pages")))
+    export_parquet(feed.faulty_pages(parsed), new_folder(spark, "quarantined-pages"))
+    return scans.variant_listings(feed.page_cards(parsed)).select(*CARD_PLACE, "variant_index", *LISTING)
 
 
 def max_variant_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,11 @@ def page_cards(parsed: DataFrame, *carry: str) -> DataFrame:
     return cards.select(*PAGE_KEY, *carry, "card_index", "card.*")
 
 
-def sort_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From one parse: the cards of the good pages, and the other pages, whole and with their fault."""
-    parsed = materialize(parse_card_pages(pages).withColumn("body", F.expr("if(fault IS NULL, NULL, body)")))
-    return page_cards(parsed), parsed.where("fault IS NOT NULL").drop("cards", "n_cards")
+def parse_once(pages: DataFrame) -> DataFrame:
+    """``parse_card_pages`` for several readers. Only faulty pages keep their body."""
+    return materialize(parse_card_pages(pages).withColumn("body", F.expr("if(fault IS NULL, NULL, body)")))
+
+
+def faulty_pages(parsed: DataFrame) -> DataFrame:
+    """The pages that aren't good, whole and with their fault, for quarantine."""
+    return parsed.where("fault IS NOT NULL").drop("cards", "n_cards")

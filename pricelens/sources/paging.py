@@ -13,6 +13,7 @@ from pricelens.operators.scans import PAGE_SIZE, SCAN_KEY, page_slots, scan_stop
 from pricelens.sources.feed import FIRST_ERROR_STATUS, PAGE_KEY, distinct_pages, parse_card_pages
 from pricelens.sources.stored import AppendTable
 from pricelens.sources.tables import SCHEMAS
+from pricelens.workspace import materialize
 
 # Takes cursors (scan_id, set_slug, page_offset) and returns card pages: for each cursor, a row for every
 # offset asked from there on, going no further than the first without cards. An offset that got no
@@ -96,7 +97,7 @@ class PageArchive:
         Scans go on from where the archive leaves off, so a stored page is never fetched again.
         Returns the ``result`` and ``n_cards`` of every offset that the scans have asked for.
         """
-        starts = scans.select(*SCAN_KEY, F.lit(0).alias("page_offset")).distinct()
+        starts = materialize(scans.select(*SCAN_KEY, F.lit(0).alias("page_offset")).distinct())
         cursors = self._open_cursors(starts) if self.table.has(1) else starts
         while not cursors.isEmpty():
             self.table.append(parse_card_pages(source(cursors)))

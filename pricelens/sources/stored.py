@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.operators.joins import lookup
-from pricelens.sources.tables import empty_table
+from pricelens.sources.tables import small_table
 from pricelens.sources.versions import Version, VersionedFolder
 
 
@@ -28,7 +28,7 @@ class _StoredTable:
 
     def _scan(self, versions: Sequence[Version], schema: str) -> DataFrame:
         if not versions:
-            return empty_table(self.spark, schema)
+            return small_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
 

@@ -1,6 +1,11 @@
 """The standard input tables: their declared schemas, and reading them from a folder of Parquet."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CARD_COLUMNS = (
     "name string, description string, frame_type string, attribute string, race string, archetype string, "
@@ -40,6 +45,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> Da
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows, or none, as a table whose size the optimizer knows and that needs no Python task to read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -34,8 +34,9 @@ class PriceFileStream(StreamJob):
         return price_files.choose_dumps(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.skipped.append(price_files.gate_files(batch).where("NOT accepted"), number)
-        self.table.append(prices.clean_listings(price_files.file_listings(spread(batch)), self.rules), number)
+        files = price_files.load_large_files(spread(batch))
+        self.skipped.append(price_files.gate_files(files).where("NOT accepted"), number)
+        self.table.append(prices.clean_listings(price_files.file_listings(files), self.rules), number)
 
 
 class BestPriceStream(StreamJob):
