@@ -1,6 +1,7 @@
 """Keys for names and headers, titles for slugs, and the terms of a rules text."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def terms(text: Column | str) -> Column:
+@cache
+def terms(text: str) -> Column:
     """The lower-cased words of two or more characters, then each pair of neighbouring words."""
     words = F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CLASS}]{{2,}}+"), 0)
 
@@ -63,7 +65,8 @@ def terms(text: Column | str) -> Column:
     return _let(words, with_pairs)
 
 
-def term_counts(text: Column | str) -> Column:
+@cache
+def term_counts(text: str) -> Column:
     """The distinct terms of a text in code point order, as ``array<struct<term, term_count>>``."""
 
     def run_lengths(ordered: Column) -> Column:

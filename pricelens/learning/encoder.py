@@ -5,12 +5,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import term_counts
+from pricelens.functions.text import terms
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.statistics import FEATURE_ORDER
+from pricelens.operators.columns import with_costly_column
 
 # A linear model sends one coefficient per feature to every task, so their number has a limit.
 MAX_FEATURES = 2_000_000
@@ -32,16 +33,17 @@ def _known(values: pa.Array, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TextCoder(NamedTuple):
-    """Term counts to TF-IDF weights of unit length."""
+    """Each row's list of terms to TF-IDF weights of unit length."""
 
     terms: pa.Array
     idf: np.ndarray
 
-    def __call__(self, counts: pa.ListArray) -> Entries:
-        terms, occurrences = counts.flatten().flatten()
-        found, features = _known(terms, self.terms)
-        rows = pc.list_parent_indices(counts).to_numpy()[found]
-        raw = occurrences.to_numpy()[found] * self.idf[features]
+    def __call__(self, term_lists: pa.ListArray) -> Entries:
+        found, features = _known(term_lists.flatten(), self.terms)
+        rows = pc.list_parent_indices(term_lists).to_numpy()[found]
+        cells, occurrences = np.unique(rows << 32 | features, return_counts=True)
+        rows, features = cells >> 32, cells.astype(np.int32)
+        raw = occurrences * self.idf[features]
         return Entries(rows, features, raw / np.sqrt(np.bincount(rows, raw * raw))[rows])
 
 
@@ -99,16 +101,18 @@ class Encoder:
             first += source["counts"]
 
     def __call__(self, inputs: pa.StructArray) -> Entries:
-        """The features of a batch of ``model_inputs``. A last feature, always 1, stands for the intercept."""
+        """The features of a batch of model inputs. A last feature, always 1, stands for the intercept."""
         count = len(inputs)
         parts = [coder(inputs.field(source)) for source, coder in self.coders.items()]
         parts.append(Entries(np.arange(count), np.full(count, self.size), np.ones(count)))
         return Entries(*map(np.concatenate, zip(*parts)))
 
 
-def model_inputs(rows: DataFrame, spec: FeatureSpec) -> Column:
-    """The struct that an encoder reads: cleaned feature columns, with the text already counted into terms."""
-    columns = spec.cleaned(rows)
-    if spec.text:
-        columns[spec.text] = term_counts(columns[spec.text])
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+def with_model_inputs(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add ``_inputs``, the struct that an encoder reads: the cleaned feature columns, with the text cut into terms."""
+    prepared = rows.withColumn("_inputs", F.struct(*spec.cleaned(rows)))
+    if not spec.text:
+        return prepared
+    # Spark can't plan a Python UDF whose argument holds lambdas, so the terms must stay a column of their own.
+    cut = with_costly_column(prepared, "_terms", terms(f"_inputs.{spec.text}"))
+    return cut.withColumn("_inputs", F.col("_inputs").withField(spec.text, F.col("_terms"))).drop("_terms")

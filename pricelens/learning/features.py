@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import term_counts
+from pricelens.functions.text import terms
 from pricelens.learning.encoder import TextCoder, collect_features
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.statistics import FEATURE_ORDER, cells, fit_feature_table
@@ -58,13 +58,13 @@ class FittedFeatures:
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                places, features, values = coder(batch["counts"])
+                places, features, values = coder(batch["terms"])
                 columns = [batch[key].take(places), coder.terms.take(features), features, values]
                 yield pa.record_batch(columns, [key, "token", "feature_index", "value"])
 
-        counts = self.spec.select(rows, key).select(key, term_counts(self.spec.text).alias("counts"))
+        cut = self.spec.select(rows, key).select(key, terms(self.spec.text).alias("terms"))
         key_type = rows.schema[key].dataType.simpleString()
-        weights = counts.mapInArrow(weigh, f"{key} {key_type}, token string, feature_index int, value double")
+        weights = cut.mapInArrow(weigh, f"{key} {key_type}, token string, feature_index int, value double")
         return weights.withColumn("feature_name", F.expr("'text:' || token"))
 
     def filled_categories(self, rows: DataFrame, key: str = "row_id") -> DataFrame:

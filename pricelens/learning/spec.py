@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,21 +52,26 @@ class FeatureSpec:
         log.info("Features: text %s, categories %s, numbers %s", spec.text, spec.categories, spec.numbers)
         return spec
 
-    def cleaned(self, rows: DataFrame) -> dict[str, Column]:
-        """Each feature column made fit for use: text never null, numbers finite or null, absent columns null."""
-        present = set(rows.columns)
-        raw = {name: F.col(name) if name in present else F.lit(None) for name in self.columns}
-        return {
-            **({self.text: text_or_default(raw[self.text], self.missing_text)} if self.text else {}),
-            **{name: raw[name].cast("string") for name in self.categories},
-            **{name: finite_or_null(raw[name]) for name in self.numbers},
-        }
-
     def select(self, rows: DataFrame, *carry: str) -> DataFrame:
         """The ``carry`` columns as they are, then the cleaned feature columns."""
-        return rows.select(*carry, *(column.alias(name) for name, column in self.cleaned(rows).items()))
+        return rows.select(*carry, *self.cleaned(rows))
+
+    def cleaned(self, rows: DataFrame) -> tuple[Column, ...]:
+        """Each feature column made fit for use: text never null, numbers finite or null, absent columns null."""
+        return _cleaned(self, frozenset(self.columns) - frozenset(rows.columns))
 
     @classmethod
     def from_document(cls, document: dict) -> "FeatureSpec":
         """The inverse of ``dataclasses.asdict`` after a trip through JSON."""
         return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in document.items()})
+
+
+@cache
+def _cleaned(spec: FeatureSpec, absent: frozenset[str]) -> tuple[Column, ...]:
+    def clean(name: str) -> Column:
+        raw = F.lit(None) if name in absent else F.col(name)
+        if name == spec.text:
+            return text_or_default(raw, spec.missing_text)
+        return finite_or_null(raw) if name in spec.numbers else raw.cast("string")
+
+    return tuple(clean(name).alias(name) for name in spec.columns)

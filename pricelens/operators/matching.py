@@ -104,8 +104,7 @@ def price_printings_legacy(spellings: DataFrame, catalog: Catalog, settings: Pri
 
 def suggest_cards(best: DataFrame, printings: DataFrame, cutoff: float = SIMILARITY_CUTOFF) -> DataFrame:
     """For best prices whose name is no card of their set, the card of that set that was probably meant."""
-    cards = with_keys(printings).where("name_key != ''").select(*CARD_SET_KEY).distinct()
-    cards = materialize(cards)
+    cards = materialize(with_keys(printings).where("name_key != ''").select(*CARD_SET_KEY).distinct())
     strays = best.where("name_key != ''").join(cards, CARD_SET_KEY, "left_anti")
     matched = likely_match(
         strays.selectExpr("set_key", "name_key AS probe"),

@@ -4,7 +4,7 @@ Similarity is Ratcliff/Obershelp: twice the matched characters over the sum of b
 has no such function, so surviving pairs are scored by the standard library inside Arrow batches.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.joins import lookup
 from pricelens.settings import SIMILARITY_CUTOFF
-from pricelens.workspace import materialize
+from pricelens.workspace import materialize, spread
 
 # Candidates travel to every task only up to this count and length.
 MAX_SHIPPED_CANDIDATES = 20_000
 MAX_SHIPPED_LENGTH = 500
 HISTOGRAM_BINS = 128
+GRAM_SIZES = (5, 10)
+GRAMS_LOOKED_UP = 6
 
 
 def _ratio(candidate: str, probe: str) -> float:
@@ -56,19 +58,15 @@ def closest_match(
 
 
 def likely_match(
-    probes: DataFrame,
-    candidates: DataFrame,
-    within: Sequence[str],
-    cutoff: float = SIMILARITY_CUTOFF,
-    gram_size: int = 4,
+    probes: DataFrame, candidates: DataFrame, within: Sequence[str], cutoff: float = SIMILARITY_CUTOFF
 ) -> DataFrame:
-    """The best ``candidate`` and its exact ``score`` for distinct probes, among those of the same group.
+    """The best ``candidate`` found, with its exact ``score``, for distinct probes among those of their group.
 
-    A probe meets every candidate that shares one of its rarest character n-grams. One slip of the
-    keys changes at most ``gram_size + 1`` of them and one more than that is looked up, so such a
-    slip is always traced, and heavier damage nearly always. Probes without a match give no row.
+    A probe meets every candidate that shares one of its rarest character n-grams. Long n-grams keep
+    those few even in a huge group, and short ones survive damage in several places. The search is
+    approximate: it nearly always finds a close match and may miss a distant one, giving no row.
     """
-    pairs = _pairs_by_rare_tokens(probes, candidates, within, lambda text: _grams(text, gram_size), F.lit(gram_size + 2))
+    pairs = _pairs_by_rare_tokens(probes, candidates, within, _grams, F.lit(GRAMS_LOOKED_UP))
     shorter = F.least(F.length("probe"), F.length("candidate"))
     return _best_pairs(pairs.where(_can_reach(shorter, cutoff)), within, cutoff)
 
@@ -115,25 +113,36 @@ def _numbered_characters(text: Column) -> Column:
     return F.flatten(F.transform(runs, number))
 
 
-def _grams(text: Column, size: int) -> Column:
-    """The distinct character n-grams of a text, padded so that its ends count as much as its middle."""
-    padding = F.lit("|" * (size - 1))
-    return F.array_distinct(F.regexp_extract_all(F.concat(padding, text, padding), F.lit(f"(?s)(?=(.{{{size}}})).")))
+def _grams(text: Column) -> Column:
+    """The character n-grams of a text, padded so that its ends count as much as its middle."""
+
+    def of_size(size: int) -> Column:
+        padding = F.lit("|" * (size - 1))
+        return F.regexp_extract_all(F.concat(padding, text, padding), F.lit(f"(?s)(?=(.{{{size}}}))."))
 
+    return F.concat(*map(of_size, GRAM_SIZES))
 
-def _pairs_by_rare_tokens(probes: DataFrame, candidates: DataFrame, within: Sequence[str], tokens, count: Column):
+
+def _pairs_by_rare_tokens(
+    probes: DataFrame, candidates: DataFrame, within: Sequence[str], tokens: Callable[[Column], Column], count: Column
+) -> DataFrame:
     """Distinct pairs of a probe and a candidate that holds one of the probe's ``count`` rarest tokens."""
-    key = [*within, "token"]
-    postings = materialize(candidates.select(*within, "candidate", F.explode(tokens(F.col("candidate"))).alias("token")))
-    frequencies = postings.groupBy(*key).agg(F.count("*").alias("frequency"))
-    probe_tokens = probes.select(*within, "probe", F.explode(tokens(F.col("probe"))).alias("token"))
-    rarest_first = Window.partitionBy(*within, "probe").orderBy("frequency", F.xxhash64("token"))
+
+    def postings(rows: DataFrame, text: str) -> DataFrame:
+        exploded = spread(materialize(rows)).select(*within, text, F.explode(tokens(F.col(text))).alias("part"))
+        return exploded.withColumn("token", F.xxhash64(*within, "part"))
+
+    offered = postings(candidates, "candidate").drop("part")
+    frequencies = offered.groupBy("token").agg(F.count("*").alias("frequency"))
+    rarest_first = Window.partitionBy(*within, "probe").orderBy("frequency", -F.length("part"), "token")
+    # Spark's size estimates ignore how much explode multiplies rows, so the hints rule out broadcasts.
     rarest = (
-        lookup(probe_tokens, frequencies, key, "inner")
+        lookup(postings(probes, "probe"), frequencies.hint("merge"), ["token"], "inner")
         .withColumn("place", F.row_number().over(rarest_first))
         .where(F.col("place") <= count)
     )
-    return lookup(rarest, postings, key, "inner").select(*within, "probe", "candidate").distinct()
+    pairs = lookup(offered.hint("merge"), rarest, ["token", *within], "inner")
+    return pairs.select(*within, "probe", "candidate").distinct()
 
 
 def _best_pairs(pairs: DataFrame, within: Sequence[str], cutoff: float) -> DataFrame:

@@ -1,8 +1,8 @@
 """The price feed's JSON answers as tables, read by declared schemas."""
 
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.columns import with_costly_column
@@ -13,46 +13,43 @@ SET_SHAPE = "struct<id: string, name: string>"
 VARIANT_SHAPE = "struct<price: double, printing: string, condition: string>"
 CARD_SHAPE = f"struct<name: string, rarity: string, variants: array<{VARIANT_SHAPE}>>"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 FIRST_ERROR_STATUS = 400
 PAGE_KEY = ["scan_id", "set_slug", "page_offset"]
 
 
-def _envelope(shape: str) -> Column:
-    """The body parsed inside a list. On its own, ``from_json`` takes ``null`` and ignores trailing text."""
-    wrapped = F.concat(F.lit('{"answers":['), "body", F.lit("]}"))
-    return F.from_json(wrapped, f"answers array<struct<data: array<{shape}>>>, corrupt string", STRICT_JSON)
+def _envelope(shape: str) -> str:
+    """SQL for the body parsed inside a list. On its own, ``from_json`` takes ``null`` and ignores trailing text."""
+    schema = f"answers array<struct<data: array<{shape}>>>, corrupt string"
+    return f"""from_json('{{"answers":[' || body || ']}}', '{schema}', {STRICT_JSON})"""
 
 
-def _has_mistyped_text(shape: str, keys: Sequence[str], text_fields) -> Column:
-    """Whether a text field holds a number, list or object, which ``from_json`` would turn into text.
+def _has_mistyped_text(shape: str, text_fields: str) -> str:
+    """SQL for whether a text field holds a number, list or object, which ``from_json`` would turn into text.
 
     The pattern clears nearly every body; only those it suspects are parsed again to see the types.
     """
-    suspect = F.col("body").rlike(rf'"(?:{"|".join(keys)})"\s*+:\s*+[^"n]')
-    elements = F.get(_envelope(shape.replace("string", "variant"))["answers"], 0)["data"]
-    values = F.flatten(F.transform(elements, text_fields))
-    return F.when(suspect, F.exists(values, lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID")))
+    keys = "|".join(re.findall(r"(\w+): string", shape))
+    values = f"flatten(transform(get({_envelope(shape.replace('string', 'variant'))}.answers, 0).data, {text_fields}))"
+    mistyped = f"exists({values}, value -> schema_of_variant(value) NOT IN ('STRING', 'VOID'))"
+    return rf"""if(body RLIKE r'"(?:{keys})"\s*+:\s*+[^"n]', {mistyped}, false)"""
 
 
-def _parse(answers: DataFrame, shape: str, mistyped: Column) -> DataFrame:
+def _parse(answers: DataFrame, shape: str, text_fields: str) -> DataFrame:
     """Add the answer's ``data`` list, and the ``fault`` that makes it unusable, if any."""
-    parsed = with_costly_column(answers, "_envelope", _envelope(shape))
-    malformed = F.expr(
-        "_envelope.corrupt IS NOT NULL OR size(_envelope.answers) != 1 OR get(_envelope.answers, 0) IS NULL"
-    )
-    fault = (
-        F.when(F.col("status") >= FIRST_ERROR_STATUS, "error_status")
-        .when(F.isnull("body"), "no_body")
-        .when(malformed | mistyped, "malformed_body")
-    )
-    return parsed.select(*answers.columns, F.expr("get(_envelope.answers, 0).data AS data"), fault.alias("fault"))
+    fault = f"""CASE WHEN status >= {FIRST_ERROR_STATUS} THEN 'error_status'
+                     WHEN body IS NULL THEN 'no_body'
+                     WHEN parsed.corrupt IS NOT NULL OR size(parsed.answers) != 1 OR get(parsed.answers, 0) IS NULL
+                          OR {_has_mistyped_text(shape, text_fields)} THEN 'malformed_body' END AS fault"""
+    parsed = with_costly_column(answers, "parsed", F.expr(_envelope(shape)))
+    return parsed.selectExpr(*answers.columns, "get(parsed.answers, 0).data AS data", fault)
 
 
 def parse_set_lists(answers: DataFrame) -> DataFrame:
     """Set-list answers with their ``data`` and ``fault``. An answer without a list is unusable."""
-    mistyped = _has_mistyped_text(SET_SHAPE, ["id", "name"], lambda entry: F.array(entry["id"], entry["name"]))
-    parsed = _parse(answers, SET_SHAPE, mistyped)
+    parsed = _parse(answers, SET_SHAPE, "entry -> array(entry.id, entry.name)")
     return parsed.withColumn("fault", F.expr("coalesce(fault, if(data IS NULL, 'no_data', NULL))"))
 
 
@@ -71,21 +68,16 @@ def unusable_set_lists(answers: DataFrame) -> DataFrame:
     return parse_set_lists(answers).where("fault IS NOT NULL").select("listing_id", "game", "status", "fault")
 
 
-def _card_text_fields(card: Column) -> Column:
-    of_variants = F.concat(card["variants"]["printing"], card["variants"]["condition"])
-    return F.concat(F.array(card["name"], card["rarity"]), F.coalesce(of_variants, F.array()))
-
-
 def parse_card_pages(pages: DataFrame) -> DataFrame:
     """Card pages with their ``fault``, ``cards`` and ``n_cards``.
 
     A good page has no fault, and a name and a variant list for every card. ``n_cards`` is 0 on the
     empty page that closes a scan and null on a page that isn't good.
     """
-    mistyped = _has_mistyped_text(CARD_SHAPE, ["name", "rarity", "printing", "condition"], _card_text_fields)
+    text_fields = "c -> array(c.name, c.rarity) || coalesce(c.variants.printing || c.variants.condition, array())"
     incomplete = "exists(data, card -> card.name IS NULL OR card.variants IS NULL)"
     fault = F.expr(f"coalesce(fault, if({incomplete}, 'incomplete_card', NULL))")
-    return with_costly_column(_parse(pages, CARD_SHAPE, mistyped), "_fault", fault).selectExpr(
+    return with_costly_column(_parse(pages, CARD_SHAPE, text_fields), "_fault", fault).selectExpr(
         *pages.columns,
         "_fault AS fault",
         "if(_fault IS NULL, data, NULL) AS cards",

@@ -33,7 +33,7 @@ def saved_feed(pages: DataFrame, page_size: int = PAGE_SIZE) -> PageSource:
         starts = cursors.withColumnRenamed("page_offset", "_start")
         ahead = lookup(pages, starts, SCAN_KEY, "inner").where("page_offset >= _start").drop("_start")
         asked = walked_slots(page_slots(parse_card_pages(ahead), page_size, cursors))
-        return asked.select(*PAGE_KEY).join(distinct_pages(pages), PAGE_KEY, "left")
+        return asked.select(*PAGE_KEY).join(distinct_pages(pages).hint("merge"), PAGE_KEY, "left")
 
     return answer
 
