@@ -12,7 +12,7 @@ from pricelens.functions.text import terms
 from pricelens.learning.encoder import TextCoder, collect_features
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.statistics import FEATURE_ORDER, cells, fit_feature_table
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.ordering import numbered
 from pricelens.sources.documents import read_document, write_document
 from pricelens.sources.versions import VersionedFolder
@@ -79,12 +79,14 @@ class FittedFeatures:
     def category_values(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
         """A ``value`` of 1 for each row's category in each column, unless training never saw it."""
         tokens = cells(self.filled_categories(rows, key), self.spec.categories, "token", key)
-        return lookup(tokens, self._block("cat"), ["source", "token"], "inner").withColumn("value", F.lit(1.0))
+        slots = broadcast_if_small(self._block("cat").select("source", "token", "feature_index", "feature_name"))
+        return lookup(tokens, slots, ["source", "token"], "inner").withColumn("value", F.lit(1.0))
 
     def number_values(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
         """Each row's number in each column, as ``filled`` with the median and as scaled ``value``."""
         numbers = cells(self.spec.select(rows, key), self.spec.numbers, "number", key)
-        return lookup(numbers, self._block("num"), ["source"], "inner").selectExpr(
+        one_per_column = F.broadcast(self._block("num"))
+        return lookup(numbers, one_per_column, ["source"], "inner").selectExpr(
             "*", "coalesce(number, median) AS filled", "coalesce(number, median) / scale AS value"
         )
 

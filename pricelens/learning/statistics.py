@@ -45,7 +45,8 @@ def fit_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's distinct values as ``token``, with its commonest value, the smallest on a tie, as ``fill``."""
     counts = cells(rows, columns, "token").where("token IS NOT NULL").groupBy("source", "token").count()
     modes = counts.groupBy("source").agg(F.expr("min(struct(-count, token)).token AS fill"))
-    return lookup(counts, modes, ["source"]).drop("count")
+    # There is one mode per column, so the broadcast can't grow with the data.
+    return lookup(counts, F.broadcast(modes), ["source"]).drop("count")
 
 
 def fit_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,9 +60,10 @@ def fit_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Gaps are measured in a power of two near the largest value, so that their squares can't overflow.
     unit = "pow(2, coalesce(floor(log2(max(abs(value)))) - 1, 0)) AS unit"
     medians = ladder.groupBy("source").agg(F.expr(f"{lower} / 2 + {upper} / 2 AS median"), F.expr(unit))
+    one_per_column = F.broadcast(medians.where("median IS NOT NULL"))
     variance = "sum(count * gap * gap) / sum(count) - pow(sum(count * gap) / sum(count), 2)"
     return (
-        lookup(ladder, medians.where("median IS NOT NULL"), ["source"], "inner")
+        lookup(ladder, one_per_column, ["source"], "inner")
         .withColumn("gap", F.expr("coalesce(value / unit - median / unit, 0D)"))
         .groupBy("source", "median", "unit")
         .agg(F.expr(f"{variance} AS variance"))

@@ -134,3 +134,14 @@ def tier_shift(priced_catalog: DataFrame, fraction: float = TOP_FRACTION) -> Dat
 
     summaries = priced(priced_catalog).agg(F.array(*map(summary, MATCH_POLICIES)).alias("policies"))
     return summaries.select(F.inline("policies"))
+
+
+def legacy_differences(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """The links that the legacy rules repeat or price differently, with the range of their legacy prices."""
+    per_link = legacy.groupBy("link_id").agg(
+        F.count("*").alias("n_legacy_rows"),
+        F.min("price_market").alias("legacy_min_price"),
+        F.max("price_market").alias("legacy_max_price"),
+    )
+    links = current.select("link_id", "name", "set_name", "match_stage", "price_market").join(per_link, "link_id")
+    return links.where("n_legacy_rows > 1 OR NOT price_market <=> legacy_max_price")

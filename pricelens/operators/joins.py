@@ -1,9 +1,10 @@
-"""The many-to-one join used wherever the many side may have a hot key."""
+"""Many-to-one joins whose many side may be huge and have a hot key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 
 def lookup(
@@ -22,3 +23,25 @@ def lookup(
     aliases = {key: f"_lookup_{key}" for key in on}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether rows that are cheap to read, such as materialized ones, measure under the broadcast threshold."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < 0:
+        return False
+    fixed = (NumericType, BooleanType, DateType, TimestampType)
+    widths = [
+        "8L" if isinstance(field.dataType, fixed) else f"8L + coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in stored.schema
+    ]
+    return stored.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it measures small enough, and otherwise leave it to be shuffled.
+
+    Spark overestimates derived tables. Adaptive execution corrects that, but only after it has begun
+    to shuffle the other side, which is what a join against a huge table has to avoid.
+    """
+    return F.broadcast(stored) if is_small(stored) else stored

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import name_key, slug_to_title
 from pricelens.operators.catalog import Catalog
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import is_small, lookup
 from pricelens.operators.prices import CARD_SET_KEY, OFFER_TYPE, best_per_spelling, offer, offer_columns, with_keys
 from pricelens.operators.similarity import closest_match, likely_match
 from pricelens.settings import SIMILARITY_CUTOFF, PricingSettings
@@ -51,6 +51,9 @@ def find_matches(spellings: DataFrame, keyed: DataFrame, sets: DataFrame, settin
     fuzzy = _in_guessed_sets(spellings, sets, settings).select(*CARD_SET_KEY, _match(FUZZY).alias("match"))
     in_set = exact.unionByName(fuzzy).groupBy(*CARD_SET_KEY).agg(F.min("match").alias("_in_set"))
     any_set = mapped.groupBy("name_key").agg(F.min(_match(NAME)).alias("_any_set"))
+    if is_small(spellings):
+        # Neither table outgrows the spellings, so a small load is matched without shuffling the catalog.
+        in_set, any_set = F.broadcast(in_set), F.broadcast(any_set)
     joined = lookup(lookup(keyed, in_set, CARD_SET_KEY), any_set, ["name_key"])
     return joined.withColumn("match", F.coalesce("_in_set", "_any_set")).drop("_in_set", "_any_set")
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.sources.tables import small_table
 from pricelens.workspace import materialize
 
@@ -55,20 +55,26 @@ def _range_offsets(subtotals: DataFrame, by: Sequence[str]) -> DataFrame:
     """What precedes each range in its group. A group has only one row per range here."""
     names = subtotals.columns[len(by) + 1 :]
     if not by:
-        found = np.array(sorted(subtotals.collect()), dtype=np.int64).reshape(-1, len(names) + 1)
-        sums = found[:, 1:]
-        offsets = np.hstack([found[:, :1], sums.cumsum(axis=0) - sums, np.broadcast_to(sums.sum(axis=0), sums.shape)])
-        columns = ["_range", *(f"_before_{name}" for name in names), *(f"total_{name}" for name in names)]
-        return small_table(subtotals.sparkSession, ", ".join(f"{name} bigint" for name in columns), offsets.tolist())
+        return _table_offsets(subtotals, names)
     ranges = Window.partitionBy(*by).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return subtotals.select(
+    offsets = subtotals.select(
         *by,
         "_range",
         *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in names),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in names),
     )
+    return broadcast_if_small(materialize(offsets))
+
+
+def _table_offsets(subtotals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same for an ungrouped table, whose one row per shuffle partition is simply fetched."""
+    found = np.array(sorted(subtotals.collect()), dtype=np.int64).reshape(-1, len(names) + 1)
+    ranges, sums = found[:, :1], found[:, 1:]
+    offsets = np.hstack([ranges, sums.cumsum(axis=0) - sums, np.broadcast_to(sums.sum(axis=0), sums.shape)])
+    columns = ["_range", *(f"_before_{name}" for name in names), *(f"total_{name}" for name in names)]
+    return small_table(subtotals.sparkSession, ", ".join(f"{name} bigint" for name in columns), offsets.tolist())
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.variants import VARIANT_POLICIES, last_variant, top_price, variant_columns
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.ordering import top_per_group
 from pricelens.sources.feed import PAGE_KEY, distinct_pages, page_cards, parse_card_pages
 from pricelens.workspace import materialize
@@ -99,13 +99,13 @@ def latest_complete_scans(pages: DataFrame, count: int = 1, page_size: int = PAG
 
 
 def pages_of_scans(pages: DataFrame, scans: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The pages before the stop of each of ``scans``, once each and with the scan's columns."""
-    chosen = lookup(pages.where(on_sequence(page_size)), scans, SCAN_KEY, "inner")
+    """The pages before the stop of each of the materialized ``scans``, once each and with the scan's columns."""
+    chosen = lookup(pages.where(on_sequence(page_size)), broadcast_if_small(scans), SCAN_KEY, "inner")
     return distinct_pages(chosen.where("page_offset < stop_offset"))
 
 
 def cards_of_scans(pages: DataFrame, scans: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The cards of scans picked by ``latest_scans``, with their scan's ``recency``."""
+    """The cards of scans picked by ``latest_scans`` and materialized, with their scan's ``recency``."""
     return page_cards(parse_card_pages(pages_of_scans(pages, scans, page_size)), "recency")
 
 
@@ -147,7 +147,7 @@ def rescan_changes(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     scans = latest_complete_scans(pages, 2, page_size)
     rescanned = scans.withColumn("_scans", F.expr("count(*) OVER (PARTITION BY set_slug)")).where("_scans = 2")
     names = (
-        card_listings(cards_of_scans(pages, rescanned, page_size))
+        card_listings(cards_of_scans(pages, materialize(rescanned), page_size))
         .groupBy("set_slug", "name")
         .agg(
             F.expr("bool_or(recency = 2) AS in_old"),

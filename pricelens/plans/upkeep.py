@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import matching, prices
 from pricelens.operators.catalog import Catalog
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import broadcast_if_small, is_small, lookup
 from pricelens.operators.tiers import tier_at, tier_cut
 from pricelens.settings import PricingSettings
 from pricelens.sources.stored import KeyedTable
@@ -27,7 +27,7 @@ class CurrentPrices:
         arriving = listings.groupBy("set_slug").agg(F.max("scanned_at").alias("scanned_at"))
         stored = self.table.read().groupBy("set_slug").agg(F.max("scanned_at").alias("stored_at"))
         newer = arriving.join(stored, "set_slug", "left").where("stored_at IS NULL OR scanned_at > stored_at")
-        rows = lookup(listings, newer, ["set_slug", "scanned_at"], "left_semi")
+        rows = lookup(listings, broadcast_if_small(materialize(newer)), ["set_slug", "scanned_at"], "left_semi")
         self.table.upsert(rows.replace("", None).sortWithinPartitions("set_slug"))
 
 
@@ -40,8 +40,11 @@ class BestPrices:
     def merge(self, clean: DataFrame) -> DataFrame:
         """Take in clean listings. Returns the whole table, each row ``inserted``, ``updated`` or ``kept``."""
         key = prices.CARD_SET_KEY
+        arriving = materialize(prices.best_per_card_set(clean))
         stored = self.table.read().select(*key, prices.offer().alias("stored"))
-        compared = lookup(prices.best_per_card_set(clean), stored, key, match_nulls=True)
+        if is_small(arriving.select(*key)):
+            stored = lookup(stored, F.broadcast(arriving.select(*key)), key, "left_semi", match_nulls=True)
+        compared = lookup(arriving, stored, key, match_nulls=True)
         action = F.when(F.isnull("stored"), "inserted").when(prices.offer() < F.col("stored"), "updated")
         changes = materialize(compared.withColumn("action", action).where("action IS NOT NULL").drop("stored"))
         self.table.upsert(changes)

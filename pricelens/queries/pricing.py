@@ -73,6 +73,12 @@ def price_catalog_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.printings.select("link_id", "name", "set_name", "price_market", "match_level", "price_tier")
 
 
+def legacy_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the printings that the legacy rules repeat or price differently, to check before leaving those rules."""
+    arguments = matching.condense(inputs.clean(spark, data_dir)), inputs.catalog(spark, data_dir), inputs.SETTINGS
+    return audits.legacy_differences(matching.price_printings(*arguments), matching.price_printings_legacy(*arguments))
+
+
 def price_catalog_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and label printings from exact matches alone, borrowing no prices."""
     printings = inputs.catalog(spark, data_dir).printings().select("link_id", "name", "set_name")

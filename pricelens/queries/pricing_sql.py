@@ -137,6 +137,12 @@ SELECT *, if(price_market IS NULL, 'no-match', 'name+set') AS match_level,
        (price_market >= {threshold("legacy")})::INT AS price_tier
 FROM legacy"""
 
+LEGACY_PRICE_DIFFERENCES = f"""
+SELECT link_id, c.name, c.set_name, match_stage, c.price_market, count(*) AS n_legacy_rows,
+       min(l.price_market) AS legacy_min_price, max(l.price_market) AS legacy_max_price
+FROM ({PRICE_CATALOG}) c JOIN ({PRICE_CATALOG_LEGACY}) l USING (link_id)
+GROUP BY ALL HAVING count(*) > 1 OR bool_or(c.price_market IS DISTINCT FROM l.price_market)"""
+
 PRICE_CATALOG_EXACT = f"""WITH {ARCHIVE}, {CLEANING}, {PRINTINGS},
 matched AS (SELECT link_id, k.name, k.set_name, {PAYLOAD} FROM keyed k LEFT JOIN best USING (name_key, set_key))
 SELECT *, (price_market >= {threshold("matched")})::INT AS price_tier FROM matched"""

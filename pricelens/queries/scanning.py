@@ -10,7 +10,7 @@ from pricelens.sources.csv_tables import export_csv
 from pricelens.sources.paging import PageArchive, saved_feed
 from pricelens.sources.tables import read_table
 from pricelens.sources.versions import export_parquet
-from pricelens.workspace import new_folder
+from pricelens.workspace import materialize, new_folder
 
 CARD_PLACE = ("scan_id", "page_offset", "card_index")
 LISTING = ("set_slug", "name", "rarity", "variant", "condition", "price")
@@ -34,6 +34,12 @@ def report_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanning.report_top_cards(requests, inputs.feed(spark, data_dir), new_folder(spark, "scan"))
 
 
+def unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that no snapshot can answer, to show which names to correct and which sets to scan."""
+    requests = read_table(spark, data_dir, "scan_requests")
+    return scanning.RequestedScans.find(requests, inputs.feed(spark, data_dir)).unserved()
+
+
 def scan_set_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed's sets per game, and export the answers that can't be used."""
     answers = read_table(spark, data_dir, "set_listings")
@@ -65,16 +71,25 @@ def flatten_card_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.variant_listings(feed.page_cards(parsed)).select(*CARD_PLACE, "variant_index", *LISTING)
 
 
+def _card_listings(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
+    parsed = feed.parse_card_pages(feed.distinct_pages(read_table(spark, data_dir, "card_pages")))
+    return scans.card_listings(feed.page_cards(parsed), policy).select(*CARD_PLACE, *LISTING)
+
+
+def last_variant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every scanned card at its last variant, as snapshots do."""
+    return _card_listings(spark, data_dir, "last")
+
+
 def max_variant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every scanned card at its dearest variant."""
-    parsed = feed.parse_card_pages(feed.distinct_pages(read_table(spark, data_dir, "card_pages")))
-    return scans.card_listings(feed.page_cards(parsed), "max").select(*CARD_PLACE, *LISTING)
+    return _card_listings(spark, data_dir, "max")
 
 
 def variant_policy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per set how much keeping each card's last variant understates its value."""
     pages = inputs.card_pages(spark, data_dir)
-    return scans.variant_policy_gap(scans.cards_of_scans(pages, scans.latest_complete_scans(pages)))
+    return scans.variant_policy_gap(scans.cards_of_scans(pages, materialize(scans.latest_complete_scans(pages))))
 
 
 def rescan_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

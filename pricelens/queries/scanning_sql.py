@@ -81,6 +81,12 @@ SELECT scan_id, page_offset, card_index::INT AS card_index, set_slug, name, rari
        dearest.printing AS variant, dearest.condition AS condition, dearest.price AS price
 FROM scanned_cards"""
 
+LAST_VARIANT_LISTINGS = MAX_VARIANT_LISTINGS.replace("dearest.", "final.")
+
+UNSERVED_REQUESTS = f"""WITH {RESOLVED_REQUESTS}, {SCANS}
+SELECT *, if(set_slug IS NULL, 'unresolved', 'no_complete_scan') AS problem
+FROM resolved ANTI JOIN complete USING (set_slug)"""
+
 SNAPSHOT_SETS = f"""WITH {RESOLVED_REQUESTS}, {SCANS}
 SELECT set_slug, nullif(name, '') AS name, nullif(final.printing, '') AS variant,
        nullif(final.condition, '') AS condition, nullif(rarity, '') AS rarity, final.price AS price

@@ -2,16 +2,13 @@
 
 from pricelens.queries.files_sql import DUMPS
 from pricelens.queries.pricing_sql import ARCHIVE, BEST_FIRST, CASCADE, CLEANING, PAYLOAD, VALID_PRICE
-from pricelens.queries.scanning_sql import PAGES_AND_CARDS, SCANS
+from pricelens.queries.scanning_sql import LAST_VARIANT_LISTINGS, SCANS
 
-LAST_VARIANT = "final.printing AS variant, final.condition AS condition, final.price AS price"
-
-STREAM_CARD_LISTINGS = f"""WITH {PAGES_AND_CARDS}
-SELECT scan_id, page_offset, card_index::INT AS card_index, set_slug, name, rarity, {LAST_VARIANT}
-FROM scanned_cards"""
+STREAM_CARD_LISTINGS = LAST_VARIANT_LISTINGS
 
 STREAM_SET_SNAPSHOTS = f"""WITH {SCANS}
-SELECT set_slug, page_offset, card_index::INT AS card_index, scan_id, name, rarity, {LAST_VARIANT}
+SELECT set_slug, page_offset, card_index::INT AS card_index, scan_id, name, rarity,
+       final.printing AS variant, final.condition AS condition, final.price AS price
 FROM complete_cards WHERE recency = 1"""
 
 STREAM_PRICE_FILES = f"""WITH {DUMPS}, {CLEANING}

@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Spares every Python task a TCP delay, which adds up over the many short passes of model fitting.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember keys for good, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

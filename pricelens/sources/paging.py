@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.scans import PAGE_SIZE, SCAN_KEY, page_slots, scan_stops, walked_slots
 from pricelens.sources.feed import FIRST_ERROR_STATUS, PAGE_KEY, distinct_pages, parse_card_pages
 from pricelens.sources.stored import AppendTable
@@ -30,9 +30,10 @@ def saved_feed(pages: DataFrame, page_size: int = PAGE_SIZE) -> PageSource:
     """A page source that replays a table of saved answers."""
 
     def answer(cursors: DataFrame) -> DataFrame:
-        starts = cursors.withColumnRenamed("page_offset", "_start")
+        starts = broadcast_if_small(cursors.withColumnRenamed("page_offset", "_start"))
         ahead = lookup(pages, starts, SCAN_KEY, "inner").where("page_offset >= _start").drop("_start")
         asked = walked_slots(page_slots(parse_card_pages(ahead), page_size, cursors))
+        # Bodies compress so well that their size on disk would invite a broadcast.
         return asked.select(*PAGE_KEY).join(distinct_pages(pages).hint("merge"), PAGE_KEY, "left")
 
     return answer
