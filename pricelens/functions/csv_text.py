@@ -24,8 +24,9 @@ def records(content: Column | str) -> Column:
 
 
 def cells(record: Column | str) -> Column:
-    """The cells of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CELL})"), 1)
+    """The cells of one record, still quoted. Most records have no quotes and need no pattern."""
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CELL})"), 1)
+    return F.when(F.contains(record, F.lit('"')), by_pattern).otherwise(F.split(record, ","))
 
 
 def unquote(cell: Column) -> Column:

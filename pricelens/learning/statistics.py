@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import term_counts
+from pricelens.functions.text import terms
 from pricelens.learning.spec import FeatureSpec
 from pricelens.operators.joins import lookup
 from pricelens.operators.ordering import running_totals
@@ -31,9 +31,11 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The kept terms with their ``doc_freq``, ``total_count`` and smoothed ``idf``. Every row is a document."""
     documents = rows.select(F.count("*")).scalar()
     return (
-        rows.select(F.inline(term_counts(spec.text)))
+        rows.select(terms(spec.text).alias("terms"))
+        # Each row lists its distinct terms after all its occurrences, so one aggregation gives both counts.
+        .selectExpr("size(terms) AS n", "posexplode(terms || array_distinct(terms)) AS (place, term)")
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"))
+        .agg(F.expr("count_if(place >= n) AS doc_freq"), F.expr("count_if(place < n) AS total_count"))
         .where(F.col("doc_freq") >= spec.min_documents)
         .orderBy(F.desc("total_count"), "term")
         .limit(spec.max_terms)

@@ -67,8 +67,9 @@ def likely_match(
     approximate: it nearly always finds a close match and may miss a distant one, giving no row.
     """
     pairs = _pairs_by_rare_tokens(probes, candidates, within, _grams, F.lit(GRAMS_LOOKED_UP))
-    shorter = F.least(F.length("probe"), F.length("candidate"))
-    return _best_pairs(pairs.where(_can_reach(shorter, cutoff)), within, cutoff)
+    # Every edit leaves at least one character unmatched.
+    most_matched = F.expr("(length(probe) + length(candidate) - levenshtein(probe, candidate)) / 2")
+    return _best_pairs(pairs.where(_can_reach(most_matched, cutoff)), within, cutoff)
 
 
 def _closest_among(names: list[str], cutoff: float):
@@ -126,23 +127,31 @@ def _grams(text: Column) -> Column:
 def _pairs_by_rare_tokens(
     probes: DataFrame, candidates: DataFrame, within: Sequence[str], tokens: Callable[[Column], Column], count: Column
 ) -> DataFrame:
-    """Distinct pairs of a probe and a candidate that holds one of the probe's ``count`` rarest tokens."""
+    """Distinct pairs of a probe and a candidate that holds one of the probe's ``count`` rarest tokens.
 
-    def postings(rows: DataFrame, text: str) -> DataFrame:
-        exploded = spread(materialize(rows)).select(*within, text, F.explode(tokens(F.col(text))).alias("part"))
-        return exploded.withColumn("token", F.xxhash64(*within, "part"))
+    There are dozens of tokens per text, so they travel as hashes beside an id, and texts rejoin at the end.
+    """
+
+    def with_ids(rows: DataFrame, text: str) -> DataFrame:
+        return materialize(rows.select(*within, text, F.monotonically_increasing_id().alias(f"{text}_id")))
+
+    def postings(rows: DataFrame, text: str, *carry: Column) -> DataFrame:
+        exploded = spread(rows).select("*", F.explode(tokens(F.col(text))).alias("part"))
+        # Spark's size estimates ignore how much explode multiplies rows, so the hint rules out a broadcast.
+        return exploded.select(f"{text}_id", F.xxhash64(*within, "part").alias("token"), *carry).hint("merge")
 
-    offered = postings(candidates, "candidate").drop("part")
-    frequencies = offered.groupBy("token").agg(F.count("*").alias("frequency"))
-    rarest_first = Window.partitionBy(*within, "probe").orderBy("frequency", -F.length("part"), "token")
-    # Spark's size estimates ignore how much explode multiplies rows, so the hints rule out broadcasts.
+    probes, candidates = with_ids(probes, "probe"), with_ids(candidates, "candidate")
+    offered = postings(candidates, "candidate")
+    sought = postings(probes, "probe", F.length("part").alias("size"), count.alias("quota"))
+    rarest_first = Window.partitionBy("probe_id").orderBy("count", F.desc("size"), "token")
     rarest = (
-        lookup(postings(probes, "probe"), frequencies.hint("merge"), ["token"], "inner")
+        lookup(sought, offered.groupBy("token").count(), ["token"], "inner")
         .withColumn("place", F.row_number().over(rarest_first))
-        .where(F.col("place") <= count)
+        .where("place <= quota")
     )
-    pairs = lookup(offered.hint("merge"), rarest, ["token", *within], "inner")
-    return pairs.select(*within, "probe", "candidate").distinct()
+    pairs = lookup(offered, rarest, ["token"], "inner").select("probe_id", "candidate_id").distinct()
+    named = lookup(lookup(pairs, probes, ["probe_id"], "inner"), candidates, ["candidate_id", *within], "inner")
+    return named.select(*within, "probe", "candidate")
 
 
 def _best_pairs(pairs: DataFrame, within: Sequence[str], cutoff: float) -> DataFrame:

@@ -9,7 +9,16 @@ from pricelens.sources.tables import SCHEMAS, small_table
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the session's zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        # These two only shorten the many tiny jobs of a test run.
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
