@@ -46,8 +46,8 @@ LOAD_CATALOG_CSV = rf"""
 SELECT id, nullif(COLUMNS('^(name|description|frame_type|attribute|race|archetype|type)$'), '') AS '\1',
        {without_nan(*NUMBER_COLUMNS)},
        (SELECT count(*) FROM card_set_links WHERE card_id = c.id) AS n_links,
-       (SELECT count(DISTINCT set_name) FROM card_set_links JOIN card_sets s ON s.id = set_id WHERE card_id = c.id)
-           AS n_sets
+       (SELECT count(DISTINCT nullif(set_name, ''))
+        FROM card_set_links JOIN card_sets s ON s.id = set_id WHERE card_id = c.id) AS n_sets
 FROM cards c"""
 
 RECONCILE_PRICE_FILES = f"WITH RECURSIVE {DUMPS}, {CASCADE} SELECT * FROM priced_catalog"

@@ -189,7 +189,10 @@ WITH verdicts(check_name, failed) AS (
     UNION ALL SELECT 'shared_set_key', count(set_name) OVER (PARTITION BY {key("set_name")}) > 1 FROM card_sets
     UNION ALL SELECT 'rule_without_set', set_name IS NOT NULL AND NOT EXISTS (
         FROM card_sets s WHERE {key("s.set_name")} = {key("r.set_name")}) FROM slug_rules r)
-SELECT check_name, count(*) AS n_checked, count(*) FILTER (failed) AS n_failed FROM verdicts GROUP BY check_name"""
+SELECT check_name, count(failed) AS n_checked, count(*) FILTER (failed) AS n_failed
+FROM (SELECT unnest(['link_without_card', 'link_without_set', 'repeated_link', 'card_without_link', 'card_without_name',
+                     'shared_card_key', 'shared_set_key', 'rule_without_set']) AS check_name)
+LEFT JOIN verdicts USING (check_name) GROUP BY check_name"""
 
 MATCH_COVERAGE_BY_SET = f"""WITH RECURSIVE {ARCHIVE}, {CASCADE}
 SELECT s.id AS set_id, s.set_name, count(link_id) AS n_links,

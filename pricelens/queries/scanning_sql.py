@@ -58,7 +58,8 @@ complete AS (
 complete_cards AS (
     SELECT *, row_number() OVER (PARTITION BY scan_id, set_slug
                                  ORDER BY top_price DESC NULLS LAST, page_offset, card_index)::INT AS card_rank
-    FROM scanned_cards JOIN complete USING (scan_id, set_slug) WHERE page_offset < stop_offset)"""
+    FROM scanned_cards JOIN complete USING (scan_id, set_slug)
+    WHERE list_contains(range(0, stop_offset, 10), page_offset))"""
 
 SCAN_SET_LISTINGS = f"""WITH {LISTED_SETS}
 SELECT listing_id, entry_index::INT AS entry_index, game, entry ->> 'id' AS set_slug, entry ->> 'name' AS set_name

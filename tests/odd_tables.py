@@ -17,7 +17,7 @@ from tests.builders import at, body
 
 NAMES = [
     None, "", "!", " ", "nan", "None", "Ash & Oak", "ash  oak", "\xa0ASH & OAK\t", "Iron-Gate", "IRONGATE", "Élan",
-    "Élan", 'Say "hi", Oak', "two\r\nlines", "back\\", "ゼモル", "𝒜ce", "ﬁne", "#1", "﻿Marked",
+    "E\u0301lan", 'Say "hi", Oak', "two\r\nlines", "back\\", "ゼモル", "𝒜ce", "ﬁne", "#1", "\ufeffMarked",
     *(f"Card {i}" for i in range(12)),
 ]
 SET_NAMES = [None, "", "Ember Core", "EMBER CORE!", "Tides of Asia", "Tides Of Asia 2", "Old Vault", "NaN", "25th Ré"]
@@ -56,7 +56,7 @@ def _dump(draw):
     for _ in range(draw.randrange(15)):
         record = [draw.choice(values.get(cell.strip().lower(), [*DETAILS, "N/A"])) for cell in header]
         writer.writerow(draw.choice([record, record, record, record[:3], [*record, "surplus"], []]))
-    return draw.choice(["", "﻿", "\n"]) + text.getvalue()
+    return draw.choice(["", "\ufeff", "\n"]) + text.getvalue()
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
