@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators.catalog import Catalog
+from pricelens.operators.prices import slug_rules
 from pricelens.operators.scans import TOP_CARDS
 from pricelens.plans import scanning
 from pricelens.plans.end_to_end import scan_reconcile_train
@@ -16,37 +17,29 @@ from pricelens.plans.reconcile import Reconciliation, reconcile_folder
 from pricelens.plans.training import SavedModels, TrainingSettings, train_price_tier
 from pricelens.session import build_session
 from pricelens.settings import SIMILARITY_CUTOFF, TOP_FRACTION, PricingSettings
-from pricelens.sources.csv_tables import export_csv, read_csv_by_name
+from pricelens.sources.csv_tables import export_csv
+from pricelens.sources.folders import watch_folder
 from pricelens.sources.paging import live_feed
-from pricelens.sources.price_files import NoUsableFilesError, watch_folder
-from pricelens.sources.tables import SCHEMAS, small_table
+from pricelens.sources.price_files import NoUsableFilesError
+from pricelens.sources.snapshots import SnapshotFolder
+from pricelens.sources.user_tables import read_catalog, read_user_table
 from pricelens.sources.versions import VersionedFolder
 from pricelens.streaming.listings import PriceFileStream
 
-# Other names under which card databases export two of the card columns.
-COLUMN_ALIASES = {"desc": "description", "frameType": "frame_type"}
-
-
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A file or folder of Parquet, if it is named so, or else of CSV."""
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    rows = spark.read.parquet(path) if is_parquet else read_csv_by_name(spark, path, SCHEMAS[table])
-    return rows.withColumnsRenamed({old: new for old, new in COLUMN_ALIASES.items() if new not in rows.columns})
-
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _read(spark, args.rules, "slug_rules") if args.rules else small_table(spark, SCHEMAS["slug_rules"])
+    return read_user_table(spark, args.rules, "slug_rules") if args.rules else slug_rules(spark, {})
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
-    paths = {"cards": args.cards, "card_sets": args.sets, "card_set_links": args.links}
-    return Catalog(*(_read(spark, path, table) for table, path in paths.items()))
+    return read_catalog(spark, args.cards, args.sets, args.links)
 
 
 def _requests_and_feed(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, scanning.Feed]:
-    requests, set_lists = _read(spark, args.requests, "scan_requests"), _read(spark, args.set_lists, "set_listings")
+    requests = read_user_table(spark, args.requests, "scan_requests")
+    set_lists = read_user_table(spark, args.set_lists, "set_listings")
     if args.pages:
-        return requests, scanning.Feed(set_lists, _read(spark, args.pages, "card_pages"))
+        return requests, scanning.Feed(set_lists, read_user_table(spark, args.pages, "card_pages"))
     source = live_feed(pkgutil.resolve_name(args.fetch), args.connections)
     return requests, scanning.fetch_requested(requests, set_lists, source, f"{args.output}/pages", args.run)
 
@@ -54,7 +47,7 @@ def _requests_and_feed(spark: SparkSession, args: argparse.Namespace) -> tuple[D
 def _priced_catalog(spark: SparkSession, path: str) -> DataFrame:
     if VersionedFolder(spark, path).versions():
         return Reconciliation.latest(spark, path).table("priced_catalog")
-    return _read(spark, path, "training_rows")
+    return read_user_table(spark, path, "training_rows")
 
 
 def _pricing_settings(args: argparse.Namespace) -> PricingSettings:
@@ -82,9 +75,8 @@ def top_cards(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Price and label a catalog from a folder of price dumps."""
-    result = reconcile_folder(
-        args.prices, _rules(spark, args), _catalog(spark, args), args.output, _pricing_settings(args)
-    )
+    inputs = args.prices, _rules(spark, args), _catalog(spark, args)
+    result = reconcile_folder(*inputs, args.output, _pricing_settings(args), file_format=args.format)
     return {"path": result.path, **result.summary()._asdict()}
 
 
@@ -124,7 +116,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
     """List the versions in an output folder that have been replaced and may be removed."""
-    return {"paths": [version.path for version in VersionedFolder(spark, args.output).superseded()]}
+    versions = [version.path for version in VersionedFolder(spark, args.output).superseded()]
+    return {"paths": versions + SnapshotFolder(spark, args.output).superseded_paths()}
 
 
 def _scan_options(parser: argparse.ArgumentParser) -> None:
@@ -185,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(top_cards, _scan_options).add_argument("--limit", type=int, default=TOP_CARDS, help="cards per request")
     reconciler = add(reconcile, _prices_option, _rules_option, _catalog_options, _tier_option)
     reconciler.add_argument("--legacy", action="store_true", help="match by the legacy rules")
+    reconciler.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the output tables")
     add(train, _input_option, _tier_option, _training_options)
     scorer = add(score, _input_option)
     scorer.add_argument("--models", required=True, help="the output folder of train")

@@ -14,7 +14,7 @@ from pricelens.learning.statistics import FEATURE_ORDER
 from pricelens.operators.columns import with_costly_column
 
 # A linear model sends one coefficient per feature to every task, so their number has a limit.
-MAX_FEATURES = 2_000_000
+MAX_FEATURES = 500_000
 
 
 class Entries(NamedTuple):

@@ -1,14 +1,15 @@
 """Cleaning listings and reducing them to best prices."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.numbers import is_number, to_number
 from pricelens.functions.text import name_key
 from pricelens.operators.joins import lookup
 from pricelens.operators.ordering import numbered
+from pricelens.sources.tables import SCHEMAS, small_table
 
 # Equal prices are decided by these columns, ascending with nulls last.
 TIE_BREAKERS = ("set_name", "name", "rarity", "variant", "condition")
@@ -23,20 +24,31 @@ BEST_SCHEMA = (
 )
 
 
+def slug_rules(spark: SparkSession, set_names: Mapping[str, str], denied: Collection[str] = ()) -> DataFrame:
+    """A table of rules from a map of slugs to catalog set names and a deny list."""
+    rows = [(slug, set_names.get(slug), slug in denied) for slug in sorted({*set_names, *denied})]
+    return small_table(spark, SCHEMAS["slug_rules"], rows)
+
+
 def apply_rules(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each slug's mapped ``set_name``, null without one, and whether the slug is ``denied``."""
     ruled = lookup(listings, rules.select("set_slug", "set_name", "denied"), ["set_slug"])
     return ruled.withColumn("denied", F.expr("coalesce(denied, false)"))
 
 
-def clean_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
-    """The listings with a usable price and a slug that isn't denied, with ``price_market`` and ``set_name``."""
+def keep_clean(ruled: DataFrame) -> DataFrame:
+    """Of listings to which the rules are applied, those that aren't denied and have a usable ``price_market``."""
     price = F.col("price").cast("string")
-    wanted = apply_rules(listings.where(is_number(price)), rules).where("NOT denied")
+    wanted = ruled.where(is_number(price) & ~F.col("denied"))
     return wanted.withColumn("price_market", price.try_cast("double")).drop("price", "denied")
 
 
-def judge_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
+def clean_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
+    """The listings with a usable price and a slug that isn't denied, with ``price_market`` and ``set_name``."""
+    return keep_clean(apply_rules(listings, rules))
+
+
+def with_drop_reasons(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every listing, with the ``reason`` for which cleaning drops it, or null if it is kept."""
     price = F.col("price").cast("string")
     reason = (
@@ -49,14 +61,14 @@ def judge_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
 
 def dropped_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """The listings that cleaning drops, each with its ``reason``."""
-    return judge_listings(listings, rules).where("reason IS NOT NULL")
+    return with_drop_reasons(listings, rules).where("reason IS NOT NULL")
 
 
 def daily_intake(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per UTC day and slug, how many listings are denied, unusable and clean, and the top clean price."""
     utc_date = F.expr("date_from_unix_date(int(floor(unix_seconds(scanned_at) / 86400))) AS scan_date")
     return (
-        judge_listings(listings, rules)
+        with_drop_reasons(listings, rules)
         .groupBy(utc_date, "set_slug")
         .agg(
             F.expr("count(*) AS n_listings"),

@@ -1,7 +1,9 @@
 """From listings or price dumps to a priced and labelled catalog."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -14,9 +16,10 @@ from pricelens.operators.columns import select_available
 from pricelens.operators.matching import condense, price_printings, price_printings_legacy
 from pricelens.operators.tiers import priced, tier_at, tier_cut
 from pricelens.settings import PricingSettings
-from pricelens.sources import price_files
 from pricelens.sources.csv_tables import csv_writer, read_csv
 from pricelens.sources.documents import read_document, write_document
+from pricelens.sources.folders import read_folder
+from pricelens.sources.price_files import Aliases, PriceFiles
 from pricelens.sources.versions import VersionedFolder
 from pricelens.workspace import concurrently, materialize
 
@@ -52,9 +55,10 @@ class PricedCatalog(NamedTuple):
         """The slim table of the printings that have a price."""
         return select_available(priced(self.full()), LABELLED_COLUMNS)
 
-    def best_prices(self) -> DataFrame:
-        """The best listing of each card in each mapped set."""
-        return prices.best_listings(self.spellings.where("set_name IS NOT NULL"), prices.CARD_SET_KEY)
+    def best_prices(self, by_spelling: bool = False) -> DataFrame:
+        """The best listing of each card, or of each raw spelling of it, in each mapped set."""
+        keys = [*prices.CARD_SET_KEY, "name", "set_name"] if by_spelling else prices.CARD_SET_KEY
+        return prices.best_listings(self.spellings.where("set_name IS NOT NULL"), keys)
 
 
 def price_catalog(clean: DataFrame, catalog: Catalog, settings: PricingSettings = PricingSettings()) -> PricedCatalog:
@@ -83,7 +87,7 @@ class Summary(NamedTuple):
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """A published run: a folder of CSV tables and a summary of its counts."""
+    """A published run: a folder of tables and a summary of its counts."""
 
     spark: SparkSession
     path: str
@@ -99,15 +103,26 @@ class Reconciliation:
 
     def table(self, name: str) -> DataFrame:
         """``clean_prices``, ``best_prices``, ``priced_catalog``, ``labelled`` or ``skipped_files``, with its types."""
-        schema = StructType.fromJson(read_document(self.spark, f"{self.path}/{name}/_schema.json"))
-        return read_csv(self.spark, f"{self.path}/{name}", schema, keep_empty_text=True)
+        layout = read_document(self.spark, f"{self.path}/{name}/_layout.json")
+        schema = StructType.fromJson(layout["schema"])
+        if layout["format"] == "csv":
+            return read_csv(self.spark, f"{self.path}/{name}", schema, keep_empty_text=True)
+        return self.spark.read.load(f"{self.path}/{name}", layout["format"], schema)
 
-    def write(self, name: str, rows: DataFrame) -> int:
-        """Add a table to a run that isn't published yet, and return its number of rows."""
-        written = Observation()
-        csv_writer(rows.observe(written, F.count("*").alias("n"))).save(f"{self.path}/{name}")
-        write_document(self.spark, f"{self.path}/{name}/_schema.json", rows.schema.jsonValue())
-        return written.get["n"]
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a way to learn their number once they have been written, without another pass."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("n")), lambda: observation.get["n"]
+
+
+def _write_table(folder: str, file_format: str, name: str, rows: DataFrame) -> int:
+    observed, count = _counted(rows)
+    writer = csv_writer(observed) if file_format == "csv" else observed.write.format(file_format)
+    writer.save(f"{folder}/{name}")
+    layout = {"format": file_format, "schema": rows.schema.jsonValue()}
+    write_document(rows.sparkSession, f"{folder}/{name}/_layout.json", layout)
+    return count()
 
 
 def reconcile(
@@ -116,6 +131,9 @@ def reconcile(
     catalog: Catalog,
     output: str,
     settings: PricingSettings = PricingSettings(),
+    *,
+    aliases: Aliases | None = None,
+    file_format: str = "csv",
     number: int | None = None,
 ) -> Reconciliation:
     """Reconcile price files with the catalog, and publish all outputs together in place of the last run's.
@@ -123,36 +141,35 @@ def reconcile(
     Files that lack a required column are skipped and listed; if none is usable, nothing is published.
     """
     spark = files.sparkSession
-    verdicts, listings = concurrently(
-        spark, lambda: materialize(price_files.gate_files(files)), lambda: materialize(price_files.file_listings(files))
-    )
-    file_counts = price_files.require_usable(verdicts)
-    clean = prices.clean_listings(listings, rules).select(*prices.CLEAN_COLUMNS)
+    dumps = PriceFiles(files, aliases).require_usable()
+    ruled, count_read = _counted(prices.apply_rules(dumps.listings(), rules))
 
     with VersionedFolder(spark, output).publish(number) as path:
-        run = Reconciliation(spark, path)
-        result, n_read, n_clean, _ = concurrently(
-            spark,
-            lambda: price_catalog(clean, catalog, settings),
-            listings.count,
-            lambda: run.write("clean_prices", clean),
-            lambda: run.write("skipped_files", verdicts.where("NOT accepted").drop("accepted")),
-        )
-        n_best, n_catalog, _ = concurrently(
+        run, write = Reconciliation(spark, path), partial(_write_table, path, file_format)
+        # The dumps are parsed once, on their way to this table, and matching goes on from there.
+        n_clean = write("clean_prices", prices.keep_clean(ruled).select(*prices.CLEAN_COLUMNS))
+        result = price_catalog(run.table("clean_prices"), catalog, settings)
+        n_best, n_catalog, *_ = concurrently(
             spark,
-            lambda: run.write("best_prices", result.best_prices().orderBy(*prices.dearest_first())),
-            lambda: run.write("priced_catalog", result.full()),
-            lambda: run.write("labelled", result.labelled()),
+            partial(write, "best_prices", result.best_prices(settings.legacy).orderBy(*prices.dearest_first())),
+            partial(write, "priced_catalog", result.full()),
+            partial(write, "labelled", result.labelled()),
+            partial(write, "skipped_files", dumps.skipped()),
         )
-        cut = result.cut
-        summary = Summary(*file_counts, n_read, n_clean, n_best, n_catalog, cut.n_priced, cut.n_positive, cut.threshold)
+        tiers = result.cut.n_priced, result.cut.n_positive, result.cut.threshold
+        summary = Summary(dumps.n_files, dumps.n_skipped, count_read(), n_clean, n_best, n_catalog, *tiers)
         write_document(spark, f"{path}/summary.json", summary._asdict())
     log.info("Reconciled into %s: %s", path, summary)
     return run
 
 
 def reconcile_folder(
-    price_folder: str, rules: DataFrame, catalog: Catalog, output: str, settings: PricingSettings = PricingSettings()
+    price_folder: str,
+    rules: DataFrame,
+    catalog: Catalog,
+    output: str,
+    settings: PricingSettings = PricingSettings(),
+    **options,
 ) -> Reconciliation:
     """``reconcile`` for the ``*_data.csv`` files that lie directly in a folder."""
-    return reconcile(price_files.read_folder(rules.sparkSession, price_folder), rules, catalog, output, settings)
+    return reconcile(read_folder(rules.sparkSession, price_folder), rules, catalog, output, settings, **options)

@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.learning.classifier import Classifier, Setting, with_margins
 from pricelens.learning.spec import FeatureSpec
-from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, grid_search
+from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, Search, grid_search
 from pricelens.operators import metrics, splits, tiers
 from pricelens.settings import TOP_FRACTION
 from pricelens.sources.csv_tables import csv_writer
@@ -117,6 +117,24 @@ def _evaluate(scores: DataFrame, path: str) -> dict:
     return dict(zip(jobs, results))
 
 
+def _store_priced_rows(rows: DataFrame, path: str, settings: TrainingSettings, key: str, group: str) -> DataFrame:
+    """Keep the run's input as Parquet, so that the many passes over a few columns don't read the texts."""
+    if key not in rows.columns:
+        rows = rows.withColumn(key, F.monotonically_increasing_id())
+    rows = tiers.priced(tiers.strict_matches(rows) if settings.strict else rows)
+    rows = rows.select(*dict.fromkeys([key, group, "price_market", *settings.spec.columns]))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _tune(train: DataFrame, settings: TrainingSettings, key: str, group: str) -> Search:
+    if settings.grouped_folds:
+        folded = materialize(splits.grouped_folds(train, group, settings.folds))
+    else:
+        folded = splits.stratified_folds(train, key, settings.folds)
+    return grid_search(folded, settings.grid, settings.spec, key, settings.folds)
+
+
 def train_price_tier(
     priced_catalog: DataFrame,
     output: str,
@@ -130,26 +148,17 @@ def train_price_tier(
     numbered as they are read. Without a ``name`` column, every row is a group of its own.
     """
     spark = priced_catalog.sparkSession
-    spec = settings.spec.available_in(priced_catalog)
+    settings = replace(settings, spec=settings.spec.available_in(priced_catalog))
     group = "name" if "name" in priced_catalog.columns else key
-    if key not in priced_catalog.columns:
-        priced_catalog = priced_catalog.withColumn(key, F.monotonically_increasing_id())
-    rows = tiers.priced(tiers.strict_matches(priced_catalog) if settings.strict else priced_catalog)
-    rows = materialize(rows.select(*dict.fromkeys([key, group, "price_market", *spec.columns])))
-
-    cut = tiers.tier_cut(rows, settings.top_fraction)
-    rows = rows.withColumn("price_tier", tiers.tier_at(cut.threshold)).drop("price_market")
-    rows = splits.group_split(rows, group, settings.test_fraction, settings.seed)
-    train = rows.where("split = 'train'")
-    if settings.grouped_folds:
-        train = materialize(splits.grouped_folds(train, group, settings.folds))
-    else:
-        train = splits.stratified_folds(train, key, settings.folds)
-    search = grid_search(train, settings.grid, spec, key, settings.folds)
-    classifiers = list(search.best.values())
 
     with VersionedFolder(spark, output).publish(number) as path:
-        run = SavedModels(spark, path)
+        rows = _store_priced_rows(priced_catalog, f"{path}/priced_rows", settings, key, group)
+        cut = tiers.tier_cut(rows, settings.top_fraction)
+        rows = rows.withColumn("price_tier", tiers.tier_at(cut.threshold)).drop("price_market")
+        rows = splits.group_split(rows, group, settings.test_fraction, settings.seed)
+        search = _tune(rows.where("split = 'train'"), settings, key, group)
+
+        classifiers, run = list(search.best.values()), SavedModels(spark, path)
         concurrently(
             spark,
             lambda: score_by_model(rows, classifiers, key, "price_tier", "split").write.parquet(f"{path}/scores"),
@@ -158,7 +167,7 @@ def train_price_tier(
         )
         report = {
             "label": cut.asDict(),
-            "features": asdict(spec),
+            "features": asdict(settings.spec),
             "chosen": [{**asdict(model.setting), **asdict(model.report)} for model in classifiers],
             "test": _evaluate(run.scores(), path),
         }

@@ -63,7 +63,7 @@ scaled_numbers AS (
     SELECT row_id, feature, slot, filled, filled / scale AS scaled FROM filled_numbers JOIN scales USING (feature))"""
 
 FINITE_NUMBERS = ", ".join(f'if(isfinite("{name}"), "{name}", NULL) AS "{name}"' for name in NUMBER_COLUMNS)
-FILLED_CATEGORIES = ", ".join(f"""max(category) FILTER (feature = '{name}') AS "{name}" """ for name in CATEGORY_COLUMNS)
+FILLED_CATEGORIES = ", ".join(f"max(category) FILTER (feature = '{name}') AS {name}" for name in CATEGORY_COLUMNS)
 
 SELECT_FEATURES = f"""WITH {LABELLED}
 SELECT row_id, name, price_tier, coalesce(description, '') AS description, {", ".join(CATEGORY_COLUMNS)},

@@ -13,6 +13,7 @@ from pricelens.plans import end_to_end, training
 from pricelens.plans.training import SavedModels
 from pricelens.queries import inputs
 from pricelens.sources.tables import read_table
+from pricelens.sources.versions import export_parquet
 from pricelens.workspace import materialize, new_folder, spread
 
 LOGISTIC = Setting("logistic", max_iter=2000)
@@ -107,6 +108,6 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unpriced_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the priced printings how likely every printing, priced or not, is to be top tier."""
-    links = spread(materialize(inputs.priced_catalog(spark, data_dir).full()))
+    links = spread(export_parquet(inputs.priced_catalog(spark, data_dir).full(), new_folder(spark, "priced-catalog")))
     (classifier,) = fit_classifiers(tiers.priced(links), [LOGISTIC], key="link_id")
     return classifier.transform(links, "probability").select("link_id", "price_tier", "probability", "prediction")

@@ -16,7 +16,7 @@ PAGES_AND_CARDS = """
 parsed AS (
     SELECT *, coalesce(json_extract(doc, '$.data[*]'), []) AS page_cards
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc FROM card_pages)),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN status < 400 AND json_type(doc) = 'OBJECT'
                     AND coalesce(json_type(doc, '$.data'), 'NULL') IN ('NULL', 'ARRAY')
                     AND len(page_cards) = len(list_filter(page_cards, lambda card:
@@ -29,7 +29,7 @@ nested_cards AS (
                AS variants
     FROM (SELECT scan_id, set_slug, page_offset, generate_subscripts(page_cards, 1) - 1 AS card_index,
                  unnest(page_cards) AS card
-          FROM judged WHERE n_cards > 0)),
+          FROM checked WHERE n_cards > 0)),
 scanned_cards AS (
     SELECT *, variants[-1] AS final, list_filter(variants, lambda v: v.price = top_price)[1] AS dearest
     FROM (SELECT *, list_max(list_transform(variants, lambda v: v.price)) AS top_price FROM nested_cards))"""
@@ -37,12 +37,12 @@ scanned_cards AS (
 SCANS = f"""{PAGES_AND_CARDS},
 offsets AS (
     SELECT scan_id, set_slug, unnest(range(0, 10 * count(*) + 1, 10)) AS page_offset
-    FROM judged GROUP BY scan_id, set_slug),
+    FROM checked GROUP BY scan_id, set_slug),
 asked AS (
     SELECT scan_id, set_slug, page_offset, n_cards, fetched_at,
            CASE WHEN status IS NULL THEN 'unanswered' WHEN n_cards > 0 THEN 'cards'
                 WHEN n_cards = 0 THEN 'empty' ELSE 'bad' END AS result
-    FROM offsets LEFT JOIN judged USING (scan_id, set_slug, page_offset)
+    FROM offsets LEFT JOIN checked USING (scan_id, set_slug, page_offset)
     QUALIFY page_offset <= min(page_offset) FILTER (coalesce(n_cards, 0) = 0) OVER (PARTITION BY scan_id, set_slug)),
 scans AS (
     SELECT scan_id, set_slug,

@@ -1,4 +1,4 @@
-"""Small JSON documents, such as a run's summary, on any file system that Spark can reach."""
+"""Folder listings and small JSON documents, on any file system that Spark can reach."""
 
 import json
 
@@ -11,6 +11,17 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, or none if it doesn't exist."""
+    files, location = locate(spark, folder)
+    if not files.exists(location) or not (entries := files.listStatus(location)):
+        return []
+    # One string, "{parent/a,parent/b}", crosses from the JVM, rather than several calls for each name.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return [name[:-1] for name in listing.split(f"{paths[0].getParent().toString()}/")[1:]]
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Write a new JSON file; an existing one is an error."""
     files, location = locate(spark, path)

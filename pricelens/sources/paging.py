@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import broadcast_if_small, lookup
@@ -40,7 +40,7 @@ def saved_feed(pages: DataFrame, page_size: int = PAGE_SIZE) -> PageSource:
 
 
 def _has_cards(status: int, body: str | None) -> bool:
-    """Whether a task should ask for the next page. Spark judges the stored answers afterwards."""
+    """Whether a task should ask for the next page. Spark checks the stored answers afterwards."""
     try:
         cards = json.loads(body)["data"]
         usable = all(card["name"] is not None and card["variants"] is not None for card in cards)
@@ -84,7 +84,7 @@ def live_feed(fetch: Fetch, connections: int = 8, pages_per_wave: int = 100, pag
 class PageArchive:
     """The raw answers of the feed, stored as they are fetched."""
 
-    def __init__(self, spark, folder: str, page_size: int = PAGE_SIZE):
+    def __init__(self, spark: SparkSession, folder: str, page_size: int = PAGE_SIZE):
         self.table = AppendTable(spark, folder, f"{SCHEMAS['card_pages']}, n_cards int")
         self.page_size = page_size
 
@@ -92,13 +92,15 @@ class PageArchive:
         """Every stored answer, in the layout of the card pages table."""
         return self.table.read().where("fetched_at IS NOT NULL").drop("n_cards")
 
-    def fetch(self, scans: DataFrame, source: PageSource) -> DataFrame:
+    def fetch(self, scans: DataFrame, source: PageSource, first_offset: int = 0) -> DataFrame:
         """Page through ``scans`` until each meets an empty, bad or unanswered page.
 
         Scans go on from where the archive leaves off, so a stored page is never fetched again.
         Returns the ``result`` and ``n_cards`` of every offset that the scans have asked for.
         """
-        starts = materialize(scans.select(*SCAN_KEY, F.lit(0).alias("page_offset")).distinct())
+        if first_offset < 0 or first_offset % self.page_size:
+            raise ValueError(f"Pages start at multiples of {self.page_size}, not at {first_offset}.")
+        starts = materialize(scans.select(*SCAN_KEY, F.lit(first_offset).alias("page_offset")).distinct())
         cursors = self._open_cursors(starts) if self.table.has(1) else starts
         while not cursors.isEmpty():
             self.table.append(parse_card_pages(source(cursors)))

@@ -33,6 +33,9 @@ SCHEMAS = {
     "holdout_scores": "score_id bigint, model_run string, label int, prediction int, probability double",
 }
 
+# By default a file stream ignores files dated a week or more before the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, by its declared schema."""
@@ -42,7 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """The same table as a stream of arriving files; ``options`` such as ``maxBytesPerTrigger`` size the batches."""
     # A file stream refuses a plain path to a single file but takes a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE, **options)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:

@@ -14,9 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.sources.documents import locate
+from pricelens.sources.documents import list_names, locate
 
-MARKER = re.compile(r"/_published/(v(\d+)-(full|delta)-[0-9a-f]+)[,}]")
+VERSION_NAME = re.compile(r"(v(\d+)-(full|delta)-[0-9a-f]+)")
 
 
 class Version(NamedTuple):
@@ -33,16 +33,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._files, self._markers = locate(spark, f"{self.path}/_published")
+        self._markers = f"{self.path}/_published"
 
     def versions(self) -> list[Version]:
         """Every published version, oldest first."""
-        if not self._files.exists(self._markers):
-            return []
-        # One string crosses from the JVM, rather than several calls for each marker.
-        jvm = self.spark._jvm
-        markers = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._markers))
-        found = MARKER.findall(getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(markers))
+        matches = map(VERSION_NAME.fullmatch, list_names(self.spark, self._markers))
+        found = (match.groups() for match in matches if match)
         return sorted(Version(int(number), kind == "full", f"{self.path}/{name}") for name, number, kind in found)
 
     def live(self) -> list[Version]:
@@ -72,7 +68,8 @@ class VersionedFolder:
         number = self.last_number() + 1 if number is None else number
         name = f"v{number:08d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        self._files.create(self._markers.suffix(f"/{name}"), False).close()
+        files, marker = locate(self.spark, f"{self._markers}/{name}")
+        files.create(marker, False).close()
 
 
 def export_parquet(rows: DataFrame, folder: str) -> DataFrame:

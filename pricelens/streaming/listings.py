@@ -10,7 +10,8 @@ from pricelens.operators.ordering import top_per_group
 from pricelens.operators.scans import TOP_CARDS
 from pricelens.plans.upkeep import StoredCatalog
 from pricelens.settings import PricingSettings
-from pricelens.sources import price_files
+from pricelens.sources.folders import load_large_files
+from pricelens.sources.price_files import PriceFiles, choose_dumps
 from pricelens.sources.stored import AppendTable, KeyedTable
 from pricelens.streaming.job import StreamJob
 from pricelens.workspace import materialize, spread
@@ -31,12 +32,12 @@ class PriceFileStream(StreamJob):
         self.skipped = AppendTable(rules.sparkSession, f"{folder}/skipped_files", "file_name string, missing string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return price_files.choose_dumps(stream)
+        return choose_dumps(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        files = price_files.load_large_files(spread(batch))
-        self.skipped.append(price_files.gate_files(files).where("NOT accepted"), number)
-        self.table.append(prices.clean_listings(price_files.file_listings(files), self.rules), number)
+        files = PriceFiles(load_large_files(spread(batch)))
+        self.skipped.append(files.skipped(), number)
+        self.table.append(prices.clean_listings(files.listings(), self.rules), number)
 
 
 class BestPriceStream(StreamJob):

@@ -22,7 +22,8 @@ NAMES = [
 ]
 SET_NAMES = [None, "", "Ember Core", "EMBER CORE!", "Tides of Asia", "Tides Of Asia 2", "Old Vault", "NaN", "25th Ré"]
 SLUGS = ["", "ember", "Ember", "loud", "banned", "open-vault-vorlanth", "tides-of-asia-vorlanth", "25th-ré", "a/b=c %"]
-PRICES = [None, "", " ", "NaN", "$3", "1d", "inf", "-inf", "0", "-0", " 2.5 ", "2.50", "25e-1", ".5", "7", "7", "-1", "3"]
+PRICES = [None, "", " ", "NaN", "$3", "1d", "inf", "-inf", "0", "-0", " 2.5 ", "2.50", "25e-1", ".5", "7", "7", "-1",
+          "3"]
 DETAILS = [None, "", "Rare", "rare", " Rare", "é", "z"]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, 1.0, 1.0, 2.5, -4.0, 100.0]
 WORDS = ["Draw", "draw", "a", "card", "É²", "x_1", ".\n", '"', "ゼモ", "12"]
@@ -98,8 +99,11 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             (100 - 3 * i, None, *card_columns(), pick(SET_NAMES), pick(NUMBERS), *details(), pick(levels))
             for i in range(90)
         ],
-        "holdout_scores": [(i, pick("aaabB"), pick([0, 0, 1, 2]), pick([0, 1, -1]), pick(probabilities)) for i in range(99)]
-        + [(100, "only low", 0, 0, 0.5), (101, "unscored", 1, 0, None)],
+        "holdout_scores": [
+            *((i, pick("aaabB"), pick([0, 0, 1, 2]), pick([0, 1, -1]), pick(probabilities)) for i in range(99)),
+            (100, "only low", 0, 0, 0.5),
+            (101, "unscored", 1, 0, None),
+        ],
     }
 
 

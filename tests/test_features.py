@@ -7,7 +7,9 @@ from pricelens.learning.features import FittedFeatures
 from pricelens.learning.spec import FeatureSpec
 from tests.builders import by_key
 
-SCHEMA = "row_id bigint, description string, race string, type string, atk double, def double, level double, views double"
+SCHEMA = (
+    "row_id bigint, description string, race string, type string, atk double, def double, level double, views double"
+)
 TRAINING = [
     (1, "draw card", "b", None, 1.0, 7.0, None, 1e300),
     (2, "Draw card, draw", "a", None, 2.0, 7.0, math.nan, -1e300),

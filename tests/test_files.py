@@ -10,7 +10,8 @@ import pytest
 from pricelens.operators.prices import price_list
 from pricelens.sources import price_files
 from pricelens.sources.csv_tables import export_csv, read_csv, read_csv_by_name
-from pricelens.sources.price_files import NoUsableFilesError
+from pricelens.sources.folders import read_folder
+from pricelens.sources.price_files import NoUsableFilesError, PriceFiles
 from tests.builders import bag, by_key
 
 # Made-up dumps, damaged on purpose.
@@ -51,21 +52,22 @@ def write_files(folder, contents):
 
 @pytest.mark.parametrize("large_file_bytes", [price_files.LARGE_FILE_BYTES, 10], ids=["whole", "split"])
 def test_a_folder_is_read_file_by_file_header(spark, tmp_path, large_file_bytes):
-    files = price_files.read_folder(spark, write_files(tmp_path, DUMPS), large_file_bytes=large_file_bytes)
-    assert bag(price_files.file_listings(files, large_file_bytes=large_file_bytes)) == LISTINGS
-    assert by_key(price_files.gate_files(files), "file_name", "missing") == MISSING
+    contents = read_folder(spark, write_files(tmp_path, DUMPS), large_file_bytes=large_file_bytes)
+    files = PriceFiles(contents, large_file_bytes=large_file_bytes)
+    assert bag(files.listings()) == LISTINGS
+    assert by_key(files.verdicts, "file_name", "missing") == MISSING
 
 
 def test_a_table_of_files_is_read_like_a_folder(table):
     files = price_files.choose_dumps(table("file_name string, content string", DUMPS.items()))
-    assert bag(price_files.file_listings(files)) == LISTINGS
+    assert bag(PriceFiles(files).listings()) == LISTINGS
     bindings = price_files.header_bindings(files).where("file_name = 'colliding_data.csv'")
     assert by_key(bindings, "column_index", "bound_to") == {0: "set", 1: "name", 2: None, 3: "rarity", 4: "price"}
 
 
 def test_aliases_rescue_a_drifted_header(table):
     files = table("file_name string, content string", [("f", DUMPS["drifted_data.csv"])])
-    listings = price_files.file_listings(files, {"name": ["title", "card_name"], "price": ["price_"]})
+    listings = PriceFiles(files, {"name": ["title", "card_name"], "price": ["price_"]}).listings()
     assert bag(listings, "name", "price") == {("a", "1"): 1}
 
 
@@ -76,16 +78,16 @@ def test_records_that_cross_the_splits_of_a_large_file_stay_whole(spark, tmp_pat
     csv.writer(text, lineterminator="\n").writerows([("set", "name\n", "price"), *rows])
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     folder = write_files(tmp_path, {"a+b [1]%20_data.csv": text.getvalue()})
-    listings = price_files.file_listings(price_files.read_folder(spark, folder, large_file_bytes=1000))
+    listings = PriceFiles(read_folder(spark, folder, large_file_bytes=1000)).listings()
     assert bag(listings, "set_slug", "name", "price") == Counter(rows)
     assert set(bag(listings, "file_name")) == {("a+b [1]%20_data.csv",)}
 
 
-@pytest.mark.parametrize("names, message", [(["LOUD_DATA.CSV"], "no price files"), (["no_set_data.csv"], "All 1 price")])
-def test_a_folder_without_usable_files_is_an_error(spark, tmp_path, names, message):
-    files = price_files.read_folder(spark, write_files(tmp_path, {name: DUMPS[name] for name in names}))
+@pytest.mark.parametrize("name, message", [("LOUD_DATA.CSV", "no price files"), ("no_set_data.csv", "All 1 price")])
+def test_a_folder_without_usable_files_is_an_error(spark, tmp_path, name, message):
+    files = read_folder(spark, write_files(tmp_path, {name: DUMPS[name]}))
     with pytest.raises(NoUsableFilesError, match=message):
-        price_files.require_usable(price_files.gate_files(files))
+        PriceFiles(files).require_usable()
 
 
 def test_csv_tables_keep_their_values(spark, table, tmp_path):

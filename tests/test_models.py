@@ -27,7 +27,8 @@ def rows(table):
         words = draw.choice(["banish", "draw", "toll", "ford", "é²"], draw.integers(0, 5))
         rarity, atk = draw.choice(["plain", "gold", "", None]), draw.normal(1500, 400)
         worth = 2 * ("banish" in words) + 2 * (rarity == "gold") + (atk - 1500) / 400 + draw.normal()
-        made.append((row_id, " ".join(words) or None, rarity, atk if row_id % 9 else np.inf, int(worth > 2.5), row_id % 3))
+        shown_atk = atk if row_id % 9 else np.inf
+        made.append((row_id, " ".join(words) or None, rarity, shown_atk, int(worth > 2.5), row_id % 3))
     return table(SCHEMA, made)
 
 

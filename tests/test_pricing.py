@@ -42,7 +42,8 @@ def clean(table):
 
 def test_the_cascade(clean, catalog, as_if_large):
     result = price_catalog(clean(LISTINGS), catalog, SETTINGS)
-    assert by_key(result.printings, "link_id", "price_market", "rarity", "match_stage", "match_level", "price_tier") == {
+    found = by_key(result.printings, "link_id", "price_market", "rarity", "match_stage", "match_level", "price_tier")
+    assert found == {
         1: (5.0, None, "exact", "name+set", 1),
         2: (5.0, None, "name", "name-only", 1),
         3: (3.0, "Common", "exact", "name+set", 0),
@@ -54,10 +55,11 @@ def test_the_cascade(clean, catalog, as_if_large):
 
 
 def test_the_legacy_cascade(clean, catalog):
-    printings = price_catalog(clean(LISTINGS), catalog, replace(SETTINGS, legacy=True)).printings
+    result = price_catalog(clean(LISTINGS), catalog, replace(SETTINGS, legacy=True))
+    assert (result.best_prices().count(), result.best_prices(by_spelling=True).count()) == (3, 4)
     priced = [(1, 5.0), (2, 5.0), (3, 3.0), (3, 1.0), (4, 1.0), (5, 5.0), (8, 0.5)]
     expected = [(*row, "name+set") for row in priced] + [(6, None, "no-match"), (7, None, "no-match")]
-    assert bag(printings, "link_id", "price_market", "match_level") == dict.fromkeys(expected, 1)
+    assert bag(result.printings, "link_id", "price_market", "match_level") == dict.fromkeys(expected, 1)
 
 
 def test_without_listings_nothing_is_priced(clean, catalog):
@@ -119,13 +121,19 @@ def test_reconciling_files_from_the_command_line_and_again_in_place(spark, table
     assert bag(labelled, "description", "price_tier") == {("two\nlines", 1): 3, ("two\nlines", 0): 2}
 
     files = table("file_name string, content string", [("c_data.csv", "set,name,price\n")])
-    second = reconcile(files, table("slug_rules"), catalog, output, SETTINGS)
+    second = reconcile(files, prices.slug_rules(spark, {"a": "A"}, ["b"]), catalog, output, file_format="parquet")
     assert Reconciliation.latest(spark, output) == second
     assert second.summary() == Summary(1, 0, 0, 0, 0, 8, 0, 0, None)
     cli.main(["superseded", f"--output={output}"])
     assert json.loads(capsys.readouterr().out) == {"paths": [first.path]}
 
 
+@pytest.mark.parametrize("content, n_read", [(DUMP, len(LISTINGS)), ("set,name,price", 0)])
+def test_rows_are_counted_when_the_rules_are_shuffled(table, catalog, tmp_path, as_if_large, content, n_read):
+    files = table("file_name string, content string", [("a_data.csv", content)])
+    assert reconcile(files, table("slug_rules", RULES), catalog, str(tmp_path)).summary().n_read == n_read
+
+
 @pytest.mark.parametrize("values", [{"cutoff": 0}, {"top_fraction": 1.5}])
 def test_impossible_settings_are_refused(values):
     with pytest.raises(ValueError):

@@ -49,7 +49,8 @@ def test_the_first_listed_set_answers_a_request(table):
         (3, "g", 200, "{}"),
     ]
     requests = [(1, "g", "élan"), (2, "G", "élan"), (3, "g", "élan "), (4, "g", "void"), (5, "g", None)]
-    resolved = scans.resolve_requests(table("scan_requests", requests), feed.listed_sets(table("set_listings", answers)))
+    listed = feed.listed_sets(table("set_listings", answers))
+    resolved = scans.resolve_requests(table("scan_requests", requests), listed)
     assert by_key(resolved, "request_id", "set_slug") == {1: "first", 2: None, 3: None, 4: None, 5: None}
     unusable = feed.unusable_set_lists(table("set_listings", answers))
     assert by_key(unusable, "listing_id", "fault") == {0: "error_status", 3: "no_data"}
@@ -141,6 +142,7 @@ def test_snapshots_replace_only_the_scanned_sets(spark, table, tmp_path, monkeyp
     second = snapshot(rescans)
     expected = {("kept", awkward, 1.0): 1, ("Odd/Slug é", awkward, 1.0): 1, ("renewed", "new", None): 2}
     assert bag(second.read(), "set_slug", "name", "price") == expected
+    assert [Path(path).name for path in second.superseded_paths()] == ["slug=emptied", "slug=renewed"]
     files = [file for folder in second.current_paths() for file in Path(folder).rglob("*.csv")]
     assert [file.read_text().splitlines()[0] for file in files] == ["set,name,variant,condition,rarity,price"] * 4
 

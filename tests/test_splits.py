@@ -44,7 +44,8 @@ def test_grouped_folds_offset_a_name_with_a_third_of_the_rows(table, as_if_large
     others = [(f"card {i // 3}", int(draw.random() < 0.3)) for i in range(14_000)]
     rows = table(SCHEMA, [(i, *row) for i, row in enumerate([("hot", 0)] * 7000 + others)])
     folded = splits.grouped_folds(rows)
-    assert [share for _, share in folded.groupBy("fold").avg("price_tier").collect()] == pytest.approx([0.2] * 3, abs=0.01)
+    shares = [share for _, share in folded.groupBy("fold").avg("price_tier").collect()]
+    assert shares == pytest.approx([0.2] * 3, abs=0.01)
     assert by_key(folded, "row_id", "fold") == by_key(splits.grouped_folds(rows.repartition(5)), "row_id", "fold")
 
 

@@ -14,11 +14,11 @@ from tests.builders import Stop, at, bag, by_key
 
 
 def test_an_unfinished_version_is_never_current(spark, tmp_path):
-    folder = VersionedFolder(spark, str(tmp_path))
+    folder = VersionedFolder(spark, f"{tmp_path}//odd, 100% name/")
     with pytest.raises(FileNotFoundError):
         folder.current()
     with folder.publish() as first:
-        Path(first).mkdir()
+        Path(first).mkdir(parents=True)
     with pytest.raises(Stop), folder.publish() as abandoned:
         Path(abandoned).mkdir()
         raise Stop

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from pricelens.plans.training import SavedModels
 from pricelens.queries import inputs, models, streams_sql
-from pricelens.sources.price_files import watch_folder
+from pricelens.sources.folders import watch_folder
 from pricelens.sources.tables import stream_table
 from pricelens.streaming.listings import (
     BestPriceStream,
