@@ -16,7 +16,7 @@ from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.ordering import numbered
 from pricelens.sources.documents import read_document, write_document
 from pricelens.sources.versions import VersionedFolder
-from pricelens.workspace import materialize
+from pricelens.workspace import materialize, spread
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class FittedFeatures:
                 columns = [batch[key].take(places), coder.terms.take(features), features, values]
                 yield pa.record_batch(columns, [key, "token", "feature_index", "value"])
 
-        cut = self.spec.select(rows, key).select(key, terms(self.spec.text).alias("terms"))
+        cut = self.spec.select(spread(rows), key).select(key, terms(self.spec.text).alias("terms"))
         key_type = rows.schema[key].dataType.simpleString()
         weights = cut.mapInArrow(weigh, f"{key} {key_type}, token string, feature_index int, value double")
         return weights.withColumn("feature_name", F.expr("'text:' || token"))

@@ -16,6 +16,7 @@ from pricelens.learning.spec import FeatureSpec
 from pricelens.operators.joins import lookup
 from pricelens.operators.ordering import running_totals
 from pricelens.sources.tables import small_table
+from pricelens.workspace import spread
 
 # One row per feature. "source" is its input column, and "token" its term or category.
 FEATURE_SCHEMA = "block string, source string, token string, idf double, fill string, median double, scale double"
@@ -31,7 +32,8 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The kept terms with their ``doc_freq``, ``total_count`` and smoothed ``idf``. Every row is a document."""
     documents = rows.select(F.count("*")).scalar()
     return (
-        rows.select(terms(spec.text).alias("terms"))
+        spread(rows)
+        .select(terms(spec.text).alias("terms"))
         # Each row lists its distinct terms after all its occurrences, so one aggregation gives both counts.
         .selectExpr("size(terms) AS n", "posexplode(terms || array_distinct(terms)) AS (place, term)")
         .groupBy("term")

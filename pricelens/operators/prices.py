@@ -92,13 +92,13 @@ def with_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"name_key": name_key("name"), "set_key": name_key("set_name")})
 
 
-def offer() -> Column:
+def offer(tie_breakers: Sequence[str] = TIE_BREAKERS) -> Column:
     """A clean listing as one struct that sorts best first.
 
     Taking the ``min`` of it picks a whole listing, never a blend of two, and does so in each task
     before the shuffle, so a card that holds a third of the listings is no heavier than another.
     """
-    ties = ", ".join(f"{column} IS NULL AS no_{column}, {column}" for column in TIE_BREAKERS)
+    ties = ", ".join(f"{column} IS NULL AS no_{column}, {column}" for column in tie_breakers)
     return F.expr(f"struct(-price_market AS minus_price, {ties})")
 
 
@@ -110,7 +110,8 @@ def offer_columns(source: str, columns: Sequence[str] = BEST_COLUMNS) -> list[st
 def best_listings(clean: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """The best whole listing of each group, beside any further aggregates in ``totals``."""
     extras = (total.alias(name) for name, total in totals.items())
-    best = clean.groupBy(*keys).agg(F.min(offer()).alias("offer"), *extras)
+    varying = [column for column in TIE_BREAKERS if column not in keys]
+    best = clean.groupBy(*keys).agg(F.min(offer(varying)).alias("offer"), *extras)
     return best.selectExpr(*keys, *offer_columns("offer", [c for c in BEST_COLUMNS if c not in keys]), *totals)
 
 
@@ -120,7 +121,7 @@ def best_per_spelling(clean: DataFrame) -> DataFrame:
     Every later choice can be made from these rows, so keys are worked out once per spelling rather
     than once per listing.
     """
-    return with_keys(best_listings(clean, ["name", "set_slug"]))
+    return with_keys(best_listings(clean, ["name", "set_slug", "set_name"]))
 
 
 def best_per_card_set(clean: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.variants import VARIANT_POLICIES, last_variant, top_price, variant_columns
-from pricelens.operators.joins import broadcast_if_small, lookup
+from pricelens.operators.joins import broadcast_if_small, is_small, lookup
 from pricelens.operators.ordering import top_per_group
 from pricelens.sources.feed import PAGE_KEY, distinct_pages, page_cards, parse_card_pages
-from pricelens.workspace import materialize
+from pricelens.workspace import materialize, spread
 
 SCAN_KEY = ["scan_id", "set_slug"]
 PAGE_SIZE = 10
@@ -93,9 +93,18 @@ def latest_scans(stops: DataFrame, count: int = 1) -> DataFrame:
     return top_per_group(complete, ["set_slug"], [F.desc("ended_at"), F.desc("scan_id")], count, "recency")
 
 
-def latest_complete_scans(pages: DataFrame, count: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
-    """``latest_scans`` of raw pages."""
-    return latest_scans(scan_stops(page_slots(parse_card_pages(pages), page_size)), count)
+def latest_complete_scans(
+    pages: DataFrame, count: int = 1, page_size: int = PAGE_SIZE, slugs: DataFrame | None = None
+) -> DataFrame:
+    """``latest_scans`` of raw pages, for all sets or only the distinct ``slugs``.
+
+    A few sets are picked out before parsing and many after it, so that no join shuffles the bodies.
+    """
+    pages = spread(pages)
+    if slugs is not None and is_small(slugs):
+        pages, slugs = lookup(pages, F.broadcast(slugs), ["set_slug"], "inner"), None
+    latest = latest_scans(scan_stops(page_slots(parse_card_pages(pages), page_size)), count)
+    return latest if slugs is None else lookup(latest, slugs, ["set_slug"], "inner")
 
 
 def pages_of_scans(pages: DataFrame, scans: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

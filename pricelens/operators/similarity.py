@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.joins import lookup
 from pricelens.settings import SIMILARITY_CUTOFF
-from pricelens.workspace import materialize, spread
+from pricelens.workspace import materialize, shuffle_partitions
 
 # Candidates travel to every task only up to this count and length.
 MAX_SHIPPED_CANDIDATES = 20_000
@@ -133,10 +133,11 @@ def _pairs_by_rare_tokens(
     """
 
     def with_ids(rows: DataFrame, text: str) -> DataFrame:
-        return materialize(rows.select(*within, text, F.monotonically_increasing_id().alias(f"{text}_id")))
+        shared_out = rows.repartition(shuffle_partitions(rows.sparkSession), *within, text)
+        return materialize(shared_out.select(*within, text, F.monotonically_increasing_id().alias(f"{text}_id")))
 
     def postings(rows: DataFrame, text: str, *carry: Column) -> DataFrame:
-        exploded = spread(rows).select("*", F.explode(tokens(F.col(text))).alias("part"))
+        exploded = rows.select("*", F.explode(tokens(F.col(text))).alias("part"))
         # Spark's size estimates ignore how much explode multiplies rows, so the hint rules out a broadcast.
         return exploded.select(f"{text}_id", F.xxhash64(*within, "part").alias("token"), *carry).hint("merge")
 
@@ -160,7 +161,7 @@ def _best_pairs(pairs: DataFrame, within: Sequence[str], cutoff: float) -> DataF
         return pd.Series(map(_ratio, candidates, probes), dtype="float64")
 
     # Pairs are few bytes and much work, so their partitions mustn't be merged by size.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(pairs.sparkSession)
     scored = pairs.repartition(tasks).withColumn("score", score.asNondeterministic()("candidate", "probe"))
     best = scored.where(F.col("score") >= cutoff).groupBy(*within, "probe")
     return best.agg(F.max(F.struct("score", "candidate")).alias("best")).select(

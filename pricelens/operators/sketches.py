@@ -12,7 +12,7 @@ from pricelens.functions.text import name_key, terms
 from pricelens.operators.metrics import scored_rows
 from pricelens.operators.tiers import priced, tier_at
 from pricelens.settings import TOP_FRACTION
-from pricelens.workspace import materialize
+from pricelens.workspace import materialize, spread
 
 # A sketched quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 10_000
@@ -70,7 +70,7 @@ def frequent_terms(rows: DataFrame, text: str, resolution: int = 10_000) -> Data
             # A null term carries the batch's size.
             yield pa.record_batch([pa.nulls(1, occurrences.type), pa.array([len(occurrences)])], ["term", "n"])
 
-    heavy = rows.select(terms(text).alias("terms")).mapInArrow(heavy_in_batch, "term string, n bigint")
+    heavy = spread(rows).select(terms(text).alias("terms")).mapInArrow(heavy_in_batch, "term string, n bigint")
     totals = materialize(heavy.groupBy("term").agg(F.sum("n").alias("total_count")))
     occurrences = totals.where("term IS NULL").agg(F.sum("total_count")).scalar()
     return totals.where(F.isnotnull("term") & (F.col("total_count") >= occurrences / resolution))

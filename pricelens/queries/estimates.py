@@ -7,7 +7,6 @@ from pricelens.operators import sketches
 from pricelens.operators.tiers import priced
 from pricelens.queries import inputs
 from pricelens.sources.tables import read_table
-from pricelens.workspace import spread
 
 
 def approx_tier_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def approx_numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the commonest words and word pairs without counting every term."""
-    return sketches.frequent_terms(priced(spread(inputs.training_rows(spark, data_dir))), "description")
+    return sketches.frequent_terms(priced(inputs.training_rows(spark, data_dir)), "description")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,14 +32,14 @@ def text_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the vocabulary, with each term's counts and inverse document frequency."""
-    vocabulary = statistics.fit_vocabulary(priced(spread(inputs.training_rows(spark, data_dir))), TEXT_ONLY)
+    vocabulary = statistics.fit_vocabulary(priced(inputs.training_rows(spark, data_dir)), TEXT_ONLY)
     indexed = numbered(materialize(vocabulary), ["term"], "place")
     return indexed.selectExpr("term", "int(place - 1) AS term_index", "doc_freq", "total_count", "idf")
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each printing's rules text into TF-IDF weights of unit length."""
-    rows = spread(inputs.training_rows(spark, data_dir))
+    rows = inputs.training_rows(spark, data_dir)
     weights = FittedFeatures.fit(priced(rows), TEXT_ONLY).text_values(rows)
     return weights.selectExpr("row_id", "token AS term", "feature_index AS term_index", "value AS weight")
 
@@ -66,7 +66,7 @@ def impute_scale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the whole preprocessing, and build the sparse feature matrix with the saved copy."""
-    rows = spread(inputs.training_rows(spark, data_dir))
+    rows = inputs.training_rows(spark, data_dir)
     folder = new_folder(spark, "features")
     FittedFeatures.fit(priced(rows)).save(folder)
     return FittedFeatures.load(spark, folder).matrix(rows)

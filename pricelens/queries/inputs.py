@@ -10,7 +10,6 @@ from pricelens.plans.scanning import Feed
 from pricelens.settings import PricingSettings
 from pricelens.sources.price_files import choose_dumps
 from pricelens.sources.tables import read_table
-from pricelens.workspace import spread
 
 # In the standard tables, the slugs of the catalog's game end in this suffix.
 SETTINGS = PricingSettings(game_suffix="-vorlanth")
@@ -18,17 +17,12 @@ SETTINGS = PricingSettings(game_suffix="-vorlanth")
 
 def feed(spark: SparkSession, data_dir: str) -> Feed:
     """The saved set lists and card pages."""
-    return Feed(read_table(spark, data_dir, "set_listings"), card_pages(spark, data_dir))
-
-
-def card_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved card pages."""
-    return spread(read_table(spark, data_dir, "card_pages"))
+    return Feed(read_table(spark, data_dir, "set_listings"), read_table(spark, data_dir, "card_pages"))
 
 
 def dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price files that are dumps."""
-    return choose_dumps(spread(read_table(spark, data_dir, "price_files")))
+    return choose_dumps(read_table(spark, data_dir, "price_files"))
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pricelens.plans.training import SavedModels
 from pricelens.queries import inputs
 from pricelens.sources.tables import read_table
 from pricelens.sources.versions import export_parquet
-from pricelens.workspace import materialize, new_folder, spread
+from pricelens.workspace import materialize, new_folder
 
 LOGISTIC = Setting("logistic", max_iter=2000)
 SVM = Setting("svm", max_iter=5000)
@@ -22,12 +22,8 @@ SVM = Setting("svm", max_iter=5000)
 COEFFICIENT_GAP = 0.01
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiers.labelled(spread(inputs.training_rows(spark, data_dir)))
-
-
 def _coefficients(spark: SparkSession, data_dir: str, setting: Setting) -> DataFrame:
-    rows = _labelled(spark, data_dir)
+    rows = inputs.labelled_rows(spark, data_dir)
     (classifier,) = fit_classifiers(rows, [replace(setting, max_gap=COEFFICIENT_GAP)])
     has_both_tiers = len(splits.tier_sizes(rows)) == 2
     return classifier.coefficients(spark).where(F.lit(has_both_tiers))
@@ -44,7 +40,7 @@ def fit_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tune(spark: SparkSession, data_dir: str, grid: tuple[Setting, ...]) -> DataFrame:
-    search = grid_search(splits.stratified_folds(_labelled(spark, data_dir)), grid)
+    search = grid_search(splits.stratified_folds(inputs.labelled_rows(spark, data_dir)), grid)
     SavedModels.publish(spark, new_folder(spark, "models"), search.best.values())
     return search.table(spark).drop("model")
 
@@ -61,7 +57,7 @@ def tune_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the logistic model's cut-off on out-of-fold scores, save it with the model, and apply it to all rows."""
-    rows = splits.group_split(_labelled(spark, data_dir))
+    rows = splits.group_split(inputs.labelled_rows(spark, data_dir))
     classifier, out_of_fold = tune_threshold(materialize(splits.grouped_folds(rows.where("split = 'train'"))), LOGISTIC)
     SavedModels.publish(spark, new_folder(spark, "models"), [classifier])
     test = classifier.transform(rows.where("split = 'test'")).select("row_id", "price_tier", "split", "score")
@@ -72,7 +68,7 @@ def tune_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, evaluate and save both classifiers, and return their scores for every priced row."""
-    run = training.train_price_tier(spread(inputs.training_rows(spark, data_dir)), new_folder(spark, "models"))
+    run = training.train_price_tier(inputs.training_rows(spark, data_dir), new_folder(spark, "models"))
     return run.scores().select("model", "row_id", "price_tier", "split", "c", "score", "prediction")
 
 
@@ -86,7 +82,7 @@ def scan_reconcile_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_models(spark: SparkSession, data_dir: str, *settings: Setting) -> str:
     """Fit models on all priced training rows, and return the folder in which they are saved."""
     folder = new_folder(spark, "models")
-    SavedModels.publish(spark, folder, fit_classifiers(_labelled(spark, data_dir), settings))
+    SavedModels.publish(spark, folder, fit_classifiers(inputs.labelled_rows(spark, data_dir), settings))
     return folder
 
 
@@ -108,6 +104,6 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unpriced_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the priced printings how likely every printing, priced or not, is to be top tier."""
-    links = spread(export_parquet(inputs.priced_catalog(spark, data_dir).full(), new_folder(spark, "priced-catalog")))
+    links = export_parquet(inputs.priced_catalog(spark, data_dir).full(), new_folder(spark, "priced-catalog"))
     (classifier,) = fit_classifiers(tiers.priced(links), [LOGISTIC], key="link_id")
     return classifier.transform(links, "probability").select("link_id", "price_tier", "probability", "prediction")

@@ -10,7 +10,7 @@ from pricelens.sources.csv_tables import export_csv
 from pricelens.sources.paging import PageArchive, saved_feed
 from pricelens.sources.tables import read_table
 from pricelens.sources.versions import export_parquet
-from pricelens.workspace import materialize, new_folder
+from pricelens.workspace import materialize, new_folder, spread
 
 CARD_PLACE = ("scan_id", "page_offset", "card_index")
 LISTING = ("set_slug", "name", "rarity", "variant", "condition", "price")
@@ -55,12 +55,12 @@ def resolve_set_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which scans completed, failed or stopped early, and where."""
-    return scans.scan_status(feed.parse_card_pages(inputs.card_pages(spark, data_dir)))
+    return scans.scan_status(feed.parse_card_pages(spread(read_table(spark, data_dir, "card_pages"))))
 
 
 def fetch_set_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every scan against the saved answers, archiving the pages that it asks for."""
-    pages = inputs.card_pages(spark, data_dir)
+    pages = read_table(spark, data_dir, "card_pages")
     return PageArchive(spark, new_folder(spark, "pages")).fetch(pages, saved_feed(pages))
 
 
@@ -88,10 +88,10 @@ def max_variant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_policy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per set how much keeping each card's last variant understates its value."""
-    pages = inputs.card_pages(spark, data_dir)
+    pages = read_table(spark, data_dir, "card_pages")
     return scans.variant_policy_gap(scans.cards_of_scans(pages, materialize(scans.latest_complete_scans(pages))))
 
 
 def rescan_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each set's newest scan changes in the snapshot that it replaces."""
-    return scans.rescan_changes(inputs.card_pages(spark, data_dir))
+    return scans.rescan_changes(read_table(spark, data_dir, "card_pages"))

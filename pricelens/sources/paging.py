@@ -13,7 +13,7 @@ from pricelens.operators.scans import PAGE_SIZE, SCAN_KEY, page_slots, scan_stop
 from pricelens.sources.feed import FIRST_ERROR_STATUS, PAGE_KEY, distinct_pages, parse_card_pages
 from pricelens.sources.stored import AppendTable
 from pricelens.sources.tables import SCHEMAS
-from pricelens.workspace import materialize
+from pricelens.workspace import materialize, spread
 
 # Takes cursors (scan_id, set_slug, page_offset) and returns card pages: for each cursor, a row for every
 # offset asked from there on, going no further than the first without cards. An offset that got no
@@ -31,7 +31,7 @@ def saved_feed(pages: DataFrame, page_size: int = PAGE_SIZE) -> PageSource:
 
     def answer(cursors: DataFrame) -> DataFrame:
         starts = broadcast_if_small(cursors.withColumnRenamed("page_offset", "_start"))
-        ahead = lookup(pages, starts, SCAN_KEY, "inner").where("page_offset >= _start").drop("_start")
+        ahead = lookup(spread(pages), starts, SCAN_KEY, "inner").where("page_offset >= _start").drop("_start")
         asked = walked_slots(page_slots(parse_card_pages(ahead), page_size, cursors))
         # Bodies compress so well that their size on disk would invite a broadcast.
         return asked.select(*PAGE_KEY).join(distinct_pages(pages).hint("merge"), PAGE_KEY, "left")

@@ -14,7 +14,7 @@ from pricelens.sources.folders import load_large_files
 from pricelens.sources.price_files import PriceFiles, choose_dumps
 from pricelens.sources.stored import AppendTable, KeyedTable
 from pricelens.streaming.job import StreamJob
-from pricelens.workspace import materialize, spread
+from pricelens.workspace import materialize
 
 
 class PriceFileStream(StreamJob):
@@ -35,7 +35,7 @@ class PriceFileStream(StreamJob):
         return choose_dumps(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        files = PriceFiles(load_large_files(spread(batch)))
+        files = PriceFiles(load_large_files(batch))
         self.skipped.append(files.skipped(), number)
         self.table.append(prices.clean_listings(files.listings(), self.rules), number)
 

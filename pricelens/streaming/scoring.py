@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.plans.training import SavedModels
 from pricelens.sources.stored import AppendTable
 from pricelens.streaming.job import StreamJob
-from pricelens.workspace import spread
 
 
 class ScoreStream(StreamJob):
@@ -17,4 +16,4 @@ class ScoreStream(StreamJob):
         self.table = AppendTable(spark, f"{folder}/scores", f"{key} bigint, probability double, prediction int")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.append(self.classifier.transform(spread(batch), "probability"), number)
+        self.table.append(self.classifier.transform(batch, "probability"), number)

@@ -1,4 +1,4 @@
-"""Intermediate results that outlive an executor, and running independent jobs side by side."""
+"""Intermediate results that outlive an executor, and keeping the cluster's cores busy."""
 
 import tempfile
 import uuid
@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,10 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores, ahead of costly per-row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Asking for it by number stops Spark from merging them by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of costly per-row work, deal rows out to all cores if their input is too small to occupy them.
+
+    Such an input has only a few row groups and is cheap to shuffle. A larger one is left as it lies.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+    return rows.repartition(cores) if input_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
