@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import terms
 from pricelens.learning.spec import FeatureSpec
 from pricelens.operators.joins import lookup
-from pricelens.operators.ordering import running_totals
+from pricelens.operators.ordering import running_totals, top_rows
 from pricelens.sources.tables import small_table
 from pricelens.workspace import spread
 
@@ -31,7 +31,7 @@ def cells(rows: DataFrame, columns: Sequence[str], value: str, *carry: str) -> D
 def fit_vocabulary(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The kept terms with their ``doc_freq``, ``total_count`` and smoothed ``idf``. Every row is a document."""
     documents = rows.select(F.count("*")).scalar()
-    return (
+    counts = (
         spread(rows)
         .select(terms(spec.text).alias("terms"))
         # Each row lists its distinct terms after all its occurrences, so one aggregation gives both counts.
@@ -39,10 +39,9 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         .groupBy("term")
         .agg(F.expr("count_if(place >= n) AS doc_freq"), F.expr("count_if(place < n) AS total_count"))
         .where(F.col("doc_freq") >= spec.min_documents)
-        .orderBy(F.desc("total_count"), "term")
-        .limit(spec.max_terms)
-        .withColumn("idf", F.log((documents + 1) / F.expr("doc_freq + 1")) + 1)
     )
+    kept = top_rows(counts, [F.desc("total_count"), "term"], spec.max_terms)
+    return kept.withColumn("idf", F.log((documents + 1) / F.expr("doc_freq + 1")) + 1)
 
 
 def fit_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

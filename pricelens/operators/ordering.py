@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.sources.tables import small_table
-from pricelens.workspace import materialize
+from pricelens.workspace import materialize, shuffle_partitions
+
+MAX_ROWS_MERGED_IN_ONE_TASK = 10_000_000
 
 
 def running_totals(
@@ -95,3 +97,14 @@ def top_per_group(
     else:
         ranked = numbered(rows, order, name, by).drop(f"total_{name}")
     return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of an aggregated table.
+
+    Spark merges the first rows of every partition in one task. If those could be too many, the rows
+    are numbered by ranges instead.
+    """
+    if limit * shuffle_partitions(rows.sparkSession) <= MAX_ROWS_MERGED_IN_ONE_TASK:
+        return rows.orderBy(*order).limit(limit)
+    return numbered(rows, order, "_place").where(F.col("_place") <= limit).select(*rows.columns)

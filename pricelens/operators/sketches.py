@@ -1,10 +1,14 @@
-"""Estimates with a bounded error, for when an exact answer isn't worth its shuffle."""
+"""Estimates with a bounded error, for when an exact answer isn't worth its shuffle.
+
+Every task makes a sketch, and a large table has too many tasks for one to merge them all. So sketches
+are merged within a fixed number of shards first, and only the shards' results meet.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.numbers import finite_or_null, share_of
@@ -12,18 +16,56 @@ from pricelens.functions.text import name_key, terms
 from pricelens.operators.metrics import scored_rows
 from pricelens.operators.tiers import priced, tier_at
 from pricelens.settings import TOP_FRACTION
+from pricelens.sources.tables import small_table
 from pricelens.workspace import materialize, spread
 
+SHARDS = 256
 # A sketched quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 10_000
 # Distinct counts are exact up to 2 ** this, and have a standard error of about 1% beyond.
 DISTINCT_SKETCH_BITS = 13
 
 
-def approx_tier_cut(rows: DataFrame, fraction: float = TOP_FRACTION) -> DataFrame:
+def _shard() -> Column:
+    return F.pmod(F.spark_partition_id(), SHARDS).alias("shard")
+
+
+def _stand_ins(rows: DataFrame, value: str, by: Sequence[str], points: int) -> DataFrame:
+    """Replace each group's values by ``points`` evenly spaced quantiles per shard.
+
+    A stand-in counts for ``weight / points`` rows. Any rank among them is right to within
+    ``1 / (2 * points) + 1 / QUANTILE_ACCURACY`` of the rows, and a group has a bounded number of them.
+    """
+    shares = F.split(F.lit(" ".join(str((i + 0.5) / points) for i in range(points))), " ").cast("array<double>")
+    quantiles = F.percentile_approx(value, shares, QUANTILE_ACCURACY)
+    sketches = rows.select(*by, value, _shard()).groupBy(*by, "shard")
+    summaries = sketches.agg(F.count("*").alias("weight"), quantiles.alias("quantiles"))
+    return summaries.select(*by, "weight", F.explode_outer("quantiles").alias(value))
+
+
+def _approx_edges(rows: DataFrame, top_fraction: float, points: int) -> DataFrame:
+    """Per column of ``rows``, as ``feature``: its counts of values and gaps, and the ``edge`` of its top fraction."""
+    by = ["feature", "present"]
+    cells = rows.unpivot([], rows.columns, "feature", "value").withColumn("present", F.isnotnull("value"))
+    column, weight = Window.partitionBy(*by), F.sum("weight")
+    fills_fraction = weight.over(column.orderBy(F.desc("value"))) >= weight.over(column) * top_fraction
+    return (
+        _stand_ins(cells, "value", by, points)
+        .withColumn("edge", F.when(fills_fraction, F.col("value")))
+        .groupBy("feature")
+        .agg(
+            F.expr(f"sum(if(present, weight, 0)) DIV {points} AS n_present"),
+            F.expr("sum(if(present, 0, weight)) AS n_missing"),
+            F.max("edge").alias("edge"),
+        )
+    )
+
+
+def approx_tier_cut(rows: DataFrame, fraction: float = TOP_FRACTION, points: int = 2000) -> DataFrame:
     """A price close in rank to the top tier's threshold, and the exact size of the tier that it opens."""
     prices = priced(rows).select("price_market")
-    threshold = prices.agg(-F.percentile_approx(-F.col("price_market"), float(fraction), QUANTILE_ACCURACY)).first()[0]
+    found = _approx_edges(prices, fraction, points).first()
+    threshold = found.edge if found else None
     return prices.agg(
         F.count("*").alias("n_priced"),
         share_of(F.count("*"), fraction).alias("k"),
@@ -36,22 +78,23 @@ def approx_distinct_cards(listings: DataFrame) -> DataFrame:
     """Per slug, the number of listings and an estimate of the number of different cards among them."""
     # The sketch skips empty text, which is a key too; the prefix keeps it in.
     sketch = F.theta_sketch_agg(F.concat(F.lit(":"), name_key("name")), DISTINCT_SKETCH_BITS)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS))
     return (
         listings.where("set_slug IS NOT NULL")
+        .select("set_slug", "name", _shard())
+        .groupBy("set_slug", "shard")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy("set_slug")
-        .agg(F.count("*").alias("n_listings"), F.theta_sketch_estimate(sketch).alias("n_cards"))
+        .agg(F.sum("n").alias("n_listings"), estimate.alias("n_cards"))
     )
 
 
-def approx_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def approx_medians(rows: DataFrame, columns: Sequence[str], points: int = 1000) -> DataFrame:
     """Per numeric column, how many values are present and missing, and an estimate of their median."""
     finite = rows.select(*(finite_or_null(F.col(name)).alias(name) for name in columns))
-    summaries = ", ".join(
-        f"""struct('{name}' AS feature, count(`{name}`) AS n_present, count_if(`{name}` IS NULL) AS n_missing,
-                   percentile_approx(`{name}`, 0.5, {QUANTILE_ACCURACY}) AS median)"""
-        for name in columns
-    )
-    return finite.selectExpr(f"array({summaries}) AS features").select(F.inline("features"))
+    summaries = _approx_edges(finite, 0.5, points).withColumnRenamed("edge", "median")
+    features = small_table(rows.sparkSession, "feature string", zip(columns))
+    return features.join(summaries, "feature", "left").fillna(0, ["n_present", "n_missing"])
 
 
 def frequent_terms(rows: DataFrame, text: str, resolution: int = 10_000) -> DataFrame:
@@ -77,27 +120,18 @@ def frequent_terms(rows: DataFrame, text: str, resolution: int = 10_000) -> Data
 
 
 def approx_roc_auc(rows: DataFrame, by: Sequence[str], points: int = 500) -> DataFrame:
-    """The ROC area to within ``1 / points + 2 / QUANTILE_ACCURACY``, from one quantile sketch per label.
-
-    Each label's scores are replaced by evenly spaced quantiles, and the area is that of those points.
-    """
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
-    sketches = (
-        scored_rows(rows)
-        .groupBy(*by, "label")
-        .agg(F.count("*").alias("n"), F.percentile_approx("probability", shares, QUANTILE_ACCURACY).alias("scores"))
-    )
-    # A group has at most twice ``points`` rows here. Both frames take in ties, so their mean counts them half.
-    group = Window.partitionBy(*by)
-    negatives = F.count_if(F.col("label") == 0)
-    beaten = negatives.over(group.orderBy("score")) + points - negatives.over(group.orderBy(F.desc("score")))
+    """The ROC area to within ``1 / points + 2 / QUANTILE_ACCURACY``: that of each label's stand-in scores."""
+    group, negatives = Window.partitionBy(*by), F.expr("sum(if(label = 0, weight, 0))")
+    at_or_below, at_or_above = (negatives.over(group.orderBy(order("probability"))) for order in (F.asc, F.desc))
+    # Both frames take in ties, so that these count half.
+    beaten = (1 + F.try_divide(at_or_below - at_or_above, negatives.over(group))) / 2
     return (
-        sketches.select(*by, "label", "n", F.explode("scores").alias("score"))
-        .withColumn("beaten", beaten / (2 * points))
+        _stand_ins(scored_rows(rows), "probability", [*by, "label"], points)
+        .withColumn("beaten", beaten)
         .groupBy(*by)
         .agg(
-            F.expr("max(if(label = 1, n, 0)) AS n_positive"),
-            F.expr("max(if(label = 0, n, 0)) AS n_negative"),
-            F.expr("if(min(label) = 0, avg(if(label = 1, beaten, NULL)), NULL) AS auc"),
+            F.expr(f"sum(label * weight) DIV {points} AS n_positive"),
+            F.expr(f"sum((1 - label) * weight) DIV {points} AS n_negative"),
+            F.expr("try_divide(sum(label * weight * beaten), sum(label * weight)) AS auc"),
         )
     )

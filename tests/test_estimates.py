@@ -21,6 +21,13 @@ def test_the_threshold_is_close_in_rank(spark):
     assert abs(cut.n_positive - cut.k) <= 300_000 / sketches.QUANTILE_ACCURACY
 
 
+@pytest.mark.parametrize("n", [3, 5, 10, 999, 1001, 54_321])
+def test_shards_with_unlike_prices_and_sizes_keep_the_rank_error(spark, n):
+    parts = spark.range(0, n // 10, 1, 5).union(spark.range(n // 10, n, 1, 2))
+    cut = sketches.approx_tier_cut(parts.selectExpr("double(id) AS price_market")).first()
+    assert abs(cut.n_positive - cut.k) <= math.ceil(n * (1 / 4000 + 1 / sketches.QUANTILE_ACCURACY))
+
+
 @pytest.mark.parametrize("prices, expected", [([None], (0, 1, None, 0)), ([1.0, math.inf], (2, 1, math.inf, 1))])
 def test_the_threshold_of_odd_prices(table, prices, expected):
     assert bag(sketches.approx_tier_cut(table("price_market double", zip([*prices, math.nan])))) == {expected: 1}

@@ -4,8 +4,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.operators import ordering
 from pricelens.operators.joins import lookup
-from pricelens.operators.ordering import numbered, running_totals, top_per_group
+from pricelens.operators.ordering import numbered, running_totals, top_per_group, top_rows
 from tests.builders import bag, by_key
 
 
@@ -47,6 +48,12 @@ def test_top_per_group_trims_before_the_shuffle_or_numbers_by_ranges(table, skew
     assert trimmed.count() == 4 * 7
 
 
+@pytest.mark.parametrize("merged_rows", [0, 10**6], ids=["ranges", "one task"])
+def test_top_rows(spark, as_if_large, monkeypatch, merged_rows):
+    monkeypatch.setattr(ordering, "MAX_ROWS_MERGED_IN_ONE_TASK", merged_rows)
+    assert bag(top_rows(spark.range(1000), [F.desc("id")], 300)) == {(i,): 1 for i in range(700, 1000)}
+
+
 def test_lookup_matches_nulls_only_on_request(table):
     rows, names = table("k int", [(1,), (None,)]), table("k int, name string", [(1, "one"), (None, "none")])
     assert by_key(lookup(rows, names, ["k"]), "k", "name") == {1: "one", None: None}
