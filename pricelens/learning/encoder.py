@@ -15,6 +15,8 @@ from pricelens.operators.columns import with_costly_column
 
 # A linear model sends one coefficient per feature to every task, so their number has a limit.
 MAX_FEATURES = 500_000
+# Training stores values in single precision. The same limit keeps every margin finite.
+LARGEST_VALUE = float(np.finfo(np.float32).max)
 
 
 class Entries(NamedTuple):
@@ -67,7 +69,7 @@ class NumberCoder(NamedTuple):
     scale: float
 
     def __call__(self, values: pa.Array) -> Entries:
-        scaled = values.fill_null(self.median).to_numpy() / self.scale
+        scaled = np.clip(values.fill_null(self.median).to_numpy() / self.scale, -LARGEST_VALUE, LARGEST_VALUE)
         return Entries(np.arange(len(values)), np.full(len(values), self.feature), scaled)
 
 

@@ -34,8 +34,9 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     counts = (
         spread(rows)
         .select(terms(spec.text).alias("terms"))
+        .withColumn("n", F.size("terms"))
         # Each row lists its distinct terms after all its occurrences, so one aggregation gives both counts.
-        .selectExpr("size(terms) AS n", "posexplode(terms || array_distinct(terms)) AS (place, term)")
+        .selectExpr("n", "posexplode(terms || array_distinct(terms)) AS (place, term)")
         .groupBy("term")
         .agg(F.expr("count_if(place >= n) AS doc_freq"), F.expr("count_if(place < n) AS total_count"))
         .where(F.col("doc_freq") >= spec.min_documents)

@@ -1,4 +1,4 @@
-"""Joining each text to its most similar candidate, without comparing all pairs.
+"""Joining each text to its most similar candidate, without scoring all pairs.
 
 Similarity is Ratcliff/Obershelp: twice the matched characters over the sum of both lengths. Spark
 has no such function, so surviving pairs are scored by the standard library inside Arrow batches.
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.joins import lookup
 from pricelens.settings import SIMILARITY_CUTOFF
-from pricelens.workspace import materialize, shuffle_partitions
+from pricelens.workspace import cores, materialize
 
 # Candidates travel to every task only up to this count and length.
 MAX_SHIPPED_CANDIDATES = 20_000
 MAX_SHIPPED_LENGTH = 500
+# Characters are counted in this many bins. Two that share a bin only loosen the bound on a score.
 HISTOGRAM_BINS = 128
 GRAM_SIZES = (5, 10)
 GRAMS_LOOKED_UP = 6
@@ -49,7 +50,7 @@ def closest_match(
     if len(names) <= max_shipped and None not in names:
         matched = probes.withColumn("_match", _closest_among(names, cutoff)("probe"))
         return matched.select(*probes.columns, "_match.*")
-    # A match shares at least this many characters with the probe, and so one of any longer rest of them.
+    # A match has at least `shared` of the probe's characters, so it can't miss all of any `rest` of them.
     shared = F.ceil(F.length("probe") * (cutoff / (2 - cutoff)) - 1e-9)
     rest = F.length("probe") - shared + 1
     pairs = _pairs_by_rare_tokens(probes.select("probe").distinct(), candidates, [], _numbered_characters, rest)
@@ -133,7 +134,7 @@ def _pairs_by_rare_tokens(
     """
 
     def with_ids(rows: DataFrame, text: str) -> DataFrame:
-        shared_out = rows.repartition(shuffle_partitions(rows.sparkSession), *within, text)
+        shared_out = rows.repartition(cores(rows.sparkSession), *within, text)
         return materialize(shared_out.select(*within, text, F.monotonically_increasing_id().alias(f"{text}_id")))
 
     def postings(rows: DataFrame, text: str, *carry: Column) -> DataFrame:
@@ -161,8 +162,8 @@ def _best_pairs(pairs: DataFrame, within: Sequence[str], cutoff: float) -> DataF
         return pd.Series(map(_ratio, candidates, probes), dtype="float64")
 
     # Pairs are few bytes and much work, so their partitions mustn't be merged by size.
-    tasks = shuffle_partitions(pairs.sparkSession)
-    scored = pairs.repartition(tasks).withColumn("score", score.asNondeterministic()("candidate", "probe"))
+    shared_out = pairs.repartition(cores(pairs.sparkSession))
+    scored = shared_out.withColumn("score", score.asNondeterministic()("candidate", "probe"))
     best = scored.where(F.col("score") >= cutoff).groupBy(*within, "probe")
     return best.agg(F.max(F.struct("score", "candidate")).alias("best")).select(
         *within, "probe", "best.candidate", "best.score"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from pricelens.sources.versions import VersionedFolder
 
@@ -12,14 +12,15 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 UNUSED_NULL_TOKEN = "\uffff"
 
 
-def _nan_to_null(rows: DataFrame) -> DataFrame:
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null in every column of doubles."""
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
     return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in doubles})
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of standard CSV with headers, in which NaN is an absent value."""
-    return _nan_to_null(rows).write.format("csv").options(**DIALECT)
+    return nan_to_null(rows).write.format("csv").options(**DIALECT)
 
 
 def read_csv(
@@ -39,21 +40,12 @@ def read_csv(
     if keep_empty_text:
         reader = reader.option("nullValue", UNUSED_NULL_TOKEN)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
-    return _nan_to_null(reader.csv(path))
+    return nan_to_null(reader.csv(path))
 
 
-def read_csv_by_name(spark: SparkSession, path: str, known_columns: str, **options) -> DataFrame:
-    """Read CSV files in any column order. Columns in the DDL ``known_columns`` are typed, others are text."""
-    types = {field.name: field.dataType for field in StructType.fromDDL(known_columns)}
-    header = spark.read.options(**DIALECT, multiLine=True, recursiveFileLookup=True).csv(path).schema
-    text = read_csv(spark, path, header, **options)
-
-    def typed(name: str):
-        # Tools that hold a nullable id in a float write 7 as 7.0.
-        return F.regexp_replace(name, r"(?<=\d)\.0*$", "").try_cast(types[name])
-
-    casts = {name: typed(name) for name in header.names if types.get(name, StringType()) != StringType()}
-    return _nan_to_null(text.withColumns(casts))
+def read_header(spark: SparkSession, path: str) -> StructType:
+    """The columns that a CSV file's header names, all as text."""
+    return spark.read.options(**DIALECT, multiLine=True, recursiveFileLookup=True).csv(path).schema
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:

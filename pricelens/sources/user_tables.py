@@ -1,15 +1,52 @@
 """Tables that a user names by path, in either Parquet or CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from pricelens.functions import csv_text
 from pricelens.operators.catalog import Catalog
-from pricelens.sources.csv_tables import read_csv_by_name
+from pricelens.sources.csv_tables import nan_to_null, read_csv, read_header
+from pricelens.sources.folders import listed_paths, read_in_pieces
+from pricelens.sources.price_files import LARGE_FILE_BYTES
 from pricelens.sources.tables import SCHEMAS
 
 # Other names under which card databases export two of the card columns.
 COLUMN_ALIASES = {"desc": "description", "frameType": "frame_type"}
 
 
+def _read_large_csv(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """Spark's reader gives a whole file to one task if values may hold line breaks, as rules texts do."""
+    pieces = read_in_pieces(spark, paths, depth=max(path.count("/") for path in paths))
+    records = pieces.select(F.posexplode(csv_text.records("content"))).where("pos > 0 AND col != ''")
+    values = (csv_text.unquote(F.get("cells", place)).alias(name) for place, name in enumerate(columns))
+    text = records.select(csv_text.cells("col").alias("cells")).select(*values)
+    return text.selectExpr(*(f"nullif(`{name}`, '') AS `{name}`" for name in columns))
+
+
+def read_csv_by_name(
+    spark: SparkSession, path: str, known_columns: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Read CSV files of any size that share a header. Columns in the DDL ``known_columns`` are typed, others text."""
+    header = read_header(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    parts = []
+    if small := listed_paths(files.where(F.col("length") <= large_file_bytes)):
+        parts.append(read_csv(spark, small, header))
+    if large := listed_paths(files.where(F.col("length") > large_file_bytes)):
+        parts.append(_read_large_csv(spark, large, header.names))
+    types = {field.name: field.dataType for field in StructType.fromDDL(known_columns)}
+
+    def typed(name: str) -> Column:
+        # Tools that hold a nullable id in a float write 7 as 7.0.
+        return F.regexp_replace(name, r"(?<=\d)\.0*$", "").try_cast(types[name])
+
+    casts = {name: typed(name) for name in header.names if types.get(name, StringType()) != StringType()}
+    return nan_to_null(reduce(DataFrame.union, parts).withColumns(casts))
+
+
 def read_user_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A file or folder: Parquet if it is named so, or else CSV, typed like the standard ``table``."""
     is_parquet = path.rstrip("/").endswith(".parquet")

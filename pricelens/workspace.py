@@ -37,6 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions. Asking for it by number stops Spark from merging them by size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,10 +54,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores(rows.sparkSession)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
-    return rows.repartition(cores) if input_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(tasks) if input_bytes < tasks * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:

@@ -9,9 +9,10 @@ import pytest
 
 from pricelens.operators.prices import price_list
 from pricelens.sources import price_files
-from pricelens.sources.csv_tables import export_csv, read_csv, read_csv_by_name
+from pricelens.sources.csv_tables import export_csv, read_csv
 from pricelens.sources.folders import read_folder
 from pricelens.sources.price_files import NoUsableFilesError, PriceFiles
+from pricelens.sources.user_tables import read_csv_by_name
 from tests.builders import bag, by_key
 
 # Made-up dumps, damaged on purpose.
@@ -100,10 +101,11 @@ def test_csv_tables_keep_their_values(spark, table, tmp_path):
     assert read_csv(spark, path).dtypes == [("text", "string"), ("id", "bigint"), ("number", "double")]
 
 
-def test_csv_columns_are_typed_by_name(spark, tmp_path):
-    folder = write_files(tmp_path, {"cards.csv": "atk,code,id\ninf,007,7.0\n?,1,9007199254740993\n"})
-    rows = read_csv_by_name(spark, folder, "id bigint, atk double, absent int")
-    assert set(bag(rows)) == {(math.inf, "007", 7), (None, "1", 9007199254740993)}
+@pytest.mark.parametrize("large_file_bytes", [price_files.LARGE_FILE_BYTES, 40], ids=["whole", "split"])
+def test_csv_columns_are_typed_by_name(spark, tmp_path, large_file_bytes):
+    files = {"a.csv": "atk,a.code,id\ninf,007,7.0\n", "b.csv": 'atk,a.code,id\n?,"1,\n""2""",9007199254740993\n,,1'}
+    rows = read_csv_by_name(spark, write_files(tmp_path, files), "id bigint, atk double, absent int", large_file_bytes)
+    assert bag(rows) == Counter([(math.inf, "007", 7), (None, '1,\n"2"', 9007199254740993), (None, None, 1)])
 
 
 def test_the_files_of_a_price_list_are_in_order(table, tmp_path, as_if_large):

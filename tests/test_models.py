@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.learning import fitting, matrix
 from pricelens.learning.classifier import Setting, with_margins
@@ -64,6 +65,13 @@ def test_both_models_reach_the_dense_solution(rows, dense):
     assert np.array([margins[row_id] for row_id in range(N_ROWS)]) == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("constant", [1e6, 1e12, 1e300])
+def test_a_huge_constant_column_only_frees_the_intercept(rows, constant):
+    setting = Setting("logistic", tol=1e-7)
+    mild, huge = (fit_classifiers(rows.withColumn("views", F.lit(value)), [setting])[0] for value in (1e2, constant))
+    assert huge.report.objective == pytest.approx(mild.report.objective, rel=1e-3)
+
+
 def test_many_partitions_and_lost_blocks_give_the_same_model(rows, monkeypatch):
     setting = Setting("svm", max_iter=2)
     (expected,) = fit_classifiers(rows, [setting])
