@@ -23,6 +23,7 @@ DUMPS = {
     "no_set_data.csv": "name,price\na,1\n",
     "drifted_data.csv": "set,Card-Name,Price ($)\ns,a,1\n",
     "blank_data.csv": "\n\n",
+    "empty_data.csv": "",
     "backup_data.csv.bak": "set,name,price\ns,a,1\n",
     "LOUD_DATA.CSV": "set,name,price\ns,a,1\n",
     "old/nested_data.csv": "set,name,price\ns,a,1\n",
@@ -41,6 +42,7 @@ MISSING = {
     "no_set_data.csv": "set",
     "drifted_data.csv": "name,price",
     "blank_data.csv": "set,name,price",
+    "empty_data.csv": "set,name,price",
 }
 
 
