@@ -1,6 +1,7 @@
 """The command line. Each command reads its inputs, runs one job and prints where the results are."""
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
@@ -111,7 +112,8 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> dict:
 def query(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Export the result of a ready-made query."""
     function = pkgutil.resolve_name(f"pricelens.queries.{args.name}")
-    return {"path": export_csv(function(spark, args.data), args.output)}
+    options = {"output": f"{args.output}/files"} if "output" in inspect.signature(function).parameters else {}
+    return {"path": export_csv(function(spark, args.data, **options), args.output)}
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> dict:

@@ -64,9 +64,9 @@ def impute_scale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.selectExpr("row_id", "source AS feature", "filled", "value AS scaled")
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the whole preprocessing, and build the sparse feature matrix with the saved copy."""
     rows = inputs.training_rows(spark, data_dir)
-    folder = new_folder(spark, "features")
+    folder = output or new_folder(spark, "features")
     FittedFeatures.fit(priced(rows)).save(folder)
     return FittedFeatures.load(spark, folder).matrix(rows)

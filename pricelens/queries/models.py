@@ -39,56 +39,57 @@ def fit_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, data_dir, SVM)
 
 
-def _tune(spark: SparkSession, data_dir: str, grid: tuple[Setting, ...]) -> DataFrame:
+def _tune(spark: SparkSession, data_dir: str, grid: tuple[Setting, ...], output: str | None) -> DataFrame:
     search = grid_search(splits.stratified_folds(inputs.labelled_rows(spark, data_dir)), grid)
-    SavedModels.publish(spark, new_folder(spark, "models"), search.best.values())
+    SavedModels.publish(spark, output or new_folder(spark, "models"), search.best.values())
     return search.table(spark).drop("model")
 
 
-def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate the logistic model's regularisation, and refit and save the best."""
-    return _tune(spark, data_dir, LOGISTIC_GRID).drop("max_iter", "tol")
+    return _tune(spark, data_dir, LOGISTIC_GRID, output).drop("max_iter", "tol")
 
 
-def tune_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_svm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate the SVM's regularisation, iteration limit and tolerance, and refit and save the best."""
-    return _tune(spark, data_dir, SVM_GRID)
+    return _tune(spark, data_dir, SVM_GRID, output)
 
 
-def tune_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_decision_threshold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pick the logistic model's cut-off on out-of-fold scores, save it with the model, and apply it to all rows."""
     rows = splits.group_split(inputs.labelled_rows(spark, data_dir))
     classifier, out_of_fold = tune_threshold(materialize(splits.grouped_folds(rows.where("split = 'train'"))), LOGISTIC)
-    SavedModels.publish(spark, new_folder(spark, "models"), [classifier])
+    SavedModels.publish(spark, output or new_folder(spark, "models"), [classifier])
     test = classifier.transform(rows.where("split = 'test'")).select("row_id", "price_tier", "split", "score")
     scores = test.unionByName(out_of_fold.withColumn("split", F.lit("train"))).withColumnRenamed("score", "probability")
     threshold = F.lit(classifier.threshold).cast("double")
     return scores.withColumns({"threshold": threshold, "prediction": classifier.predict(F.col("probability"))})
 
 
-def train_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_price_tier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune, evaluate and save both classifiers, and return their scores for every priced row."""
-    run = training.train_price_tier(inputs.training_rows(spark, data_dir), new_folder(spark, "models"))
+    run = training.train_price_tier(inputs.training_rows(spark, data_dir), output or new_folder(spark, "models"))
     return run.scores().select("model", "row_id", "price_tier", "split", "c", "score", "prediction")
 
 
-def scan_reconcile_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_reconcile_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from set requests to snapshots, a priced catalog and saved models, and score the priced links."""
     requests = read_table(spark, data_dir, "scan_requests")
     feed, rules, catalog = (load(spark, data_dir) for load in (inputs.feed, inputs.rules, inputs.catalog))
-    return end_to_end.scan_reconcile_train(requests, feed, rules, catalog, new_folder(spark, "run"), inputs.SETTINGS)
+    folder = output or new_folder(spark, "run")
+    return end_to_end.scan_reconcile_train(requests, feed, rules, catalog, folder, inputs.SETTINGS)
 
 
-def save_models(spark: SparkSession, data_dir: str, *settings: Setting) -> str:
+def save_models(spark: SparkSession, data_dir: str, *settings: Setting, output: str | None = None) -> str:
     """Fit models on all priced training rows, and return the folder in which they are saved."""
-    folder = new_folder(spark, "models")
+    folder = output or new_folder(spark, "models")
     SavedModels.publish(spark, folder, fit_classifiers(inputs.labelled_rows(spark, data_dir), settings))
     return folder
 
 
-def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save both models as fitted on the training export, load them, and score the priced catalog."""
-    saved = SavedModels.latest(spark, save_models(spark, data_dir, LOGISTIC, SVM))
+    saved = SavedModels.latest(spark, save_models(spark, data_dir, LOGISTIC, SVM, output=output))
     logistic, svm = saved.classifier("logistic"), saved.classifier("svm")
     links = tiers.priced(inputs.priced_catalog(spark, data_dir).full())
     probability, margin = logistic.score(F.col("margins")[0]), svm.score(F.col("margins")[1])

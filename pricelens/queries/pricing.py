@@ -27,10 +27,10 @@ def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.clean(spark, data_dir).select(*prices.CLEAN_COLUMNS)
 
 
-def quarantine_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the listings that cleaning drops, each with its reason."""
     dropped = prices.dropped_listings(read_table(spark, data_dir, "price_listings"), inputs.rules(spark, data_dir))
-    return export_parquet(dropped, new_folder(spark, "quarantined-prices"))
+    return export_parquet(dropped, output or new_folder(spark, "quarantined-prices"))
 
 
 def best_price_per_card_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,10 @@ def best_price_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.best_per_card(inputs.clean(spark, data_dir))
 
 
-def export_best_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_best_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the best prices as CSV, dearest first, each with its place in the whole list."""
     ranked = prices.price_list(best_price_per_card_set(spark, data_dir))
-    export_csv(ranked.orderBy("list_position"), new_folder(spark, "best-prices"))
+    export_csv(ranked.orderBy("list_position"), output or new_folder(spark, "best-prices"))
     return ranked
 
 
@@ -60,10 +60,10 @@ def fuzzy_match_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.guess_sets(inputs.clean(spark, data_dir), read_table(spark, data_dir, "card_sets"), inputs.SETTINGS)
 
 
-def price_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Price every printing by exact, fuzzy-set or name-only match, label the top fifth, and write the catalog."""
     full = inputs.priced_catalog(spark, data_dir).full()
-    return export_parquet(full, new_folder(spark, "priced-catalog")).select(*PRICED_COLUMNS)
+    return export_parquet(full, output or new_folder(spark, "priced-catalog")).select(*PRICED_COLUMNS)
 
 
 def price_catalog_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +86,10 @@ def price_catalog_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.withColumn("price_tier", tiers.tier_at(tiers.tier_cut(matched).threshold))
 
 
-def export_labelled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_labelled_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the slim labelled table of priced printings as CSV, and read it back."""
     slim = inputs.priced_catalog(spark, data_dir).labelled()
-    return read_csv(spark, export_csv(slim, new_folder(spark, "labelled")), slim.schema)
+    return read_csv(spark, export_csv(slim, output or new_folder(spark, "labelled")), slim.schema)
 
 
 def suggest_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,26 +98,31 @@ def suggest_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.suggest_cards(best_price_per_card_set(spark, data_dir), printings)
 
 
-def replace_set_snapshots(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+def replace_set_snapshots(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
     """Fill a store of current prices in two loads, each replacing only the sets that it scanned."""
     listings = read_table(spark, data_dir, "price_listings")
-    store = CurrentPrices(spark, new_folder(spark, "current-prices"))
+    store = CurrentPrices(spark, output or new_folder(spark, "current-prices"))
     store.load(listings.where(F.col("scanned_at") < cutover))
     store.load(listings.where(F.col("scanned_at") >= cutover))
     return store.table.read()
 
 
-def refresh_priced_catalog(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+def refresh_priced_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
     """Store the catalog as priced before ``cutover``, take in the later listings, and report what changed."""
     clean = inputs.clean(spark, data_dir)
-    store = StoredCatalog(inputs.catalog(spark, data_dir), new_folder(spark, "priced-catalog"), inputs.SETTINGS)
+    folder = output or new_folder(spark, "priced-catalog")
+    store = StoredCatalog(inputs.catalog(spark, data_dir), folder, inputs.SETTINGS)
     store.refresh(clean.where(F.col("scanned_at") < cutover))
     return store.refresh(clean.where(F.col("scanned_at") >= cutover))
 
 
-def upsert_slug_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_slug_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the slug rules and add the guessed sets to them, marked as guesses."""
-    store = SlugRules(spark, new_folder(spark, "slug-rules"))
+    store = SlugRules(spark, output or new_folder(spark, "slug-rules"))
     store.put(inputs.rules(spark, data_dir))
     store.merge_guesses(fuzzy_match_sets(spark, data_dir))
     return store.table.read()

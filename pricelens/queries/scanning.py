@@ -16,22 +16,22 @@ CARD_PLACE = ("scan_id", "page_offset", "card_index")
 LISTING = ("set_slug", "name", "rarity", "variant", "condition", "price")
 
 
-def snapshot_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a CSV snapshot of each requested set's latest complete scan, and read the snapshots back."""
     requests = read_table(spark, data_dir, "scan_requests")
-    return scanning.snapshot_sets(requests, inputs.feed(spark, data_dir), new_folder(spark, "scan")).read()
+    return scanning.snapshot_sets(requests, inputs.feed(spark, data_dir), output or new_folder(spark, "scan")).read()
 
 
-def snapshot_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_top_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a short CSV of each requested set's ten most valuable cards."""
     requests = read_table(spark, data_dir, "scan_requests")
-    return scanning.snapshot_top_cards(requests, inputs.feed(spark, data_dir), new_folder(spark, "scan"))
+    return scanning.snapshot_top_cards(requests, inputs.feed(spark, data_dir), output or new_folder(spark, "scan"))
 
 
-def report_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_top_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every request with its set's ten most valuable cards, each at its dearest variant."""
     requests = read_table(spark, data_dir, "scan_requests")
-    return scanning.report_top_cards(requests, inputs.feed(spark, data_dir), new_folder(spark, "scan"))
+    return scanning.report_top_cards(requests, inputs.feed(spark, data_dir), output or new_folder(spark, "scan"))
 
 
 def unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,10 @@ def unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanning.RequestedScans.find(requests, inputs.feed(spark, data_dir)).unserved()
 
 
-def scan_set_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_set_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the feed's sets per game, and export the answers that can't be used."""
     answers = read_table(spark, data_dir, "set_listings")
-    export_csv(feed.unusable_set_lists(answers), new_folder(spark, "unusable-set-lists"))
+    export_csv(feed.unusable_set_lists(answers), output or new_folder(spark, "unusable-set-lists"))
     return feed.listed_sets(answers)
 
 
@@ -58,16 +58,16 @@ def scan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.scan_status(feed.parse_card_pages(spread(read_table(spark, data_dir, "card_pages"))))
 
 
-def fetch_set_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_set_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay every scan against the saved answers, archiving the pages that it asks for."""
     pages = read_table(spark, data_dir, "card_pages")
-    return PageArchive(spark, new_folder(spark, "pages")).fetch(pages, saved_feed(pages))
+    return PageArchive(spark, output or new_folder(spark, "pages")).fetch(pages, saved_feed(pages))
 
 
-def flatten_card_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_card_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every variant of every scanned card, and quarantine the pages that aren't good."""
     parsed = feed.parse_once(feed.distinct_pages(read_table(spark, data_dir, "card_pages")))
-    export_parquet(feed.faulty_pages(parsed), new_folder(spark, "quarantined-pages"))
+    export_parquet(feed.faulty_pages(parsed), output or new_folder(spark, "quarantined-pages"))
     return scans.variant_listings(feed.page_cards(parsed)).select(*CARD_PLACE, "variant_index", *LISTING)
 
 
