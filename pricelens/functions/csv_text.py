@@ -29,7 +29,15 @@ def cells(record: Column | str) -> Column:
     return F.when(F.contains(record, F.lit('"')), by_pattern).otherwise(F.split(record, ","))
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts a record leaves a quoted cell open."""
+    return text.rlike(rf'\A\ufeff?+(?:{CELL}[,\r])*+"{QUOTED_PART}\z')
+
+
 def unquote(cell: Column) -> Column:
-    """A cell's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.regexp_replace(cell, rf'\A"({QUOTED_PART})"?', "$1")
+    """A cell's text without its enclosing quotes, and with doubled quotes made single.
+
+    A quote that is never closed runs to the end of the file, short of the file's final line breaks.
+    """
+    inner = F.regexp_replace(cell, rf'(?s)\A"(?:({QUOTED_PART})"|(.*?)\n*+\z)', "$1$2")
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

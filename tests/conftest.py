@@ -2,10 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from pricelens.session import build_session
 from pricelens.sources.tables import SCHEMAS, small_table
 
+# Python workers can then run the tests' helpers from any working directory.
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -86,6 +86,20 @@ def test_records_that_cross_the_splits_of_a_large_file_stay_whole(spark, tmp_pat
     assert set(bag(listings, "file_name")) == {("a+b [1]%20_data.csv",)}
 
 
+def test_splitting_a_file_never_changes_how_it_is_read(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("pricelens.sources.folders.RECORDS_PER_PIECE", 3)
+    draw = random.Random(8)
+    # Made-up noise, full of stray and unbalanced quotes.
+    noise = {
+        f"{i}_data.csv": "set,name,price" + draw.choice("\r\n") + "".join(draw.choices('aa ,,"\n\n\r', k=40 * 3**i))
+        for i in range(7)
+    }
+    folder = write_files(tmp_path, {**noise, "long_data.csv": 'set,name,price\ns,"' + "line\n" * 500 + '",1\ns,a,2'})
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    whole, split = (PriceFiles(read_folder(spark, folder, large_file_bytes=size)).listings() for size in (10**6, 10))
+    assert bag(split) == bag(whole)
+
+
 @pytest.mark.parametrize("name, message", [("LOUD_DATA.CSV", "no price files"), ("no_set_data.csv", "All 1 price")])
 def test_a_folder_without_usable_files_is_an_error(spark, tmp_path, name, message):
     files = read_folder(spark, write_files(tmp_path, {name: DUMPS[name]}))
