@@ -37,6 +37,8 @@ def read_csv(
     Spark can then split a large file among tasks.
     """
     reader = spark.read.options(**DIALECT, multiLine=multi_line, recursiveFileLookup=True, enforceSchema=False)
+    # Left unset, this character is NUL, which the reader then drops from quoted values.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     if keep_empty_text:
         reader = reader.option("nullValue", UNUSED_NULL_TOKEN)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)

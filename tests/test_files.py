@@ -117,6 +117,16 @@ def test_csv_tables_keep_their_values(spark, table, tmp_path):
     assert read_csv(spark, path).dtypes == [("text", "string"), ("id", "bigint"), ("number", "double")]
 
 
+def test_any_text_survives_writing_and_reading(spark, table, tmp_path):
+    draw = random.Random(1)
+    # Made-up noise from the characters that CSV tools tend to treat specially.
+    characters = "a ,\"'\r\n\\\t#\x00\x1f\x85\ufeff\u2028𝒜"
+    texts = [None, *("".join(draw.choices(characters, k=draw.randrange(5))) for _ in range(2000))]
+    rows, schema = list(zip(texts, reversed(texts))), "a string, b string"
+    path = export_csv(table(schema, rows), str(tmp_path))
+    assert bag(read_csv(spark, path, schema, keep_empty_text=True)) == Counter(rows)
+
+
 @pytest.mark.parametrize("large_file_bytes", [price_files.LARGE_FILE_BYTES, 40], ids=["whole", "split"])
 def test_csv_columns_are_typed_by_name(spark, tmp_path, large_file_bytes):
     files = {"a.csv": "atk,a.code,id\ninf,007,7.0\n", "b.csv": 'atk,a.code,id\n?,"1,\n""2""",9007199254740993\n,,1'}
