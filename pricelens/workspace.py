@@ -37,6 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_parquet(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for readers that each need only a few columns or more tasks than ``rows`` has."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

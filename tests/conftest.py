@@ -28,14 +28,25 @@ def spark():
     return session
 
 
+def standard_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
+@pytest.fixture(scope="session")
+def tiny_data_dir():
+    return standard_tables("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return standard_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def large_data_dir():
+    return standard_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
