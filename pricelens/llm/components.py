@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import lookup
-from pricelens.workspace import materialize
+from pricelens.workspace import as_parquet
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     while True:
-        edges = materialize(edges.where("node > root").distinct())
+        # A checkpoint would hand on Spark's size estimate, which every self-join squares until planning stalls.
+        edges = as_parquet(edges.where("node > root").distinct())
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
