@@ -177,10 +177,10 @@ def _final_tallies(blocks: pa.Table, counting: Counting) -> Iterator[np.ndarray]
     """With the words' tallies complete, count the words and drop the rare ones."""
     tallies = _merged(blocks)
     _, languages, _, counts, _ = tallies[:, tallies[2] == 1]
-    languages, sizes = np.unique(languages, return_counts=True)
-    vocabularies = _table(_extend(languages, _VOCABULARY), languages, 0, 0, sizes)
+    languages, _, totals, sizes = _sum_by(languages, counts, np.ones_like(counts))
+    per_language = _table(languages, languages, 0, 0, totals), _table(_extend(languages, _VOCABULARY), 0, 0, 0, sizes)
     kept = tallies[:, (tallies[2] != 1) | (tallies[3] >= counting.min_count)]
-    yield np.hstack([kept, vocabularies, _frequencies(1, counts)]).view(np.int64)
+    yield np.hstack([kept, *per_language, _frequencies(1, counts)]).view(np.int64)
 
 
 def _frequencies(order: int, counts: np.ndarray) -> np.ndarray:
