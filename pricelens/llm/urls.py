@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.arrays import sigmoid
 from pricelens.llm.frames import unused_name
 from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.workspace import materialize
@@ -23,6 +25,9 @@ TWO_LABEL_SUFFIXES = (
 
 # The least and the most pages that a prior may be worth.
 _PRIOR_PAGES = 2.0, 1000.0
+# To its domain and suffix a host is worth at most this many pages, so that one huge host can't speak for all.
+_HOST_PAGES = 50
+_LOG_ODDS_STEPS = np.sinh(np.linspace(-12, 12, 257))
 
 
 class Rule(NamedTuple):
@@ -102,15 +107,19 @@ def host_reputations(outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> Da
     counted = outcomes.groupBy(host_of(F.col("url")).alias("host"))
     hosts = counted.agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
     hosts = materialize(hosts.withColumns({**_ancestors(F.col("host"), policy), "web": F.lit("")}))
+    weight = _HOST_PAGES / (_HOST_PAGES + F.col("pages") - 1)
 
-    def totals(*names: str) -> DataFrame:
-        return hosts.groupBy(*names).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
+    def evidence(*names: str) -> DataFrame:
+        """The pages that judge each node, and the part of them that was ``passed`` on to its parent."""
+        passed = {f"passed_{name}": F.sum(weight * F.col(name)) for name in ("pages", "bad")}
+        own = {name: F.sum(name) if "host" in names else passed[f"passed_{name}"] for name in ("pages", "bad")}
+        return hosts.groupBy(*names).agg(*(total.alias(name) for name, total in (own | passed).items()))
 
-    nodes = totals("web").withColumns({"alpha": F.col("bad") + 1.0, "mass": F.col("pages") + 2.0})
+    nodes = evidence("web").withColumns({"alpha": F.col("bad") + 1.0, "mass": F.col("pages") + 2.0})
     for parent, child in (("web", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        children = lookup(totals(parent, child), nodes.select(parent, "alpha", "mass"), [parent])
-        others = F.col("mass") - F.col("pages")
-        children = materialize(children.withColumn("expected", (F.col("alpha") - F.col("bad")) / others))
+        children = lookup(evidence(parent, child), nodes.select(parent, "alpha", "mass"), [parent])
+        others = F.col("mass") - F.col("passed_pages")
+        children = materialize(children.withColumn("expected", (F.col("alpha") - F.col("passed_bad")) / others))
         # The prior is no surer than the spread among children allows, nor than the parent's own evidence.
         strength = 1 / (1 / _prior_strength(children) + 1 / others)
         posterior = {"alpha": strength * F.col("expected") + F.col("bad"), "mass": strength + F.col("pages")}
@@ -138,7 +147,6 @@ def _prior_strength(children: DataFrame) -> float:
     """How many pages a parent's share is worth to a child, by the beta-binomial method of moments."""
     pages, expected = F.col("pages"), F.col("expected")
     dispersion = (F.col("bad") - pages * expected) ** 2 / (pages * expected * (1 - expected))
-    # Each child's excess is weighted by 1 / pages, so that one huge host doesn't speak for all.
     correlation = F.try_divide(F.sum((dispersion - 1) / pages), F.sum((pages - 1) / pages))
     found = children.where("pages > 1").agg(correlation).first()[0]
     weakest, strongest = _PRIOR_PAGES
@@ -146,13 +154,16 @@ def _prior_strength(children: DataFrame) -> float:
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """A lower quantile of a beta distribution, by Paulson's cube-root approximation of its odds."""
-    z = NormalDist().inv_cdf(confidence)
-    # The approximation fails for a parameter near zero; raising beta errs towards allowing.
-    beta = F.greatest(beta, F.lit(0.5))
-    alpha_noise, beta_noise = 1 / (9 * alpha), 1 / (9 * beta)
-    constant = (1 - alpha_noise) ** 2 - z**2 * alpha_noise
-    middle = (1 - alpha_noise) * (1 - beta_noise)
-    root = constant / (middle + F.sqrt(middle**2 - constant * ((1 - beta_noise) ** 2 - z**2 * beta_noise)))
-    odds = F.when((constant > 0) & (alpha_noise < 1), root**3 * alpha / beta).otherwise(0.0)
-    return odds / (1 + odds)
+    """A lower quantile of a beta distribution, by summing its density over log odds in steps that widen outwards."""
+
+    @F.arrow_udf("double")
+    def quantile(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        a, b = (np.maximum(shape.to_numpy(), 1e-9)[:, None] for shape in (alphas, betas))
+        edges = np.log(a / b) + np.minimum(np.sqrt(1 / a + 1 / b), 1) * _LOG_ODDS_STEPS
+        middles, widths = (edges[:, 1:] + edges[:, :-1]) / 2, np.diff(edges)
+        log_density = a * middles - (a + b) * np.logaddexp(0, middles)
+        masses = widths * np.exp(log_density - log_density.max(axis=1, keepdims=True)) + 1e-200
+        still_needed = (1 - confidence) * masses.sum(axis=1, keepdims=True) - (masses.cumsum(axis=1) - masses)
+        return pa.array(sigmoid(edges[:, 0] + (widths * np.clip(still_needed / masses, 0, 1)).sum(axis=1)))
+
+    return quantile(alpha, beta)
