@@ -1,6 +1,8 @@
 """Spark steps that the corpus operators share."""
 
+import ctypes
 import math
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -9,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelens.llm.words import text_slices
+from pricelens.llm.words import SLICE_BYTES, text_slices
 from pricelens.operators.columns import with_costly_column
 from pricelens.workspace import cores, materialize
 
 # The text whose words or windows one task can sort in memory.
 TEXT_BYTES_PER_SHARD = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The codes of two options of the GNU C library's allocator.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
 
 def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -36,16 +41,36 @@ def batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
     return lambda columns: pa.record_batch(list(columns), schema=fields)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have texts reach Python a slice at a time, unless the session names a batch size.
+
+    Spark's default batch is so large that both sides map new memory for each one instead of reusing their buffers.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows
+
+
+def keep_freed_memory() -> None:
+    """In a worker, let each slice reuse the memory of the one before instead of faulting it in again."""
+    if platform.libc_ver()[0] == "glibc":
+        set_option = ctypes.CDLL(None).mallopt
+        set_option(_M_TRIM_THRESHOLD, 256 << 20)
+        set_option(_M_MMAP_THRESHOLD, 32 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str) -> DataFrame:
     """Run ``work`` over bounded slices of rows that have a ``text``. It yields the columns of its results."""
     to_batch = batch_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         for batch in batches:
             for part in text_slices(batch):
                 yield from map(to_batch, work(part))
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def with_text_columns(
@@ -60,12 +85,13 @@ def with_text_columns(
 
     @F.arrow_udf(schema)
     def describe(*columns: pa.Array) -> pa.Array:
+        keep_freed_memory()
         parts = text_slices(pa.record_batch(list(columns), names))
         return pa.concat_arrays([to_batch(work(part)).to_struct_array() for part in parts])
 
     found = unused_name(docs, "found")
     added = {name: F.col(found)[name] for name in StructType.fromDDL(schema).names}
-    return with_costly_column(docs, found, describe(*inputs.values())).withColumns(added).drop(found)
+    return with_costly_column(in_small_batches(docs), found, describe(*inputs.values())).withColumns(added).drop(found)
 
 
 def text_shards(texts: DataFrame) -> int:
@@ -79,6 +105,7 @@ def per_shard(rows: DataFrame, shards: int, work: Callable[[pa.Table], Iterable[
     to_batch = batch_maker(schema)
 
     def run(shard: pa.Table) -> pa.Table:
+        keep_freed_memory()
         return pa.Table.from_batches(list(map(to_batch, work(shard))))
 
     return rows.repartition(shards, "shard").groupBy("shard").applyInArrow(run, schema)

@@ -54,7 +54,7 @@ class _Chains(NamedTuple):
 
     @classmethod
     def of(cls, words: Words) -> "_Chains":
-        codes, strings = words.spellings()
+        codes, strings, _ = words.spellings()
         letters = _Letters.of(strings)
         lettered = np.flatnonzero((np.diff(letters.bounds) > 2)[codes])
         owners = words.owners[lettered]

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import asdict
 from itertools import islice
 from typing import NamedTuple
 
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from pricelens.llm.arrays import bounds_of, to_binary
 from pricelens.llm.bin_slack import fullest_window
-from pricelens.llm.frames import batch_maker, ids_and_texts
-from pricelens.llm.tokens import Vocabulary
+from pricelens.llm.frames import batch_maker, ids_and_texts, in_small_batches, keep_freed_memory
+from pricelens.llm.tokens import TextEncoder, Vocabulary
 from pricelens.llm.words import text_slices
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -97,11 +98,15 @@ def pack_documents(
     if capacity < 1 or pool_sequences < 1 or max_padding < 0:
         raise ValueError("capacity and pool_sequences must be positive, and max_padding must not be negative.")
     to_batch = batch_maker(PIECES)
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"vocabulary": asdict(vocabulary)})
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode = vocabulary.encoder()
+        keep_freed_memory()
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = TextEncoder(Vocabulary(**per_worker.value["vocabulary"]))
         for part in (part for batch in batches for part in text_slices(batch)):
-            ids, bounds = encode(part["text"])
+            ids, bounds = per_worker.value["encoder"](part["text"])
             for doc_id, own in zip(part["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
                 yield Piece(doc_id, len(own), 0, own)
 
@@ -111,7 +116,7 @@ def pack_documents(
         while some := list(islice(numbered, TOKENS_PER_BATCH // capacity + 1)):
             yield to_batch(_piece_columns(some))
 
-    return ids_and_texts(docs).mapInArrow(pack, PIECES)
+    return in_small_batches(ids_and_texts(docs)).mapInArrow(pack, PIECES)
 
 
 def _piece_columns(sequences: list[tuple[int, list[Piece]]]) -> list:

@@ -30,7 +30,7 @@ def quality_features(texts: pa.Array) -> np.ndarray:
     for kind, characters in enumerate(CHARACTER_KINDS, 1):
         kinds[list(characters)] = kind
     kinds = kinds[words.content]
-    codes, strings = words.spellings()
+    codes, strings, _ = words.spellings()
     letterless = ~pc.match_substring_regex(strings, r"[\p{L}\p{N}]").to_numpy(zero_copy_only=False)
     firsts, triples = words.windows(3)
     repeats = firsts[pd.Series(salted(triples, words.owners[firsts])).duplicated().to_numpy()]

@@ -1,22 +1,22 @@
 """Turning texts into token ids with a given tokenizer."""
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pricelens.llm.arrays import bounds_of, from_binary, to_binary
+from pricelens.llm.arrays import bounds_of, expand, find, from_binary, to_binary
 from pricelens.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 48
-_MARKER = "~"
+_MARKER = "\x01"
 
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -25,8 +25,8 @@ Ids = tuple[np.ndarray, np.ndarray]
 class Vocabulary:
     """A tokenizer's JSON definition, which travels with the tasks, and the id that ends every document.
 
-    Set ``word_by_word`` only for a tokenizer that drops white space and never looks across it. Each different
-    word is then encoded once per task, which gives the same ids several times faster.
+    Set ``word_by_word`` only for a tokenizer that drops white space and never looks across it. A word that comes
+    again is then not encoded again, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -38,53 +38,61 @@ class Vocabulary:
         """Read a tokenizer file from ``folder``, by default the one named in ``TOKENIZER_DIR``."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id, word_by_word)
 
-    def encoder(self) -> Callable[[pa.Array], Ids]:
-        """A function from texts to all their ids and the bounds of each text. A null text counts as empty."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        remembered: dict[str, bytes] = {}
 
-        def encode(texts: pa.Array) -> Ids:
-            if self.word_by_word:
-                ids, bounds = _encode_by_words(tokenizer, Words(texts), remembered)
-            else:
-                ids, bounds = _encode(tokenizer, texts.fill_null("").to_pylist())
-            return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+class TextEncoder:
+    """Encodes batches of texts, and remembers the ids of up to ``MAX_REMEMBERED_BYTES`` of words by their hashes."""
 
+    def __init__(self, vocabulary: Vocabulary):
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return encode
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ids:
-    lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-    return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists)))
-
-
-def _encode_by_words(tokenizer: Tokenizer, words: Words, remembered: dict[str, bytes]) -> Ids:
-    codes, strings = words.spellings()
-    strings = strings.to_numpy(zero_copy_only=False)
-    if len(remembered) > MAX_REMEMBERED_WORDS:
-        remembered.clear()
-    new = [word for word in strings if word not in remembered]
-    remembered.update(zip(new, _encode_words(tokenizer, new)))
-    encoded = pa.array(list(map(remembered.get, strings)), pa.binary())
-    ids, word_bounds = from_binary(encoded.take(codes), ID_TYPE)
-    return ids, word_bounds[words.bounds]
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """The ids of each word. A call costs as much as a word, so words go in groups with a marker after each."""
-    marker, _ = _encode(tokenizer, [_MARKER])
-    encoded = []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        group = words[start : start + _WORDS_PER_CALL]
-        ids, _ = _encode(tokenizer, [f" {_MARKER} ".join([*group, ""])])
-        ends = (ID_TYPE.itemsize * np.flatnonzero(ids == marker)).tolist() if len(marker) == 1 else []
-        if len(ends) == len(group):
-            content = ids.tobytes()
-            encoded += [content[before + ID_TYPE.itemsize : end] for before, end in zip([-ID_TYPE.itemsize, *ends], ends)]
+        self._vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> Ids:
+        """All ids of the texts, and the bounds of each text. A null text counts as empty."""
+        if self._vocabulary.word_by_word:
+            ids, bounds = self._recall(Words(texts))
         else:
-            encoded += to_binary(*_encode(tokenizer, group)).to_pylist()
-    return encoded
+            ids, bounds = self._encode(texts.fill_null("").to_pylist())
+        return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
+
+    def _forget(self) -> None:
+        self._hashes, self._ids = np.empty(0, np.uint64), bytearray()
+        self._starts = self._lengths = np.empty(0, np.int32)
+
+    def _recall(self, words: Words) -> Ids:
+        codes, strings, hashes = words.spellings()
+        if len(self._ids) > MAX_REMEMBERED_BYTES:
+            self._forget()
+        new = np.flatnonzero(find(self._hashes, hashes) < 0)
+        new = new[np.argsort(hashes[new])]
+        self._remember(hashes[new], *self._encode_words(strings.take(new)))
+        entries = find(self._hashes, hashes)
+        word, step = expand(lengths := self._lengths[entries])
+        different = np.frombuffer(self._ids, ID_TYPE)[self._starts[entries][word] + step]
+        ids, word_bounds = from_binary(to_binary(different, bounds_of(lengths)).take(codes), ID_TYPE)
+        return ids, word_bounds[words.bounds]
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._starts = np.insert(self._starts, places, len(self._ids) // ID_TYPE.itemsize + bounds[:-1])
+        self._lengths = np.insert(self._lengths, places, np.diff(bounds))
+        self._ids += ids.tobytes()
+
+    def _encode(self, texts: list[str]) -> Ids:
+        lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists)))
+
+    def _encode_words(self, words: pa.Array) -> Ids:
+        """A call costs as much as a word, so words go in groups with markers between them, unless that is ambiguous."""
+        marker, _ = self._encode([_MARKER])
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
+        ids, bounds = self._encode(pc.binary_join(groups, f" {_MARKER} ").to_pylist())
+        marks = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(marks) != len(words) - len(groups):
+            return self._encode(words.to_pylist())
+        cuts = np.sort(np.concatenate([marks, bounds]))
+        return np.delete(ids, marks), cuts - np.searchsorted(marks, cuts)

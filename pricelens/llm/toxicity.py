@@ -45,7 +45,7 @@ class _Terms(NamedTuple):
 
     @classmethod
     def of(cls, words: Words) -> "_Terms":
-        codes, written = words.spellings()
+        codes, written, _ = words.spellings()
         trimmed = pc.utf8_trim(pc.utf8_lower(written), "!\"#$%&'()*+,-./:;<=>?[]^_`{|}~¡¿«»“”„‘’…")
         content, bounds = from_binary(trimmed, np.uint8)
         plain = to_binary(np.frombuffer(bytes.maketrans(*LOOKALIKES), np.uint8)[content], bounds).view(pa.string())

@@ -51,6 +51,7 @@ class Spellings(NamedTuple):
 
     codes: np.ndarray
     strings: pa.Array
+    hashes: np.ndarray
 
 
 class Words:
@@ -87,7 +88,7 @@ class Words:
         examples[codes] = np.arange(len(codes))
         buffers = [None, pa.py_buffer(np.append(self._edges, len(self.content))), pa.py_buffer(self.content)]
         words_and_gaps = pa.Array.from_buffers(pa.large_string(), len(self._edges), buffers)
-        return Spellings(codes, words_and_gaps.take(2 * examples).cast(pa.string()))
+        return Spellings(codes, words_and_gaps.take(2 * examples).cast(pa.string()), different)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``width`` words within one text."""
