@@ -16,14 +16,21 @@ CARD_SHAPE = f"struct<name: string, rarity: string, variants: array<{VARIANT_SHA
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
+SEAL = "_pricelens_seal"
 FIRST_ERROR_STATUS = 400
 PAGE_KEY = ["scan_id", "set_slug", "page_offset"]
 
 
 def _envelope(shape: str) -> str:
-    """SQL for the body parsed inside a list. On its own, ``from_json`` takes ``null`` and ignores trailing text."""
-    schema = f"answers array<struct<data: array<{shape}>>>, corrupt string"
-    return f"""from_json('{{"answers":[' || body || ']}}', '{schema}', {STRICT_JSON})"""
+    """SQL for the body parsed in a list between two seals, which hold its hash.
+
+    On its own, ``from_json`` takes ``null`` and ignores trailing text. A body can't forge its own hash, so the
+    list has just the two seals and one value between them only if the whole body is that value.
+    """
+    schema = f"answers array<struct<data: array<{shape}>, {SEAL}: bigint>>, corrupt string"
+    seal = f"""'{{"{SEAL}":' || xxhash64(body) || '}}'"""
+    sealed = f"""'{{"answers":[' || {seal} || ',' || body || ',' || {seal} || ']}}'"""
+    return f"from_json({sealed}, '{schema}', {STRICT_JSON})"
 
 
 def _has_mistyped_text(shape: str, text_fields: str) -> str:
@@ -32,19 +39,20 @@ def _has_mistyped_text(shape: str, text_fields: str) -> str:
     The pattern clears nearly every body; only those it suspects are parsed again to see the types.
     """
     keys = "|".join(re.findall(r"(\w+): string", shape))
-    values = f"flatten(transform(get({_envelope(shape.replace('string', 'variant'))}.answers, 0).data, {text_fields}))"
+    values = f"flatten(transform(get({_envelope(shape.replace('string', 'variant'))}.answers, 1).data, {text_fields}))"
     mistyped = f"exists({values}, value -> schema_of_variant(value) NOT IN ('STRING', 'VOID'))"
     return rf"""if(body RLIKE r'"(?:{keys})"\s*+:\s*+[^"n]', {mistyped}, false)"""
 
 
 def _parse(answers: DataFrame, shape: str, text_fields: str) -> DataFrame:
     """Add the answer's ``data`` list, and the ``fault`` that makes it unusable, if any."""
+    sealed = " AND ".join(f"get(parsed.answers, {place}).{SEAL} <=> xxhash64(body)" for place in (0, 2))
     fault = f"""CASE WHEN status >= {FIRST_ERROR_STATUS} THEN 'error_status'
                      WHEN body IS NULL THEN 'no_body'
-                     WHEN parsed.corrupt IS NOT NULL OR size(parsed.answers) != 1 OR get(parsed.answers, 0) IS NULL
+                     WHEN parsed.corrupt IS NOT NULL OR NOT ({sealed}) OR get(parsed.answers, 1) IS NULL
                           OR {_has_mistyped_text(shape, text_fields)} THEN 'malformed_body' END AS fault"""
     parsed = with_costly_column(answers, "parsed", F.expr(_envelope(shape)))
-    return parsed.selectExpr(*answers.columns, "get(parsed.answers, 0).data AS data", fault)
+    return parsed.selectExpr(*answers.columns, "get(parsed.answers, 1).data AS data", fault)
 
 
 def parse_set_lists(answers: DataFrame) -> DataFrame:
