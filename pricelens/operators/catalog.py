@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import lookup
-from pricelens.operators.ordering import numbered
+from pricelens.operators.joins import lookup, lookup_evenly
+from pricelens.operators.ordering import numbered, top_per_group
 
 # Columns that pricing adds. A card column with one of these names gets the suffix "_of_card".
 RESERVED_COLUMNS = (
@@ -15,6 +15,28 @@ RESERVED_COLUMNS = (
 )
 
 
+class CatalogChanges(NamedTuple):
+    """Logs of ``change_id``, the changed row's id and ``removed``, followed by the whole new row.
+
+    The ids are named ``card_id``, ``set_id`` and ``link_id``. For each, the greatest ``change_id`` decides.
+    """
+
+    cards: DataFrame
+    sets: DataFrame
+    links: DataFrame
+
+    def decisive(self) -> list[DataFrame]:
+        """Each log's last change of every row, with that row's id as ``id``."""
+        named = (log.withColumnRenamed(key, "id") for log, key in zip(self, ("card_id", "set_id", "link_id")))
+        return [top_per_group(log, ["id"], [F.desc("change_id")], 1, "_place") for log in named]
+
+
+def apply_changes(table: DataFrame, decisive: DataFrame) -> DataFrame:
+    """The table without the rows that were removed, and with those that were inserted or replaced."""
+    untouched = lookup(table, decisive.select("id"), ["id"], "left_anti")
+    return untouched.unionByName(decisive.where("NOT removed"), allowMissingColumns=True).select(*table.columns)
+
+
 class Catalog(NamedTuple):
     """``cards(id, name, ...)``, ``sets(id, set_name)`` and the ``links(id, card_id, set_id)`` between them."""
 
@@ -32,13 +54,16 @@ class Catalog(NamedTuple):
         else:
             pair = ["card_id", "set_id"]
             links = numbered(self.links.select(*pair), pair, "link_id").select("link_id", *pair)
-        return self.with_card_columns(lookup(links, self.sets.selectExpr("id AS set_id", "set_name"), ["set_id"]))
+        return self.with_card_columns(self._with_set_names(links))
+
+    def _with_set_names(self, links: DataFrame) -> DataFrame:
+        return lookup_evenly(links, self.sets.selectExpr("id AS set_id", "set_name"), ["set_id"], self.links)
 
     def with_card_columns(self, rows: DataFrame) -> DataFrame:
         """Add to rows with a ``card_id`` the card columns that they lack."""
         renames = {name: f"{name}_of_card" for name in self.cards.columns if name in RESERVED_COLUMNS}
         cards = self.cards.withColumnsRenamed(renames).drop(*rows.columns).withColumnRenamed("id", "card_id")
-        return lookup(rows, cards, ["card_id"])
+        return lookup_evenly(rows, cards, ["card_id"], self.links)
 
     def names_only(self) -> "Catalog":
         """The catalog without the card columns that matching doesn't need."""
@@ -46,8 +71,7 @@ class Catalog(NamedTuple):
 
     def card_reach(self) -> DataFrame:
         """Every card with its number of links (``n_links``) and of differently named sets (``n_sets``)."""
-        in_sets = lookup(self.links, self.sets.selectExpr("id AS set_id", "set_name"), ["set_id"])
-        reach = in_sets.groupBy(F.col("card_id").alias("id")).agg(
+        reach = self._with_set_names(self.links).groupBy(F.col("card_id").alias("id")).agg(
             F.count("*").alias("n_links"), F.countDistinct("set_name").alias("n_sets")
         )
         return self.cards.join(reach, "id", "left").fillna(0, ["n_links", "n_sets"])

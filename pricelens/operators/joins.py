@@ -4,7 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import AtomicType, BooleanType, DateType, NumericType, TimestampType
+
+from pricelens.workspace import shuffle_partitions
+
+# A key with this share of the rows is spread over all tasks. Salts fall on tasks by hash, so each needs several.
+HOT_SHARE = 0.01
+SALTS_PER_TASK = 8
 
 
 def lookup(
@@ -25,9 +31,32 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def lookup_evenly(rows: DataFrame, table: DataFrame, on: Sequence[str], census: DataFrame) -> DataFrame:
+    """A left ``lookup`` that spreads hot keys, null among them, over all tasks whatever the session's settings.
+
+    ``census`` has the keys of ``rows`` and is cheap to read. One pass over it finds at most ``1 / HOT_SHARE`` hot
+    keys. Their rows are salted by their other values, and their rows in ``table`` are repeated for every salt.
+    A table that Spark will broadcast needs none of this.
+    """
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate <= _broadcast_limit(table):
+        return lookup(rows, table, on)
+    key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
+    is_hot = key.isin(census.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    values = (rows[f"`{field.name}`"] for field in rows.schema if isinstance(field.dataType, AtomicType))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*values), F.lit(salts))).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return lookup(salted, table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"]).drop("_salt")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(stored: DataFrame) -> bool:
     """Whether rows that are cheap to read, such as materialized ones, measure under the broadcast threshold."""
-    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(stored)
     if limit < 0:
         return False
     fixed = (NumericType, BooleanType, DateType, TimestampType)

@@ -1,13 +1,15 @@
 """Giving catalog printings a price: by name and set, by name and a guessed set, or by name alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import name_key, slug_to_title
 from pricelens.operators.catalog import Catalog
-from pricelens.operators.joins import is_small, lookup
+from pricelens.operators.joins import is_small, lookup, lookup_evenly
 from pricelens.operators.prices import CARD_SET_KEY, OFFER_TYPE, best_per_spelling, offer, offer_columns, with_keys
-from pricelens.operators.similarity import closest_match, likely_match
+from pricelens.operators.similarity import best_match, closest_match
 from pricelens.settings import SIMILARITY_CUTOFF, PricingSettings
 from pricelens.workspace import materialize
 
@@ -44,17 +46,30 @@ def _in_guessed_sets(spellings: DataFrame, sets: DataFrame, settings: PricingSet
     return lookup(spellings.where("set_name IS NULL").drop("set_name", "set_key"), placed, ["set_slug"], "inner")
 
 
-def find_matches(spellings: DataFrame, keyed: DataFrame, sets: DataFrame, settings: PricingSettings) -> DataFrame:
-    """Add the best ``match`` among the condensed listings to rows that have a name key and a set key."""
+def _join_offers(keyed: DataFrame, spellings: DataFrame, *offers: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Left-join tables that were reduced from ``spellings``, each on its keys."""
+    # No table outgrows the spellings, so a small load is matched without shuffling the catalog.
+    census = None if is_small(spellings) else materialize(keyed)
+    joined = keyed if census is None else census
+    for table, on in offers:
+        joined = lookup(joined, F.broadcast(table), on) if census is None else lookup_evenly(joined, table, on, census)
+    return joined
+
+
+def find_matches(
+    spellings: DataFrame, keyed: DataFrame, sets: DataFrame, settings: PricingSettings, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the best ``match`` among the condensed listings to rows that have a name key and a set key.
+
+    A row only meets the listings that agree with it in the ``by`` columns.
+    """
+    by_set, by_name = [*by, *CARD_SET_KEY], [*by, "name_key"]
     mapped = spellings.where("set_name IS NOT NULL")
-    exact = mapped.select(*CARD_SET_KEY, _match(EXACT).alias("match"))
-    fuzzy = _in_guessed_sets(spellings, sets, settings).select(*CARD_SET_KEY, _match(FUZZY).alias("match"))
-    in_set = exact.unionByName(fuzzy).groupBy(*CARD_SET_KEY).agg(F.min("match").alias("_in_set"))
-    any_set = mapped.groupBy("name_key").agg(F.min(_match(NAME)).alias("_any_set"))
-    if is_small(spellings):
-        # Neither table outgrows the spellings, so a small load is matched without shuffling the catalog.
-        in_set, any_set = F.broadcast(in_set), F.broadcast(any_set)
-    joined = lookup(lookup(keyed, in_set, CARD_SET_KEY), any_set, ["name_key"])
+    exact = mapped.select(*by_set, _match(EXACT).alias("match"))
+    fuzzy = _in_guessed_sets(spellings, sets, settings).select(*by_set, _match(FUZZY).alias("match"))
+    in_set = exact.unionByName(fuzzy).groupBy(*by_set).agg(F.min("match").alias("_in_set"))
+    any_set = mapped.groupBy(*by_name).agg(F.min(_match(NAME)).alias("_any_set"))
+    joined = _join_offers(keyed, spellings, (in_set, by_set), (any_set, by_name))
     return joined.withColumn("match", F.coalesce("_in_set", "_any_set")).drop("_in_set", "_any_set")
 
 
@@ -79,7 +94,8 @@ def price_printings(spellings: DataFrame, catalog: Catalog, settings: PricingSet
 
 def price_exactly(printings: DataFrame, best: DataFrame) -> DataFrame:
     """Add the price and details of the best listing with the printing's own name and mapped set."""
-    return lookup(with_keys(printings), best.select(*CARD_SET_KEY, *PAYLOAD), CARD_SET_KEY).drop(*CARD_SET_KEY)
+    keyed = materialize(with_keys(printings))
+    return lookup_evenly(keyed, best.select(*CARD_SET_KEY, *PAYLOAD), CARD_SET_KEY, keyed).drop(*CARD_SET_KEY)
 
 
 def price_printings_legacy(spellings: DataFrame, catalog: Catalog, settings: PricingSettings) -> DataFrame:
@@ -97,19 +113,22 @@ def price_printings_legacy(spellings: DataFrame, catalog: Catalog, settings: Pri
     per_spelling = mapped.groupBy("name_key", "name").agg(F.min(_match(NAME)).alias("match"))
     cheapest = per_spelling.groupBy("name_key").agg(F.max("match").alias("_name"))
 
-    joined = with_keys(catalog.printings()).fillna(LEGACY_NULL_KEY, CARD_SET_KEY)
+    keyed = with_keys(catalog.printings()).fillna(LEGACY_NULL_KEY, CARD_SET_KEY)
     in_set = exact.drop("name", "set_name").join(fuzzy, CARD_SET_KEY, "full")
-    joined = lookup(lookup(joined, in_set, CARD_SET_KEY), cheapest, ["name_key"])
+    joined = _join_offers(keyed, spellings, (in_set, CARD_SET_KEY), (cheapest, ["name_key"]))
     matched = joined.withColumn("match", F.coalesce("_exact", "_fuzzy", "_name")).drop("_exact", "_fuzzy", "_name")
     level = F.expr("if(price_market IS NULL, 'no-match', 'name+set')")
     return describe_matches(matched).withColumn("match_level", level)
 
 
 def suggest_cards(best: DataFrame, printings: DataFrame, cutoff: float = SIMILARITY_CUTOFF) -> DataFrame:
-    """For best prices whose name is no card of their set, the card of that set that was probably meant."""
+    """For best prices whose name is no card of their set, the card of that set that was probably meant.
+
+    If any card is at least 0.9 similar, the most similar one is found.
+    """
     cards = materialize(with_keys(printings).where("name_key != ''").select(*CARD_SET_KEY).distinct())
     strays = best.where("name_key != ''").join(cards, CARD_SET_KEY, "left_anti")
-    matched = likely_match(
+    matched = best_match(
         strays.selectExpr("set_key", "name_key AS probe"),
         cards.selectExpr("set_key", "name_key AS candidate"),
         ["set_key"],

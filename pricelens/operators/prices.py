@@ -64,12 +64,16 @@ def dropped_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
     return with_drop_reasons(listings, rules).where("reason IS NOT NULL")
 
 
+def utc_date(instant: str) -> Column:
+    """The date in UTC of the timestamp in the named column, whatever the session's zone."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+
+
 def daily_intake(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per UTC day and slug, how many listings are denied, unusable and clean, and the top clean price."""
-    utc_date = F.expr("date_from_unix_date(int(floor(unix_seconds(scanned_at) / 86400))) AS scan_date")
     return (
         with_drop_reasons(listings, rules)
-        .groupBy(utc_date, "set_slug")
+        .groupBy(utc_date("scanned_at").alias("scan_date"), "set_slug")
         .agg(
             F.expr("count(*) AS n_listings"),
             F.expr("count_if(reason = 'denied_set') AS n_denied"),

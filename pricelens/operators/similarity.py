@@ -4,7 +4,7 @@ Similarity is Ratcliff/Obershelp: twice the matched characters over the sum of b
 has no such function, so surviving pairs are scored by the standard library inside Arrow batches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -13,16 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import lookup
+from pricelens.operators.ordering import top_per_group
 from pricelens.settings import SIMILARITY_CUTOFF
 from pricelens.workspace import cores, materialize
 
-# Candidates travel to every task only up to this count and length.
-MAX_SHIPPED_CANDIDATES = 20_000
-MAX_SHIPPED_LENGTH = 500
 # Characters are counted in this many bins. Two that share a bin only loosen the bound on a score.
 HISTOGRAM_BINS = 128
-GRAM_SIZES = (5, 10)
-GRAMS_LOOKED_UP = 6
+# Candidates travel to every task only while their texts and histograms measure at most this.
+MAX_SHIPPED_BYTES = 32 << 20
+# From this similarity on, a text always shares one of the n-grams of these sizes with its match.
+CLOSE, GRAM_SIZES = 0.9, (4, 9)
+SHORT_GRAM_SIZES = (1, 2)
+# Keeps rounding from tightening a bound that a pair meets exactly.
+SLACK = 1e-9
 
 
 def _ratio(candidate: str, probe: str) -> float:
@@ -37,40 +40,135 @@ def closest_match(
     probes: DataFrame,
     candidates: DataFrame,
     cutoff: float = SIMILARITY_CUTOFF,
-    max_shipped: int = MAX_SHIPPED_CANDIDATES,
+    max_shipped_bytes: int = MAX_SHIPPED_BYTES,
 ) -> DataFrame:
     """Add to each row the ``candidate`` most similar to its ``probe``, and their ``score``.
 
     Both are null if no candidate reaches ``cutoff``; a tie goes to the greatest candidate. The result
-    is exact. A short candidate list is sent to the probes, and a longer one is joined to them.
+    is exact. A candidate list that measures small is sent to the probes, and a larger one is joined to them.
     """
-    candidates = candidates.select("candidate").dropna().distinct()
-    shippable = F.when(F.length("candidate") <= MAX_SHIPPED_LENGTH, F.col("candidate"))
-    names = [name for (name,) in candidates.select(shippable).limit(max_shipped + 1).collect()]
-    if len(names) <= max_shipped and None not in names:
-        matched = probes.withColumn("_match", _closest_among(names, cutoff)("probe"))
-        return matched.select(*probes.columns, "_match.*")
-    # A match has at least `shared` of the probe's characters, so it can't miss all of any `rest` of them.
-    shared = F.ceil(F.length("probe") * (cutoff / (2 - cutoff)) - 1e-9)
-    rest = F.length("probe") - shared + 1
-    pairs = _pairs_by_rare_tokens(probes.select("probe").distinct(), candidates, [], _numbered_characters, rest)
-    overlap = F.size(F.array_intersect(_numbered_characters(F.col("probe")), _numbered_characters(F.col("candidate"))))
-    return lookup(probes, _best_pairs(pairs.where(_can_reach(overlap, cutoff)), [], cutoff), ["probe"])
-
-
-def likely_match(
-    probes: DataFrame, candidates: DataFrame, within: Sequence[str], cutoff: float = SIMILARITY_CUTOFF
+    candidates = candidates.select("candidate").dropna()
+    size = candidates.agg(F.sum(F.octet_length("candidate") + 8 * HISTOGRAM_BINS)).first()[0] or 0
+    if size > max_shipped_bytes:
+        matched = best_match(probes.select("probe").dropna().distinct(), candidates.distinct(), [], cutoff, cutoff)
+        return lookup(probes, matched, ["probe"])
+    search = _closest_among(sorted({name for (name,) in candidates.collect()}), cutoff)
+    return _shared_out(probes).withColumn("_match", search("probe")).select(*probes.columns, "_match.*")
+
+
+def best_match(
+    probes: DataFrame,
+    candidates: DataFrame,
+    within: Sequence[str],
+    cutoff: float = SIMILARITY_CUTOFF,
+    certain_from: float = CLOSE,
 ) -> DataFrame:
-    """The best ``candidate`` found, with its exact ``score``, for distinct probes among those of their group.
+    """Each probe's best ``candidate`` within its group, with the exact ``score``. Both sides must be distinct.
 
-    A probe meets every candidate that shares one of its rarest character n-grams. Long n-grams keep
-    those few even in a huge group, and short ones survive damage in several places. The search is
-    approximate: it nearly always finds a close match and may miss a distant one, giving no row.
+    No candidate with a similarity of ``certain_from`` or more is missed. Between ``cutoff`` and that, a probe
+    may get a lesser candidate or no row. A first look along each probe's rarest n-grams usually finds a good
+    match. The better that is, the fewer edits a rival can have, and the fewer candidates need a second look.
     """
-    pairs = _pairs_by_rare_tokens(probes, candidates, within, _grams, F.lit(GRAMS_LOOKED_UP))
-    # Every edit leaves at least one character unmatched.
-    most_matched = F.expr("(length(probe) + length(candidate) - levenshtein(probe, candidate)) / 2")
-    return _best_pairs(pairs.where(_can_reach(most_matched, cutoff)), within, cutoff)
+    sizes = GRAM_SIZES if certain_from >= CLOSE else SHORT_GRAM_SIZES + GRAM_SIZES
+    index = GramIndex(probes, candidates, within, sizes)
+    first = materialize(index.best_of(index.likely_pairs(cutoff)))
+    floor = F.greatest("best.score", F.lit(max(cutoff, certain_from))).alias("floor")
+    floors = index.probes.join(first, "probe_id", "left").select("probe_id", F.length("probe").alias("length"), floor)
+    best = first.union(index.best_of(index.possible_pairs(floors))).groupBy("probe_id").agg(F.max("best").alias("best"))
+    return index.probes.join(best, "probe_id").select(*within, "probe", "best.candidate", "best.score")
+
+
+class GramIndex:
+    """The character n-grams of the candidates, and for those of each probe how many candidates have them.
+
+    There are dozens of n-grams per text, so they travel as hashes beside an id, and texts rejoin at the end.
+    Pairs have a ``probe_id``, a ``candidate_id``, and the ``floor`` below which their score is of no interest.
+    """
+
+    def __init__(self, probes: DataFrame, candidates: DataFrame, within: Sequence[str], sizes: Sequence[int]):
+        self.within = list(within)
+        self.probes, self.candidates = self._with_ids(probes, "probe"), self._with_ids(candidates, "candidate")
+        self._offered = self._grams(self.candidates, "candidate", sizes).drop("size", "phase")
+        holders = self._offered.groupBy("token").agg(F.count("*").alias("holders"))
+        sought = lookup(self._grams(self.probes, "probe", sizes).drop("probe_length"), holders, ["token"])
+        self._sought = materialize(sought.fillna(0, ["holders"]))
+
+    def _with_ids(self, rows: DataFrame, text: str) -> DataFrame:
+        shared_out = rows.repartition(cores(rows.sparkSession), *self.within, text)
+        return materialize(shared_out.select(*self.within, text, F.monotonically_increasing_id().alias(f"{text}_id")))
+
+    def _grams(self, rows: DataFrame, text: str, sizes: Sequence[int]) -> DataFrame:
+        """The text is padded, so that the n-grams of one ``size`` and ``phase`` tile it without overlap."""
+
+        def of_size(size: int) -> Column:
+            padding = F.lit("|" * (size - 1))
+            return F.regexp_extract_all(F.concat(padding, text, padding), F.lit(f"(?s)(?=(.{{{size}}}))."))
+
+        identity = f"{text}_id", F.length(text).alias(f"{text}_length")
+        by_size = rows.select(*self.within, *identity, F.explode(F.array(*map(of_size, sizes))).alias("grams"))
+        grams = by_size.select("*", F.posexplode("grams").alias("place", "gram")).withColumn("size", F.length("gram"))
+        token = F.xxhash64(*self.within, "gram").alias("token")
+        tokens = grams.select(f"{text}_id", f"{text}_length", "size", F.expr("place % size AS phase"), token)
+        # Spark's size estimates ignore how much explode multiplies rows, so the hint rules out a broadcast.
+        return tokens.hint("merge")
+
+    def likely_pairs(self, floor: float) -> DataFrame:
+        """Each probe with the holders of its rarest n-gram of every size."""
+        held = self._sought.where("holders > 0")
+        rarest = top_per_group(held, ["probe_id", "size"], ["holders", "token"], 1, "place")
+        met = lookup(self._offered, rarest, ["token"], "inner")
+        return met.select("probe_id", "candidate_id", F.lit(floor).alias("floor")).distinct()
+
+    def possible_pairs(self, floors: DataFrame) -> DataFrame:
+        """Pairs that include all in which the candidate reaches the probe's ``floor``.
+
+        The floor and the probe's ``length`` limit how many characters can be dropped or added. Each spoils at
+        most one tile, so of any one more tiles than that, the candidate has one intact. The tiling and the tiles
+        with the fewest holders are looked up.
+        """
+        unmatched = 2 * F.col("length") * (1 - F.col("floor"))
+        # An added character can't spoil a tile of one character.
+        per_edit = F.when(F.col("size") == 1, 2 - F.col("floor")).otherwise(F.col("floor"))
+        tiling = ["probe_id", "length", "floor", "size", "phase"]
+        tiles = (
+            self._sought.join(floors, "probe_id")
+            .withColumn("needed", F.floor(unmatched / per_edit + SLACK) + 1)
+            .withColumn("place", F.row_number().over(Window.partitionBy(*tiling).orderBy("holders", "token")))
+            .where("place <= needed")
+        )
+        choice = F.struct(F.sum("holders"), F.sort_array(F.collect_set("token")).alias("tokens")).alias("choice")
+        enough = F.bool_or(F.expr("place = needed")).alias("enough")
+        choices = tiles.groupBy(*tiling).agg(choice, enough).where("enough")
+        cheapest = choices.groupBy(*tiling[:3]).agg(F.min("choice")["tokens"].alias("tokens"))
+        looked_up = cheapest.select(*tiling[:3], F.explode("tokens").alias("token"))
+        met = lookup(self._offered, looked_up, ["token"], "inner")
+        lengths = F.col("length"), F.col("candidate_length")
+        return met.where(_can_reach(F.least(*lengths), *lengths)).select("probe_id", "candidate_id", "floor").distinct()
+
+    def best_of(self, pairs: DataFrame) -> DataFrame:
+        """Each probe's ``best`` score and candidate among the pairs that reach their floor."""
+
+        @F.pandas_udf("double")
+        def score(candidates: pd.Series, probes: pd.Series) -> pd.Series:
+            return pd.Series(map(_ratio, candidates, probes), dtype="float64")
+
+        named = lookup(pairs, self.probes, ["probe_id"], "inner")
+        named = lookup(named, self.candidates, ["candidate_id", *self.within], "inner")
+        lengths = F.length("probe"), F.length("candidate")
+        # Every edit leaves at least one character unmatched.
+        most_matched = (sum(lengths) - F.levenshtein("probe", "candidate")) / 2
+        hopeful = _shared_out(named.where(_can_reach(most_matched, *lengths)))
+        scored = hopeful.withColumn("score", score.asNondeterministic()("candidate", "probe")).where("score >= floor")
+        return scored.groupBy("probe_id").agg(F.max(F.struct("score", "candidate")).alias("best"))
+
+
+def _can_reach(matched: Column, *lengths: Column) -> Column:
+    return 2 * matched >= sum(lengths) * F.col("floor") - SLACK
+
+
+def _shared_out(rows: DataFrame) -> DataFrame:
+    """Rows to score are few bytes and much work, so their partitions mustn't be merged by size."""
+    return rows.repartition(cores(rows.sparkSession))
 
 
 def _closest_among(names: list[str], cutoff: float):
@@ -98,73 +196,3 @@ def _closest_among(names: list[str], cutoff: float):
 
     # Keeps the optimizer from running the search a second time inside a pushed-down filter.
     return closest.asNondeterministic()
-
-
-def _can_reach(matched: Column, cutoff: float) -> Column:
-    return 2 * matched >= (F.length("probe") + F.length("candidate")) * cutoff - 1e-9
-
-
-def _numbered_characters(text: Column) -> Column:
-    """The characters of a text as a set: ``aab`` gives ``a1``, ``a2`` and ``b1``. Empty text has one token."""
-    runs = F.regexp_extract_all(F.array_join(F.sort_array(F.split(text, "")), ""), F.lit(r"(?s)(.)\1*+|\A\z"), 0)
-
-    def number(run: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.length(run), F.lit(1)))
-        return F.transform(places, lambda place: F.concat(F.left(run, F.lit(1)), place.cast("string")))
-
-    return F.flatten(F.transform(runs, number))
-
-
-def _grams(text: Column) -> Column:
-    """The character n-grams of a text, padded so that its ends count as much as its middle."""
-
-    def of_size(size: int) -> Column:
-        padding = F.lit("|" * (size - 1))
-        return F.regexp_extract_all(F.concat(padding, text, padding), F.lit(f"(?s)(?=(.{{{size}}}))."))
-
-    return F.concat(*map(of_size, GRAM_SIZES))
-
-
-def _pairs_by_rare_tokens(
-    probes: DataFrame, candidates: DataFrame, within: Sequence[str], tokens: Callable[[Column], Column], count: Column
-) -> DataFrame:
-    """Distinct pairs of a probe and a candidate that holds one of the probe's ``count`` rarest tokens.
-
-    There are dozens of tokens per text, so they travel as hashes beside an id, and texts rejoin at the end.
-    """
-
-    def with_ids(rows: DataFrame, text: str) -> DataFrame:
-        shared_out = rows.repartition(cores(rows.sparkSession), *within, text)
-        return materialize(shared_out.select(*within, text, F.monotonically_increasing_id().alias(f"{text}_id")))
-
-    def postings(rows: DataFrame, text: str, *carry: Column) -> DataFrame:
-        exploded = rows.select("*", F.explode(tokens(F.col(text))).alias("part"))
-        # Spark's size estimates ignore how much explode multiplies rows, so the hint rules out a broadcast.
-        return exploded.select(f"{text}_id", F.xxhash64(*within, "part").alias("token"), *carry).hint("merge")
-
-    probes, candidates = with_ids(probes, "probe"), with_ids(candidates, "candidate")
-    offered = postings(candidates, "candidate")
-    sought = postings(probes, "probe", F.length("part").alias("size"), count.alias("quota"))
-    rarest_first = Window.partitionBy("probe_id").orderBy("count", F.desc("size"), "token")
-    rarest = (
-        lookup(sought, offered.groupBy("token").count(), ["token"], "inner")
-        .withColumn("place", F.row_number().over(rarest_first))
-        .where("place <= quota")
-    )
-    pairs = lookup(offered, rarest, ["token"], "inner").select("probe_id", "candidate_id").distinct()
-    named = lookup(lookup(pairs, probes, ["probe_id"], "inner"), candidates, ["candidate_id", *within], "inner")
-    return named.select(*within, "probe", "candidate")
-
-
-def _best_pairs(pairs: DataFrame, within: Sequence[str], cutoff: float) -> DataFrame:
-    @F.pandas_udf("double")
-    def score(candidates: pd.Series, probes: pd.Series) -> pd.Series:
-        return pd.Series(map(_ratio, candidates, probes), dtype="float64")
-
-    # Pairs are few bytes and much work, so their partitions mustn't be merged by size.
-    shared_out = pairs.repartition(cores(pairs.sparkSession))
-    scored = shared_out.withColumn("score", score.asNondeterministic()("candidate", "probe"))
-    best = scored.where(F.col("score") >= cutoff).groupBy(*within, "probe")
-    return best.agg(F.max(F.struct("score", "candidate")).alias("best")).select(
-        *within, "probe", "best.candidate", "best.score"
-    )
