@@ -1,22 +1,22 @@
-"""Turning Arrow batches of rows into sparse feature values inside tasks, without a shuffle."""
+"""Turning Arrow batches of rows into sparse feature values inside tasks."""
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import terms
 from pricelens.learning.spec import FeatureSpec
-from pricelens.learning.statistics import FEATURE_ORDER
+from pricelens.learning.statistics import FEATURE_ORDER, with_feature_index
 from pricelens.operators.columns import with_costly_column
+from pricelens.operators.joins import lookup, lookup_evenly
+from pricelens.workspace import materialize
 
-# A linear model sends one coefficient per feature to every task, so their number has a limit.
-MAX_FEATURES = 500_000
-# Training stores values in single precision. The same limit keeps every margin finite.
-LARGEST_VALUE = float(np.finfo(np.float32).max)
+# Up to this many features are sent to every task. Beyond it, the categories find their slots by a join.
+MAX_SHIPPED_FEATURES = 200_000
 
 
 class Entries(NamedTuple):
@@ -27,9 +27,9 @@ class Entries(NamedTuple):
     values: np.ndarray
 
 
-def _known(values: pa.Array, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the values that are among ``tokens``, and their places there."""
-    places = pc.index_in(values, tokens).fill_null(-1).to_numpy()
+def _present(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the places that aren't null, and those places."""
+    places = places.fill_null(-1).to_numpy()
     found = np.flatnonzero(places >= 0)
     return found, places[found]
 
@@ -41,7 +41,7 @@ class TextCoder(NamedTuple):
     idf: np.ndarray
 
     def __call__(self, term_lists: pa.ListArray) -> Entries:
-        found, features = _known(term_lists.flatten(), self.terms)
+        found, features = _present(pc.index_in(term_lists.flatten(), self.terms))
         rows = pc.list_parent_indices(term_lists).to_numpy()[found]
         cells, occurrences = np.unique(rows << 32 | features, return_counts=True)
         rows, features = cells >> 32, cells.astype(np.int32)
@@ -57,8 +57,13 @@ class CategoryCoder(NamedTuple):
     fill: str
 
     def __call__(self, values: pa.Array) -> Entries:
-        rows, places = _known(values.fill_null(self.fill), self.categories)
-        return Entries(rows, places + self.first_feature, np.ones(len(rows)))
+        return slot_indicators(pc.add(pc.index_in(values.fill_null(self.fill), self.categories), self.first_feature))
+
+
+def slot_indicators(slots: pa.Array) -> Entries:
+    """A value of 1 in each row's slot, if it has one."""
+    rows, features = _present(slots)
+    return Entries(rows, features, np.ones(len(rows)))
 
 
 class NumberCoder(NamedTuple):
@@ -69,52 +74,102 @@ class NumberCoder(NamedTuple):
     scale: float
 
     def __call__(self, values: pa.Array) -> Entries:
-        scaled = np.clip(values.fill_null(self.median).to_numpy() / self.scale, -LARGEST_VALUE, LARGEST_VALUE)
+        scaled = pc.divide(values.fill_null(self.median), self.scale).to_numpy()
         return Entries(np.arange(len(values)), np.full(len(values), self.feature), scaled)
 
 
-def collect_features(table: DataFrame, limit: int = MAX_FEATURES) -> pa.Table:
-    """A feature table in feature order, after checking that it is small enough to send to tasks."""
-    features = table.limit(limit + 1).toArrow()
-    if features.num_rows > limit:
-        raise ValueError(f"There are over {limit} features. Is one of the category columns really an id?")
-    return features.sort_by([(name, "ascending") for name in FEATURE_ORDER])
+class Coders(NamedTuple):
+    """The part of the preprocessing that tasks apply: one coder per input column, for ``size`` features in all."""
+
+    by_column: Mapping[str, Callable[[pa.Array], Entries]]
+    size: int
+
+    def __call__(self, inputs: pa.StructArray) -> Entries:
+        """The features of a batch of model inputs. A last feature, always 1, stands for the intercept."""
+        count = len(inputs)
+        parts = [coder(inputs.field(column)) for column, coder in self.by_column.items()]
+        parts.append(Entries(np.arange(count), np.full(count, self.size), np.ones(count)))
+        return Entries(*map(np.concatenate, zip(*parts)))
+
+    def magnitudes(self) -> np.ndarray:
+        """Roughly how large each feature is in training, and at least 1. Only a near-constant number can be huge."""
+        magnitudes = np.ones(self.size + 1)
+        for coder in self.by_column.values():
+            if isinstance(coder, NumberCoder):
+                magnitudes[coder.feature] = max(1, abs(coder.median / coder.scale))
+        return magnitudes
+
 
+def in_feature_order(features: DataFrame) -> pa.Table:
+    """Fetch part of a feature table that is known to be small."""
+    return features.toArrow().sort_by([(name, "ascending") for name in FEATURE_ORDER])
 
-def _coder(features: pa.Table, first: int):
+
+def _coder(features: pa.Table):
     head = features.slice(0, 1).to_pylist()[0]
     tokens = pa.concat_arrays(features["token"].chunks)
     if head["block"] == "text":
         return TextCoder(tokens, features["idf"].to_numpy())
     if head["block"] == "cat":
-        return CategoryCoder(first, tokens, head["fill"])
-    return NumberCoder(first, head["median"], head["scale"])
+        return CategoryCoder(head["feature_index"], tokens, head["fill"])
+    return NumberCoder(head["feature_index"], head["median"], head["scale"])
 
 
 class Encoder:
-    """The fitted preprocessing in the form that tasks apply: one coder per input column."""
-
-    def __init__(self, features: pa.Table):
-        self.size = features.num_rows
-        self.coders = {}
-        first = 0
-        for source in pc.value_counts(features["source"]).to_pylist():
-            self.coders[source["values"]] = _coder(features.slice(first, source["counts"]), first)
-            first += source["counts"]
-
-    def __call__(self, inputs: pa.StructArray) -> Entries:
-        """The features of a batch of model inputs. A last feature, always 1, stands for the intercept."""
-        count = len(inputs)
-        parts = [coder(inputs.field(source)) for source, coder in self.coders.items()]
-        parts.append(Entries(np.arange(count), np.full(count, self.size), np.ones(count)))
-        return Entries(*map(np.concatenate, zip(*parts)))
-
-
-def with_model_inputs(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add ``_inputs``, the struct that an encoder reads: the cleaned feature columns, with the text cut into terms."""
-    prepared = rows.withColumn("_inputs", F.struct(*spec.cleaned(rows)))
-    if not spec.text:
-        return prepared
-    # Spark can't plan a Python UDF whose argument holds lambdas, so the terms must stay a column of their own.
-    cut = with_costly_column(prepared, "_terms", terms(f"_inputs.{spec.text}"))
-    return cut.withColumn("_inputs", F.col("_inputs").withField(spec.text, F.col("_terms"))).drop("_terms")
+    """A spec and its fitted features, of any number, in the form that fitting and scoring use."""
+
+    def __init__(self, spec: FeatureSpec, features: DataFrame):
+        self.spec = spec
+        self._spark = features.sparkSession
+        self._stored, self._joined_fills = None, {}
+        features = features.drop("feature_index")
+        shipped = in_feature_order(features.limit(MAX_SHIPPED_FEATURES + 1))
+        if shipped.num_rows <= MAX_SHIPPED_FEATURES:
+            size = shipped.num_rows
+            self._shipped = shipped.append_column("feature_index", pa.array(np.arange(size, dtype=np.int32)))
+        else:
+            self._stored = with_feature_index(features)
+            size = self._stored.count()
+            # The spec bounds the vocabulary, and there is one fill and one number for each column.
+            self._shipped = in_feature_order(self._stored.where("block != 'cat'"))
+            self._joined_fills = dict(self._stored.where("block = 'cat'").select("source", "fill").distinct().collect())
+        sources = self._shipped["source"].unique().to_pylist()
+        coders = {source: _coder(self._shipped.filter(pc.field("source") == source)) for source in sources}
+        self.coders = Coders(coders | dict.fromkeys(sorted(self._joined_fills), slot_indicators), size)
+
+    def table(self) -> DataFrame:
+        """Every feature with its ``feature_index``."""
+        return self._spark.createDataFrame(self._shipped) if self._stored is None else self._stored
+
+    def matches(self, other: "Encoder") -> bool:
+        """Whether both give any row the same features."""
+        if other is self:
+            return True
+        if (self.spec, self.coders.size, self._shipped) != (other.spec, other.coders.size, other._shipped):
+            return False
+        return self._stored is None or self._stored.exceptAll(other._stored).isEmpty()
+
+    def with_inputs(self, rows: DataFrame, lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add ``_inputs``, the struct that the coders read. ``lay_out`` partitions the rows before texts are cut."""
+        cleaned = dict(zip(self.spec.columns, self.spec.cleaned(rows)))
+        if self._joined_fills:
+            rows = self._with_slots(rows, cleaned)
+        slots = {name: F.col(f"_slot_{name}").alias(name) for name in self._joined_fills}
+        inputs = lay_out(rows).withColumn("_inputs", F.struct(*(cleaned | slots).values()))
+        inputs = inputs.drop(*(f"_slot_{name}" for name in slots))
+        if not self.spec.text or self.spec.is_cut(rows):
+            return inputs
+        # Spark can't plan a Python UDF whose argument holds lambdas, so the terms must stay a column of their own.
+        cut = with_costly_column(inputs, "_terms", self.spec.terms(rows))
+        return cut.withColumn("_inputs", F.col("_inputs").withField(self.spec.text, F.col("_terms"))).drop("_terms")
+
+    def _with_slots(self, rows: DataFrame, cleaned: Mapping[str, Column]) -> DataFrame:
+        """Add ``_slot_<column>`` for each category column. A table's commonest categories are spread over all tasks."""
+        tokens = {f"_token_{name}": F.coalesce(cleaned[name], F.lit(fill)) for name, fill in self._joined_fills.items()}
+        rows = rows.withColumns(tokens)
+        census = None if rows.isStreaming else materialize(rows.select(*tokens))
+        for name, token in zip(self._joined_fills, tokens):
+            slots = self._stored.where(F.col("source") == name)
+            slots = slots.select(F.col("token").alias(token), F.col("feature_index").alias(f"_slot_{name}"))
+            rows = lookup(rows, slots, [token]) if census is None else lookup_evenly(rows, slots, [token], census)
+        return rows.drop(*tokens)

@@ -8,15 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import terms
-from pricelens.learning.encoder import TextCoder, collect_features
+from pricelens.learning.encoder import TextCoder, in_feature_order
 from pricelens.learning.spec import FeatureSpec
-from pricelens.learning.statistics import FEATURE_ORDER, cells, fit_feature_table
+from pricelens.learning.statistics import cells, fit_feature_table, with_feature_index
 from pricelens.operators.joins import broadcast_if_small, lookup
-from pricelens.operators.ordering import numbered
 from pricelens.sources.documents import read_document, write_document
 from pricelens.sources.versions import VersionedFolder
-from pricelens.workspace import materialize, spread
+from pricelens.workspace import spread
 
 
 @dataclass(frozen=True)
@@ -30,9 +28,7 @@ class FittedFeatures:
     def fit(cls, rows: DataFrame, spec: FeatureSpec = FeatureSpec()) -> "FittedFeatures":
         """Fit on ``rows``, using the columns of ``spec`` that they have."""
         spec = spec.available_in(rows)
-        table = numbered(materialize(fit_feature_table(rows, spec)), FEATURE_ORDER, "place")
-        indexed = table.withColumn("feature_index", F.expr("int(place - 1)")).drop("place", "total_place")
-        return cls(spec, materialize(indexed))
+        return cls(spec, with_feature_index(fit_feature_table(rows, spec)))
 
     def save(self, folder: str) -> None:
         """Publish the preprocessing in place of any that ``folder`` held."""
@@ -53,7 +49,7 @@ class FittedFeatures:
 
     def text_values(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
         """The TF-IDF ``value`` of each vocabulary term, as ``token``, in each row. Needs no shuffle."""
-        vocabulary = collect_features(self._block("text"), self.spec.max_terms)
+        vocabulary = in_feature_order(self._block("text"))
         coder = TextCoder(vocabulary["token"].combine_chunks(), vocabulary["idf"].to_numpy())
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +58,7 @@ class FittedFeatures:
                 columns = [batch[key].take(places), coder.terms.take(features), features, values]
                 yield pa.record_batch(columns, [key, "token", "feature_index", "value"])
 
-        cut = self.spec.select(spread(rows), key).select(key, terms(self.spec.text).alias("terms"))
+        cut = spread(rows).select(key, self.spec.terms(rows).alias("terms"))
         key_type = rows.schema[key].dataType.simpleString()
         weights = cut.mapInArrow(weigh, f"{key} {key_type}, token string, feature_index int, value double")
         return weights.withColumn("feature_name", F.expr("'text:' || token"))

@@ -6,9 +6,10 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pricelens.functions.numbers import finite_or_null
-from pricelens.functions.text import text_or_default
+from pricelens.functions.text import terms, text_or_default
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ class FeatureSpec:
     """One text column, some categories and some numbers.
 
     A term enters the vocabulary if it is in ``min_documents`` rows and among the ``max_terms`` commonest.
+    The text column may already hold the list of its terms, as ``with_terms`` leaves it.
     """
 
     text: str | None = "description"
@@ -58,7 +60,19 @@ class FeatureSpec:
 
     def cleaned(self, rows: DataFrame) -> tuple[Column, ...]:
         """Each feature column made fit for use: text never null, numbers finite or null, absent columns null."""
-        return _cleaned(self, frozenset(self.columns) - frozenset(rows.columns))
+        return _cleaned(self, frozenset(self.columns) - frozenset(rows.columns), self.is_cut(rows))
+
+    def is_cut(self, rows: DataFrame) -> bool:
+        """Whether the text column holds lists of terms."""
+        return self.text in rows.columns and isinstance(rows.schema[self.text].dataType, ArrayType)
+
+    def terms(self, rows: DataFrame) -> Column:
+        """The list of terms of each row's text."""
+        return F.col(self.text) if self.is_cut(rows) else terms(self.cleaned(rows)[0])
+
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """Replace the text by its terms, for rows that are stored and then read by several fits."""
+        return rows.withColumn(self.text, self.terms(rows)) if self.text else rows
 
     @classmethod
     def from_document(cls, document: dict) -> "FeatureSpec":
@@ -67,11 +81,11 @@ class FeatureSpec:
 
 
 @cache
-def _cleaned(spec: FeatureSpec, absent: frozenset[str]) -> tuple[Column, ...]:
+def _cleaned(spec: FeatureSpec, absent: frozenset[str], is_cut: bool) -> tuple[Column, ...]:
     def clean(name: str) -> Column:
         raw = F.lit(None) if name in absent else F.col(name)
         if name == spec.text:
-            return text_or_default(raw, spec.missing_text)
+            return raw if is_cut else text_or_default(raw, spec.missing_text)
         return finite_or_null(raw) if name in spec.numbers else raw.cast("string")
 
     return tuple(clean(name).alias(name) for name in spec.columns)

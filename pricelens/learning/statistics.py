@@ -11,12 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import terms
 from pricelens.learning.spec import FeatureSpec
 from pricelens.operators.joins import lookup
-from pricelens.operators.ordering import running_totals, top_rows
+from pricelens.operators.ordering import numbered, running_totals, top_rows
 from pricelens.sources.tables import small_table
-from pricelens.workspace import spread
+from pricelens.workspace import materialize, spread
 
 # One row per feature. "source" is its input column, and "token" its term or category.
 FEATURE_SCHEMA = "block string, source string, token string, idf double, fill string, median double, scale double"
@@ -28,20 +27,29 @@ def cells(rows: DataFrame, columns: Sequence[str], value: str, *carry: str) -> D
     return rows.unpivot(list(carry), list(columns), "source", value)
 
 
-def fit_vocabulary(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The kept terms with their ``doc_freq``, ``total_count`` and smoothed ``idf``. Every row is a document."""
-    documents = rows.select(F.count("*")).scalar()
-    counts = (
+def count_terms(rows: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
+    """The ``doc_freq`` and ``total_count`` of every term in each ``by`` group. Every row is a document."""
+    return (
         spread(rows)
-        .select(terms(spec.text).alias("terms"))
+        .select(*by, spec.terms(rows).alias("terms"))
         .withColumn("n", F.size("terms"))
         # Each row lists its distinct terms after all its occurrences, so one aggregation gives both counts.
-        .selectExpr("n", "posexplode(terms || array_distinct(terms)) AS (place, term)")
-        .groupBy("term")
+        .selectExpr(*by, "n", "posexplode(terms || array_distinct(terms)) AS (place, term)")
+        .groupBy(*by, "term")
         .agg(F.expr("count_if(place >= n) AS doc_freq"), F.expr("count_if(place < n) AS total_count"))
-        .where(F.col("doc_freq") >= spec.min_documents)
     )
-    kept = top_rows(counts, [F.desc("total_count"), "term"], spec.max_terms)
+
+
+def fit_vocabulary(rows: DataFrame, spec: FeatureSpec, counted: DataFrame | None = None) -> DataFrame:
+    """The kept terms with their ``doc_freq``, ``total_count`` and smoothed ``idf``.
+
+    ``counted`` is the result of ``count_terms`` for these rows, by any groups, if that is at hand.
+    """
+    documents = rows.select(F.count("*")).scalar()
+    totals = (F.sum(name).alias(name) for name in ("doc_freq", "total_count"))
+    counts = count_terms(rows, spec) if counted is None else counted.groupBy("term").agg(*totals)
+    frequent = counts.where(F.col("doc_freq") >= spec.min_documents)
+    kept = top_rows(frequent, [F.desc("total_count"), "term"], spec.max_terms)
     return kept.withColumn("idf", F.log((documents + 1) / F.expr("doc_freq + 1")) + 1)
 
 
@@ -75,12 +83,12 @@ def fit_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_feature_table(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def fit_feature_table(rows: DataFrame, spec: FeatureSpec, counted: DataFrame | None = None) -> DataFrame:
     """All fitted features, with their ``block`` and ``feature_name``. ``FEATURE_ORDER`` puts them in order."""
     rows = spec.select(rows)
     blocks = [small_table(rows.sparkSession, FEATURE_SCHEMA)]
     if spec.text:
-        vocabulary = fit_vocabulary(rows, spec).selectExpr("'text' AS block", "term AS token", "idf")
+        vocabulary = fit_vocabulary(rows, spec, counted).selectExpr("'text' AS block", "term AS token", "idf")
         blocks.append(vocabulary.withColumn("source", F.lit(spec.text)))
     if spec.categories:
         blocks.append(fit_categories(rows, spec.categories).withColumn("block", F.lit("cat")))
@@ -93,3 +101,9 @@ def fit_feature_table(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
             "source_place": F.array_position(F.lit(spec.columns), F.col("source")),
         }
     )
+
+
+def with_feature_index(features: DataFrame) -> DataFrame:
+    """A feature table of any size, numbered from 0 by ``feature_index`` and materialized."""
+    placed = numbered(materialize(features), FEATURE_ORDER, "place")
+    return materialize(placed.withColumn("feature_index", F.expr("int(place - 1)")).drop("place", "total_place"))

@@ -15,7 +15,7 @@ from pricelens.settings import TOP_FRACTION
 from pricelens.sources.csv_tables import csv_writer
 from pricelens.sources.documents import read_document, write_document
 from pricelens.sources.versions import VersionedFolder
-from pricelens.workspace import concurrently, materialize
+from pricelens.workspace import concurrently, materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -118,11 +118,12 @@ def _evaluate(scores: DataFrame, path: str) -> dict:
 
 
 def _store_priced_rows(rows: DataFrame, path: str, settings: TrainingSettings, key: str, group: str) -> DataFrame:
-    """Keep the run's input as Parquet, so that the many passes over a few columns don't read the texts."""
+    """Keep the run's input as Parquet, with the texts cut into terms once for all the passes that follow."""
     if key not in rows.columns:
         rows = rows.withColumn(key, F.monotonically_increasing_id())
     rows = tiers.priced(tiers.strict_matches(rows) if settings.strict else rows)
     rows = rows.select(*dict.fromkeys([key, group, "price_market", *settings.spec.columns]))
+    rows = settings.spec.with_terms(spread(rows))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

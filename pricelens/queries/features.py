@@ -1,5 +1,7 @@
 """Queries that fit the preprocessing on the priced training rows and show what it makes of all rows."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from pricelens.learning.spec import FeatureSpec
 from pricelens.operators.ordering import numbered
 from pricelens.operators.tiers import priced
 from pricelens.queries import inputs
+from pricelens.sources.documents import write_document
 from pricelens.sources.tables import read_table
+from pricelens.sources.versions import VersionedFolder
 from pricelens.workspace import materialize, new_folder, spread
 
 TEXT_ONLY = FeatureSpec(categories=(), numbers=())
@@ -18,10 +22,16 @@ CATEGORIES_ONLY = FeatureSpec(text=None, numbers=())
 NUMBERS_ONLY = FeatureSpec(text=None, categories=())
 
 
-def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare a model's input: the label, the group name and the cleaned features, without the price."""
+def select_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Prepare a model's input: the label, the group name and the cleaned features, without the price.
+
+    The feature columns that the input turned out to have are published as ``spec.json``.
+    """
     rows = inputs.labelled_rows(spark, data_dir)
-    return FeatureSpec().available_in(rows).select(rows, "row_id", "name", "price_tier")
+    spec = FeatureSpec().available_in(rows)
+    with VersionedFolder(spark, output or new_folder(spark, "features")).publish() as path:
+        write_document(spark, f"{path}/spec.json", asdict(spec))
+    return spec.select(rows, "row_id", "name", "price_tier")
 
 
 def text_terms(spark: SparkSession, data_dir: str) -> DataFrame:

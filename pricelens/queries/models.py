@@ -5,16 +5,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.learning.classifier import Setting, with_margins
+from pricelens.learning.classifier import COEFFICIENT_SCHEMA, Setting, with_margins
 from pricelens.learning.fitting import fit_classifiers
+from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, grid_search, tune_threshold
 from pricelens.operators import splits, tiers
 from pricelens.plans import end_to_end, training
 from pricelens.plans.training import SavedModels
 from pricelens.queries import inputs
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import read_table, small_table
 from pricelens.sources.versions import export_parquet
-from pricelens.workspace import materialize, new_folder
+from pricelens.workspace import as_parquet, materialize, new_folder, spread
 
 LOGISTIC = Setting("logistic", max_iter=2000)
 SVM = Setting("svm", max_iter=5000)
@@ -22,25 +23,33 @@ SVM = Setting("svm", max_iter=5000)
 COEFFICIENT_GAP = 0.01
 
 
-def _coefficients(spark: SparkSession, data_dir: str, setting: Setting) -> DataFrame:
-    rows = inputs.labelled_rows(spark, data_dir)
-    (classifier,) = fit_classifiers(rows, [replace(setting, max_gap=COEFFICIENT_GAP)])
-    has_both_tiers = len(splits.tier_sizes(rows)) == 2
-    return classifier.coefficients(spark).where(F.lit(has_both_tiers))
+def _coefficients(spark: SparkSession, data_dir: str, setting: Setting, output: str | None) -> DataFrame:
+    rows = inputs.training_rows(spark, data_dir)
+    cut = tiers.tier_cut(rows)
+    if cut.n_positive == cut.n_priced:
+        return small_table(spark, COEFFICIENT_SCHEMA)
+    labelled = tiers.priced(rows).withColumn("price_tier", tiers.tier_at(cut.threshold))
+    (classifier,) = fit_classifiers(labelled, [replace(setting, max_gap=COEFFICIENT_GAP)])
+    SavedModels.publish(spark, output or new_folder(spark, "models"), [classifier])
+    return classifier.coefficients(spark)
+
 
+def fit_logistic_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit the logistic model on all priced rows, save it with how it stopped, and list its coefficients.
 
-def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic model on all priced rows and list its coefficients. One tier alone gives none."""
-    return _coefficients(spark, data_dir, LOGISTIC)
+    One tier alone gives none.
+    """
+    return _coefficients(spark, data_dir, LOGISTIC, output)
 
 
-def fit_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the squared-hinge SVM on all priced rows and list its coefficients. One tier alone gives none."""
-    return _coefficients(spark, data_dir, SVM)
+def fit_svm_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same as ``fit_logistic_weights``, for the squared-hinge SVM."""
+    return _coefficients(spark, data_dir, SVM, output)
 
 
 def _tune(spark: SparkSession, data_dir: str, grid: tuple[Setting, ...], output: str | None) -> DataFrame:
-    search = grid_search(splits.stratified_folds(inputs.labelled_rows(spark, data_dir)), grid)
+    folded = splits.stratified_folds(inputs.labelled_rows(spark, data_dir))
+    search = grid_search(as_parquet(FeatureSpec().with_terms(spread(folded))), grid)
     SavedModels.publish(spark, output or new_folder(spark, "models"), search.best.values())
     return search.table(spark).drop("model")
 

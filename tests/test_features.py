@@ -2,10 +2,10 @@ import math
 
 import pytest
 
-from pricelens.learning.encoder import collect_features
+from pricelens.learning.encoder import Encoder
 from pricelens.learning.features import FittedFeatures
 from pricelens.learning.spec import FeatureSpec
-from tests.builders import by_key
+from tests.builders import bag, by_key
 
 SCHEMA = (
     "row_id bigint, description string, race string, type string, atk double, def double, level double, views double"
@@ -59,9 +59,17 @@ def test_no_training_rows_give_no_features(table):
     assert FittedFeatures.fit(table(SCHEMA)).matrix(table(SCHEMA, TRAINING)).collect() == []
 
 
-def test_too_many_features_for_a_model_are_refused(features):
-    with pytest.raises(ValueError, match="over 5 features"):
-        collect_features(features.table, limit=5)
+@pytest.mark.parametrize("max_shipped", [100, 2], ids=["shipped", "joined"])
+def test_models_see_exactly_the_values_of_the_matrix(features, table, monkeypatch, as_if_large, max_shipped):
+    monkeypatch.setattr("pricelens.learning.encoder.MAX_SHIPPED_FEATURES", max_shipped)
+    rows = table(SCHEMA, [*TRAINING, (5, None, None, "x", 1e100), (6, "card", "unseen", None, 0.1)])
+    encoder = Encoder(features.spec, features.table)
+    (batch,) = encoder.with_inputs(rows, lambda own: own).toArrow().combine_chunks().to_batches()
+    places, indices, values = encoder.coders(batch["_inputs"])
+    cells = set(zip(batch["row_id"].take(places).to_pylist(), indices.tolist(), values.tolist()))
+    intercepts = {(row_id, encoder.coders.size, 1.0) for row_id in range(1, 7)}
+    zeros = {(5, 7, 0), (6, 7, 0)}
+    assert cells == set(bag(features.matrix(rows), "row_id", "feature_index", "value")) | intercepts | zeros
 
 
 def test_an_input_without_any_feature_column_is_refused(table):

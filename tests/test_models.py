@@ -1,4 +1,5 @@
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -6,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pricelens.learning import fitting, matrix
 from pricelens.learning.classifier import Setting, with_margins
+from pricelens.learning.descent import Descent
 from pricelens.learning.features import FittedFeatures
 from pricelens.learning.fitting import TrainingSet, fit_classifiers
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.tuning import grid_search
 from pricelens.plans.training import SavedModels
-from pricelens.queries import features_sql, labels_sql, models
+from pricelens.queries import features_sql, labels_sql, models, streams
 from tests.builders import area_under_roc, by_key
 from tests.compare import run_sql
 
@@ -58,7 +60,7 @@ def test_both_models_reach_the_dense_solution(rows, dense):
     settings = [Setting(model, c, tol=1e-10) for model in ("logistic", "svm") for c in (0.1, 10)]
     classifiers = fit_classifiers(rows, settings)
     for classifier in classifiers:
-        assert classifier.report.converged
+        assert classifier.report.stop == "converged"
         assert classifier.weights == pytest.approx(newton_solution(*dense, classifier.setting), abs=1e-3)
     margins = by_key(with_margins(rows, classifiers), "row_id", "margins")
     expected = dense[0] @ np.array([classifier.weights for classifier in classifiers]).T
@@ -75,7 +77,7 @@ def test_a_huge_constant_column_only_frees_the_intercept(rows, constant):
 def test_many_partitions_and_lost_blocks_give_the_same_model(rows, monkeypatch):
     setting = Setting("svm", max_iter=2)
     (expected,) = fit_classifiers(rows, [setting])
-    assert (expected.report.iterations, expected.report.converged) == (2, False)
+    assert (expected.report.iterations, expected.report.stop) == (2, "iteration_limit")
     monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 20)
     monkeypatch.setattr(matrix, "FAN_IN", 4)
     with TrainingSet(rows, FeatureSpec().available_in(rows)) as training:
@@ -83,6 +85,21 @@ def test_many_partitions_and_lost_blocks_give_the_same_model(rows, monkeypatch):
     assert training.fit([setting])[0].weights == pytest.approx(expected.weights, abs=1e-5)
 
 
+def test_a_search_that_finds_no_lower_point_has_stalled():
+    descent = Descent(2)
+    while not descent.exhausted:
+        descent.advance(10.0 + bool(descent.values), np.array([5.0, 5.0]), lambda vector: vector)
+    assert (descent.reason_to_stop(1e-4, 2000), descent.iterations) == ("stalled", 0)
+
+
+def test_a_model_with_over_half_a_million_categories_fits_and_scores(spark):
+    ids = "string(id) AS race", "string(id % 250000) AS type", "string(id % 5) AS rarity"
+    rows = spark.range(260_000).selectExpr("id AS row_id", *ids, "int(id % 5 = 0) AS price_tier")
+    (classifier,) = fit_classifiers(rows, [Setting("logistic", max_iter=3)])
+    assert classifier.coefficients(spark).count() == 510_006
+    assert classifier.transform(rows).where("prediction = price_tier").count() == 260_000
+
+
 def test_a_saved_model_scores_like_the_original(spark, rows, tmp_path):
     fitted = fit_classifiers(rows, [Setting("logistic", 0.1), Setting("logistic")])
     original = replace(fitted[1], threshold=0.9)
@@ -114,10 +131,11 @@ def test_a_search_over_a_single_row(rows):
 
 
 @pytest.mark.parametrize("query", [models.fit_logistic_weights, models.fit_svm_weights])
-def test_listed_coefficients_are_within_a_percent_of_the_minimum(spark, tiny_data_dir, query):
+def test_listed_coefficients_are_within_a_percent_of_the_minimum(spark, tiny_data_dir, tmp_path, query):
     cells = run_sql(features_sql.ASSEMBLE_FEATURES, tiny_data_dir).to_pandas()
     labels = run_sql(labels_sql.BALANCED_WEIGHTS, tiny_data_dir).to_pandas().set_index("row_id")
-    coefficients = query(spark, tiny_data_dir).toPandas().set_index(["feature_index", "feature_name"]).coefficient
+    listed = query(spark, tiny_data_dir, str(tmp_path))
+    coefficients = listed.toPandas().set_index(["feature_index", "feature_name"]).coefficient
     x = cells.pivot(index="row_id", columns=["feature_index", "feature_name"], values="value").fillna(0)
     x[-1, "intercept"] = 1.0
     assert set(x.columns) == set(coefficients.index)
@@ -131,6 +149,44 @@ def test_listed_coefficients_are_within_a_percent_of_the_minimum(spark, tiny_dat
         loss, pull = np.maximum(0, 1 - margins) ** 2, 2 * np.maximum(0, 1 - margins)
     objective, gradient = w @ w / 2 + weights @ loss, w - x.T @ (weights * signs * pull)
     assert objective <= 1.01 * (objective - gradient @ gradient / 2)
+    model = "logistic" if query is models.fit_logistic_weights else "svm"
+    report = SavedModels.latest(spark, str(tmp_path)).classifier(model).report
+    assert (report.stop, report.objective) == ("converged", pytest.approx(objective, rel=1e-10))
+
+
+@pytest.mark.parametrize(
+    "query, model, axes",
+    [
+        (models.tune_logistic, "logistic", {"c": [0.1, 0.3, 1, 3, 10]}),
+        (models.tune_svm, "svm", {"c": [0.1, 0.3, 1, 3, 10], "max_iter": [5000, 10000, 20000], "tol": [1e-3, 1e-4]}),
+    ],
+)
+def test_tuning_scores_the_whole_grid_and_saves_its_first_best_setting(spark, data_dir, tmp_path, query, model, axes):
+    scores, grid = query(spark, data_dir, str(tmp_path)).toPandas(), list(product(*axes.values()))
+    scores["setting"] = list(scores[list(axes)].itertuples(index=False, name=None))
+    assert sorted(zip(scores.setting, scores.fold)) == sorted(product(grid, range(3)))
+    folds = run_sql(labels_sql.STRATIFIED_FOLDS, data_dir).to_pandas().groupby("fold").price_tier
+    assert (scores.n_rows == scores.fold.map(folds.size())).all()
+    assert (scores.n_positive == scores.fold.map(folds.sum())).all()
+    assert scores.f1.tolist() == pytest.approx((2 * scores.tp / (scores.tp + scores.fp + scores.n_positive)).tolist())
+    assert scores.mean_f1.tolist() == pytest.approx(scores.groupby("setting").f1.transform("mean").tolist())
+
+    means = dict(zip(scores.setting, scores.mean_f1))
+    best = max(grid, key=means.get)
+    assert scores.setting[scores.chosen].tolist() == [best] * 3 and means[best] >= 0.55
+    saved = SavedModels.latest(spark, str(tmp_path)).classifier(model).setting
+    assert tuple(getattr(saved, name) for name in axes) == best
+
+
+def test_streamed_scores_rank_the_priced_rows_well(spark, data_dir):
+    tiers = run_sql(labels_sql.BALANCED_WEIGHTS, data_dir).to_pandas()
+    scores = streams.stream_score_printings(spark, data_dir).toPandas().merge(tiers)
+    assert area_under_roc(scores.price_tier.to_numpy(), scores.probability.to_numpy()) >= 0.85
+
+
+def test_the_job_from_requests_to_models_ranks_held_out_names_well(spark, data_dir):
+    test = models.scan_reconcile_train(spark, data_dir).where("split = 'test'").toPandas()
+    assert area_under_roc(test.price_tier.to_numpy(), test.probability.to_numpy()) >= 0.75
 
 
 def test_the_decision_threshold_is_the_best_on_the_training_side(spark, data_dir):
