@@ -5,28 +5,34 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators.catalog import Catalog
-from pricelens.operators.prices import slug_rules
+from pricelens.operators.catalog import Catalog, CatalogChanges
+from pricelens.operators.prices import clean_listings, slug_rules
 from pricelens.operators.scans import TOP_CARDS
-from pricelens.plans import scanning
+from pricelens.plans import live, scanning
+from pricelens.plans import reconcile as reconciling
+from pricelens.plans.catalog_changes import CatalogStore
 from pricelens.plans.end_to_end import scan_reconcile_train
-from pricelens.plans.reconcile import Reconciliation, reconcile_folder
+from pricelens.plans.history import PriceHistory
 from pricelens.plans.training import SavedModels, TrainingSettings, train_price_tier
 from pricelens.session import build_session
 from pricelens.settings import SIMILARITY_CUTOFF, TOP_FRACTION, PricingSettings
 from pricelens.sources.csv_tables import export_csv
-from pricelens.sources.folders import watch_folder
-from pricelens.sources.paging import live_feed
+from pricelens.sources.folders import copy_overlooked, watch_folder
+from pricelens.sources.lookups import CardSource, SetListSource, live_cards, live_set_lists, saved_set_lists
+from pricelens.sources.paging import PageArchive, PageSource, Patience, live_feed
 from pricelens.sources.price_files import NoUsableFilesError
 from pricelens.sources.snapshots import SnapshotFolder
+from pricelens.sources.tables import SCHEMAS, small_table
 from pricelens.sources.user_tables import read_catalog, read_user_table
 from pricelens.sources.versions import VersionedFolder
 from pricelens.streaming.listings import PriceFileStream
 
+FUNCTION = "MODULE:FUNCTION"
+
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_user_table(spark, args.rules, "slug_rules") if args.rules else slug_rules(spark, {})
@@ -36,18 +42,47 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
     return read_catalog(spark, args.cards, args.sets, args.links)
 
 
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.requests:
+        return read_user_table(spark, args.requests, "scan_requests")
+    return small_table(spark, SCHEMAS["scan_requests"], [(number, *named) for number, named in enumerate(args.set, 1)])
+
+
+def _set_source(spark: SparkSession, args: argparse.Namespace) -> SetListSource:
+    if args.set_lists:
+        return saved_set_lists(read_user_table(spark, args.set_lists, "set_listings"))
+    return live_set_lists(pkgutil.resolve_name(args.fetch_sets), args.connections)
+
+
+def _page_source(args: argparse.Namespace) -> PageSource:
+    return live_feed(pkgutil.resolve_name(args.fetch), args.connections)
+
+
+def _card_source(args: argparse.Namespace) -> CardSource:
+    return live_cards(pkgutil.resolve_name(args.fetch_sorted), args.connections)
+
+
+def _live_scan(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    sources = _set_source(spark, args), _page_source(args)
+    return _requests(spark, args), *sources, args.output, args.run, Patience(args.asks, args.wait)
+
+
 def _requests_and_feed(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, scanning.Feed]:
-    requests = read_user_table(spark, args.requests, "scan_requests")
-    set_lists = read_user_table(spark, args.set_lists, "set_listings")
-    if args.pages:
-        return requests, scanning.Feed(set_lists, read_user_table(spark, args.pages, "card_pages"))
-    source = live_feed(pkgutil.resolve_name(args.fetch), args.connections)
-    return requests, scanning.fetch_requested(requests, set_lists, source, f"{args.output}/pages", args.run)
+    if args.fetch:
+        requests, *others = _live_scan(spark, args)
+        return requests, live.fetch_requested(requests, *others).feed
+    requests, pages = _requests(spark, args), read_user_table(spark, args.pages, "card_pages")
+    if args.retried:
+        pages = live.with_retries(pages, PageArchive(spark, f"{args.retried}/pages"))
+    if args.set_lists:
+        return requests, scanning.Feed(read_user_table(spark, args.set_lists, "set_listings"), pages)
+    set_lists = live.fetch_set_lists(requests, _set_source(spark, args), args.output, args.run)
+    return requests, scanning.Feed(set_lists, pages)
 
 
 def _priced_catalog(spark: SparkSession, path: str) -> DataFrame:
-    if VersionedFolder(spark, path).versions():
-        return Reconciliation.latest(spark, path).table("priced_catalog")
+    if VersionedFolder(spark, path).newest():
+        return reconciling.Reconciliation.latest(spark, path).table("priced_catalog")
     return read_user_table(spark, path, "training_rows")
 
 
@@ -68,16 +103,64 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"path": scanning.snapshot_sets(requests, feed, args.output).folder.current()}
 
 
+def scan(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Scan the requested sets from a live feed, write their snapshots, and tell how each request ended."""
+    return {"path": export_csv(live.scan_requests(*_live_scan(spark, args)), f"{args.output}/outcomes")}
+
+
+def retry(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Take up the saved scans that failed on a passing error."""
+    pages = read_user_table(spark, args.pages, "card_pages")
+    status = live.retry_failed_scans(pages, _page_source(args), args.output, Patience(args.asks, args.wait)).status
+    return {"path": args.output, **dict(status.where("n_asks > 0").groupBy("outcome").count().collect())}
+
+
 def top_cards(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Answer each request with its set's most valuable cards."""
-    answers = scanning.report_top_cards(*_requests_and_feed(spark, args), args.output, args.limit)
-    return {"path": export_csv(answers.orderBy("request_id", "card_rank"), f"{args.output}/answers")}
+    if args.fetch_sorted:
+        sources = _set_source(spark, args), _card_source(args)
+        answers = live.top_cards_of_requests(_requests(spark, args), *sources, args.output, args.limit, args.run)
+    else:
+        answers = scanning.report_top_cards(*_requests_and_feed(spark, args), args.output, args.limit)
+    return {"path": export_csv(answers.orderBy("request_id", "card_rank"), f"{args.output}/top_cards_by_request")}
+
+
+def survey(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Find the most valuable cards of each game and of each of its sets."""
+    games, sources = small_table(spark, "game string", zip(args.game)), (_set_source(spark, args), _card_source(args))
+    cards = live.survey_games(games, *sources, args.output, args.limit, args.run)
+    return {"path": export_csv(cards.orderBy("game", "set_slug", "card_rank"), f"{args.output}/survey")}
+
+
+def history(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Rebuild each printing's price and tier at every month's end."""
+    store, listings = PriceHistory(spark, args.output), read_user_table(spark, args.listings, "price_listings")
+    store.backfill(listings, _rules(spark, args), _catalog(spark, args), _pricing_settings(args), args.month)
+    return dict(sorted(store.table.index.read().select("as_of", store.table.path_of_part()).collect()))
+
+
+def store_catalog(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Price a catalog from a table of listings, into a store that can follow later changes."""
+    clean = clean_listings(read_user_table(spark, args.listings, "price_listings"), _rules(spark, args))
+    settings = _pricing_settings(args)
+    CatalogStore.create(reconciling.price_catalog(clean, _catalog(spark, args), settings), settings, args.output)
+    return {"path": args.output}
+
+
+def change_catalog(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Take changed cards, sets and links into a stored catalog, and list the links that they affect."""
+    paths = {"card_changes": args.card_changes, "set_changes": args.set_changes, "link_changes": args.link_changes}
+    logs = (
+        read_user_table(spark, path, log) if path else small_table(spark, SCHEMAS[log]) for log, path in paths.items()
+    )
+    links = CatalogStore(spark, args.store).apply(CatalogChanges(*logs))
+    return {"path": export_csv(links.where("action != 'kept'"), args.output)}
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Price and label a catalog from a folder of price dumps."""
-    inputs = args.prices, _rules(spark, args), _catalog(spark, args)
-    result = reconcile_folder(*inputs, args.output, _pricing_settings(args), file_format=args.format)
+    """Price and label a catalog from a folder of price dumps, the scanner's snapshots, or both."""
+    inputs = reconciling.price_files_in(spark, args.prices, args.snapshots), _rules(spark, args), _catalog(spark, args)
+    result = reconciling.reconcile(*inputs, args.output, _pricing_settings(args), file_format=args.format)
     return {"path": result.path, **result.summary()._asdict()}
 
 
@@ -105,7 +188,10 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Take each new price dump in a folder into a table of clean prices."""
     job = PriceFileStream(_rules(spark, args), args.output)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {}
-    job.start(watch_folder(spark, args.prices), **trigger).awaitTermination()
+    folders = args.prices, f"{args.output}/stand_ins"
+    running = job.start(watch_folder(spark, *folders), **trigger)
+    while running.awaitTermination(args.every) is False:
+        copy_overlooked(spark, *folders)
     return {"path": job.table.folder.path, "batches": job.table.folder.last_number()}
 
 
@@ -119,19 +205,48 @@ def query(spark: SparkSession, args: argparse.Namespace) -> dict:
 def superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
     """List the versions in an output folder that have been replaced and may be removed."""
     versions = [version.path for version in VersionedFolder(spark, args.output).superseded()]
-    return {"paths": versions + SnapshotFolder(spark, args.output).superseded_paths()}
+    snapshots = SnapshotFolder(spark, args.output).superseded_paths().orderBy("path")
+    return {"paths": versions + [path for (path,) in snapshots.toLocalIterator()]}
+
 
+def _request_options(parser: argparse.ArgumentParser) -> None:
+    requests = parser.add_mutually_exclusive_group(required=True)
+    requests.add_argument("--requests", help="table of request_id, game, set_name")
+    requests.add_argument("--set", nargs=2, action="append", metavar=("GAME", "NAME"), help="one set; may be repeated")
 
-def _scan_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--requests", required=True, help="table of request_id, game, set_name")
-    parser.add_argument("--set-lists", required=True, help="table of the feed's set-list answers")
-    pages = parser.add_mutually_exclusive_group(required=True)
-    pages.add_argument("--pages", help="table of saved card pages")
-    pages.add_argument("--fetch", metavar="MODULE:FUNCTION", help="function of slug, offset and limit that gets a page")
-    parser.add_argument("--connections", type=int, default=8, help="sets fetched at a time")
+
+def _set_list_options(parser: argparse.ArgumentParser) -> None:
+    lists = parser.add_mutually_exclusive_group(required=True)
+    lists.add_argument("--set-lists", help="table of the feed's set-list answers")
+    lists.add_argument("--fetch-sets", metavar=FUNCTION, help="function of a game that gets its list of sets")
     parser.add_argument("--run", type=int, default=1, help="repeat a number to resume, raise it to start afresh")
 
 
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--connections", type=int, default=8, help="requests under way at a time")
+    parser.add_argument("--asks", type=int, default=Patience().asks, help="retries of a page after passing errors")
+    parser.add_argument("--wait", type=float, default=Patience().wait, help="seconds between those retries")
+
+
+def _card_options(*names: str) -> Callable[[argparse.ArgumentParser], None]:
+    """Options of which exactly one says where the cards come from."""
+    options = {
+        "--pages": {"help": "table of saved card pages"},
+        "--fetch": {"metavar": FUNCTION, "help": "function of slug, offset and limit that gets a page"},
+        "--fetch-sorted": {"metavar": FUNCTION, "help": "function of slug, order and limit that gets the top cards"},
+    }
+
+    def add_options(parser: argparse.ArgumentParser) -> None:
+        group = parser.add_mutually_exclusive_group(required=True)
+        for name in names:
+            group.add_argument(name, **options[name])
+        if "--pages" in names:
+            parser.add_argument("--retried", help="the output folder of retry, whose pages replace the saved ones")
+        _feed_options(parser)
+
+    return add_options
+
+
 def _rules_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rules", help="table of set_slug, set_name, denied")
 
@@ -154,8 +269,8 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--grouped-folds", action="store_true", help="keep a card's reprints in one fold")
 
 
-def _prices_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--prices", required=True, help="folder of *_data.csv files")
+def _listings_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--listings", required=True, help="table of price listings with their scanned_at")
 
 
 def _input_option(parser: argparse.ArgumentParser) -> None:
@@ -176,17 +291,35 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(child)
         return child
 
-    add(snapshot, _scan_options).add_argument("--top", type=int, help="keep only this many most valuable cards")
-    add(top_cards, _scan_options).add_argument("--limit", type=int, default=TOP_CARDS, help="cards per request")
-    reconciler = add(reconcile, _prices_option, _rules_option, _catalog_options, _tier_option)
+    of_sets, of_pages = (_request_options, _set_list_options), _card_options("--pages", "--fetch")
+    of_pricing = _rules_option, _catalog_options, _tier_option
+    add(snapshot, *of_sets, of_pages).add_argument("--top", type=int, help="keep only this many most valuable cards")
+    add(scan, *of_sets, _card_options("--fetch"))
+    add(retry, _card_options("--fetch")).add_argument("--pages", required=True, help="table of saved card pages")
+    ranker = add(top_cards, *of_sets, _card_options("--pages", "--fetch", "--fetch-sorted"))
+    ranker.add_argument("--limit", type=int, default=TOP_CARDS, help="cards per request")
+    surveyor = add(survey, _set_list_options, _card_options("--fetch-sorted"))
+    surveyor.add_argument("--game", action="append", required=True, help="may be repeated")
+    surveyor.add_argument("--limit", type=int, default=TOP_CARDS, help="cards per set and per game")
+    historian = add(history, _listings_option, *of_pricing)
+    historian.add_argument("--month", action="append", help="only this month, as in 2025-03; may be repeated")
+    add(store_catalog, _listings_option, *of_pricing)
+    changer = add(change_catalog)
+    changer.add_argument("--store", required=True, help="the output folder of store-catalog")
+    for log in ("card", "set", "link"):
+        changer.add_argument(f"--{log}-changes", help=f"table of change_id, {log}_id, removed and the new row")
+    reconciler = add(reconcile, *of_pricing)
+    reconciler.add_argument("--prices", help="folder of *_data.csv files")
+    reconciler.add_argument("--snapshots", help="the output folder of snapshot or scan")
     reconciler.add_argument("--legacy", action="store_true", help="match by the legacy rules")
     reconciler.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the output tables")
     add(train, _input_option, _tier_option, _training_options)
     scorer = add(score, _input_option)
     scorer.add_argument("--models", required=True, help="the output folder of train")
     scorer.add_argument("--model", choices=["logistic", "svm"], default="logistic")
-    add(run, _scan_options, _rules_option, _catalog_options, _tier_option, _training_options)
-    watcher = add(watch, _prices_option, _rules_option)
+    add(run, *of_sets, of_pages, *of_pricing, _training_options)
+    watcher = add(watch, _rules_option)
+    watcher.add_argument("--prices", required=True, help="folder of *_data.csv files")
     watcher.add_argument("--every", type=int, metavar="SECONDS", help="keep watching instead of stopping when done")
     querier = add(query)
     querier.add_argument("name", help="module and function in pricelens.queries, as in pricing.price_catalog")

@@ -10,8 +10,6 @@ from pricelens.plans.reconcile import Reconciliation, reconcile
 from pricelens.plans.scanning import Feed, snapshot_sets
 from pricelens.plans.training import SavedModels, TrainingSettings, train_price_tier
 from pricelens.settings import PricingSettings
-from pricelens.sources.folders import read_trees
-from pricelens.sources.price_files import NoUsableFilesError
 from pricelens.sources.snapshots import SnapshotFolder
 from pricelens.sources.versions import VersionedFolder
 
@@ -46,10 +44,7 @@ def scan_reconcile_train(
     if is_due(snapshots):
         snapshot_sets(requests, feed, output, run)
     if is_due(reconciled):
-        paths = SnapshotFolder(spark, snapshots).current_paths()
-        if not paths:
-            raise NoUsableFilesError("No requested set has a complete scan.")
-        reconcile(read_trees(spark, paths), rules, catalog, reconciled, pricing, number=run)
+        reconcile(SnapshotFolder(spark, snapshots).files(), rules, catalog, reconciled, pricing, number=run)
     priced_catalog = Reconciliation.latest(spark, reconciled).table("priced_catalog")
     if is_due(models):
         train_price_tier(priced_catalog, models, training, "link_id", run)

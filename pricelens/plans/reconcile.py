@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -13,18 +13,20 @@ from pyspark.sql.types import StructType
 from pricelens.operators import prices
 from pricelens.operators.catalog import Catalog
 from pricelens.operators.columns import select_available
-from pricelens.operators.matching import condense, price_printings, price_printings_legacy
+from pricelens.operators.matching import PAYLOAD, condense, price_printings, price_printings_legacy
 from pricelens.operators.tiers import priced, tier_at, tier_cut
 from pricelens.settings import PricingSettings
 from pricelens.sources.csv_tables import csv_writer, read_csv
 from pricelens.sources.documents import read_document, write_document
 from pricelens.sources.folders import read_folder
-from pricelens.sources.price_files import Aliases, PriceFiles
+from pricelens.sources.price_files import Aliases, NoUsableFilesError, PriceFiles
+from pricelens.sources.snapshots import SnapshotFolder
 from pricelens.sources.versions import VersionedFolder
 from pricelens.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+PRICED_COLUMNS = ("link_id", "card_id", "name", "set_name", *PAYLOAD, "match_stage", "match_level", "price_tier")
 # The slim table for modelling, in column order.
 LABELLED_COLUMNS = (
     "link_id", "name", "set_name", "description", "frame_type", "attribute", "race", "archetype", "atk", "def", "level",
@@ -63,7 +65,11 @@ class PricedCatalog(NamedTuple):
 
 def price_catalog(clean: DataFrame, catalog: Catalog, settings: PricingSettings = PricingSettings()) -> PricedCatalog:
     """Match clean listings to the catalog and label the top tier. The listings are read exactly once."""
-    spellings = condense(clean)
+    return price_condensed(condense(clean), catalog, settings)
+
+
+def price_condensed(spellings: DataFrame, catalog: Catalog, settings: PricingSettings) -> PricedCatalog:
+    """``price_catalog`` for listings that are already condensed."""
     match = price_printings_legacy if settings.legacy else price_printings
     printings = materialize(match(spellings, catalog.names_only(), settings))
     cut = tier_cut(printings, settings.top_fraction)
@@ -146,9 +152,11 @@ def reconcile(
 
     with VersionedFolder(spark, output).publish(number) as path:
         run, write = Reconciliation(spark, path), partial(_write_table, path, file_format)
-        # The dumps are parsed once, on their way to this table, and matching goes on from there.
-        n_clean = write("clean_prices", prices.keep_clean(ruled).select(*prices.CLEAN_COLUMNS))
-        result = price_catalog(run.table("clean_prices"), catalog, settings)
+        # The dumps are parsed once. The clean prices are written out while matching goes on from the same copy.
+        clean = materialize(prices.keep_clean(ruled).select(*prices.CLEAN_COLUMNS))
+        n_clean, result = concurrently(
+            spark, partial(write, "clean_prices", clean), partial(price_catalog, clean, catalog, settings)
+        )
         n_best, n_catalog, *_ = concurrently(
             spark,
             partial(write, "best_prices", result.best_prices(settings.legacy).orderBy(*prices.dearest_first())),
@@ -163,13 +171,14 @@ def reconcile(
     return run
 
 
-def reconcile_folder(
-    price_folder: str,
-    rules: DataFrame,
-    catalog: Catalog,
-    output: str,
-    settings: PricingSettings = PricingSettings(),
-    **options,
-) -> Reconciliation:
-    """``reconcile`` for the ``*_data.csv`` files that lie directly in a folder."""
-    return reconcile(read_folder(rules.sparkSession, price_folder), rules, catalog, output, settings, **options)
+def price_files_in(spark: SparkSession, dumps: str | None = None, scanner_output: str | None = None) -> DataFrame:
+    """The files to ``reconcile``: a folder's ``*_data.csv``, the current snapshots of a scanner's output, or both."""
+    folders = [read_folder(spark, dumps)] if dumps else []
+    if scanner_output:
+        given, within = (SnapshotFolder(spark, path) for path in (scanner_output, f"{scanner_output}/snapshots"))
+        if not (given.index.has(1) or within.index.has(1)):
+            raise NoUsableFilesError(f"No snapshots have been published in {scanner_output}.")
+        folders.append((given if given.index.has(1) else within).files())
+    if not folders:
+        raise NoUsableFilesError("Name a folder of price dumps, a scanner's output folder, or both.")
+    return reduce(DataFrame.unionByName, folders)

@@ -11,24 +11,34 @@ from pricelens.operators.catalog import Catalog
 from pricelens.operators.joins import broadcast_if_small, is_small, lookup
 from pricelens.operators.tiers import tier_at, tier_cut
 from pricelens.settings import PricingSettings
+from pricelens.sources.documents import read_document, write_document
+from pricelens.sources.parts import PartedTable, folder_name
 from pricelens.sources.stored import KeyedTable
 from pricelens.sources.tables import SCHEMAS
+from pricelens.sources.versions import VersionedFolder
 from pricelens.workspace import materialize
 
+MIN_BUCKETS, LINKS_PER_BUCKET = 8, 250_000
+
 
 class CurrentPrices:
-    """The listings of every slug's latest scan, a scan being the rows that share a slug and a time."""
+    """The listings of every slug's latest scan, a scan being the rows that share a slug and a time.
+
+    Each set has a folder of its own. A load reads only the index of scan times, and writes only the renewed sets.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, SCHEMAS["price_listings"], ["set_slug"])
+        slug = folder_name(F.coalesce("set_slug", F.lit("")))
+        self.table = PartedTable(spark, folder, SCHEMAS["price_listings"], "slug", slug, "scanned_at timestamp")
 
     def load(self, listings: DataFrame) -> None:
         """Replace the sets for which ``listings`` has a newer scan. Empty text is stored as null."""
-        arriving = listings.groupBy("set_slug").agg(F.max("scanned_at").alias("scanned_at"))
-        stored = self.table.read().groupBy("set_slug").agg(F.max("scanned_at").alias("stored_at"))
-        newer = arriving.join(stored, "set_slug", "left").where("stored_at IS NULL OR scanned_at > stored_at")
-        rows = lookup(listings, broadcast_if_small(materialize(newer)), ["set_slug", "scanned_at"], "left_semi")
-        self.table.upsert(rows.replace("", None).sortWithinPartitions("set_slug"))
+        latest = listings.where("set_slug IS NOT NULL").groupBy("set_slug").agg(F.max("scanned_at").alias("scanned_at"))
+        stored = self.table.index.read().selectExpr("slug", "scanned_at AS stored_at")
+        compared = latest.select("*", self.table.part_of).join(stored, "slug", "left")
+        newer = materialize(compared.where("stored_at IS NULL OR scanned_at > stored_at"))
+        rows = lookup(listings, broadcast_if_small(newer), ["set_slug", "scanned_at"], "left_semi")
+        self.table.replace(rows.replace("", None), newer)
 
 
 class BestPrices:
@@ -71,7 +81,9 @@ class SlugRules:
 class StoredCatalog:
     """A priced catalog that keeps each link's whole winning match, for new listings to compete with.
 
-    The links are those of the catalog at the first update.
+    The links are those of the catalog at the first update. They lie in ``buckets`` by name key, so that an update
+    reads only the buckets of its names and rewrites only those in which a match changes. The number of buckets is
+    fixed when the store is made, by default from the size of the catalog.
     """
 
     SCHEMA = (
@@ -79,35 +91,49 @@ class StoredCatalog:
         f"match {matching.MATCH_TYPE}, price_tier int"
     )
 
-    def __init__(self, catalog: Catalog, folder: str, settings: PricingSettings = PricingSettings()):
+    def __init__(self, catalog: Catalog, folder: str, settings: PricingSettings = PricingSettings(), buckets: int = 0):
+        spark = catalog.links.sparkSession
         self.catalog = catalog
         self.settings = settings
-        self.table = KeyedTable(catalog.links.sparkSession, folder, self.SCHEMA, ["link_id"])
+        layout = VersionedFolder(spark, f"{folder}/_layout")
+        if not layout.newest():
+            with layout.publish() as path:
+                chosen = buckets or max(MIN_BUCKETS, catalog.links.count() // LINKS_PER_BUCKET)
+                write_document(spark, f"{path}/layout.json", {"buckets": chosen})
+        buckets = read_document(spark, f"{layout.current()}/layout.json")["buckets"]
+        bucket = F.expr(f"string(pmod(hash(name_key), {buckets}))")
+        self.table = PartedTable(spark, folder, self.SCHEMA, "bucket", bucket)
 
     def read(self) -> DataFrame:
         """Every link with its price, match and, as of the last ``refresh``, its tier."""
         return matching.describe_matches(self.table.read())
 
-    def _compete(self, clean: DataFrame) -> DataFrame:
-        """Every link with its ``old_match``, its ``old_tier`` and the ``match`` that now wins."""
-        if self.table.has(1):
-            links = self.table.read().withColumnsRenamed({"match": "old_match", "price_tier": "old_tier"})
+    def _compete(self, spellings: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
+        """The links, or those of some ``buckets``, with ``old_match``, ``old_tier`` and the ``match`` that now wins."""
+        if self.table.index.has(1):
+            links = self.table.read(buckets).withColumnsRenamed({"match": "old_match", "price_tier": "old_tier"})
         else:
             blank = f"CAST(NULL AS {matching.MATCH_TYPE}) AS old_match", "int(NULL) AS old_tier"
             links = prices.with_keys(self.catalog.names_only().printings()).selectExpr("*", *blank)
-        matched = matching.find_matches(matching.condense(clean), links, self.catalog.sets, self.settings)
-        return matched.withColumn("match", F.least("old_match", "match"))
+        matched = matching.find_matches(spellings, links, self.catalog.sets, self.settings)
+        return materialize(matched.withColumn("match", F.least("old_match", "match")))
 
     def _store(self, links: DataFrame, changed: str, number: int | None = None) -> None:
-        self.table.upsert(links.where(changed) if self.table.has(1) else links, number)
+        if self.table.index.has(1):
+            buckets = broadcast_if_small(materialize(links.where(changed).select(self.table.part_of).distinct()))
+            links = lookup(links.select("*", self.table.part_of), buckets, ["bucket"], "left_semi")
+        self.table.replace(links, number=number)
 
     def update_prices(self, clean: DataFrame, number: int | None = None) -> None:
         """Take in clean listings without ranking the catalog. A link whose match changes has no tier."""
-        self._store(self._compete(clean).selectExpr("*", "int(NULL) AS price_tier"), "NOT match <=> old_match", number)
+        spellings = matching.condense(clean)
+        links = self._compete(spellings, spellings.select(self.table.part_of).distinct())
+        tier = F.expr("if(match <=> old_match, old_tier, NULL)")
+        self._store(links.withColumn("price_tier", tier), "NOT match <=> old_match", number)
 
     def refresh(self, clean: DataFrame) -> DataFrame:
         """Take in clean listings and set the tiers anew. Returns the links whose price, stage or tier changed."""
-        links = materialize(self._compete(clean).selectExpr("*", "-match.offer.minus_price AS price_market"))
+        links = self._compete(matching.condense(clean)).selectExpr("*", "-match.offer.minus_price AS price_market")
         links = links.withColumn("price_tier", tier_at(tier_cut(links, self.settings.top_fraction).threshold))
         self._store(links, "NOT (match <=> old_match AND price_tier <=> old_tier)")
         return links.selectExpr(

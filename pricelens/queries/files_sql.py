@@ -2,6 +2,7 @@
 
 from pricelens.learning.spec import NUMBER_COLUMNS
 from pricelens.queries.pricing_sql import BEST_FIRST, BEST_PRICE_PER_CARD_SET, CASCADE, CLEANING, stripped, without_nan
+from pricelens.queries.scanning_sql import SNAPSHOT_SETS
 from pricelens.sources.price_files import NULL_TOKENS
 
 DUMPS = rf"""
@@ -52,6 +53,14 @@ FROM cards c"""
 
 RECONCILE_PRICE_FILES = f"WITH RECURSIVE {DUMPS}, {CASCADE} SELECT * FROM priced_catalog"
 
+RECONCILE_SCANNER_OUTPUT = f"""WITH RECURSIVE listings AS (
+    SELECT * FROM (
+        SELECT * EXCLUDE (file_name) FROM ({COMBINE_PRICE_FILES})
+        UNION ALL SELECT if(COLUMNS(*) IN {NULL_TOKENS}, NULL, COLUMNS(*))
+        FROM (SELECT * REPLACE (price::VARCHAR AS price) FROM ({SNAPSHOT_SETS})))),
+{CASCADE}
+SELECT * FROM priced_catalog"""
+
 RECONCILE_SUMMARY = f"""WITH RECURSIVE {DUMPS}, {CASCADE}
 SELECT (SELECT count(*) FROM dumps) AS n_files, (SELECT count(*) FROM verdicts WHERE NOT accepted) AS n_skipped,
        (SELECT count(*) FROM listings) AS n_read, (SELECT count(*) FROM clean) AS n_clean,

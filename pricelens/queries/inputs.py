@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators.catalog import Catalog
+from pricelens.operators.catalog import Catalog, CatalogChanges
 from pricelens.operators.prices import clean_listings
 from pricelens.operators.tiers import labelled
 from pricelens.plans.reconcile import PricedCatalog, price_catalog
@@ -35,6 +35,11 @@ def catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(*(read_table(spark, data_dir, name) for name in ("cards", "card_sets", "card_set_links")))
 
 
+def catalog_changes(spark: SparkSession, data_dir: str) -> CatalogChanges:
+    """The logs of later changes to the cards, sets and links."""
+    return CatalogChanges(*(read_table(spark, data_dir, f"{name}_changes") for name in ("card", "set", "link")))
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of listings, cleaned."""
     return clean_listings(read_table(spark, data_dir, "price_listings"), rules(spark, data_dir))

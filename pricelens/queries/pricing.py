@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import audits, matching, prices, tiers
 from pricelens.plans import reconcile
+from pricelens.plans.catalog_changes import CatalogStore
+from pricelens.plans.history import PriceHistory
 from pricelens.plans.upkeep import CurrentPrices, SlugRules, StoredCatalog
 from pricelens.queries import inputs
 from pricelens.sources.csv_tables import export_csv, read_csv
@@ -15,9 +17,6 @@ from pricelens.sources.tables import read_table
 from pricelens.sources.versions import export_parquet
 from pricelens.workspace import materialize, new_folder
 
-PRICED_COLUMNS = (
-    "link_id", "card_id", "name", "set_name", *matching.PAYLOAD, "match_stage", "match_level", "price_tier",
-)
 # The incremental queries take the archive as two loads: the scans before this instant, and the rest.
 CUTOVER = datetime(2025, 6, 1, tzinfo=timezone.utc)
 
@@ -61,9 +60,12 @@ def fuzzy_match_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Price every printing by exact, fuzzy-set or name-only match, label the top fifth, and write the catalog."""
-    full = inputs.priced_catalog(spark, data_dir).full()
-    return export_parquet(full, output or new_folder(spark, "priced-catalog")).select(*PRICED_COLUMNS)
+    """Price every printing by exact, fuzzy-set or name-only match, and label the top fifth.
+
+    The catalog is written with a report of the priced rows, the positives and the threshold.
+    """
+    priced, folder = inputs.priced_catalog(spark, data_dir), output or new_folder(spark, "priced-catalog")
+    return export_parquet(priced.full(), folder, priced.cut.asDict()).select(*reconcile.PRICED_COLUMNS)
 
 
 def price_catalog_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +122,21 @@ def refresh_priced_catalog(
     return store.refresh(clean.where(F.col("scanned_at") >= cutover))
 
 
+def refresh_catalog_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the priced catalog, take in later changes to cards, sets and links, and show what became of each link."""
+    folder = output or new_folder(spark, "catalog-store")
+    store = CatalogStore.create(inputs.priced_catalog(spark, data_dir), inputs.SETTINGS, folder)
+    return store.apply(inputs.catalog_changes(spark, data_dir))
+
+
+def backfill_price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild and store every printing's price and tier at each month's end, which rescans otherwise overwrite."""
+    history = PriceHistory(spark, output or new_folder(spark, "price-history"))
+    listings = read_table(spark, data_dir, "price_listings")
+    history.backfill(listings, inputs.rules(spark, data_dir), inputs.catalog(spark, data_dir), inputs.SETTINGS)
+    return history.table.read()
+
+
 def upsert_slug_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the slug rules and add the guessed sets to them, marked as guesses."""
     store = SlugRules(spark, output or new_folder(spark, "slug-rules"))

@@ -218,3 +218,22 @@ cuts AS (
 SELECT policy, count(price_market) AS n_priced, threshold, count(*) FILTER (price_market >= threshold) AS n_positive,
        count(*) FILTER ((price_market >= threshold)::INT != price_tier) AS n_relabelled
 FROM kept JOIN cuts USING (policy) GROUP BY policy, threshold"""
+
+
+def changed(table: str, log: str, key_column: str) -> str:
+    """SQL for a catalog table after the last logged change of each of its rows."""
+    return f"""
+    SELECT * FROM main.{table} WHERE id NOT IN (SELECT {key_column} FROM {log})
+    UNION ALL SELECT * EXCLUDE (change_id, removed) FROM {log}
+    QUALIFY change_id = max(change_id) OVER (PARTITION BY {key_column}) AND NOT removed"""
+
+
+REFRESH_CATALOG_LINKS = f"""
+SELECT link_id, n.* EXCLUDE (link_id),
+       CASE WHEN o.link_id IS NULL THEN 'inserted' WHEN n.link_id IS NULL THEN 'removed'
+            WHEN o IS DISTINCT FROM n THEN 'updated' ELSE 'kept' END AS action
+FROM ({PRICE_CATALOG}) o FULL JOIN (
+    WITH cards AS ({changed("cards", "card_changes", "card_id")}),
+         card_sets AS ({changed("card_sets", "set_changes", "set_id")}),
+         card_set_links AS ({changed("card_set_links", "link_changes", "link_id")})
+    FROM ({PRICE_CATALOG})) n USING (link_id)"""

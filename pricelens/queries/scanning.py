@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import scans
-from pricelens.plans import scanning
+from pricelens.plans import live, scanning
 from pricelens.queries import inputs
 from pricelens.sources import feed
 from pricelens.sources.csv_tables import export_csv
-from pricelens.sources.paging import PageArchive, saved_feed
+from pricelens.sources.paging import PageArchive, Patience, saved_feed
 from pricelens.sources.tables import read_table
 from pricelens.sources.versions import export_parquet
 from pricelens.workspace import materialize, new_folder, spread
@@ -64,6 +64,13 @@ def fetch_set_pages(spark: SparkSession, data_dir: str, output: str | None = Non
     return PageArchive(spark, output or new_folder(spark, "pages")).fetch(pages, saved_feed(pages))
 
 
+def retry_failed_scans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take up the scans that failed on a passing error, with the logged answers to retries as the feed."""
+    pages, source = read_table(spark, data_dir, "card_pages"), saved_feed(read_table(spark, data_dir, "page_retries"))
+    folder = output or new_folder(spark, "retries")
+    return live.retry_failed_scans(pages, source, folder, Patience(asks=3, wait=0)).status
+
+
 def flatten_card_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every variant of every scanned card, and quarantine the pages that aren't good."""
     parsed = feed.parse_once(feed.distinct_pages(read_table(spark, data_dir, "card_pages")))

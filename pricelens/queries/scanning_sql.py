@@ -21,6 +21,12 @@ checked AS (
                     AND coalesce(json_type(doc, '$.data'), 'NULL') IN ('NULL', 'ARRAY')
                     AND len(page_cards) = len(list_filter(page_cards, lambda card:
                         json_type(card, '$.name') = 'VARCHAR' AND json_type(card, '$.variants') = 'ARRAY'))
+                    AND list_has_all(['OBJECT', 'NULL'], json_type(doc, '$.data[*].variants[*]'))
+                    AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'],
+                                     json_type(doc, '$.data[*].variants[*].price'))
+                    AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.data[*].rarity')
+                                     || json_type(doc, '$.data[*].variants[*].printing')
+                                     || json_type(doc, '$.data[*].variants[*].condition'))
                    THEN len(page_cards) END AS n_cards
     FROM parsed),
 nested_cards AS (
@@ -117,3 +123,28 @@ SELECT set_slug, name,
        o.price AS old_price, n.price AS new_price
 FROM (FROM name_prices WHERE recency = 2) o FULL JOIN (FROM name_prices WHERE recency = 1) n USING (set_slug, name)
 WHERE o.recency IS NULL OR n.recency IS NULL OR o.price IS DISTINCT FROM n.price"""
+
+PASSING_ERROR = "(status IN (408, 429) OR status BETWEEN 500 AND 599)"
+
+RETRY_FAILED_SCANS = f"""WITH
+failed AS (
+    SELECT DISTINCT scan_id, set_slug, stop_offset AS failed_at
+    FROM ({SCAN_STATUS}) JOIN card_pages USING (scan_id, set_slug) WHERE page_offset = stop_offset AND {PASSING_ERROR}),
+allowance AS (
+    SELECT scan_id, set_slug, page_offset, count(*) FILTER (attempt = 1 AND {PASSING_ERROR}) > 0 AS twice,
+           1 + twice::INT + (twice AND count(*) FILTER (attempt = 2 AND {PASSING_ERROR}) > 0)::INT AS asks
+    FROM page_retries JOIN failed USING (scan_id, set_slug) WHERE page_offset >= failed_at
+    GROUP BY scan_id, set_slug, page_offset),
+final_pages AS (
+    SELECT * EXCLUDE (attempt)
+    FROM (SELECT p.*, 0 AS attempt FROM card_pages p LEFT JOIN failed USING (scan_id, set_slug)
+          WHERE failed_at IS NULL OR page_offset <= failed_at
+          UNION ALL BY NAME
+          SELECT r.* FROM page_retries r JOIN allowance USING (scan_id, set_slug, page_offset)
+          WHERE attempt BETWEEN 1 AND asks)
+    QUALIFY attempt = max(attempt) OVER (PARTITION BY scan_id, set_slug, page_offset))
+SELECT s.*, coalesce((stop_offset - failed_at) // 10 + 1 + (
+           SELECT coalesce(sum(asks - 1), 0) FROM allowance a
+           WHERE (a.scan_id, a.set_slug) = (s.scan_id, s.set_slug) AND page_offset <= stop_offset
+             AND page_offset % 10 = 0), 0)::BIGINT AS n_asks
+FROM ({SCAN_STATUS.replace("card_pages", "final_pages")}) s LEFT JOIN failed USING (scan_id, set_slug)"""

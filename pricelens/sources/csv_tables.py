@@ -1,6 +1,6 @@
 """CSV tables whose text survives writing and reading: quotes, line breaks and outer white space."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -23,31 +23,38 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return nan_to_null(rows).write.format("csv").options(**DIALECT)
 
 
+def _reader(spark: SparkSession, multi_line: bool, line_end: str | None) -> DataFrameReader:
+    reader = spark.read.options(**DIALECT, multiLine=multi_line, recursiveFileLookup=True, enforceSchema=False)
+    # Left unset, this character is NUL, which the reader then drops from quoted values.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
+    return reader.option("lineSep", line_end) if line_end else reader
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType | str | None = None,
     multi_line: bool = True,
     keep_empty_text: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header, by ``schema`` or else with inferred types.
 
     A declared schema must name the header's columns in order. NaN loads as null, and so does empty
     text unless ``keep_empty_text`` is set. Turn ``multi_line`` off when no value holds a line break:
-    Spark can then split a large file among tasks.
+    Spark can then split a large file among tasks. Name any ``line_end`` other than LF: one that
+    Spark has to detect is turned into LF inside quoted values too.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, recursiveFileLookup=True, enforceSchema=False)
-    # Left unset, this character is NUL, which the reader then drops from quoted values.
-    reader = reader.option("charToEscapeQuoteEscaping", '"')
+    reader = _reader(spark, multi_line, line_end)
     if keep_empty_text:
         reader = reader.option("nullValue", UNUSED_NULL_TOKEN)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
     return nan_to_null(reader.csv(path))
 
 
-def read_header(spark: SparkSession, path: str) -> StructType:
+def read_header(spark: SparkSession, path: str | list[str], line_end: str | None = None) -> StructType:
     """The columns that a CSV file's header names, all as text."""
-    return spark.read.options(**DIALECT, multiLine=True, recursiveFileLookup=True).csv(path).schema
+    return _reader(spark, True, line_end).csv(path).schema
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:

@@ -1,40 +1,82 @@
 """Paging through many sets at once, from any page source, with the raw answers kept for restarts."""
 
 import json
+import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import broadcast_if_small, lookup
-from pricelens.operators.scans import PAGE_SIZE, SCAN_KEY, page_slots, scan_stops, walked_slots
-from pricelens.sources.feed import FIRST_ERROR_STATUS, PAGE_KEY, distinct_pages, parse_card_pages
+from pricelens.operators.ordering import top_per_group
+from pricelens.operators.scans import PAGE_SIZE, SCAN_KEY, page_slots, scan_status, scan_stops, walked_slots
+from pricelens.sources.feed import FIRST_ERROR_STATUS, PAGE_KEY, parse_card_pages
 from pricelens.sources.stored import AppendTable
 from pricelens.sources.tables import SCHEMAS
 from pricelens.workspace import materialize, spread
 
-# Takes cursors (scan_id, set_slug, page_offset) and returns card pages: for each cursor, a row for every
-# offset asked from there on, going no further than the first without cards. An offset that got no
-# answer has null fetched_at, status and body.
-PageSource = Callable[[DataFrame], DataFrame]
-# Takes a slug, an offset and a page size, and returns an HTTP status with a body, or None for no answer.
-Fetch = Callable[[str, int, int], tuple[int, str | None] | None]
 
-# The status recorded when the caller's fetch function raises.
-FETCH_FAILED_STATUS = 599
+class Patience(NamedTuple):
+    """How often one offset may be asked for, and the seconds to wait after a passing error."""
+
+    asks: int = 3
+    wait: float = 1.0
+
 
+# Takes cursors (scan_id, set_slug, page_offset, attempt) and returns answers. For each cursor it asks for that offset,
+# counting from that attempt, and then for the following ones, counting from 1. It asks again only after a passing error
+# and within the patience, and goes no further than the first offset without cards. Every ask gives a row, with null
+# fetched_at, status and body if it got no answer.
+PageSource = Callable[[DataFrame, Patience], DataFrame]
+# An HTTP status with a body, or None for no answer.
+Reply = tuple[int, str | None] | None
+# Takes a slug, an offset and a page size.
+Fetch = Callable[[str, int, int], Reply]
+
+ANSWER_KEY = [*PAGE_KEY, "attempt"]
+# Statuses that say "not now" rather than "no": a timeout, too many requests, and the server's own errors.
+PASSING_ERRORS = (408, 429, *range(500, 600))
+# The status recorded when the caller's fetch function raises. It is a passing error.
+FETCH_FAILED_STATUS = 599
 
-def saved_feed(pages: DataFrame, page_size: int = PAGE_SIZE) -> PageSource:
-    """A page source that replays a table of saved answers."""
 
-    def answer(cursors: DataFrame) -> DataFrame:
-        starts = broadcast_if_small(cursors.withColumnRenamed("page_offset", "_start"))
-        ahead = lookup(spread(pages), starts, SCAN_KEY, "inner").where("page_offset >= _start").drop("_start")
-        asked = walked_slots(page_slots(parse_card_pages(ahead), page_size, cursors))
+def ask(fetch: Callable[..., Reply], *arguments) -> Reply:
+    """Call a fetch function so that its failure stays with the one request."""
+    try:
+        return fetch(*arguments)
+    except Exception as error:
+        return FETCH_FAILED_STATUS, type(error).__name__
+
+
+def saved_feed(answers: DataFrame, page_size: int = PAGE_SIZE) -> PageSource:
+    """A page source that replays saved answers. Without an ``attempt`` column, each answers the first ask."""
+    if "attempt" not in answers.columns:
+        answers = answers.withColumn("attempt", F.lit(1))
+
+    def answer(cursors: DataFrame, patience: Patience) -> DataFrame:
+        starts = broadcast_if_small(cursors.selectExpr(*SCAN_KEY, "struct(page_offset, attempt) AS _start"))
+        ahead = lookup(spread(answers), starts, SCAN_KEY, "inner").where("struct(page_offset, attempt) >= _start")
+        first = F.expr("if(page_offset = _start.page_offset, _start.attempt, 1)")
+        most = F.lit(patience.asks)
+        offsets = (
+            parse_card_pages(ahead.where(F.col("attempt").between(1, patience.asks)))
+            .groupBy(*PAGE_KEY, first.alias("first"))
+            .agg(
+                F.collect_set(F.when(F.col("status").isin(*PASSING_ERRORS), F.col("attempt"))).alias("passing"),
+                F.collect_set(F.struct("attempt", "fetched_at", "n_cards")).alias("replies"),
+            )
+            .withColumn("last", F.least(F.array_min(F.array_except(F.sequence("first", most), "passing")), most))
+            .withColumn("reply", F.expr("array_max(filter(replies, reply -> reply.attempt <= last))"))
+        )
+        offsets = materialize(offsets.select(*PAGE_KEY, "last", "reply.fetched_at", "reply.n_cards"))
+        reached = walked_slots(page_slots(offsets, page_size, cursors)).select(*PAGE_KEY)
+        reached = lookup(reached, starts, SCAN_KEY).join(offsets, PAGE_KEY, "left")
+        asked = reached.select(*PAGE_KEY, F.explode(F.sequence(first, F.coalesce("last", first))).alias("attempt"))
         # Bodies compress so well that their size on disk would invite a broadcast.
-        return asked.select(*PAGE_KEY).join(distinct_pages(pages).hint("merge"), PAGE_KEY, "left")
+        return asked.join(answers.dropDuplicates(ANSWER_KEY).hint("merge"), ANSWER_KEY, "left")
 
     return answer
 
@@ -56,41 +98,51 @@ def live_feed(fetch: Fetch, connections: int = 8, pages_per_wave: int = 100, pag
     yields after ``pages_per_wave``, so its progress is stored and a lost task repeats little.
     """
 
-    def page_through(scan_id: int, slug: str, start: int) -> Iterator[tuple]:
+    def page_through(patience: Patience, scan_id: int, slug: str, start: int, first_attempt: int) -> Iterator[tuple]:
         for offset in range(start, start + pages_per_wave * page_size, page_size):
-            try:
-                reply = fetch(slug, offset, page_size)
-            except Exception as error:
-                reply = FETCH_FAILED_STATUS, type(error).__name__
-            if reply is None:
-                yield scan_id, slug, offset, None, None, None
-                return
-            yield scan_id, slug, offset, datetime.now(timezone.utc), *reply
+            for attempt in range(first_attempt if offset == start else 1, patience.asks + 1):
+                if (reply := ask(fetch, slug, offset, page_size)) is None:
+                    yield scan_id, slug, offset, attempt, None, None, None
+                    return
+                yield scan_id, slug, offset, attempt, datetime.now(timezone.utc), *reply
+                if reply[0] not in PASSING_ERRORS or attempt == patience.asks:
+                    break
+                time.sleep(patience.wait)
             if not _has_cards(*reply):
                 return
 
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for cursor in batch.itertuples(index=False):
-                yield pd.DataFrame(page_through(*cursor))
+    def answer(cursors: DataFrame, patience: Patience) -> DataFrame:
+        def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for cursor in batch.itertuples(index=False):
+                    yield pd.DataFrame(page_through(patience, *cursor))
 
-    def answer(cursors: DataFrame) -> DataFrame:
-        shared_out = cursors.select(*PAGE_KEY).repartition(connections, *SCAN_KEY)
-        return shared_out.mapInPandas(fetch_partition, SCHEMAS["card_pages"])
+        shared_out = cursors.select(*ANSWER_KEY).repartition(connections, *SCAN_KEY)
+        return shared_out.mapInPandas(fetch_partition, SCHEMAS["page_retries"])
 
     return answer
 
 
 class PageArchive:
-    """The raw answers of the feed, stored as they are fetched."""
+    """The raw answers of the feed, stored as they are fetched. A scan's own ask is attempt 0, and retries follow."""
 
     def __init__(self, spark: SparkSession, folder: str, page_size: int = PAGE_SIZE):
-        self.table = AppendTable(spark, folder, f"{SCHEMAS['card_pages']}, n_cards int")
+        self.table = AppendTable(spark, folder, f"{SCHEMAS['page_retries']}, n_cards int")
         self.page_size = page_size
 
     def pages(self) -> DataFrame:
-        """Every stored answer, in the layout of the card pages table."""
-        return self.table.read().where("fetched_at IS NOT NULL").drop("n_cards")
+        """The last answer at every offset, in the layout of the card pages table."""
+        return _last_answers(self.table.read()).where("fetched_at IS NOT NULL").drop("attempt", "n_cards")
+
+    def status(self, scans: DataFrame) -> DataFrame:
+        """The ``scan_status`` of those ``scans`` that are stored, with the number of their retries as ``n_asks``."""
+        stored = self._of(scans)
+        asks = stored.groupBy(*SCAN_KEY).agg(F.expr("count_if(attempt > 0) AS n_asks"))
+        return scan_status(_last_answers(stored), self.page_size).join(asks, SCAN_KEY)
+
+    def adopt(self, pages: DataFrame) -> None:
+        """Store the pages of scans that were made elsewhere, unless those scans are here already."""
+        self._store(lookup(pages, self.table.read().select(*SCAN_KEY), SCAN_KEY, "left_anti"), are_retries=False)
 
     def fetch(self, scans: DataFrame, source: PageSource, first_offset: int = 0) -> DataFrame:
         """Page through ``scans`` until each meets an empty, bad or unanswered page.
@@ -100,23 +152,47 @@ class PageArchive:
         """
         if first_offset < 0 or first_offset % self.page_size:
             raise ValueError(f"Pages start at multiples of {self.page_size}, not at {first_offset}.")
-        starts = materialize(scans.select(*SCAN_KEY, F.lit(first_offset).alias("page_offset")).distinct())
-        cursors = self._open_cursors(starts) if self.table.has(1) else starts
-        while not cursors.isEmpty():
-            self.table.append(parse_card_pages(source(cursors)))
-            cursors = (
-                self.table.read_last()
-                .groupBy(*SCAN_KEY)
-                .agg(F.expr("bool_and(coalesce(n_cards, 0) > 0) AS goes_on"), F.max("page_offset").alias("last"))
-                .where("goes_on")
-                .selectExpr(*SCAN_KEY, f"last + {self.page_size} AS page_offset")
-            )
+        cursors = starts = materialize(scans.select(*SCAN_KEY, F.lit(first_offset).alias("page_offset")).distinct())
+        if self.table.has(1):
+            unfinished = scan_stops(self._slots(starts)).where("outcome = 'unfinished'")
+            cursors = unfinished.selectExpr(*SCAN_KEY, "stop_offset AS page_offset")
+        self._page_on(cursors.withColumn("attempt", F.lit(1)), source, Patience(asks=1), are_retries=False)
         return walked_slots(self._slots(starts)).select(*PAGE_KEY, "result", "n_cards")
 
+    def retry(self, scans: DataFrame, source: PageSource, patience: Patience = Patience()) -> None:
+        """Ask again where one of ``scans`` failed on a passing error, and go on from there.
+
+        Stored retries count against the patience, so calling again only resumes, unless the patience is greater.
+        """
+        stored = self._of(scans).drop("body")
+        stops = scan_stops(page_slots(_last_answers(stored), self.page_size)).where("outcome != 'complete'")
+        retried = stored.groupBy(*SCAN_KEY).agg(F.expr("max(attempt) > 0 AS retried"))
+        last_asks = stored.groupBy(*PAGE_KEY).agg(F.max(F.struct("attempt", "status")).alias("last"))
+        at_stop = stops.withColumnRenamed("stop_offset", "page_offset").join(retried, SCAN_KEY)
+        at_stop = at_stop.join(last_asks, PAGE_KEY, "left")
+        asks_again = F.col("last.status").isin(*PASSING_ERRORS) & (F.col("last.attempt") < patience.asks)
+        waiting = at_stop.where(asks_again | F.expr(f"retried AND last IS NULL AND {patience.asks} > 0"))
+        cursors = waiting.selectExpr(*PAGE_KEY, "coalesce(last.attempt, 0) + 1 AS attempt")
+        self._page_on(materialize(cursors), source, patience, are_retries=True)
+
+    def _page_on(self, cursors: DataFrame, source: PageSource, patience: Patience, are_retries: bool) -> None:
+        while not cursors.isEmpty():
+            self._store(source(cursors, patience), are_retries)
+            last_ask = F.max(F.struct("page_offset", "attempt", "n_cards")).alias("last")
+            going_on = self.table.read_last().groupBy(*SCAN_KEY).agg(last_ask).where("last.n_cards > 0")
+            next_offset = f"last.page_offset + {self.page_size} AS page_offset"
+            cursors = going_on.selectExpr(*SCAN_KEY, next_offset, "1 AS attempt")
+
+    def _store(self, answers: DataFrame, are_retries: bool) -> None:
+        self.table.append(parse_card_pages(answers if are_retries else answers.withColumn("attempt", F.lit(0))))
+
+    def _of(self, scans: DataFrame) -> DataFrame:
+        return lookup(self.table.read(), scans.select(*SCAN_KEY), SCAN_KEY, "left_semi")
+
     def _slots(self, starts: DataFrame) -> DataFrame:
-        stored = lookup(self.table.read(), starts.select(*SCAN_KEY), SCAN_KEY, "left_semi")
-        return page_slots(stored, self.page_size, starts)
+        return page_slots(_last_answers(self._of(starts)), self.page_size, starts)
+
 
-    def _open_cursors(self, starts: DataFrame) -> DataFrame:
-        unfinished = scan_stops(self._slots(starts)).where("outcome = 'unfinished'")
-        return unfinished.selectExpr(*SCAN_KEY, "stop_offset AS page_offset")
+def _last_answers(asks: DataFrame) -> DataFrame:
+    """One row for each offset: its last answer, or an unanswered ask if it has none."""
+    return top_per_group(asks, PAGE_KEY, [F.isnull("fetched_at"), F.desc("attempt")], 1, "_place").drop("_place")

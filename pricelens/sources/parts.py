@@ -1,0 +1,104 @@
+"""Folders with one subfolder per set, month or bucket, in which a write replaces only the parts that it names."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pricelens.operators.joins import broadcast_if_small, lookup
+from pricelens.sources.stored import KeyedTable
+from pricelens.sources.tables import small_table
+from pricelens.sources.versions import VersionedFolder
+
+# Up to this many parts are read by their own paths, which lists no replaced file.
+MAX_PARTS_BY_PATH = 10_000
+
+
+def folder_name(text: Column) -> Column:
+    """The text itself if every file system can hold it, otherwise a digest of it."""
+    return F.when(text.rlike(r"\A[a-z0-9-]{1,200}\z"), text).otherwise(F.concat(F.lit("sha_"), F.sha2(text, 256)))
+
+
+def _home(file_path: Column) -> Column:
+    """The ``<version>/<column>=<part>`` that a file lies in."""
+    return F.substring_index(F.substring_index(file_path, "/", -3), "/", 2)
+
+
+class PartedFolder:
+    """Files laid out as ``<version>/<column>=<part>/``.
+
+    The table ``index`` names each part's current ``version``, beside any ``details`` (DDL) that writers keep with it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str, *details: str):
+        self.spark = spark
+        self.column = column
+        self.folder = VersionedFolder(spark, path)
+        schema = ", ".join([f"{column} string", "version string", *details])
+        self.index = KeyedTable(spark, f"{self.folder.path}/_index", schema, [column])
+
+    @contextmanager
+    def replacing(self, parts: DataFrame, number: int | None = None) -> Iterator[str]:
+        """Yield a new path for the files of ``parts``. They all become current if the block ends without an error."""
+        with self.folder.publish(number, full=False) as path:
+            yield path
+            self.index.upsert(parts.withColumn("version", F.lit(path.rpartition("/")[2])))
+
+    def path_of_part(self) -> Column:
+        """The folder of a row of the index."""
+        return F.format_string("%s/%s/%s=%s", F.lit(self.folder.path), "version", F.lit(self.column), self.column)
+
+    def superseded_paths(self) -> DataFrame:
+        """The ``path`` of every part that a newer one has replaced, for a retention job to remove."""
+        versions = [version.path for version in self.folder.versions()] if self.index.has(1) else []
+        if not versions:
+            return small_table(self.spark, "path string")
+        files = self.spark.read.load(versions, "binaryFile", recursiveFileLookup=True)
+        written = files.select(F.concat(F.lit(f"{self.folder.path}/"), _home(F.col("path"))).alias("path"))
+        return written.subtract(self.index.read().select(self.path_of_part()))
+
+    def scan(self, load: Callable[[list[str]], DataFrame], parts: DataFrame | None = None) -> DataFrame | None:
+        """What ``load`` reads from the current files of all parts, or of the given ones; None if there are none."""
+        index = self.index.read().select(self.column, "version")
+        if parts is not None:
+            index = index.join(parts, self.column, "left_semi")
+        elif self.index.folder.last_number() == 1:
+            return None if (only := index.first()) is None else load([f"{self.folder.path}/{only.version}"])
+        paths = [path for (path,) in index.select(self.path_of_part()).limit(MAX_PARTS_BY_PATH + 1).collect()]
+        if len(paths) <= MAX_PARTS_BY_PATH:
+            return load(paths) if paths else None
+        rows = load([f"{self.folder.path}/{version}" for (version,) in index.select("version").distinct().collect()])
+        home = _home(rows.metadataColumn("_metadata")["file_path"])
+        current = broadcast_if_small(index.select(F.substring_index(self.path_of_part(), "/", -2).alias("_home")))
+        return lookup(rows.withColumn("_home", home), current, ["_home"], "left_semi").drop("_home")
+
+
+class PartedTable(PartedFolder):
+    """A Parquet table in such a folder. ``part_of`` gives a row's part, as text that can name a folder."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str, part_of: Column, *details: str):
+        super().__init__(spark, path, column, *details)
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
+        self.part_of = part_of.alias(column)
+
+    def has(self, number: int | None) -> bool:
+        """Whether the write with this number has been applied."""
+        return number is not None and number <= self.folder.last_number()
+
+    def replace(self, rows: DataFrame, parts: DataFrame | None = None, number: int | None = None) -> None:
+        """Store ``rows`` in place of the parts that they lie in. ``parts`` lists those, with their details."""
+        if self.has(number):
+            return
+        with self.replacing(rows.select(self.part_of).distinct() if parts is None else parts, number) as path:
+            # Rebalancing gives a small part one file, and shares a huge one among tasks.
+            placed = rows.select(*self.columns, self.part_of).hint("rebalance", self.column)
+            placed.write.partitionBy(self.column).parquet(path)
+
+    def read(self, parts: DataFrame | None = None) -> DataFrame:
+        """The current rows of all parts or of the given ones. The result keeps showing them after later writes."""
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = self.scan(lambda paths: reader.parquet(*paths), parts)
+        return small_table(self.spark, self.schema) if rows is None else rows

@@ -47,7 +47,7 @@ class AppendTable(_StoredTable):
 
     def read_last(self) -> DataFrame:
         """The rows of the newest append."""
-        return self._scan(self.folder.versions()[-1:], self.schema)
+        return self._scan([newest] if (newest := self.folder.newest()) else [], self.schema)
 
 
 class KeyedTable(_StoredTable):

@@ -17,6 +17,9 @@ SCHEMAS = {
     "scan_requests": "request_id bigint, game string, set_name string",
     "set_listings": "listing_id bigint, game string, status int, body string",
     "card_pages": "scan_id bigint, set_slug string, page_offset int, fetched_at timestamp, status int, body string",
+    "page_retries": (
+        "scan_id bigint, set_slug string, page_offset int, attempt int, fetched_at timestamp, status int, body string"
+    ),
     "price_files": "file_name string, modified_at timestamp, content string",
     "price_listings": (
         "set_slug string, name string, variant string, condition string, rarity string, price string, "
@@ -26,6 +29,9 @@ SCHEMAS = {
     "cards": f"id bigint, {CARD_COLUMNS}",
     "card_sets": "id bigint, set_name string",
     "card_set_links": "id bigint, card_id bigint, set_id bigint",
+    "card_changes": f"change_id bigint, card_id bigint, removed boolean, {CARD_COLUMNS}",
+    "set_changes": "change_id bigint, set_id bigint, removed boolean, set_name string",
+    "link_changes": "change_id bigint, link_id bigint, removed boolean, card_id bigint, set_id bigint",
     "training_rows": (
         f"row_id bigint, card_id bigint, {CARD_COLUMNS}, set_name string, price_market double, rarity string, "
         "variant string, condition string, match_level string"

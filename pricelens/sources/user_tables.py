@@ -6,37 +6,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from pricelens.functions import csv_text
 from pricelens.operators.catalog import Catalog
 from pricelens.sources.csv_tables import nan_to_null, read_csv, read_header
-from pricelens.sources.folders import listed_paths, read_in_pieces
-from pricelens.sources.price_files import LARGE_FILE_BYTES
+from pricelens.sources.folders import literal_path, path_of_file
 from pricelens.sources.tables import SCHEMAS
+from pricelens.workspace import as_parquet
 
 # Other names under which card databases export two of the card columns.
 COLUMN_ALIASES = {"desc": "description", "frameType": "frame_type"}
 
 
-def _read_large_csv(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
-    """Spark's reader gives a whole file to one task if values may hold line breaks, as rules texts do."""
-    pieces = read_in_pieces(spark, paths, depth=max(path.count("/") for path in paths))
-    records = pieces.select(F.posexplode(csv_text.records("content"))).where("pos > 0 AND col != ''")
-    values = (csv_text.unquote(F.get("cells", place)).alias(name) for place, name in enumerate(columns))
-    text = records.select(csv_text.cells("col").alias("cells")).select(*values)
-    return text.selectExpr(*(f"nullif(`{name}`, '') AS `{name}`" for name in columns))
-
-
-def read_csv_by_name(
-    spark: SparkSession, path: str, known_columns: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """Read CSV files of any size that share a header. Columns in the DDL ``known_columns`` are typed, others text."""
-    header = read_header(spark, path)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    parts = []
-    if small := listed_paths(files.where(F.col("length") <= large_file_bytes)):
-        parts.append(read_csv(spark, small, header))
-    if large := listed_paths(files.where(F.col("length") > large_file_bytes)):
-        parts.append(_read_large_csv(spark, large, header.names))
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, str | list[str]]:
+    """The files under a path, grouped by what ends their header. Only where they differ are they listed."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    ending = F.regexp_extract(F.concat("value", F.lit("\n")), r'\A(?:"[^"]*+"|[^\r\n])*+(\r?\n|\r)', 1)
+    numbered = lines.select(path_of_file().alias("file"), F.monotonically_increasing_id().alias("place"), "value")
+    files = numbered.groupBy("file").agg(F.min_by("value", "place").alias("value")).select("file", ending.alias("end"))
+    endings = [end for (end,) in files.select("end").distinct().collect()] or ["\n"]
+    if len(endings) == 1:
+        return {endings[0]: path}
+    return {end: [literal_path(row.file) for row in files.where(F.col("end") == end).collect()] for end in endings}
+
+
+def read_csv_by_name(spark: SparkSession, path: str, known_columns: str) -> DataFrame:
+    """Read CSV files that share a header. Columns in the DDL ``known_columns`` are typed, and others are text.
+
+    Every file's header is checked, and one with other columns or another order fails the read.
+    """
+    groups = _files_by_line_end(spark, path)
+    header = read_header(spark, groups[min(groups)], min(groups))
+    text = reduce(DataFrame.union, (read_csv(spark, files, header, line_end=end) for end, files in groups.items()))
     types = {field.name: field.dataType for field in StructType.fromDDL(known_columns)}
 
     def typed(name: str) -> Column:
@@ -44,13 +43,16 @@ def read_csv_by_name(
         return F.regexp_replace(name, r"(?<=\d)\.0*$", "").try_cast(types[name])
 
     casts = {name: typed(name) for name in header.names if types.get(name, StringType()) != StringType()}
-    return nan_to_null(reduce(DataFrame.union, parts).withColumns(casts))
+    return nan_to_null(text.withColumns(casts))
 
 
 def read_user_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A file or folder: Parquet if it is named so, or else CSV, typed like the standard ``table``."""
+    """A file or folder: Parquet if it is named so, or else CSV, typed like the standard ``table``.
+
+    A CSV file whose values may hold line breaks is one task, so it is parsed once and kept as Parquet.
+    """
     is_parquet = path.rstrip("/").endswith(".parquet")
-    rows = spark.read.parquet(path) if is_parquet else read_csv_by_name(spark, path, SCHEMAS[table])
+    rows = spark.read.parquet(path) if is_parquet else as_parquet(read_csv_by_name(spark, path, SCHEMAS[table]))
     return rows.withColumnsRenamed({old: new for old, new in COLUMN_ALIASES.items() if new not in rows.columns})
 
 

@@ -14,9 +14,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.sources.documents import list_names, locate
+from pricelens.sources.documents import list_names, locate, write_document
 
 VERSION_NAME = re.compile(r"(v(\d+)-(full|delta)-[0-9a-f]+)")
+# Markers are shelved by their number, so that finding the newest doesn't list all that were ever written.
+VERSIONS_PER_SHELF = 1000
 
 
 class Version(NamedTuple):
@@ -35,16 +37,33 @@ class VersionedFolder:
         self.path = str(path).rstrip("/")
         self._markers = f"{self.path}/_published"
 
+    def _shelf(self, shelf: int) -> str:
+        return f"{self._markers}/{shelf}" if shelf else self._markers
+
+    def _newest_first(self) -> Iterator[Version]:
+        first_shelf = list_names(self.spark, self._markers)
+        for shelf in sorted({0, *map(int, filter(str.isdigit, first_shelf))}, reverse=True):
+            matches = map(VERSION_NAME.fullmatch, list_names(self.spark, self._shelf(shelf)) if shelf else first_shelf)
+            found = (match.groups() for match in matches if match)
+            versions = (Version(int(number), kind == "full", f"{self.path}/{name}") for name, number, kind in found)
+            yield from sorted(versions, reverse=True)
+
     def versions(self) -> list[Version]:
         """Every published version, oldest first."""
-        matches = map(VERSION_NAME.fullmatch, list_names(self.spark, self._markers))
-        found = (match.groups() for match in matches if match)
-        return sorted(Version(int(number), kind == "full", f"{self.path}/{name}") for name, number, kind in found)
+        return list(self._newest_first())[::-1]
+
+    def newest(self) -> Version | None:
+        """The last published version, if there is one."""
+        return next(self._newest_first(), None)
 
     def live(self) -> list[Version]:
         """The versions that make up the current output: the last full one and all after it."""
-        versions = self.versions()
-        return versions[max((i for i, version in enumerate(versions) if version.full), default=0) :]
+        live = []
+        for version in self._newest_first():
+            live.append(version)
+            if version.full:
+                break
+        return live[::-1]
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader needs, for a retention job to remove."""
@@ -53,14 +72,13 @@ class VersionedFolder:
 
     def last_number(self) -> int:
         """The number of the newest version, or 0 before the first."""
-        return max((version.number for version in self.versions()), default=0)
+        return newest.number if (newest := self.newest()) else 0
 
     def current(self) -> str:
         """The path of the newest version."""
-        versions = self.versions()
-        if not versions:
+        if not (newest := self.newest()):
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return versions[-1].path
+        return newest.path
 
     @contextmanager
     def publish(self, number: int | None = None, full: bool = True) -> Iterator[str]:
@@ -68,12 +86,17 @@ class VersionedFolder:
         number = self.last_number() + 1 if number is None else number
         name = f"v{number:08d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        files, marker = locate(self.spark, f"{self._markers}/{name}")
+        files, marker = locate(self.spark, f"{self._shelf(number // VERSIONS_PER_SHELF)}/{name}")
         files.create(marker, False).close()
 
 
-def export_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Publish ``rows`` as Parquet in place of the folder's earlier export, and return them as stored."""
+def export_parquet(rows: DataFrame, folder: str, report: dict | None = None) -> DataFrame:
+    """Publish ``rows`` as Parquet in place of the folder's earlier export, and return them as stored.
+
+    A ``report`` is written beside them as ``_report.json``.
+    """
     with VersionedFolder(rows.sparkSession, folder).publish() as path:
         rows.write.parquet(path)
+        if report is not None:
+            write_document(rows.sparkSession, f"{path}/_report.json", report)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -47,6 +47,24 @@ def _pages(draw):
             yield from [row] * draw.choices([0, 1, 3], [1, 20, 3])[0]
 
 
+def _retries(draw, pages):
+    """Scans that fail on a passing error, and answers to further asks for them and for all other scans."""
+    failed = [(scan_id, draw.choice(SLUGS), 0, at(0), draw.choice([408, 429, 599]), None) for scan_id in range(50, 80)]
+    bodies = [body({"name": "a", "variants": []})] * 6 + [body(), body() + "]", body({"name": "a", "variants": [1]})]
+    answers = [
+        (scan_id, slug, offset, attempt, at(9 + attempt), draw.choice([200] * 5 + [503, 429, 404]), draw.choice(bodies))
+        for scan_id, slug in sorted({page[:2] for page in pages + failed})
+        for offset in (0, 5, 10, 20, 30)
+        for attempt in range(5)
+        if draw.random() < 0.9
+    ]
+    return failed + [(*page[:2], 10, at(1), 200, body()) for page in failed], answers + answers[::7]
+
+
+def _changes(draw, ids, new_row):
+    return [(-i, draw.choice(ids), draw.random() < 0.3, *new_row()) for i in range(len(ids) // 2)]
+
+
 def _dump(draw):
     header = ["set", " Name ", "PRICE", "price", "variant", "condition", "rarity", "Note, if any", ""]
     header = draw.sample(header, draw.randint(7, len(header)))
@@ -76,7 +94,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return draw.choices(DETAILS, k=3)
 
     levels, probabilities = [None, "name+set", "name+set", "name-only"], [None, math.nan, 0.0, 0.25, 0.5, 0.5, 1.0]
-    return {
+    tables = {
         "scan_requests": [(i, pick([None, "g", "g", "G"]), pick([*SET_NAMES, "old vault"])) for i in range(40)],
         "set_listings": [(-i, pick("gG"), pick([200, 200, 200, 500]), set_list()) for i in range(20)],
         "card_pages": list(_pages(draw)),
@@ -105,6 +123,14 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             (101, "unscored", 1, 0, None),
         ],
     }
+    card_ids, (failed, retries) = range(2**62, 2**62 + 56), _retries(draw, tables["card_pages"])
+    return tables | {
+        "card_pages": tables["card_pages"] + failed,
+        "page_retries": retries,
+        "card_changes": _changes(draw, card_ids, card_columns),
+        "set_changes": _changes(draw, range(12), lambda: [pick([*SET_NAMES, "Open Vault"])]),
+        "link_changes": _changes(draw, range(150, 230), lambda: (pick([None, *card_ids]), pick([None, *range(12)]))),
+    }
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -4,7 +4,7 @@ import pytest
 
 from pricelens import cli
 from pricelens.sources.csv_tables import read_csv
-from tests.builders import bag, body, card, scan
+from tests.builders import at, bag, body, card, scan
 
 
 def fetch_page(slug, offset, limit):
@@ -12,10 +12,26 @@ def fetch_page(slug, offset, limit):
     return 200, body(*(card(f"Card {i}", i, 0.5) for i in range(12)[offset : offset + limit]))
 
 
+def fetch_sets(game):
+    return 200, body({"id": "old-vault", "name": "Old Vault"})
+
+
+def fetch_sorted(slug, order, limit):
+    return 200, body(*(card(f"Card {i}", i, 0.5) for i in range(11, 11 - limit, -1)))
+
+
+@pytest.fixture
+def catalog_inputs(tmp_path):
+    tables = {"cards": "id,name\n1,Card 3", "sets": "id,set_name\n1,Old Vault", "links": "id,card_id,set_id\n1,1,1"}
+    for name, text in tables.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    return [f"--{name}={tmp_path}/{name}.csv" for name in tables]
+
+
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    def run_command(*arguments):
-        cli.main([*arguments, f"--output={tmp_path}/out"])
+    def run_command(*arguments, output="out"):
+        cli.main([*arguments, f"--output={tmp_path}/{output}"])
         return json.loads(capsys.readouterr().out)
 
     return run_command
@@ -29,11 +45,42 @@ def scan_inputs(table, tmp_path):
     return f"--requests={tmp_path}/requests.csv", f"--set-lists={tmp_path}/lists.parquet"
 
 
-def test_top_cards_from_a_live_feed(spark, run, scan_inputs):
-    answers = read_csv(spark, run("top-cards", *scan_inputs, f"--fetch={__name__}:fetch_page", "--limit=2")["path"])
+@pytest.mark.parametrize("source", [f"--fetch={__name__}:fetch_page", f"--fetch-sorted={__name__}:fetch_sorted"])
+def test_top_cards_from_a_live_feed(spark, run, scan_inputs, source):
+    answers = read_csv(spark, run("top-cards", *scan_inputs, source, "--limit=2")["path"])
     assert set(bag(answers, "card_rank", "name", "price")) == {(1, "Card 11", 11), (2, "Card 10", 10)}
 
 
+def test_a_set_is_scanned_by_name_and_its_snapshot_reconciled(tmp_path, run, catalog_inputs):
+    run("scan", "--set", "g", "old vault", f"--fetch-sets={__name__}:fetch_sets", f"--fetch={__name__}:fetch_page")
+    (tmp_path / "_more_data.csv").write_text("set,name,price\nother,Card 3,9\n")
+    summary = run("reconcile", f"--snapshots={tmp_path}/out", f"--prices={tmp_path}", *catalog_inputs, output="priced")
+    assert (summary["n_files"], summary["n_read"], summary["threshold"]) == (2, 13, 0.5)
+
+
+def test_surveying_a_game(spark, run):
+    sources = f"--fetch-sets={__name__}:fetch_sets", f"--fetch-sorted={__name__}:fetch_sorted"
+    cards = read_csv(spark, run("survey", "--game=g", *sources, "--limit=1")["path"])
+    assert bag(cards, "name", "game_rank") == {("Card 11", 1): 1}
+
+
+def test_retrying_saved_scans(tmp_path, run):
+    (tmp_path / "pages.csv").write_text("scan_id,set_slug,page_offset,fetched_at,status,body\n1,s,0,2025-03-01,503,\n")
+    assert run("retry", f"--pages={tmp_path}/pages.csv", f"--fetch={__name__}:fetch_page")["complete"] == 1
+
+
+def test_history_and_changes_from_a_table_of_listings(spark, table, tmp_path, run, catalog_inputs):
+    listings = table("price_listings", [("old-vault", "Card 3", None, None, None, "2", at(0))])
+    listings.write.parquet(f"{tmp_path}/l.parquet")
+    (tmp_path / "changes.csv").write_text("change_id,link_id,removed,card_id,set_id\n1,2,false,1,1\n")
+    inputs = f"--listings={tmp_path}/l.parquet", *catalog_inputs
+    assert list(run("history", *inputs, output="history")) == ["2025-03"]
+    store = run("store-catalog", *inputs, output="store")["path"]
+    report = run("change-catalog", f"--store={store}", f"--link-changes={tmp_path}/changes.csv")
+    changed = read_csv(spark, report["path"])
+    assert bag(changed, "link_id", "price_market", "action") == {(2, 2, "inserted"): 1}
+
+
 def test_a_snapshot_from_saved_pages(spark, table, tmp_path, run, scan_inputs):
     table("card_pages", scan(1, "old-vault", [card("a", 3, 2)], [])).write.parquet(f"{tmp_path}/pages.parquet")
     snapshot = read_csv(spark, run("snapshot", *scan_inputs, f"--pages={tmp_path}/pages.parquet")["path"])

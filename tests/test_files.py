@@ -19,6 +19,9 @@ from tests.builders import bag, by_key
 DUMPS = {
     "reordered_data.csv": '\ufeff\r\nPrice, NAME ,Set\r\n1,"A, ""B""\r\nC",s\r\n\r\n 2 ,N/A\r\n3,12" figure,s,surplus',
     "colliding_data.csv": 'set,name,Price,rarity,price\ns,"None",old,"",4\n  \ns,"None",old,"",4\n',
+    "_underscored_data.csv": "set,name,price\ns,a,5\n",
+    ".dotted_data.csv": "set,name,price\ns,a,6\n",
+    "_no_name_data.csv": "set,price\ns,7\n",
     "header only_data.csv": "set,name,price",
     "no_set_data.csv": "name,price\na,1\n",
     "drifted_data.csv": "set,Card-Name,Price ($)\ns,a,1\n",
@@ -34,10 +37,15 @@ LISTINGS = {
     ("reordered_data.csv", None, None, None, None, None, " 2 "): 1,
     ("reordered_data.csv", "s", '12" figure', None, None, None, "3"): 1,
     ("colliding_data.csv", "s", None, None, None, None, "4"): 2,
+    ("_underscored_data.csv", "s", "a", None, None, None, "5"): 1,
+    (".dotted_data.csv", "s", "a", None, None, None, "6"): 1,
 }
 MISSING = {
     "reordered_data.csv": "",
     "colliding_data.csv": "",
+    "_underscored_data.csv": "",
+    ".dotted_data.csv": "",
+    "_no_name_data.csv": "name",
     "header only_data.csv": "",
     "no_set_data.csv": "set",
     "drifted_data.csv": "name,price",
@@ -127,13 +135,26 @@ def test_any_text_survives_writing_and_reading(spark, table, tmp_path):
     assert bag(read_csv(spark, path, schema, keep_empty_text=True)) == Counter(rows)
 
 
-@pytest.mark.parametrize("large_file_bytes", [price_files.LARGE_FILE_BYTES, 40], ids=["whole", "split"])
-def test_csv_columns_are_typed_by_name(spark, tmp_path, large_file_bytes):
-    files = {"a.csv": "atk,a.code,id\ninf,007,7.0\n", "b.csv": 'atk,a.code,id\n?,"1,\n""2""",9007199254740993\n,,1'}
-    rows = read_csv_by_name(spark, write_files(tmp_path, files), "id bigint, atk double, absent int", large_file_bytes)
+def test_csv_columns_are_typed_by_name(spark, tmp_path):
+    files = {"a.csv": "atk,a.code,id\r\ninf,007,7.0\r\n", "b.csv": 'atk,a.code,id\n?,"1,\n""2""",9007199254740993\n,,1'}
+    rows = read_csv_by_name(spark, write_files(tmp_path, files), "id bigint, atk double, absent int")
     assert bag(rows) == Counter([(math.inf, "007", 7), (None, '1,\n"2"', 9007199254740993), (None, None, 1)])
 
 
+def test_a_file_with_its_columns_in_another_order_fails_the_read(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "id,card_id,set_id\n1,2,3\n", "b.csv": "id,set_id,card_id\n4,5,6\n"})
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv_by_name(spark, folder, "id bigint, card_id bigint, set_id bigint").collect()
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+@pytest.mark.parametrize("padding", [0, price_files.LARGE_FILE_BYTES // 1000], ids=["small", "large"])
+def test_quoted_values_load_alike_at_every_size_and_with_either_line_end(spark, tmp_path, line_end, padding):
+    lines = ["id,a,b", '1,"l1\r\nl2","l3\nl4\r"', '2,"B" x,last', "3,,", *[f"0,{'x' * 1000},"] * padding, ""]
+    rows = read_csv_by_name(spark, write_files(tmp_path, {"a.csv": line_end.join(lines)}), "id int").where("id > 0")
+    assert by_key(rows, "id", "a", "b") == {1: ("l1\r\nl2", "l3\nl4\r"), 2: ('"B" x', "last"), 3: (None, None)}
+
+
 def test_the_files_of_a_price_list_are_in_order(table, tmp_path, as_if_large):
     schema = "set_name string, name string, price_market double, rarity string, variant string, condition string"
     ranked = price_list(table(schema, [("s", f"card {i}", float(i % 7)) for i in range(200)]))

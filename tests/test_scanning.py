@@ -23,6 +23,10 @@ BODIES = {
     "<html></html>": ("malformed_body", None),
     '{"data": []} trailing': ("malformed_body", None),
     '{"data": []}, {}': ("malformed_body", None),
+    '{"data":[]}]}<html>': ("malformed_body", None),
+    '{"data":[{"id":"x","name":"X","variants":[]}]}]}': ("malformed_body", None),
+    '{"data":[]}],"more":[{}': ("malformed_body", None),
+    '{}],"answers":[{},{"data":[]}': ("malformed_body", None),
     "{'data': []}": ("malformed_body", None),
     '{"data": {}}': ("malformed_body", None),
     '{"data": [{"name": "a", "variants": []}': ("malformed_body", None),
@@ -47,13 +51,14 @@ def test_the_first_listed_set_answers_a_request(table):
         (1, "g", 200, body(None, {"id": "first", "name": "ÉLAN"}, {"id": "", "name": "Void"})),
         (0, "g", 503, body({"id": "error", "name": "Élan"})),
         (3, "g", 200, "{}"),
+        (-1, "g", 200, body({"id": "trailing", "name": "Élan"}) + "]}"),
     ]
     requests = [(1, "g", "élan"), (2, "G", "élan"), (3, "g", "élan "), (4, "g", "void"), (5, "g", None)]
     listed = feed.listed_sets(table("set_listings", answers))
     resolved = scans.resolve_requests(table("scan_requests", requests), listed)
     assert by_key(resolved, "request_id", "set_slug") == {1: "first", 2: None, 3: None, 4: None, 5: None}
     unusable = feed.unusable_set_lists(table("set_listings", answers))
-    assert by_key(unusable, "listing_id", "fault") == {0: "error_status", 3: "no_data"}
+    assert by_key(unusable, "listing_id", "fault") == {0: "error_status", 3: "no_data", -1: "malformed_body"}
 
 
 def test_scan_status(table, as_if_large):
@@ -64,6 +69,7 @@ def test_scan_status(table, as_if_large):
         *scan(3, "s", one, None, []),
         *scan(4, "s", None, one),
         *scan(5, "s", []),
+        *scan(7, "s", one, '{"data":[]}]}<html>'),
         *[(6, "s", offset, at(0), 200, body(*one)) for offset in (-10, 5, 2147483640)],
     ]
     status = scans.scan_status(feed.parse_card_pages(table("card_pages", pages)))
@@ -74,6 +80,7 @@ def test_scan_status(table, as_if_large):
         4: ("unfinished", 0, 0, 0),
         5: ("complete", 0, 0, 0),
         6: ("unfinished", 0, 0, 0),
+        7: ("failed", 10, 1, 1),
     }
 
 
@@ -98,7 +105,7 @@ def test_fetching_stops_at_the_empty_page_and_never_asks_twice(spark, table, tmp
     archive = PageArchive(spark, str(tmp_path / "pages"))
     waves = iter([source, stop])
     with pytest.raises(Stop):
-        archive.fetch(wanted, lambda cursors: next(waves)(cursors))
+        archive.fetch(wanted, lambda *request: next(waves)(*request))
     assert set(bag(archive.fetch(wanted, source), "set_slug", "page_offset", "result", "n_cards")) == {
         ("long", 0, "cards", 10), ("long", 10, "cards", 3), ("long", 20, "cards", 10), ("long", 30, "empty", 0),
         ("broken", 0, "cards", 10), ("broken", 10, "bad", None), ("silent", 0, "unanswered", None),
@@ -142,15 +149,19 @@ def test_snapshots_replace_only_the_scanned_sets(spark, table, tmp_path, monkeyp
     second = snapshot(rescans)
     expected = {("kept", awkward, 1.0): 1, ("Odd/Slug é", awkward, 1.0): 1, ("renewed", "new", None): 2}
     assert bag(second.read(), "set_slug", "name", "price") == expected
-    assert [Path(path).name for path in second.superseded_paths()] == ["slug=emptied", "slug=renewed"]
-    files = [file for folder in second.current_paths() for file in Path(folder).rglob("*.csv")]
+    monkeypatch.setattr("pricelens.sources.parts.MAX_PARTS_BY_PATH", 1)
+    assert bag(second.read(), "set_slug", "name", "price") == expected and second.files().count() == 4
+    replaced = {f"{second.folder.versions()[0].path}/slug={slug}" for slug in ("emptied", "renewed")}
+    assert {path for (path,) in second.superseded_paths().collect()} == replaced
+    files = [file for (folder,) in second.current_paths().collect() for file in Path(folder).rglob("*.csv")]
     assert [file.read_text().splitlines()[0] for file in files] == ["set,name,variant,condition,rarity,price"] * 4
 
 
 def test_a_huge_set_is_written_as_several_ordered_files(spark, tmp_path):
     text_columns = (f"'x' AS {name}" for name in ("set_slug", "name", "variant", "condition", "rarity"))
     listings = spark.range(100).repartition(4).selectExpr("id", "double(id) AS price", *text_columns)
-    snapshots.SnapshotFolder(spark, str(tmp_path), cards_per_file=20).replace(listings, ["id"])
-    files = [[float(line.split(",")[-1]) for line in file.read_text().split()[1:]] for file in tmp_path.rglob("*.csv")]
-    assert len(files) > 1 and all(prices == sorted(prices) for prices in files)
-    assert sorted(sum(files, [])) == list(range(100))
+    scanned = spark.sql("SELECT 'x' AS set_slug, 100 AS stop_offset")
+    snapshots.SnapshotFolder(spark, str(tmp_path), cards_per_file=20).replace(listings, ["id"], scanned)
+    files = sorted(tmp_path.rglob("*.csv"))
+    assert len(files) == 5
+    assert [float(line.split(",")[-1]) for file in files for line in file.read_text().split()[1:]] == list(range(100))

@@ -72,6 +72,30 @@ def test_an_older_scan_never_replaces_a_newer_one(spark, table, tmp_path, order)
     assert found == {("a", "new", None, " x "): 1, ("b", "stays", None, " x "): 2}
 
 
+def test_many_loads_of_one_set_leave_the_files_of_the_others_alone(spark, table, tmp_path):
+    def scanned(slugs, minute):
+        return table("price_listings", [(slug, f"at {minute}", None, None, None, "1", at(minute)) for slug in slugs])
+
+    store = CurrentPrices(spark, str(tmp_path))
+    store.load(scanned(["busy", "quiet", "Odd/Slug"], 0))
+    others = {file for file in store.table.read().inputFiles() if "/slug=busy/" not in file}
+    for minute in range(1, 21):
+        store.load(scanned(["busy"], minute))
+    current = store.table.read()
+    assert by_key(current, "set_slug", "name") == {"busy": "at 20", "quiet": "at 0", "Odd/Slug": "at 0"}
+    assert len(others) == 2 and len(current.inputFiles()) == 3 and others < set(current.inputFiles())
+    assert len(list(tmp_path.glob("v*/slug=quiet/*.parquet"))) == 1
+
+
+def test_the_newest_versions_are_found_across_shelves(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number, full in ((1, True), (999, True), (1000, False), (10_000, False)):
+        with folder.publish(number, full):
+            pass
+    assert [version.number for version in folder.live()] == [999, 1000, 10_000]
+    assert (folder.last_number(), len(folder.versions())) == (10_000, 4)
+
+
 @pytest.fixture
 def clean(table):
     rules = table("slug_rules", [("a", "Alpha Set", False), ("b", "Beta Vault", False)])
@@ -116,6 +140,19 @@ def test_a_closer_match_displaces_a_dearer_borrowed_price(table, clean, tmp_path
     assert by_key(store.read(), "link_id", "price_market", "price_tier") == {1: (1.0, 0), 2: (5.0, 1)}
 
 
+def test_one_listing_reads_and_rewrites_only_its_own_bucket(spark, table, clean, tmp_path):
+    cards = spark.range(100).selectExpr("id", "'card ' || id AS name")
+    links = cards.selectExpr("id", "id AS card_id", "1L AS set_id")
+    store = StoredCatalog(Catalog(cards, table("card_sets", [(1, "Alpha Set")]), links), str(tmp_path))
+    store.update_prices(clean(("a", "card 1", "5")))
+    files_read, read = [], store.table.read
+    store.table.read = lambda *parts: files_read.extend(read(*parts).inputFiles()) or read(*parts)
+    store.update_prices(clean(("a", "card 2", "7")))
+    assert len(files_read) == 1
+    assert [len(list(Path(version.path).glob("bucket=*"))) for version in store.table.folder.versions()] == [8, 1]
+    assert by_key(store.read(), "link_id", "price_market") == {**dict.fromkeys(range(100)), 1: 5, 2: 7}
+
+
 def session_stub(master, folder):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

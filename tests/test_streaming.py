@@ -107,6 +107,7 @@ def test_only_whole_and_newer_scans_are_published(spark, table, tmp_path):
     for pages, names in steps:
         snapshots = job.catch_up(inbox.deliver(table("card_pages", pages).toArrow()))
         assert sorted(row.name for row in snapshots.collect()) == names
+    assert job.table.read().collect() == []
 
 
 def test_a_watched_folder_takes_each_dump_once_however_old_or_large(spark, table, tmp_path):
@@ -114,12 +115,15 @@ def test_a_watched_folder_takes_each_dump_once_however_old_or_large(spark, table
     (folder / "old").mkdir(parents=True)
     job = PriceFileStream(table("slug_rules"), str(tmp_path / "job"))
     (folder / "a_data.csv").write_text("set,name,price\ns,a,1\n")
+    (folder / "_hidden_data.csv").write_text("set,name,price\ns,c,1\n")
+    (folder / "empty_data.csv").touch()
     (folder / "bad_data.csv").write_text("set,name\ns,a\n")
     (folder / "old" / "nested_data.csv").write_text("set,name,price\ns,a,1\n")
-    job.catch_up(watch_folder(spark, str(folder), large_file_bytes=100))
+    job.catch_up(watch_folder(spark, str(folder), f"{job.folder}/stand_ins", large_file_bytes=100))
 
     (folder / "large_data.csv").write_text("price,name,set\n" + '2,"b\nb",s\n' * 50)
     os.utime(folder / "large_data.csv", (1e9, 1e9))
-    clean = job.catch_up(watch_folder(spark, str(folder), large_file_bytes=100))
-    assert bag(clean, "file_name", "name") == {("a_data.csv", "a"): 1, ("large_data.csv", "b\nb"): 50}
-    assert bag(job.skipped.read()) == {("bad_data.csv", "price"): 1}
+    clean = job.catch_up(watch_folder(spark, str(folder), f"{job.folder}/stand_ins", large_file_bytes=100))
+    expected = {("a_data.csv", "a"): 1, ("_hidden_data.csv", "c"): 1, ("large_data.csv", "b\nb"): 50}
+    assert bag(clean, "file_name", "name") == expected
+    assert bag(job.skipped.read()) == {("bad_data.csv", "price"): 1, ("empty_data.csv", "set,name,price"): 1}
