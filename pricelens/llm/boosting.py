@@ -53,7 +53,8 @@ def fit_boosted_trees(
             chosen, cut = np.divmod(gains.transpose(1, 0, 2).reshape(nodes, -1).argmax(axis=1), _BINS)
             features[nodes - 1 : 2 * nodes - 1], thresholds[nodes - 1 : 2 * nodes - 1] = chosen, cuts[chosen, cut]
             places = 2 * places + (bins[chosen[places], np.arange(len(places))] > cut[places])
-        leaves[:] = np.bincount(places, rate * slopes, inner + 1) / (np.bincount(places, curvatures, inner + 1) + penalty)
+        slope, curvature = (np.bincount(places, values, inner + 1) for values in (slopes, curvatures))
+        leaves[:] = rate * slope / (curvature + penalty)
         margins += leaves[places]
     return model
 

@@ -101,7 +101,7 @@ def text_shards(texts: DataFrame) -> int:
 
 
 def per_shard(rows: DataFrame, shards: int, work: Callable[[pa.Table], Iterable[Sequence]], schema: str) -> DataFrame:
-    """Run ``work`` on all rows of each ``shard``, of which there are ``shards``. It yields the columns of its results."""
+    """Run ``work`` on all rows of each ``shard``, out of ``shards``. It yields the columns of its results."""
     to_batch = batch_maker(schema)
 
     def run(shard: pa.Table) -> pa.Table:

@@ -43,7 +43,8 @@ class HashArrays:
             yield [[entries["shard"][0]], [keys[order].tobytes()], [numbers[order].tobytes()]]
 
         homed = rows.withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 33) * shards, 31).cast("int"))
-        return cls(settle(per_shard(homed, shards, store, "shard int, keys binary, numbers binary")), shards, len(names))
+        stored = per_shard(homed, shards, store, "shard int, keys binary, numbers binary")
+        return cls(settle(stored), shards, len(names))
 
     def consult(
         self,
@@ -99,9 +100,11 @@ class HashArrays:
             return pa.Table.from_batches([to_results(columns)])
 
         # The slices' names are random, so they are checkpointed before anything refers to them.
-        slices = settle(map_texts(texts, lambda part: [[[uuid.uuid4().hex], [_packed(part)]]], "slice string, rows binary"))
+        named = map_texts(texts, lambda part: [[[uuid.uuid4().hex], [_packed(part)]]], "slice string, rows binary")
+        slices = settle(named)
         questions = slices.mapInArrow(ask, messages).unionByName(self.stored, allowMissingColumns=True)
-        answers = questions.repartition(shards, "shard").sortWithinPartitions("shard", "slice").mapInArrow(answer, messages)
+        arrays_first = questions.repartition(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("slice"))
+        answers = arrays_first.mapInArrow(answer, messages)
         return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(finish, schema)
 
 

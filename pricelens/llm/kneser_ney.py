@@ -108,15 +108,14 @@ def count_model(texts: DataFrame, counting: Counting = Counting()) -> HashArrays
         tallies = per_shard(blocks, pass_shards, partial(_tally, counting=counting, shards=pass_shards), _BLOCKS)
         passes.append(settle(per_shard(tallies, pass_shards, lambda own: _dealt(_merged(own), shards), _BLOCKS)))
     schema = ", ".join(f"{name} long" for name in _TALLY)
-    tallies = settle(per_shard(reduce(DataFrame.union, passes), shards, partial(_final_tallies, counting=counting), schema))
+    finish = partial(_final_tallies, counting=counting)
+    tallies = settle(per_shard(reduce(DataFrame.union, passes), shards, finish, schema))
 
-    own = F.col("count") - _discount(tallies.where("order < 0"))
-    entries = F.array(
-        F.struct("key", own.alias("own"), "total", F.col("total").cast("double").alias("spare")),
-        F.struct(F.col("context").alias("key"), F.lit(0.0).alias("own"), F.lit(0).alias("total"), (-own).alias("spare")),
-    )
+    discounted = tallies.where("order >= 0").withColumn("own", F.col("count") - _discount(tallies.where("order < 0")))
+    # Each tally sets up its own entry, and takes its discounted count out of what its context has to spare.
+    entries = "stack(2, key, own, total, double(total), context, 0D, 0L, -own) AS (key, own, total, spare)"
     sums = (F.sum(name).alias(name) for name in ("own", "total", "spare"))
-    return HashArrays.of(tallies.where("order >= 0").select(F.inline(entries)).groupBy("key").agg(*sums), shards)
+    return HashArrays.of(discounted.selectExpr(entries).groupBy("key").agg(*sums), shards)
 
 
 def _discount(frequencies: DataFrame) -> Column:
@@ -126,7 +125,7 @@ def _discount(frequencies: DataFrame) -> Column:
     for order in (1, 2, 3):
         n = [found.get((order, count), 0) for count in range(5)]
         for count in (1, 2, 3):
-            amount = count - (count + 1) * n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count] if n[1] and n[count] else 0
+            amount = count - (count + 1) * n[1] / max(n[1] + 2 * n[2], 1) * n[count + 1] / max(n[count], 1)
             applies = (F.col("order") == order) & (F.least("count", F.lit(3)) == count)
             discount = discount.when(applies, amount if 0 < amount < count else count / 2)
     return discount

@@ -130,7 +130,8 @@ class LanguageTagger:
         slots, repeats = np.unique(np.concatenate([slots for slots, _ in features]), return_inverse=True)
         errors = np.concatenate([np.repeat(by_word, counts, axis=0) for _, counts in features])
         seen = truth[:-1][~opens[1:]].T @ truth[1:][~opens[1:]]
-        return slots, _sums_by(repeats, errors, len(slots)), seen - beliefs.expected_transitions(self.transitions, opens)
+        expected = beliefs.expected_transitions(self.transitions, opens)
+        return slots, _sums_by(repeats, errors, len(slots)), seen - expected
 
 
 def fit_language_tagger(

@@ -54,7 +54,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     taken = _rounded_documents(docs, recipe).where("copies > 0")
     taken = taken.select(F.struct("doc_id", "identity").alias(key), F.col("copies").alias(copies))
     keyed = docs.withColumn(key, F.struct("doc_id", _identity(recipe)))
-    return lookup(keyed, taken, [key], "inner").withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    repeated = lookup(keyed, taken, [key], "inner").withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    return repeated.drop(key, copies)
 
 
 def _identity(recipe: Recipe) -> Column:

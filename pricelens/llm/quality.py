@@ -72,7 +72,9 @@ class QualityModel:
         return [np.nan_to_num(sigmoid(_departures(quality_features(part["text"]), self.low, self.high) @ self.weights))]
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, max_texts: int = 20_000, prior: float | None = None) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, trusted: DataFrame, max_texts: int = 20_000, prior: float | None = None
+) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, against all documents as unlabelled text.
 
     Each of the two samples is bounded by ``max_texts`` and picked by hash. The share of good texts in the corpus is

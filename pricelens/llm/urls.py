@@ -50,7 +50,8 @@ class UrlPolicy:
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; otherwise empty."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    written = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    return F.translate(written, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column) -> Column:
@@ -82,7 +83,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPol
     by_reputation = F.when(F.col(found)["bad_share_bound"] > policy.max_bad_share, BLOCK).otherwise(ALLOW)
     verdicts = {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)}
     shares = {name: F.col(found)[name] for name in ("bad_share", "bad_share_bound")}
-    return judged.withColumns({"host": F.col(key), "path": path_of(url)}).withColumns(verdicts | shares).drop(key, found)
+    parsed = judged.withColumns({"host": F.col(key), "path": path_of(url)})
+    return parsed.withColumns(verdicts | shares).drop(key, found)
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -128,7 +130,8 @@ def host_reputations(outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> Da
     informed = F.lit(not hosts.where("pages > 0").isEmpty())
     bound = beta_lower_bound(F.col("alpha"), F.col("mass") - F.col("alpha"), policy.confidence)
     shares = {"bad_share": F.col("alpha") / F.col("mass"), "bad_share_bound": bound}
-    return nodes.select("host", "pages", "bad", *(F.when(informed, share).alias(name) for name, share in shares.items()))
+    shown = (F.when(informed, share).alias(name) for name, share in shares.items())
+    return nodes.select("host", "pages", "bad", *shown)
 
 
 def _ancestors(host: Column, policy: UrlPolicy) -> dict[str, Column]:
