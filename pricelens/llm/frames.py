@@ -123,12 +123,21 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def may_be_picked(key: str, wanted: int, different: Column | int) -> Column:
+    """A loose filter ahead of picking the ``wanted`` least draws among ``different`` keys.
+
+    It passes about twice as many, so the tasks that merge the picks get the same few rows from a corpus of any size.
+    """
+    return uniform(key) * different < 2 * wanted + 100
+
+
 def sample_documents(docs: DataFrame, eligible: DataFrame, limit: int) -> DataFrame:
     """The texts of at most ``limit`` eligible rows, picked by the hash of their ``doc_id``, with those rows' columns.
 
     Only the picked rows are broadcast, and only their texts are shuffled. An id with several texts gives the least.
     """
-    distinct = eligible.where(F.col("doc_id").isNotNull()).distinct()
-    picked = distinct.orderBy(F.xxhash64("doc_id"), *eligible.columns).limit(limit)
+    different = eligible.agg(F.approx_count_distinct("doc_id")).first()[0]
+    likely = eligible.where(F.col("doc_id").isNotNull() & may_be_picked("doc_id", limit, different))
+    picked = likely.distinct().orderBy(uniform("doc_id"), *eligible.columns).limit(limit)
     found = ids_and_texts(docs).join(F.broadcast(picked), "doc_id")
     return found.groupBy(*eligible.columns).agg(F.min("text").alias("text"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import expand, salted
-from pricelens.llm.frames import batch_maker
+from pricelens.llm.frames import batch_maker, may_be_picked, uniform
 from pricelens.operators.ordering import top_per_group
 from pricelens.sources.tables import small_table
 from pricelens.workspace import materialize, shuffle_partitions
@@ -53,7 +53,7 @@ def top_inner_products(
         return small_table(spark, "query_id long, rank int, vec_id long, score long")
 
     sphere = _Sphere(max(width, query_width), math.sqrt(squares) or 1.0)
-    pivots = _choose_pivots(data, sphere, min(math.isqrt(stored), max_pivots))
+    pivots = _choose_pivots(data, stored, sphere, min(math.isqrt(stored), max_pivots))
     queries, data = _in_cells(queries, sphere, pivots, True), _in_cells(data, sphere, pivots, False)
     routing = _Routing.of(pivots, _Summary.of(queries, len(pivots)), _Summary.of(data, len(pivots), k + 1), block_rows)
     routed = queries.mapInArrow(routing.router(True), _ROUTED).union(data.mapInArrow(routing.router(False), _ROUTED))
@@ -104,9 +104,10 @@ class _Sphere:
         return np.hstack([flat / self.radius, np.sqrt(np.maximum(1 - (lengths / self.radius) ** 2, 0))])
 
 
-def _choose_pivots(data: DataFrame, sphere: _Sphere, count: int) -> np.ndarray:
+def _choose_pivots(data: DataFrame, stored: int, sphere: _Sphere, count: int) -> np.ndarray:
     """Centres of a bounded sample. They decide how much is pruned, never what is found."""
-    sample = data.orderBy(F.xxhash64("id")).limit(count * _SAMPLE_PER_PIVOT).select("vector").toArrow()
+    wanted = count * _SAMPLE_PER_PIVOT
+    sample = data.where(may_be_picked("id", wanted, stored)).orderBy(uniform("id")).limit(wanted).toArrow()
     points = sphere.points(sample["vector"], False)
     pivots = points[:count]
     for _ in range(_PIVOT_REFINEMENTS):

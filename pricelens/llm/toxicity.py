@@ -16,6 +16,7 @@ from pricelens.llm.arrays import covered, find, from_binary, salted, sigmoid, to
 from pricelens.llm.boosting import BoostedTrees, Calibration, fit_boosted_trees, fit_isotonic
 from pricelens.llm.frames import map_texts, sample_documents, settle, with_text_columns
 from pricelens.llm.words import Words, hash_strings
+from pricelens.operators.ordering import top_rows
 from pricelens.workspace import cores
 
 # Second-person pronouns of English, German, Spanish and French.
@@ -140,7 +141,7 @@ def _count_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndar
     toxic, clean = (sum(map(F.col, side)) for side in zip(*names))
     best = F.greatest(_strength(toxic, clean), *(_strength(toxic - F.col(t), clean - F.col(c)) for t, c in names))
     telling = partials.groupBy("term").agg(*sums).where(best >= _MIN_STRENGTH)
-    table = settle(telling).orderBy(best.desc(), "term").limit(max_terms).toArrow()
+    table = top_rows(settle(telling), [best.desc(), "term"], max_terms).toArrow()
     terms, *counts = (column.to_numpy() for column in table.columns)
     order = np.argsort(terms.view(np.uint64))
     return terms.view(np.uint64)[order], np.reshape(counts, (FOLDS, 2, len(terms)))[..., order]
