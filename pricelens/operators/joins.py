@@ -31,8 +31,10 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup_evenly(rows: DataFrame, table: DataFrame, on: Sequence[str], census: DataFrame) -> DataFrame:
-    """A left ``lookup`` that spreads hot keys, null among them, over all tasks whatever the session's settings.
+def lookup_evenly(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], census: DataFrame, how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` that spreads hot keys, null among them, over all tasks whatever the session's settings.
 
     ``census`` has the keys of ``rows`` and is cheap to read. One pass over it finds at most ``1 / HOT_SHARE`` hot
     keys. Their rows are salted by their other values, and their rows in ``table`` are repeated for every salt.
@@ -40,14 +42,14 @@ def lookup_evenly(rows: DataFrame, table: DataFrame, on: Sequence[str], census:
     """
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate <= _broadcast_limit(table):
-        return lookup(rows, table, on)
+        return lookup(rows, table, on, how)
     key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
     is_hot = key.isin(census.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     values = (rows[f"`{field.name}`"] for field in rows.schema if isinstance(field.dataType, AtomicType))
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*values), F.lit(salts))).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return lookup(salted, table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"]).drop("_salt")
+    return lookup(salted, table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how).drop("_salt")
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spares every Python task a TCP delay, which adds up over the many short passes of model fitting.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember keys for good, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,9 +24,17 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On one machine the inputs are small and the jobs short.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+    # Without this, all row groups of a file of a few MB go to one task.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("pricelens").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("pricelens").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

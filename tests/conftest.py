@@ -19,8 +19,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # These two only shorten the many tiny jobs of a test run.
-        "spark.python.unix.domain.socket.enabled": "true",
+        # This only shortens the many tiny jobs of a test run.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
     }
     session = build_session("local[*]", settings)
