@@ -15,13 +15,6 @@ from pricelens.llm.tokens import Vocabulary
 from pricelens.llm.toxicity import fit_toxicity
 from pricelens.llm.urls import ALLOW, BLOCK, Rule, UrlPolicy, judge_urls, main_text
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": "page_id bigint, url string, html string",
-}
-
 MIN_QUALITY, MIN_TOXICITY = 0.5, 0.3
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_copies=2)
 URL_POLICY = UrlPolicy(
@@ -36,8 +29,8 @@ URL_POLICY = UrlPolicy(
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with whatever further columns it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def held_out(folds: int, fold: int) -> Column:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.text import text_or_default
 from pricelens.llm.arrays import sigmoid
 from pricelens.llm.frames import unused_name
 from pricelens.operators.joins import broadcast_if_small, lookup
@@ -50,13 +51,13 @@ class UrlPolicy:
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; otherwise empty."""
-    written = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    written = F.regexp_extract(text_or_default(url), "://([^/?#]*)", 1)
     return F.translate(written, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column) -> Column:
     """What follows the host up to ``?`` or ``#``; otherwise empty."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*+([^?#]*)", 1)
+    return F.regexp_extract(text_or_default(url), "://[^/?#]*+([^?#]*)", 1)
 
 
 def main_text(html: Column) -> Column:

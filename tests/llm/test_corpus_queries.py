@@ -8,15 +8,23 @@ import pytest
 
 import corpus_pipeline
 from pricelens.llm import queries, queries_sql
+from pricelens.llm.__main__ import main
 from tests.builders import bag
 from tests.compare import assert_same_table
 from tests.llm.corpus import ODD_DOCS, prose, split, with_clashing_columns, without_earlier_passages
 
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<float>",
+    "pages": "page_id bigint, url string, html string",
+}
+
 
 @pytest.fixture
 def write_tables(table, tmp_path):
     def write(**rows):
-        for name, schema in queries.SCHEMAS.items():
+        for name, schema in SCHEMAS.items():
             table(schema, rows.get(name, ())).coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
@@ -30,7 +38,7 @@ def write_tables(table, tmp_path):
 )
 def test_a_query_returns_what_its_sql_returns(spark, data_dir, query, sql):
     with duckdb.connect() as connection:
-        for name in queries.SCHEMAS:
+        for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         assert_same_table(query(spark, data_dir).toArrow(), connection.sql(sql).to_arrow_table())
 
@@ -50,6 +58,11 @@ def test_empty_tables_give_no_rows(spark, write_tables, query):
     assert query(spark, write_tables()).collect() == []
 
 
+def test_the_command_line_writes_a_result(spark, tiny_data_dir, tmp_path):
+    main(["sequence_layout", f"--data={tiny_data_dir}", f"--output={tmp_path}/layout"])
+    assert bag(spark.read.parquet(f"{tmp_path}/layout")) == bag(queries.sequence_layout(spark, tiny_data_dir))
+
+
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, table, write_tables, tmp_path):
     draw = random.Random(7)
     texts = {100 + i: prose(draw, 150) for i in range(150)}
@@ -58,7 +71,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, table, writ
     texts |= {400 + i: [f"{word.upper()}$$$" for word in prose(draw, 100)] for i in range(30)}
     rows = [(i, " ".join(words), "aa", "abc"[i % 3], 0) for i, words in texts.items()] + ODD_DOCS
     folder = write_tables(labels=[(i, 1, 0) for i in range(100, 250)])
-    docs, seen = with_clashing_columns(table(queries.SCHEMAS["documents"], rows)), []
+    docs, seen = with_clashing_columns(table(SCHEMAS["documents"], rows)), []
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, folder).write.parquet(f"{tmp_path}/{name}")
         docs, before = spark.read.parquet(f"{tmp_path}/{name}"), docs
