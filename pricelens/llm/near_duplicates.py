@@ -14,7 +14,7 @@ from pricelens.llm.bagminhash import band_keys, shingle_bags, signatures
 from pricelens.llm.components import connected_components
 from pricelens.llm.frames import ids_and_texts, map_texts, settle, unused_name
 from pricelens.llm.words import Words
-from pricelens.operators.joins import broadcast_if_small, lookup
+from pricelens.operators.joins import broadcast_if_small, lookup, lookup_evenly
 from pricelens.workspace import materialize, spread
 
 # Keeps rounding from tightening a bound that a pair meets exactly.
@@ -78,7 +78,7 @@ def _buckets(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame
     sketches = materialize(map_texts(texts, partial(_sketch, likeness=likeness), schema))
     fingerprint = ["print_low", "print_high"]
     firsts = sketches.groupBy(*fingerprint).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = lookup(sketches.drop("buckets"), firsts.where("first < last"), fingerprint, "inner")
+    copies = lookup_evenly(sketches.drop("buckets"), firsts.where("first < last"), fingerprint, sketches, "inner")
     copies = materialize(copies.where("doc_id > first"))
     key = ["doc_id", *fingerprint]
     originals = lookup(sketches, copies.select(*key), key, "left_anti")
@@ -154,9 +154,10 @@ def _occurrences(part: pa.RecordBatch, width: int) -> Iterator[list]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ids whose whole texts reach the threshold."""
-    halves = lookup(pairs.toDF("doc_id", "other_id").distinct(), texts, ["doc_id"], "inner")
-    wholes = lookup(halves, texts.toDF("other_id", "other_text"), ["other_id"], "inner")
+    """The pairs of ids whose whole texts reach the threshold. The second id may be that of a huge group's leader."""
+    pairs = materialize(pairs.toDF("doc_id", "other_id").distinct())
+    halves = lookup(pairs, texts, ["doc_id"], "inner")
+    wholes = lookup_evenly(halves, texts.toDF("other_id", "other_text"), ["other_id"], pairs, "inner")
 
     def verify(part: pa.RecordBatch) -> Iterator[list]:
         both = pa.concat_arrays([part["text"], part["other_text"]]).dictionary_encode()
