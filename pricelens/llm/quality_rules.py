@@ -31,13 +31,13 @@ class Rules:
 
     A language's band runs from ``lower_fence`` interquartile ranges of log perplexity below its first quartile to
     ``upper_fence`` above its third. The range counts as at least ``min_range``, so that a mass of copies can't
-    close the band on all other texts. The lower side is wider, since the model has seen the texts that it scores
-    and so finds a sound text easy once it has a few copies.
+    close the band on all other texts. The model has seen the texts that it scores, and finds a sound one easy once
+    it has a few copies, so widen the lower side for a corpus that still has its duplicates.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    lower_fence: float = 8.0
+    lower_fence: float = 3.0
     upper_fence: float = 3.0
     min_range: float = 0.25
     counting: Counting = Counting()

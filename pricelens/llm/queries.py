@@ -8,7 +8,7 @@ from pricelens.llm.mixing import Recipe, plan_mix
 from pricelens.llm.near_duplicates import near_duplicate_classes
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.quality import QualityModel, fit_quality
-from pricelens.llm.quality_rules import apply_quality_rules
+from pricelens.llm.quality_rules import Rules, apply_quality_rules
 from pricelens.llm.search import quantised, top_inner_products
 from pricelens.llm.substrings import remove_duplicate_spans
 from pricelens.llm.tokens import Vocabulary
@@ -17,6 +17,8 @@ from pricelens.llm.urls import ALLOW, BLOCK, Rule, UrlPolicy, judge_urls, main_t
 
 MIN_QUALITY, MIN_TOXICITY = 0.5, 0.3
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_copies=2)
+# The documents aren't deduplicated yet, so the lower side of the perplexity bands is wide.
+RULES = Rules(lower_fence=8)
 URL_POLICY = UrlPolicy(
     rules=(
         Rule(ALLOW, "com", "/"),
@@ -106,7 +108,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts, repetition and perplexity, and whether it is kept."""
-    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
+    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents"), RULES)
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
