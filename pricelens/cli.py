@@ -24,8 +24,8 @@ from pricelens.sources.csv_tables import export_csv
 from pricelens.sources.folders import copy_overlooked, watch_folder
 from pricelens.sources.lookups import CardSource, SetListSource, live_cards, live_set_lists, saved_set_lists
 from pricelens.sources.paging import PageArchive, PageSource, Patience, live_feed
+from pricelens.sources.parts import PartedFolder
 from pricelens.sources.price_files import NoUsableFilesError
-from pricelens.sources.snapshots import SnapshotFolder
 from pricelens.sources.tables import SCHEMAS, small_table
 from pricelens.sources.user_tables import read_catalog, read_user_table
 from pricelens.sources.versions import VersionedFolder
@@ -205,8 +205,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> dict:
 def superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
     """List the versions in an output folder that have been replaced and may be removed."""
     versions = [version.path for version in VersionedFolder(spark, args.output).superseded()]
-    snapshots = SnapshotFolder(spark, args.output).superseded_paths().orderBy("path")
-    return {"paths": versions + [path for (path,) in snapshots.toLocalIterator()]}
+    parted = PartedFolder.found_at(spark, args.output)
+    return {"paths": sorted(path for (path,) in parted.superseded_paths().collect()) if parted else versions}
 
 
 def _request_options(parser: argparse.ArgumentParser) -> None:

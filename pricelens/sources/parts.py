@@ -39,6 +39,12 @@ class PartedFolder:
         schema = ", ".join([f"{column} string", "version string", *details])
         self.index = KeyedTable(spark, f"{self.folder.path}/_index", schema, [column])
 
+    @staticmethod
+    def found_at(spark: SparkSession, path: str) -> "PartedFolder | None":
+        """The folder at ``path`` with the column that its index names, or None if it isn't one of these."""
+        index = VersionedFolder(spark, f"{path}/_index").newest()
+        return PartedFolder(spark, path, spark.read.parquet(index.path).columns[0]) if index else None
+
     @contextmanager
     def replacing(self, parts: DataFrame, number: int | None = None) -> Iterator[str]:
         """Yield a new path for the files of ``parts``. They all become current if the block ends without an error."""

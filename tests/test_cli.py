@@ -74,7 +74,8 @@ def test_history_and_changes_from_a_table_of_listings(spark, table, tmp_path, ru
     listings.write.parquet(f"{tmp_path}/l.parquet")
     (tmp_path / "changes.csv").write_text("change_id,link_id,removed,card_id,set_id\n1,2,false,1,1\n")
     inputs = f"--listings={tmp_path}/l.parquet", *catalog_inputs
-    assert list(run("history", *inputs, output="history")) == ["2025-03"]
+    first, second = (run("history", *inputs, output="history") for _ in range(2))
+    assert list(second) == ["2025-03"] and run("superseded", output="history")["paths"] == [first["2025-03"]]
     store = run("store-catalog", *inputs, output="store")["path"]
     report = run("change-catalog", f"--store={store}", f"--link-changes={tmp_path}/changes.csv")
     changed = read_csv(spark, report["path"])
