@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,19 +53,22 @@ class HashArrays:
         work: Callable[[pa.RecordBatch, Finder], Sequence],
         schema: str,
         max_broadcast_bytes: int,
+        passes: int,
     ) -> DataFrame:
         """Run ``work`` on slices of ``texts``, with a function that gives the numbers of keys, or zeros if absent.
 
         Arrays that measure up to ``max_broadcast_bytes`` are broadcast. Larger ones stay sharded, and each slice
-        sends for the keys that ``wanted`` lists. The results are the same.
+        sends for the keys that ``wanted`` lists. Those messages outweigh the texts, so the texts then go in
+        ``passes``, each of which frees its shuffles. The results are the same, and are checkpointed.
         """
         size = self.stored.agg(F.sum(F.octet_length("keys") + F.octet_length("numbers"))).first()[0] or 0
         if size > max_broadcast_bytes:
-            return self._consult_shards(texts, wanted, work, schema)
+            shares = (texts.where(F.pmod(F.xxhash64("*"), F.lit(passes)) == turn) for turn in range(passes))
+            return reduce(DataFrame.union, (settle(self._consult_shards(own, wanted, work, schema)) for own in shares))
         context, shards, width = texts.sparkSession.sparkContext, self.shards, self.width
         held = self.stored.repartition(size // (16 << 20) + 1).toLocalIterator()
         shared = context.broadcast({row.shard: (bytes(row["keys"]), bytes(row.numbers)) for row in held})
-        return map_texts(texts, lambda part: [work(part, partial(_find, shared.value, shards, width))], schema)
+        return settle(map_texts(texts, lambda part: [work(part, partial(_find, shared.value, shards, width))], schema))
 
     def _consult_shards(self, texts: DataFrame, wanted, work, schema: str) -> DataFrame:
         shards, width = self.shards, self.width

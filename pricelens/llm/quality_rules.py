@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import covered, salted
-from pricelens.llm.frames import ids_and_texts, settle
+from pricelens.llm.frames import ids_and_texts
 from pricelens.llm.hash_arrays import Finder
 from pricelens.llm.kneser_ney import Counting, Trigrams, count_model, language_key, log_perplexities
 from pricelens.llm.words import Words
@@ -33,6 +33,8 @@ class Rules:
     ``upper_fence`` above its third. The range counts as at least ``min_range``, so that a mass of copies can't
     close the band on all other texts. The model has seen the texts that it scores, and finds a sound one easy once
     it has a few copies, so widen the lower side for a corpus that still has its duplicates.
+
+    A model over ``max_broadcast_bytes`` is consulted by shuffle, in ``sharded_passes``. Neither changes a result.
     """
 
     min_words: int = 10
@@ -42,6 +44,7 @@ class Rules:
     min_range: float = 0.25
     counting: Counting = Counting()
     max_broadcast_bytes: int = 128 << 20
+    sharded_passes: int = 6
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -57,7 +60,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     texts = ids_and_texts(docs, F.col("lang").cast("string"), language_key())
     model = count_model(texts.select("text", "language"), rules.counting)
-    measured = settle(model.consult(texts, _model_keys, _measure, _MEASURES, rules.max_broadcast_bytes))
+    measured = model.consult(texts, _model_keys, _measure, _MEASURES, rules.max_broadcast_bytes, rules.sharded_passes)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     judged = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)
     bands = broadcast_if_small(materialize(_bands(judged.where("NOT base_failed"), rules)))

@@ -78,7 +78,10 @@ def test_the_plain_model_is_a_distribution(rows):
 
 @pytest.mark.parametrize(
     "rules",
-    [Rules(counting=Counting(min_count=1, passes=1)), Rules(counting=Counting(3, passes=2), max_broadcast_bytes=0)],
+    [
+        Rules(counting=Counting(min_count=1, passes=1)),
+        Rules(counting=Counting(min_count=3, passes=2), max_broadcast_bytes=0, sharded_passes=2),
+    ],
     ids=["broadcast", "sharded"],
 )
 def test_measures_and_perplexities_equal_the_plain_ones(table, rows, rules):
