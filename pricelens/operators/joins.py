@@ -1,5 +1,6 @@
 """Many-to-one joins whose many side may be huge and have a hot key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,22 +37,33 @@ def lookup_evenly(
 ) -> DataFrame:
     """A ``lookup`` that spreads hot keys, null among them, over all tasks whatever the session's settings.
 
-    ``census`` has the keys of ``rows`` and is cheap to read. One pass over it finds at most ``1 / HOT_SHARE`` hot
-    keys. Their rows are salted by their other values, and their rows in ``table`` are repeated for every salt.
-    A table that Spark will broadcast needs none of this.
+    ``census`` has the keys of ``rows`` and is cheap to read. A hot key gets salts in proportion to its share there.
+    Its rows are salted by their other values, and its row in ``table`` is repeated for each salt. A table that
+    Spark will broadcast needs none of this.
     """
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate <= _broadcast_limit(table):
         return lookup(rows, table, on, how)
     key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
-    is_hot = key.isin(census.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    shares = _hot_shares(census.select(key.alias("key")))
+    if not shares:
+        return lookup(rows, table, on, how)
+    all_salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = (F.when(key == hot, math.ceil(share * all_salts)) for hot, share in shares.items())
+    salts = F.coalesce(*counts, F.lit(1))
     values = (rows[f"`{field.name}`"] for field in rows.schema if isinstance(field.dataType, AtomicType))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*values), F.lit(salts))).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salted, every_salt = rows.withColumn("_salt", F.pmod(F.hash(*values), salts)), F.sequence(F.lit(0), salts - 1)
     return lookup(salted, table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_shares(keys: DataFrame) -> dict[int, float]:
+    """The share of each hot ``key``. A sketch names at most ``1 / HOT_SHARE`` suspects, which are then counted."""
+    suspects = keys.freqItems(["key"], HOT_SHARE).first()[0]
+    counts = dict(keys.groupBy(F.when(F.col("key").isin(suspects), F.col("key"))).count().collect())
+    total = sum(counts.values())
+    return {key: count / total for key, count in counts.items() if key is not None and count >= HOT_SHARE * total}
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
