@@ -14,11 +14,13 @@ from pricelens.llm.bagminhash import band_keys, shingle_bags, signatures
 from pricelens.llm.components import connected_components
 from pricelens.llm.frames import ids_and_texts, map_texts, settle, unused_name
 from pricelens.llm.words import Words
-from pricelens.operators.joins import broadcast_if_small, lookup, lookup_evenly
+from pricelens.operators.joins import lookup, lookup_evenly
 from pricelens.workspace import materialize, spread
 
 # Keeps rounding from tightening a bound that a pair meets exactly.
 _SLACK = 1e-9
+# Up to this many ids are broadcast to pick their texts where they lie. For more, the texts are shuffled.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,18 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, with all its columns: that of the least id, then text. Rows with a null id all stay."""
-    place = unused_name(docs, "place")
-    duplicates = broadcast_if_small(materialize(_duplicates(docs, likeness).select("doc_id")))
-    firsts = lookup(docs.where(F.col("doc_id").isNotNull()), duplicates, ["doc_id"], "left_anti")
-    numbered = firsts.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return numbered.where(F.col(place) == 1).drop(place).unionByName(docs.where(F.col("doc_id").isNull()))
+    firsts = lookup(docs, _id_set(_duplicates(docs, likeness)), ["doc_id"], "left_anti")
+    if docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").count() == 0:
+        return firsts
+    place, has_id = unused_name(docs, "place"), F.col("doc_id").isNotNull()
+    numbered = firsts.where(has_id).withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return numbered.where(F.col(place) == 1).drop(place).unionByName(docs.where(~has_id))
+
+
+def _id_set(rows: DataFrame) -> DataFrame:
+    """The different ``doc_id`` values, marked for broadcast if they count few enough."""
+    ids = materialize(rows.select("doc_id").distinct())
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
 def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -62,8 +71,7 @@ def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     copies, members = _buckets(texts, likeness)
-    wanted = broadcast_if_small(materialize(members.select("doc_id").distinct()))
-    candidates = settle(lookup(texts, wanted, ["doc_id"], "left_semi").distinct())
+    candidates = settle(lookup(texts, _id_set(members), ["doc_id"], "left_semi").distinct())
 
     followers = materialize(_with_leaders(members).where("doc_id != leader"))
     near = connected_components(_verified(followers.select("doc_id", "leader"), candidates, likeness))
