@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import bounds_of, covered, expand, from_binary, opens_run, to_binary
+from pricelens.llm.arrays import bounds_of, covered, expand, from_binary, opens_run, salted, to_binary
 from pricelens.llm.frames import (
     batch_maker,
     ids_and_texts,
@@ -105,13 +105,9 @@ def _routes(texts: DataFrame, width: int) -> DataFrame:
     """
     shards = text_shards(texts)
     index = map_texts(texts, partial(_index_entries, width=width, shards=shards), _INDEX)
-    return per_shard(index, shards, _route_shard, _ROUTES).distinct()
-
-
-def _route_shard(entries: pa.Table) -> Iterator[np.ndarray]:
-    kinds = {"prints": np.uint64, "doc_ids": np.int64, "blocks": np.int32}
-    _, found = _first_holders(*(from_binary(entries[name], kind)[0] for name, kind in kinds.items()))
-    yield np.concatenate([found, from_binary(entries["routes"], np.int64)[0].reshape(-1, 4)]).T
+    # Every shard that holds one of a block's windows finds its route, so routes stay packed until each is left once.
+    found = per_shard(index, shards, partial(_route_shard, shards=shards), "shard int, routes binary")
+    return per_shard(found, shards, lambda own: [_different_rows(_routes_in(own)).T], _ROUTES)
 
 
 def _index_entries(part: pa.RecordBatch, width: int, shards: int) -> Iterator[list]:
@@ -122,16 +118,37 @@ def _index_entries(part: pa.RecordBatch, width: int, shards: int) -> Iterator[li
     doc_ids = part["doc_id"].to_numpy()[owners]
     blocks = ((firsts - words.bounds[owners]) // BLOCK_WINDOWS).astype(np.int32)
     is_first, routes = _first_holders(prints, doc_ids, blocks)
-    entries = np.flatnonzero(is_first)
-    homes = (prints[entries] % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    # A stable order keeps equal ids and blocks together, where the shuffle's compression removes them.
+    order, homes, bounds = _by_shard(prints[is_first], shards)
+    shares = np.linspace(0, len(routes), len(bounds)).astype(np.int64)
+    packed = (to_binary(column[is_first][order], bounds) for column in (prints, doc_ids, blocks))
+    yield [homes, *packed, to_binary(routes.ravel(), 4 * shares)]
+
+
+def _route_shard(entries: pa.Table, shards: int) -> Iterator[list]:
+    kinds = {"prints": np.uint64, "doc_ids": np.int64, "blocks": np.int32}
+    _, found = _first_holders(*(from_binary(entries[name], kind)[0] for name, kind in kinds.items()))
+    routes = np.concatenate([found, _routes_in(entries)])
+    order, homes, bounds = _by_shard(salted(routes[:, 0].astype(np.uint64), routes[:, 1]), shards)
+    yield [homes, to_binary(routes[order].ravel(), 4 * bounds)]
+
+
+def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that groups hashes by shard, those shards, and their bounds.
+
+    The order is stable, which keeps equal ids and blocks together, where the shuffle's compression removes them.
+    """
+    homes = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(homes, kind="stable")
-    entries, homes = entries[order], homes[order]
-    opens = np.flatnonzero(opens_run(homes))
-    bounds = np.append(opens, len(entries))
-    shares = np.linspace(0, len(routes), len(opens) + 1).astype(np.int64)
-    packed = (to_binary(column[entries], bounds) for column in (prints, doc_ids, blocks))
-    yield [homes[opens].astype(np.int32), *packed, to_binary(routes.ravel(), 4 * shares)]
+    opens = np.flatnonzero(opens_run(homes[order]))
+    return order, homes[order[opens]].astype(np.int32), np.append(opens, len(order))
+
+
+def _routes_in(rows: pa.Table) -> np.ndarray:
+    return from_binary(rows["routes"], np.int64)[0].reshape(-1, 4)
+
+
+def _different_rows(table: np.ndarray) -> np.ndarray:
+    return pd.DataFrame(table).drop_duplicates().to_numpy()
 
 
 def _first_holders(prints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,8 +163,8 @@ def _first_holders(prints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray)
     is_first = np.ones(len(prints), bool)
     is_first[entries] = entries == holders[groups]
     targets, references = entries[later], holders[groups[later]]
-    routes = pd.DataFrame(np.column_stack([doc_ids[targets], blocks[targets], doc_ids[references], blocks[references]]))
-    return is_first, routes.drop_duplicates().to_numpy()
+    routes = np.column_stack([doc_ids[targets], blocks[targets], doc_ids[references], blocks[references]])
+    return is_first, _different_rows(routes)
 
 
 def _cut_spans(part: pa.RecordBatch) -> list:
