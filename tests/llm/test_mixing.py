@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,15 @@ def test_rounding_hits_the_targets_and_favours_no_size(spark, monkeypatch):
     assert bag(plan_mix(docs.repartition(5), recipe)) == bag(plan)
 
 
+def test_the_standard_mix_takes_about_each_sources_target(spark, data_dir):
+    rows = queries.source_mix(spark, data_dir).toPandas()
+    sources = rows.groupby("source")
+    sizes = sources["size"].sum().to_dict()
+    targets = reshared(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))), 1.5, 2)
+    assert sources.target.max().to_dict() == pytest.approx(targets) and (rows.taken <= 2 * rows["size"]).all()
+    assert ((sources.taken.sum() - sources.target.max()).abs() <= sources["size"].max() / 2).all()
+
+
 def test_odd_rows_are_repeated_as_planned_without_python(table):
     docs = with_clashing_columns(table(DOCS, ODD_DOCS))
     plan, mixed = plan_mix(docs, queries.RECIPE).collect(), mix_documents(docs, queries.RECIPE)
