@@ -42,7 +42,7 @@ def lookup_evenly(
     Spark will broadcast needs none of this.
     """
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate <= _broadcast_limit(table):
+    if estimate <= broadcast_limit(table):
         return lookup(rows, table, on, how)
     key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
     shares = _hot_shares(census.select(key.alias("key")))
@@ -64,13 +64,14 @@ def _hot_shares(keys: DataFrame) -> dict[int, float]:
     return {key: count / total for key, count in counts.items() if key is not None and count >= HOT_SHARE * total}
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
+    """The bytes that the session lets every task hold of one table; negative if broadcasts are off."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_small(stored: DataFrame) -> bool:
     """Whether rows that are cheap to read, such as materialized ones, measure under the broadcast threshold."""
-    limit = _broadcast_limit(stored)
+    limit = broadcast_limit(stored)
     if limit < 0:
         return False
     fixed = (NumericType, BooleanType, DateType, TimestampType)

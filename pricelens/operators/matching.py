@@ -1,17 +1,18 @@
 """Giving catalog printings a price: by name and set, by name and a guessed set, or by name alone."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import name_key, slug_to_title
 from pricelens.operators.catalog import Catalog
-from pricelens.operators.joins import is_small, lookup, lookup_evenly
+from pricelens.operators.joins import broadcast_limit, is_small, lookup, lookup_evenly
 from pricelens.operators.prices import CARD_SET_KEY, OFFER_TYPE, best_per_spelling, offer, offer_columns, with_keys
 from pricelens.operators.similarity import best_match, closest_match
 from pricelens.settings import SIMILARITY_CUTOFF, PricingSettings
-from pricelens.workspace import materialize
+from pricelens.workspace import input_bytes, materialize
 
 # Stages from the closest match to the loosest. A closer stage wins even at a lower price.
 EXACT, FUZZY, NAME = range(3)
@@ -48,12 +49,16 @@ def _in_guessed_sets(spellings: DataFrame, sets: DataFrame, settings: PricingSet
 
 def _join_offers(keyed: DataFrame, spellings: DataFrame, *offers: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Left-join tables that were reduced from ``spellings``, each on its keys."""
-    # No table outgrows the spellings, so a small load is matched without shuffling the catalog.
-    census = None if is_small(spellings) else materialize(keyed)
-    joined = keyed if census is None else census
-    for table, on in offers:
-        joined = lookup(joined, F.broadcast(table), on) if census is None else lookup_evenly(joined, table, on, census)
-    return joined
+    if is_small(spellings):
+        # No table outgrows the spellings, so a small load is matched without shuffling the catalog.
+        join, offers = lookup, [(F.broadcast(table), on) for table, on in offers]
+    elif input_bytes(keyed) <= broadcast_limit(keyed):
+        # One task could take this whole catalog, so no key of it is too hot.
+        join = lookup
+    else:
+        keyed = materialize(keyed)
+        join = partial(lookup_evenly, census=keyed)
+    return reduce(lambda joined, table_and_keys: join(joined, *table_and_keys), offers, keyed)
 
 
 def find_matches(

@@ -54,6 +54,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as Spark knows it without running a job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of costly per-row work, deal rows out to all cores if their input is too small to occupy them.
 
@@ -62,9 +68,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     tasks = cores(rows.sparkSession)
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
-    return rows.repartition(tasks) if input_bytes < tasks * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(tasks) if input_bytes(rows) < tasks * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
