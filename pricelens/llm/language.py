@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import GOLDEN, bounds_of, expand, find, opens_run, run_sums, salted
 from pricelens.llm.crf import forward_backward
-from pricelens.llm.frames import map_texts, sample_documents, with_text_columns
+from pricelens.llm.frames import map_texts, may_be_picked, sample_documents, uniform, with_text_columns
 from pricelens.llm.words import Words
+from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.ordering import top_per_group
+from pricelens.workspace import materialize
 
 UNDETERMINED = "und"
 _SLOT_BITS = 18
@@ -143,9 +145,12 @@ def fit_language_tagger(
     and from each text ``runs_per_text`` runs of words spread over its length. Every word takes its text's language.
     Runs are spliced at random into code-switched chains, from which the transitions are learned with the weights.
     """
-    eligible = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang").dropna()
-    picked = top_per_group(eligible, ["lang"], [F.xxhash64("doc_id")], texts_per_language, "place").drop("place")
-    sample = sample_documents(docs, picked, max_texts)
+    eligible = docs.select("doc_id", "lang").dropna()
+    sizes = materialize(eligible.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("texts")))
+    sized = lookup(eligible, broadcast_if_small(sizes), ["lang"])
+    likely = sized.where(may_be_picked("doc_id", texts_per_language, F.col("texts"))).drop("texts").distinct()
+    picked = top_per_group(likely, ["lang"], [uniform("doc_id")], texts_per_language, "place").drop("place")
+    sample = sample_documents(docs, materialize(picked), max_texts)
     runs = map_texts(sample, partial(_runs, runs_per_text=runs_per_text), "lang string, text string")
     runs = runs.where(F.col("text").rlike(r"\p{L}")).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages, labels = np.unique(runs["lang"].to_numpy(), return_inverse=True)
