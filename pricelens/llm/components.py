@@ -40,7 +40,7 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its least one."""
     found = lookup(edges, _least_neighbours(edges, "root"), ["root"])
-    return found.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    return found.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ import ctypes
 import math
 import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from pricelens.llm.words import SLICE_BYTES, text_slices
 from pricelens.operators.columns import with_costly_column
@@ -17,6 +18,8 @@ from pricelens.workspace import cores, materialize
 
 # The text whose words or windows one task can sort in memory.
 TEXT_BYTES_PER_SHARD = 8 << 20
+# Stored partitions that are smaller than this on average are read several to a task.
+STORED_BYTES_PER_TASK = 8 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The codes of two options of the GNU C library's allocator.
 _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
@@ -118,6 +121,31 @@ def settle(rows: DataFrame) -> DataFrame:
     return stored
 
 
+class Stored(NamedTuple):
+    """Checkpointed rows, and how many they are."""
+
+    rows: DataFrame
+    size: int
+
+
+def store(rows: DataFrame) -> Stored:
+    """``settle`` rows, measure them on the way, and have only as many tasks read them as their bytes call for.
+
+    A checkpoint keeps its partitions however little is left in them, and a shuffle pays for every pair of a map and
+    a reduce task. All cores still get a task.
+    """
+    measured, row_bytes = Observation(), sum(map(_value_bytes, rows.schema))
+    stored = settle(rows.observe(measured, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    tasks = math.ceil((measured.get["bytes"] or 0) / STORED_BYTES_PER_TASK)
+    return Stored(stored.coalesce(max(tasks, cores(rows.sparkSession))), measured.get["rows"])
+
+
+def _value_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return 8 + F.zeroifnull(F.octet_length(field.name)).cast("long")
+    return 8 + 8 * F.zeroifnull(F.array_size(field.name)) if isinstance(field.dataType, ArrayType) else F.lit(8)
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on the keys alone, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from pricelens.llm.arrays import expand, salted
 from pricelens.llm.bagminhash import band_keys, shingle_bags, signatures
 from pricelens.llm.components import connected_components
-from pricelens.llm.frames import ids_and_texts, map_texts, settle, unused_name
+from pricelens.llm.frames import Stored, ids_and_texts, map_texts, store, unused_name
 from pricelens.llm.words import Words
 from pricelens.operators.joins import lookup, lookup_evenly
-from pricelens.workspace import materialize, spread
+from pricelens.workspace import spread
 
 # Keeps rounding from tightening a bound that a pair meets exactly.
 _SLACK = 1e-9
 # Up to this many ids are broadcast to pick their texts where they lie. For more, the texts are shuffled.
 MAX_BROADCAST_IDS = 2_000_000
 
+_FINGERPRINT = ["print_low", "print_high"]
+_SKETCHES = "doc_id long, print_low long, print_high long, buckets array<long>"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -49,7 +52,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, with all its columns: that of the least id, then text. Rows with a null id all stay."""
-    firsts = lookup(docs, _id_set(_duplicates(docs, likeness)), ["doc_id"], "left_anti")
+    duplicates = _duplicates(docs, likeness)
+    firsts = lookup(docs, _id_set(Stored(duplicates, duplicates.count())), ["doc_id"], "left_anti")
     if docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").count() == 0:
         return firsts
     place, has_id = unused_name(docs, "place"), F.col("doc_id").isNotNull()
@@ -57,42 +61,36 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return numbered.where(F.col(place) == 1).drop(place).unionByName(docs.where(~has_id))
 
 
-def _id_set(rows: DataFrame) -> DataFrame:
-    """The different ``doc_id`` values, marked for broadcast if they count few enough."""
-    ids = materialize(rows.select("doc_id").distinct())
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+def _id_set(documents: Stored) -> DataFrame:
+    """The ``doc_id`` column of a table with one row for each, marked for broadcast if they count few enough."""
+    ids = documents.rows.select("doc_id")
+    return F.broadcast(ids) if documents.size <= MAX_BROADCAST_IDS else ids
 
 
 def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``root`` of every ``doc_id`` that is not the first of its class.
 
-    Equal multisets are merged first. Each bucket of a band then checks its members against one of them, which
-    settles a group of near copies in linear work. Only buckets that still span several classes are searched further.
+    Only the first document with each multiset takes part in the search. Each bucket of a band checks its members
+    against one of them, which settles a group of near copies in linear work. Only buckets that still span several
+    classes are searched further. Exact copies then go straight to their first document's root.
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    copies, members = _buckets(texts, likeness)
-    candidates = settle(lookup(texts, _id_set(members), ["doc_id"], "left_semi").distinct())
-
-    followers = materialize(_with_leaders(members).where("doc_id != leader"))
+    sketches = store(map_texts(texts, partial(_sketch, likeness=likeness), _SKETCHES)).rows
+    first_and_last = F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
+    originals = store(sketches.groupBy(*_FINGERPRINT, "buckets").agg(*first_and_last)).rows
+    members = store(_in_shared_buckets(originals)).rows
+    company = store(members.groupBy("doc_id").agg(F.sum("bucket_size").alias("company")))
+    candidates = store(lookup(texts, _id_set(company), ["doc_id"], "left_semi").distinct()).rows
+
+    followers = store(_with_leaders(members.drop("bucket_size"), company.rows).where("doc_id != leader")).rows
     near = connected_components(_verified(followers.select("doc_id", "leader"), candidates, likeness))
-    unsettled = lookup(candidates, _in_mixed_buckets(followers, near), ["doc_id"], "inner")
-    further = _verified(_possible_links(materialize(unsettled), likeness), candidates, likeness)
-    return connected_components(near.union(further).union(copies)).toDF("doc_id", "root")
-
-
-def _buckets(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
-    """Links from exact copies to their first document, and the buckets that those first documents share."""
-    schema = "doc_id long, print_low long, print_high long, buckets array<long>"
-    sketches = materialize(map_texts(texts, partial(_sketch, likeness=likeness), schema))
-    fingerprint = ["print_low", "print_high"]
-    firsts = sketches.groupBy(*fingerprint).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = lookup_evenly(sketches.drop("buckets"), firsts.where("first < last"), fingerprint, sketches, "inner")
-    copies = materialize(copies.where("doc_id > first"))
-    key = ["doc_id", *fingerprint]
-    originals = lookup(sketches, copies.select(*key), key, "left_anti")
-    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared")
-    return copies.select("doc_id", "first"), settle(lookup(entries, shared, ["bucket"], "left_semi").distinct())
+    copied = _with_classes(originals.where("doc_id < last"), near).select(*_FINGERPRINT, "class_id")
+    copies = lookup_evenly(sketches.drop("buckets"), copied, _FINGERPRINT, sketches, "inner")
+    links = near.union(copies.select("doc_id", "class_id"))
+    if (unsettled := store(_in_mixed_buckets(followers, near))).size:
+        searched = store(lookup(candidates, unsettled.rows, ["doc_id"], "inner")).rows
+        links = links.union(_verified(_possible_links(searched, likeness), searched.drop("class_id"), likeness))
+    return connected_components(links).toDF("doc_id", "root")
 
 
 def _sketch(part: pa.RecordBatch, likeness: Likeness) -> Iterator[list]:
@@ -103,18 +101,29 @@ def _sketch(part: pa.RecordBatch, likeness: Likeness) -> Iterator[list]:
     yield [part["doc_id"].take(worded), bags.fingerprints(0)[worded], bags.fingerprints(1)[worded], buckets]
 
 
-def _with_leaders(members: DataFrame) -> DataFrame:
+def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with every ``bucket`` that it shares with another, and the ``bucket_size``."""
+    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("shared")
+    shared = entries.groupBy("bucket").agg(is_shared, F.count("*").alias("bucket_size")).where("shared")
+    return lookup(entries, shared.drop("shared"), ["bucket"], "inner")
+
+
+def _with_leaders(members: DataFrame, company: DataFrame) -> DataFrame:
     """Add each bucket's ``leader``: the member with the most company over all bands, and so the most typical."""
-    sized = lookup(members, members.groupBy("bucket").count(), ["bucket"])
-    ranked = lookup(members, sized.groupBy("doc_id").agg(F.sum("count").alias("company")), ["doc_id"])
-    leader = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"]
-    return lookup(members, ranked.groupBy("bucket").agg(leader.alias("leader")), ["bucket"])
+    leader = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("leader")
+    return lookup(members, lookup(members, company, ["doc_id"]).groupBy("bucket").agg(leader), ["bucket"])
+
+
+def _with_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``class_id`` of each ``doc_id``: its root, or the id itself."""
+    rooted = lookup(rows, components.toDF("doc_id", "class_id"), ["doc_id"])
+    return rooted.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``class_id`` of the members of buckets that hold more than one class."""
-    classed = lookup(members, components.toDF("doc_id", "root"), ["doc_id"])
-    classed = classed.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class_id"))
+    classed = store(_with_classes(members.select("bucket", "doc_id"), components)).rows
     mixed = classed.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed")).where("mixed")
     return lookup(classed, mixed, ["bucket"], "left_semi").select("doc_id", "class_id").distinct()
 
@@ -133,11 +142,14 @@ def _possible_links(texts: DataFrame, likeness: Likeness) -> DataFrame:
     commonest_first = Window.partitionBy("doc_id", "bag").orderBy(F.desc("count"), "shingle")
     # If this is the rarest shingle that two texts share, their overlap is at most ``rest``.
     ranked = lookup(entries, common, ["shingle"], "inner").withColumn("rest", F.row_number().over(commonest_first))
-    prefixes = settle(ranked.where(F.col("rest") >= threshold * F.col("size")).drop("bag", "count"))
+    prefixes = store(ranked.where(F.col("rest") >= threshold * F.col("size")).drop("bag", "count")).rows
 
     by_class = prefixes.groupBy("shingle", "class_id").count()
-    owners = by_class.groupBy("shingle").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("owner"))
-    owned = lookup(prefixes, owners, ["shingle"]).withColumn("inside", F.col("class_id") == F.col("owner"))
+    owner = F.max(F.struct("count", "class_id"))["class_id"].alias("owner")
+    owners = by_class.groupBy("shingle").agg(owner, F.count("*").alias("classes"))
+    # A shingle that only one class has can pair nothing.
+    contested = lookup(prefixes, owners.where("classes > 1").drop("classes"), ["shingle"], "inner")
+    owned = store(contested.withColumn("inside", F.col("class_id") == F.col("owner")).drop("owner")).rows
     text = F.struct("doc_id", "class_id", "size", "rest")
     as_smaller = owned.where(F.col("rest") >= 2 * threshold / (1 + threshold) * F.col("size"))
     meets = F.explode(F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))).alias("inside")
@@ -163,7 +175,9 @@ def _occurrences(part: pa.RecordBatch, width: int) -> Iterator[list]:
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of ids whose whole texts reach the threshold. The second id may be that of a huge group's leader."""
-    pairs = materialize(pairs.toDF("doc_id", "other_id").distinct())
+    pairs, count = store(pairs.toDF("doc_id", "other_id").distinct())
+    if not count:
+        return pairs
     halves = lookup(pairs, texts, ["doc_id"], "inner")
     wholes = lookup_evenly(halves, texts.toDF("other_id", "other_text"), ["other_id"], pairs, "inner")
 

@@ -82,6 +82,14 @@ def test_neither_a_common_passage_nor_a_joined_group_is_paired_up(table):
     assert set(bag(near_duplicates._possible_links(texts, Likeness()))) == {(i, 2000) for i in range(1000, 1300)}
 
 
+def test_exact_copies_follow_their_original_and_an_id_with_two_texts_joins_their_classes(table):
+    draw = random.Random(5)
+    one, other, third = (" ".join(prose(draw, 80)) for _ in range(3))
+    rows = [(1, f"{one} more"), (5, one), (6, one), (6, other), (2, other), (7, other), (8, third), (9, third)]
+    classes = by_key(near_duplicate_classes(table(DOCS, rows)).distinct(), "doc_id", "class_id")
+    assert classes == {1: 1, 2: 1, 5: 1, 6: 1, 7: 1, 8: 8, 9: 8}
+
+
 def test_odd_rows_get_their_stated_classes(table):
     classes = near_duplicate_classes(with_clashing_columns(table(DOCS, ODD_DOCS)))
     assert bag(classes) == Counter((doc_id, -(2**63) if text == "a word" else doc_id) for doc_id, text, *_ in ODD_DOCS)
