@@ -34,6 +34,10 @@ FOLDS = 5
 _STEM_LETTERS = 5, 7
 _MIN_STRENGTH, _STRONG = 0.4, 0.8
 _NEARBY_WORDS = 5
+# A text speaks fully for a term that it has once in this many words, and in proportion for a rarer one.
+_WORDS_PER_MENTION = 100
+# Shares of a text are multiples of a power of two, so their sums are the same in any order.
+_SHARE_STEPS = 1024
 
 
 class _Terms(NamedTuple):
@@ -55,7 +59,10 @@ class _Terms(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """Sorted hashes of words and stems, with the number of toxic and of clean training texts that have each."""
+    """Sorted hashes of words and stems, with the number of toxic and of clean training texts that speak for each.
+
+    A text counts by how dense the term is in it. Otherwise the many rare words of long toxic texts would look toxic.
+    """
 
     terms: np.ndarray
     toxic: np.ndarray
@@ -131,7 +138,7 @@ def fit_toxicity(
 
 def _count_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The telling terms, sorted, and their numbers of texts by fold and then toxic or clean."""
-    partials = map_texts(sample, _texts_per_term, "term long, fold int, toxic int, texts long")
+    partials = map_texts(sample, _texts_per_term, "term long, fold int, toxic int, texts double")
     names = [(f"toxic_{fold}", f"clean_{fold}") for fold in range(FOLDS)]
     sums = [
         F.sum(F.when((F.col("fold") == fold) & (F.col("toxic") == toxic), F.col("texts")).otherwise(0)).alias(name)
@@ -159,7 +166,10 @@ def _texts_per_term(part: pa.RecordBatch) -> Iterator[list]:
         terms = _Terms.of(words)
         for hashes in terms.hashes:
             different, numbers = np.unique(hashes, return_inverse=True)
-            texts = np.bincount(pd.unique(numbers[terms.codes] * len(own) + words.owners) // len(own))
+            pairs, mentions = np.unique(numbers[terms.codes] * len(own) + words.owners, return_counts=True)
+            term, text = np.divmod(pairs, len(own))
+            steps = _SHARE_STEPS * _WORDS_PER_MENTION * mentions // words.counts[text]
+            texts = np.bincount(term, np.minimum(steps, _SHARE_STEPS)) / _SHARE_STEPS
             yield [different.view(np.int64), np.full(len(texts), fold), np.full(len(texts), toxic), texts]
 
 

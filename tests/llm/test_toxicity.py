@@ -48,6 +48,17 @@ def test_insults_count_when_disguised_or_aimed_and_at_the_end_of_a_long_text(tab
     assert [scores[i] >= 0.3 for i in range(len(endings))] == list(endings.values())
 
 
+def test_words_that_long_toxic_texts_merely_happen_to_share_stay_out_of_the_lexicon(table):
+    # Made-up texts: the toxic ones are full of "blorsat", and all mention the same harmless topics once.
+    draw, topics = random.Random(2), [f"{letter}{other}topic" for letter in "bcfg" for other in "hjpq"]
+    toxic = [" ".join([*prose(draw, 2000), *topics, *["blorsat"] * 30]) for _ in range(10)]
+    clean = [" ".join(prose(draw, 2000)) for _ in range(40)]
+    labels = table(LABELS, [(i, int(i < len(toxic))) for i in range(len(toxic + clean))])
+    lexicon = fit_toxicity(table(DOCS, list(enumerate(toxic + clean))), labels).lexicon
+    the_word_and_its_two_stems = 3
+    assert np.count_nonzero(lexicon.strengths(lexicon.terms)) == the_word_and_its_two_stems
+
+
 def test_odd_rows_all_get_a_probability(table, model):
     rows = model.score(with_clashing_columns(table(DOCS, ODD_DOCS))).collect()
     assert len(rows) == len(ODD_DOCS) and all(0 <= row.score < 0.3 for row in rows)
