@@ -33,17 +33,36 @@ class _StoredTable:
 
 
 class AppendTable(_StoredTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Whenever ``fan_in`` neighbouring versions hold about equally many appends, they are merged into one. So both the
+    folders that a reader opens and the times that a row is rewritten grow with the logarithm of the appends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 32):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2.")
+        super().__init__(spark, path, schema)
+        self.fan_in = fan_in
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows``."""
         if not self.has(number):
             with self.folder.publish(number, full=False) as path:
                 rows.select(*self.columns).write.parquet(path)
+            while run := self._ripe_run():
+                with self.folder.publish(run[-1].number, False, run[-1].number - run[0].number + run[0].span) as path:
+                    self._scan(run, self.schema).write.parquet(path)
+
+    def _ripe_run(self) -> list[Version]:
+        """The oldest run of versions whose first is no larger than the others' mean. It never has the newest."""
+        older = self.folder.live()[:-1]
+        runs = (older[start : start + self.fan_in] for start in range(len(older) - self.fan_in + 1))
+        return next((run for run in runs if run[0].span * self.fan_in <= sum(version.span for version in run)), [])
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self.folder.versions(), self.schema)
+        return self._scan(self.folder.live(), self.schema)
 
     def read_last(self) -> DataFrame:
         """The rows of the newest append."""

@@ -16,16 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources.documents import list_names, locate, write_document
 
-VERSION_NAME = re.compile(r"(v(\d+)-(full|delta)-[0-9a-f]+)")
+VERSION_NAME = re.compile(r"(v(\d+)-(full|delta)(\d*)-[0-9a-f]+)")
 # Markers are shelved by their number, so that finding the newest doesn't list all that were ever written.
 VERSIONS_PER_SHELF = 1000
 
 
 class Version(NamedTuple):
-    """A published subfolder. A full one stands alone; the others add to those before them."""
+    """A published subfolder. A full one stands alone; the others add to those before them.
+
+    It stands for the ``span`` numbers up to its own, which are more than one if it merges earlier versions.
+    """
 
     number: int
     full: bool
+    span: int
     path: str
 
 
@@ -44,8 +48,10 @@ class VersionedFolder:
         first_shelf = list_names(self.spark, self._markers)
         for shelf in sorted({0, *map(int, filter(str.isdigit, first_shelf))}, reverse=True):
             matches = map(VERSION_NAME.fullmatch, list_names(self.spark, self._shelf(shelf)) if shelf else first_shelf)
-            found = (match.groups() for match in matches if match)
-            versions = (Version(int(number), kind == "full", f"{self.path}/{name}") for name, number, kind in found)
+            versions = (
+                Version(int(number), kind == "full", int(span or 1), f"{self.path}/{name}")
+                for name, number, kind, span in (match.groups() for match in matches if match)
+            )
             yield from sorted(versions, reverse=True)
 
     def versions(self) -> list[Version]:
@@ -57,11 +63,12 @@ class VersionedFolder:
         return next(self._newest_first(), None)
 
     def live(self) -> list[Version]:
-        """The versions that make up the current output: the last full one and all after it."""
+        """The versions that make up the current output: the last full one and all after it, less those merged."""
         live = []
         for version in self._newest_first():
-            live.append(version)
-            if version.full:
+            if not live or version.number <= live[-1].number - live[-1].span:
+                live.append(version)
+            if live[-1].full:
                 break
         return live[::-1]
 
@@ -81,10 +88,10 @@ class VersionedFolder:
         return newest.path
 
     @contextmanager
-    def publish(self, number: int | None = None, full: bool = True) -> Iterator[str]:
+    def publish(self, number: int | None = None, full: bool = True, span: int = 1) -> Iterator[str]:
         """Yield a new path to write to, and make it current if the block ends without an error."""
         number = self.last_number() + 1 if number is None else number
-        name = f"v{number:08d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
+        name = f"v{number:08d}-{'full' if full else 'delta'}{span if span > 1 else ''}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         files, marker = locate(self.spark, f"{self._shelf(number // VERSIONS_PER_SHELF)}/{name}")
         files.create(marker, False).close()

@@ -36,6 +36,33 @@ def test_a_numbered_append_is_applied_once(spark, table, tmp_path):
     assert bag(stored.read()) == {(1,): 1, (2,): 1}
 
 
+def test_appends_are_merged_in_tiers_and_the_merged_ones_are_no_longer_read(spark, table, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), "n int", fan_in=2)
+    for number in range(1, 9):
+        stored.append(table("n int", [(number,), (None,)]))
+    assert [version.span for version in stored.folder.live()] == [4, 2, 1, 1]
+    assert bag(stored.read()) == {(None,): 8, **{(number,): 1 for number in range(1, 9)}}
+    assert bag(stored.read_last()) == {(None,): 1, (8,): 1}
+    superseded = {Path(version.path).name for version in stored.folder.superseded()}
+    assert len(superseded) == 8 and superseded.isdisjoint(Path(file).parent.name for file in stored.read().inputFiles())
+
+
+def test_merging_survives_a_stop_and_gaps_in_the_numbers(spark, table, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    stored = AppendTable(spark, str(tmp_path), "n int", fan_in=2)
+    for number in (3, 998):
+        stored.append(table("n int", [(number,)]), number)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(stored, "_scan", stop)
+        stored.append(table("n int", [(999,)]), 999)
+    for number in (999, 1005, 2000):
+        stored.append(table("n int", [(number,)]), number)
+    assert [version.number for version in stored.folder.live()] == [998, 1005, 2000]
+    assert bag(stored.read()) == {(number,): 1 for number in (3, 998, 999, 1005, 2000)}
+
+
 def test_upserts_replace_and_clear_whole_keys_through_a_compaction(spark, table, tmp_path):
     schema = "k string, n int"
     stored = KeyedTable(spark, str(tmp_path), schema, ["k"], max_deltas=2)
