@@ -33,7 +33,12 @@ def lookup(
 
 
 def lookup_evenly(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], census: DataFrame, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    census: DataFrame,
+    how: str = "left",
+    match_nulls: bool = False,
 ) -> DataFrame:
     """A ``lookup`` that spreads hot keys, null among them, over all tasks whatever the session's settings.
 
@@ -43,17 +48,28 @@ def lookup_evenly(
     """
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate <= broadcast_limit(table):
-        return lookup(rows, table, on, how)
+        return lookup(rows, table, on, how, match_nulls)
     key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
     shares = _hot_shares(census.select(key.alias("key")))
     if not shares:
-        return lookup(rows, table, on, how)
+        return lookup(rows, table, on, how, match_nulls)
     all_salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = (F.when(key == hot, math.ceil(share * all_salts)) for hot, share in shares.items())
     salts = F.coalesce(*counts, F.lit(1))
     values = (rows[f"`{field.name}`"] for field in rows.schema if isinstance(field.dataType, AtomicType))
     salted, every_salt = rows.withColumn("_salt", F.pmod(F.hash(*values), salts)), F.sequence(F.lit(0), salts - 1)
-    return lookup(salted, table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how).drop("_salt")
+    repeated = table.withColumn("_salt", F.explode(every_salt))
+    return lookup(salted, repeated, [*on, "_salt"], how, match_nulls).drop("_salt")
+
+
+def with_group_values(stored: DataFrame, groups: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each row the columns of its group, null being a group too. Both tables must be cheap to read.
+
+    ``groups`` is broadcast if it measures small enough. Otherwise the rows of hot groups are spread over all tasks.
+    """
+    if is_small(groups):
+        return lookup(stored, F.broadcast(groups), on, match_nulls=True)
+    return lookup_evenly(stored, groups, on, stored, match_nulls=True)
 
 
 def _hot_shares(keys: DataFrame) -> dict[int, float]:
