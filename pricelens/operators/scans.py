@@ -1,5 +1,7 @@
 """From set requests and paged answers to the cards of each set's latest complete scan."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from pricelens.functions.variants import VARIANT_POLICIES, last_variant, top_pri
 from pricelens.operators.joins import broadcast_if_small, is_small, lookup
 from pricelens.operators.ordering import top_per_group
 from pricelens.sources.feed import PAGE_KEY, distinct_pages, page_cards, parse_card_pages
-from pricelens.workspace import materialize, spread
+from pricelens.workspace import as_parquet, materialize, spread
 
 SCAN_KEY = ["scan_id", "set_slug"]
 PAGE_SIZE = 10
@@ -93,29 +95,48 @@ def latest_scans(stops: DataFrame, count: int = 1) -> DataFrame:
     return top_per_group(complete, ["set_slug"], [F.desc("ended_at"), F.desc("scan_id")], count, "recency")
 
 
-def latest_complete_scans(
-    pages: DataFrame, count: int = 1, page_size: int = PAGE_SIZE, slugs: DataFrame | None = None
-) -> DataFrame:
-    """``latest_scans`` of raw pages, for all sets or only the distinct ``slugs``.
-
-    A few sets are picked out before parsing and many after it, so that no join shuffles the bodies.
-    """
-    pages = spread(pages)
-    if slugs is not None and is_small(slugs):
-        pages, slugs = lookup(pages, F.broadcast(slugs), ["set_slug"], "inner"), None
-    latest = latest_scans(scan_stops(page_slots(parse_card_pages(pages), page_size)), count)
-    return latest if slugs is None else lookup(latest, slugs, ["set_slug"], "inner")
-
-
 def pages_of_scans(pages: DataFrame, scans: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The pages before the stop of each of the materialized ``scans``, once each and with the scan's columns."""
     chosen = lookup(pages.where(on_sequence(page_size)), broadcast_if_small(scans), SCAN_KEY, "inner")
     return distinct_pages(chosen.where("page_offset < stop_offset"))
 
 
-def cards_of_scans(pages: DataFrame, scans: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The cards of scans picked by ``latest_scans`` and materialized, with their scan's ``recency``."""
-    return page_cards(parse_card_pages(pages_of_scans(pages, scans, page_size)), "recency")
+class LatestScans(NamedTuple):
+    """The materialized ``latest_scans`` of some raw pages, and those pages ``parsed``."""
+
+    scans: DataFrame
+    parsed: DataFrame
+    page_size: int
+
+    @classmethod
+    def find(
+        cls,
+        pages: DataFrame,
+        count: int = 1,
+        page_size: int = PAGE_SIZE,
+        slugs: DataFrame | None = None,
+        keep_cards: bool = True,
+    ) -> "LatestScans":
+        """Find the ``count`` newest complete scans of all sets, or only of the distinct ``slugs``.
+
+        A few sets are picked out before parsing and many after it, so that no join shuffles the bodies. With
+        ``keep_cards`` the parsed pages are stored by column, so that ``cards`` parses no body a second time.
+        """
+        pages = spread(pages)
+        if slugs is not None and is_small(slugs):
+            pages, slugs = lookup(pages, F.broadcast(slugs), ["set_slug"], "inner"), None
+        parsed = parse_card_pages(pages).select(*PAGE_KEY, "fetched_at", "n_cards", "cards")
+        if keep_cards:
+            parsed = as_parquet(parsed)
+        latest = latest_scans(scan_stops(page_slots(parsed, page_size)), count)
+        if slugs is not None:
+            latest = lookup(latest, slugs, ["set_slug"], "inner")
+        return cls(materialize(latest), parsed, page_size)
+
+    def cards(self, scans: DataFrame | None = None) -> DataFrame:
+        """The cards of these scans, or of a materialized choice of them, with their scan's ``recency``."""
+        chosen = self.scans if scans is None else scans
+        return page_cards(pages_of_scans(self.parsed, chosen, self.page_size), "recency")
 
 
 def card_listings(cards: DataFrame, policy: str = "last") -> DataFrame:
@@ -153,10 +174,10 @@ def variant_policy_gap(cards: DataFrame) -> DataFrame:
 
 def rescan_changes(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The names that a set's newest complete scan adds, removes or reprices against the one before."""
-    scans = latest_complete_scans(pages, 2, page_size)
-    rescanned = scans.withColumn("_scans", F.expr("count(*) OVER (PARTITION BY set_slug)")).where("_scans = 2")
+    latest = LatestScans.find(pages, 2, page_size)
+    rescanned = latest.scans.withColumn("_scans", F.expr("count(*) OVER (PARTITION BY set_slug)")).where("_scans = 2")
     names = (
-        card_listings(cards_of_scans(pages, materialize(rescanned), page_size))
+        card_listings(latest.cards(materialize(rescanned)))
         .groupBy("set_slug", "name")
         .agg(
             F.expr("bool_or(recency = 2) AS in_old"),

@@ -15,7 +15,7 @@ from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.ordering import top_per_group
 from pricelens.plans.scanning import Feed
 from pricelens.sources.csv_tables import export_csv
-from pricelens.sources.feed import listed_sets, parse_card_pages
+from pricelens.sources.feed import listed_sets, page_cards, parse_card_pages
 from pricelens.sources.lookups import CARD_ANSWER_SCHEMA, DEAREST_FIRST, CardSource, SetListSource, ask_once
 from pricelens.sources.paging import PASSING_ERRORS, PageArchive, PageSource, Patience
 from pricelens.sources.snapshots import SnapshotFolder
@@ -76,8 +76,8 @@ def scan_requests(
     ``not_found`` or its scan's, with the ``stop_offset`` and, if there is a snapshot, its ``n_cards``.
     """
     resolved, feed, status = fetch_requested(requests, set_source, page_source, output, run, retries)
-    complete = status.where("outcome = 'complete'").selectExpr(*scans.SCAN_KEY, "stop_offset", "1 AS recency")
-    listings = scans.card_listings(scans.cards_of_scans(feed.pages, complete))
+    complete = status.where("outcome = 'complete'").select(*scans.SCAN_KEY, "stop_offset")
+    listings = scans.card_listings(page_cards(parse_card_pages(scans.pages_of_scans(feed.pages, complete))))
     snapshots = SnapshotFolder(requests.sparkSession, f"{output}/snapshots")
     snapshots.replace(listings, ["page_offset", "card_index"], complete)
 

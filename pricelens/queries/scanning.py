@@ -10,7 +10,7 @@ from pricelens.sources.csv_tables import export_csv
 from pricelens.sources.paging import PageArchive, Patience, saved_feed
 from pricelens.sources.tables import read_table
 from pricelens.sources.versions import export_parquet
-from pricelens.workspace import materialize, new_folder, spread
+from pricelens.workspace import new_folder, spread
 
 CARD_PLACE = ("scan_id", "page_offset", "card_index")
 LISTING = ("set_slug", "name", "rarity", "variant", "condition", "price")
@@ -37,7 +37,7 @@ def report_top_cards(spark: SparkSession, data_dir: str, output: str | None = No
 def unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that no snapshot can answer, to show which names to correct and which sets to scan."""
     requests = read_table(spark, data_dir, "scan_requests")
-    return scanning.RequestedScans.find(requests, inputs.feed(spark, data_dir)).unserved()
+    return scanning.RequestedScans.find(requests, inputs.feed(spark, data_dir), keep_cards=False).unserved()
 
 
 def scan_set_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def max_variant_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_policy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per set how much keeping each card's last variant understates its value."""
     pages = read_table(spark, data_dir, "card_pages")
-    return scans.variant_policy_gap(scans.cards_of_scans(pages, materialize(scans.latest_complete_scans(pages))))
+    return scans.variant_policy_gap(scans.LatestScans.find(pages).cards())
 
 
 def rescan_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
