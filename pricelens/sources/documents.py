@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [name[:-1] for name in listing.split(f"{paths[0].getParent().toString()}/")[1:]]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    files, location = locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Write a new JSON file; an existing one is an error."""
     files, location = locate(spark, path)

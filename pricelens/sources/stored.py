@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelens.operators.joins import lookup
+from pricelens.sources.documents import folder_bytes
 from pricelens.sources.tables import small_table
 from pricelens.sources.versions import Version, VersionedFolder
 
+# Opening a version costs about as much as reading this many bytes, so a smaller one weighs as much in a merge.
+MIN_VERSION_BYTES = 1 << 20
+
+
+def _span(run: Sequence[Version]) -> int:
+    """How many numbers some neighbouring versions stand for."""
+    return run[-1].number - run[0].number + run[0].span
+
 
 class _StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -51,7 +60,7 @@ class AppendTable(_StoredTable):
             with self.folder.publish(number, full=False) as path:
                 rows.select(*self.columns).write.parquet(path)
             while run := self._ripe_run():
-                with self.folder.publish(run[-1].number, False, run[-1].number - run[0].number + run[0].span) as path:
+                with self.folder.publish(run[-1].number, False, _span(run)) as path:
                     self._scan(run, self.schema).write.parquet(path)
 
     def _ripe_run(self) -> list[Version]:
@@ -72,9 +81,10 @@ class AppendTable(_StoredTable):
 class KeyedTable(_StoredTable):
     """A table in which a write replaces all rows of the keys it holds and leaves the rest untouched.
 
-    A write costs only its own rows. Reading drops the rows that a later write replaced, and after
-    ``max_deltas`` writes the table is rewritten whole so that reading stays cheap. Null is a key
-    like any other, and a key may have many rows.
+    A write costs only its own rows, and reading drops the rows that a later write replaced. Once
+    ``max_deltas`` versions have piled up, the newest are merged so that reading stays cheap. A large
+    version is left alone until those after it have grown as large. Null is a key like any other, and
+    a key may have many rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_deltas: int = 16):
@@ -95,18 +105,31 @@ class KeyedTable(_StoredTable):
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._write(changes, number, full=not live)
         if len(live) >= self.max_deltas:
-            self._write(self.read(), number, full=True)
+            self._merge(self.folder.live())
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them after later writes."""
-        live = self.folder.live()
+        return self._last_writes(self.folder.live()).where("_cleared IS NULL").drop("_cleared")
+
+    def _last_writes(self, run: Sequence[Version]) -> DataFrame:
+        """What some neighbouring versions last wrote for each key: its rows, a mark that clears it, or both."""
         schema = f"{self.schema}, _version bigint, _cleared boolean"
-        rows = self._scan(live, schema).where("_cleared IS NULL")
-        if len(live) > 1:
-            rewritten = self._scan(live[1:], schema).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        rows = self._scan(run, schema)
+        if len(run) > 1:
+            rewritten = self._scan(run[1:], schema).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
             rows = lookup(rows, rewritten, self.keys, match_nulls=True).where("_newest IS NULL OR _version = _newest")
-        return rows.select(*self.columns)
-
-    def _write(self, rows: DataFrame, number: int, full: bool) -> None:
-        with self.folder.publish(number, full) as path:
+        return rows.select(*self.columns, "_cleared")
+
+    def _merge(self, live: Sequence[Version]) -> None:
+        """Merge from the oldest version that is no larger than all after it together, or else the last two."""
+        sizes = [max(folder_bytes(self.spark, version.path), MIN_VERSION_BYTES) for version in live]
+        outgrown = (place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :]))
+        run = live[next(outgrown, -2) :]
+        if run[0].full:
+            self._write(self.read(), run[-1].number, full=True)
+        else:
+            self._write(self._last_writes(run), run[-1].number, full=False, span=_span(run))
+
+    def _write(self, rows: DataFrame, number: int, full: bool, span: int = 1) -> None:
+        with self.folder.publish(number, full, span) as path:
             rows.withColumn("_version", F.lit(number).cast("bigint")).write.parquet(path)

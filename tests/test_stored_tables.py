@@ -83,6 +83,26 @@ def test_upserts_replace_and_clear_whole_keys_through_a_compaction(spark, table,
     assert bag(stored.read()) == expected
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricelens.sources.stored.MIN_VERSION_BYTES", 1024)
+    schema = "k bigint, n bigint"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["k"], max_deltas=3)
+    stored.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS k", "xxhash64(id) AS n"))
+    first, expected = stored.folder.newest(), by_key(stored.read(), "k", "n")
+    steps = [({1: 1}, [None]), ({2: 2}, [1]), ({-3: 3}, [2]), ({1: 4}, [1, 4]), ({5: 5}, [-3]), ({2: 6}, [])]
+    for step, (rows, cleared) in enumerate(steps, 1):
+        stored.upsert(table(schema, rows.items()), 300 * step, table("k bigint", zip(cleared)))
+        expected = {key: n for key, n in expected.items() if key not in cleared} | rows
+        assert by_key(stored.read(), "k", "n") == expected
+        assert stored.folder.live()[0] == first and len(stored.folder.live()) <= 3
+
+    for _ in range(2):
+        stored.upsert(spark.range(10, 30_000).selectExpr("id AS k", "xxhash64(-id) AS n"))
+    assert first in stored.folder.superseded()
+    untouched = {key: n for key, n in expected.items() if key < 10}
+    assert by_key(stored.read().where("k IS NULL OR k < 10"), "k", "n") == untouched
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_an_older_scan_never_replaces_a_newer_one(spark, table, tmp_path, order):
     def listing(slug, name, minute):
