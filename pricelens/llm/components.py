@@ -6,7 +6,7 @@ See Kiveris and others, "Connected components in MapReduce and beyond" (2014).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import lookup_evenly
 from pricelens.workspace import as_parquet
 
 
@@ -39,11 +39,11 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at its least one."""
-    found = lookup(edges, _least_neighbours(edges, "root"), ["root"])
+    found = lookup_evenly(edges, _least_neighbours(edges, "root"), ["root"], edges)
     return found.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
-    found = lookup(edges, _least_neighbours(edges, "node"), ["node"])
+    found = lookup_evenly(edges, _least_neighbours(edges, "node"), ["node"], edges)
     return found.selectExpr("if(root = least, node, root) AS node", "least AS root")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.frames import uniform, unused_name
 from pricelens.llm.words import WORD
-from pricelens.operators.joins import broadcast_if_small, lookup
+from pricelens.operators.joins import lookup, with_group_values
 from pricelens.workspace import materialize
 
 # The mean number of residuals that meet at a node of the reduction tree.
@@ -70,7 +70,7 @@ def _rounded_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sources = units.groupBy("source").agg(F.sum(words).alias("source_size"), F.count("*").alias("units"))
     targets = materialize(source_targets(sources, recipe))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    entrants = lookup(units, broadcast_if_small(targets), ["source"], match_nulls=True).select(
+    entrants = with_group_values(units, targets, ["source"]).select(
         "source",
         F.pmod("identity", F.ceil(F.col("units") / FAN_IN)).alias("node"),
         F.struct(

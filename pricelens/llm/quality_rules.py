@@ -13,7 +13,7 @@ from pricelens.llm.frames import ids_and_texts
 from pricelens.llm.hash_arrays import Finder
 from pricelens.llm.kneser_ney import Counting, Trigrams, count_model, language_key, log_perplexities
 from pricelens.llm.words import Words
-from pricelens.operators.joins import broadcast_if_small, lookup
+from pricelens.operators.joins import with_group_values
 from pricelens.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -63,8 +63,8 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     measured = model.consult(texts, _model_keys, _measure, _MEASURES, rules.max_broadcast_bytes, rules.sharded_passes)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     judged = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)
-    bands = broadcast_if_small(materialize(_bands(judged.where("NOT base_failed"), rules)))
-    return lookup(judged, bands, ["lang"], match_nulls=True).select(
+    bands = materialize(_bands(judged.where("NOT base_failed"), rules))
+    return with_group_values(judged, bands, ["lang"]).select(
         *judged.drop("lang", "log_perplexity").columns,
         (~F.col("base_failed") & F.col("log_perplexity").between(F.col("low"), F.col("high"))).alias("kept"),
         F.when(F.col("n_words") > 0, F.exp("log_perplexity")).alias("perplexity"),

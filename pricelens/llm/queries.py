@@ -95,7 +95,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     model = quality_model(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
     scored = model.score(pages.where(F.col("html").isNotNull()).select("url", main_text(F.col("html")).alias("text")))
-    judged = judge_urls(pages, scored.select("url", (F.col("score") < MIN_QUALITY).alias("bad")), URL_POLICY)
+    outcomes = scored.select("url", (F.col("score") < MIN_QUALITY).alias("bad"))
+    judged = judge_urls(pages.select("page_id", "url"), outcomes, URL_POLICY)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
 
 

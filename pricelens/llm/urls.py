@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import text_or_default
 from pricelens.llm.arrays import sigmoid
 from pricelens.llm.frames import unused_name
-from pricelens.operators.joins import broadcast_if_small, lookup
+from pricelens.operators.joins import lookup_evenly, with_group_values
 from pricelens.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -79,7 +79,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPol
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
     known = host_reputations(outcomes.select("url", F.col("bad").cast("boolean")).union(unlabelled), policy)
     known = known.select(F.col("host").alias(key), F.struct("bad_share", "bad_share_bound").alias(found))
-    judged = lookup(pages.withColumn(key, host_of(url)), broadcast_if_small(materialize(known)), [key])
+    judged = with_group_values(pages.withColumn(key, host_of(url)), materialize(known), [key])
     rule = _longest_rule(F.col("host"), F.col("path"), policy.rules)
     by_reputation = F.when(F.col(found)["bad_share_bound"] > policy.max_bad_share, BLOCK).otherwise(ALLOW)
     verdicts = {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)}
@@ -120,7 +120,7 @@ def host_reputations(outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> Da
 
     nodes = evidence("web").withColumns({"alpha": F.col("bad") + 1.0, "mass": F.col("pages") + 2.0})
     for parent, child in (("web", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        children = lookup(evidence(parent, child), nodes.select(parent, "alpha", "mass"), [parent])
+        children = lookup_evenly(evidence(parent, child), nodes.select(parent, "alpha", "mass"), [parent], hosts)
         others = F.col("mass") - F.col("passed_pages")
         children = materialize(children.withColumn("expected", (F.col("alpha") - F.col("passed_bad")) / others))
         # The prior is no surer than the spread among children allows, nor than the parent's own evidence.
