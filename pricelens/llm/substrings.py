@@ -99,8 +99,9 @@ def _blocks(part: pa.RecordBatch, width: int) -> Iterator[list]:
 def _routes(texts: DataFrame, width: int) -> DataFrame:
     """Pair each block with earlier documents' blocks, so that every repeated window has a reference that holds it.
 
-    Repeats within a slice of the input are routed on the spot, and only each window's first holder there enters
-    the index. So a window that a third of the corpus shares has one entry per slice, and many references.
+    Repeats within a slice of the input are routed on the spot. Only the least document that holds a window there
+    enters the index, once for each of its blocks with that window, as another slice may have an earlier holder.
+    So a window that a third of the corpus shares has one document's entries per slice, and many references.
     Two different windows with one 64-bit fingerprint can cost a route, but can never remove a word wrongly.
     """
     shards = text_shards(texts)
@@ -152,7 +153,7 @@ def _different_rows(table: np.ndarray) -> np.ndarray:
 
 
 def _first_holders(prints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entry holds each fingerprint first, and the different routes to those from later documents."""
+    """Which entries stand for each fingerprint's least document, one per block, and the routes from later ones."""
     order = np.argsort(prints)
     opens = opens_run(prints[order])
     shared = ~(opens & np.roll(opens, -1))
@@ -162,6 +163,8 @@ def _first_holders(prints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray)
     holders = np.minimum.reduceat(np.where(later, len(prints), entries), starts)
     is_first = np.ones(len(prints), bool)
     is_first[entries] = entries == holders[groups]
+    elsewhere = entries[~later & (blocks[entries] != blocks[holders][groups])]
+    is_first[elsewhere] = ~pd.DataFrame({"print": prints[elsewhere], "block": blocks[elsewhere]}).duplicated()
     targets, references = entries[later], holders[groups[later]]
     routes = np.column_stack([doc_ids[targets], blocks[targets], doc_ids[references], blocks[references]])
     return is_first, _different_rows(routes)

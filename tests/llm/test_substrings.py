@@ -52,3 +52,16 @@ def test_a_passage_in_every_document_gives_each_one_route(spark):
     docs = spark.range(0, 3000, 1, 6).selectExpr("id AS doc_id", "'own' || id || repeat(' la', 40) AS text")
     routes = substrings._routes(docs, 13).toPandas()
     assert len(routes) == 2999 and routes.reference_id.value_counts().max() < 600
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_every_repeat_of_a_passage_is_removed_wherever_its_earlier_holder_lies(spark, partitions):
+    # Made-up texts: the later two repeat the first one's passage more than a block apart.
+    passage = [f"shared{i}" for i in range(60)]
+    rows = [(2, " ".join(passage))]
+    for doc_id in (900, 901):
+        rows.append((doc_id, " ".join([*passage, *(f"own{doc_id}x{i}" for i in range(540)), *passage])))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, partitions), "doc_id long, text string")
+    found = remove_duplicate_spans(docs).collect()
+    assert {row.doc_id: row.n_removed for row in found} == {2: 0, 900: 120, 901: 120}
+    assert {row.doc_id: tuple(split(row.text)) for row in found} == dict(without_earlier_passages(rows))
