@@ -70,7 +70,7 @@ def log_perplexities(words: Words, languages: pa.Array, find: Finder) -> np.ndar
     singles, pairs = find(_extend(grams.language, grams.third)), find(_extend(grams.language, *grams[2:]))
     single_contexts, pair_contexts = np.roll(singles, 1, axis=0), np.roll(pairs, 1, axis=0)
     single_contexts[bounds[:-1]], pair_contexts[bounds[:-1]] = singles[bounds[1:] - 1], 0
-    triples, possible = np.zeros_like(pairs), np.flatnonzero((pairs[:, 0] > 0) & (pair_contexts[:, 1] > 0))
+    triples, possible = np.zeros_like(pairs), np.flatnonzero((pairs[:, 1] > 0) & (pair_contexts[:, 1] > 0))
     triples[possible] = find(_extend(*(column[possible] for column in grams)))
 
     chances = 1 / (vocabulary[:, 1].astype(float) + 1)
@@ -85,8 +85,8 @@ class Counting:
     """How the model is built.
 
     All n-grams are counted, and all set the totals and discounts. One whose Kneser-Ney count is under ``min_count``
-    is then not stored, and its mass goes to the lower order. ``passes`` only saves disk: each pass reads the whole
-    corpus and shuffles its share of the trigrams.
+    then gives its mass to the lower order, and is stored only if a longer one may need it. ``passes`` only saves disk:
+    each pass reads the whole corpus and shuffles its share of the trigrams.
     """
 
     min_count: int = 5
@@ -121,7 +121,7 @@ def count_model(texts: DataFrame, counting: Counting = Counting()) -> HashArrays
 def _discount(frequencies: DataFrame) -> Column:
     """What is taken from a count of 1, of 2, and of 3 or more, at each order. Half of it where the estimate fails."""
     found = {(-order, count): n for order, count, n in frequencies.groupBy("order", "context").sum("count").collect()}
-    discount = F.when(F.col("order") == 0, 0.0)
+    discount = F.when(F.col("count") == 0, 0.0)
     for order in (1, 2, 3):
         n = [found.get((order, count), 0) for count in range(5)]
         for count in (1, 2, 3):
@@ -155,15 +155,16 @@ def _tally(blocks: pa.Table, counting: Counting, shards: int) -> Iterator[list]:
     # Nothing precedes the start of a text, so there the plain count stands in for the continuation count.
     pair_counts = np.where(second == _EDGE, occurrences, predecessors)
 
-    stored = pair_counts >= counting.min_count
+    # Both bigrams of a frequent trigram occur at least as often as it does, however few words precede them.
+    stored = occurrences >= counting.min_count
+    own_counts = np.where(pair_counts >= counting.min_count, pair_counts, 0)
     frequent = np.flatnonzero((counts >= counting.min_count) & (grams.second != _EDGE))
-    frequent = frequent[stored[np.searchsorted(pairs, pair_keys[frequent])]]
     contexts = _extend(language, second)
     leading, leader, totals = _sum_by(contexts, pair_counts)
     trailing, trailer, continuations = _sum_by(_extend(language, third), np.ones_like(pair_counts))
     tallies = [
         _table(triples[frequent], _extend(*(column[frequent] for column in grams[:3])), 3, counts[frequent], 0),
-        _table(pairs[stored], contexts[stored], 2, pair_counts[stored], occurrences[stored]),
+        _table(pairs[stored], contexts[stored], 2, own_counts[stored], occurrences[stored]),
         _table(leading, language[leader], 1, 0, totals),
         _table(trailing, language[trailer], 1, continuations, 0),
         _frequencies(3, counts[grams.second != _EDGE]),
@@ -178,7 +179,10 @@ def _final_tallies(blocks: pa.Table, counting: Counting) -> Iterator[np.ndarray]
     _, languages, _, counts, _ = tallies[:, tallies[2] == 1]
     languages, _, totals, sizes = _sum_by(languages, counts, np.ones_like(counts))
     per_language = _table(languages, languages, 0, 0, totals), _table(_extend(languages, _VOCABULARY), 0, 0, 0, sizes)
-    kept = tallies[:, (tallies[2] != 1) | (tallies[3] >= counting.min_count)]
+    rare = (tallies[2] == 1) & (tallies[3] < counting.min_count)
+    tallies[3, rare] = 0
+    # The edge is the context of every first word, however few different words end a text.
+    kept = tallies[:, ~rare | (tallies[0] == _extend(tallies[1], _EDGE))]
     yield np.hstack([kept, *per_language, _frequencies(1, counts)]).view(np.int64)
 
 

@@ -21,12 +21,12 @@ class PlainKneserNey:
         triples = Counter({gram: count for gram, count in triples.items() if gram[2] is not None})
         singles = Counter((lang, third) for lang, _, third in pairs)
         self.vocabulary = Counter(lang for lang, _ in singles)
-        self.own, self.totals, self.kept = {(lang,): 0 for lang in self.vocabulary}, Counter(), Counter()
+        self.own, self.totals, self.kept = {}, Counter(), Counter()
         for counts in (singles, pairs, triples):
             n = Counter(counts.values())
             for gram, count in counts.items():
                 self.totals[gram[:-1]] += count
-                if count >= min_count and (counts is not triples or (gram[0], *gram[2:]) in self.own):
+                if count >= min_count:
                     k = min(count, 3)
                     discount = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k]
                     self.own[gram] = count - (discount if 0 < discount < k else k / 2)
@@ -39,8 +39,7 @@ class PlainKneserNey:
     def chance(self, lang, first, second, third):
         chance = 1 / (self.vocabulary[lang] + 1)
         for context in ((lang,), (lang, second), (lang, first, second)):
-            if context in self.own:
-                total = self.totals[context]
+            if total := self.totals[context]:
                 chance = (self.own.get((*context, third), 0) + (total - self.kept[context]) * chance) / total
         return chance
 
@@ -94,6 +93,17 @@ def test_measures_and_perplexities_equal_the_plain_ones(table, rows, rules):
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_fixed_wording_is_scored_by_its_trigrams(table, rows):
+    # A made-up notice whose words always follow the same words, also as the only text of a language.
+    notice = " ".join(f"clause{i}" for i in range(20))
+    docs = rows[:240] + [(i, notice, "bb" if i < 30 else "cc") for i in range(40)]
+    judged = apply_quality_rules(table(DOCS, docs), Rules(counting=Counting(passes=1)))
+    found = {row.doc_id: row.perplexity for row in judged.collect()}
+    model = PlainKneserNey(docs, Counting().min_count)
+    assert found[0] < 2
+    assert found == pytest.approx({i: model.perplexity(text, lang) for i, text, lang in docs}, rel=1e-4)
+
+
 def test_each_language_has_a_band_with_two_sides(table, rows):
     # Made-up noise, and made-up spam that shuffles six keywords.
     noise, keywords = " ".join(f"noise{i}" for i in range(60)), [f"keyword{i}" for i in range(6)]
