@@ -17,8 +17,7 @@ from pricelens.llm.urls import ALLOW, BLOCK, Rule, UrlPolicy, judge_urls, main_t
 
 MIN_QUALITY, MIN_TOXICITY = 0.5, 0.3
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_copies=2)
-# The documents aren't deduplicated yet, so the lower side of the perplexity bands is wide.
-RULES = Rules(lower_fence=8)
+RULES = Rules()
 URL_POLICY = UrlPolicy(
     rules=(
         Rule(ALLOW, "com", "/"),

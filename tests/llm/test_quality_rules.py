@@ -1,11 +1,13 @@
 import math
 import random
+import statistics
 from collections import Counter
 
 import pytest
 
 from pricelens.llm.kneser_ney import Counting
 from pricelens.llm.quality_rules import Rules, apply_quality_rules
+from pricelens.llm.queries import RULES
 from tests.builders import bag
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, split, windows, with_clashing_columns
 
@@ -114,3 +116,16 @@ def test_each_language_has_a_band_with_two_sides(table, rows):
     assert set(judged.doc_id[judged.perplexity < judged.min_perplexity]) == set(range(2, 22))
     assert set(judged.doc_id[judged.kept]) == set(range(100, 340))
     assert judged.max_perplexity.nunique() == 2
+
+
+def test_the_production_rules_reject_spam_far_below_the_first_quartile(table, rows):
+    # Made-up spam that shuffles six keywords.
+    draw, keywords = random.Random(0), [f"keyword{i}" for i in range(6)]
+    spam = [(2 + i, " ".join(draw.choices(keywords, k=20)), "bb") for i in range(20)]
+    model = PlainKneserNey(rows[:240] + spam, RULES.counting.min_count)
+    scores = {i: math.log(model.perplexity(text, lang)) for i, text, lang in rows[120:240] + spam}
+    first, _, third = statistics.quantiles([round(score, 2) for score in scores.values()], method="inclusive")
+    far_below = {i for i, score in scores.items() if score < first - 3 * max(third - first, RULES.min_range)}
+    judged = apply_quality_rules(table(DOCS, rows[:240] + spam), RULES).toPandas()
+    assert far_below and far_below <= set(range(2, 22))
+    assert set(judged.doc_id[~judged.kept]) == far_below
