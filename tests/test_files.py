@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from pricelens.operators.prices import price_list
-from pricelens.sources import price_files
+from pricelens.sources import folders, price_files
 from pricelens.sources.csv_tables import export_csv, read_csv
 from pricelens.sources.folders import read_folder
 from pricelens.sources.price_files import NoUsableFilesError, PriceFiles
@@ -115,6 +115,18 @@ def test_a_folder_without_usable_files_is_an_error(spark, tmp_path, name, messag
         PriceFiles(files).require_usable()
 
 
+@pytest.mark.parametrize("reachable", [True, False], ids=["in_tasks", "hadoop_only"])
+def test_overlooked_dumps_are_copied_by_tasks_where_they_reach_the_store(spark, tmp_path, monkeypatch, reachable):
+    if reachable:
+        monkeypatch.setattr(folders, "_copy", lambda *_: pytest.fail("A dump was copied outside a task."))
+    else:
+        monkeypatch.setattr(folders, "_uri", lambda _, path: "viewfs://store/dumps")
+    # Made-up dumps.
+    dumps = {"_a %41_data.csv": "set,name,price\ns,a,5\n", ".b_data.csv": "set,name,price\ns,b,6\n"}
+    folder = write_files(tmp_path / "a %20#b", {**dumps, "_empty_data.csv": "", "_folder_data.csv/inner": "x"})
+    assert by_key(read_folder(spark, folder), "file_name", "content") == {**dumps, "_empty_data.csv": "\n"}
+
+
 def test_csv_tables_keep_their_values(spark, table, tmp_path):
     texts = ["a\r\nb", "a\nb", " x ", "None", 'q"q', "b\\", '\\"', '""', "#c", "ゼ’", "\n", None]
     rows = [(text, 2**63 - 1 - i, [math.inf, -math.inf, 1e-300][i % 3]) for i, text in enumerate(texts)]
