@@ -17,6 +17,14 @@ def select_available(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
     return rows.select(*(name for name in wanted if name in present))
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 

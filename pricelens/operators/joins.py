@@ -1,4 +1,4 @@
-"""Many-to-one joins whose many side may be huge and have a hot key."""
+"""Joins whose inputs may be huge and have a hot key."""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BooleanType, DateType, NumericType, TimestampType
 
-from pricelens.workspace import shuffle_partitions
+from pricelens.operators.columns import unused_name
+from pricelens.workspace import materialize, shuffle_partitions
 
 # A key with this share of the rows is spread over all tasks. Salts fall on tasks by hash, so each needs several.
 HOT_SHARE = 0.01
@@ -27,7 +28,7 @@ def lookup(
     """
     if not match_nulls:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
-    aliases = {key: f"_lookup_{key}" for key in on}
+    aliases = {key: unused_name(f"_lookup_{place}", rows, table) for place, key in enumerate(on)}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
@@ -57,9 +58,34 @@ def lookup_evenly(
     counts = (F.when(key == hot, math.ceil(share * all_salts)) for hot, share in shares.items())
     salts = F.coalesce(*counts, F.lit(1))
     values = (rows[f"`{field.name}`"] for field in rows.schema if isinstance(field.dataType, AtomicType))
-    salted, every_salt = rows.withColumn("_salt", F.pmod(F.hash(*values), salts)), F.sequence(F.lit(0), salts - 1)
-    repeated = table.withColumn("_salt", F.explode(every_salt))
-    return lookup(salted, repeated, [*on, "_salt"], how, match_nulls).drop("_salt")
+    salt = unused_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*values), salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*on, salt], how, match_nulls).drop(salt)
+
+
+def tiled(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a many-to-many join a ``tile``, to be joined on together with the keys.
+
+    Two rows with the same keys meet in exactly one tile, and a tile has about ``tile_rows`` of each side at most.
+    Only the rows of crowded keys are repeated. Both sides must be cheap to read.
+    """
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    parts = [
+        F.expr(f"greatest(ceil(count_if({side}) / {tile_rows}), 1) AS {name}")
+        for side, name in (("_is_left", "_down"), ("NOT _is_left", "_across"))
+    ]
+    crowded = broadcast_if_small(materialize(sides.groupBy(*on).agg(*parts).where("_down * _across > 1")))
+
+    def with_tiles(rows: DataFrame, tiles: str) -> DataFrame:
+        values = (rows[f"`{field.name}`"] for field in rows.schema if isinstance(field.dataType, AtomicType))
+        sized = lookup(rows.withColumn("_draw", F.xxhash64(*values)), crowded, on).fillna(1, ["_down", "_across"])
+        return sized.withColumn("tile", F.explode(F.expr(tiles))).drop("_draw", "_down", "_across")
+
+    return (
+        with_tiles(left, "sequence(pmod(_draw, _down) * _across, (pmod(_draw, _down) + 1) * _across - 1)"),
+        with_tiles(right, "sequence(pmod(_draw, _across), _down * _across - 1, _across)"),
+    )
 
 
 def with_group_values(stored: DataFrame, groups: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import ordering
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import lookup, lookup_evenly, tiled
 from pricelens.operators.ordering import numbered, running_totals, top_per_group, top_rows
 from tests.builders import bag, by_key
 
@@ -75,3 +75,20 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, as_if_large, c
 
     assert "skew=true" in regrouped(lookup(rows, totals, ["k"]))
     assert "skew=true" not in regrouped(rows.join(totals, "k", "left"))
+
+
+def test_columns_named_like_working_ones_survive_a_salted_lookup(spark, as_if_large):
+    own = ["_lookup_0", "_LOOKUP_1", "_lookup_k", "_salt"]
+    rows = spark.range(300).selectExpr("id % 2 AS k", "id", *(f"'mine' AS {name}" for name in own))
+    joined = lookup_evenly(rows, spark.range(2).selectExpr("id AS k", "-id AS _salt_"), ["k"], rows)
+    assert joined.columns == [*rows.columns, "_salt_"]
+    assert bag(joined, "k", "_salt_", *own) == {(k, -k, *["mine"] * 4): 150 for k in (0, 1)}
+
+
+def test_every_pair_meets_in_exactly_one_tile_of_bounded_size(spark):
+    left = spark.range(400).selectExpr("if(id < 300, 0, id % 50) AS k", "id AS a")
+    right = spark.range(250).selectExpr("if(id < 200, 0, id % 60) AS k", "id AS b")
+    sides = tiled(left, right, ["k"], tile_rows=50)
+    assert bag(sides[0].join(sides[1], ["k", "tile"]), "a", "b") == bag(left.join(right, "k"), "a", "b")
+    for side in sides:
+        assert max(bag(side, "k", "tile").values()) < 75 and set(bag(side.where("k > 0"), "tile")) == {(0,)}
