@@ -17,6 +17,9 @@ QUERIES = (
     queries.nearest_vectors,
     queries.source_mix,
     queries.sequence_layout,
+    queries.shingle_components,
+    queries.resampled_documents,
+    queries.embedding_clusters,
 )
 
 

@@ -1,5 +1,7 @@
 """NumPy steps on hashes and on ragged arrays, which are flat values with the ``bounds`` of their runs."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -34,6 +36,14 @@ def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - bounds_of(lengths)[runs]
 
 
+def expand_in_steps(lengths: np.ndarray, step: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``expand`` for about ``step`` elements at a time, cut between runs."""
+    cuts = np.flatnonzero(opens_run(bounds_of(lengths)[:-1] // step))
+    for start, end in zip(cuts, [*cuts[1:], len(lengths)]):
+        runs, places = expand(lengths[start:end])
+        yield start + runs, places
+
+
 def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each run along the first axis; an empty run gives 0."""
     kind = np.int64 if values.dtype == bool else values.dtype

@@ -6,12 +6,14 @@ import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+from pricelens.llm.arrays import opens_run
 from pricelens.llm.words import SLICE_BYTES, text_slices
 from pricelens.operators.columns import with_costly_column
 from pricelens.workspace import cores, materialize
@@ -114,6 +116,38 @@ def per_shard(rows: DataFrame, shards: int, work: Callable[[pa.Table], Iterable[
     return rows.repartition(shards, "shard").groupBy("shard").applyInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Run ``work`` on batches of whole groups, each sorted by ``order``. It yields the columns of its results.
+
+    ``work`` also gets each row's group, numbered from 0 in the batch. A batch holds as many groups as fit, so tiny
+    groups cost no call each. The keys are integers, never null, and the caller must have bounded the groups.
+    """
+    to_batch = batch_maker(schema)
+
+    def groups_of(batch: pa.RecordBatch) -> np.ndarray:
+        return opens_run(*(batch[key].to_numpy() for key in keys)).cumsum() - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            groups = groups_of(batch)
+            whole = np.searchsorted(groups, groups[-1])
+            unfinished = [batch.slice(whole)]
+            if whole:
+                yield from map(to_batch, work(batch.slice(0, whole), groups[:whole]))
+        for last in unfinished:
+            yield from map(to_batch, work(last, groups_of(last)))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and free the shuffle files behind them now, not at some later garbage collection."""
     stored = materialize(rows)

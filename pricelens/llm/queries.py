@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.clustering import Lloyd, cluster_vectors
+from pricelens.llm.jaccard_join import Overlap, jaccard_components
 from pricelens.llm.language import fit_language_tagger
 from pricelens.llm.mixing import Recipe, plan_mix
 from pricelens.llm.near_duplicates import near_duplicate_classes
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.quality import QualityModel, fit_quality
 from pricelens.llm.quality_rules import Rules, apply_quality_rules
+from pricelens.llm.resampling import Resampling, resample
 from pricelens.llm.search import quantised, top_inner_products
 from pricelens.llm.substrings import remove_duplicate_spans
 from pricelens.llm.tokens import Vocabulary
@@ -18,6 +21,9 @@ from pricelens.llm.urls import ALLOW, BLOCK, Rule, UrlPolicy, judge_urls, main_t
 MIN_QUALITY, MIN_TOXICITY = 0.5, 0.3
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_copies=2)
 RULES = Rules()
+OVERLAP = Overlap(shingle_words=4, threshold=0.85)
+RESAMPLING = Resampling(longest_run=1, buckets=10_000, min_words=20, share=0.1, seed=2024)
+LLOYD = Lloyd(width=64, clusters=8, rounds=10, seed=3)
 URL_POLICY = UrlPolicy(
     rules=(
         Rule(ALLOW, "com", "/"),
@@ -123,3 +129,26 @@ def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     # Single spaces are left alone, which spares the pattern a replacement at nearly every word.
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and its component under a Jaccard similarity of 0.85."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), OVERLAP).drop("representative")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is among the tenth drawn."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, RESAMPLING).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of eight, in steps of 1/1024, with the inertias and a digest of its centroid."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", 1024).alias("vector"))
+    members, clusters = cluster_vectors(vectors, LLOYD)
+    overall = clusters.selectExpr("if(count(inertia) = count(*), try_sum(inertia), NULL)").scalar()
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    totals = F.col("inertia").alias("cluster_inertia"), overall.alias("inertia")
+    described = clusters.select("cluster", *totals, digest.alias("centroid_sha256"))
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])

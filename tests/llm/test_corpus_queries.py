@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from pricelens.llm import queries, queries_sql
-from pricelens.llm.__main__ import main
+from pricelens.llm.__main__ import QUERIES, main
 from tests.builders import bag
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import ODD_DOCS, prose, split, with_clashing_columns, without_earlier_passages
@@ -17,6 +17,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
 }
 
 
@@ -31,25 +32,14 @@ def write_tables(table, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query, sql",
-    [(queries.nearest_vectors, queries_sql.NEAREST_VECTORS), (queries.removed_passages, queries_sql.REMOVED_PASSAGES)],
-    ids=["nearest_vectors", "removed_passages"],
+    "name", ["nearest_vectors", "removed_passages", "shingle_components", "resampled_documents", "embedding_clusters"]
 )
-def test_a_query_returns_what_its_sql_returns(spark, data_dir, query, sql):
+def test_a_query_returns_what_its_sql_returns(spark, data_dir, name):
+    query, sql = getattr(queries, name), getattr(queries_sql, name.upper())
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.document_languages,
-        queries.nearest_vectors,
-        queries.toxicity_scores,
-        queries.url_verdicts,
-        queries.rule_verdicts,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, write_tables, query):
     assert query(spark, write_tables()).collect() == []
 
