@@ -10,7 +10,7 @@ from pricelens.functions.text import name_key, slug_to_title
 from pricelens.operators.catalog import Catalog
 from pricelens.operators.joins import broadcast_limit, is_small, lookup, lookup_evenly
 from pricelens.operators.prices import CARD_SET_KEY, OFFER_TYPE, best_per_spelling, offer, offer_columns, with_keys
-from pricelens.operators.similarity import best_match, closest_match
+from pricelens.operators.similarity import best_match, closest_by_join, closest_match
 from pricelens.settings import SIMILARITY_CUTOFF, PricingSettings
 from pricelens.workspace import input_bytes, materialize
 
@@ -140,3 +140,16 @@ def suggest_cards(best: DataFrame, printings: DataFrame, cutoff: float = SIMILAR
         cutoff,
     )
     return matched.selectExpr("probe AS name_key", "set_key", "candidate AS suggested_key", "score")
+
+
+def match_unknown_names(clean: DataFrame, cards: DataFrame, cutoff: float = SIMILARITY_CUTOFF) -> DataFrame:
+    """Each listed ``name_key`` that no card has, with its ``n_listings`` and the catalog's most similar ``card_key``.
+
+    Unlike ``suggest_cards`` this needs no set, and is exact down to the cutoff. Below that, key and score are null.
+    """
+    known = materialize(cards.select(name_key("name").alias("candidate")).where("candidate != ''"))
+    spellings = clean.groupBy("name").count()
+    listed = spellings.groupBy(name_key("name").alias("probe")).agg(F.sum("count").alias("n_listings"))
+    unknown = materialize(listed.where("probe != ''").join(known.toDF("probe"), "probe", "left_anti"))
+    matched = unknown.join(closest_by_join(unknown, known, cutoff), "probe", "left")
+    return matched.toDF("name_key", "n_listings", "card_key", "score")

@@ -9,9 +9,12 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.operators.character_join import SLACK, CharacterIndex
 from pricelens.operators.joins import lookup
 from pricelens.operators.ordering import top_per_group
 from pricelens.settings import SIMILARITY_CUTOFF
@@ -23,9 +26,8 @@ HISTOGRAM_BINS = 128
 MAX_SHIPPED_BYTES = 32 << 20
 # From this similarity on, a text always shares one of the n-grams of these sizes with its match.
 CLOSE, GRAM_SIZES = 0.9, (4, 9)
-SHORT_GRAM_SIZES = (1, 2)
-# Keeps rounding from tightening a bound that a pair meets exactly.
-SLACK = 1e-9
+# Common subsequences are worked out on this many leading characters. The further ones all count as matched.
+_WORD_BITS = 64
 
 
 def _ratio(candidate: str, probe: str) -> float:
@@ -50,29 +52,82 @@ def closest_match(
     candidates = candidates.select("candidate").dropna()
     size = candidates.agg(F.sum(F.octet_length("candidate") + 8 * HISTOGRAM_BINS)).first()[0] or 0
     if size > max_shipped_bytes:
-        matched = best_match(probes.select("probe").dropna().distinct(), candidates.distinct(), [], cutoff, cutoff)
-        return lookup(probes, matched, ["probe"])
+        return lookup(probes, closest_by_join(probes.select("probe").dropna().distinct(), candidates, cutoff), ["probe"])
     search = _closest_among(sorted({name for (name,) in candidates.collect()}), cutoff)
     return _shared_out(probes).withColumn("_match", search("probe")).select(*probes.columns, "_match.*")
 
 
+def closest_by_join(probes: DataFrame, candidates: DataFrame, cutoff: float = SIMILARITY_CUTOFF) -> DataFrame:
+    """Each of the distinct probes that has a match, with its exactly best ``candidate`` and their ``score``.
+
+    The n-grams settle the probes with a close match. The others are joined to the candidates on their rarest
+    characters, and the better a match they already have, the fewer of those they need.
+    """
+    probes, candidates = materialize(probes.select("probe")), materialize(candidates.select("candidate").distinct())
+    likely = materialize(best_match(probes, candidates, [], cutoff))
+    floors = probes.join(likely, "probe", "left").select("probe", F.greatest("score", F.lit(cutoff)).alias("floor"))
+    pairs = CharacterIndex(floors.where(F.col("floor") < CLOSE), candidates).possible_pairs()
+    scored = likely.union(pairs.mapInArrow(_best_of_batches, "probe string, candidate string, score double"))
+    best = scored.groupBy("probe").agg(F.max(F.struct("score", "candidate")).alias("best"))
+    return best.select("probe", "best.candidate", "best.score")
+
+
+def _best_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each probe's best pair in each batch. Pairs are tried from the highest possible score down, while they can win."""
+    for batch in batches:
+        ceilings, best = score_ceilings(batch["probe"], batch["candidate"]), {}
+        hopeful = batch.append_column("ceiling", pa.array(ceilings)).filter(ceilings >= batch["floor"].to_numpy())
+        for probe, candidate, floor, ceiling in map(dict.values, hopeful.sort_by([("ceiling", "descending")]).to_pylist()):
+            to_beat = best.get(probe, (floor, ""))
+            if (ceiling, candidate) >= to_beat and (scored := (_ratio(candidate, probe), candidate)) >= to_beat:
+                best[probe] = scored
+        if best:
+            scores, candidates = zip(*best.values())
+            yield pa.record_batch([list(best), candidates, scores], ["probe", "candidate", "score"])
+
+
+def score_ceilings(probes: pa.Array, candidates: pa.Array) -> np.ndarray:
+    """A bound on the score of each pair of non-empty texts, since matched characters form a common subsequence.
+
+    The longest ones of all pairs are found together, a pair to a machine word (Hyyrö, "Bit-parallel LCS-length
+    computation revisited", 2004).
+    """
+    probes, candidates = probes.dictionary_encode(), candidates.dictionary_encode()
+    (own, own_lengths), (other, other_lengths) = _leading_bins(probes.dictionary), _leading_bins(candidates.dictionary)
+    probe, candidate = probes.indices.to_numpy(), candidates.indices.to_numpy()
+    places = np.zeros((len(own_lengths), HISTOGRAM_BINS + 1), np.uint64)
+    for place, bins in enumerate(own):
+        places[np.arange(len(bins)), bins] |= np.uint64(1 << place)
+    places[:, HISTOGRAM_BINS] = 0
+    unmatched = np.full(len(probe), ~np.uint64(0))
+    for bins in other:
+        hits = unmatched & places[probe, bins[candidate]]
+        unmatched = (unmatched + hits) | (unmatched - hits)
+    lengths = np.array([own_lengths[probe], other_lengths[candidate]])
+    matched = np.bitwise_count(~unmatched) + np.maximum(lengths - _WORD_BITS, 0).sum(axis=0)
+    return 2 * matched / lengths.sum(axis=0)
+
+
+def _leading_bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One row per place with each text's bin there, or a bin of its own beyond the text's end, and the lengths."""
+    lengths = pc.utf8_length(texts).to_numpy()
+    width = min(lengths.max(), _WORD_BITS)
+    points = np.array(texts.to_numpy(zero_copy_only=False), f"U{width}").view(np.uint32).reshape(-1, width).T
+    return np.where(np.arange(width)[:, None] < lengths, points % HISTOGRAM_BINS, HISTOGRAM_BINS), lengths
+
+
 def best_match(
-    probes: DataFrame,
-    candidates: DataFrame,
-    within: Sequence[str],
-    cutoff: float = SIMILARITY_CUTOFF,
-    certain_from: float = CLOSE,
+    probes: DataFrame, candidates: DataFrame, within: Sequence[str], cutoff: float = SIMILARITY_CUTOFF
 ) -> DataFrame:
     """Each probe's best ``candidate`` within its group, with the exact ``score``. Both sides must be distinct.
 
-    No candidate with a similarity of ``certain_from`` or more is missed. Between ``cutoff`` and that, a probe
+    No candidate with a similarity of ``CLOSE`` or more is missed. Between ``cutoff`` and that, a probe
     may get a lesser candidate or no row. A first look along each probe's rarest n-grams usually finds a good
     match. The better that is, the fewer edits a rival can have, and the fewer candidates need a second look.
     """
-    sizes = GRAM_SIZES if certain_from >= CLOSE else SHORT_GRAM_SIZES + GRAM_SIZES
-    index = GramIndex(probes, candidates, within, sizes)
+    index = GramIndex(probes, candidates, within, GRAM_SIZES)
     first = materialize(index.best_of(index.likely_pairs(cutoff)))
-    floor = F.greatest("best.score", F.lit(max(cutoff, certain_from))).alias("floor")
+    floor = F.greatest("best.score", F.lit(max(cutoff, CLOSE))).alias("floor")
     floors = index.probes.join(first, "probe_id", "left").select("probe_id", F.length("probe").alias("length"), floor)
     best = first.union(index.best_of(index.possible_pairs(floors))).groupBy("probe_id").agg(F.max("best").alias("best"))
     return index.probes.join(best, "probe_id").select(*within, "probe", "best.candidate", "best.score")
