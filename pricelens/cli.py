@@ -10,25 +10,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators.catalog import Catalog, CatalogChanges
-from pricelens.operators.prices import clean_listings, slug_rules
+from pricelens.operators.prices import slug_rules
 from pricelens.operators.scans import TOP_CARDS
-from pricelens.plans import live, scanning
+from pricelens.plans import exports, live, scanning
 from pricelens.plans import reconcile as reconciling
 from pricelens.plans.catalog_changes import CatalogStore
 from pricelens.plans.end_to_end import scan_reconcile_train
 from pricelens.plans.history import PriceHistory
+from pricelens.plans.promotion import retrain_and_promote
+from pricelens.plans.publishing import publish_outputs
 from pricelens.plans.training import SavedModels, TrainingSettings, train_price_tier
 from pricelens.session import build_session
 from pricelens.settings import SIMILARITY_CUTOFF, TOP_FRACTION, PricingSettings
-from pricelens.sources.csv_tables import export_csv
-from pricelens.sources.folders import copy_overlooked, watch_folder
 from pricelens.sources.lookups import CardSource, SetListSource, live_cards, live_set_lists, saved_set_lists
+from pricelens.sources.outputs import OutputFolder, export_csv
 from pricelens.sources.paging import PageArchive, PageSource, Patience, live_feed
-from pricelens.sources.parts import PartedFolder
 from pricelens.sources.price_files import NoUsableFilesError
 from pricelens.sources.tables import SCHEMAS, small_table
 from pricelens.sources.user_tables import read_catalog, read_user_table
-from pricelens.sources.versions import VersionedFolder
 from pricelens.streaming.listings import PriceFileStream
 
 FUNCTION = "MODULE:FUNCTION"
@@ -73,7 +72,7 @@ def _requests_and_feed(spark: SparkSession, args: argparse.Namespace) -> tuple[D
         return requests, live.fetch_requested(requests, *others).feed
     requests, pages = _requests(spark, args), read_user_table(spark, args.pages, "card_pages")
     if args.retried:
-        pages = live.with_retries(pages, PageArchive(spark, f"{args.retried}/pages"))
+        pages = live.with_retries(pages, PageArchive(spark, args.retried))
     if args.set_lists:
         return requests, scanning.Feed(read_user_table(spark, args.set_lists, "set_listings"), pages)
     set_lists = live.fetch_set_lists(requests, _set_source(spark, args), args.output, args.run)
@@ -81,8 +80,8 @@ def _requests_and_feed(spark: SparkSession, args: argparse.Namespace) -> tuple[D
 
 
 def _priced_catalog(spark: SparkSession, path: str) -> DataFrame:
-    if VersionedFolder(spark, path).newest():
-        return reconciling.Reconciliation.latest(spark, path).table("priced_catalog")
+    if (reconciled := OutputFolder(spark, path)).holds("priced_catalog"):
+        return reconciled.read("priced_catalog")
     return read_user_table(spark, path, "training_rows")
 
 
@@ -99,13 +98,13 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> dict:
     requests, feed = _requests_and_feed(spark, args)
     if args.top:
         scanning.snapshot_top_cards(requests, feed, args.output, args.top)
-        return {"path": VersionedFolder(spark, f"{args.output}/top_cards").current()}
-    return {"path": scanning.snapshot_sets(requests, feed, args.output).folder.current()}
+        return {"path": f"{args.output}/top_cards"}
+    return {"path": scanning.snapshot_sets(requests, feed, args.output).path}
 
 
 def scan(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Scan the requested sets from a live feed, write their snapshots, and tell how each request ended."""
-    return {"path": export_csv(live.scan_requests(*_live_scan(spark, args)), f"{args.output}/outcomes")}
+    return {"path": export_csv(live.scan_requests(*_live_scan(spark, args)), args.output, "outcomes")}
 
 
 def retry(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -122,28 +121,27 @@ def top_cards(spark: SparkSession, args: argparse.Namespace) -> dict:
         answers = live.top_cards_of_requests(_requests(spark, args), *sources, args.output, args.limit, args.run)
     else:
         answers = scanning.report_top_cards(*_requests_and_feed(spark, args), args.output, args.limit)
-    return {"path": export_csv(answers.orderBy("request_id", "card_rank"), f"{args.output}/top_cards_by_request")}
+    return {"path": export_csv(answers.orderBy("request_id", "card_rank"), args.output, "top_cards_by_request")}
 
 
 def survey(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Find the most valuable cards of each game and of each of its sets."""
     games, sources = small_table(spark, "game string", zip(args.game)), (_set_source(spark, args), _card_source(args))
     cards = live.survey_games(games, *sources, args.output, args.limit, args.run)
-    return {"path": export_csv(cards.orderBy("game", "set_slug", "card_rank"), f"{args.output}/survey")}
+    return {"path": export_csv(cards.orderBy("game", "set_slug", "card_rank"), args.output, "survey")}
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Rebuild each printing's price and tier at every month's end."""
     store, listings = PriceHistory(spark, args.output), read_user_table(spark, args.listings, "price_listings")
     store.backfill(listings, _rules(spark, args), _catalog(spark, args), _pricing_settings(args), args.month)
-    return dict(sorted(store.table.index.read().select("as_of", store.table.path_of_part()).collect()))
+    return {"path": store.table.path, "months": store.table.parts()}
 
 
 def store_catalog(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Price a catalog from a table of listings, into a store that can follow later changes."""
-    clean = clean_listings(read_user_table(spark, args.listings, "price_listings"), _rules(spark, args))
-    settings = _pricing_settings(args)
-    CatalogStore.create(reconciling.price_catalog(clean, _catalog(spark, args), settings), settings, args.output)
+    listings = read_user_table(spark, args.listings, "price_listings")
+    CatalogStore.create(listings, _rules(spark, args), _catalog(spark, args), _pricing_settings(args), args.output)
     return {"path": args.output}
 
 
@@ -153,8 +151,24 @@ def change_catalog(spark: SparkSession, args: argparse.Namespace) -> dict:
     logs = (
         read_user_table(spark, path, log) if path else small_table(spark, SCHEMAS[log]) for log, path in paths.items()
     )
-    links = CatalogStore(spark, args.store).apply(CatalogChanges(*logs))
-    return {"path": export_csv(links.where("action != 'kept'"), args.output)}
+    return _changed_links(CatalogStore.open(spark, args.store).apply(CatalogChanges(*logs)), args.output)
+
+
+def change_rules(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Take changed slug rules into a stored catalog, and list the links that they affect."""
+    changes = read_user_table(spark, args.rule_changes, "rule_changes")
+    return _changed_links(CatalogStore.open(spark, args.store).apply_rules(changes), args.output)
+
+
+def _changed_links(links: DataFrame, output: str) -> dict:
+    return {"path": export_csv(links.where("action != 'kept'"), output, "changed_links")}
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Renew the requested sets' snapshots and reconcile all snapshots, as plain CSV at fixed paths."""
+    inputs = *_requests_and_feed(spark, args), _rules(spark, args), _catalog(spark, args)
+    result = publish_outputs(*inputs, args.output, _pricing_settings(args))
+    return {"path": result.path, **result.summary()._asdict()}
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -166,14 +180,32 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Tune, evaluate and save the price-tier models."""
-    models = train_price_tier(_priced_catalog(spark, args.input), args.output, _training_settings(args))
-    return {"path": models.path, **models.report()}
+    models = train_price_tier(_priced_catalog(spark, args.input), args.output, _training_settings(args), args.key)
+    return {"path": models.folder.path, **models.report()}
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Score printings with a saved model."""
     classifier = SavedModels.latest(spark, args.models).classifier(args.model)
-    return {"path": export_csv(classifier.transform(_priced_catalog(spark, args.input)), args.output)}
+    return {"path": export_csv(classifier.transform(_priced_catalog(spark, args.input)), args.output, "scores")}
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Train a new logistic model, and put it in the saved one's place if it does better on held-out names."""
+    retrain_and_promote(_priced_catalog(spark, args.input), args.models, args.output, _training_settings(args), args.key)
+    return {"path": args.output, **OutputFolder(spark, args.output).read_document("report.json")}
+
+
+def export_features(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Write the labelled train and test rows as sparse MLlib vectors."""
+    rows = _priced_catalog(spark, args.input)
+    folder = exports.export_feature_matrix(rows, args.output, _training_settings(args), args.key)
+    return {"path": folder.path_of("matrix"), "features": folder.read_document("spec.json")}
+
+
+def export_models(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Write saved models as MLlib pipelines that need nothing of this package."""
+    return exports.export_standard_models(SavedModels.latest(spark, args.models), args.output)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -181,32 +213,21 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     inputs = *_requests_and_feed(spark, args), _rules(spark, args), _catalog(spark, args)
     scan_reconcile_train(*inputs, args.output, _pricing_settings(args), _training_settings(args), args.run)
     models = SavedModels.latest(spark, f"{args.output}/models")
-    return {"path": models.path, **models.report()}
+    return {"path": models.folder.path, **models.report()}
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Take each new price dump in a folder into a table of clean prices."""
     job = PriceFileStream(_rules(spark, args), args.output)
-    trigger = {"processingTime": f"{args.every} seconds"} if args.every else {}
-    folders = args.prices, f"{args.output}/stand_ins"
-    running = job.start(watch_folder(spark, *folders), **trigger)
-    while running.awaitTermination(args.every) is False:
-        copy_overlooked(spark, *folders)
-    return {"path": job.table.folder.path, "batches": job.table.folder.last_number()}
+    job.watch(args.prices, args.every)
+    return {"path": job.table.path, "batches": len(job.table.parts())}
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Export the result of a ready-made query."""
     function = pkgutil.resolve_name(f"pricelens.queries.{args.name}")
     options = {"output": f"{args.output}/files"} if "output" in inspect.signature(function).parameters else {}
-    return {"path": export_csv(function(spark, args.data, **options), args.output)}
-
-
-def superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """List the versions in an output folder that have been replaced and may be removed."""
-    versions = [version.path for version in VersionedFolder(spark, args.output).superseded()]
-    parted = PartedFolder.found_at(spark, args.output)
-    return {"paths": sorted(path for (path,) in parted.superseded_paths().collect()) if parted else versions}
+    return {"path": export_csv(function(spark, args.data, **options), args.output, "result")}
 
 
 def _request_options(parser: argparse.ArgumentParser) -> None:
@@ -273,10 +294,22 @@ def _listings_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--listings", required=True, help="table of price listings with their scanned_at")
 
 
+def _store_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="the output folder of store-catalog")
+
+
 def _input_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="a priced catalog, or the output folder of reconcile")
 
 
+def _key_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--key", default="row_id", help="unique column, such as link_id; if absent, rows are numbered")
+
+
+def _models_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--models", required=True, help="the output folder of train")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A table is a file or folder: Parquet if it is named ``*.parquet``, else CSV."""
     parser = argparse.ArgumentParser(prog="pricelens", description="Scan, reconcile and model trading-card prices.")
@@ -304,18 +337,23 @@ def build_parser() -> argparse.ArgumentParser:
     historian = add(history, _listings_option, *of_pricing)
     historian.add_argument("--month", action="append", help="only this month, as in 2025-03; may be repeated")
     add(store_catalog, _listings_option, *of_pricing)
-    changer = add(change_catalog)
-    changer.add_argument("--store", required=True, help="the output folder of store-catalog")
+    changer = add(change_catalog, _store_option)
     for log in ("card", "set", "link"):
         changer.add_argument(f"--{log}-changes", help=f"table of change_id, {log}_id, removed and the new row")
+    ruler = add(change_rules, _store_option)
+    ruler.add_argument("--rule-changes", required=True, help="table of change_id, set_slug, removed and the new rule")
+    add(publish, *of_sets, of_pages, *of_pricing)
     reconciler = add(reconcile, *of_pricing)
     reconciler.add_argument("--prices", help="folder of *_data.csv files")
     reconciler.add_argument("--snapshots", help="the output folder of snapshot or scan")
     reconciler.add_argument("--legacy", action="store_true", help="match by the legacy rules")
     reconciler.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the output tables")
-    add(train, _input_option, _tier_option, _training_options)
-    scorer = add(score, _input_option)
-    scorer.add_argument("--models", required=True, help="the output folder of train")
+    of_learning = _input_option, _key_option, _tier_option, _training_options
+    add(train, *of_learning)
+    add(retrain, *of_learning, _models_option)
+    add(export_features, *of_learning)
+    add(export_models, _models_option)
+    scorer = add(score, _input_option, _models_option)
     scorer.add_argument("--model", choices=["logistic", "svm"], default="logistic")
     add(run, *of_sets, of_pages, *of_pricing, _training_options)
     watcher = add(watch, _rules_option)
@@ -324,7 +362,6 @@ def build_parser() -> argparse.ArgumentParser:
     querier = add(query)
     querier.add_argument("name", help="module and function in pricelens.queries, as in pricing.price_catalog")
     querier.add_argument("--data", required=True, help="folder of the standard Parquet tables")
-    add(superseded)
     return parser
 
 

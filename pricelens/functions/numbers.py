@@ -1,6 +1,7 @@
 """Parsing prices, cleaning numbers and taking exact shares of a count."""
 
 import math
+import sys
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -31,6 +32,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def nearest_finite(number: Column) -> Column:
+    """The number, with the infinities turned into the greatest and the least double, and NaN into 0."""
+    return F.greatest(F.least(F.nanvl(number, F.lit(0.0)), F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+
+
 def share_of(count: Column, fraction: float) -> Column:
     """``ceil(count * fraction)`` and at least 1, in integers: 7% of 100 is 7, where doubles give 8."""
     ratio = Fraction(fraction).limit_denominator(10**9)

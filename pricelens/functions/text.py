@@ -10,6 +10,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # Bodies of Java character classes. Java's own \w and \s are ASCII only.
 WORD_CLASS = r"\p{L}\p{N}_"
 SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
+TERM_PATTERN = f"[{WORD_CLASS}]{{2,}}+"
 
 
 def strip(text: Column | str) -> Column:
@@ -54,7 +55,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The lower-cased words of two or more characters, then each pair of neighbouring words."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CLASS}]{{2,}}+"), 0)
+    words = F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
     def with_pairs(tokens: Column) -> Column:
         following = F.slice(tokens, 2, F.size(tokens))

@@ -13,10 +13,11 @@ from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.statistics import FEATURE_ORDER, with_feature_index
 from pricelens.operators.columns import with_costly_column
 from pricelens.operators.joins import lookup, lookup_evenly
+from pricelens.operators.ordering import top_rows
 from pricelens.workspace import materialize
 
-# Up to this many features are sent to every task. Beyond it, the categories find their slots by a join.
-MAX_SHIPPED_FEATURES = 200_000
+# A model with more features than this sends every task its terms, its numbers and this many of its commonest categories.
+MAX_SHIPPED_FEATURES = 50_000
 
 
 class Entries(NamedTuple):
@@ -26,6 +27,11 @@ class Entries(NamedTuple):
     features: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, *parts: "Entries") -> "Entries":
+        """The cells of all parts together."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
 
 def _present(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the places that aren't null, and those places."""
@@ -66,6 +72,12 @@ def slot_indicators(slots: pa.Array) -> Entries:
     return Entries(rows, features, np.ones(len(rows)))
 
 
+def rare_indicators(indices: pa.ListArray, first: int = 0) -> Entries:
+    """A value of 1 at each listed index that isn't null, counted from ``first``."""
+    found = slot_indicators(indices.flatten().cast(pa.int32()))
+    return Entries(pc.list_parent_indices(indices).to_numpy()[found.rows], first + found.features, found.values)
+
+
 class NumberCoder(NamedTuple):
     """A number, or the median in its place, over the column's scale."""
 
@@ -79,7 +91,7 @@ class NumberCoder(NamedTuple):
 
 
 class Coders(NamedTuple):
-    """The part of the preprocessing that tasks apply: one coder per input column, for ``size`` features in all."""
+    """The part of the preprocessing that tasks apply: one coder per input column, for ``size`` shipped features."""
 
     by_column: Mapping[str, Callable[[pa.Array], Entries]]
     size: int
@@ -88,8 +100,7 @@ class Coders(NamedTuple):
         """The features of a batch of model inputs. A last feature, always 1, stands for the intercept."""
         count = len(inputs)
         parts = [coder(inputs.field(column)) for column, coder in self.by_column.items()]
-        parts.append(Entries(np.arange(count), np.full(count, self.size), np.ones(count)))
-        return Entries(*map(np.concatenate, zip(*parts)))
+        return Entries.of(*parts, Entries(np.arange(count), np.full(count, self.size), np.ones(count)))
 
     def magnitudes(self) -> np.ndarray:
         """Roughly how large each feature is in training, and at least 1. Only a near-constant number can be huge."""
@@ -111,65 +122,83 @@ def _coder(features: pa.Table):
     if head["block"] == "text":
         return TextCoder(tokens, features["idf"].to_numpy())
     if head["block"] == "cat":
-        return CategoryCoder(head["feature_index"], tokens, head["fill"])
-    return NumberCoder(head["feature_index"], head["median"], head["scale"])
+        return CategoryCoder(head["slot"], tokens, head["fill"])
+    return NumberCoder(head["slot"], head["median"], head["scale"])
 
 
 class Encoder:
-    """A spec and its fitted features, of any number, in the form that fitting and scoring use."""
+    """A spec and its ``size`` fitted features, of any number, in the form that fitting and scoring use.
+
+    The ``shipped`` features are bounded and known to the coders, which number them in order. Any other categories
+    stay in the table ``rare``, which rows meet by joins.
+    """
 
     def __init__(self, spec: FeatureSpec, features: DataFrame):
         self.spec = spec
         self._spark = features.sparkSession
-        self._stored, self._joined_fills = None, {}
+        self.rare, self._rare_fills = None, {}
         features = features.drop("feature_index")
         shipped = in_feature_order(features.limit(MAX_SHIPPED_FEATURES + 1))
         if shipped.num_rows <= MAX_SHIPPED_FEATURES:
-            size = shipped.num_rows
-            self._shipped = shipped.append_column("feature_index", pa.array(np.arange(size, dtype=np.int32)))
+            self.size, self.shipped = shipped.num_rows, _numbered(shipped, "feature_index")
         else:
-            self._stored = with_feature_index(features)
-            size = self._stored.count()
-            # The spec bounds the vocabulary, and there is one fill and one number for each column.
-            self._shipped = in_feature_order(self._stored.where("block != 'cat'"))
-            self._joined_fills = dict(self._stored.where("block = 'cat'").select("source", "fill").distinct().collect())
-        sources = self._shipped["source"].unique().to_pylist()
-        coders = {source: _coder(self._shipped.filter(pc.field("source") == source)) for source in sources}
-        self.coders = Coders(coders | dict.fromkeys(sorted(self._joined_fills), slot_indicators), size)
+            self._split(with_feature_index(features))
+        slots = _numbered(self.shipped, "slot")
+        sources = slots["source"].unique().to_pylist()
+        self.coders = Coders({name: _coder(slots.filter(pc.field("source") == name)) for name in sources}, len(slots))
+
+    def _split(self, features: DataFrame) -> None:
+        """The spec bounds the vocabulary, and there is one fill and one number for each column."""
+        categories = features.where("block = 'cat'")
+        common = materialize(top_rows(categories, [F.desc("n_rows"), "feature_index"], MAX_SHIPPED_FEATURES))
+        self.size, self.shipped = features.count(), in_feature_order(features.where("block != 'cat'").union(common))
+        if self.size > self.shipped.num_rows:
+            self.rare = materialize(lookup(categories, common.select("feature_index"), ["feature_index"], "left_anti"))
+            self._rare_fills = dict(sorted(self.rare.select("source", "fill").distinct().collect()))
 
     def table(self) -> DataFrame:
         """Every feature with its ``feature_index``."""
-        return self._spark.createDataFrame(self._shipped) if self._stored is None else self._stored
+        shipped = self._spark.createDataFrame(self.shipped)
+        return shipped if self.rare is None else shipped.unionByName(self.rare)
 
     def matches(self, other: "Encoder") -> bool:
         """Whether both give any row the same features."""
         if other is self:
             return True
-        if (self.spec, self.coders.size, self._shipped) != (other.spec, other.coders.size, other._shipped):
+        if (self.spec, self.size, self.shipped) != (other.spec, other.size, other.shipped):
             return False
-        return self._stored is None or self._stored.exceptAll(other._stored).isEmpty()
+        return self.rare is None or self.rare.exceptAll(other.rare).isEmpty()
 
-    def with_inputs(self, rows: DataFrame, lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add ``_inputs``, the struct that the coders read. ``lay_out`` partitions the rows before texts are cut."""
+    def with_inputs(
+        self, rows: DataFrame, lay_out: Callable[[DataFrame], DataFrame], rare_values: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``_inputs``, the struct that the coders read. ``lay_out`` partitions the rows before texts are cut.
+
+        Also adds the list ``_rare``: for each of the row's rare categories its ``feature_index``, or else the
+        ``value`` that ``rare_values`` has for that index. The list may hold nulls.
+        """
         cleaned = dict(zip(self.spec.columns, self.spec.cleaned(rows)))
-        if self._joined_fills:
-            rows = self._with_slots(rows, cleaned)
-        slots = {name: F.col(f"_slot_{name}").alias(name) for name in self._joined_fills}
-        inputs = lay_out(rows).withColumn("_inputs", F.struct(*(cleaned | slots).values()))
-        inputs = inputs.drop(*(f"_slot_{name}" for name in slots))
+        inputs = lay_out(self._with_rare(rows, cleaned, rare_values)).withColumn("_inputs", F.struct(*cleaned.values()))
         if not self.spec.text or self.spec.is_cut(rows):
             return inputs
         # Spark can't plan a Python UDF whose argument holds lambdas, so the terms must stay a column of their own.
         cut = with_costly_column(inputs, "_terms", self.spec.terms(rows))
         return cut.withColumn("_inputs", F.col("_inputs").withField(self.spec.text, F.col("_terms"))).drop("_terms")
 
-    def _with_slots(self, rows: DataFrame, cleaned: Mapping[str, Column]) -> DataFrame:
-        """Add ``_slot_<column>`` for each category column. A table's commonest categories are spread over all tasks."""
-        tokens = {f"_token_{name}": F.coalesce(cleaned[name], F.lit(fill)) for name, fill in self._joined_fills.items()}
-        rows = rows.withColumns(tokens)
+    def _with_rare(self, rows: DataFrame, cleaned: Mapping[str, Column], values: DataFrame | None) -> DataFrame:
+        """One join for each column that has rare categories. A table's commonest values are spread over all tasks."""
+        if self.rare is None:
+            return rows.withColumn("_rare", F.array().cast("array<int>"))
+        own_index = self.rare.withColumn("value", F.col("feature_index"))
+        valued = own_index if values is None else materialize(self.rare.join(values, "feature_index"))
+        tokens = {f"_token_{name}": F.coalesce(cleaned[name], F.lit(fill)) for name, fill in self._rare_fills.items()}
+        rows, found = rows.withColumns(tokens), [f"_value_{name}" for name in self._rare_fills]
         census = None if rows.isStreaming else materialize(rows.select(*tokens))
-        for name, token in zip(self._joined_fills, tokens):
-            slots = self._stored.where(F.col("source") == name)
-            slots = slots.select(F.col("token").alias(token), F.col("feature_index").alias(f"_slot_{name}"))
-            rows = lookup(rows, slots, [token]) if census is None else lookup_evenly(rows, slots, [token], census)
-        return rows.drop(*tokens)
+        for name, token, value in zip(self._rare_fills, tokens, found):
+            own = valued.where(F.col("source") == name).select("token", "value").toDF(token, value)
+            rows = lookup(rows, own, [token]) if census is None else lookup_evenly(rows, own, [token], census)
+        return rows.withColumn("_rare", F.array(*found)).drop(*tokens, *found)
+
+
+def _numbered(features: pa.Table, name: str) -> pa.Table:
+    return features.append_column(name, pa.array(np.arange(features.num_rows, dtype=np.int32)))

@@ -1,19 +1,21 @@
-"""Fitted preprocessing, and the feature values that it gives any rows, as long tables."""
+"""Fitted preprocessing, and the feature values that it gives any rows, as long tables or as sparse vectors."""
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from pricelens.learning.encoder import TextCoder, in_feature_order
+from pricelens.learning.encoder import Encoder, Entries, TextCoder, in_feature_order, rare_indicators
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.statistics import cells, fit_feature_table, with_feature_index
 from pricelens.operators.joins import broadcast_if_small, lookup
-from pricelens.sources.documents import read_document, write_document
-from pricelens.sources.versions import VersionedFolder
+from pricelens.sources.outputs import OutputFolder
 from pricelens.workspace import spread
 
 
@@ -30,19 +32,15 @@ class FittedFeatures:
         spec = spec.available_in(rows)
         return cls(spec, with_feature_index(fit_feature_table(rows, spec)))
 
-    def save(self, folder: str) -> None:
-        """Publish the preprocessing in place of any that ``folder`` held."""
-        spark = self.table.sparkSession
-        with VersionedFolder(spark, folder).publish() as path:
-            self.table.write.parquet(f"{path}/features")
-            write_document(spark, f"{path}/spec.json", asdict(self.spec))
+    def save(self, folder: OutputFolder) -> None:
+        """Write the table ``features`` and ``spec.json``, in place of any that ``folder`` held."""
+        folder.write("features", self.table)
+        folder.write_document("spec.json", asdict(self.spec))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FittedFeatures":
+    def load(cls, folder: OutputFolder) -> "FittedFeatures":
         """Read back saved preprocessing."""
-        path = VersionedFolder(spark, folder).current()
-        spec = FeatureSpec.from_document(read_document(spark, f"{path}/spec.json"))
-        return cls(spec, spark.read.parquet(f"{path}/features"))
+        return cls(FeatureSpec.from_document(folder.read_document("spec.json")), folder.read("features"))
 
     def _block(self, name: str) -> DataFrame:
         return self.table.where(F.col("block") == name)
@@ -97,3 +95,28 @@ class FittedFeatures:
             values(rows, key).select(key, "feature_index", "feature_name", "value") for used, values in blocks if used
         ]
         return reduce(DataFrame.unionByName, parts).where("value != 0")
+
+    def with_vectors(self, rows: DataFrame, name: str = "features") -> DataFrame:
+        """Add each row's part of that matrix as one sparse MLlib vector. A value that overflows is the nearest finite.
+
+        Rows are shuffled only to meet rare categories, if there are any.
+        """
+        encoder = Encoder(self.spec, self.table)
+        coders, size = encoder.coders, encoder.size
+        indices = np.append(encoder.shipped["feature_index"], -1)
+
+        @F.arrow_udf(StructType([StructField("vector", VectorUDT())]))
+        def assemble(inputs: pa.Array, rare: pa.Array) -> pa.Array:
+            shipped = coders(inputs)
+            cells = Entries.of(shipped._replace(features=indices[shipped.features]), rare_indicators(rare))
+            kept = np.flatnonzero((cells.features >= 0) & (cells.values != 0))
+            kept = kept[np.lexsort([cells.features[kept], cells.rows[kept]])]
+            bounds = np.searchsorted(cells.rows[kept], np.arange(len(inputs) + 1))
+            lists = cells.features[kept].astype(np.int32), np.nan_to_num(cells.values[kept])
+            is_dense, sizes = np.zeros(len(inputs), np.int8), np.full(len(inputs), size, np.int32)
+            fields = [is_dense, sizes, *(pa.ListArray.from_arrays(bounds, values) for values in lists)]
+            vectors = pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)
+            return pa.StructArray.from_arrays([vectors], ["vector"])
+
+        inputs = encoder.with_inputs(rows, spread)
+        return inputs.withColumn(name, assemble("_inputs", "_rare")["vector"]).drop("_inputs", "_rare")

@@ -18,7 +18,9 @@ from pricelens.sources.tables import small_table
 from pricelens.workspace import materialize, spread
 
 # One row per feature. "source" is its input column, and "token" its term or category.
-FEATURE_SCHEMA = "block string, source string, token string, idf double, fill string, median double, scale double"
+FEATURE_SCHEMA = (
+    "block string, source string, token string, idf double, n_rows bigint, fill string, median double, scale double"
+)
 FEATURE_ORDER = ["source_place", "token"]
 
 
@@ -54,11 +56,11 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec, counted: DataFrame | None
 
 
 def fit_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's distinct values as ``token``, with its commonest value, the smallest on a tie, as ``fill``."""
+    """Each column's values as ``token`` with their ``n_rows``, and the commonest, the smallest on a tie, as ``fill``."""
     counts = cells(rows, columns, "token").where("token IS NOT NULL").groupBy("source", "token").count()
     modes = counts.groupBy("source").agg(F.expr("min(struct(-count, token)).token AS fill"))
     # There is one mode per column, so the broadcast can't grow with the data.
-    return lookup(counts, F.broadcast(modes), ["source"]).drop("count")
+    return lookup(counts, F.broadcast(modes), ["source"]).withColumnRenamed("count", "n_rows")
 
 
 def fit_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

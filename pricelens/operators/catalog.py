@@ -25,15 +25,16 @@ class CatalogChanges(NamedTuple):
     sets: DataFrame
     links: DataFrame
 
-    def decisive(self) -> list[DataFrame]:
-        """Each log's last change of every row, with that row's id as ``id``."""
-        named = (log.withColumnRenamed(key, "id") for log, key in zip(self, ("card_id", "set_id", "link_id")))
-        return [top_per_group(log, ["id"], [F.desc("change_id")], 1, "_place") for log in named]
+    def applied_to(self, catalog: "Catalog") -> "Catalog":
+        """The catalog after these changes."""
+        logs = (log.withColumnRenamed(key, "id") for log, key in zip(self, ("card_id", "set_id", "link_id")))
+        return Catalog(*map(apply_changes, catalog, logs))
 
 
-def apply_changes(table: DataFrame, decisive: DataFrame) -> DataFrame:
-    """The table without the rows that were removed, and with those that were inserted or replaced."""
-    untouched = lookup(table, decisive.select("id"), ["id"], "left_anti")
+def apply_changes(table: DataFrame, log: DataFrame, key: str = "id") -> DataFrame:
+    """The table after the last logged change of each ``key``, which removes, inserts or replaces its row."""
+    decisive = top_per_group(log, [key], [F.desc("change_id")], 1, "_place")
+    untouched = lookup(table, decisive.select(key), [key], "left_anti")
     return untouched.unionByName(decisive.where("NOT removed"), allowMissingColumns=True).select(*table.columns)
 
 

@@ -128,6 +128,20 @@ def best_per_spelling(clean: DataFrame) -> DataFrame:
     return with_keys(best_listings(clean, ["name", "set_slug", "set_name"]))
 
 
+def best_offers(listings: DataFrame) -> DataFrame:
+    """The best listing with a usable price of each raw name in each slug, before any rule applies."""
+    usable = keep_clean(listings.withColumns({"denied": F.lit(False), "set_name": F.lit(None).cast("string")}))
+    return best_per_spelling(usable).drop("set_name", "set_key")
+
+
+def spellings_under(offers: DataFrame, rules: DataFrame) -> DataFrame:
+    """What ``best_per_spelling`` makes of the listings behind some ``best_offers``, were they cleaned by ``rules``.
+
+    A rule treats all listings of a slug alike, so it can't change which of them is the best of a spelling.
+    """
+    return apply_rules(offers, rules).where("NOT denied").drop("denied").withColumn("set_key", name_key("set_name"))
+
+
 def best_per_card_set(clean: DataFrame) -> DataFrame:
     """The best listing of each card in each mapped set. Spellings with one key compete as one card."""
     return best_listings(best_per_spelling(clean.where("set_name IS NOT NULL")), CARD_SET_KEY)

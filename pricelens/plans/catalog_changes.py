@@ -1,103 +1,81 @@
-"""A stored priced catalog that follows changes to cards, sets and links without rereading the listings."""
+"""A stored priced catalog that follows changes to cards, sets, links and slug rules without rereading the listings."""
 
-from functools import reduce
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from pricelens.operators import prices
 from pricelens.operators.catalog import Catalog, CatalogChanges, apply_changes
-from pricelens.operators.joins import lookup_evenly
-from pricelens.plans.reconcile import PRICED_COLUMNS, PricedCatalog, price_condensed
+from pricelens.plans.reconcile import PRICED_COLUMNS, price_condensed
 from pricelens.settings import PricingSettings
-from pricelens.sources.documents import read_document, write_document
-from pricelens.sources.stored import KeyedTable
-from pricelens.sources.versions import VersionedFolder
+from pricelens.sources.outputs import OutputFolder, SwappedFolder
 from pricelens.workspace import concurrently, materialize
 
-ENTRY_KEY = ["kind", "id"]
-
-
-def _entries(**tables: DataFrame) -> DataFrame:
-    """Tables as one, each row under its table's name and its own first column. One write then changes them all."""
-    parts = (
-        rows.select(F.lit(kind).alias("kind"), F.col(key).cast("bigint").alias("id"), F.struct("*").alias(kind))
-        for kind, rows in tables.items()
-        for key in ["link_id" if kind == "printing" else "id"]
-    )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
 
 class CatalogStore:
     """The priced printings with all card columns, and what it takes to price them anew.
 
-    That is the cards and the sets, linked or not, and the best listing of every spelling, matched or not.
+    That is the slug rules, the cards and sets, linked or not, and the best listing of every spelling in every slug,
+    matched or not and denied or not. Every update finds the guessed sets and the tiers anew, and takes effect whole
+    or not at all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        path = VersionedFolder(spark, folder).current()
-        description = read_document(spark, f"{path}/store.json")
-        self.settings = PricingSettings(**description["settings"])
-        self.spellings = spark.read.parquet(f"{path}/spellings")
-        self.table = KeyedTable(spark, f"{path}/entries", description["schema"], ENTRY_KEY)
+    def __init__(self, home: OutputFolder):
+        self.settings = PricingSettings(**home.read_document("settings.json"))
+        self.offers = home.read("offers")
+        self.state = SwappedFolder(home.spark, f"{home.path}/state")
 
     @classmethod
-    def create(cls, priced: PricedCatalog, settings: PricingSettings, folder: str) -> "CatalogStore":
-        """Publish a priced catalog in place of any store that ``folder`` held."""
-        spark = priced.printings.sparkSession
+    def open(cls, spark: SparkSession, folder: str) -> "CatalogStore":
+        """The store that ``folder`` holds."""
+        return cls(SwappedFolder(spark, folder).current())
+
+    @classmethod
+    def create(
+        cls, listings: DataFrame, rules: DataFrame, catalog: Catalog, settings: PricingSettings, folder: str
+    ) -> "CatalogStore":
+        """Price a catalog from raw listings, which are read once, in place of any store that ``folder`` held."""
         if settings.legacy:
             raise ValueError("A catalog priced by the legacy rules can repeat a link, and so can't be kept up to date.")
-        entries = _entries(card=priced.catalog.cards, card_set=priced.catalog.sets, printing=priced.full())
-        schema = entries.schema.toNullable().toDDL()
-        with VersionedFolder(spark, folder).publish() as path:
-            concurrently(
-                spark,
-                lambda: priced.spellings.write.parquet(f"{path}/spellings"),
-                lambda: KeyedTable(spark, f"{path}/entries", schema, ENTRY_KEY).upsert(entries),
-            )
-            write_document(spark, f"{path}/store.json", {"settings": vars(settings), "schema": schema})
-        return cls(spark, folder)
-
-    def read(self, kind: str = "printing") -> DataFrame:
-        """The priced printings as stored, or with ``card`` or ``card_set`` the cards or the sets."""
-        return self.table.read().where(F.col("kind") == kind).select(f"{kind}.*")
+        with SwappedFolder(listings.sparkSession, folder).publish() as home:
+            home.write("offers", prices.best_offers(listings))
+            home.write_document("settings.json", asdict(settings))
+            store = cls(home)
+            store._price(catalog, rules.select("set_slug", "set_name", "denied"))
+        return store
+
+    def read(self, table: str = "printings") -> DataFrame:
+        """The stored ``printings``, ``cards``, ``sets`` or ``rules``. They can be used until the update after next."""
+        return self.state.current().read(table)
+
+    def catalog(self) -> Catalog:
+        """The catalog as it now stands."""
+        return Catalog(self.read("cards"), self.read("sets"), self.read().selectExpr("link_id AS id", "card_id", "set_id"))
 
     def apply(self, changes: CatalogChanges) -> DataFrame:
-        """Take in the changes in one write, which holds only the rows that differ. Sets and tiers are found anew.
+        """Take in changed cards, sets and links.
 
         Returns the priced columns of every link of the old or the new state, read back from the store, with an
         ``action``: ``inserted``, ``removed``, ``updated`` if one of those columns differs, or ``kept``.
         """
-        old = self.read()
-        card_log, set_log, link_log = map(materialize, changes.decisive())
-        catalog = Catalog(
-            materialize(apply_changes(self.read("card"), card_log)),
-            materialize(apply_changes(self.read("card_set"), set_log)),
-            materialize(apply_changes(old.selectExpr("link_id AS id", "card_id", "set_id"), link_log)),
-        )
-        new = price_condensed(self.spellings, catalog, self.settings).printings
-        actions = materialize(_compare(old, new))
-
-        logged_cards = card_log.selectExpr("id AS card_id", "true AS _new_card")
-        links = new.join(actions.select("link_id", "differs"), "link_id")
-        stale = lookup_evenly(links, logged_cards, ["card_id"], catalog.links).where("differs OR _new_card")
-        written = _entries(
-            card=catalog.cards.join(card_log, "id", "left_semi"),
-            card_set=catalog.sets.join(set_log, "id", "left_semi"),
-            printing=catalog.with_card_columns(stale.select(*new.columns)),
-        )
-        gone = _entries(card=card_log, card_set=set_log, printing=actions.where("action = 'removed'"))
-        self.table.upsert(written.to(StructType.fromDDL(self.table.schema)), clear=gone)
-        return actions.join(self.read(), "link_id", "left").select(*PRICED_COLUMNS, actions["action"])
-
-
-def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each link's ``action``, and whether its stored row ``differs``, which a new set of the same name also does."""
-    before, after = (
-        rows.select("link_id", F.struct(*PRICED_COLUMNS).alias(name), F.col("set_id").alias(f"set_{name}"))
-        for name, rows in (("before", old), ("after", new))
-    )
-    action = """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'removed'
-                     WHEN before = after THEN 'kept' ELSE 'updated' END AS action"""
-    differs = "NOT (before <=> after AND set_before <=> set_after) AS differs"
-    return before.join(after, "link_id", "full").selectExpr("link_id", action, differs)
+        return self._update(Catalog(*map(materialize, changes.applied_to(self.catalog()))), self.read("rules"))
+
+    def apply_rules(self, changes: DataFrame) -> DataFrame:
+        """Take in a log of ``change_id``, ``set_slug``, ``removed`` and the new rule. Returns the same as ``apply``."""
+        return self._update(self.catalog(), materialize(apply_changes(self.read("rules"), changes, "set_slug")))
+
+    def _update(self, catalog: Catalog, rules: DataFrame) -> DataFrame:
+        before = self.read().select("link_id", F.struct(*PRICED_COLUMNS).alias("before"))
+        self._price(catalog, rules)
+        after = self.read().select(*PRICED_COLUMNS, F.struct(*PRICED_COLUMNS).alias("after"))
+        action = """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'removed'
+                         WHEN before = after THEN 'kept' ELSE 'updated' END AS action"""
+        return materialize(before.join(after, "link_id", "full").selectExpr(*PRICED_COLUMNS, action))
+
+    def _price(self, catalog: Catalog, rules: DataFrame) -> None:
+        priced = price_condensed(materialize(prices.spellings_under(self.offers, rules)), catalog, self.settings)
+        tables = {"printings": priced.full(), "cards": catalog.cards, "sets": catalog.sets, "rules": rules}
+        with self.state.publish() as state:
+            concurrently(state.spark, *(partial(state.write, name, rows) for name, rows in tables.items()))

@@ -10,8 +10,8 @@ from pricelens.plans.reconcile import Reconciliation, reconcile
 from pricelens.plans.scanning import Feed, snapshot_sets
 from pricelens.plans.training import SavedModels, TrainingSettings, train_price_tier
 from pricelens.settings import PricingSettings
+from pricelens.sources.outputs import OutputFolder, SwappedFolder
 from pricelens.sources.snapshots import SnapshotFolder
-from pricelens.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -33,23 +33,25 @@ def scan_reconcile_train(
     """
     spark = requests.sparkSession
     training = training or TrainingSettings(top_fraction=pricing.top_fraction)
-    snapshots, reconciled, models = (f"{output}/{name}" for name in ("snapshots", "reconciled", "models"))
+    scanned, reconciled = OutputFolder(spark, output), Reconciliation(spark, f"{output}/reconciled")
+    models = SwappedFolder(spark, f"{output}/models")
 
-    def is_due(folder: str) -> bool:
-        finished = VersionedFolder(spark, folder).last_number() >= run
+    def is_due(stage: OutputFolder | SwappedFolder) -> bool:
+        finished = stage.finished_run() >= run
         if finished:
-            log.info("Run %d has already published %s", run, folder)
+            log.info("Run %d has already finished %s", run, stage.path)
         return not finished
 
-    if is_due(snapshots):
-        snapshot_sets(requests, feed, output, run)
+    if is_due(scanned):
+        with scanned.run(run):
+            snapshot_sets(requests, feed, output)
     if is_due(reconciled):
-        reconcile(SnapshotFolder(spark, snapshots).files(), rules, catalog, reconciled, pricing, number=run)
-    priced_catalog = Reconciliation.latest(spark, reconciled).table("priced_catalog")
+        reconcile(SnapshotFolder(spark, output).files(), rules, catalog, reconciled.path, pricing, number=run)
+    priced_catalog = reconciled.read("priced_catalog")
     if is_due(models):
-        train_price_tier(priced_catalog, models, training, "link_id", run)
+        train_price_tier(priced_catalog, models.path, training, "link_id", run)
 
-    scores = SavedModels.latest(spark, models).scores()
+    scores = SavedModels.latest(spark, models.path).scores()
     verdicts = scores.groupBy("link_id", "split").agg(
         F.expr("max(if(model = 'logistic', score, NULL)) AS probability"),
         F.expr("max(if(model = 'svm', prediction, NULL)) AS svm_prediction"),

@@ -9,19 +9,19 @@ from pricelens.operators import matching, prices, tiers
 from pricelens.operators.catalog import Catalog
 from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.settings import PricingSettings
-from pricelens.sources.parts import PartedTable
+from pricelens.sources.partitioned import PartitionedTable
 from pricelens.workspace import materialize
 
 
 class PriceHistory:
-    """A stored table with one folder per UTC month that has a scan."""
+    """The table ``<folder>/history``, with one partition per UTC month that has a scan."""
 
     SCHEMA = (
         "month string, link_id bigint, price_market double, match_stage string, price_tier int, previous_price double"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartedTable(spark, folder, self.SCHEMA, "as_of", F.col("month"))
+        self.table = PartitionedTable(spark, folder, "history", self.SCHEMA, "as_of", F.col("month"))
 
     def backfill(
         self,
@@ -57,8 +57,7 @@ class PriceHistory:
                 "previous_price": F.lag("price_market").over(Window.partitionBy("link_id").orderBy("month")),
             }
         )
-        is_wanted = F.col("month").isin(wanted)
-        self.table.replace(history.where(is_wanted), priced.where(is_wanted).select(self.table.part_of).distinct())
+        self.table.replace(history.where(F.col("month").isin(wanted)))
 
 
 def _month_end_scans(listings: DataFrame) -> DataFrame:

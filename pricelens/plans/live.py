@@ -14,21 +14,25 @@ from pricelens.operators import scans
 from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.ordering import top_per_group
 from pricelens.plans.scanning import Feed
-from pricelens.sources.csv_tables import export_csv
 from pricelens.sources.feed import listed_sets, page_cards, parse_card_pages
 from pricelens.sources.lookups import CARD_ANSWER_SCHEMA, DEAREST_FIRST, CardSource, SetListSource, ask_once
+from pricelens.sources.outputs import export_csv
 from pricelens.sources.paging import PASSING_ERRORS, PageArchive, PageSource, Patience
+from pricelens.sources.partitioned import PartitionedTable
 from pricelens.sources.snapshots import SnapshotFolder
-from pricelens.sources.stored import AppendTable
 from pricelens.sources.tables import SCHEMAS
 from pricelens.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
 
+def _answers_of(output: str, run: int) -> str:
+    return f"{output}/answers/run-{run}"
+
+
 def fetch_set_lists(games: DataFrame, source: SetListSource, output: str, run: int, retry: bool = False) -> DataFrame:
     """The set-list answers for each different ``game``, which is asked for once in a run."""
-    archive = AppendTable(games.sparkSession, f"{output}/answers/run-{run}/set_lists", SCHEMAS["set_listings"])
+    archive = PartitionedTable(games.sparkSession, _answers_of(output, run), "sets", SCHEMAS["set_listings"], "wave")
     return ask_once(games.select("game"), source, archive, retry)
 
 
@@ -55,7 +59,7 @@ def fetch_requested(
     set_lists = fetch_set_lists(requests, set_source, output, run, retry=retries is not None)
     resolved = materialize(scans.resolve_requests(requests, listed_sets(set_lists)))
     wanted = resolved.where("set_slug IS NOT NULL").select(F.lit(run).cast("bigint").alias("scan_id"), "set_slug")
-    archive = PageArchive(requests.sparkSession, f"{output}/answers/run-{run}/pages")
+    archive = PageArchive(requests.sparkSession, _answers_of(output, run))
     archive.fetch(wanted, page_source)
     if retries:
         archive.retry(wanted, page_source, retries)
@@ -78,8 +82,7 @@ def scan_requests(
     resolved, feed, status = fetch_requested(requests, set_source, page_source, output, run, retries)
     complete = status.where("outcome = 'complete'").select(*scans.SCAN_KEY, "stop_offset")
     listings = scans.card_listings(page_cards(parse_card_pages(scans.pages_of_scans(feed.pages, complete))))
-    snapshots = SnapshotFolder(requests.sparkSession, f"{output}/snapshots")
-    snapshots.replace(listings, ["page_offset", "card_index"], complete)
+    SnapshotFolder(requests.sparkSession, output).replace(listings, ["page_offset", "card_index"], complete)
 
     set_counts = listed_sets(feed.set_lists).groupBy("game").agg(F.count("*").alias("n_sets"))
     return lookup(lookup(resolved, set_counts, ["game"]), status, ["set_slug"]).selectExpr(
@@ -109,13 +112,13 @@ def retry_failed_scans(pages: DataFrame, source: PageSource, output: str, patien
     errors = pages.where(F.col("status").isin(*PASSING_ERRORS))
     errors = errors.selectExpr(*scans.SCAN_KEY, "page_offset AS stop_offset")
     failed = broadcast_if_small(materialize(before.join(errors, errors.columns, "left_semi").select(*errors.columns)))
-    archive = PageArchive(pages.sparkSession, f"{output}/pages")
+    archive = PageArchive(pages.sparkSession, output)
     archive.adopt(lookup(pages, failed, scans.SCAN_KEY, "inner").where("page_offset <= stop_offset"))
     archive.retry(failed, source, patience)
 
     untouched = lookup(before, failed, scans.SCAN_KEY, "left_anti").withColumn("n_asks", F.lit(0).cast("bigint"))
     status = materialize(untouched.unionByName(archive.status(failed)))
-    listed_in = export_csv(status.where("outcome != 'complete'"), f"{output}/incomplete_scans")
+    listed_in = export_csv(status.where("outcome != 'complete'"), output, "incomplete_scans")
     log.info("The scans that are still not complete are listed in %s", listed_in)
     return Retried(status, with_retries(pages, archive))
 
@@ -128,12 +131,12 @@ def with_retries(pages: DataFrame, archive: PageArchive) -> DataFrame:
 
 def _leading_cards(slugs: DataFrame, source: CardSource, output: str, limit: int, run: int) -> DataFrame:
     """Each set's dearest cards from one sorted request. Sets without a usable answer are listed with their fault."""
-    archive = AppendTable(slugs.sparkSession, f"{output}/answers/run-{run}/top-{limit}", CARD_ANSWER_SCHEMA)
+    archive = PartitionedTable(slugs.sparkSession, _answers_of(output, run), f"top-{limit}", CARD_ANSWER_SCHEMA, "wave")
     answers = ask_once(slugs.select("set_slug"), lambda unasked: source(unasked, DEAREST_FIRST, limit), archive)
     parsed = materialize(parse_card_pages(answers).drop("body"))
     unusable = lookup(slugs, parsed, ["set_slug"]).where("n_cards IS NULL")
     unusable = unusable.selectExpr(*slugs.columns, "status", "coalesce(fault, 'no_answer') AS fault")
-    log.info("The sets without a usable answer are listed in %s", export_csv(unusable, f"{output}/unanswered_sets"))
+    log.info("The sets without a usable answer are listed in %s", export_csv(unusable, output, "unanswered_sets"))
     cards = parsed.select("set_slug", F.posexplode(F.slice("cards", 1, limit)))
     return scans.card_listings(cards.selectExpr("set_slug", "pos + 1 AS card_rank", "col.*"), "max")
 

@@ -2,13 +2,11 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricelens.operators import prices
 from pricelens.operators.catalog import Catalog
@@ -16,16 +14,16 @@ from pricelens.operators.columns import select_available
 from pricelens.operators.matching import PAYLOAD, condense, price_printings, price_printings_legacy
 from pricelens.operators.tiers import priced, tier_at, tier_cut
 from pricelens.settings import PricingSettings
-from pricelens.sources.csv_tables import csv_writer, read_csv
-from pricelens.sources.documents import read_document, write_document
+from pricelens.sources.documents import exists
 from pricelens.sources.folders import read_folder
+from pricelens.sources.outputs import OutputFolder
 from pricelens.sources.price_files import Aliases, NoUsableFilesError, PriceFiles
-from pricelens.sources.snapshots import SnapshotFolder
-from pricelens.sources.versions import VersionedFolder
+from pricelens.sources.snapshots import SnapshotFolder, snapshot_files
 from pricelens.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+TABLES = ("clean_prices", "best_prices", "priced_catalog", "labelled")
 PRICED_COLUMNS = ("link_id", "card_id", "name", "set_name", *PAYLOAD, "match_stage", "match_level", "price_tier")
 # The slim table for modelling, in column order.
 LABELLED_COLUMNS = (
@@ -91,29 +89,12 @@ class Summary(NamedTuple):
     threshold: float | None
 
 
-@dataclass(frozen=True)
-class Reconciliation:
-    """A published run: a folder of tables and a summary of its counts."""
-
-    spark: SparkSession
-    path: str
-
-    @classmethod
-    def latest(cls, spark: SparkSession, output: str) -> "Reconciliation":
-        """The current run in an output folder."""
-        return cls(spark, VersionedFolder(spark, output).current())
+class Reconciliation(OutputFolder):
+    """The folder of a reconciliation: the ``TABLES``, the ``skipped_files``, and ``summary.json``."""
 
     def summary(self) -> Summary:
-        """The run's counts and threshold."""
-        return Summary(**read_document(self.spark, f"{self.path}/summary.json"))
-
-    def table(self, name: str) -> DataFrame:
-        """``clean_prices``, ``best_prices``, ``priced_catalog``, ``labelled`` or ``skipped_files``, with its types."""
-        layout = read_document(self.spark, f"{self.path}/{name}/_layout.json")
-        schema = StructType.fromJson(layout["schema"])
-        if layout["format"] == "csv":
-            return read_csv(self.spark, f"{self.path}/{name}", schema, keep_empty_text=True)
-        return self.spark.read.load(f"{self.path}/{name}", layout["format"], schema)
+        """The last run's counts and threshold."""
+        return Summary(**self.read_document("summary.json"))
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
@@ -122,12 +103,9 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(observation, F.count("*").alias("n")), lambda: observation.get["n"]
 
 
-def _write_table(folder: str, file_format: str, name: str, rows: DataFrame) -> int:
+def _write_table(folder: OutputFolder, file_format: str, name: str, rows: DataFrame) -> int:
     observed, count = _counted(rows)
-    writer = csv_writer(observed) if file_format == "csv" else observed.write.format(file_format)
-    writer.save(f"{folder}/{name}")
-    layout = {"format": file_format, "schema": rows.schema.jsonValue()}
-    write_document(rows.sparkSession, f"{folder}/{name}/_layout.json", layout)
+    folder.write(name, observed, file_format)
     return count()
 
 
@@ -141,44 +119,41 @@ def reconcile(
     aliases: Aliases | None = None,
     file_format: str = "csv",
     number: int | None = None,
+    require_files: bool = True,
 ) -> Reconciliation:
-    """Reconcile price files with the catalog, and publish all outputs together in place of the last run's.
+    """Reconcile price files with the catalog, and write each output over the last run's, at ``<output>/<table>``.
 
-    Files that lack a required column are skipped and listed; if none is usable, nothing is published.
+    Files that lack a required column are skipped and listed. If none is usable, the run fails unless told not to
+    ``require_files``. No output is touched until the catalog is priced, and after a stop none counts as finished.
     """
-    spark = files.sparkSession
-    dumps = PriceFiles(files, aliases).require_usable()
+    spark, dumps = files.sparkSession, PriceFiles(files, aliases)
+    if require_files:
+        dumps.require_usable()
     ruled, count_read = _counted(prices.apply_rules(dumps.listings(), rules))
-
-    with VersionedFolder(spark, output).publish(number) as path:
-        run, write = Reconciliation(spark, path), partial(_write_table, path, file_format)
-        # The dumps are parsed once. The clean prices are written out while matching goes on from the same copy.
-        clean = materialize(prices.keep_clean(ruled).select(*prices.CLEAN_COLUMNS))
-        n_clean, result = concurrently(
-            spark, partial(write, "clean_prices", clean), partial(price_catalog, clean, catalog, settings)
-        )
-        n_best, n_catalog, *_ = concurrently(
-            spark,
-            partial(write, "best_prices", result.best_prices(settings.legacy).orderBy(*prices.dearest_first())),
-            partial(write, "priced_catalog", result.full()),
-            partial(write, "labelled", result.labelled()),
-            partial(write, "skipped_files", dumps.skipped()),
-        )
+    clean = materialize(prices.keep_clean(ruled).select(*prices.CLEAN_COLUMNS))
+    result = price_catalog(clean, catalog, settings)
+    best = result.best_prices(settings.legacy).orderBy(*prices.dearest_first())
+    tables = dict(zip(TABLES, (clean, best, result.full(), result.labelled())), skipped_files=dumps.skipped())
+
+    with Reconciliation(spark, output).run(number) as run:
+        writes = (partial(_write_table, run, file_format, *table) for table in tables.items())
+        n_clean, n_best, n_catalog, *_ = concurrently(spark, *writes)
         tiers = result.cut.n_priced, result.cut.n_positive, result.cut.threshold
-        summary = Summary(dumps.n_files, dumps.n_skipped, count_read(), n_clean, n_best, n_catalog, *tiers)
-        write_document(spark, f"{path}/summary.json", summary._asdict())
-    log.info("Reconciled into %s: %s", path, summary)
+        n_read = count_read() if dumps.n_files else 0
+        summary = Summary(dumps.n_files, dumps.n_skipped, n_read, n_clean, n_best, n_catalog, *tiers)
+        run.write_document("summary.json", summary._asdict())
+    log.info("Reconciled into %s: %s", run.path, summary)
     return run
 
 
 def price_files_in(spark: SparkSession, dumps: str | None = None, scanner_output: str | None = None) -> DataFrame:
-    """The files to ``reconcile``: a folder's ``*_data.csv``, the current snapshots of a scanner's output, or both."""
+    """The files to ``reconcile``: a folder's ``*_data.csv``, the snapshots of a scanner's output, or both."""
     folders = [read_folder(spark, dumps)] if dumps else []
     if scanner_output:
-        given, within = (SnapshotFolder(spark, path) for path in (scanner_output, f"{scanner_output}/snapshots"))
-        if not (given.index.has(1) or within.index.has(1)):
-            raise NoUsableFilesError(f"No snapshots have been published in {scanner_output}.")
-        folders.append((given if given.index.has(1) else within).files())
+        within = SnapshotFolder(spark, scanner_output).path
+        folders.append(snapshot_files(spark, within if exists(spark, within) else scanner_output))
+        if folders[-1].isEmpty():
+            raise NoUsableFilesError(f"There are no snapshots in {scanner_output}.")
     if not folders:
         raise NoUsableFilesError("Name a folder of price dumps, a scanner's output folder, or both.")
     return reduce(DataFrame.unionByName, folders)

@@ -3,19 +3,20 @@
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.learning.classifier import Classifier, Setting, with_margins
+from pricelens.learning.losses import LOSSES
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, Search, grid_search
 from pricelens.operators import metrics, splits, tiers
 from pricelens.settings import TOP_FRACTION
-from pricelens.sources.csv_tables import csv_writer
-from pricelens.sources.documents import read_document, write_document
-from pricelens.sources.versions import VersionedFolder
-from pricelens.workspace import concurrently, materialize, spread
+from pricelens.sources.outputs import OutputFolder, SwappedFolder
+from pricelens.workspace import as_parquet, concurrently, materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -42,37 +43,39 @@ class TrainingSettings:
 class SavedModels:
     """A published folder of models and, after a training run, their scores and report."""
 
-    spark: SparkSession
-    path: str
+    folder: OutputFolder
 
     @classmethod
     def latest(cls, spark: SparkSession, output: str) -> "SavedModels":
-        """The current models in an output folder."""
-        return cls(spark, VersionedFolder(spark, output).current())
+        """The models in force in an output folder."""
+        return cls(SwappedFolder(spark, output).current())
 
     @classmethod
     def publish(cls, spark: SparkSession, output: str, classifiers: Iterable[Classifier]) -> "SavedModels":
-        """Save classifiers, with their preprocessing, in place of the folder's earlier ones."""
-        with VersionedFolder(spark, output).publish() as path:
-            _save_models(spark, path, classifiers)
-        return cls(spark, path)
+        """Save classifiers, with their preprocessing, in place of the folder's earlier ones: all of them or none."""
+        with SwappedFolder(spark, output).publish() as folder:
+            _save_models(folder, classifiers)
+        return cls(folder)
+
+    def models(self) -> list[str]:
+        """The kinds of model that are saved."""
+        return [model for model in LOSSES if self.folder.holds(model)]
 
     def classifier(self, model: str) -> Classifier:
         """Load the ``logistic`` or the ``svm`` model."""
-        return Classifier.load(self.spark, f"{self.path}/{model}")
+        return Classifier.load(self.folder, model)
 
     def scores(self) -> DataFrame:
         """Every model's score and prediction for every labelled row of the run."""
-        return self.spark.read.parquet(f"{self.path}/scores")
+        return self.folder.read("scores")
 
     def report(self) -> dict:
         """The run's label threshold, features, chosen settings and test metrics."""
-        return read_document(self.spark, f"{self.path}/report.json")
+        return self.folder.read_document("report.json")
 
 
-def _save_models(spark: SparkSession, path: str, classifiers: Iterable[Classifier]) -> None:
-    for classifier in classifiers:
-        classifier.save(spark, f"{path}/{classifier.setting.model}")
+def _save_models(folder: OutputFolder, classifiers: Iterable[Classifier]) -> None:
+    concurrently(folder.spark, *(partial(classifier.save, folder) for classifier in classifiers))
 
 
 def score_by_model(rows: DataFrame, classifiers: Sequence[Classifier], *carry: str) -> DataFrame:
@@ -95,7 +98,7 @@ def _records(rows: DataFrame) -> list[dict]:
     return [row.asDict() for row in rows.collect()]
 
 
-def _evaluate(scores: DataFrame, path: str) -> dict:
+def _evaluate(scores: DataFrame, folder: OutputFolder) -> dict:
     """Write the test side's confusion matrices and curves, and return its metrics, a few rows per model."""
     by = ["model"]
     test = scores.where("split = 'test'").withColumnsRenamed({"price_tier": "label", "score": "probability"})
@@ -111,26 +114,47 @@ def _evaluate(scores: DataFrame, path: str) -> dict:
     results = concurrently(
         scores.sparkSession,
         *jobs.values(),
-        lambda: csv_writer(metrics.confusion_matrix(counts, by)).save(f"{path}/confusion_matrix"),
-        lambda: csv_writer(metrics.precision_recall_curve(steps, by)).save(f"{path}/precision_recall_curve"),
+        lambda: folder.write("confusion_matrix", metrics.confusion_matrix(counts, by), "csv"),
+        lambda: folder.write("precision_recall_curve", metrics.precision_recall_curve(steps, by), "csv"),
     )
     return dict(zip(jobs, results))
 
 
-def _store_priced_rows(rows: DataFrame, path: str, settings: TrainingSettings, key: str, group: str) -> DataFrame:
-    """Keep the run's input as Parquet, with the texts cut into terms once for all the passes that follow."""
+class Labelled(NamedTuple):
+    """Priced ``rows`` with their ``price_tier`` and ``split``, the ``spec`` of their features, and the tiers' ``cut``."""
+
+    rows: DataFrame
+    spec: FeatureSpec
+    cut: Row
+
+
+def _group_of(rows: DataFrame, key: str) -> str:
+    return "name" if "name" in rows.columns else key
+
+
+def label_and_split(priced_catalog: DataFrame, settings: TrainingSettings, key: str) -> Labelled:
+    """Label the priced rows and hold out names. They are kept as Parquet, with their texts cut into terms once.
+
+    ``key`` is a unique column that gives the rows their order; if the input lacks it, rows are
+    numbered as they are read. Without a ``name`` column, every row is a group of its own.
+    """
+    rows, spec, group = priced_catalog, settings.spec.available_in(priced_catalog), _group_of(priced_catalog, key)
     if key not in rows.columns:
         rows = rows.withColumn(key, F.monotonically_increasing_id())
     rows = tiers.priced(tiers.strict_matches(rows) if settings.strict else rows)
-    rows = rows.select(*dict.fromkeys([key, group, "price_market", *settings.spec.columns]))
-    rows = settings.spec.with_terms(spread(rows))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows = as_parquet(spec.with_terms(spread(rows.select(*dict.fromkeys([key, group, "price_market", *spec.columns])))))
+    cut, rows = concurrently(
+        rows.sparkSession,
+        partial(tiers.tier_cut, rows, settings.top_fraction),
+        partial(splits.group_split, rows, group, settings.test_fraction, settings.seed),
+    )
+    return Labelled(rows.withColumn("price_tier", tiers.tier_at(cut.threshold)).drop("price_market"), spec, cut)
 
 
-def _tune(train: DataFrame, settings: TrainingSettings, key: str, group: str) -> Search:
+def tune(train: DataFrame, settings: TrainingSettings, key: str) -> Search:
+    """Cut the training side into folds, and search the grid on them."""
     if settings.grouped_folds:
-        folded = materialize(splits.grouped_folds(train, group, settings.folds))
+        folded = materialize(splits.grouped_folds(train, _group_of(train, key), settings.folds))
     else:
         folded = splits.stratified_folds(train, key, settings.folds)
     return grid_search(folded, settings.grid, settings.spec, key, settings.folds)
@@ -143,35 +167,24 @@ def train_price_tier(
     key: str = "row_id",
     number: int | None = None,
 ) -> SavedModels:
-    """Label, hold out names, tune every model of the grid on the rest, and publish models and metrics.
+    """After ``label_and_split``, tune every model of the grid on the training side, and publish models and metrics."""
+    spark, (rows, spec, cut) = priced_catalog.sparkSession, label_and_split(priced_catalog, settings, key)
+    search = tune(rows.where("split = 'train'"), replace(settings, spec=spec), key)
+    classifiers = list(search.best.values())
 
-    ``key`` is a unique column that gives the rows their order; if the input lacks it, rows are
-    numbered as they are read. Without a ``name`` column, every row is a group of its own.
-    """
-    spark = priced_catalog.sparkSession
-    settings = replace(settings, spec=settings.spec.available_in(priced_catalog))
-    group = "name" if "name" in priced_catalog.columns else key
-
-    with VersionedFolder(spark, output).publish(number) as path:
-        rows = _store_priced_rows(priced_catalog, f"{path}/priced_rows", settings, key, group)
-        cut = tiers.tier_cut(rows, settings.top_fraction)
-        rows = rows.withColumn("price_tier", tiers.tier_at(cut.threshold)).drop("price_market")
-        rows = splits.group_split(rows, group, settings.test_fraction, settings.seed)
-        search = _tune(rows.where("split = 'train'"), settings, key, group)
-
-        classifiers, run = list(search.best.values()), SavedModels(spark, path)
-        concurrently(
+    def score_and_evaluate() -> dict:
+        folder.write("scores", score_by_model(rows, classifiers, key, "price_tier", "split"))
+        return _evaluate(folder.read("scores"), folder)
+
+    with SwappedFolder(spark, output).publish(number) as folder:
+        test, *_ = concurrently(
             spark,
-            lambda: score_by_model(rows, classifiers, key, "price_tier", "split").write.parquet(f"{path}/scores"),
-            lambda: _save_models(spark, path, classifiers),
-            lambda: csv_writer(search.table(spark)).save(f"{path}/fold_scores"),
+            score_and_evaluate,
+            partial(_save_models, folder, classifiers),
+            partial(folder.write, "fold_scores", search.table(spark), "csv"),
         )
-        report = {
-            "label": cut.asDict(),
-            "features": asdict(settings.spec),
-            "chosen": [{**asdict(model.setting), **asdict(model.report)} for model in classifiers],
-            "test": _evaluate(run.scores(), path),
-        }
-        write_document(spark, f"{path}/report.json", report)
-    log.info("Trained into %s: %s, test ROC areas %s", path, report["chosen"], report["test"]["roc_auc"])
-    return run
+        chosen = [{**asdict(model.setting), **asdict(model.report)} for model in classifiers]
+        report = {"label": cut.asDict(), "features": asdict(spec), "chosen": chosen, "test": test}
+        folder.write_document("report.json", report)
+    log.info("Trained into %s: %s, test ROC areas %s", folder.path, chosen, test["roc_auc"])
+    return SavedModels(folder)

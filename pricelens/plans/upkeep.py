@@ -1,6 +1,6 @@
 """Stored tables that take in new prices without rereading the old ones.
 
-Each update writes only what changes, takes effect whole or not at all, and can be repeated safely.
+Each update rewrites only the partitions that it changes, and can be repeated safely after a stop.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,8 @@ from pricelens.operators.catalog import Catalog
 from pricelens.operators.joins import broadcast_if_small, is_small, lookup
 from pricelens.operators.tiers import tier_at, tier_cut
 from pricelens.settings import PricingSettings
-from pricelens.sources.documents import read_document, write_document
-from pricelens.sources.parts import PartedTable, folder_name
-from pricelens.sources.stored import KeyedTable
+from pricelens.sources.partitioned import BUCKETS, PartitionedTable, folder_name
 from pricelens.sources.tables import SCHEMAS
-from pricelens.sources.versions import VersionedFolder
 from pricelens.workspace import materialize
 
 MIN_BUCKETS, LINKS_PER_BUCKET = 8, 250_000
@@ -24,58 +21,60 @@ MIN_BUCKETS, LINKS_PER_BUCKET = 8, 250_000
 class CurrentPrices:
     """The listings of every slug's latest scan, a scan being the rows that share a slug and a time.
 
-    Each set has a folder of its own. A load reads only the index of scan times, and writes only the renewed sets.
+    Each set is a partition. A load reads only the scan times of its own sets, and writes only the renewed ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         slug = folder_name(F.coalesce("set_slug", F.lit("")))
-        self.table = PartedTable(spark, folder, SCHEMAS["price_listings"], "slug", slug, "scanned_at timestamp")
+        self.table = PartitionedTable(spark, folder, "current_prices", SCHEMAS["price_listings"], "slug", slug)
 
     def load(self, listings: DataFrame) -> None:
         """Replace the sets for which ``listings`` has a newer scan. Empty text is stored as null."""
         latest = listings.where("set_slug IS NOT NULL").groupBy("set_slug").agg(F.max("scanned_at").alias("scanned_at"))
-        stored = self.table.index.read().selectExpr("slug", "scanned_at AS stored_at")
-        compared = latest.select("*", self.table.part_of).join(stored, "slug", "left")
+        latest = materialize(latest.select("*", self.table.part_of))
+        stored = self.table.read_beside(latest).groupBy("set_slug").agg(F.max("scanned_at").alias("stored_at"))
+        compared = latest.join(stored.select(self.table.part_of, "stored_at"), "slug", "left")
         newer = materialize(compared.where("stored_at IS NULL OR scanned_at > stored_at"))
         rows = lookup(listings, broadcast_if_small(newer), ["set_slug", "scanned_at"], "left_semi")
-        self.table.replace(rows.replace("", None), newer)
+        self.table.replace(rows.replace("", None))
 
 
 class BestPrices:
-    """The best listing ever seen of each card in each mapped set."""
+    """The best listing ever seen of each card in each mapped set, in ``buckets`` of sets. A merge is all or nothing."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, prices.BEST_SCHEMA, prices.CARD_SET_KEY)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.table = PartitionedTable.bucketed(spark, folder, "best_prices", prices.BEST_SCHEMA, "set_key", buckets)
 
     def merge(self, clean: DataFrame) -> DataFrame:
         """Take in clean listings. Returns the whole table, each row ``inserted``, ``updated`` or ``kept``."""
         key = prices.CARD_SET_KEY
         arriving = materialize(prices.best_per_card_set(clean))
-        stored = self.table.read().select(*key, prices.offer().alias("stored"))
+        stored = self.table.read_beside(arriving).select(*key, prices.offer().alias("stored"))
         if is_small(arriving.select(*key)):
             stored = lookup(stored, F.broadcast(arriving.select(*key)), key, "left_semi", match_nulls=True)
         compared = lookup(arriving, stored, key, match_nulls=True)
         action = F.when(F.isnull("stored"), "inserted").when(prices.offer() < F.col("stored"), "updated")
         changes = materialize(compared.withColumn("action", action).where("action IS NOT NULL").drop("stored"))
-        self.table.upsert(changes)
+        self.table.upsert(changes, key)
         return lookup(self.table.read(), changes.select(*key, "action"), key, match_nulls=True).fillna("kept", "action")
 
 
 class SlugRules:
     """The slug map, with guessed sets marked by ``origin`` and ``score`` for a person to confirm."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, f"{SCHEMAS['slug_rules']}, origin string, score double", ["set_slug"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+        schema = f"{SCHEMAS['slug_rules']}, origin string, score double"
+        self.table = PartitionedTable.bucketed(spark, folder, "slug_rules", schema, "set_slug", buckets)
 
     def put(self, rules: DataFrame) -> None:
         """Store hand-made rules, in place of any guesses for their slugs."""
-        self.table.upsert(rules.selectExpr("*", "'manual' AS origin", "double(NULL) AS score"))
+        self.table.upsert(rules.selectExpr("*", "'manual' AS origin", "double(NULL) AS score"), ["set_slug"])
 
     def merge_guesses(self, guesses: DataFrame) -> None:
         """Adopt the results of ``matching.guess_sets`` for slugs that are neither mapped nor denied."""
         settled = self.table.read().where("denied OR set_name IS NOT NULL")
         open_slugs = guesses.where("set_name IS NOT NULL").join(settled, "set_slug", "left_anti")
-        self.table.upsert(open_slugs.selectExpr("*", "false AS denied", "'fuzzy' AS origin"))
+        self.table.upsert(open_slugs.selectExpr("*", "false AS denied", "'fuzzy' AS origin"), ["set_slug"])
 
 
 class StoredCatalog:
@@ -83,7 +82,7 @@ class StoredCatalog:
 
     The links are those of the catalog at the first update. They lie in ``buckets`` by name key, so that an update
     reads only the buckets of its names and rewrites only those in which a match changes. The number of buckets is
-    fixed when the store is made, by default from the size of the catalog.
+    fixed when the store is made, by default from the size of the catalog. An update is all or nothing.
     """
 
     SCHEMA = (
@@ -95,45 +94,40 @@ class StoredCatalog:
         spark = catalog.links.sparkSession
         self.catalog = catalog
         self.settings = settings
-        layout = VersionedFolder(spark, f"{folder}/_layout")
-        if not layout.newest():
-            with layout.publish() as path:
-                chosen = buckets or max(MIN_BUCKETS, catalog.links.count() // LINKS_PER_BUCKET)
-                write_document(spark, f"{path}/layout.json", {"buckets": chosen})
-        buckets = read_document(spark, f"{layout.current()}/layout.json")["buckets"]
-        bucket = F.expr(f"string(pmod(hash(name_key), {buckets}))")
-        self.table = PartedTable(spark, folder, self.SCHEMA, "bucket", bucket)
+        buckets = buckets or max(MIN_BUCKETS, catalog.links.count() // LINKS_PER_BUCKET)
+        self.table = PartitionedTable.bucketed(spark, folder, "priced_catalog", self.SCHEMA, "name_key", buckets)
 
     def read(self) -> DataFrame:
         """Every link with its price, match and, as of the last ``refresh``, its tier."""
         return matching.describe_matches(self.table.read())
 
-    def _compete(self, spellings: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
-        """The links, or those of some ``buckets``, with ``old_match``, ``old_tier`` and the ``match`` that now wins."""
-        if self.table.index.has(1):
-            links = self.table.read(buckets).withColumnsRenamed({"match": "old_match", "price_tier": "old_tier"})
+    def _compete(self, spellings: DataFrame, stored: DataFrame) -> DataFrame:
+        """Some ``stored`` links, or all at first, with ``old_match``, ``old_tier`` and the ``match`` that now wins."""
+        if self.table.parts():
+            links = stored.withColumnsRenamed({"match": "old_match", "price_tier": "old_tier"})
         else:
             blank = f"CAST(NULL AS {matching.MATCH_TYPE}) AS old_match", "int(NULL) AS old_tier"
             links = prices.with_keys(self.catalog.names_only().printings()).selectExpr("*", *blank)
         matched = matching.find_matches(spellings, links, self.catalog.sets, self.settings)
         return materialize(matched.withColumn("match", F.least("old_match", "match")))
 
-    def _store(self, links: DataFrame, changed: str, number: int | None = None) -> None:
-        if self.table.index.has(1):
+    def _store(self, links: DataFrame, changed: str) -> None:
+        if self.table.parts():
             buckets = broadcast_if_small(materialize(links.where(changed).select(self.table.part_of).distinct()))
             links = lookup(links.select("*", self.table.part_of), buckets, ["bucket"], "left_semi")
-        self.table.replace(links, number=number)
+        self.table.rewrite(links)
 
-    def update_prices(self, clean: DataFrame, number: int | None = None) -> None:
+    def update_prices(self, clean: DataFrame) -> None:
         """Take in clean listings without ranking the catalog. A link whose match changes has no tier."""
         spellings = matching.condense(clean)
-        links = self._compete(spellings, spellings.select(self.table.part_of).distinct())
+        links = self._compete(spellings, self.table.read_beside(spellings))
         tier = F.expr("if(match <=> old_match, old_tier, NULL)")
-        self._store(links.withColumn("price_tier", tier), "NOT match <=> old_match", number)
+        self._store(links.withColumn("price_tier", tier), "NOT match <=> old_match")
 
     def refresh(self, clean: DataFrame) -> DataFrame:
         """Take in clean listings and set the tiers anew. Returns the links whose price, stage or tier changed."""
-        links = self._compete(matching.condense(clean)).selectExpr("*", "-match.offer.minus_price AS price_market")
+        links = self._compete(matching.condense(clean), self.table.read())
+        links = links.selectExpr("*", "-match.offer.minus_price AS price_market")
         links = links.withColumn("price_tier", tier_at(tier_cut(links, self.settings.top_fraction).threshold))
         self._store(links, "NOT (match <=> old_match AND price_tier <=> old_tier)")
         return links.selectExpr(

@@ -11,10 +11,10 @@ from pricelens.learning.features import FittedFeatures
 from pricelens.learning.spec import FeatureSpec
 from pricelens.operators.ordering import numbered
 from pricelens.operators.tiers import priced
+from pricelens.plans import exports
 from pricelens.queries import inputs
-from pricelens.sources.documents import write_document
+from pricelens.sources.outputs import OutputFolder
 from pricelens.sources.tables import read_table
-from pricelens.sources.versions import VersionedFolder
 from pricelens.workspace import materialize, new_folder, spread
 
 TEXT_ONLY = FeatureSpec(categories=(), numbers=())
@@ -29,8 +29,7 @@ def select_features(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     rows = inputs.labelled_rows(spark, data_dir)
     spec = FeatureSpec().available_in(rows)
-    with VersionedFolder(spark, output or new_folder(spark, "features")).publish() as path:
-        write_document(spark, f"{path}/spec.json", asdict(spec))
+    OutputFolder(spark, output or new_folder(spark, "features")).write_document("spec.json", asdict(spec))
     return spec.select(rows, "row_id", "name", "price_tier")
 
 
@@ -77,6 +76,14 @@ def impute_scale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the whole preprocessing, and build the sparse feature matrix with the saved copy."""
     rows = inputs.training_rows(spark, data_dir)
-    folder = output or new_folder(spark, "features")
-    FittedFeatures.fit(priced(rows)).save(folder)
-    return FittedFeatures.load(spark, folder).matrix(rows)
+    with OutputFolder(spark, output or new_folder(spark, "features")).run() as folder:
+        FittedFeatures.fit(priced(rows)).save(folder)
+    return FittedFeatures.load(folder).matrix(rows)
+
+
+def export_feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the labelled rows as sparse MLlib vectors, fitted on the training names alone, and read them back."""
+    folder = exports.export_feature_matrix(inputs.training_rows(spark, data_dir), output or new_folder(spark, "matrix"))
+    parts = {"size": "n_features", "indices": "feature_indices", "values": "feature_values"}
+    unpacked = (F.unwrap_udt("features")[field].alias(name) for field, name in parts.items())
+    return folder.read("matrix").select("row_id", "price_tier", "split", *unpacked)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pricelens.learning.spec import CATEGORY_COLUMNS, NUMBER_COLUMNS
-from pricelens.queries.labels_sql import LABELLED
+from pricelens.queries.labels_sql import GROUP_SPLIT, LABEL_PRICE_TIER, LABELLED
 
 
 def term_counts(relation: str, key: str) -> str:
@@ -84,11 +84,27 @@ ONE_HOT_CATEGORIES = f"WITH {CATEGORIES} SELECT * FROM indicators"
 
 IMPUTE_SCALE_NUMBERS = f"WITH {NUMBERS} SELECT row_id, feature, filled, scaled FROM scaled_numbers"
 
-ASSEMBLE_FEATURES = f"""WITH {LABELLED}, {TEXT}, {CATEGORIES}, {NUMBERS},
+ENTRIES = f"""{LABELLED}, {TEXT}, {CATEGORIES}, {NUMBERS},
 entries(row_id, feature_index, feature_name, value) AS (
     SELECT row_id, term_index, 'text:' || term, weight FROM weights
     UNION ALL SELECT row_id, (SELECT count(*) FROM vocabulary) + slot, 'cat:' || feature || '=' || category, 1
               FROM indicators
     UNION ALL SELECT row_id, (SELECT count(*) FROM vocabulary) + (SELECT count(*) FROM slots) + slot,
-                     'num:' || feature, scaled FROM scaled_numbers)
+                     'num:' || feature, scaled FROM scaled_numbers)"""
+
+ASSEMBLE_FEATURES = f"""WITH {ENTRIES}
 SELECT row_id, feature_index::INT AS feature_index, feature_name, value FROM entries WHERE value != 0"""
+
+# Features are fitted on the rows that have a price, so the test rows lose theirs.
+EXPORT_FEATURE_MATRIX = f"""
+WITH sides AS MATERIALIZED (FROM ({GROUP_SPLIT}) JOIN ({LABEL_PRICE_TIER}) USING (row_id))
+FROM (
+    WITH training_rows AS (
+        SELECT t.* REPLACE (if(split = 'train', t.price_market, NULL) AS price_market)
+        FROM main.training_rows t JOIN sides USING (row_id)), {ENTRIES}
+    SELECT row_id, price_tier, split,
+           ((SELECT count(*) FROM vocabulary) + (SELECT count(*) FROM slots) + (SELECT count(*) FROM scales))::INT
+               AS n_features,
+           coalesce(list(feature_index::INT ORDER BY feature_index) FILTER (value != 0), []) AS feature_indices,
+           coalesce(list(value ORDER BY feature_index) FILTER (value != 0), []) AS feature_values
+    FROM sides LEFT JOIN entries USING (row_id) GROUP BY row_id, price_tier, split)"""

@@ -2,7 +2,7 @@
 
 from pricelens.learning.spec import NUMBER_COLUMNS
 from pricelens.queries.pricing_sql import BEST_FIRST, BEST_PRICE_PER_CARD_SET, CASCADE, CLEANING, stripped, without_nan
-from pricelens.queries.scanning_sql import SNAPSHOT_SETS
+from pricelens.queries.scanning_sql import SETS_WITH_SNAPSHOTS, SNAPSHOT_SETS
 from pricelens.sources.price_files import NULL_TOKENS
 
 DUMPS = rf"""
@@ -75,3 +75,39 @@ FROM (SELECT *, true AS was_stored FROM ({BEST_PRICE_PER_CARD_SET})
       UNION ALL SELECT *, false FROM (WITH {DUMPS}, {CLEANING} SELECT * FROM best))
 WINDOW card_in_set AS (PARTITION BY name_key, set_key)
 QUALIFY row_number() OVER (PARTITION BY name_key, set_key ORDER BY {BEST_FIRST}, was_stored DESC) = 1"""
+
+
+def _scanned_in(run: int, query: str) -> str:
+    """SQL for a scanning query over the scans of the first or the second publication."""
+    return f"""WITH card_pages AS (
+        FROM main.card_pages
+        QUALIFY if(max(epoch(fetched_at)) OVER (PARTITION BY scan_id, set_slug) < epoch(DATE '2025-05-01'), 1, 2) = {run})
+    SELECT *, {run} AS written_by FROM ({query})"""
+
+
+def _measures(price: str, records: str = "*") -> str:
+    """SQL for the size and the range of prices of an output."""
+    return f"count({records}) AS n_rows, count({price}) AS n_priced, min({price}) AS min_price, max({price}) AS max_price"
+
+
+def _published_after(run: int) -> str:
+    """SQL for the outputs as one publication leaves them."""
+    return f"""WITH RECURSIVE
+    in_force AS (SELECT set_slug, max(written_by) AS written_by FROM written WHERE written_by <= {run} GROUP BY ALL),
+    listings AS (
+        SELECT if(COLUMNS(*) IN {NULL_TOKENS}, NULL, COLUMNS(*))
+        FROM (SELECT * EXCLUDE (written_by) REPLACE (price::VARCHAR AS price)
+              FROM snapshots SEMI JOIN in_force USING (set_slug, written_by))),
+    {CASCADE}
+    SELECT {run} AS run, 'snapshot:' || set_slug AS output, {_measures("price", "s.set_slug")}, written_by
+    FROM in_force LEFT JOIN snapshots s USING (set_slug, written_by) GROUP BY ALL
+    UNION ALL SELECT {run}, 'clean_prices', {_measures("price_market")}, {run} FROM clean
+    UNION ALL SELECT {run}, 'best_prices', {_measures("price_market")}, {run} FROM best
+    UNION ALL SELECT {run}, 'priced_catalog', {_measures("price_market")}, {run} FROM priced_catalog
+    UNION ALL SELECT {run}, 'labelled', {_measures("price_market", "price_market")}, {run} FROM priced_catalog"""
+
+
+PUBLISH_CURRENT_OUTPUTS = f"""
+WITH written AS MATERIALIZED (({_scanned_in(1, SETS_WITH_SNAPSHOTS)}) UNION ALL ({_scanned_in(2, SETS_WITH_SNAPSHOTS)})),
+     snapshots AS MATERIALIZED (({_scanned_in(1, SNAPSHOT_SETS)}) UNION ALL ({_scanned_in(2, SNAPSHOT_SETS)}))
+({_published_after(1)}) UNION ALL ({_published_after(2)})"""

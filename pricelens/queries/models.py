@@ -1,37 +1,46 @@
 """Queries that fit, tune and apply the price-tier classifiers."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.learning.classifier import COEFFICIENT_SCHEMA, Setting, with_margins
+from pricelens.learning.classifier import COEFFICIENT_SCHEMA, Classifier, Setting, with_margins
 from pricelens.learning.fitting import fit_classifiers
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, grid_search, tune_threshold
 from pricelens.operators import splits, tiers
-from pricelens.plans import end_to_end, training
+from pricelens.plans import end_to_end, exports, promotion, training
 from pricelens.plans.training import SavedModels
 from pricelens.queries import inputs
 from pricelens.sources.tables import read_table, small_table
-from pricelens.sources.versions import export_parquet
-from pricelens.workspace import as_parquet, materialize, new_folder, spread
+from pricelens.workspace import as_parquet, concurrently, materialize, new_folder, spread
 
 LOGISTIC = Setting("logistic", max_iter=2000)
 SVM = Setting("svm", max_iter=5000)
 # Coefficients that people will read are fitted until the objective is provably this close to its minimum.
 COEFFICIENT_GAP = 0.01
+EXPORT_SCORE_SCHEMA = "model string, row_id bigint, price_tier int, score double, original_score double, prediction int"
 
 
-def _coefficients(spark: SparkSession, data_dir: str, setting: Setting, output: str | None) -> DataFrame:
+def _fit_closely(
+    spark: SparkSession, data_dir: str, folder: str, *settings: Setting
+) -> tuple[DataFrame, list[Classifier]]:
+    """All training rows with any tier, and models fitted on the priced ones and saved. One tier alone gives none."""
     rows = inputs.training_rows(spark, data_dir)
     cut = tiers.tier_cut(rows)
+    rows = rows.withColumn("price_tier", F.when(~F.isnan("price_market"), tiers.tier_at(cut.threshold)))
     if cut.n_positive == cut.n_priced:
-        return small_table(spark, COEFFICIENT_SCHEMA)
-    labelled = tiers.priced(rows).withColumn("price_tier", tiers.tier_at(cut.threshold))
-    (classifier,) = fit_classifiers(labelled, [replace(setting, max_gap=COEFFICIENT_GAP)])
-    SavedModels.publish(spark, output or new_folder(spark, "models"), [classifier])
-    return classifier.coefficients(spark)
+        return rows, []
+    classifiers = fit_classifiers(tiers.priced(rows), [replace(own, max_gap=COEFFICIENT_GAP) for own in settings])
+    SavedModels.publish(spark, folder, classifiers)
+    return rows, classifiers
+
+
+def _coefficients(spark: SparkSession, data_dir: str, setting: Setting, output: str | None) -> DataFrame:
+    _, fitted = _fit_closely(spark, data_dir, output or new_folder(spark, "models"), setting)
+    return fitted[0].coefficients(spark) if fitted else small_table(spark, COEFFICIENT_SCHEMA)
 
 
 def fit_logistic_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,6 +123,36 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | No
 
 def score_unpriced_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the priced printings how likely every printing, priced or not, is to be top tier."""
-    links = export_parquet(inputs.priced_catalog(spark, data_dir).full(), new_folder(spark, "priced-catalog"))
+    links = as_parquet(inputs.priced_catalog(spark, data_dir).full())
     (classifier,) = fit_classifiers(tiers.priced(links), [LOGISTIC], key="link_id")
     return classifier.transform(links, "probability").select("link_id", "price_tier", "probability", "prediction")
+
+
+def export_standard_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export both models as MLlib pipelines, and score every raw training row with each export and its original."""
+    folder, nothing = output or new_folder(spark, "models"), small_table(spark, EXPORT_SCORE_SCHEMA)
+    rows, classifiers = _fit_closely(spark, data_dir, f"{folder}/models", LOGISTIC, SVM)
+    if not classifiers:
+        return nothing
+    paths = exports.export_standard_models(SavedModels.latest(spark, f"{folder}/models"), f"{folder}/export")
+
+    def compare(classifier: Classifier) -> DataFrame:
+        model, original = classifier.setting.model, classifier.transform(rows, "original_score").drop("prediction")
+        return exports.score_with_export(original, paths[model]).select(F.lit(model).alias("model"), *nothing.columns[1:])
+
+    return DataFrame.union(*concurrently(spark, *(partial(compare, classifier) for classifier in classifiers)))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a model of the training export, challenge it with one of the priced catalog, and score with the winner."""
+    folder = output or new_folder(spark, "retraining")
+    saved, links = concurrently(
+        spark,
+        partial(save_models, spark, data_dir, LOGISTIC, output=f"{folder}/models"),
+        lambda: as_parquet(tiers.priced(inputs.priced_catalog(spark, data_dir).full())),
+    )
+    outcome = promotion.retrain_and_promote(links, saved, f"{folder}/retraining", key="link_id")
+    in_force = SavedModels.latest(spark, saved).classifier("logistic").transform(links, "probability")
+    decision = (F.lit(getattr(outcome, name)).alias(name) for name in ("old_f1", "new_f1", "promoted"))
+    both = outcome.scores.select("link_id", "name", "price_tier", "split", "old_probability", "new_probability", *decision)
+    return both.join(in_force.select("link_id", "probability"), "link_id")

@@ -12,9 +12,9 @@ from pricelens.plans.catalog_changes import CatalogStore
 from pricelens.plans.history import PriceHistory
 from pricelens.plans.upkeep import CurrentPrices, SlugRules, StoredCatalog
 from pricelens.queries import inputs
-from pricelens.sources.csv_tables import export_csv, read_csv
+from pricelens.sources.csv_tables import read_csv
+from pricelens.sources.outputs import OutputFolder, export_csv, export_parquet
 from pricelens.sources.tables import read_table
-from pricelens.sources.versions import export_parquet
 from pricelens.workspace import materialize, new_folder
 
 # The incremental queries take the archive as two loads: the scans before this instant, and the rest.
@@ -29,7 +29,7 @@ def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the listings that cleaning drops, each with its reason."""
     dropped = prices.dropped_listings(read_table(spark, data_dir, "price_listings"), inputs.rules(spark, data_dir))
-    return export_parquet(dropped, output or new_folder(spark, "quarantined-prices"))
+    return export_parquet(dropped, output or new_folder(spark, "quarantine"), "quarantined_prices")
 
 
 def best_price_per_card_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def best_price_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_best_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the best prices as CSV, dearest first, each with its place in the whole list."""
     ranked = prices.price_list(best_price_per_card_set(spark, data_dir))
-    export_csv(ranked.orderBy("list_position"), output or new_folder(spark, "best-prices"))
+    export_csv(ranked.orderBy("list_position"), output or new_folder(spark, "export"), "best_prices")
     return ranked
 
 
@@ -64,8 +64,11 @@ def price_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
 
     The catalog is written with a report of the priced rows, the positives and the threshold.
     """
-    priced, folder = inputs.priced_catalog(spark, data_dir), output or new_folder(spark, "priced-catalog")
-    return export_parquet(priced.full(), folder, priced.cut.asDict()).select(*reconcile.PRICED_COLUMNS)
+    priced = inputs.priced_catalog(spark, data_dir)
+    with OutputFolder(spark, output or new_folder(spark, "export")).run() as folder:
+        folder.write("priced_catalog", priced.full())
+        folder.write_document("report.json", priced.cut.asDict())
+    return folder.read("priced_catalog").select(*reconcile.PRICED_COLUMNS)
 
 
 def price_catalog_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def price_catalog_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_labelled_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the slim labelled table of priced printings as CSV, and read it back."""
     slim = inputs.priced_catalog(spark, data_dir).labelled()
-    return read_csv(spark, export_csv(slim, output or new_folder(spark, "labelled")), slim.schema)
+    return read_csv(spark, export_csv(slim, output or new_folder(spark, "export"), "labelled"), slim.schema)
 
 
 def suggest_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +103,11 @@ def suggest_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.suggest_cards(best_price_per_card_set(spark, data_dir), printings)
 
 
+def match_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the card of the whole catalog that each unknown listing name most resembles, also in unmapped sets."""
+    return matching.match_unknown_names(inputs.clean(spark, data_dir), read_table(spark, data_dir, "cards"))
+
+
 def replace_set_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
@@ -122,11 +130,20 @@ def refresh_priced_catalog(
     return store.refresh(clean.where(F.col("scanned_at") >= cutover))
 
 
+def _catalog_store(spark: SparkSession, data_dir: str, output: str | None) -> CatalogStore:
+    listings, folder = read_table(spark, data_dir, "price_listings"), output or new_folder(spark, "catalog-store")
+    rules, catalog = inputs.rules(spark, data_dir), inputs.catalog(spark, data_dir)
+    return CatalogStore.create(listings, rules, catalog, inputs.SETTINGS, folder)
+
+
 def refresh_catalog_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the priced catalog, take in later changes to cards, sets and links, and show what became of each link."""
-    folder = output or new_folder(spark, "catalog-store")
-    store = CatalogStore.create(inputs.priced_catalog(spark, data_dir), inputs.SETTINGS, folder)
-    return store.apply(inputs.catalog_changes(spark, data_dir))
+    return _catalog_store(spark, data_dir, output).apply(inputs.catalog_changes(spark, data_dir))
+
+
+def refresh_slug_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the priced catalog, take in later changes to the slug rules, and show which links they reprice."""
+    return _catalog_store(spark, data_dir, output).apply_rules(read_table(spark, data_dir, "rule_changes"))
 
 
 def backfill_price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

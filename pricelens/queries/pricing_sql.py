@@ -51,22 +51,18 @@ keyed AS (
     SELECT link_id, card_id, set_id, name, set_name, {key("name")} AS name_key, {key("set_name")} AS set_key
     FROM printings)"""
 
+# The similarities of the relations ``probes`` and ``candidates``.
 # Each step takes the longest common substring of a and b, then recurs on what lies to its left and right.
 # Pairs that don't have enough characters in common to reach the cutoff are left out beforehand.
-SET_GUESSES = r"""
-probes AS (
-    SELECT set_slug, coalesce(array_to_string(list_transform(
-               regexp_extract_all(replace(replace(set_slug, '-vorlanth', ''), '-', ' '), '\pL+|\PL+'),
-               lambda run: upper(run[1]) || lower(run[2:])), ''), '') AS probe
-    FROM (SELECT DISTINCT set_slug FROM clean WHERE set_name IS NULL AND set_slug IS NOT NULL)),
-parts(probe, set_name, a, b, matched) AS (
-    SELECT probe, set_name, set_name, probe, 0::BIGINT
-    FROM (SELECT DISTINCT probe FROM probes) JOIN (SELECT DISTINCT set_name FROM card_sets)
+SIMILARITIES = """
+parts(probe, candidate, a, b, matched) AS (
+    SELECT probe, candidate, candidate, probe, 0::BIGINT
+    FROM (SELECT DISTINCT probe FROM probes) JOIN candidates
       ON 10 * list_sum(list_transform(list_distinct(string_split(probe, '')), lambda c: least(
-             length(probe) - length(replace(probe, c, '')), length(set_name) - length(replace(set_name, c, '')))))
-         >= 3 * (length(probe) + length(set_name))
+             length(probe) - length(replace(probe, c, '')), length(candidate) - length(replace(candidate, c, '')))))
+         >= 3 * (length(probe) + length(candidate))
     UNION ALL
-    SELECT probe, set_name, unnest([a[:instr(a, common) - 1], a[instr(a, common) + length(common):]]),
+    SELECT probe, candidate, unnest([a[:instr(a, common) - 1], a[instr(a, common) + length(common):]]),
            unnest([b[:instr(b, common) - 1], b[instr(b, common) + length(common):]]), unnest([length(common), 0])
     FROM (SELECT *, list_reduce(
                   list_transform(range(1, length(a) + 1), lambda i: a[i:i - 1 + len(
@@ -75,11 +71,19 @@ parts(probe, set_name, a, b, matched) AS (
           FROM parts WHERE a != '' AND b != '')
     WHERE common != ''),
 similarities AS (
-    SELECT probe, set_name, if(probe = set_name, 1, 2 * sum(matched) / (length(probe) + length(set_name))) AS score
-    FROM parts GROUP BY probe, set_name),
+    SELECT probe, candidate, if(probe = candidate, 1, 2 * sum(matched) / (length(probe) + length(candidate))) AS score
+    FROM parts GROUP BY probe, candidate HAVING score >= 0.6)"""
+
+SET_GUESSES = rf"""
+probes AS (
+    SELECT set_slug, coalesce(array_to_string(list_transform(
+               regexp_extract_all(replace(replace(set_slug, '-vorlanth', ''), '-', ' '), '\pL+|\PL+'),
+               lambda run: upper(run[1]) || lower(run[2:])), ''), '') AS probe
+    FROM (SELECT DISTINCT set_slug FROM clean WHERE set_name IS NULL AND set_slug IS NOT NULL)),
+candidates AS (SELECT DISTINCT set_name AS candidate FROM card_sets), {SIMILARITIES},
 guesses AS (
-    SELECT set_slug, probe, set_name, score FROM probes LEFT JOIN (FROM similarities WHERE score >= 0.6) USING (probe)
-    QUALIFY row_number() OVER (PARTITION BY set_slug ORDER BY score DESC, set_name DESC) = 1)"""
+    SELECT set_slug, probe, candidate AS set_name, score FROM probes LEFT JOIN similarities USING (probe)
+    QUALIFY row_number() OVER (PARTITION BY set_slug ORDER BY score DESC, candidate DESC) = 1)"""
 
 CASCADE = f"""{CLEANING}, {PRINTINGS}, {SET_GUESSES},
 best_guessed AS (
@@ -153,6 +157,14 @@ SELECT link_id, nullif(COLUMNS('^(name|set_name|description|frame_type|attribute
 FROM (SELECT p.*, c.* EXCLUDE (name) FROM priced_catalog p JOIN cards c ON c.id = card_id)
 WHERE price_market IS NOT NULL"""
 
+MATCH_UNKNOWN_NAMES = f"""WITH RECURSIVE {ARCHIVE}, {CLEANING},
+candidates AS (SELECT DISTINCT {key("name")} AS candidate FROM cards WHERE candidate != ''),
+probes AS (
+    SELECT probe, count(*) AS n_listings FROM (SELECT {key("name")} AS probe FROM clean)
+    WHERE probe != '' AND probe NOT IN (FROM candidates) GROUP BY probe), {SIMILARITIES}
+SELECT probe AS name_key, n_listings, candidate AS card_key, score FROM probes LEFT JOIN similarities USING (probe)
+QUALIFY row_number() OVER (PARTITION BY probe ORDER BY score DESC, candidate DESC) = 1"""
+
 REPLACE_SET_SNAPSHOTS = r"""
 SELECT nullif(COLUMNS('^(set_slug|name|variant|condition|rarity|price)$'), '') AS '\1', scanned_at
 FROM (FROM price_listings WHERE set_slug IS NOT NULL
@@ -220,10 +232,10 @@ SELECT policy, count(price_market) AS n_priced, threshold, count(*) FILTER (pric
 FROM kept JOIN cuts USING (policy) GROUP BY policy, threshold"""
 
 
-def changed(table: str, log: str, key_column: str) -> str:
-    """SQL for a catalog table after the last logged change of each of its rows."""
+def changed(table: str, log: str, key_column: str, table_key: str = "id") -> str:
+    """SQL for a table after the last logged change of each of its rows."""
     return f"""
-    SELECT * FROM main.{table} WHERE id NOT IN (SELECT {key_column} FROM {log})
+    SELECT * FROM main.{table} WHERE {table_key} NOT IN (SELECT {key_column} FROM {log})
     UNION ALL SELECT * EXCLUDE (change_id, removed) FROM {log}
     QUALIFY change_id = max(change_id) OVER (PARTITION BY {key_column}) AND NOT removed"""
 
@@ -237,3 +249,9 @@ FROM ({PRICE_CATALOG}) o FULL JOIN (
          card_sets AS ({changed("card_sets", "set_changes", "set_id")}),
          card_set_links AS ({changed("card_set_links", "link_changes", "link_id")})
     FROM ({PRICE_CATALOG})) n USING (link_id)"""
+
+REFRESH_SLUG_RULES = f"""
+SELECT n.*, if(o IS DISTINCT FROM n, 'updated', 'kept') AS action
+FROM ({PRICE_CATALOG}) o JOIN (
+    WITH slug_rules AS ({changed("slug_rules", "rule_changes", "set_slug", "set_slug")})
+    FROM ({PRICE_CATALOG})) n USING (link_id)"""

@@ -6,10 +6,9 @@ from pricelens.operators import scans
 from pricelens.plans import live, scanning
 from pricelens.queries import inputs
 from pricelens.sources import feed
-from pricelens.sources.csv_tables import export_csv
+from pricelens.sources.outputs import export_csv, export_parquet
 from pricelens.sources.paging import PageArchive, Patience, saved_feed
 from pricelens.sources.tables import read_table
-from pricelens.sources.versions import export_parquet
 from pricelens.workspace import new_folder, spread
 
 CARD_PLACE = ("scan_id", "page_offset", "card_index")
@@ -43,7 +42,7 @@ def unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_set_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the feed's sets per game, and export the answers that can't be used."""
     answers = read_table(spark, data_dir, "set_listings")
-    export_csv(feed.unusable_set_lists(answers), output or new_folder(spark, "unusable-set-lists"))
+    export_csv(feed.unusable_set_lists(answers), output or new_folder(spark, "scan"), "unusable_set_lists")
     return feed.listed_sets(answers)
 
 
@@ -74,7 +73,7 @@ def retry_failed_scans(spark: SparkSession, data_dir: str, output: str | None =
 def flatten_card_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every variant of every scanned card, and quarantine the pages that aren't good."""
     parsed = feed.parse_once(feed.distinct_pages(read_table(spark, data_dir, "card_pages")))
-    export_parquet(feed.faulty_pages(parsed), output or new_folder(spark, "quarantined-pages"))
+    export_parquet(feed.faulty_pages(parsed), output or new_folder(spark, "scan"), "quarantined_pages")
     return scans.variant_listings(feed.page_cards(parsed)).select(*CARD_PLACE, "variant_index", *LISTING)
 
 

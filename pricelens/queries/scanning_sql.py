@@ -99,6 +99,9 @@ SELECT set_slug, nullif(name, '') AS name, nullif(final.printing, '') AS variant
        nullif(final.condition, '') AS condition, nullif(rarity, '') AS rarity, final.price AS price
 FROM complete_cards WHERE recency = 1 AND set_slug IN (SELECT set_slug FROM resolved)"""
 
+SETS_WITH_SNAPSHOTS = f"""WITH {RESOLVED_REQUESTS}, {SCANS}
+SELECT set_slug FROM complete WHERE recency = 1 AND set_slug IN (SELECT set_slug FROM resolved)"""
+
 SNAPSHOT_TOP_CARDS = f"""WITH {RESOLVED_REQUESTS}, {SCANS}
 SELECT set_slug, card_rank, name, final.printing AS variant, final.condition AS condition, rarity, final.price AS price
 FROM complete_cards WHERE recency = 1 AND card_rank <= 10 AND set_slug IN (SELECT set_slug FROM resolved)"""

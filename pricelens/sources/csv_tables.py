@@ -1,13 +1,13 @@
 """CSV tables whose text survives writing and reading: quotes, line breaks and outer white space."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from pricelens.sources.versions import VersionedFolder
-
 # Spark's defaults escape quotes with a backslash and trim values on writing; other tools expect neither.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left unset, this character is NUL, which the parser then drops from quoted values.
+PARSING = {**DIALECT, "charToEscapeQuoteEscaping": '"'}
 # A noncharacter. Naming it as the null token makes the reader tell "" from an absent value.
 UNUSED_NULL_TOKEN = "\uffff"
 
@@ -20,45 +20,19 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of standard CSV with headers, in which NaN is an absent value."""
-    return nan_to_null(rows).write.format("csv").options(**DIALECT)
-
-
-def _reader(spark: SparkSession, multi_line: bool, line_end: str | None) -> DataFrameReader:
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, recursiveFileLookup=True, enforceSchema=False)
-    # Left unset, this character is NUL, which the reader then drops from quoted values.
-    reader = reader.option("charToEscapeQuoteEscaping", '"')
-    return reader.option("lineSep", line_end) if line_end else reader
+    return nan_to_null(rows).write.format("csv").options(**DIALECT, header=True)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | str | None = None,
-    multi_line: bool = True,
-    keep_empty_text: bool = False,
-    line_end: str | None = None,
+    spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read CSV files that share one header, by ``schema`` or else with inferred types.
+    """Read back what ``csv_writer`` wrote, by ``schema`` or else with inferred types. Each file is one task's again.
 
     A declared schema must name the header's columns in order. NaN loads as null, and so does empty
-    text unless ``keep_empty_text`` is set. Turn ``multi_line`` off when no value holds a line break:
-    Spark can then split a large file among tasks. Name any ``line_end`` other than LF: one that
-    Spark has to detect is turned into LF inside quoted values too.
+    text unless ``keep_empty_text`` is set.
     """
-    reader = _reader(spark, multi_line, line_end)
+    reader = spark.read.options(**PARSING, header=True, multiLine=True, recursiveFileLookup=True, enforceSchema=False)
     if keep_empty_text:
         reader = reader.option("nullValue", UNUSED_NULL_TOKEN)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
     return nan_to_null(reader.csv(path))
-
-
-def read_header(spark: SparkSession, path: str | list[str], line_end: str | None = None) -> StructType:
-    """The columns that a CSV file's header names, all as text."""
-    return _reader(spark, True, line_end).csv(path).schema
-
-
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Publish ``rows`` as CSV in place of the folder's earlier export, and return the files' folder."""
-    with VersionedFolder(rows.sparkSession, folder).publish() as path:
-        csv_writer(rows).save(path)
-    return path

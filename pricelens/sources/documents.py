@@ -22,16 +22,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [name[:-1] for name in listing.split(f"{paths[0].getParent().toString()}/")[1:]]
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in a folder."""
-    files, location = locate(spark, folder)
-    return files.getContentSummary(location).getLength()
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = locate(spark, path)
+    return files.exists(location)
 
 
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a new JSON file; an existing one is an error."""
+    """Write a JSON file."""
     files, location = locate(spark, path)
-    stream = files.create(location, False)
+    stream = files.create(location)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
@@ -46,3 +46,11 @@ def read_document(spark: SparkSession, path: str) -> dict:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def find_document(spark: SparkSession, path: str) -> dict | None:
+    """Read a JSON file that may be absent, giving None, or cut short by a stop, giving an empty document."""
+    try:
+        return read_document(spark, path) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return {}

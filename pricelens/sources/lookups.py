@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.sources.paging import PASSING_ERRORS, Reply, ask
-from pricelens.sources.stored import AppendTable
+from pricelens.sources.partitioned import PartitionedTable
 from pricelens.workspace import materialize
 
 # Takes distinct rows of game, and returns set-list answers: listing_id, game, status and body.
@@ -48,7 +48,7 @@ def _ask_each(subjects: DataFrame, fetch: Callable[..., Reply], connections: int
 
 
 def ask_once(
-    subjects: DataFrame, source: Callable[[DataFrame], DataFrame], archive: AppendTable, retry: bool = False
+    subjects: DataFrame, source: Callable[[DataFrame], DataFrame], archive: PartitionedTable, retry: bool = False
 ) -> DataFrame:
     """The answers about each different, non-null value of the one column of ``subjects``.
 
@@ -58,7 +58,7 @@ def ask_once(
     key = subjects.columns
     wanted = materialize(subjects.dropna().distinct())
     settled = archive.read().where(~(F.lit(retry) & F.col("status").isin(*PASSING_ERRORS)))
-    unasked = materialize(lookup(wanted, settled.select(*key), key, "left_anti")) if archive.has(1) else wanted
+    unasked = materialize(lookup(wanted, settled.select(*key), key, "left_anti")) if archive.parts() else wanted
     if not unasked.isEmpty():
-        archive.append(source(unasked))
+        archive.put(archive.next_number(), source(unasked))
     return lookup(archive.read(), broadcast_if_small(wanted), key, "left_semi")

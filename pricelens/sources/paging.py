@@ -14,7 +14,7 @@ from pricelens.operators.joins import broadcast_if_small, lookup
 from pricelens.operators.ordering import top_per_group
 from pricelens.operators.scans import PAGE_SIZE, SCAN_KEY, page_slots, scan_status, scan_stops, walked_slots
 from pricelens.sources.feed import FIRST_ERROR_STATUS, PAGE_KEY, parse_card_pages
-from pricelens.sources.stored import AppendTable
+from pricelens.sources.partitioned import PartitionedTable
 from pricelens.sources.tables import SCHEMAS
 from pricelens.workspace import materialize, spread
 
@@ -124,10 +124,13 @@ def live_feed(fetch: Fetch, connections: int = 8, pages_per_wave: int = 100, pag
 
 
 class PageArchive:
-    """The raw answers of the feed, stored as they are fetched. A scan's own ask is attempt 0, and retries follow."""
+    """The raw answers of the feed in ``<folder>/pages``. A scan's own ask is attempt 0, and retries follow.
+
+    Each wave of fetching is one Parquet partition, which Spark commits whole. A wave that is stopped leaves none.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, page_size: int = PAGE_SIZE):
-        self.table = AppendTable(spark, folder, f"{SCHEMAS['page_retries']}, n_cards int")
+        self.table = PartitionedTable(spark, folder, "pages", f"{SCHEMAS['page_retries']}, n_cards int", "wave")
         self.page_size = page_size
 
     def pages(self) -> DataFrame:
@@ -153,7 +156,7 @@ class PageArchive:
         if first_offset < 0 or first_offset % self.page_size:
             raise ValueError(f"Pages start at multiples of {self.page_size}, not at {first_offset}.")
         cursors = starts = materialize(scans.select(*SCAN_KEY, F.lit(first_offset).alias("page_offset")).distinct())
-        if self.table.has(1):
+        if self.table.parts():
             unfinished = scan_stops(self._slots(starts)).where("outcome = 'unfinished'")
             cursors = unfinished.selectExpr(*SCAN_KEY, "stop_offset AS page_offset")
         self._page_on(cursors.withColumn("attempt", F.lit(1)), source, Patience(asks=1), are_retries=False)
@@ -177,14 +180,15 @@ class PageArchive:
 
     def _page_on(self, cursors: DataFrame, source: PageSource, patience: Patience, are_retries: bool) -> None:
         while not cursors.isEmpty():
-            self._store(source(cursors, patience), are_retries)
+            wave = self._store(source(cursors, patience), are_retries)
             last_ask = F.max(F.struct("page_offset", "attempt", "n_cards")).alias("last")
-            going_on = self.table.read_last().groupBy(*SCAN_KEY).agg(last_ask).where("last.n_cards > 0")
+            going_on = wave.groupBy(*SCAN_KEY).agg(last_ask).where("last.n_cards > 0")
             next_offset = f"last.page_offset + {self.page_size} AS page_offset"
             cursors = going_on.selectExpr(*SCAN_KEY, next_offset, "1 AS attempt")
 
-    def _store(self, answers: DataFrame, are_retries: bool) -> None:
-        self.table.append(parse_card_pages(answers if are_retries else answers.withColumn("attempt", F.lit(0))))
+    def _store(self, answers: DataFrame, are_retries: bool) -> DataFrame:
+        answers = answers if are_retries else answers.withColumn("attempt", F.lit(0))
+        return self.table.put(self.table.next_number(), parse_card_pages(answers))
 
     def _of(self, scans: DataFrame) -> DataFrame:
         return lookup(self.table.read(), scans.select(*SCAN_KEY), SCAN_KEY, "left_semi")

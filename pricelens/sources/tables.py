@@ -26,6 +26,7 @@ SCHEMAS = {
         "scanned_at timestamp"
     ),
     "slug_rules": "set_slug string, set_name string, denied boolean",
+    "rule_changes": "change_id bigint, set_slug string, removed boolean, set_name string, denied boolean",
     "cards": f"id bigint, {CARD_COLUMNS}",
     "card_sets": "id bigint, set_name string",
     "card_set_links": "id bigint, card_id bigint, set_id bigint",

@@ -1,55 +1,102 @@
 """Tables that a user names by path, in either Parquet or CSV."""
 
-from functools import reduce
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from pricelens.functions import csv_text
 from pricelens.operators.catalog import Catalog
-from pricelens.sources.csv_tables import nan_to_null, read_csv, read_header
-from pricelens.sources.folders import literal_path, path_of_file
+from pricelens.operators.joins import with_group_values
+from pricelens.sources.csv_records import first_line, line_place, placed_lines, whole_records
+from pricelens.sources.csv_tables import PARSING, nan_to_null
 from pricelens.sources.tables import SCHEMAS
-from pricelens.workspace import as_parquet
+from pricelens.workspace import as_parquet, concurrently, materialize
 
 # Other names under which card databases export two of the card columns.
 COLUMN_ALIASES = {"desc": "description", "frameType": "frame_type"}
+_MARK = "\ufeff"
 
 
-def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, str | list[str]]:
-    """The files under a path, grouped by what ends their header. Only where they differ are they listed."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    ending = F.regexp_extract(F.concat("value", F.lit("\n")), r'\A(?:"[^"]*+"|[^\r\n])*+(\r?\n|\r)', 1)
-    numbered = lines.select(path_of_file().alias("file"), F.monotonically_increasing_id().alias("place"), "value")
-    files = numbered.groupBy("file").agg(F.min_by("value", "place").alias("value")).select("file", ending.alias("end"))
-    endings = [end for (end,) in files.select("end").distinct().collect()] or ["\n"]
-    if len(endings) == 1:
-        return {endings[0]: path}
-    return {end: [literal_path(row.file) for row in files.where(F.col("end") == end).collect()] for end in endings}
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files under a path, all columns as text. Many tasks share each large file, whatever it holds.
 
+    A first pass tries to prove that no value spans lines. Then Spark's own reader can split the files. Otherwise the
+    lines are first joined into whole records, which the same parser reads. Lines of only blanks are skipped, and a
+    file whose header has other columns or another order fails the read.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = placed_lines(text, F.col("_metadata.file_path"))
+    # Spark's parser drops a byte order mark from the first record of every task, so only the header may start with one.
+    marks = F.count_if(F.col("line").startswith(_MARK)) == first_line()["line"].startswith(_MARK).cast("int")
+    plain = (F.bool_and(_is_one_record()) & marks).alias("plain")
+    files = materialize(lines.groupBy("file_name").agg(first_line(), plain))
+    if files.where("NOT plain").isEmpty():
+        return spark.read.options(**PARSING, recursiveFileLookup=True).csv(path, _header(files, path), header=True)
+
+    records = whole_records(lines)
+    files = materialize(records.groupBy("file_name").agg(first_line()))
+    placed = with_group_values(records, files.select("file_name", "first.place"), ["file_name"])
+    # A line holds several records if a carriage return alone ends them. Only a file can start with a byte order mark.
+    starts_file = (line_place() == F.col("place")).alias("starts_file")
+    cut = csv_text.records(F.when(starts_file, F.col("line")).otherwise(F.concat(F.lit("\n"), "line")))
+    rows = placed.select(starts_file, F.posexplode(cut)).where("col != '' AND NOT (starts_file AND pos = 0)")
+    names = _header(files, path).names
+    # An empty cell in front of each record keeps the parser from taking a value's first character for such a mark.
+    cells = ", ".join(f"cell_{place} string" for place in range(len(names) + 1))
+    parsed = rows.select(F.inline(F.array(F.from_csv(F.concat(F.lit(","), "col"), cells, PARSING))))
+    return parsed.drop("cell_0").toDF(*names)
+
+
+def _is_one_record() -> Column:
+    """Whether a line that starts outside quotes ends outside them, and Spark would neither cut nor skip it.
+
+    A file starts outside quotes, so if this holds for all of its lines, each is a record or blank.
+    """
+    line = F.col("line")
+    left_open = line.contains('"') & csv_text.ends_inside_quotes(line)
+    has_inner_return = F.instr(line, "\r").between(1, F.length(line) - 1)
+    has_only_controls = line.rlike(r"\A[ \t\r]*+[\x00-\x20]++\z")
+    return ~(left_open | has_inner_return | has_only_controls)
 
-def read_csv_by_name(spark: SparkSession, path: str, known_columns: str) -> DataFrame:
-    """Read CSV files that share a header. Columns in the DDL ``known_columns`` are typed, and others are text.
 
-    Every file's header is checked, and one with other columns or another order fails the read.
-    """
-    groups = _files_by_line_end(spark, path)
-    header = read_header(spark, groups[min(groups)], min(groups))
-    text = reduce(DataFrame.union, (read_csv(spark, files, header, line_end=end) for end, files in groups.items()))
+def _header(files: DataFrame, path: str) -> StructType:
+    """The columns that all files name in their ``first`` line, case aside."""
+    cells = F.transform(csv_text.cells(csv_text.first_record("first.line")), csv_text.unquote)
+    header = F.struct(F.transform(cells, lambda cell: F.lower(cell)).alias("key"), cells.alias("cells"), "file_name")
+    one, other = files.where("first IS NOT NULL").agg(F.min(header), F.max(header)).first()
+    if one is None:
+        raise ValueError(f"There is no CSV file with a header in {path}.")
+    if one.key != other.key:
+        raise ValueError(f"CSV header does not conform: {other.file_name} has {other.cells}, others have {one.cells}.")
+    return StructType([StructField(name, StringType()) for name in _distinct_names(one.cells)])
+
+
+def _distinct_names(cells: Sequence[str]) -> list[str]:
+    """Header cells as column names. Empty and repeated ones get their place appended, as Spark's reader does."""
+    uses = Counter(cell.lower() for cell in cells)
+    return [cell if cell and uses[cell.lower()] == 1 else f"{cell or '_c'}{place}" for place, cell in enumerate(cells)]
+
+
+def read_csv_by_name(spark: SparkSession, path: str, known_columns: str) -> DataFrame:
+    """Read CSV files that share a header. Columns in the DDL ``known_columns`` are typed, and others are text."""
+    text = read_csv_text(spark, path)
     types = {field.name: field.dataType for field in StructType.fromDDL(known_columns)}
 
     def typed(name: str) -> Column:
         # Tools that hold a nullable id in a float write 7 as 7.0.
         return F.regexp_replace(name, r"(?<=\d)\.0*$", "").try_cast(types[name])
 
-    casts = {name: typed(name) for name in header.names if types.get(name, StringType()) != StringType()}
+    casts = {name: typed(name) for name in text.columns if types.get(name, StringType()) != StringType()}
     return nan_to_null(text.withColumns(casts))
 
 
 def read_user_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A file or folder: Parquet if it is named so, or else CSV, typed like the standard ``table``.
+    """A file or folder: Parquet if it is named so, or else CSV, which is typed like the standard ``table``.
 
-    A CSV file whose values may hold line breaks is one task, so it is parsed once and kept as Parquet.
+    CSV is parsed once and kept as Parquet for the passes that follow.
     """
     is_parquet = path.rstrip("/").endswith(".parquet")
     rows = spark.read.parquet(path) if is_parquet else as_parquet(read_csv_by_name(spark, path, SCHEMAS[table]))
@@ -58,5 +105,5 @@ def read_user_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, cards: str, sets: str, links: str) -> Catalog:
     """The catalog in the three given tables."""
-    paths = {"cards": cards, "card_sets": sets, "card_set_links": links}
-    return Catalog(*(read_user_table(spark, path, table) for table, path in paths.items()))
+    named = zip((cards, sets, links), ("cards", "card_sets", "card_set_links"))
+    return Catalog(*concurrently(spark, *(lambda own=own: read_user_table(spark, *own) for own in named)))

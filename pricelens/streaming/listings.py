@@ -1,5 +1,7 @@
 """Jobs over a stream of price listings or of the files that hold them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from pricelens.operators.ordering import top_per_group
 from pricelens.operators.scans import TOP_CARDS
 from pricelens.plans.upkeep import StoredCatalog
 from pricelens.settings import PricingSettings
-from pricelens.sources.folders import load_large_files
-from pricelens.sources.price_files import PriceFiles, choose_dumps
-from pricelens.sources.stored import AppendTable, KeyedTable
+from pricelens.sources.folders import load_large_files, read_overlooked, watch_folder
+from pricelens.sources.overlooked import overlooked_files
+from pricelens.sources.partitioned import BUCKETS, PartitionedTable
+from pricelens.sources.price_files import DUMP_SUFFIX, LARGE_FILE_BYTES, PriceFiles, choose_dumps
 from pricelens.streaming.job import StreamJob
 from pricelens.workspace import materialize
 
@@ -28,16 +31,38 @@ class PriceFileStream(StreamJob):
     def __init__(self, rules: DataFrame, folder: str):
         super().__init__(folder)
         self.rules = rules
-        self.table = AppendTable(rules.sparkSession, f"{folder}/clean_prices", self.SCHEMA)
-        self.skipped = AppendTable(rules.sparkSession, f"{folder}/skipped_files", "file_name string, missing string")
+        by_batch = partial(PartitionedTable, rules.sparkSession, folder, column="batch")
+        self.table = by_batch("clean_prices", self.SCHEMA)
+        self.skipped = by_batch("skipped_files", "file_name string, missing string")
+        self._swept = by_batch("overlooked_files", "file_name string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return choose_dumps(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
         files = PriceFiles(load_large_files(batch))
-        self.skipped.append(files.skipped(), number)
-        self.table.append(prices.clean_listings(files.listings(), self.rules), number)
+        self.skipped.put(number, files.skipped())
+        self.table.put(number, prices.clean_listings(files.listings(), self.rules))
+
+    def watch(self, dumps: str, every: int | None = None, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+        """Take in the new dumps of a folder, and stop or look again ``every`` so many seconds."""
+        trigger = {"processingTime": f"{every} seconds"} if every else {}
+        self.take_overlooked(dumps)
+        running = self.start(watch_folder(self.table.spark, dumps, large_file_bytes=large_file_bytes), **trigger)
+        while running.awaitTermination(every) is False:
+            self.take_overlooked(dumps)
+        return self.result()
+
+    def take_overlooked(self, dumps: str) -> None:
+        """Take in the new dumps that a file stream can't see, as a batch with a negative number.
+
+        Their names are stored last, so after a stop the same batch is written again.
+        """
+        found = overlooked_files(self.table.spark, dumps, DUMP_SUFFIX, max_bytes=0)
+        new, number = materialize(found.join(self._swept.read(), "file_name", "left_anti")), self._swept.next_number()
+        if not new.isEmpty():
+            self.store(read_overlooked(new), -number)
+            self._swept.put(number, new)
 
 
 class BestPriceStream(StreamJob):
@@ -45,18 +70,18 @@ class BestPriceStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, rules: DataFrame, folder: str):
+    def __init__(self, rules: DataFrame, folder: str, buckets: int = BUCKETS):
         super().__init__(folder)
         self.rules = rules
         schema = f"{prices.BEST_SCHEMA}, n_listings bigint"
-        self.table = KeyedTable(rules.sparkSession, f"{folder}/best_prices", schema, prices.CARD_SET_KEY)
+        self.table = PartitionedTable.bucketed(rules.sparkSession, folder, "best_prices", schema, "set_key", buckets)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         mapped = prices.with_keys(prices.clean_listings(stream, self.rules).where("set_name IS NOT NULL"))
         return prices.best_listings(mapped, prices.CARD_SET_KEY, n_listings=F.count("*"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch, number)
+        self.table.upsert(batch, prices.CARD_SET_KEY)
 
 
 class DailyIntakeStream(StreamJob):
@@ -71,13 +96,14 @@ class DailyIntakeStream(StreamJob):
     def __init__(self, rules: DataFrame, folder: str):
         super().__init__(folder)
         self.rules = rules
-        self.table = KeyedTable(rules.sparkSession, f"{folder}/daily_intake", self.SCHEMA, ["scan_date", "set_slug"])
+        week = F.trunc("scan_date", "week")
+        self.table = PartitionedTable(rules.sparkSession, folder, "daily_intake", self.SCHEMA, "week", week)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return prices.daily_intake(stream, self.rules)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch, number)
+        self.table.upsert(batch, ["scan_date", "set_slug"])
 
 
 class TopCardStream(StreamJob):
@@ -89,19 +115,20 @@ class TopCardStream(StreamJob):
 
     SCHEMA = "set_slug string, card_rank int, name string, price_market double"
 
-    def __init__(self, spark: SparkSession, folder: str, limit: int = TOP_CARDS):
+    def __init__(self, spark: SparkSession, folder: str, limit: int = TOP_CARDS, buckets: int = BUCKETS):
         super().__init__(folder)
         self.limit = limit
-        self.table = KeyedTable(spark, f"{folder}/top_cards", self.SCHEMA, ["set_slug"])
+        self.table = PartitionedTable.bucketed(spark, folder, "top_cards", self.SCHEMA, "set_slug", buckets)
 
     def _board(self, highest: DataFrame) -> DataFrame:
         return top_per_group(highest, ["set_slug"], [F.desc("price_market"), "name"], self.limit, "card_rank")
 
     def store(self, batch: DataFrame, number: int) -> None:
         challengers = materialize(self._board(prices.highest_prices(batch)))
-        holders = lookup(self.table.read(), challengers.where("card_rank = 1"), ["set_slug"], "left_semi")
+        slugs = challengers.where("card_rank = 1")
+        holders = lookup(self.table.read_beside(slugs), slugs, ["set_slug"], "left_semi")
         merged = challengers.unionByName(holders).groupBy("set_slug", "name")
-        self.table.upsert(self._board(merged.agg(F.max("price_market").alias("price_market"))), number)
+        self.table.upsert(self._board(merged.agg(F.max("price_market").alias("price_market"))), ["set_slug"])
 
 
 class PricedCatalogStream(StreamJob):
@@ -110,11 +137,11 @@ class PricedCatalogStream(StreamJob):
     def __init__(self, rules: DataFrame, catalog: Catalog, folder: str, settings: PricingSettings = PricingSettings()):
         super().__init__(folder)
         self.rules = rules
-        self.catalog = StoredCatalog(catalog, f"{folder}/priced_catalog", settings)
+        self.catalog = StoredCatalog(catalog, folder, settings)
         self.table = self.catalog.table
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.catalog.update_prices(prices.clean_listings(batch, self.rules), number)
+        self.catalog.update_prices(prices.clean_listings(batch, self.rules))
 
     def result(self) -> DataFrame:
         return self.catalog.read().drop("price_tier")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.plans.training import SavedModels
-from pricelens.sources.stored import AppendTable
+from pricelens.sources.partitioned import PartitionedTable
 from pricelens.streaming.job import StreamJob
 
 
@@ -13,7 +13,8 @@ class ScoreStream(StreamJob):
     def __init__(self, spark: SparkSession, models: str, folder: str, key: str = "row_id"):
         super().__init__(folder)
         self.classifier = SavedModels.latest(spark, models).classifier("logistic")
-        self.table = AppendTable(spark, f"{folder}/scores", f"{key} bigint, probability double, prediction int")
+        schema = f"{key} bigint, probability double, prediction int"
+        self.table = PartitionedTable(spark, folder, "scores", schema, "batch")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.append(self.classifier.transform(batch, "probability"), number)
+        self.table.put(number, self.classifier.transform(batch, "probability"))

@@ -42,6 +42,11 @@ def by_key(rows, key, *columns):
     return result
 
 
+def files_in(folder):
+    """Every file below a folder, with the time when it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def area_under_roc(labels, scores):
     """The share of rightly ordered pairs, by looking at all of them."""
     gaps = scores[labels == 1][:, None] - scores[labels == 0]

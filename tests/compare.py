@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -21,18 +22,30 @@ def _in_order(table: pa.Table) -> pa.Table:
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     table = pa.table(columns, table.column_names)
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in fields])
+    return table.sort_by([(field.name, "ascending") for field in fields if not pa.types.is_list(field.type)])
+
+
+def _elements(lists: pa.ChunkedArray) -> pa.Table:
+    values = pc.list_flatten(lists)
+    return pa.table({"place": np.arange(len(values)), "row": pc.list_parent_indices(lists), "value": values})
+
+
+def _kinds(table: pa.Table) -> list:
+    return [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_order(actual), _in_order(expected)
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert _kinds(actual) == _kinds(expected), (actual.schema.types, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(actual.columns, expected.columns):
         if got.equals(wanted):
             continue
-        if pa.types.is_floating(got.type):
+        if pa.types.is_list(got.type):
+            assert_same_table(_elements(got), _elements(wanted))
+            same = got.is_null().to_numpy() == wanted.is_null().to_numpy()
+        elif pa.types.is_floating(got.type):
             same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=0, equal_nan=True)
             same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
         else:

@@ -130,6 +130,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "card_changes": _changes(draw, card_ids, card_columns),
         "set_changes": _changes(draw, range(12), lambda: [pick([*SET_NAMES, "Open Vault"])]),
         "link_changes": _changes(draw, range(150, 230), lambda: (pick([None, *card_ids]), pick([None, *range(12)]))),
+        "rule_changes": _changes(draw, SLUGS * 3, lambda: (pick(SET_NAMES), draw.random() < 0.3)),
     }
 
 

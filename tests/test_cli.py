@@ -75,11 +75,19 @@ def test_history_and_changes_from_a_table_of_listings(spark, table, tmp_path, ru
     (tmp_path / "changes.csv").write_text("change_id,link_id,removed,card_id,set_id\n1,2,false,1,1\n")
     inputs = f"--listings={tmp_path}/l.parquet", *catalog_inputs
     first, second = (run("history", *inputs, output="history") for _ in range(2))
-    assert list(second) == ["2025-03"] and run("superseded", output="history")["paths"] == [first["2025-03"]]
+    assert first == second and second["months"] == ["2025-03"] and spark.read.parquet(second["path"]).count() == 1
     store = run("store-catalog", *inputs, output="store")["path"]
     report = run("change-catalog", f"--store={store}", f"--link-changes={tmp_path}/changes.csv")
     changed = read_csv(spark, report["path"])
     assert bag(changed, "link_id", "price_market", "action") == {(2, 2, "inserted"): 1}
+    (tmp_path / "rules.csv").write_text("change_id,set_slug,removed,set_name,denied\n1,old-vault,false,,true\n")
+    report = run("change-rules", f"--store={store}", f"--rule-changes={tmp_path}/rules.csv")
+    assert bag(read_csv(spark, report["path"]), "match_stage", "action") == {("none", "updated"): 2}
+
+
+def test_publishing_from_a_live_feed(spark, run, scan_inputs, catalog_inputs):
+    published = run("publish", *scan_inputs, f"--fetch={__name__}:fetch_page", *catalog_inputs)["path"]
+    assert [read_csv(spark, f"{published}/{name}").count() for name in ("snapshots", "labelled")] == [12, 1]
 
 
 def test_a_snapshot_from_saved_pages(spark, table, tmp_path, run, scan_inputs):

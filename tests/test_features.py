@@ -2,9 +2,9 @@ import math
 
 import pytest
 
-from pricelens.learning.encoder import Encoder
 from pricelens.learning.features import FittedFeatures
 from pricelens.learning.spec import FeatureSpec
+from pricelens.sources.outputs import OutputFolder
 from tests.builders import bag, by_key
 
 SCHEMA = (
@@ -41,8 +41,8 @@ def test_a_training_row(features, table):
 
 
 def test_saved_preprocessing_fills_gaps_and_ignores_the_unseen(spark, features, table, tmp_path):
-    features.save(str(tmp_path))
-    loaded = FittedFeatures.load(spark, str(tmp_path))
+    features.save(OutputFolder(spark, str(tmp_path)))
+    loaded = FittedFeatures.load(OutputFolder(spark, str(tmp_path)))
     rows = table("row_id bigint, description string, race string, type string", [(1, None, None, "x"), (2, "new", "z")])
     medians = {"num:atk": 2.5 / math.sqrt(12.5), "num:def": 7}
     assert values_of(loaded, rows, 1) == pytest.approx({"cat:race=a": 1, **medians})
@@ -59,17 +59,14 @@ def test_no_training_rows_give_no_features(table):
     assert FittedFeatures.fit(table(SCHEMA)).matrix(table(SCHEMA, TRAINING)).collect() == []
 
 
-@pytest.mark.parametrize("max_shipped", [100, 2], ids=["shipped", "joined"])
-def test_models_see_exactly_the_values_of_the_matrix(features, table, monkeypatch, as_if_large, max_shipped):
+@pytest.mark.parametrize("max_shipped", [100, 1], ids=["shipped", "joined"])
+def test_vectors_hold_exactly_the_values_of_the_matrix(features, table, monkeypatch, as_if_large, max_shipped):
     monkeypatch.setattr("pricelens.learning.encoder.MAX_SHIPPED_FEATURES", max_shipped)
     rows = table(SCHEMA, [*TRAINING, (5, None, None, "x", 1e100), (6, "card", "unseen", None, 0.1)])
-    encoder = Encoder(features.spec, features.table)
-    (batch,) = encoder.with_inputs(rows, lambda own: own).toArrow().combine_chunks().to_batches()
-    places, indices, values = encoder.coders(batch["_inputs"])
-    cells = set(zip(batch["row_id"].take(places).to_pylist(), indices.tolist(), values.tolist()))
-    intercepts = {(row_id, encoder.coders.size, 1.0) for row_id in range(1, 7)}
-    zeros = {(5, 7, 0), (6, 7, 0)}
-    assert cells == set(bag(features.matrix(rows), "row_id", "feature_index", "value")) | intercepts | zeros
+    vectors = by_key(features.with_vectors(rows), "row_id", "features")
+    cells = [(row_id, *cell) for row_id, own in sorted(vectors.items()) for cell in zip(own.indices, own.values)]
+    assert cells == sorted(bag(features.matrix(rows), "row_id", "feature_index", "value"))
+    assert {vector.size for vector in vectors.values()} == {8} and len(vectors) == 6
 
 
 def test_an_input_without_any_feature_column_is_refused(table):

@@ -6,14 +6,16 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.operators.prices import price_list
-from pricelens.sources import folders, price_files
-from pricelens.sources.csv_tables import export_csv, read_csv
+from pricelens.sources import overlooked, price_files
+from pricelens.sources.csv_tables import read_csv
 from pricelens.sources.folders import read_folder
+from pricelens.sources.outputs import export_csv
 from pricelens.sources.price_files import NoUsableFilesError, PriceFiles
-from pricelens.sources.user_tables import read_csv_by_name
-from tests.builders import bag, by_key
+from pricelens.sources.user_tables import read_csv_by_name, read_csv_text
+from tests.builders import bag, by_key, files_in
 
 # Made-up dumps, damaged on purpose.
 DUMPS = {
@@ -95,12 +97,13 @@ def test_records_that_cross_the_splits_of_a_large_file_stay_whole(spark, tmp_pat
 
 
 def test_splitting_a_file_never_changes_how_it_is_read(spark, tmp_path, configure, monkeypatch):
-    monkeypatch.setattr("pricelens.sources.folders.RECORDS_PER_PIECE", 3)
-    draw = random.Random(8)
+    monkeypatch.setattr("pricelens.sources.csv_records.LINES_PER_PIECE", 3)
+    draw, ends, characters = random.Random(8), "\r\n", 'aa ,,"\n\n\r'
     # Made-up noise, full of stray and unbalanced quotes.
     noise = {
-        f"{i}_data.csv": "set,name,price" + draw.choice("\r\n") + "".join(draw.choices('aa ,,"\n\n\r', k=40 * 3**i))
+        f"{mark}{i}_data.csv": f"set,name,price{draw.choice(ends)}" + "".join(draw.choices(characters, k=40 * 3**i))
         for i in range(7)
+        for mark in ("", "_")
     }
     folder = write_files(tmp_path, {**noise, "long_data.csv": 'set,name,price\ns,"' + "line\n" * 500 + '",1\ns,a,2'})
     configure({"spark.sql.files.maxPartitionBytes": "500"})
@@ -116,22 +119,37 @@ def test_a_folder_without_usable_files_is_an_error(spark, tmp_path, name, messag
 
 
 @pytest.mark.parametrize("reachable", [True, False], ids=["in_tasks", "hadoop_only"])
-def test_overlooked_dumps_are_copied_by_tasks_where_they_reach_the_store(spark, tmp_path, monkeypatch, reachable):
+def test_overlooked_dumps_are_read_where_they_lie(spark, tmp_path, monkeypatch, reachable):
     if reachable:
-        monkeypatch.setattr(folders, "_copy", lambda *_: pytest.fail("A dump was copied outside a task."))
+        monkeypatch.setattr(overlooked, "_fetched", lambda *_: pytest.fail("A dump was read outside a task."))
     else:
-        monkeypatch.setattr(folders, "_uri", lambda _, path: "viewfs://store/dumps")
+        monkeypatch.setattr(overlooked, "arrow_uri", lambda *_: None)
     # Made-up dumps.
-    dumps = {"_a %41_data.csv": "set,name,price\ns,a,5\n", ".b_data.csv": "set,name,price\ns,b,6\n"}
-    folder = write_files(tmp_path / "a %20#b", {**dumps, "_empty_data.csv": "", "_folder_data.csv/inner": "x"})
-    assert by_key(read_folder(spark, folder), "file_name", "content") == {**dumps, "_empty_data.csv": "\n"}
+    dumps = {"_a %41_data.csv": "set\ns\n", ".b_data.csv": "name\nb\n", "_c=d_data.csv": "c", "_empty_data.csv": ""}
+    folder = write_files(tmp_path / "a %20#b", {**dumps, "_folder_data.csv/inner": "x"})
+    before = files_in(tmp_path)
+    assert by_key(read_folder(spark, folder), "file_name", "content") == dumps and files_in(tmp_path) == before
+
+
+def test_tasks_reach_the_dumps_beneath_a_mount_point(spark, tmp_path, configure):
+    folder = write_files(tmp_path, {"_a_data.csv": "hidden", "b_data.csv": "plain"})
+    configure({"fs.viewfs.mounttable.store.link./dumps": f"file://{folder}"})
+    assert overlooked.arrow_uri(spark, "viewfs://store/dumps") == f"file://{folder}"
+    assert set(bag(read_folder(spark, "viewfs://store/dumps"), "content")) == {("hidden",), ("plain",)}
+
+
+def test_too_many_bytes_that_no_task_can_reach_are_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlooked, "arrow_uri", lambda *_: None)
+    monkeypatch.setattr(overlooked, "MAX_FETCHED_BYTES", 100)
+    with pytest.raises(OSError, match="Rename them"):
+        read_folder(spark, write_files(tmp_path, {"_a_data.csv": "x" * 101}))
 
 
 def test_csv_tables_keep_their_values(spark, table, tmp_path):
     texts = ["a\r\nb", "a\nb", " x ", "None", 'q"q', "b\\", '\\"', '""', "#c", "ゼ’", "\n", None]
     rows = [(text, 2**63 - 1 - i, [math.inf, -math.inf, 1e-300][i % 3]) for i, text in enumerate(texts)]
     schema = "text string, id bigint, number double"
-    path = export_csv(table(schema, [*rows, ("", 0, math.nan)]), str(tmp_path))
+    path = export_csv(table(schema, [*rows, ("", 0, math.nan)]), str(tmp_path), "values")
     assert bag(read_csv(spark, path, schema)) == Counter([*rows, (None, 0, None)])
     assert bag(read_csv(spark, path, schema, keep_empty_text=True)) == Counter([*rows, ("", 0, None)])
     assert read_csv(spark, path).dtypes == [("text", "string"), ("id", "bigint"), ("number", "double")]
@@ -143,7 +161,7 @@ def test_any_text_survives_writing_and_reading(spark, table, tmp_path):
     characters = "a ,\"'\r\n\\\t#\x00\x1f\x85\ufeff\u2028𝒜"
     texts = [None, *("".join(draw.choices(characters, k=draw.randrange(5))) for _ in range(2000))]
     rows, schema = list(zip(texts, reversed(texts))), "a string, b string"
-    path = export_csv(table(schema, rows), str(tmp_path))
+    path = export_csv(table(schema, rows), str(tmp_path), "texts")
     assert bag(read_csv(spark, path, schema, keep_empty_text=True)) == Counter(rows)
 
 
@@ -167,10 +185,31 @@ def test_quoted_values_load_alike_at_every_size_and_with_either_line_end(spark,
     assert by_key(rows, "id", "a", "b") == {1: ("l1\r\nl2", "l3\nl4\r"), 2: ('"B" x', "last"), 3: (None, None)}
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\n\n\r"], ids=["one_line_each", "spanning_lines"])
+def test_one_large_table_is_read_by_many_tasks_with_unchanged_values(spark, tmp_path, configure, as_if_large, line_breaks):
+    draw, text = random.Random(3), io.StringIO()
+    # Made-up noise from the characters that CSV tools tend to treat specially.
+    characters = "aa ,\"'\\\t#\x00\x1f\x85\ufeff\u2028𝒜" + line_breaks
+    rows = [tuple("".join(draw.choices(characters, k=draw.randrange(9))) or None for _ in "abc") for _ in range(4000)]
+    csv.writer(text).writerows([("a", "b `c`", ""), *rows])
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    loaded = read_csv_text(spark, write_files(tmp_path, {"table.csv": "\ufeff" + text.getvalue() + " \r\n"}))
+    assert loaded.columns == ["a", "b `c`", "_c2"] and bag(loaded) == Counter(rows)
+    assert max(bag(loaded, F.spark_partition_id()).values()) < len(rows) / 4
+    assert ("FileScan csv" in loaded._jdf.queryExecution().executedPlan().toString()) == (not line_breaks)
+
+
+def test_one_value_that_spans_lines_changes_how_no_other_record_is_read(spark, tmp_path):
+    # Made-up records, malformed on purpose.
+    plain = 'a,b\n"B" x,1\n12" figure,2\n\n"p"q"r",3\nshort\n1,2,3\n#,""\na,b\n'
+    one, other = (write_files(tmp_path / str(len(end)), {"t.csv": plain + end}) for end in ("", '"x\ny",4\r5,6'))
+    assert bag(read_csv_text(spark, other)) == bag(read_csv_text(spark, one)) + Counter([("x\ny", "4"), ("5", "6")])
+
+
 def test_the_files_of_a_price_list_are_in_order(table, tmp_path, as_if_large):
     schema = "set_name string, name string, price_market double, rarity string, variant string, condition string"
     ranked = price_list(table(schema, [("s", f"card {i}", float(i % 7)) for i in range(200)]))
-    files = sorted(Path(export_csv(ranked.orderBy("list_position"), str(tmp_path))).glob("*.csv"))
+    files = sorted(Path(export_csv(ranked.orderBy("list_position"), str(tmp_path), "list")).glob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(files) > 1 and [int(row["list_position"]) for row in rows] == list(range(1, 201))
     assert rows == sorted(rows, key=lambda row: (-float(row["price_market"]), row["name"]))

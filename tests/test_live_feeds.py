@@ -10,7 +10,6 @@ from pricelens.sources.csv_tables import read_csv
 from pricelens.sources.lookups import live_cards, live_set_lists
 from pricelens.sources.paging import Patience, live_feed
 from pricelens.sources.snapshots import SnapshotFolder
-from pricelens.sources.versions import VersionedFolder
 from tests.builders import Stop, at, bag, body, by_key, card, scan, stop
 
 ONE_CARD, CLOSING, BUSY = (200, body(card("new", 1))), (200, body()), (503, None)
@@ -38,10 +37,6 @@ def scripted(tmp_path):
     return make
 
 
-def exported(spark, folder):
-    return read_csv(spark, VersionedFolder(spark, folder).current())
-
-
 def test_failed_scans_are_taken_up_where_they_failed_and_resume_after_a_stop(spark, table, tmp_path, scripted):
     statuses = {"healed": 429, "hopeless": 503, "silent": 408, "refused": 404}
     old = [row for slug in statuses for row in scan(1, slug, [card("old", 1)], None, [card("stale", 1)], [])]
@@ -65,7 +60,7 @@ def test_failed_scans_are_taken_up_where_they_failed_and_resume_after_a_stop(spa
         "refused": ("failed", 10, 1, 0),
     }
     assert scripted.asked() == {str(request): min(len(answers), 3) for request, answers in replies.items()}
-    assert set(by_key(exported(spark, f"{output}/incomplete_scans"), "set_slug", "outcome")) == {*statuses} - {"healed"}
+    assert set(by_key(read_csv(spark, f"{output}/incomplete_scans"), "set_slug", "outcome")) == {*statuses} - {"healed"}
 
     feed = scanning.Feed(table("set_listings", [(1, "g", 200, body({"id": "healed", "name": "H"}))]), retried.pages)
     snapshots = scanning.snapshot_sets(table("scan_requests", [(1, "g", "h")]), feed, output)
@@ -98,7 +93,7 @@ def test_requests_are_scanned_from_their_names_alone_and_a_rerun_asks_for_nothin
             **dict.fromkeys([4, 5], (0, "no_sets", None)),
         }
         assert scripted.asked() == dict.fromkeys(map(str, replies), 1)
-    assert bag(SnapshotFolder(spark, f"{tmp_path}/snapshots").read(), "set_slug", "name") == {("good", "new"): 1}
+    assert bag(SnapshotFolder(spark, str(tmp_path)).read(), "set_slug", "name") == {("good", "new"): 1}
 
 
 def test_a_survey_makes_one_sorted_request_per_set(spark, table, tmp_path, scripted):
@@ -117,5 +112,5 @@ def test_a_survey_makes_one_sorted_request_per_set(spark, table, tmp_path, scrip
         ("h", "a1", 1, 9, 1), ("h", "a2", 2, None, None),
     }
     assert scripted.asked() == dict.fromkeys(map(str, replies), 1)
-    faults = by_key(exported(spark, f"{tmp_path}/unanswered_sets"), "set_slug", "fault")
+    faults = by_key(read_csv(spark, f"{tmp_path}/unanswered_sets"), "set_slug", "fault")
     assert faults == {"bad": "error_status", "silent": "no_answer"}

@@ -1,11 +1,12 @@
 from dataclasses import replace
-from itertools import product
+from itertools import count, product
+from pickle import dumps
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.learning import fitting, matrix
+from pricelens.learning import encoder, fitting, matrix, ranges
 from pricelens.learning.classifier import Setting, with_margins
 from pricelens.learning.descent import Descent
 from pricelens.learning.features import FittedFeatures
@@ -92,12 +93,40 @@ def test_a_search_that_finds_no_lower_point_has_stalled():
     assert (descent.reason_to_stop(1e-4, 2000), descent.iterations) == ("stalled", 0)
 
 
-def test_a_model_with_over_half_a_million_categories_fits_and_scores(spark):
+def test_weights_in_ranges_reach_the_dense_solution_though_the_cache_is_lost(spark, rows, dense, tmp_path, monkeypatch):
+    monkeypatch.setattr(encoder, "MAX_SHIPPED_FEATURES", 1)
+    monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 120)
+    monkeypatch.setattr(ranges, "MAX_FEATURES_PER_RANGE", 8)
+    monkeypatch.setattr(ranges, "PASSES_PER_CHECKPOINT", 3)
+    evaluate, passes = ranges.FeatureRanges.evaluate, count(1)
+
+    def losing_the_cache_once(own, *arguments):
+        if next(passes) == 5:
+            own.release()
+        return evaluate(own, *arguments)
+
+    monkeypatch.setattr(ranges.FeatureRanges, "evaluate", losing_the_cache_once)
+    fitted = fit_classifiers(rows, [Setting("logistic", 10, tol=1e-10), Setting("svm", 0.1, tol=1e-10)])
+    saved = SavedModels.publish(spark, str(tmp_path), fitted)
+    loaded = [saved.classifier(model) for model in saved.models()]
+    weights = [np.roll([row.coefficient for row in sorted(own.coefficients(spark).collect())], -1) for own in loaded]
+    for classifier, own in zip(loaded, weights):
+        assert classifier.report.stop == "converged" and len(classifier.weights) == len(own) - 2
+        assert own == pytest.approx(newton_solution(*dense, classifier.setting), abs=1e-3)
+    margins = by_key(with_margins(rows, loaded), "row_id", "margins")
+    assert np.array([margins[i] for i in range(N_ROWS)]) == pytest.approx(dense[0] @ np.array(weights).T, abs=1e-9)
+
+
+def test_half_a_million_categories_are_fitted_without_broadcasting_their_weights(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda own: sizes.append(len(dumps(own))) or broadcast(own))
     ids = "string(id) AS race", "string(id % 250000) AS type", "string(id % 5) AS rarity"
     rows = spark.range(260_000).selectExpr("id AS row_id", *ids, "int(id % 5 = 0) AS price_tier")
-    (classifier,) = fit_classifiers(rows, [Setting("logistic", max_iter=3)])
+    (classifier,) = fit_classifiers(rows, [Setting("logistic", tol=1e-2, max_gap=0.01)])
+    assert classifier.report.stop == "converged" and classifier.report.gap_bound <= 0.01 * classifier.report.objective
     assert classifier.coefficients(spark).count() == 510_006
     assert classifier.transform(rows).where("prediction = price_tier").count() == 260_000
+    assert len(classifier.weights) == encoder.MAX_SHIPPED_FEATURES + 1 and max(sizes) < 9 * len(classifier.weights)
 
 
 def test_a_saved_model_scores_like_the_original(spark, rows, tmp_path):

@@ -110,22 +110,20 @@ def test_reconciling_files_from_the_command_line_and_again_in_place(spark, table
     tables = [f"--{name}={tmp_path / name}.csv" for name in ("cards", "sets", "links", "rules")]
     cli.main(["reconcile", f"--prices={tmp_path}", *tables, "--game-suffix=-tcg", f"--output={output}"])
 
-    first = Reconciliation.latest(spark, output)
+    first = Reconciliation(spark, output)
     assert json.loads(capsys.readouterr().out)["path"] == first.path
     assert first.summary() == Summary(2, 1, 9, 7, 3, 8, 5, 3, 5.0)
-    assert bag(first.table("skipped_files")) == {("b_data.csv", "set"): 1}
-    assert [row.price_market for row in first.table("best_prices").collect()] == [5.0, 3.0, 0.5]
-    assert first.table("clean_prices").columns == list(prices.CLEAN_COLUMNS)
-    labelled = first.table("labelled")
+    assert bag(first.read("skipped_files")) == {("b_data.csv", "set"): 1}
+    assert [row.price_market for row in first.read("best_prices").collect()] == [5.0, 3.0, 0.5]
+    assert first.read("clean_prices").columns == list(prices.CLEAN_COLUMNS)
+    labelled = first.read("labelled")
     assert labelled.columns == ["link_id", "name", "set_name", "description", "price_market", "price_tier"]
     assert bag(labelled, "description", "price_tier") == {("two\nlines", 1): 3, ("two\nlines", 0): 2}
 
     files = table("file_name string, content string", [("c_data.csv", "set,name,price\n")])
     second = reconcile(files, prices.slug_rules(spark, {"a": "A"}, ["b"]), catalog, output, file_format="parquet")
-    assert Reconciliation.latest(spark, output) == second
     assert second.summary() == Summary(1, 0, 0, 0, 0, 8, 0, 0, None)
-    cli.main(["superseded", f"--output={output}"])
-    assert json.loads(capsys.readouterr().out) == {"paths": [first.path]}
+    assert spark.read.parquet(f"{output}/priced_catalog").count() == 8 and not list((tmp_path / "out").rglob("*.csv"))
 
 
 @pytest.mark.parametrize("content, n_read", [(DUMP, len(LISTINGS)), ("set,name,price", 0)])

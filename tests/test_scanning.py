@@ -1,5 +1,4 @@
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
@@ -8,8 +7,7 @@ from pricelens.plans import scanning
 from pricelens.sources import feed, snapshots
 from pricelens.sources.csv_tables import read_csv
 from pricelens.sources.paging import PageArchive, live_feed, saved_feed
-from pricelens.sources.versions import VersionedFolder
-from tests.builders import Stop, at, bag, body, by_key, card, scan, stop
+from tests.builders import Stop, at, bag, body, by_key, card, files_in, scan, stop
 
 # Made-up bodies, several of them broken on purpose, with the fault and number of cards of each.
 BODIES = {
@@ -136,24 +134,22 @@ def test_snapshots_replace_only_the_scanned_sets(spark, table, tmp_path, monkeyp
     first = snapshot([row for i, slug in enumerate(slugs[:4]) for row in scan(i, slug, [card(awkward, 9, 1)], [])])
     before = bag(first.read(), "set_slug", "name", "price")
     assert before == {(slug, awkward, 1.0): 1 for slug in slugs[:4]}
-    unserved = read_csv(spark, VersionedFolder(spark, f"{tmp_path}/unserved_requests").current())
+    unserved = read_csv(spark, f"{tmp_path}/unserved_requests")
     assert by_key(unserved, "set_name", "problem") == {"unscanned": "no_complete_scan", "unknown": "unresolved"}
 
     rescans = [*scan(7, "renewed", [card("new")] * 2, []), *scan(8, "emptied", []), *scan(9, "kept", [card("part", 1)])]
+    kept = files_in(tmp_path / "snapshots" / "slug=kept")
     with monkeypatch.context() as patch, pytest.raises(Stop):
         writers = iter([snapshots.csv_writer, stop])
         patch.setattr(snapshots, "csv_writer", lambda rows: next(writers)(rows))
         snapshot(rescans)
-    assert bag(first.read(), "set_slug", "name", "price") == before
+    expected = {("kept", awkward, 1.0): 1, ("Odd/Slug é", awkward, 1.0): 1, ("renewed", "new", None): 2}
+    assert bag(first.read(), "set_slug", "name", "price") == {**expected, ("emptied", awkward, 1.0): 1}
 
     second = snapshot(rescans)
-    expected = {("kept", awkward, 1.0): 1, ("Odd/Slug é", awkward, 1.0): 1, ("renewed", "new", None): 2}
-    assert bag(second.read(), "set_slug", "name", "price") == expected
-    monkeypatch.setattr("pricelens.sources.parts.MAX_PARTS_BY_PATH", 1)
     assert bag(second.read(), "set_slug", "name", "price") == expected and second.files().count() == 4
-    replaced = {f"{second.folder.versions()[0].path}/slug={slug}" for slug in ("emptied", "renewed")}
-    assert {path for (path,) in second.superseded_paths().collect()} == replaced
-    files = [file for (folder,) in second.current_paths().collect() for file in Path(folder).rglob("*.csv")]
+    assert files_in(tmp_path / "snapshots" / "slug=kept") == kept
+    files = (tmp_path / "snapshots").rglob("*.csv")
     assert [file.read_text().splitlines()[0] for file in files] == ["set,name,variant,condition,rarity,price"] * 4
 
 

@@ -1,106 +1,12 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricelens.operators.catalog import Catalog
 from pricelens.operators.prices import clean_listings
 from pricelens.plans.upkeep import BestPrices, CurrentPrices, SlugRules, StoredCatalog
-from pricelens.sources.stored import AppendTable, KeyedTable
-from pricelens.sources.versions import VersionedFolder
 from pricelens.workspace import shared_folder
-from tests.builders import Stop, at, bag, by_key
-
-
-def test_an_unfinished_version_is_never_current(spark, tmp_path):
-    folder = VersionedFolder(spark, f"{tmp_path}//odd, 100% name/")
-    with pytest.raises(FileNotFoundError):
-        folder.current()
-    with folder.publish() as first:
-        Path(first).mkdir(parents=True)
-    with pytest.raises(Stop), folder.publish() as abandoned:
-        Path(abandoned).mkdir()
-        raise Stop
-    assert folder.current() == first
-    with folder.publish() as second:
-        Path(second).mkdir()
-    assert (folder.current(), [version.path for version in folder.superseded()]) == (second, [first])
-
-
-def test_a_numbered_append_is_applied_once(spark, table, tmp_path):
-    stored = AppendTable(spark, str(tmp_path), "n int")
-    assert stored.read().collect() == []
-    for number in (1, 2, 2):
-        stored.append(table("n int", [(number,)]), number)
-    assert bag(stored.read()) == {(1,): 1, (2,): 1}
-
-
-def test_appends_are_merged_in_tiers_and_the_merged_ones_are_no_longer_read(spark, table, tmp_path):
-    stored = AppendTable(spark, str(tmp_path), "n int", fan_in=2)
-    for number in range(1, 9):
-        stored.append(table("n int", [(number,), (None,)]))
-    assert [version.span for version in stored.folder.live()] == [4, 2, 1, 1]
-    assert bag(stored.read()) == {(None,): 8, **{(number,): 1 for number in range(1, 9)}}
-    assert bag(stored.read_last()) == {(None,): 1, (8,): 1}
-    superseded = {Path(version.path).name for version in stored.folder.superseded()}
-    assert len(superseded) == 8 and superseded.isdisjoint(Path(file).parent.name for file in stored.read().inputFiles())
-
-
-def test_merging_survives_a_stop_and_gaps_in_the_numbers(spark, table, tmp_path, monkeypatch):
-    def stop(*_):
-        raise Stop
-
-    stored = AppendTable(spark, str(tmp_path), "n int", fan_in=2)
-    for number in (3, 998):
-        stored.append(table("n int", [(number,)]), number)
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(stored, "_scan", stop)
-        stored.append(table("n int", [(999,)]), 999)
-    for number in (999, 1005, 2000):
-        stored.append(table("n int", [(number,)]), number)
-    assert [version.number for version in stored.folder.live()] == [998, 1005, 2000]
-    assert bag(stored.read()) == {(number,): 1 for number in (3, 998, 999, 1005, 2000)}
-
-
-def test_upserts_replace_and_clear_whole_keys_through_a_compaction(spark, table, tmp_path):
-    schema = "k string, n int"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["k"], max_deltas=2)
-    steps = [
-        ([("a", 1), ("a", 1), ("b", 2), (None, 3)], [], {("a", 1): 2, ("b", 2): 1, (None, 3): 1}),
-        ([(None, 4)], ["b", None], {("a", 1): 2, (None, 4): 1}),
-        ([("c", 5)], [], {("a", 1): 2, (None, 4): 1, ("c", 5): 1}),
-        ([("b", 6), ("a", 7)], ["c"], {("a", 7): 1, (None, 4): 1, ("b", 6): 1}),
-    ]
-    for rows, cleared, expected in steps:
-        stored.upsert(table(schema, rows), clear=table("k string", zip(cleared)))
-        assert bag(stored.read()) == expected
-    assert [version.full for version in stored.folder.live()] == [True, False]
-
-    stored.upsert(table(schema, [("replayed", 0)]), number=4)
-    with pytest.raises(Exception, match="lost task"):
-        stored.upsert(spark.range(4).select(F.lit("a").alias("k"), F.expr("if(id < 3, 0, raise_error('lost task')) n")))
-    assert bag(stored.read()) == expected
-
-
-def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr("pricelens.sources.stored.MIN_VERSION_BYTES", 1024)
-    schema = "k bigint, n bigint"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["k"], max_deltas=3)
-    stored.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS k", "xxhash64(id) AS n"))
-    first, expected = stored.folder.newest(), by_key(stored.read(), "k", "n")
-    steps = [({1: 1}, [None]), ({2: 2}, [1]), ({-3: 3}, [2]), ({1: 4}, [1, 4]), ({5: 5}, [-3]), ({2: 6}, [])]
-    for step, (rows, cleared) in enumerate(steps, 1):
-        stored.upsert(table(schema, rows.items()), 300 * step, table("k bigint", zip(cleared)))
-        expected = {key: n for key, n in expected.items() if key not in cleared} | rows
-        assert by_key(stored.read(), "k", "n") == expected
-        assert stored.folder.live()[0] == first and len(stored.folder.live()) <= 3
-
-    for _ in range(2):
-        stored.upsert(spark.range(10, 30_000).selectExpr("id AS k", "xxhash64(-id) AS n"))
-    assert first in stored.folder.superseded()
-    untouched = {key: n for key, n in expected.items() if key < 10}
-    assert by_key(stored.read().where("k IS NULL OR k < 10"), "k", "n") == untouched
+from tests.builders import at, bag, by_key, files_in
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
@@ -126,21 +32,12 @@ def test_many_loads_of_one_set_leave_the_files_of_the_others_alone(spark, table,
     store = CurrentPrices(spark, str(tmp_path))
     store.load(scanned(["busy", "quiet", "Odd/Slug"], 0))
     others = {file for file in store.table.read().inputFiles() if "/slug=busy/" not in file}
-    for minute in range(1, 21):
+    for minute in (1, 2, 20):
         store.load(scanned(["busy"], minute))
     current = store.table.read()
     assert by_key(current, "set_slug", "name") == {"busy": "at 20", "quiet": "at 0", "Odd/Slug": "at 0"}
     assert len(others) == 2 and len(current.inputFiles()) == 3 and others < set(current.inputFiles())
-    assert len(list(tmp_path.glob("v*/slug=quiet/*.parquet"))) == 1
-
-
-def test_the_newest_versions_are_found_across_shelves(spark, tmp_path):
-    folder = VersionedFolder(spark, str(tmp_path))
-    for number, full in ((1, True), (999, True), (1000, False), (10_000, False)):
-        with folder.publish(number, full):
-            pass
-    assert [version.number for version in folder.live()] == [999, 1000, 10_000]
-    assert (folder.last_number(), len(folder.versions())) == (10_000, 4)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
 
 
 @pytest.fixture
@@ -192,11 +89,11 @@ def test_one_listing_reads_and_rewrites_only_its_own_bucket(spark, table, clean,
     links = cards.selectExpr("id", "id AS card_id", "1L AS set_id")
     store = StoredCatalog(Catalog(cards, table("card_sets", [(1, "Alpha Set")]), links), str(tmp_path))
     store.update_prices(clean(("a", "card 1", "5")))
-    files_read, read = [], store.table.read
-    store.table.read = lambda *parts: files_read.extend(read(*parts).inputFiles()) or read(*parts)
+    before, rows_read, read = files_in(tmp_path / "priced_catalog"), [], store.table.read_beside
+    store.table.read_beside = lambda rows: rows_read.append(read(rows).count()) or read(rows)
     store.update_prices(clean(("a", "card 2", "7")))
-    assert len(files_read) == 1
-    assert [len(list(Path(version.path).glob("bucket=*"))) for version in store.table.folder.versions()] == [8, 1]
+    (rewritten,) = {path.parent for path, _ in before.items() ^ files_in(tmp_path / "priced_catalog").items()}
+    assert rows_read == [spark.read.parquet(str(rewritten)).count()] and len(store.table.parts()) == 8
     assert by_key(store.read(), "link_id", "price_market") == {**dict.fromkeys(range(100)), 1: 5, 2: 7}
 
 

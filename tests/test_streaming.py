@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from pricelens.plans.training import SavedModels
 from pricelens.queries import inputs, models, streams_sql
-from pricelens.sources.folders import watch_folder
 from pricelens.sources.tables import stream_table
 from pricelens.streaming.listings import (
     BestPriceStream,
@@ -22,7 +21,7 @@ from pricelens.streaming.listings import (
 )
 from pricelens.streaming.pages import CardListingStream, SetSnapshotStream
 from pricelens.streaming.scoring import ScoreStream
-from tests.builders import bag, card, scan, stop
+from tests.builders import Stop, bag, card, scan, stop
 from tests.compare import assert_same_table, run_sql
 
 
@@ -50,7 +49,7 @@ def rough_ride(spark, tiny_data_dir, tmp_path):
         for place, part in enumerate(parts):
             stream, job = inbox.deliver(rows.take(part)), make_job(str(tmp_path / "job"))
             if place == 1:
-                job.table.folder.publish = stop
+                job.table._write = stop
             if place == 2:
                 job.store = lambda *batch, store=job.store: stop(store(*batch))
             if place:
@@ -107,7 +106,7 @@ def test_only_whole_and_newer_scans_are_published(spark, table, tmp_path):
     for pages, names in steps:
         snapshots = job.catch_up(inbox.deliver(table("card_pages", pages).toArrow()))
         assert sorted(row.name for row in snapshots.collect()) == names
-    assert job.table.read().collect() == []
+    assert job.waiting_pages().collect() == []
 
 
 def test_a_watched_folder_takes_each_dump_once_however_old_or_large(spark, table, tmp_path):
@@ -119,11 +118,16 @@ def test_a_watched_folder_takes_each_dump_once_however_old_or_large(spark, table
     (folder / "empty_data.csv").touch()
     (folder / "bad_data.csv").write_text("set,name\ns,a\n")
     (folder / "old" / "nested_data.csv").write_text("set,name,price\ns,a,1\n")
-    job.catch_up(watch_folder(spark, str(folder), f"{job.folder}/stand_ins", large_file_bytes=100))
+    job.watch(str(folder), large_file_bytes=100)
 
     (folder / "large_data.csv").write_text("price,name,set\n" + '2,"b\nb",s\n' * 50)
     os.utime(folder / "large_data.csv", (1e9, 1e9))
-    clean = job.catch_up(watch_folder(spark, str(folder), f"{job.folder}/stand_ins", large_file_bytes=100))
+    (folder / ".late_data.csv").write_text("set,name,price\ns,d,1\n")
+    stopping = PriceFileStream(table("slug_rules"), job.folder)
+    stopping._swept.put = stop
+    with pytest.raises(Stop):
+        stopping.watch(str(folder))
+    clean = job.watch(str(folder), large_file_bytes=100)
     expected = {("a_data.csv", "a"): 1, ("_hidden_data.csv", "c"): 1, ("large_data.csv", "b\nb"): 50}
-    assert bag(clean, "file_name", "name") == expected
+    assert bag(clean, "file_name", "name") == {**expected, (".late_data.csv", "d"): 1}
     assert bag(job.skipped.read()) == {("bad_data.csv", "price"): 1, ("empty_data.csv", "set,name,price"): 1}
