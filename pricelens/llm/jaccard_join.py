@@ -73,18 +73,17 @@ def jaccard_join(docs: DataFrame, overlap: Overlap = Overlap(), every_link: bool
     ignored. A text of any length is taken whole, for which its task needs about 25 times its size in memory.
     Shingles and sets are told apart by hashes of 64 bits or more.
     """
-    texts, threshold = ids_and_texts(docs), Threshold.of(overlap.threshold)
-    schema = "doc_id long, size long, set_id long, check long, witnesses array<long>"
-    measured = store(map_texts(texts, partial(_measure, overlap=overlap), schema)).rows
+    texts, schema = ids_and_texts(docs), "doc_id long, size long, set_id long, check long"
+    measured = store(map_texts(texts, partial(_measure, width=overlap.shingle_words), schema)).rows
     worded = measured.where("doc_id IS NOT NULL AND size > 0")
     first_and_last = F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
     different = store(worded.groupBy(*_FINGERPRINT, "size").agg(*first_and_last)).rows
 
     copied = different.where("doc_id < last").select(*_FINGERPRINT, F.col("doc_id").alias("first"))
-    members = lookup_evenly(measured.drop("witnesses"), copied, _FINGERPRINT, measured).selectExpr(
+    members = lookup_evenly(measured, copied, _FINGERPRINT, measured).selectExpr(
         "doc_id", "size AS n_shingles", "if(doc_id IS NULL, NULL, coalesce(first, doc_id)) AS representative"
     )
-    sets = _whole_sets(texts, _contenders(different, worded, threshold), overlap)
+    sets = _whole_sets(texts, _contenders(texts, different, overlap), overlap)
     similarity = F.expr("(size + other_size - differing) / (size + other_size + differing)")
     ends = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
     links = _links(sets, overlap, every_link).where("doc_id != other_id")
@@ -108,17 +107,24 @@ def _sets(texts: pa.Array, width: int) -> Bags:
     return bags._replace(weights=np.ones_like(bags.weights))
 
 
-def _measure(part: pa.RecordBatch, overlap: Overlap) -> Iterator[list]:
-    """A set's witnesses are its shingles in one fixed share of all hashes."""
-    sets = _sets(part["text"], overlap.shingle_words)
-    chosen = sets.elements >> np.uint64(32) < int(_WITNESS_MARGIN * (1 - overlap.threshold) * 2**32)
-    witnesses = pa.ListArray.from_arrays(bounds_of(run_sums(chosen, sets.bounds)), sets.elements[chosen].view(np.int64))
-    yield [part["doc_id"], np.diff(sets.bounds), sets.fingerprints(0), sets.fingerprints(1), witnesses]
+def _measure(part: pa.RecordBatch, width: int) -> Iterator[list]:
+    sets = _sets(part["text"], width)
+    yield [part["doc_id"], np.diff(sets.bounds), sets.fingerprints(0), sets.fingerprints(1)]
 
 
-def _contenders(different: DataFrame, worded: DataFrame, threshold: Threshold) -> DataFrame:
-    """The sets that may have a partner. Most have more witnesses that no other set has than they can spare."""
-    witnesses = worded.select("set_id", F.explode("witnesses").alias("shingle"))
+def _contenders(texts: DataFrame, different: DataFrame, overlap: Overlap) -> DataFrame:
+    """The sets that may have a partner. Most have more witnesses that no other set has than they can spare.
+
+    A set's witnesses are its shingles in one fixed share of all hashes. They can only prove that it has no partner.
+    """
+    threshold, share = Threshold.of(overlap.threshold), _WITNESS_MARGIN * (1 - overlap.threshold)
+
+    def name_witnesses(part: pa.RecordBatch) -> Iterator[list]:
+        sets = _sets(part["text"], overlap.shingle_words)
+        chosen = sets.elements >> np.uint64(32) < int(share * 2**32)
+        yield [np.repeat(sets.fingerprints(0), run_sums(chosen, sets.bounds)), sets.elements[chosen].view(np.int64)]
+
+    witnesses = map_texts(texts, name_witnesses, "set_id long, shingle long")
     holders = witnesses.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
     unique = holders.where("set_id = last").groupBy("set_id").count()
     hopeful = lookup(different, unique, ["set_id"]).where(threshold.can_spare(F.col("size"), F.zeroifnull("count")))
@@ -146,7 +152,7 @@ def _index(sets: DataFrame, threshold: Threshold) -> DataFrame:
     ``reach``. A set is the more ``typical`` the more of it others share.
     """
     size = F.size("shingles").cast("long")
-    entries = sets.select("set_id", "doc_id", size.alias("size"), F.explode("shingles").alias("shingle"))
+    entries = sets.select("set_id", size.alias("size"), F.explode("shingles").alias("shingle"))
     shared = store(entries.groupBy("shingle").count().where("count > 1")).rows
     is_hot = F.col("count") * HOT_SHINGLES > (sets.agg(F.sum(size)).first()[0] or 0)
     hot = F.broadcast(shared.where(is_hot))
