@@ -192,7 +192,8 @@ def score(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Train a new logistic model, and put it in the saved one's place if it does better on held-out names."""
-    retrain_and_promote(_priced_catalog(spark, args.input), args.models, args.output, _training_settings(args), args.key)
+    rows = _priced_catalog(spark, args.input)
+    retrain_and_promote(rows, args.models, args.output, _training_settings(args), args.key)
     return {"path": args.output, **OutputFolder(spark, args.output).read_document("report.json")}
 
 

@@ -16,7 +16,7 @@ from pricelens.operators.joins import lookup, lookup_evenly
 from pricelens.operators.ordering import top_rows
 from pricelens.workspace import materialize
 
-# A model with more features than this sends every task its terms, its numbers and this many of its commonest categories.
+# A model with more features sends every task only its terms, its numbers and this many of its commonest categories.
 MAX_SHIPPED_FEATURES = 50_000
 
 

@@ -76,7 +76,7 @@ def _blocks(spec: FeatureSpec, features: DataFrame) -> Iterator[_Block]:
         yield _Block({"_text": lowered}, stages, ["_tfidf"])
     if fills := sorted(categories.select("source_place", "source", "fill").distinct().collect()):
         # Counting tagged values gives the indicators. Unlike an indexer, it takes empty text and ignores the unseen.
-        tagged = ", ".join(f"'{place}=' || coalesce(string({_column(name)}), {_text(fill)})" for place, name, fill in fills)
+        tagged = ", ".join(f"'{at}=' || coalesce(string({_column(name)}), {_text(fill)})" for at, name, fill in fills)
         counting = _counting(categories, "source_place || '=' || token", "_categories", "_indicators")
         yield _Block({"_categories": f"array({tagged})"}, [counting], ["_indicators"])
     if scaled := {f"_number_{place}": _scaled(own) for place, own in enumerate(in_feature_order(numbers).to_pylist())}:
@@ -116,4 +116,5 @@ def _model(classifier: Classifier, weights: np.ndarray, intercept: float) -> Tra
     java_class, uid = f"org.apache.spark.ml.classification.{kind.__name__}", f"price_tier_{classifier.setting.model}"
     model = kind._create_from_java_class(java_class, uid, DenseVector(weights), intercept)
     # MLlib predicts 1 above its threshold, and a tuned classifier from its threshold on.
-    return model if classifier.threshold is None else model.setThreshold(math.nextafter(classifier.threshold, -math.inf))
+    threshold = classifier.threshold
+    return model if threshold is None else model.setThreshold(math.nextafter(threshold, -math.inf))

@@ -56,7 +56,7 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec, counted: DataFrame | None
 
 
 def fit_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's values as ``token`` with their ``n_rows``, and the commonest, the smallest on a tie, as ``fill``."""
+    """Each column's values as ``token`` with their ``n_rows``, and the commonest, the least on a tie, as ``fill``."""
     counts = cells(rows, columns, "token").where("token IS NOT NULL").groupBy("source", "token").count()
     modes = counts.groupBy("source").agg(F.expr("min(struct(-count, token)).token AS fill"))
     # There is one mode per column, so the broadcast can't grow with the data.

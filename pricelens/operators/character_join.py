@@ -90,7 +90,8 @@ def _commonest_tokens(probes: DataFrame, candidates: DataFrame) -> dict[int, int
     sides = probes.selectExpr("text", "true AS sought").union(candidates.selectExpr("text", "false"))
     meetings = F.expr("(count_if(sought) + 1e-3D) * (count_if(NOT sought) + 1e-3D) AS meetings")
     counted = sides.select("sought", F.explode(tokens("text")).alias("token")).groupBy("token").agg(meetings)
-    return {row.token: bit for bit, row in enumerate(counted.orderBy(F.desc("meetings"), "token").take(64 * MASK_WORDS))}
+    commonest = counted.orderBy(F.desc("meetings"), "token").take(64 * MASK_WORDS)
+    return {row.token: bit for bit, row in enumerate(commonest)}
 
 
 def _prefixes(texts: DataFrame, bits: Mapping[int, int]) -> DataFrame:

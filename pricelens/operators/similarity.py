@@ -52,7 +52,8 @@ def closest_match(
     candidates = candidates.select("candidate").dropna()
     size = candidates.agg(F.sum(F.octet_length("candidate") + 8 * HISTOGRAM_BINS)).first()[0] or 0
     if size > max_shipped_bytes:
-        return lookup(probes, closest_by_join(probes.select("probe").dropna().distinct(), candidates, cutoff), ["probe"])
+        matched = closest_by_join(probes.select("probe").dropna().distinct(), candidates, cutoff)
+        return lookup(probes, matched, ["probe"])
     search = _closest_among(sorted({name for (name,) in candidates.collect()}), cutoff)
     return _shared_out(probes).withColumn("_match", search("probe")).select(*probes.columns, "_match.*")
 
@@ -73,11 +74,12 @@ def closest_by_join(probes: DataFrame, candidates: DataFrame, cutoff: float = SI
 
 
 def _best_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each probe's best pair in each batch. Pairs are tried from the highest possible score down, while they can win."""
+    """Each probe's best pair in each batch. Pairs are tried from the highest ceiling down, while they can win."""
     for batch in batches:
         ceilings, best = score_ceilings(batch["probe"], batch["candidate"]), {}
         hopeful = batch.append_column("ceiling", pa.array(ceilings)).filter(ceilings >= batch["floor"].to_numpy())
-        for probe, candidate, floor, ceiling in map(dict.values, hopeful.sort_by([("ceiling", "descending")]).to_pylist()):
+        hopeful = hopeful.sort_by([("ceiling", "descending")])
+        for probe, candidate, floor, ceiling in map(dict.values, hopeful.to_pylist()):
             to_beat = best.get(probe, (floor, ""))
             if (ceiling, candidate) >= to_beat and (scored := (_ratio(candidate, probe), candidate)) >= to_beat:
                 best[probe] = scored

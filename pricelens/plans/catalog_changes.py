@@ -52,7 +52,8 @@ class CatalogStore:
 
     def catalog(self) -> Catalog:
         """The catalog as it now stands."""
-        return Catalog(self.read("cards"), self.read("sets"), self.read().selectExpr("link_id AS id", "card_id", "set_id"))
+        links = self.read().selectExpr("link_id AS id", "card_id", "set_id")
+        return Catalog(self.read("cards"), self.read("sets"), links)
 
     def apply(self, changes: CatalogChanges) -> DataFrame:
         """Take in changed cards, sets and links.

@@ -121,7 +121,7 @@ def _evaluate(scores: DataFrame, folder: OutputFolder) -> dict:
 
 
 class Labelled(NamedTuple):
-    """Priced ``rows`` with their ``price_tier`` and ``split``, the ``spec`` of their features, and the tiers' ``cut``."""
+    """Priced ``rows`` with their ``price_tier`` and ``split``, their features' ``spec``, and the tiers' ``cut``."""
 
     rows: DataFrame
     spec: FeatureSpec

@@ -81,13 +81,15 @@ def _scanned_in(run: int, query: str) -> str:
     """SQL for a scanning query over the scans of the first or the second publication."""
     return f"""WITH card_pages AS (
         FROM main.card_pages
-        QUALIFY if(max(epoch(fetched_at)) OVER (PARTITION BY scan_id, set_slug) < epoch(DATE '2025-05-01'), 1, 2) = {run})
+        WINDOW scan AS (PARTITION BY scan_id, set_slug)
+        QUALIFY if(max(epoch(fetched_at)) OVER scan < epoch(DATE '2025-05-01'), 1, 2) = {run})
     SELECT *, {run} AS written_by FROM ({query})"""
 
 
 def _measures(price: str, records: str = "*") -> str:
     """SQL for the size and the range of prices of an output."""
-    return f"count({records}) AS n_rows, count({price}) AS n_priced, min({price}) AS min_price, max({price}) AS max_price"
+    counts = f"count({records}) AS n_rows, count({price}) AS n_priced"
+    return f"{counts}, min({price}) AS min_price, max({price}) AS max_price"
 
 
 def _published_after(run: int) -> str:
@@ -108,6 +110,7 @@ def _published_after(run: int) -> str:
 
 
 PUBLISH_CURRENT_OUTPUTS = f"""
-WITH written AS MATERIALIZED (({_scanned_in(1, SETS_WITH_SNAPSHOTS)}) UNION ALL ({_scanned_in(2, SETS_WITH_SNAPSHOTS)})),
+WITH written AS MATERIALIZED (
+         ({_scanned_in(1, SETS_WITH_SNAPSHOTS)}) UNION ALL ({_scanned_in(2, SETS_WITH_SNAPSHOTS)})),
      snapshots AS MATERIALIZED (({_scanned_in(1, SNAPSHOT_SETS)}) UNION ALL ({_scanned_in(2, SNAPSHOT_SETS)}))
 ({_published_after(1)}) UNION ALL ({_published_after(2)})"""

@@ -138,7 +138,8 @@ def export_standard_models(spark: SparkSession, data_dir: str, output: str | Non
 
     def compare(classifier: Classifier) -> DataFrame:
         model, original = classifier.setting.model, classifier.transform(rows, "original_score").drop("prediction")
-        return exports.score_with_export(original, paths[model]).select(F.lit(model).alias("model"), *nothing.columns[1:])
+        scored = exports.score_with_export(original, paths[model])
+        return scored.withColumn("model", F.lit(model)).select(*nothing.columns)
 
     return DataFrame.union(*concurrently(spark, *(partial(compare, classifier) for classifier in classifiers)))
 
@@ -154,5 +155,6 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     outcome = promotion.retrain_and_promote(links, saved, f"{folder}/retraining", key="link_id")
     in_force = SavedModels.latest(spark, saved).classifier("logistic").transform(links, "probability")
     decision = (F.lit(getattr(outcome, name)).alias(name) for name in ("old_f1", "new_f1", "promoted"))
-    both = outcome.scores.select("link_id", "name", "price_tier", "split", "old_probability", "new_probability", *decision)
+    probabilities = "old_probability", "new_probability"
+    both = outcome.scores.select("link_id", "name", "price_tier", "split", *probabilities, *decision)
     return both.join(in_force.select("link_id", "probability"), "link_id")

@@ -35,7 +35,7 @@ def _is_overlooked(name: str, length: int, suffix: str) -> bool:
 
 
 class OverlookedFiles(DataSource):
-    """The overlooked files directly in ``folder`` that end in ``suffix``, shared out by name among ``readers`` tasks."""
+    """The overlooked files directly in ``folder`` that end in ``suffix``, dealt by name to ``readers`` tasks."""
 
     @classmethod
     def name(cls) -> str:
@@ -93,7 +93,8 @@ def overlooked_files(spark: SparkSession, folder: str, suffix: str, max_bytes: i
         return small_table(spark, SCHEMA, _fetched(spark, folder, suffix))
     spark.dataSource.register(OverlookedFiles)
     readers = min(cores(spark), MAX_READERS) if max_bytes else 1
-    return spark.read.load(format=OverlookedFiles.name(), folder=uri, suffix=suffix, readers=readers, max_bytes=max_bytes)
+    options = {"folder": uri, "suffix": suffix, "readers": readers, "max_bytes": max_bytes}
+    return spark.read.load(format=OverlookedFiles.name(), **options)
 
 
 def _fetched(spark: SparkSession, folder: str, suffix: str) -> Iterator[tuple]:

@@ -23,9 +23,11 @@ from pricelens.plans.exports import export_feature_matrix
 from pricelens.plans.promotion import retrain_and_promote
 from pricelens.plans.training import SavedModels, TrainingSettings
 from pricelens.queries import inputs, models
-from tests.builders import Stop, area_under_roc, bag, by_key, stop
+from tests.builders import Stop, area_under_roc, by_key, stop
 
-SCHEMA = "row_id bigint, description string, rarity string, race string, atk double, price_market double, price_tier int"
+SCHEMA = (
+    "row_id bigint, description string, rarity string, race string, atk double, price_market double, price_tier int"
+)
 AWKWARD = "it's \\ ${env:HOME} __THIS__ é"
 ONE_SETTING = TrainingSettings(grid=[Setting("logistic")])
 
@@ -75,7 +77,7 @@ def test_test_rows_shape_no_vector_and_the_kept_preprocessing_gives_the_same(row
     leaks = {"description": "leak leak", "race": "leak", "atk": 1e9}
     spoiled = rows.withColumns({name: F.when(held_out, leak).otherwise(F.col(name)) for name, leak in leaks.items()})
     train = export_feature_matrix(spoiled, str(tmp_path)).read("matrix").where("split = 'train'")
-    assert bag(train, "row_id", "features") == {(i, vector): 1 for i, (split, vector) in before.items() if split == "train"}
+    assert by_key(train, "row_id", "features") == {i: own for i, (split, own) in before.items() if split == "train"}
 
 
 def test_a_pipeline_scores_odd_rows_like_its_classifier(spark, table, rows):
@@ -87,7 +89,8 @@ def test_a_pipeline_scores_odd_rows_like_its_classifier(spark, table, rows):
         scored = as_pipeline(spark, classifier).transform(raw)
         assert set(scored.columns) - set(raw.columns) <= {"features", "rawPrediction", "probability", "prediction"}
         expected = sorted(classifier.transform(raw).select("row_id", "score", "prediction").collect())
-        assert np.array(sorted(scored.select("row_id", scores, "prediction").collect())) == pytest.approx(np.array(expected))
+        found = sorted(scored.select("row_id", scores, "prediction").collect())
+        assert np.array(found) == pytest.approx(np.array(expected))
 
 
 def test_an_export_scores_in_a_fresh_session_without_the_package(spark, rows, tmp_path):
@@ -129,7 +132,8 @@ def test_a_better_model_is_promoted_whole_and_an_equal_one_is_not(spark, rows, t
     assert probabilities() == by_key(first.scores, "row_id", "new_probability")
     in_force = SavedModels.latest(spark, saved)
     assert retrain_and_promote(rows, saved, output, ONE_SETTING)[:3] == (1, 1, False)
-    assert (SavedModels.latest(spark, saved).folder.path, in_force.models()) == (in_force.folder.path, ["logistic", "svm"])
+    assert SavedModels.latest(spark, saved).folder.path == in_force.folder.path
+    assert in_force.models() == ["logistic", "svm"]
 
 
 def test_retraining_on_the_standard_catalog_decides_by_held_out_f1(spark, data_dir):

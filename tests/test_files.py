@@ -186,7 +186,9 @@ def test_quoted_values_load_alike_at_every_size_and_with_either_line_end(spark,
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\n\n\r"], ids=["one_line_each", "spanning_lines"])
-def test_one_large_table_is_read_by_many_tasks_with_unchanged_values(spark, tmp_path, configure, as_if_large, line_breaks):
+def test_one_large_table_is_read_by_many_tasks_with_unchanged_values(
+    spark, tmp_path, configure, as_if_large, line_breaks
+):
     draw, text = random.Random(3), io.StringIO()
     # Made-up noise from the characters that CSV tools tend to treat specially.
     characters = "aa ,\"'\\\t#\x00\x1f\x85\ufeff\u2028𝒜" + line_breaks

@@ -119,7 +119,8 @@ def test_a_failed_task_changes_no_snapshot(spark, tmp_path):
     snapshots.replace(listings, ["id"], scans)
     before = files_in(tmp_path)
     with pytest.raises(Exception, match="lost task"):
-        snapshots.replace(listings.withColumn("name", F.expr("if(id < 39, 'y', raise_error('lost task'))")), ["id"], scans)
+        failing = F.expr("if(id < 39, 'y', raise_error('lost task'))")
+        snapshots.replace(listings.withColumn("name", failing), ["id"], scans)
     assert files_in(tmp_path) == before
 
 
@@ -127,16 +128,18 @@ def test_publishing_again_even_after_a_stop_leaves_one_run_at_the_same_paths(spa
     slugs, output = ["oak", "elm", "Odd Slug"], str(tmp_path)
     set_lists = table("set_listings", [(1, "g", 200, body(*({"id": slug, "name": slug} for slug in slugs)))])
     requests = table("scan_requests", [(i, "g", slug) for i, slug in enumerate(slugs)])
-    catalog = Catalog(table("cards", [(1, "a")]), table("card_sets", [(1, "Oak")]), table("card_set_links", [(1, 1, 1)]))
+    links, names = table("card_set_links", [(1, 1, 1)]), table("set_slug string", zip(slugs))
+    catalog = Catalog(table("cards", [(1, "a")]), table("card_sets", [(1, "Oak")]), links)
 
     def publish(*scans):
         feed = Feed(set_lists, table("card_pages", [page for pages in scans for page in pages]))
         publish_outputs(requests, feed, table("slug_rules", [("oak", "Oak", False)]), catalog, output)
-        return by_key(take_inventory(spark, output, table("set_slug string", zip(slugs))), "output", "n_rows", "max_price")
+        return by_key(take_inventory(spark, output, names), "output", "n_rows", "max_price")
 
     assert publish() == {**dict.fromkeys(TABLES, (0, None)), "priced_catalog": (1, None)}
     publish(*(scan(1, slug, [card("a", 9), card("two\nlines", 1)], []) for slug in slugs))
-    elm, rescans = files_in(tmp_path / "snapshots" / "slug=elm"), [scan(2, "oak", [card("a", 5)], []), scan(2, slugs[2], [])]
+    elm = files_in(tmp_path / "snapshots" / "slug=elm")
+    rescans = [scan(2, "oak", [card("a", 5)], []), scan(2, slugs[2], [])]
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(OutputFolder, "write_document", stop)
         publish(*rescans)
