@@ -62,6 +62,21 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of some hashes, and they in it.
+
+    Sorting values is several times faster than sorting places, so each place rides in the low bits of its hash.
+    Hashes that differ only there are rare, and are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        return order[mended], hashes[mended]
+    return order, hashes
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in at least one half-open span."""
     depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -79,6 +94,11 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
+def magnitude(values: np.ndarray) -> int:
+    """The greatest absolute value of some integers."""
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)

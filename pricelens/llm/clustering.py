@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import bounds_of, run_sums
+from pricelens.llm.arrays import bounds_of, magnitude, run_sums
 from pricelens.llm.frames import batch_maker, store
-from pricelens.llm.orchard import Nearest, Orchard, magnitude
+from pricelens.llm.orchard import Nearest, Orchard
 from pricelens.operators.columns import with_costly_column
 from pricelens.sources.tables import small_table
 

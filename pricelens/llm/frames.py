@@ -4,11 +4,12 @@ import ctypes
 import math
 import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
@@ -16,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 from pricelens.llm.arrays import opens_run
 from pricelens.llm.words import SLICE_BYTES, text_slices
 from pricelens.operators.columns import with_costly_column
+from pricelens.sources.documents import locate
 from pricelens.workspace import cores, materialize
 
 # The text whose words or windows one task can sort in memory.
@@ -155,6 +157,24 @@ def settle(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``settle`` for tables that only the block needs. The checkpoints that it makes are removed at the end."""
+    made = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = settle(rows)
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return stored
+
+    try:
+        yield keep
+    finally:
+        for checkpoint in made:
+            files, location = locate(spark, checkpoint)
+            files.delete(location, True)
+
+
 class Stored(NamedTuple):
     """Checkpointed rows, and how many they are."""
 

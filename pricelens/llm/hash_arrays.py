@@ -1,128 +1,111 @@
-"""A table of any size from 64-bit hashes to a few numbers, kept as sorted arrays and consulted by batches of texts."""
+"""A table of any size from hashes to a few counts, kept in sorted arrays on the cluster while texts consult it."""
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import opens_run, to_binary
-from pricelens.llm.frames import batch_maker, map_texts, per_shard, settle
+from pricelens.llm.arrays import bounds_of, opens_run
+from pricelens.llm.exchange import Exchange, decoded, encoded, opened
+from pricelens.llm.frames import batch_maker, map_texts, per_shard, scratch_tables, settle
 
-Finder = Callable[[np.ndarray], np.ndarray]
-
-
-def shard_runs(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that some sorted hashes fall in, and the bounds of each one's run. A shard is a range of hashes."""
-    homes = ((sorted_keys >> np.uint64(33)) * np.uint64(shards) >> np.uint64(31)).astype(np.int32)
-    opens = np.flatnonzero(opens_run(homes))
-    return homes[opens], np.append(opens, len(homes))
+# A question holds some of its asker's sorted keys, from place ``start`` on. A reply has the places of those found.
+_QUESTIONS = "asker long, start long, shard int, block binary"
+_REPLIES = "asker long, block binary"
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """One row per ``shard`` in ``stored``, with its sorted ``keys`` and ``width`` single-precision ``numbers`` each."""
+    """Rows of ``shard`` and ``block``, each a table of sorted keys and ``width`` counts. No key is there twice."""
 
     stored: DataFrame
     shards: int
     width: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, shards: int) -> "HashArrays":
-        """Store rows of a unique ``key`` followed by numbers."""
-        names = rows.columns[1:]
-
-        def store(entries: pa.Table) -> Iterator[list]:
-            keys = entries["key"].to_numpy().view(np.uint64)
-            numbers = np.column_stack([entries[name].to_numpy() for name in names]).astype(np.float32)
-            order = np.argsort(keys)
-            yield [[entries["shard"][0]], [keys[order].tobytes()], [numbers[order].tobytes()]]
-
-        homed = rows.withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 33) * shards, 31).cast("int"))
-        stored = per_shard(homed, shards, store, "shard int, keys binary, numbers binary")
-        return cls(settle(stored), shards, len(names))
-
     def consult(
         self,
         texts: DataFrame,
         wanted: Callable[[pa.RecordBatch], np.ndarray],
-        work: Callable[[pa.RecordBatch, Finder], Sequence],
+        work: Callable[[pa.RecordBatch, np.ndarray], Sequence],
         schema: str,
-        max_broadcast_bytes: int,
         passes: int,
     ) -> DataFrame:
-        """Run ``work`` on slices of ``texts``, with a function that gives the numbers of keys, or zeros if absent.
+        """Run ``work`` on slices of ``texts``, each of which sends for the keys that ``wanted`` lists.
 
-        Arrays that measure up to ``max_broadcast_bytes`` are broadcast. Larger ones stay sharded, and each slice
-        sends for the keys that ``wanted`` lists. Those messages outweigh the texts, so the texts then go in
-        ``passes``, each of which frees its shuffles. The results are the same, and are checkpointed.
+        ``work`` gets a table of the entries found: their places among the slice's sorted different keys, and their
+        counts. The messages outweigh the texts, so the texts go in ``passes``, each of which frees its shuffles.
         """
-        size = self.stored.agg(F.sum(F.octet_length("keys") + F.octet_length("numbers"))).first()[0] or 0
-        if size > max_broadcast_bytes:
-            shares = (texts.where(F.pmod(F.xxhash64("*"), F.lit(passes)) == turn) for turn in range(passes))
-            return reduce(DataFrame.union, (settle(self._consult_shards(own, wanted, work, schema)) for own in shares))
-        context, shards, width = texts.sparkSession.sparkContext, self.shards, self.width
-        held = self.stored.repartition(size // (16 << 20) + 1).toLocalIterator()
-        shared = context.broadcast({row.shard: (bytes(row["keys"]), bytes(row.numbers)) for row in held})
-        return settle(map_texts(texts, lambda part: [work(part, partial(_find, shared.value, shards, width))], schema))
-
-    def _consult_shards(self, texts: DataFrame, wanted, work, schema: str) -> DataFrame:
-        shards, width = self.shards, self.width
-        messages = "slice string, shard int, keys binary, numbers binary"
-        to_messages, to_results = batch_maker(messages), batch_maker(schema)
+        to_questions, to_results = batch_maker(_QUESTIONS), batch_maker(schema)
+        exchange, nothing = Exchange(self.shards, itemgetter(0), _different), np.empty((1 + self.width, 0), np.uint64)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                keys = np.sort(wanted(_unpacked(row["rows"])))
-                keys = keys[opens_run(keys)]
-                homes, bounds = shard_runs(keys, shards)
-                yield to_messages([[row["slice"]] * len(homes), homes, to_binary(keys, bounds), [None] * len(homes)])
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = {}
-            for batch in batches:
-                replies = []
-                for row in batch.to_pylist():
-                    if row["slice"] is None:
-                        own = {row["shard"]: (row["keys"], row["numbers"])}
-                        continue
-                    keys = np.frombuffer(row["keys"], np.uint64)
-                    numbers = _find(own, shards, width, keys)
-                    known = numbers.any(axis=1)
-                    replies.append((row["slice"], row["shard"], keys[known].tobytes(), numbers[known].tobytes()))
-                if replies:
-                    yield to_messages(zip(*replies))
-
-        def finish(asker: pa.Table, replies: pa.Table) -> pa.Table:
-            held = {row["shard"]: (row["keys"], row["numbers"]) for row in replies.to_pylist()}
-            columns = work(_unpacked(asker["rows"][0].as_py()), partial(_find, held, shards, width))
-            return pa.Table.from_batches([to_results(columns)])
-
-        # The slices' names are random, so they are checkpointed before anything refers to them.
-        named = map_texts(texts, lambda part: [[[uuid.uuid4().hex], [_packed(part)]]], "slice string, rows binary")
-        slices = settle(named)
-        questions = slices.mapInArrow(ask, messages).unionByName(self.stored, allowMissingColumns=True)
-        arrays_first = questions.repartition(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("slice"))
-        answers = arrays_first.mapInArrow(answer, messages)
-        return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(finish, schema)
-
-
-def _find(held: dict[int, tuple[bytes, bytes]], shards: int, width: int, wanted: np.ndarray) -> np.ndarray:
-    order = np.argsort(wanted)
-    probes, found = wanted[order], np.zeros((len(wanted), width), np.float32)
-    homes, bounds = shard_runs(probes, shards)
-    for home, start, end in zip(homes.tolist(), bounds, bounds[1:]):
-        keys, numbers = held.get(home, (b"", b""))
-        if keys:
-            keys, numbers = np.frombuffer(keys, np.uint64), np.frombuffer(numbers, np.float32).reshape(-1, width)
-            places = np.searchsorted(keys[:-1], probes[start:end])
-            hits = np.flatnonzero(keys[places] == probes[start:end])
-            found[order[start + hits]] = numbers.take(places[hits], axis=0)
-    return found
+                yield to_questions(_questions(row["asker"], _different(wanted(_unpacked(row["rows"]))), exchange, 0))
+
+        def finish(own: pa.Table, replies: pa.Table) -> pa.Table:
+            found = opened(replies) if len(replies) else nothing
+            return pa.Table.from_batches([to_results(work(_unpacked(own["rows"][0].as_py()), found))])
+
+        def consult_share(turn: int) -> DataFrame:
+            share = texts.where(F.pmod(F.xxhash64("*"), F.lit(passes)) == turn)
+            packed = map_texts(share, lambda part: [[[_packed(part)]]], "rows binary")
+            with scratch_tables(texts.sparkSession) as keep:
+                slices = keep(packed.withColumn("asker", F.monotonically_increasing_id()))
+                replies = self._replies(slices.mapInArrow(ask, _QUESTIONS), exchange, 0)
+                sides = (side.repartition(self.shards, "asker").groupBy("asker") for side in (slices, replies))
+                return settle(next(sides).cogroup(next(sides)).applyInArrow(finish, schema))
+
+        return reduce(DataFrame.union, map(consult_share, range(passes)))
+
+    def _replies(self, questions: DataFrame, exchange: Exchange, step: int) -> DataFrame:
+        """A shard on the way asks on for all keys that it was asked for, and answers from what it gets back."""
+        held, passes_on = self.stored, step < exchange.last_step()
+
+        def ask_on(own: pa.Table) -> Iterator[list]:
+            yield _questions(own["shard"][0].as_py(), _different(opened(own)), exchange, step + 1)
+
+        if passes_on:
+            further = self._replies(per_shard(questions, self.shards, ask_on, _QUESTIONS), exchange, step + 1)
+            held = further.selectExpr("int(asker) AS shard", "block")
+        both = questions.unionByName(held, allowMissingColumns=True)
+        return per_shard(both, self.shards, partial(_answer, passes_on=passes_on), _REPLIES)
+
+
+def _different(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys, axis=None)
+    return keys[None, opens_run(keys)]
+
+
+def _questions(asker: int, keys: np.ndarray, exchange: Exchange, step: int) -> list:
+    shards, parts = exchange.cut(keys, step)
+    return [[asker] * len(parts), bounds_of([part.size for part in parts])[:-1], shards, list(map(encoded, parts))]
+
+
+def _answer(rows: pa.Table, passes_on: bool) -> Iterator[list]:
+    questions, held = rows.filter(pc.field("asker").is_valid()), rows.filter(pc.field("asker").is_null())
+    arrays, askers, replies = [decoded(block) for block in held["block"].to_pylist()], [], []
+    if passes_on and arrays:
+        (asked,), entries = _different(opened(questions)), np.hstack(arrays)
+        entries[0] = asked[entries[0]]
+        arrays = [entries[:, np.argsort(entries[0])]]
+    for question in questions.to_pylist():
+        (keys,), found = decoded(question["block"]), []
+        for entries in arrays:
+            low, high = np.searchsorted(keys, entries[0, 0]), np.searchsorted(keys, entries[0, -1], "right")
+            places = np.searchsorted(entries[0], keys[low:high])
+            hits = np.flatnonzero(entries[0, places] == keys[low:high])
+            found.append(entries.take(places[hits], axis=1))
+            found[-1][0] = question["start"] + low + hits
+        if any(part.size for part in found):
+            askers.append(question["asker"])
+            replies.append(encoded(np.hstack(found)))
+    yield [askers, replies]
 
 
 def _packed(part: pa.RecordBatch) -> bytes:

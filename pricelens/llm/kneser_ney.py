@@ -1,42 +1,50 @@
 """A trigram model of each language of a corpus, with interpolated modified Kneser-Ney smoothing.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
+
+Every different text is counted once, and is scored by the model of all the others. An n-gram that occurs only once is
+then asked for only by its own text, which knows of it, so it needs no entry and the model is whole without.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import GOLDEN, mix, opens_run, run_sums, salted
-from pricelens.llm.frames import map_texts, per_shard, settle, text_shards
-from pricelens.llm.hash_arrays import Finder, HashArrays, shard_runs
+from pricelens.llm.arrays import GOLDEN, mix, opens_run, run_sums, sorted_hashes
+from pricelens.llm.exchange import BLOCKS, Exchange, decoded, encoded, table_of
+from pricelens.llm.frames import batch_maker, map_texts, scratch_tables
+from pricelens.llm.hash_arrays import HashArrays
 from pricelens.llm.words import Words
+from pricelens.workspace import cores
 
-# Words travel as 40 bits of their hash. Two values beyond those mark the edge of a text and the size of a vocabulary.
-_WORD_BITS = 40
-_EDGE, _VOCABULARY = np.uint64(1 << _WORD_BITS), np.uint64(2 << _WORD_BITS)
+# The text whose trigrams one task sorts in memory.
+TEXT_BYTES_PER_SHARD = 4 << 20
+# Texts are hashed into this many slots, and those of the slots that hold copies are broadcast.
+COPY_SLOTS = 1 << 22
 
-_BLOCKS = "shard int, block binary"
-# A tally names an n-gram and its context. ``count`` is its Kneser-Ney count, and ``total`` sums the counts of its
-# extensions. A tally of order -n instead gives the number of n-grams whose count is ``context``.
-_TALLY = ("key", "context", "order", "count", "total")
+# Words travel as 40 bits of their hash, of which 0 marks the edge of a text, and n-grams as 56 bits.
+_WORD_SHIFT, _KEY_BITS, _EDGE = np.uint64(24), ~np.uint64(0xFF), np.uint64(0)
+# An entry has an n-gram's Kneser-Ney count. As a context, it has the total of its extensions' counts, the part of that
+# which counts above 1 make up, and how many are 2 and how many more. While counting, a word also names its language.
+_WIDTH = 5
+# For each order, the entry that tells how many n-grams have a count of 1, 2, 3 and 4.
+_CENSUS_KEYS = mix(np.arange(1, 4, dtype=np.uint64) * GOLDEN) & _KEY_BITS
 
 
 def language_key() -> Column:
     """The column that tells the model a text's language. A null ``lang`` is a language of its own."""
-    return F.xxhash64(F.col("lang").cast("string")).alias("language")
+    return F.xxhash64(F.col("lang").cast("string"), F.lit(0)).alias("language")
 
 
-def _extend(contexts: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    return reduce(lambda keys, word: mix(keys * GOLDEN + word), words, contexts)
+def _key(language: np.ndarray, *words: np.ndarray) -> np.ndarray:
+    return reduce(lambda keys, word: mix(keys + word) & _KEY_BITS, reversed(words), language & _KEY_BITS)
 
 
 class Trigrams(NamedTuple):
@@ -49,176 +57,217 @@ class Trigrams(NamedTuple):
 
     @classmethod
     def of(cls, words: Words, languages: pa.Array) -> "Trigrams":
-        third = np.insert(words.hashes >> np.uint64(64 - _WORD_BITS), words.bounds[1:], _EDGE)
-        second = np.roll(third, 1)
-        first = np.where(second == _EDGE, _EDGE, np.roll(third, 2))
+        third = np.insert(np.maximum(words.hashes >> _WORD_SHIFT, 1), words.bounds[1:], _EDGE)
+        second, first = np.roll(third, 1), np.roll(third, 2)
+        first[words.bounds[:-1] + np.arange(len(words.counts))] = _EDGE
         return cls(np.repeat(languages.to_numpy().view(np.uint64), words.counts + 1), first, second, third)
 
     def keys(self) -> np.ndarray:
-        """Every key that scoring these can look up."""
-        grams = (_extend(self.language, *self[start:]) for start in range(1, 5))
-        return np.concatenate([*grams, _extend(self.language, _VOCABULARY)])
-
-
-def log_perplexities(words: Words, languages: pa.Array, find: Finder) -> np.ndarray:
-    """The mean negative log probability of each text's words and of its end."""
-    grams, bounds = Trigrams.of(words, languages), words.bounds + np.arange(len(words.bounds))
-    own_language = grams.language[bounds[:-1]]
-    empty, vocabulary = (
-        np.repeat(find(keys), words.counts + 1, axis=0) for keys in (own_language, _extend(own_language, _VOCABULARY))
-    )
-    singles, pairs = find(_extend(grams.language, grams.third)), find(_extend(grams.language, *grams[2:]))
-    single_contexts, pair_contexts = np.roll(singles, 1, axis=0), np.roll(pairs, 1, axis=0)
-    single_contexts[bounds[:-1]], pair_contexts[bounds[:-1]] = singles[bounds[1:] - 1], 0
-    triples, possible = np.zeros_like(pairs), np.flatnonzero((pairs[:, 1] > 0) & (pair_contexts[:, 1] > 0))
-    triples[possible] = find(_extend(*(column[possible] for column in grams)))
-
-    chances = 1 / (vocabulary[:, 1].astype(float) + 1)
-    for gram, context in ((singles, empty), (pairs, single_contexts), (triples, pair_contexts)):
-        total, spare = context[:, 1], context[:, 2]
-        chances = np.where(total > 0, (gram[:, 0] + spare * chances) / np.maximum(total, 1), chances)
-    return run_sums(-np.log(chances), bounds) / (words.counts + 1)
-
-
-@dataclass(frozen=True)
-class Counting:
-    """How the model is built.
-
-    All n-grams are counted, and all set the totals and discounts. One whose Kneser-Ney count is under ``min_count``
-    then gives its mass to the lower order, and is stored only if a longer one may need it. ``passes`` only saves disk:
-    each pass reads the whole corpus and shuffles its share of the trigrams.
-    """
+        """The keys to look up: of each place's word, bigram and trigram, of each text's language, and of the census."""
+        singles = _key(self.language, self.third)
+        pairs = _key(singles, self.second)
+        languages = _key(self.language[self.third == _EDGE])
+        return np.concatenate([singles, pairs, _key(pairs, self.first), languages, _CENSUS_KEYS])
 
-    min_count: int = 5
-    passes: int = 4
 
+def plan_passes(texts: DataFrame, most: int) -> tuple[int, int]:
+    """The passes to make, up to ``most`` as long as each keeps all cores busy, and the shards of each."""
+    loads = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / TEXT_BYTES_PER_SHARD
+    passes = max(min(most, int(loads / cores(texts.sparkSession))), 1)
+    return passes, max(math.ceil(loads / passes), cores(texts.sparkSession))
 
-def count_model(texts: DataFrame, counting: Counting = Counting()) -> HashArrays:
-    """Count every ``text`` under its ``language``.
 
-    Each stored n-gram has its discounted count and, as a context, the total of its extensions' counts and the part of
-    that which is spare for the lower order. Trigrams are summed in each slice and then sharded by their last two
-    words, which is what the bigrams' continuation counts need.
+def count_model(texts: DataFrame, passes: int, shards: int, keep: Callable[[DataFrame], DataFrame]) -> HashArrays:
+    """Count every different ``text`` under its ``language``, into arrays that ``keep`` stores.
+
+    Trigrams are summed in each slice and then sharded by their last two words, which is what the bigrams'
+    continuation counts need. Passes only save disk: each reads the whole corpus and shuffles its share of them.
     """
-    shards = text_shards(texts)
-    pass_shards = math.ceil(shards / counting.passes)
-    passes = []
-    for turn in range(counting.passes):
-        blocks = map_texts(texts, partial(_trigram_blocks, turn=turn, counting=counting, shards=pass_shards), _BLOCKS)
-        tallies = per_shard(blocks, pass_shards, partial(_tally, counting=counting, shards=pass_shards), _BLOCKS)
-        passes.append(settle(per_shard(tallies, pass_shards, lambda own: _dealt(_merged(own), shards), _BLOCKS)))
-    schema = ", ".join(f"{name} long" for name in _TALLY)
-    finish = partial(_final_tallies, counting=counting)
-    tallies = settle(per_shard(reduce(DataFrame.union, passes), shards, finish, schema))
-
-    discounted = tallies.where("order >= 0").withColumn("own", F.col("count") - _discount(tallies.where("order < 0")))
-    # Each tally sets up its own entry, and takes its discounted count out of what its context has to spare.
-    entries = "stack(2, key, own, total, double(total), context, 0D, 0L, -own) AS (key, own, total, spare)"
-    sums = (F.sum(name).alias(name) for name in ("own", "total", "spare"))
-    return HashArrays.of(discounted.selectExpr(entries).groupBy("key").agg(*sums), shards)
-
-
-def _discount(frequencies: DataFrame) -> Column:
-    """What is taken from a count of 1, of 2, and of 3 or more, at each order. Half of it where the estimate fails."""
-    found = {(-order, count): n for order, count, n in frequencies.groupBy("order", "context").sum("count").collect()}
-    discount = F.when(F.col("count") == 0, 0.0)
-    for order in (1, 2, 3):
-        n = [found.get((order, count), 0) for count in range(5)]
-        for count in (1, 2, 3):
-            amount = count - (count + 1) * n[1] / max(n[1] + 2 * n[2], 1) * n[count + 1] / max(n[count], 1)
-            applies = (F.col("order") == order) & (F.least("count", F.lit(3)) == count)
-            discount = discount.when(applies, amount if 0 < amount < count else count / 2)
-    return discount
-
-
-def _trigram_blocks(part: pa.RecordBatch, turn: int, counting: Counting, shards: int) -> Iterator[list]:
-    words = Words(part["text"])
-    grams = Trigrams.of(words, part["language"])
-    pairs = _extend(grams.language, grams.second, grams.third)
-    worded = np.repeat(words.counts > 0, words.counts + 1)
-    chosen = np.flatnonzero(worded & (pairs.astype(np.uint16) % counting.passes == turn))
-    # This order follows the shards and brings equal trigrams together.
-    chosen = chosen[np.argsort(pairs[chosen] ^ grams.first[chosen].astype(np.uint32))]
-    opens = np.flatnonzero(opens_run(pairs[chosen], grams.first[chosen]))
-    counts, chosen = np.diff(opens, append=len(chosen)), chosen[opens]
-    return _dealt(_table(*(column[chosen] for column in grams), counts), shards, pairs[chosen])
-
-
-def _tally(blocks: pa.Table, counting: Counting, shards: int) -> Iterator[list]:
-    """The final tallies of a shard's trigrams and bigrams, and its contribution to those of the words."""
-    entries = _opened(blocks)
-    triples, example, counts = _sum_by(_extend(*entries[:4]), entries[4])
-    grams = Trigrams(*entries[:4, example])
-    pair_keys = _extend(grams.language, grams.second, grams.third)
-    pairs, example, occurrences, predecessors = _sum_by(pair_keys, counts, np.ones_like(counts))
-    language, _, second, third = (column[example] for column in grams)
-    # Nothing precedes the start of a text, so there the plain count stands in for the continuation count.
-    pair_counts = np.where(second == _EDGE, occurrences, predecessors)
+    by_pair = Exchange(shards, lambda grams: _key(grams[0], grams[2], grams[3]), _merged_trigrams)
+    by_key, to_blocks = Exchange(shards, itemgetter(0), _merged_entries), batch_maker(BLOCKS)
 
-    # Both bigrams of a frequent trigram occur at least as often as it does, however few words precede them.
-    stored = occurrences >= counting.min_count
-    own_counts = np.where(pair_counts >= counting.min_count, pair_counts, 0)
-    frequent = np.flatnonzero((counts >= counting.min_count) & (grams.second != _EDGE))
-    contexts = _extend(language, second)
-    leading, leader, totals = _sum_by(contexts, pair_counts)
-    trailing, trailer, continuations = _sum_by(_extend(language, third), np.ones_like(pair_counts))
-    tallies = [
-        _table(triples[frequent], _extend(*(column[frequent] for column in grams[:3])), 3, counts[frequent], 0),
-        _table(pairs[stored], contexts[stored], 2, own_counts[stored], occurrences[stored]),
-        _table(leading, language[leader], 1, 0, totals),
-        _table(trailing, language[trailer], 1, continuations, 0),
-        _frequencies(3, counts[grams.second != _EDGE]),
-        _frequencies(2, pair_counts),
-    ]
-    return _dealt(_summed(np.hstack(tallies)), shards)
+    def count_share(turn: int) -> DataFrame:
+        sent = map_texts(different, partial(_share_of_trigrams, turn=turn, passes=passes, exchange=by_pair), BLOCKS)
+        tallies = by_pair.in_shards(by_pair.delivered(sent), lambda grams: [by_key.sent(_tally(grams))])
+        return by_key.in_shards(by_key.delivered(tallies), lambda entries: [by_key.kept(entries)])
+
+    def finish(entries: np.ndarray) -> Iterator[list]:
+        """A shard's arrays, and under the shard number -1 what its words add to other entries."""
+        yield by_key.kept(entries[:-1])
+        yield [[-1], [encoded(_of_words(entries))]]
 
+    def send_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (to_blocks(by_key.sent(decoded(block))) for batch in batches for block in batch["block"].to_pylist())
 
-def _final_tallies(blocks: pa.Table, counting: Counting) -> Iterator[np.ndarray]:
-    """With the words' tallies complete, count the words and drop the rare ones."""
-    tallies = _merged(blocks)
-    _, languages, _, counts, _ = tallies[:, tallies[2] == 1]
-    languages, _, totals, sizes = _sum_by(languages, counts, np.ones_like(counts))
-    per_language = _table(languages, languages, 0, 0, totals), _table(_extend(languages, _VOCABULARY), 0, 0, 0, sizes)
-    rare = (tallies[2] == 1) & (tallies[3] < counting.min_count)
-    tallies[3, rare] = 0
-    # The edge is the context of every first word, however few different words end a text.
-    kept = tallies[:, ~rare | (tallies[0] == _extend(tallies[1], _EDGE))]
-    yield np.hstack([kept, *per_language, _frequencies(1, counts)]).view(np.int64)
+    with scratch_tables(texts.sparkSession) as keep_briefly:
+        different = _without_copies(texts, keep_briefly)
+        shares = reduce(DataFrame.union, (keep_briefly(count_share(turn)) for turn in range(passes)))
+        halves = (shares.where(F.col("shard") % min(passes, 2) == half) for half in range(min(passes, 2)))
+        merged = reduce(DataFrame.union, (keep(by_key.in_shards(half, finish)) for half in halves))
+    of_words = by_key.delivered(merged.where("shard < 0").mapInArrow(send_on, BLOCKS))
+    languages = keep(by_key.in_shards(of_words, lambda entries: [by_key.kept(entries[:-1])]))
+    return HashArrays(merged.where("shard >= 0").union(languages), shards, _WIDTH)
 
 
-def _frequencies(order: int, counts: np.ndarray) -> np.ndarray:
-    small = np.arange(1, 5, dtype=np.uint64)
-    return _table(salted(small, order), small, -order, [np.count_nonzero(counts == count) for count in small], 0)
+def _without_copies(texts: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each different row once. Only the texts of slots that hold copies are shuffled for that."""
+    digest = F.xxhash64(*texts.columns)
+    copied = texts.groupBy(digest.alias("digest")).count().where("count > 1")
+    slots = F.broadcast(keep(copied.select(F.pmod("digest", F.lit(COPY_SLOTS)).alias("slot")).distinct()))
+    in_slot = F.pmod(digest, F.lit(COPY_SLOTS)) == F.col("slot")
+    return texts.join(slots, in_slot, "left_anti").union(keep(texts.join(slots, in_slot, "left_semi").distinct()))
 
 
-def _table(*columns) -> np.ndarray:
-    """Columns of integers, or single values, as the rows of one unsigned array."""
-    return np.stack(np.broadcast_arrays(*columns), dtype=np.uint64, casting="unsafe")
+def _share_of_trigrams(part: pa.RecordBatch, turn: int, passes: int, exchange: Exchange) -> Iterator[list]:
+    grams = Trigrams.of(Words(part["text"]), part["language"])
+    # A sum of 0 is that of two edges, and so of a text without words.
+    sums = grams.second + grams.third
+    chosen = np.flatnonzero((sums.astype(np.uint16) % passes == turn) & (sums > 0))
+    yield exchange.sent(_merged_trigrams(table_of(*(column[chosen] for column in grams), 1)))
 
 
 def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The sorted different keys, the place of one example of each, and the sums of the amounts."""
-    order = np.argsort(keys)
-    opens = np.flatnonzero(opens_run(keys[order]))
-    return keys[order[opens]], order[opens], *(np.add.reduceat(amount[order], opens) for amount in amounts)
+    order, keys = sorted_hashes(keys)
+    ends = np.flatnonzero(np.roll(opens_run(keys), -1))
+    running = (amount[order].cumsum(dtype=np.uint64)[ends] for amount in amounts)
+    return keys[ends], order[ends], *(np.diff(reached, prepend=np.uint64(0)) for reached in running)
 
 
-def _summed(tallies: np.ndarray) -> np.ndarray:
-    _, example, counts, totals = _sum_by(tallies[0], tallies[3], tallies[4])
-    return _table(*tallies[:3, example], counts, totals)
+def _merged_trigrams(grams: np.ndarray) -> np.ndarray:
+    """Equal trigrams summed. A language's come together, so that a block spends next to nothing on naming it."""
+    _, examples, counts = _sum_by(grams[0] << np.uint64(60) | _key(*grams[:4]) >> np.uint64(4), grams[4])
+    return np.vstack([grams[:4].take(examples, axis=1), counts])
 
 
-def _merged(blocks: pa.Table) -> np.ndarray:
-    return _summed(_opened(blocks))
+def _merged_entries(entries: np.ndarray) -> np.ndarray:
+    keys, examples, *sums = _sum_by(*entries[:-1])
+    return np.vstack([keys, *sums, entries[-1, examples]])
 
 
-def _dealt(table: np.ndarray, shards: int, keys: np.ndarray | None = None) -> Iterator[list]:
-    """Cut a table that is in the order of its keys into one compressed block for each shard."""
-    homes, bounds = shard_runs(table[0] if keys is None else keys, shards)
-    compressor = zstandard.ZstdCompressor(level=1)
-    yield [homes, [compressor.compress(table[:, start:end].tobytes()) for start, end in zip(bounds, bounds[1:])]]
+def _as_extensions(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What n-grams with these counts add to the entry of their context."""
+    return counts, counts * (counts > 1), counts == 2, counts > 2
 
 
-def _opened(blocks: pa.Table) -> np.ndarray:
-    opened = (np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint64) for block in blocks["block"])
-    return np.hstack([block.reshape(len(_TALLY), -1) for block in opened])
+def _census(order: int, counts: np.ndarray) -> np.ndarray:
+    return table_of(_CENSUS_KEYS[order - 1 : order], *(np.count_nonzero(counts == n) for n in range(1, 5)), 0, 0)
+
+
+def _tally(grams: np.ndarray) -> np.ndarray:
+    """What all trigrams with some last two words add to the entries of trigrams, bigrams and words."""
+    language, _, second, third, counts = grams
+    inner = counts[second != _EDGE]
+    *repeated, repeats = grams.compress((counts > 1) & (second != _EDGE), axis=1)
+    pairs, examples, occurrences, predecessors = _sum_by(_key(language, second, third), counts, np.ones_like(counts))
+    language, second, third, stored = language[examples], second[examples], third[examples], occurrences > 1
+    # Nothing precedes the start of a text, so there the plain count stands in for the continuation count.
+    pair_counts = np.where(second == _EDGE, occurrences, predecessors)
+    leading, leaders, *extensions = _sum_by(_key(language, second), *_as_extensions(pair_counts))
+    trailing, trailers, continuations = _sum_by(_key(language, third), np.ones_like(pair_counts))
+    entries = [
+        table_of(_key(*repeated), repeats, 0, 0, 0, 0, 0),
+        # The total of a bigram's extensions is the number of its own occurrences.
+        table_of(_key(*repeated[:3]), 0, 0, *_as_extensions(repeats)[1:], 0),
+        table_of(pairs[stored], pair_counts[stored], occurrences[stored], 0, 0, 0, 0),
+        table_of(leading, 0, *extensions, language[leaders]),
+        table_of(trailing, continuations, 0, 0, 0, 0, language[trailers]),
+        _census(3, inner),
+        _census(2, pair_counts),
+    ]
+    return _merged_entries(np.hstack(entries))
+
+
+def _of_words(entries: np.ndarray) -> np.ndarray:
+    """What the words among some complete entries add to those of their languages and to the census."""
+    words = entries.compress(entries[-1] != 0, axis=1)
+    languages, _, *extensions = _sum_by(_key(words[-1]), *_as_extensions(words[1]))
+    return np.hstack([table_of(languages, 0, *extensions, 0), _census(1, words[1])])
+
+
+def _discounts(census: np.ndarray) -> np.ndarray:
+    """What is taken from a count of 0, 1, 2, and 3 or more. Half of it where the estimate fails."""
+    counts, n = np.arange(1, 4), census[:4]
+    amounts = counts - (counts + 1) * n[0] / max(n[0] + 2 * n[1], 1) * n[1:] / np.maximum(n[:3], 1)
+    return np.append(0, np.where((amounts > 0) & (amounts < counts), amounts, counts / 2))
+
+
+class _Grams(NamedTuple):
+    """The different n-grams of one order in each text: which is ``at`` every place, and each one's place and entry."""
+
+    at: np.ndarray
+    places: np.ndarray
+    entries: np.ndarray
+
+
+def _looked_up(grams: Trigrams, owners: np.ndarray, found: np.ndarray) -> tuple[list[_Grams], np.ndarray]:
+    """The n-grams of 0 to 3 words and the census, from the ``found`` entries among the sorted different keys."""
+    keys, size = grams.keys(), len(owners)
+    order, keys = sorted_hashes(keys)
+    opens = opens_run(keys)
+    # Column 0 stands for an n-gram without an entry: it occurs once, and so has one extension.
+    entries = np.hstack([[[1.0], [1.0], [0.0], [0.0], [0.0]], found[1:]])
+    columns = np.zeros(np.count_nonzero(opens), np.int32)
+    columns[found[0].view(np.int64)] = np.arange(1, found.shape[1] + 1)
+    columns = columns[opens.cumsum() - 1]
+    further = np.flatnonzero(order >= 3 * size)
+    languages, census = np.split(entries[:, columns[further[np.argsort(order[further])]]], [-3], axis=1)
+    orders = [_Grams(owners, np.empty(0), languages)]
+    for start in range(0, 3 * size, size):
+        own = np.flatnonzero((order >= start) & (order < start + size))
+        places, at = order[own] - start, np.empty(size, np.int64)
+        new = opens[own] | opens_run(owners[places])
+        at[places] = new.cumsum() - 1
+        # A trigram is no context, so only its count is needed.
+        needed = entries[:1] if start == 2 * size else entries
+        orders.append(_Grams(at, places[new], needed.take(columns[own[new]], axis=1)))
+    return orders, census.T
+
+
+def _smoothed(
+    counts: np.ndarray,
+    own: np.ndarray,
+    context_of: np.ndarray,
+    contexts: np.ndarray,
+    census: np.ndarray,
+    lower: np.ndarray,
+) -> np.ndarray:
+    """The chance of each of the texts' n-grams, once their ``own`` part is taken from them and from their contexts."""
+    discounts, (_, totals, repeated, twos, more) = _discounts(census), contexts
+    left = np.maximum(counts - own, 0)
+    before, after = (discounts[np.minimum(values, 3).astype(np.intp)] for values in (counts, left))
+    spare = discounts[1] * (totals - repeated) + discounts[2] * twos + discounts[3] * more
+    spare = (spare - np.bincount(context_of, before - after, len(totals)))[context_of]
+    totals = (totals - np.bincount(context_of, counts - left, len(totals)))[context_of]
+    return np.where((totals > 0) & (spare > 0), (left - after + spare * lower) / np.maximum(totals, 1), lower)
+
+
+def log_perplexities(words: Words, languages: pa.Array, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two means of the negative log probability of each text's words and of its end.
+
+    The first is under the model of all other texts. The second is under its bigrams alone, which get no credit for
+    any of the text's own trigrams, wherever else they occur. Texts that repeat its wording can't lower that one.
+    """
+    bounds = words.bounds + np.arange(len(words.bounds))
+    grams, owners = Trigrams.of(words, languages), np.repeat(np.arange(len(words.counts)), words.counts + 1)
+    (texts, singles, pairs, triples), census = _looked_up(grams, owners, found)
+    # The context of a text's first word is the edge, which is also at its end.
+    previous = np.arange(len(owners)) - 1
+    previous[bounds[:-1]] = bounds[1:] - 1
+
+    is_inner, pair_of = grams.second[triples.places] != _EDGE, pairs.at[triples.places]
+    single_of, text_of = singles.at[pairs.places], owners[singles.places]
+    own_triples = np.bincount(triples.at)
+    own_pairs = np.bincount(pair_of, ~is_inner | (triples.entries[0] <= own_triples))
+    own_singles = np.bincount(single_of, pairs.entries[0] <= own_pairs)
+    _, totals, repeated, twos, more = texts.entries
+    vocabulary = totals - repeated + twos + more - np.bincount(text_of, singles.entries[0] <= own_singles)
+
+    evenly = 1 / (np.maximum(vocabulary, 0) + 1)
+    of_singles = _smoothed(singles.entries[0], own_singles, text_of, texts.entries, census[0], evenly[text_of])
+    around_pairs = singles.at[previous[pairs.places]], singles.entries, census[1], of_singles[single_of]
+    of_pairs, reworded = (_smoothed(pairs.entries[0], own, *around_pairs) for own in (own_pairs, np.bincount(pair_of)))
+    around_triples = pairs.at[previous[triples.places]], pairs.entries, census[2], of_pairs[pair_of]
+    of_triples = np.where(is_inner, _smoothed(triples.entries[0], own_triples, *around_triples), around_triples[-1])
+    surprises = -np.log(of_triples)[triples.at], -np.log(reworded)[pairs.at]
+    return tuple(run_sums(values, bounds) / (words.counts + 1) for values in surprises)

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pricelens.llm.arrays import magnitude
+
 
 class Nearest(NamedTuple):
     """Each point's centroid and squared distance from it, and how many distances it took to find them all."""
@@ -16,11 +18,6 @@ class Nearest(NamedTuple):
     measured: int
 
 
-def magnitude(values: np.ndarray) -> int:
-    """The greatest absolute value of some integers."""
-    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
-
-
 def _exact_type(width: int, greatest: int) -> type:
     """Machine integers if four times any squared distance fits them, and otherwise Python's."""
     return np.int64 if 4 * width * (2 * greatest) ** 2 < 2**63 else object

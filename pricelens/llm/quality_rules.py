@@ -3,15 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import covered, salted
-from pricelens.llm.frames import ids_and_texts
-from pricelens.llm.hash_arrays import Finder
-from pricelens.llm.kneser_ney import Counting, Trigrams, count_model, language_key, log_perplexities
+from pricelens.llm.arrays import covered, opens_run, salted, sorted_hashes
+from pricelens.llm.frames import ids_and_texts, scratch_tables
+from pricelens.llm.kneser_ney import Trigrams, count_model, language_key, log_perplexities, plan_passes
 from pricelens.llm.words import Words
 from pricelens.operators.joins import with_group_values
 from pricelens.workspace import materialize
@@ -21,7 +19,7 @@ REPEAT_WINDOW = 5
 
 _MEASURES = (
     "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "log_perplexity double"
+    "log_perplexity double, log_reworded double"
 )
 
 
@@ -31,10 +29,9 @@ class Rules:
 
     A language's band runs from ``lower_fence`` interquartile ranges of log perplexity below its first quartile to
     ``upper_fence`` above its third. The range counts as at least ``min_range``, so that a mass of copies can't
-    close the band on all other texts. The model has seen the texts that it scores, and finds a sound one easy once
-    it has a few copies, so widen the lower side for a corpus that still has its duplicates.
+    close the band on all other texts.
 
-    A model over ``max_broadcast_bytes`` is consulted by shuffle, in ``sharded_passes``. Neither changes a result.
+    Counting and scoring each go in up to ``passes``, which trade time for disk and change no result.
     """
 
     min_words: int = 10
@@ -42,9 +39,7 @@ class Rules:
     lower_fence: float = 3.0
     upper_fence: float = 3.0
     min_range: float = 0.25
-    counting: Counting = Counting()
-    max_broadcast_bytes: int = 128 << 20
-    sharded_passes: int = 6
+    passes: int = 6
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -53,21 +48,27 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     ``word_chars`` counts the code points in words, ``n_symbols`` those of ``SYMBOLS``, ``n_dup_lines`` the lines with
     a word that equal an earlier line, and ``n_repeat_words`` the words in five-word runs that occur more than once.
     ``base_failed`` marks texts with too few words or too many repeated ones. The others are ``kept`` if their
-    ``perplexity``, under a model of all rows, lies from ``min_perplexity`` to ``max_perplexity``.
+    ``perplexity``, under a model of all other texts, lies from ``min_perplexity`` to ``max_perplexity``. A text that
+    is below the band only because near copies repeat its wording, as its ``reworded_perplexity`` shows, stays too.
 
-    A null text has no words and so fails, with a null perplexity. Null languages share a model and a band. Repeated
-    rows all count and are judged alike. An empty table gives no rows.
+    A null text has no words and so fails, with null perplexities. Null languages share a model and a band. Copies of
+    a text count once in the model and are judged alike. An empty table gives no rows. A text of any length is taken
+    whole, for which its task needs about 80 times its size in memory.
     """
     texts = ids_and_texts(docs, F.col("lang").cast("string"), language_key())
-    model = count_model(texts.select("text", "language"), rules.counting)
-    measured = model.consult(texts, _model_keys, _measure, _MEASURES, rules.max_broadcast_bytes, rules.sharded_passes)
+    passes, shards = plan_passes(texts, rules.passes)
+    with scratch_tables(docs.sparkSession) as keep:
+        model = count_model(texts.select("text", "language"), passes, shards, keep)
+        measured = model.consult(texts, _model_keys, _measure, _MEASURES, passes)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     judged = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)
     bands = materialize(_bands(judged.where("NOT base_failed"), rules))
+    in_band = F.expr("log_perplexity <= high AND greatest(log_perplexity, log_reworded) >= low")
     return with_group_values(judged, bands, ["lang"]).select(
-        *judged.drop("lang", "log_perplexity").columns,
-        (~F.col("base_failed") & F.col("log_perplexity").between(F.col("low"), F.col("high"))).alias("kept"),
+        *judged.drop("lang", "log_perplexity", "log_reworded").columns,
+        (~F.col("base_failed") & in_band).alias("kept"),
         F.when(F.col("n_words") > 0, F.exp("log_perplexity")).alias("perplexity"),
+        F.when(F.col("n_words") > 0, F.exp("log_reworded")).alias("reworded_perplexity"),
         F.exp("low").alias("min_perplexity"),
         F.exp("high").alias("max_perplexity"),
     )
@@ -87,10 +88,12 @@ def _model_keys(part: pa.RecordBatch) -> np.ndarray:
     return Trigrams.of(Words(part["text"]), part["language"]).keys()
 
 
-def _measure(part: pa.RecordBatch, find: Finder) -> list:
+def _measure(part: pa.RecordBatch, found: np.ndarray) -> list:
     words = Words(part["text"])
     firsts, windows = words.windows(REPEAT_WINDOW)
-    repeats = firsts[pd.Series(salted(windows, words.owners[firsts])).duplicated(keep=False).to_numpy()]
+    order, windows = sorted_hashes(salted(windows, words.owners[firsts]))
+    opens = opens_run(windows)
+    repeats = firsts[order[~(opens & np.roll(opens, -1))]]
     continuation_bytes = words.count_bytes(words.content & 0xC0 == 0x80)
     return [
         part["doc_id"],
@@ -100,5 +103,5 @@ def _measure(part: pa.RecordBatch, find: Finder) -> list:
         words.count_bytes(np.any([words.content == symbol for symbol in SYMBOLS], axis=0)),
         words.repeated_lines(),
         words.per_text(covered(len(words.starts), repeats, repeats + REPEAT_WINDOW)),
-        log_perplexities(words, part["language"], find),
+        *log_perplexities(words, part["language"], found),
     ]

@@ -66,7 +66,7 @@ def test_the_clusters_equal_those_of_measuring_every_distance(table, make):
 
 def test_odd_vectors_and_fewer_of_them_than_clusters(table):
     usable = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, [0.0, 0.0]), (-3, [1e6, 1.0])]
-    unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [1.0]), (9, [1.0, None, 1.0]), (None, [1.0, 1.0])]
+    unusable = [*enumerate([None, [1.0, None], [math.nan, 1.0], [1.0], [1.0, None, 1.0]], 5), (None, [1.0, 1.0])]
     rows = table("vec_id bigint, embedding array<float>, point int", usable + unusable)
     vectors = with_clashing_columns(rows.withColumn("vector", quantised("embedding", 1024)))
     assert_plain(vectors, [(i, [math.floor(1024 * x) for x in vector]) for i, vector in usable], Lloyd(2))

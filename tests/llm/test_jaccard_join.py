@@ -47,7 +47,7 @@ def edited(draw, words, edits):
 
 @pytest.fixture(scope="module")
 def rows():
-    """Made-up texts: clouds of edited copies, with and without their original, a drifting chain, and shared passages."""
+    """Made-up texts: clouds of edited copies, with and without their original, a drifting chain, shared passages."""
     draw, texts = random.Random(11), []
     for length in (12, 40, 90, 150):
         original = prose(draw, length)
@@ -105,7 +105,8 @@ def test_the_index_meets_exactly_the_entries_whose_position_allows_a_link():
         (probe, entry)
         for probe, (own_list, size, position) in enumerate(probes)
         for entry, (other_list, other_size, other_position) in enumerate(entries)
-        if own_list == other_list and 185 * min(size - position, other_size - other_position) >= 85 * (size + other_size)
+        if own_list == other_list
+        and 185 * min(size - position, other_size - other_position) >= 85 * (size + other_size)
     }
     assert 0 < len(met) < len(entries) / 3
 

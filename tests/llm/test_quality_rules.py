@@ -3,36 +3,48 @@ import random
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from pricelens.llm.kneser_ney import Counting
-from pricelens.llm.quality_rules import Rules, apply_quality_rules
+from pricelens.llm import exchange, kneser_ney
+from pricelens.llm.quality_rules import apply_quality_rules
 from pricelens.llm.queries import RULES
 from tests.builders import bag
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, split, windows, with_clashing_columns
 
 
 class PlainKneserNey:
-    """The textbook model over dictionaries. An n-gram is a tuple that starts with its language; None is an edge."""
+    """The textbook model of the different texts, but for one ``left_out``, with the discounts that all of them give.
 
-    def __init__(self, rows, min_count):
-        triples = Counter(gram for _, text, lang, *_ in rows if split(text) for gram in self.grams(text, lang))
-        pairs = Counter()
+    An n-gram is a tuple that starts with its language, and None is an edge.
+    """
+
+    def __init__(self, rows, left_out=None):
+        texts = {(text, lang) for _, text, lang, *_ in rows if split(text)}
+        self.orders = self.counted(texts - {left_out})
+        self.vocabulary = Counter(lang for lang, _ in self.orders[0])
+        self.discounts = [self.estimated(Counter(counts.values())) for counts in self.counted(texts)]
+        self.weigh()
+
+    def counted(self, texts):
+        triples, pairs = Counter(gram for text, lang in texts for gram in self.grams(text, lang)), Counter()
         for (lang, _, second, third), count in triples.items():
             pairs[lang, second, third] += count if second is None else 1
-        triples = Counter({gram: count for gram, count in triples.items() if gram[2] is not None})
-        singles = Counter((lang, third) for lang, _, third in pairs)
-        self.vocabulary = Counter(lang for lang, _ in singles)
+        inner = Counter({gram: count for gram, count in triples.items() if gram[2] is not None})
+        return [Counter((lang, third) for lang, _, third in pairs), pairs, inner]
+
+    @staticmethod
+    def estimated(n):
+        amounts = {k: k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)}
+        return {k: amount if 0 < amount < k else k / 2 for k, amount in amounts.items()}
+
+    def weigh(self):
         self.own, self.totals, self.kept = {}, Counter(), Counter()
-        for counts in (singles, pairs, triples):
-            n = Counter(counts.values())
+        for counts, discounts in zip(self.orders, self.discounts):
             for gram, count in counts.items():
+                self.own[gram] = count - discounts[min(count, 3)]
                 self.totals[gram[:-1]] += count
-                if count >= min_count:
-                    k = min(count, 3)
-                    discount = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k]
-                    self.own[gram] = count - (discount if 0 < discount < k else k / 2)
-                    self.kept[gram[:-1]] += self.own[gram]
+                self.kept[gram[:-1]] += self.own[gram]
 
     @staticmethod
     def grams(text, lang):
@@ -50,6 +62,10 @@ class PlainKneserNey:
         return math.exp(-sum(math.log(self.chance(*gram)) for gram in grams) / len(grams))
 
 
+def left_out_perplexity(rows, text, lang):
+    return PlainKneserNey(rows, (text, lang)).perplexity(text, lang)
+
+
 def base_measures(text):
     words, lines = split(text), [line for line in (text or "").split("\n") if split(line)]
     counts = Counter(runs := windows(words, 5))
@@ -71,39 +87,56 @@ def rows():
 
 
 def test_the_plain_model_is_a_distribution(rows):
-    model = PlainKneserNey(rows, min_count=3)
+    model = PlainKneserNey(rows)
     words = {gram[3] for _, text, lang, *_ in rows if lang == "aa" for gram in model.grams(text, lang)}
     for _, *context, _ in model.grams(*rows[0][1:])[:20]:
         assert sum(model.chance("aa", *context, word) for word in [*words, "unseen"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(
-    "rules",
-    [
-        Rules(counting=Counting(min_count=1, passes=1)),
-        Rules(counting=Counting(min_count=3, passes=2), max_broadcast_bytes=0, sharded_passes=2),
-    ],
-    ids=["broadcast", "sharded"],
-)
-def test_measures_and_perplexities_equal_the_plain_ones(table, rows, rules):
-    judged = apply_quality_rules(with_clashing_columns(table(DOCS, rows)).repartition(3), rules)
+@pytest.mark.parametrize("passes, fan_out", [(1, 256), (2, 3)], ids=["direct", "in_passes_and_steps"])
+def test_measures_and_perplexities_equal_the_plain_ones(table, rows, monkeypatch, passes, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(kneser_ney, "COPY_SLOTS", 4)
+    monkeypatch.setattr("pricelens.llm.quality_rules.plan_passes", lambda *_: (passes, 7))
+    judged = apply_quality_rules(with_clashing_columns(table(DOCS, rows)).repartition(3))
     assert bag(judged, *judged.columns[:7]) == Counter((doc_id, *base_measures(text)) for doc_id, text, *_ in rows)
-    model = PlainKneserNey(rows, rules.counting.min_count)
-    expected = sorted((str(i), model.perplexity(text, lang)) for i, text, lang, *_ in rows if split(text))
-    found = sorted((str(row.doc_id), row.perplexity) for row in judged.collect() if row.perplexity is not None)
-    assert [value for _, value in found] == pytest.approx([value for _, value in expected], rel=1e-4)
+    found = judged.collect()
+    for doc_id, text, lang, *_ in [*rows[:240:24], *rows[240:]]:
+        expected = pytest.approx(left_out_perplexity(rows, text, lang)) if split(text) else None
+        assert expected in [row.perplexity for row in found if row.doc_id == doc_id]
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
 def test_fixed_wording_is_scored_by_its_trigrams(table, rows):
     # A made-up notice whose words always follow the same words, also as the only text of a language.
-    notice = " ".join(f"clause{i}" for i in range(20))
-    docs = rows[:240] + [(i, notice, "bb" if i < 30 else "cc") for i in range(40)]
-    judged = apply_quality_rules(table(DOCS, docs), Rules(counting=Counting(passes=1)))
-    found = {row.doc_id: row.perplexity for row in judged.collect()}
-    model = PlainKneserNey(docs, Counting().min_count)
+    notice = " ".join(f"clause{i}" for i in range(40))
+    docs = rows[:240] + [(i, f"{notice} {i}", "bb" if i < 30 else "cc") for i in range(40)]
+    found = {row.doc_id: row.perplexity for row in apply_quality_rules(table(DOCS, docs)).collect()}
     assert found[0] < 2
-    assert found == pytest.approx({i: model.perplexity(text, lang) for i, text, lang in docs}, rel=1e-4)
+    assert [found[0], found[39]] == pytest.approx([left_out_perplexity(docs, *docs[i][1:]) for i in (240, 279)])
+
+
+def test_sound_texts_are_not_rejected_for_having_exact_or_near_copies(table, rows):
+    exact, near = rows[130][1], rows[131][1]
+    docs = rows[:240] + [(i, exact, "bb") for i in range(10)] + [(10 + i, f"{near} {i}", "bb") for i in range(10)]
+    judged = apply_quality_rules(table(DOCS, docs)).toPandas().set_index("doc_id")
+    assert judged.kept.all() and judged.perplexity[10] < judged.min_perplexity[10] < judged.perplexity[0]
+
+
+def test_a_text_of_several_megabytes_is_measured_whole(table):
+    text = " ".join(f"w{i % 300_000}" for i in range(400_000))
+    (row,) = apply_quality_rules(table(DOCS, [(1, text)])).collect()
+    assert row[1:7] == base_measures(text)
+
+
+def test_a_slice_sends_few_blocks_however_many_shards_there_are():
+    keys = np.sort(np.random.default_rng(0).integers(2**64, size=(1, 100_000), dtype=np.uint64))
+    terabyte = exchange.Exchange(10**12 // kneser_ney.TEXT_BYTES_PER_SHARD, lambda table: table[0], lambda table: table)
+    for step in range(terabyte.last_step() + 1):
+        shards, blocks = terabyte.sent(keys, step)
+        assert len(blocks) <= exchange.FAN_OUT and (np.hstack(list(map(exchange.decoded, blocks))) == keys).all()
+        keys = exchange.decoded(blocks[-1])
+    assert shards[-1] == int(keys[0, 0]) * terabyte.shards >> 64
 
 
 def test_each_language_has_a_band_with_two_sides(table, rows):
@@ -111,7 +144,7 @@ def test_each_language_has_a_band_with_two_sides(table, rows):
     noise, keywords = " ".join(f"noise{i}" for i in range(60)), [f"keyword{i}" for i in range(6)]
     draw = random.Random(0)
     odd = [(1, noise, "aa"), *((2 + i, " ".join(draw.choices(keywords, k=20)), "bb") for i in range(20))]
-    judged = apply_quality_rules(table(DOCS, rows[:240] + odd), Rules(counting=Counting(2, passes=1))).toPandas()
+    judged = apply_quality_rules(table(DOCS, rows[:240] + odd)).toPandas()
     assert set(judged.doc_id[judged.perplexity > judged.max_perplexity]) == {1}
     assert set(judged.doc_id[judged.perplexity < judged.min_perplexity]) == set(range(2, 22))
     assert set(judged.doc_id[judged.kept]) == set(range(100, 340))
@@ -122,8 +155,7 @@ def test_the_production_rules_reject_spam_far_below_the_first_quartile(table, ro
     # Made-up spam that shuffles six keywords.
     draw, keywords = random.Random(0), [f"keyword{i}" for i in range(6)]
     spam = [(2 + i, " ".join(draw.choices(keywords, k=20)), "bb") for i in range(20)]
-    model = PlainKneserNey(rows[:240] + spam, RULES.counting.min_count)
-    scores = {i: math.log(model.perplexity(text, lang)) for i, text, lang in rows[120:240] + spam}
+    scores = {i: math.log(left_out_perplexity(rows[:240] + spam, *own)) for i, *own in rows[120:240] + spam}
     first, _, third = statistics.quantiles([round(score, 2) for score in scores.values()], method="inclusive")
     far_below = {i for i, score in scores.items() if score < first - 3 * max(third - first, RULES.min_range)}
     judged = apply_quality_rules(table(DOCS, rows[:240] + spam), RULES).toPandas()
