@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import expand, salted
+from pricelens.llm.arrays import expand, magnitude, opens_run, salted
 from pricelens.llm.frames import batch_maker, may_be_picked, uniform
 from pricelens.operators.ordering import top_per_group
 from pricelens.sources.tables import small_table
@@ -24,12 +24,15 @@ from pricelens.workspace import materialize, shuffle_partitions
 _SLACK = 1e-6
 _SCORES_AT_ONCE = 1 << 21
 _SAMPLE_PER_PIVOT, _PIVOT_REFINEMENTS = 16, 3
-_ROUTED = "query_block int, data_block int, is_query boolean, id long, vector array<long>"
-_MATCHES = "query_id long, vec_id long, score long"
+# Query cells share a block only while it needs at most this many times the data that the least needy of them does.
+_BLOCK_GROWTH = 1.5
+_ROUTED = "query_block int, data_block int, is_query boolean, id long, cell int, vector array<long>"
+# A score is ``excess`` times 2 ** 64 plus ``score``.
+_MATCHES = "query_id long, vec_id long, excess decimal(38, 0), score long"
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
-    """Each component as ``floor(scale * x)``. A component that is null or not finite becomes null."""
+    """Each component as the long nearest to ``floor(scale * x)``. One that is null or not finite becomes null."""
     return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
@@ -40,8 +43,8 @@ def top_inner_products(
 
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query never matches its
     own id, and ties go to the smaller id. Shorter vectors count as padded with zeros. A row takes no part if its id,
-    its vector or a component is null, or if its squared length overflows 62 bits. Of several vectors with one id,
-    the least counts. If either side is empty, so is the result.
+    its vector or a component is null. Of several vectors with one id, the least counts. If either side is empty, so
+    is the result. Scores are exact at any size, and one that is too large for a long is ranked rightly and null.
 
     A task meets about ``block_rows`` vectors of each side at most, however many lie in one cell.
     """
@@ -60,20 +63,20 @@ def top_inner_products(
     to_batch = batch_maker(_MATCHES)
 
     def solve(block: pa.Table) -> pa.Table:
-        found = map(to_batch, _best_in_block(block.sort_by("id"), sphere.width, k))
-        return pa.Table.from_batches([to_batch([[]] * 3), *found])
+        found = _best_in_block(block.sort_by([("cell", "ascending"), ("id", "ascending")]), sphere.width, k)
+        return pa.Table.from_batches([to_batch([[]] * 4), *map(to_batch, found)])
 
     blocks = ["query_block", "data_block"]
     dealt = routed.repartition(max(int(routing.data_blocks.sum()), shuffle_partitions(spark)), *blocks)
     matches = dealt.groupBy(*blocks).applyInArrow(solve, _MATCHES)
-    best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(matches, ["query_id"], [F.desc("excess"), F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", F.when(F.col("excess") == 0, F.col("score")).alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    sound = vectors.where(F.col("id").isNotNull() & (squares < 2.0**62))
+    sound = vectors.where(F.col("id").isNotNull() & squares.isNotNull())
     return materialize(sound.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("squares", squares))
 
 
@@ -153,8 +156,8 @@ class _Routing:
     """Where vectors go.
 
     The queries are laid out cell by cell along a path through neighbouring pivots and cut into blocks, so a crowded
-    cell spans several. Block ``b`` needs the data of cell ``c`` that lies ``floors[b, c]`` or more from its pivot,
-    and meets it in ``data_blocks[b]`` parts.
+    cell spans several, and a cell that needs other data than those before it starts a new one. Block ``b`` needs the
+    data of cell ``c`` that lies ``floors[b, c]`` or more from its pivot, and meets it in ``data_blocks[b]`` parts.
     """
 
     query_starts: np.ndarray
@@ -168,18 +171,27 @@ class _Routing:
         between = _distances(pivots, pivots)
         few = data.innermost.shape[1]
         starts = np.zeros(len(pivots), np.int64)
-        floors = np.full((math.ceil(queries.counts.sum() / block_rows), len(pivots)), np.inf)
+        floors, least = [], 0
         waiting, cell, laid = queries.counts > 0, 0, 0
+
+        def needed(floor: np.ndarray) -> np.ndarray:
+            return (floor <= data.radii) @ data.counts
+
         while waiting.any():
             cell = np.where(waiting, between[cell], np.inf).argmin()
-            waiting[cell], starts[cell] = False, laid
-            laid += queries.counts[cell]
             # Every query of the cell has k others within this reach, by the triangle inequality.
             reach = queries.radii[cell] + np.sort(between[cell][:, None] + data.innermost, axis=None)[few - 1]
-            own = floors[starts[cell] // block_rows : (laid - 1) // block_rows + 1]
-            np.minimum(own, between[cell] - queries.radii[cell] - reach - _SLACK, out=own)
-        needed = (floors <= data.radii) @ data.counts
-        return cls(starts, queries.counts, floors, np.maximum(-(-needed // block_rows), 1), block_rows)
+            floor = between[cell] - queries.radii[cell] - reach - _SLACK
+            least = min(least, needed(floor))
+            if laid % block_rows and needed(np.minimum(floors[-1], floor)) <= _BLOCK_GROWTH * least:
+                floors[-1] = np.minimum(floors[-1], floor)
+            else:
+                laid, least = len(floors) * block_rows, needed(floor)
+            waiting[cell], starts[cell] = False, laid
+            laid += queries.counts[cell]
+            floors += [floor] * (math.ceil(laid / block_rows) - len(floors))
+        floors = np.array(floors)
+        return cls(starts, queries.counts, floors, np.maximum(-(-needed(floors) // block_rows), 1), block_rows)
 
     def router(self, are_queries: bool):
         """A function that sends each row of some batches to every block that needs it."""
@@ -196,29 +208,69 @@ class _Routing:
                 else:
                     query_blocks, rows = np.nonzero(self.floors[:, cells] <= part["distance"].to_numpy())
                     data_blocks = draws[rows] % self.data_blocks[query_blocks]
-                copies = part.select(["id", "vector"]).take(rows).columns
+                copies = part.select(["id", "cell", "vector"]).take(rows).columns
                 yield to_batch([query_blocks, data_blocks, np.full(len(rows), are_queries), *copies])
 
         return route
 
 
 def _best_in_block(block: pa.Table, width: int, k: int) -> Iterator[list]:
-    """Each query's best ``k`` among a block's data, which is in the order of its ids."""
+    """Each query's best ``k`` among a block's data, which is in the order of its cells and ids."""
     is_query, ids = block["is_query"].to_numpy(), block["id"].to_numpy()
-    vectors = _matrix(block["vector"], width)
-    query_ids, data_ids = ids[is_query], ids[~is_query]
-    if not len(data_ids):
+    if is_query.all():
         return
+    vectors = _matrix(block["vector"], width)
     # Doubles multiply far faster, and are exact while no sum can pass 2 ** 53.
-    if width * float(np.abs(vectors).max(initial=0)) ** 2 < 2.0**53:
-        vectors = vectors.astype(float)
-    queries, data = vectors[is_query], vectors[~is_query]
-    step, k = _SCORES_AT_ONCE // len(data) + 1, min(k, len(data))
+    greatest = width * max(magnitude(vectors[is_query]), 1) * max(magnitude(vectors[~is_query]), 1)
+    vectors = vectors.astype(float if greatest < 2**53 else np.int64 if greatest < 2**63 else object)
+    cells = _Cells(ids[~is_query], vectors[~is_query], block["cell"].to_numpy()[~is_query])
+    query_ids, queries = ids[is_query], vectors[is_query]
+    step = _SCORES_AT_ONCE // max(len(cells.radii), np.diff(cells.bounds).max()) + 1
     for start in range(0, len(queries), step):
-        asking = query_ids[start : start + step]
-        others = asking[:, None] != data_ids
-        scores = np.where(others, (queries[start : start + step] @ data.T).astype(np.int64), np.iinfo(np.int64).min)
-        cut = np.partition(scores, -k, axis=1)[:, -k, None]
-        above, tied = scores > cut, scores == cut
-        rows, columns = np.nonzero(others & (above | tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1)[:, None])))
-        yield [asking[rows], data_ids[columns], scores[rows, columns]]
+        found = cells.best(query_ids[start : start + step], queries[start : start + step], k, -greatest - 1)
+        query_id, vec_id, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort([vec_id, -np.unique(scores, return_inverse=True)[1], query_id])
+        kept = order[np.arange(len(order)) - np.searchsorted(query_id[order], query_id[order]) < k]
+        parts = [divmod(int(score) + 2**63, 2**64) for score in scores[kept]]
+        yield [query_id[kept], vec_id[kept], [excess for excess, _ in parts], [rest - 2**63 for _, rest in parts]]
+
+
+class _Cells:
+    """The data of one task, cell by cell, with the ball that holds each cell's vectors."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        self.bounds = np.append(np.flatnonzero(opens_run(cells)), len(cells))
+        sizes, points = np.diff(self.bounds), vectors.astype(float)
+        self.centres = np.add.reduceat(points, self.bounds[:-1]) / sizes[:, None]
+        reaches = _lengths(points - np.repeat(self.centres, sizes, axis=0)) + _SLACK * _lengths(points)
+        self.radii = np.maximum.reduceat(reaches, self.bounds[:-1])
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int, no_score: int) -> Iterator[list]:
+        """Matches that include each query's best ``k``. ``no_score`` is below every score.
+
+        A query first visits the cell that promises most, and then only those that could beat its k-th score so far.
+        """
+        points = queries.astype(float)
+        ceilings = points @ self.centres.T + _lengths(points)[:, None] * self.radii
+        first, leaders = ceilings.argmax(axis=1), np.full((len(queries), k), no_score, queries.dtype)
+        visits = [(cell, True) for cell in np.unique(first)] + [(cell, False) for cell in np.argsort(-ceilings.sum(0))]
+        for cell, is_first in visits:
+            rows = np.flatnonzero(((first == cell) == is_first) & (ceilings[:, cell] >= leaders[:, 0].astype(float)))
+            if not len(rows):
+                continue
+            own = slice(*self.bounds[cell : cell + 2])
+            others = query_ids[rows, None] != self.ids[own]
+            scores = np.where(others, _scores(queries[rows], self.vectors[own]), no_score)
+            leaders[rows] = np.partition(np.hstack([leaders[rows], scores]), -k, axis=1)[:, -k:]
+            tied = others & (scores == leaders[rows, :1])
+            asking, columns = np.nonzero((scores > leaders[rows, :1]) | tied & (tied.cumsum(axis=1) <= k))
+            yield [query_ids[rows[asking]], self.ids[own][columns], scores[asking, columns]]
+
+
+def _lengths(points: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(points, axis=1)
+
+
+def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    return queries @ data.T

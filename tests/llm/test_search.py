@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from pricelens.llm import search
+from pricelens.llm import queries, search
 from pricelens.llm.search import quantised, top_inner_products
 from tests.builders import bag
 from tests.llm.corpus import with_clashing_columns
@@ -46,9 +48,31 @@ def test_the_join_equals_trying_all_pairs(table, monkeypatch, make):
         assert routings[0].data_blocks.mean() < len(vectors) / 40 / 2
 
 
+def test_the_production_settings_score_few_pairs_of_clustered_vectors(spark, tmp_path, monkeypatch):
+    draw, scored = np.random.default_rng(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(search, "_scores", lambda asked, data: scored.add(len(asked) * len(data)) or asked @ data.T)
+    centres = draw.normal(size=(16, 64))
+    points = draw.normal(centres[draw.integers(16, size=50_000)], 0.05).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": range(len(points)), "embedding": list(points)}), tmp_path / "embeddings.parquet")
+    found = queries.nearest_vectors(spark, str(tmp_path)).toPandas().sort_values(["query_id", "rank"])
+
+    vectors = np.floor(256 * points.astype(float))
+    for query_id, own in found.groupby("query_id"):
+        scores = np.where(np.arange(len(vectors)) == query_id, -np.inf, vectors @ vectors[query_id])
+        best = sorted((-scores[i], i) for i in np.flatnonzero(scores >= np.partition(scores, -5)[-5]))[:5]
+        assert list(zip(-own.score, own.vec_id)) == best
+    assert len(found) == 5000 and 0 < scored.value <= 1000 * len(points) / 10
+
+
+def test_scores_too_large_for_a_long_are_ranked_exactly_and_null(table):
+    data = table(VECTORS, [(1, [2**62, 1]), (2, [2**62, 1]), (3, [2**62, 2]), (4, [-(2**63), 0]), (5, [1, -7])])
+    found = top_inner_products(data.where("vec_id = 1"), data, k=5)
+    assert set(bag(found, "rank", "vec_id", "score")) == {(1, 3, None), (2, 2, None), (3, 5, 2**62 - 7), (4, 4, None)}
+
+
 def test_odd_vectors(table):
-    usable = {1: [0.5, -0.001], 2: [0.0, 0.0], 3: [], 4: [1.0, 1.0, 1.0]}
-    unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf]), (9, [3e38]), (None, [1.0])]
+    usable = {1: [0.5, -0.001], 2: [0.0, 0.0], 3: [], 4: [1.0, 1.0, 1.0], 9: [1e7, 0.0]}
+    unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf]), (None, [1.0])]
     rows = table("vec_id bigint, embedding array<float>", [*usable.items(), *unusable, (1, usable[1]), (4, [2.0])])
     data = with_clashing_columns(rows.withColumn("vector", quantised("embedding", 256)))
     integers = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in usable.items()}
