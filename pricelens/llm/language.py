@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ UNDETERMINED = "und"
 _SLOT_BITS = 18
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_MIN_COUNT, _LEXICON_MIN_SHARE = 3, 0.9
-_RUN_WORDS, _RUNS_PER_CHAIN, _RUNS_PER_STEP = 16, 4, 64
+_RUN_WORDS, _RUNS_PER_CHAIN, _RUNS_PER_STEP = 16, 4, 128
 _MIN_STEPS, _LEARNING_RATE = 300, 0.1
 
 
@@ -78,7 +77,8 @@ class LanguageTagger:
 
         ``lang_spans`` lists the runs of one language as ``start`` and ``end`` word and ``lang``. A text that is
         null or has no letter gets ``und``, score 0 and no spans, as do all texts if nothing was learned.
-        Ties go to the first language in code point order. Each row is judged alone, repeated or not.
+        Ties go to the first language in code point order. Each row is judged alone, repeated or not, and an
+        empty table gives no rows. A text of any length is taken whole, in about 60 times its size of memory.
         """
         schema = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
         return with_text_columns(docs, self._identify, schema)
@@ -136,14 +136,12 @@ class LanguageTagger:
         return slots, _sums_by(repeats, errors, len(slots)), seen - expected
 
 
-def fit_language_tagger(
-    docs: DataFrame, texts_per_language: int = 1000, runs_per_text: int = 4, max_texts: int = 100_000
-) -> LanguageTagger:
+def fit_language_tagger(docs: DataFrame, texts_per_language: int = 300, max_texts: int = 30_000) -> LanguageTagger:
     """Learn from ``text`` and ``lang``, ignoring rows in which either or the ``doc_id`` is null.
 
-    The sample is bounded: ``texts_per_language`` texts of each language and ``max_texts`` in all, picked by hash,
-    and from each text ``runs_per_text`` runs of words spread over its length. Every word takes its text's language.
-    Runs are spliced at random into code-switched chains, from which the transitions are learned with the weights.
+    The sample is bounded: ``texts_per_language`` texts of each language and ``max_texts`` in all, picked by hash.
+    Every word of them is learned from, under its text's language. The texts are cut into runs, which are spliced at
+    random into code-switched chains, from which the transitions are learned with the weights.
     """
     eligible = docs.select("doc_id", "lang").dropna()
     sizes = materialize(eligible.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("texts")))
@@ -151,31 +149,30 @@ def fit_language_tagger(
     likely = sized.where(may_be_picked("doc_id", texts_per_language, F.col("texts"))).drop("texts").distinct()
     picked = top_per_group(likely, ["lang"], [uniform("doc_id")], texts_per_language, "place").drop("place")
     sample = sample_documents(docs, materialize(picked), max_texts)
-    runs = map_texts(sample, partial(_runs, runs_per_text=runs_per_text), "lang string, text string")
+    runs = map_texts(sample, _runs, "lang string, text string")
     runs = runs.where(F.col("text").rlike(r"\p{L}")).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages, labels = np.unique(runs["lang"].to_numpy(), return_inverse=True)
     return _train(tuple(languages), runs["text"].combine_chunks(), labels)
 
 
-def _runs(part: pa.RecordBatch, runs_per_text: int) -> Iterator[list]:
+def _runs(part: pa.RecordBatch) -> Iterator[list]:
     words = Words(part["text"])
-    runs = np.minimum(-(-words.counts // _RUN_WORDS), runs_per_text)
-    owners, run = expand(runs)
-    firsts = words.bounds[owners] + run * np.maximum(words.counts[owners] // runs[owners], _RUN_WORDS)
+    owners, run = expand(-(-words.counts // _RUN_WORDS))
+    firsts = words.bounds[owners] + run * _RUN_WORDS
     lasts = np.minimum(firsts + _RUN_WORDS, words.bounds[owners + 1]) - 1
     texts = [words.content[start:end].tobytes() for start, end in zip(words.starts[firsts], words.ends[lasts])]
     yield [part["lang"].take(owners), texts]
 
 
 def _train(languages: tuple[str, ...], runs: pa.Array, labels: np.ndarray) -> LanguageTagger:
-    """Maximise the conditional likelihood by AdaGrad, with about one visit to each run unless they are few."""
+    """Maximise the conditional likelihood by AdaGrad, with one visit to each run, or several if they are few."""
     weights = np.zeros((1 << _SLOT_BITS, len(languages)), np.float32)
     transitions = np.zeros((len(languages), len(languages)))
     tagger = LanguageTagger(languages, *_lexicon(runs, labels, len(languages)), weights, transitions)
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
-    random = np.random.default_rng(0)
-    for _ in range(max(_MIN_STEPS, len(runs) // _RUNS_PER_STEP) if len(languages) > 1 else 0):
-        drawn = random.integers(len(runs), size=_RUNS_PER_STEP)
+    steps = max(_MIN_STEPS, -(-len(runs) // _RUNS_PER_STEP)) if len(languages) > 1 else 0
+    visits = np.random.default_rng(0).permutation(steps * _RUNS_PER_STEP) % max(len(runs), 1)
+    for drawn in visits.reshape(steps, _RUNS_PER_STEP):
         slots, for_weights, for_transitions = tagger._gradients(runs.take(drawn), labels[drawn])
         weight_squares[slots] += for_weights**2
         weights[slots] += _LEARNING_RATE * for_weights / np.sqrt(weight_squares[slots])

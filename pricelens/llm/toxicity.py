@@ -16,7 +16,6 @@ from pricelens.llm.arrays import covered, find, from_binary, salted, sigmoid, to
 from pricelens.llm.boosting import BoostedTrees, Calibration, fit_boosted_trees, fit_isotonic
 from pricelens.llm.frames import map_texts, sample_documents, settle, with_text_columns
 from pricelens.llm.words import Words, hash_strings
-from pricelens.operators.ordering import top_rows
 from pricelens.workspace import cores
 
 # Second-person pronouns of English, German, Spanish and French.
@@ -91,7 +90,8 @@ class ToxicityModel:
         """Add ``score``, the probability that the whole ``text`` is toxic.
 
         A text that is null or has no words scores 0, as do all if no toxic text was seen in training. Each row is
-        judged alone, repeated or not.
+        judged alone, repeated or not, and an empty table gives no rows. A text of any length is taken whole, in about
+        20 times its size of memory.
         """
         return with_text_columns(docs, self._score, "score double")
 
@@ -104,22 +104,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_texts: int = 40_000,
-    max_terms: int = 100_000,
-    second_person: Sequence[str] = tuple(SECOND_PERSON),
+    docs: DataFrame, labels: DataFrame, max_texts: int = 40_000, second_person: Sequence[str] = tuple(SECOND_PERSON)
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1; if it says both, 1 holds.
 
-    The sample is bounded by ``max_texts``, picked by hash, and the lexicon by ``max_terms``. Copies of a text count
-    once. A training text gets its features from a lexicon, and its calibration from trees, that didn't see its fold.
+    The sample is bounded by ``max_texts``, picked by hash, and all its telling terms enter the lexicon. Copies of a
+    text count once. A training text gets its features from a lexicon, and its calibration from trees, that didn't see
+    its fold.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     different = sample_documents(docs, marked, max_texts).groupBy("text").agg(F.max("toxic").alias("toxic"))
     sample = different.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
     sample = settle(sample.repartition(2 * cores(docs.sparkSession)).sortWithinPartitions("fold", "toxic"))
-    terms, counts = _count_terms(sample, max_terms)
+    terms, counts = _count_terms(sample)
     without_fold = [Lexicon(terms, *(counts.sum(axis=0) - own)) for own in counts]
 
     describe = partial(_training_rows, lexicons=without_fold, second_person=second_person)
@@ -136,7 +133,7 @@ def fit_toxicity(
     return ToxicityModel(lexicon, second_person, fit_boosted_trees(rows, toxic), fit_isotonic(margins, toxic))
 
 
-def _count_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The telling terms, sorted, and their numbers of texts by fold and then toxic or clean."""
     partials = map_texts(sample, _texts_per_term, "term long, fold int, toxic int, texts double")
     names = [(f"toxic_{fold}", f"clean_{fold}") for fold in range(FOLDS)]
@@ -148,8 +145,7 @@ def _count_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndar
     toxic, clean = (sum(map(F.col, side)) for side in zip(*names))
     best = F.greatest(_strength(toxic, clean), *(_strength(toxic - F.col(t), clean - F.col(c)) for t, c in names))
     telling = partials.groupBy("term").agg(*sums).where(best >= _MIN_STRENGTH)
-    table = top_rows(settle(telling), [best.desc(), "term"], max_terms).toArrow()
-    terms, *counts = (column.to_numpy() for column in table.columns)
+    terms, *counts = (column.to_numpy() for column in telling.toArrow().columns)
     order = np.argsort(terms.view(np.uint64))
     return terms.view(np.uint64)[order], np.reshape(counts, (FOLDS, 2, len(terms)))[..., order]
 

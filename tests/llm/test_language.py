@@ -2,10 +2,11 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm import crf, queries
+from pricelens.llm import crf, language, queries
 from pricelens.llm.language import fit_language_tagger
 from tests.builders import by_key
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, with_clashing_columns
@@ -64,3 +65,29 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     joined = found.join(queries.read_corpus_table(spark, data_dir, "documents"), "doc_id")
     rows, right = joined.agg(F.count("*"), F.count_if(F.expr("lang = lang_pred"))).first()
     assert rows > 150 and right >= 0.98 * rows
+
+
+def test_a_texts_score_equals_summing_over_all_labellings_of_its_words(table, tagger):
+    words = ["un", "kaber", "un", "zeilo", "un", "unun"]
+    scores = np.vstack([tagger._scores(tagger._features(language._Letters.of(pa.array([word])))) for word in words])
+    shares = np.zeros(2)
+    for labels in map(np.array, product(range(2), repeat=len(words))):
+        potential = scores[np.arange(len(words)), labels].sum() + tagger.transitions[labels[:-1], labels[1:]].sum()
+        shares += np.exp(potential) * np.bincount(labels, minlength=2)
+    (row,) = tagger.identify(table(DOCS, [(1, " 7 ".join(words))])).collect()
+    assert row.lang_pred == tagger.languages[shares.argmax()]
+    assert row.score == pytest.approx(shares.max() / shares.sum(), rel=1e-4)
+
+
+def test_every_word_of_a_sampled_text_is_learned_from(table, monkeypatch):
+    seen, gradients = set(), language.LanguageTagger._gradients
+
+    def noting(own, runs, labels):
+        seen.update(" ".join(runs.to_pylist()).split())
+        return gradients(own, runs, labels)
+
+    monkeypatch.setattr(language.LanguageTagger, "_gradients", noting)
+    monkeypatch.setattr(language, "_MIN_STEPS", 1)
+    words = [f"w{i}" for i in range(5001)]
+    fit_language_tagger(table(DOCS, [(1, " ".join(words), "aa"), (2, "other", "bb")]))
+    assert seen == {*words, "other"}

@@ -1,11 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelens.llm import queries
+from pricelens.llm.arrays import salted
 from pricelens.llm.boosting import fit_boosted_trees, fit_isotonic
-from pricelens.llm.toxicity import fit_toxicity
+from pricelens.llm.toxicity import fit_toxicity, toxicity_features
+from pricelens.llm.words import Words, hash_strings
 from tests.builders import area_under_roc, by_key
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, with_clashing_columns
 
@@ -76,3 +79,38 @@ def test_accuracy_on_held_out_documents(spark, large_data_dir):
     assert area_under_roc(test.toxic.to_numpy(), test.score.to_numpy()) >= 0.97
     assert test.predicted[test.toxic == 1].mean() >= 0.9 and test.predicted[test.toxic == 0].mean() <= 0.01
     assert test.score.mean() == pytest.approx(test.toxic.mean(), abs=0.02)
+
+
+def test_boosting_equals_trying_every_split_of_every_node():
+    draw = np.random.default_rng(3)
+    rows = draw.integers(6, size=(300, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + draw.normal(0, 4, 300) > 8).astype(int)
+    margins = np.full(300, np.log((labels.sum() + 0.5) / (300.5 - labels.sum())))
+
+    def grow(inside, depth):
+        def step(side):
+            return slopes[side].sum() / (curvatures[side].sum() + 1)
+
+        if not depth:
+            return 0.2 * step(inside) * inside
+        splits = [(inside & (column <= cut), inside & (column > cut)) for column in rows.T for cut in range(6)]
+        best = max(splits, key=lambda sides: sum(step(side) * slopes[side].sum() for side in sides))
+        return sum(grow(side, depth - 1) for side in best)
+
+    for _ in range(5):
+        chances = 1 / (1 + np.exp(-margins))
+        slopes, curvatures = labels - chances, chances * (1 - chances)
+        margins += grow(np.ones(300, bool), 3)
+    assert fit_boosted_trees(rows, labels, trees=5).margins(rows) == pytest.approx(margins)
+
+
+def test_the_features_equal_plainly_counted_ones(model):
+    def strength(word):
+        return model.lexicon.strengths(salted(hash_strings(pa.array([word])), 0))[0]
+
+    # A made-up insult, once disguised and aimed at the reader and once far from any pronoun.
+    text, insult = "YOU bl0rsat!! ka ka ka ka ka kaaa? blorsat", strength("blorsat")
+    of_lexicon = [2 * insult / 9, 2 / 9, 2, insult, insult, 0]
+    of_tone = [insult, insult / 9, 1 / 9, 1 / 9, 2 / 9, 1 / 9, 0, 1 / 9, 1 / 9]
+    (found,) = toxicity_features(Words(pa.array([text])), model.lexicon, model.second_person)
+    assert insult >= 0.8 and found == pytest.approx([9, *of_lexicon * 2, *of_tone])
