@@ -14,15 +14,18 @@ from pricelens.functions.text import text_or_default
 from pricelens.llm.arrays import sigmoid
 from pricelens.llm.frames import unused_name
 from pricelens.operators.joins import lookup_evenly, with_group_values
+from pricelens.sources.tables import small_table
 from pricelens.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of two labels, under which anyone can register a domain.
-TWO_LABEL_SUFFIXES = (
-    "ac.uk co.uk gov.uk org.uk com.au net.au org.au com.br com.cn com.mx com.tr co.in co.jp co.kr co.nz co.za "
-    "blogspot.com github.io"
+# Labels that registries put before a two-letter country code to make a public suffix, as in co.uk or com.ar.
+COUNTRY_REGISTRIES = "ac ad biz co com edu go gob gouv gov govt info ltd mil ne net nom or org plc sch web".split()
+# Hosting services under whose names anyone can get a site.
+HOSTED_SUFFIXES = (
+    "blogspot.com github.io gitlab.io herokuapp.com netlify.app pages.dev vercel.app web.app wixsite.com wordpress.com"
 ).split()
+RULES_SCHEMA = "verdict string, host string, path string"
 
 # The least and the most pages that a prior may be worth.
 _PRIOR_PAGES = 2.0, 1000.0
@@ -41,12 +44,17 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlPolicy:
-    """A host is blocked if, with the given confidence, more than ``max_bad_share`` of its pages are bad."""
+    """A host is blocked if, with the given confidence, more than ``max_bad_share`` of its pages are bad.
 
-    rules: Sequence[Rule] = ()
+    ``rules`` may be a table of any size with the columns of a ``Rule``. ``suffixes`` may be a table with a ``suffix``
+    column, such as the plain entries of the Public Suffix List. Every last label is a suffix too, and so is one of
+    the ``COUNTRY_REGISTRIES`` before a country code.
+    """
+
+    rules: Sequence[Rule] | DataFrame = ()
     max_bad_share: float = 0.5
     confidence: float = 0.95
-    two_label_suffixes: Sequence[str] = tuple(TWO_LABEL_SUFFIXES)
+    suffixes: Sequence[str] | DataFrame = tuple(HOSTED_SUFFIXES)
 
 
 def host_of(url: Column) -> Column:
@@ -73,31 +81,51 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPol
     The longest rule that fits decides; at equal lengths the longer host, then a block. Otherwise the host is blocked
     if the lower posterior bound of its bad share is over the limit. A host without labels inherits from its domain
     or suffix. A null URL or one without ``://`` has the empty host, which is judged like any other. Without any
-    outcomes the two shares are null and only rules block. Repeated rows get the same verdict.
+    outcomes the two shares are null and only rules block. Repeated rows get the same verdict, an empty table gives
+    no rows, and a URL of any length is taken whole.
     """
-    url, found, key = F.col("url"), unused_name(pages, "reputation"), unused_name(pages, "key")
+    url, (found, rule, key) = F.col("url"), (unused_name(pages, stem) for stem in ("reputation", "fitting", "key"))
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
-    known = host_reputations(outcomes.select("url", F.col("bad").cast("boolean")).union(unlabelled), policy)
+    labelled = outcomes.select("url", F.col("bad").cast("boolean"))
+    known = materialize(host_reputations(labelled.union(unlabelled), policy))
+    address = host_of(url).alias("host"), path_of(url).alias("path")
+    ruled = _longest_rules(pages.select(*address), known, policy.rules)
+    judged = with_group_values(pages.withColumn(key, F.struct(*address)), ruled.toDF(key, rule), [key])
     known = known.select(F.col("host").alias(key), F.struct("bad_share", "bad_share_bound").alias(found))
-    judged = with_group_values(pages.withColumn(key, host_of(url)), materialize(known), [key])
-    rule = _longest_rule(F.col("host"), F.col("path"), policy.rules)
+    judged = with_group_values(judged.withColumn(key, host_of(url)), known, [key])
     by_reputation = F.when(F.col(found)["bad_share_bound"] > policy.max_bad_share, BLOCK).otherwise(ALLOW)
-    verdicts = {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)}
+    verdicts = {"rule": F.col(rule)["name"], "verdict": F.coalesce(F.col(rule)["verdict"], by_reputation)}
     shares = {name: F.col(found)[name] for name in ("bad_share", "bad_share_bound")}
     parsed = judged.withColumns({"host": F.col(key), "path": path_of(url)})
-    return parsed.withColumns(verdicts | shares).drop(key, found)
+    return parsed.withColumns(verdicts | shares).drop(key, found, rule)
+
 
+def _listed_endings(hosts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each of the stored ``hosts`` beside every ``listed`` row whose ``ending`` is its ``name`` or a parent of it."""
+    listed, name = materialize(listed), F.col("name")
+    deepest = listed.agg(F.max(F.size(F.split("ending", r"\.")))).first()[0] or 1
+    labels = F.explode(F.sequence(F.lit(1), F.least(F.size(F.split(name, r"\.")), F.lit(deepest))))
+    endings = hosts.withColumn("labels", labels).withColumn("ending", F.expr("substring_index(name, '.', -labels)"))
+    return lookup_evenly(endings, listed, ["ending"], endings, "inner")
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    ordered = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in ordered
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+def _longest_rules(addresses: DataFrame, hosts: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    """Each different ``host`` and ``path`` that a rule fits, with the name and verdict of the one that decides.
+
+    A path is looked up once for each length that the paths of its host's rules have, however many rules those are.
+    """
+    if not isinstance(rules, DataFrame):
+        rules = small_table(hosts.sparkSession, RULES_SCHEMA, rules)
+    rules = rules.select("verdict", F.col("host").alias("ending"), F.col("path").alias("start")).dropna()
+    lengths = rules.select("ending", F.length("start").alias("length")).distinct()
+    by_host = _listed_endings(hosts.selectExpr("host AS name"), lengths).groupBy(F.col("name").alias("host"))
+    tries = materialize(by_host.agg(F.collect_list(F.struct("ending", "length")).alias("tries")))
+    tried = with_group_values(addresses, tries, ["host"]).select("host", "path", F.inline("tries"))
+    tried = materialize(tried.withColumn("start", F.left("path", "length")))
+    name = F.concat("ending", "start")
+    rule = F.struct(F.length(name).alias("size"), F.length("ending").alias("host_size"), "verdict", name.alias("name"))
+    fitting = lookup_evenly(tried, rules, ["ending", "start"], tried, "inner")
+    return materialize(fitting.groupBy(F.struct("host", "path")).agg(F.max(rule)))
 
 
 def host_reputations(outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> DataFrame:
@@ -109,7 +137,7 @@ def host_reputations(outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> Da
     """
     counted = outcomes.groupBy(host_of(F.col("url")).alias("host"))
     hosts = counted.agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
-    hosts = materialize(hosts.withColumns({**_ancestors(F.col("host"), policy), "web": F.lit("")}))
+    hosts = materialize(_with_ancestors(materialize(hosts), policy).withColumn("web", F.lit("")))
     weight = _HOST_PAGES / (_HOST_PAGES + F.col("pages") - 1)
 
     def evidence(*names: str) -> DataFrame:
@@ -135,16 +163,20 @@ def host_reputations(outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> Da
     return nodes.select("host", "pages", "bad", *shown)
 
 
-def _ancestors(host: Column, policy: UrlPolicy) -> dict[str, Column]:
-    """The registered domain and the suffix, without user, port or final dot. An address is its own domain."""
-    name = F.regexp_replace(host, r"^.*@|\.?(:\d*)?\z", "")
+def _with_ancestors(hosts: DataFrame, policy: UrlPolicy) -> DataFrame:
+    """Add the registered ``domain`` and ``suffix``, without user, port or final dot. An address is its own domain."""
+    suffixes, name = policy.suffixes, F.col("name")
+    if not isinstance(suffixes, DataFrame):
+        suffixes = small_table(hosts.sparkSession, "suffix string", zip(suffixes))
+    named = hosts.withColumn("name", F.regexp_replace("host", r"^.*@|\.?(:\d*)?\z", ""))
+    listed = _listed_endings(named, suffixes.selectExpr("suffix AS ending"))
+    listed = listed.groupBy("host").agg(F.max("labels").alias("labels"))
+    by_form = F.when(name.rlike(rf"(\A|\.)({'|'.join(COUNTRY_REGISTRIES)})\.[a-z]{{2}}\z"), 2).otherwise(1)
+    measured = named.join(listed, "host", "left").withColumn("labels", F.greatest("labels", by_form))
     is_address = name.rlike(r"^([\d.]*\z|\[)")
-    last_one, last_two, last_three = (F.substring_index(name, ".", -labels) for labels in (1, 2, 3))
-    two_labels = last_two.isin(list(policy.two_label_suffixes))
-    return {
-        "domain": F.when(is_address, name).when(two_labels, last_three).otherwise(last_two),
-        "suffix": F.when(is_address, "").when(two_labels, last_two).otherwise(last_one),
-    }
+    domain = F.when(is_address, name).otherwise(F.expr("substring_index(name, '.', -labels - 1)"))
+    suffix = F.when(is_address, "").otherwise(F.expr("substring_index(name, '.', -labels)"))
+    return measured.select(*hosts.columns, domain.alias("domain"), suffix.alias("suffix"))
 
 
 def _prior_strength(children: DataFrame) -> float:

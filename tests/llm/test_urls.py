@@ -1,9 +1,11 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm import queries
-from pricelens.llm.urls import beta_lower_bound, host_reputations, judge_urls, main_text
+from pricelens.llm import queries, urls
+from pricelens.llm.urls import UrlPolicy, beta_lower_bound, host_reputations, judge_urls, main_text
 from tests.builders import bag, by_key
 from tests.llm.corpus import with_clashing_columns
 
@@ -34,6 +36,49 @@ def test_the_longest_rule_decides(table):
     assert bag(judged, "url", "host", "path", "rule", "verdict", "bad_share", "key") == expected
 
 
+def test_a_hundred_thousand_rules_decide_as_trying_each_would(spark, table, as_if_large):
+    draw = random.Random(0)
+
+    def address(labels, steps):
+        return ".".join(f"h{draw.randrange(12)}" for _ in range(labels)), "".join(draw.choices("/ab𝒜", k=steps))
+
+    verdicts = draw.choices(["allow", "block"], k=100_000)
+    rules = [(verdict, *address(draw.randint(3, 4), draw.randint(1, 6))) for verdict in verdicts]
+    addresses, expected = {address(draw.randint(2, 5), draw.randint(0, 7)) for _ in range(60)}, {}
+    for host, path in addresses:
+        fitting = (rule for rule in rules if path.startswith(rule[2]) and f".{host}".endswith(f".{rule[1]}"))
+        ranked = ((len(own + start), len(own), verdict) for verdict, own, start in fitting)
+        expected[f"x://{host}/{path}"] = max(ranked, default=(0, 0, "allow"))[2]
+    policy = UrlPolicy(table(urls.RULES_SCHEMA, [(verdict, host, f"/{path}") for verdict, host, path in rules]))
+    judged = judge_urls(table("url string", zip(expected)), table(OUTCOMES), policy)
+    assert by_key(judged, "url", "verdict") == expected and 10 < list(expected.values()).count("block") < 50
+
+
+def test_reputations_equal_a_plain_descent_through_suffixes_and_domains(table, monkeypatch):
+    monkeypatch.setattr(urls, "_prior_strength", lambda _: 5.0)
+    # Made-up hosts with their suffix, domain, bad pages and good pages.
+    hosts = {
+        "www.a.com.ar": ("com.ar", "a.com.ar", 90, 2), "m.a.com.ar": ("com.ar", "a.com.ar", 1, 1),
+        "b.com.ar": ("com.ar", "b.com.ar", 0, 7), "x.town.k12.us": ("town.k12.us", "x.town.k12.us", 3, 0),
+        "y.town.k12.us": ("town.k12.us", "y.town.k12.us", 0, 4), "www.site.us": ("us", "site.us", 2, 9),
+    }
+
+    def passed(level, name):
+        own = [np.array([bad, bad + good]) for h, (*up, bad, good) in hosts.items() if ["", *up, h][level] == name]
+        return sum(counts * 50 / (49 + counts[1]) for counts in own)
+
+    expected = {}
+    for host, (suffix, domain, bad, good) in hosts.items():
+        posterior = passed(0, "") + [1, 2]
+        for level, name in enumerate([suffix, domain, host], 1):
+            others = posterior - passed(level, name)
+            posterior = others / (others[1] / 5 + 1) + (passed(level, name) if level < 3 else [bad, bad + good])
+        expected[host] = posterior[0] / posterior[1]
+    outcomes = table(OUTCOMES, [row for host, (*_, bad, good) in hosts.items() for row in labelled(host, bad, good)])
+    found = host_reputations(outcomes, UrlPolicy(suffixes=table("suffix string", [("k12.us",), ("town.k12.us",)])))
+    assert by_key(found, "host", "bad_share") == pytest.approx(expected)
+
+
 def test_little_evidence_is_shrunk_and_new_hosts_inherit(table, as_if_large):
     outcomes = [row for i in range(8) for row in labelled(f"h{i}.spam.co.uk", 19, 1)]
     outcomes += [row for i in range(40) for row in labelled(f"h{i}.site{i % 8}.co.uk", 1, 19)]
