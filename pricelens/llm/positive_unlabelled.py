@@ -11,8 +11,10 @@ from pricelens.llm.arrays import sigmoid
 _STEPS, _RATE, _PENALTY = 300, 0.05, 1e-4
 
 
-def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights that minimise the logistic risk, if a share ``prior`` of the unlabelled rows is positive.
+def fit_non_negative_risk(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, ceilings: np.ndarray | float = np.inf
+) -> np.ndarray:
+    """The weights up to ``ceilings`` with the least logistic risk, if a share ``prior`` of unlabelled rows is positive.
 
     The negatives' risk is that of the unlabelled rows less the positives' share of it. A true risk is never
     negative, so whenever this estimate is, the model has begun to memorise and the step goes back up that term.
@@ -26,7 +28,7 @@ def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: f
             return -of_negatives
         return of_negatives - prior * _mean_row(positive, sigmoid(-on_positive))
 
-    return _descend(gradient, positive.shape[1])
+    return _descend(gradient, positive.shape[1], ceilings)
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -60,12 +62,12 @@ def _mean_row(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return factors @ rows / len(rows)
 
 
-def _descend(gradient, width: int) -> np.ndarray:
+def _descend(gradient, width: int, ceilings: np.ndarray | float = np.inf) -> np.ndarray:
     """Adam from zero, with an L2 penalty and a step size that falls to nothing."""
     weights, mean, square = np.zeros((3, width))
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + _PENALTY * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights = weights - _RATE * (1 - step / _STEPS) * direction
+        weights = np.minimum(weights - _RATE * (1 - step / _STEPS) * direction, ceilings)
     return weights

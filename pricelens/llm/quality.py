@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -10,20 +12,58 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import from_binary, salted, sigmoid
-from pricelens.llm.frames import map_texts, sample_documents, unused_name, with_text_columns
+from pricelens.llm.arrays import GOLDEN, from_binary, salted, sigmoid
+from pricelens.llm.frames import map_texts, sample_documents, scratch_tables, unused_name, with_text_columns
 from pricelens.llm.positive_unlabelled import estimate_prior, fit_non_negative_risk
 from pricelens.llm.words import Words
 from pricelens.workspace import concurrently
 
 # Kinds of ASCII characters whose shares of a text are features.
 CHARACTER_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"#$%&*+<=>@\\^_`{|}~")
-_WIDTH = len(CHARACTER_KINDS) + 8
+_WIDTH = len(CHARACTER_KINDS) + 10
 _SMALLEST_SPREAD = 0.02
+_SLOT_BITS = 19
+# A run of three bytes is familiar if the trusted texts have it this often, and a word if it has this share of theirs.
+_FAMILIAR_TRIPLE_COUNT, _FAMILIAR_WORD_SHARE = 3, 5e-4
+# No departure from the trusted texts may count for a text. The last, an excess of unfamiliar triples, counts against it
+# even if the corpus has no gibberish to learn that from. The bias is free.
+_WEIGHT_CEILINGS = np.array([0.0] * (2 * _WIDTH - 1) + [-2.0, np.inf])
 
 
-def quality_features(texts: pa.Array) -> np.ndarray:
-    """One row per text, of shares that depend neither on its topic nor much on its language. NaN if it has no words."""
+class Familiar(NamedTuple):
+    """Which hashed ``triples`` of bytes the trusted texts use at all, and which hashed ``words`` they use a lot.
+
+    A trusted text would be familiar to itself. So all texts fall into two halves, which a slot's last bit tells
+    apart, and each half is judged by what the trusted texts of the other use.
+    """
+
+    triples: np.ndarray
+    words: np.ndarray
+
+    @staticmethod
+    def slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of the triple around each byte, and that of each word. White space and texts' edges are spaces."""
+        content = np.pad(np.maximum(words.content, ord(" ")), 1, constant_values=ord(" ")).astype(np.uint32)
+        triples = (content[:-2] << 16 | content[1:-1] << 8 | content[2:]) * np.uint32(GOLDEN >> np.uint64(32))
+        halves = (words.per_text(words.hashes) % 2).astype(np.uint8)
+        kinds = (triples, np.diff(words.byte_bounds)), (words.hashes.astype(np.uint32), words.counts)
+        return tuple(hashes >> 33 - _SLOT_BITS << 1 | np.repeat(halves, counts) for hashes, counts in kinds)
+
+    @classmethod
+    def from_texts(cls, trusted: DataFrame) -> "Familiar":
+        """Count both kinds of slot over some texts."""
+
+        def count(part: pa.RecordBatch) -> Iterator[list]:
+            counts = np.hstack([np.bincount(own, minlength=1 << _SLOT_BITS) for own in cls.slots(Words(part["text"]))])
+            yield [np.flatnonzero(counts), counts[counts > 0]]
+
+        slots, totals = map_texts(trusted, count, "slot long, uses long").groupBy("slot").sum("uses").toArrow().columns
+        triples, words = np.bincount(slots.to_numpy() ^ 1, totals.to_numpy(), 2 << _SLOT_BITS).reshape(2, -1)
+        return cls(triples >= _FAMILIAR_TRIPLE_COUNT, words > max(_FAMILIAR_WORD_SHARE * words.sum() / 2, 1))
+
+
+def quality_features(texts: pa.Array, familiar: Familiar) -> np.ndarray:
+    """One row per text, of shares that hardly depend on its topic. NaN if it has no words."""
     words = Words(texts)
     sizes = words.ends - words.starts
     kinds = np.zeros(256, np.uint8)
@@ -35,21 +75,25 @@ def quality_features(texts: pa.Array) -> np.ndarray:
     firsts, triples = words.windows(3)
     repeats = firsts[pd.Series(salted(triples, words.owners[firsts])).duplicated().to_numpy()]
     stutters = (np.diff(codes, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)
+    triple_slots, word_slots = Familiar.slots(words)
     of_words = [
+        words.per_text(familiar.words[word_slots]),
         *map(words.per_text, (sizes / 20, (sizes >= 2) & (sizes <= 3), sizes > 20, letterless[codes], stutters)),
         words.per_text(kinds[words.ends - 1] > 2),
         np.bincount(words.owners[repeats], minlength=len(texts)),
         words.repeated_lines(),
     ]
     of_bytes = [words.count_bytes(kinds == kind) for kind in range(1, len(CHARACTER_KINDS) + 1)]
+    of_bytes.append(words.count_bytes(~familiar.triples[triple_slots] & (words.content > ord(" "))))
     with np.errstate(invalid="ignore"):
         return np.vstack([of_words / words.counts, of_bytes / words.per_text(sizes)]).T
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The usual range of each feature among trusted texts, the estimated share of good texts, and the weights."""
+    """The trusted texts' spelling and usual range of each feature, the estimated share of good texts, and weights."""
 
+    familiar: Familiar
     low: np.ndarray
     high: np.ndarray
     prior: float
@@ -59,7 +103,8 @@ class QualityModel:
         """Add the probability that the whole ``text`` is good.
 
         A text that is null or has no words scores 0. If there was nothing to learn from, all others score 0.5.
-        Each row is judged alone, repeated or not.
+        Each row is judged alone, repeated or not, and an empty table gives no rows. A text of any length is taken
+        whole, in about 30 times its size of memory. A language that no trusted text has looks like gibberish.
         """
         return with_text_columns(docs, self._score, f"{name} double")
 
@@ -69,7 +114,8 @@ class QualityModel:
         return self.score(docs, score).where(F.col(score) >= min_score).drop(score)
 
     def _score(self, part: pa.RecordBatch) -> list:
-        return [np.nan_to_num(sigmoid(_departures(quality_features(part["text"]), self.low, self.high) @ self.weights))]
+        features = quality_features(part["text"], self.familiar)
+        return [np.nan_to_num(sigmoid(_departures(features, self.low, self.high) @ self.weights))]
 
 
 def fit_quality(
@@ -80,26 +126,30 @@ def fit_quality(
     Each of the two samples is bounded by ``max_texts`` and picked by hash. The share of good texts in the corpus is
     estimated unless ``prior`` gives it. Rows with a null id or without words teach nothing; a repeated id counts once.
     """
-    trusted, everything = trusted.select("doc_id"), docs.select("doc_id")
-    positive, unlabelled = concurrently(
-        docs.sparkSession,
-        lambda: _sampled_features(docs, trusted, max_texts),
-        lambda: _sampled_features(docs, everything, max_texts),
-    )
+    spark = docs.sparkSession
+
+    def sample(eligible: DataFrame) -> DataFrame:
+        return keep(sample_documents(docs, eligible.select("doc_id"), max_texts))
+
+    with scratch_tables(spark) as keep:
+        samples = concurrently(spark, partial(sample, trusted), partial(sample, docs))
+        familiar = Familiar.from_texts(samples[0])
+        positive, unlabelled = concurrently(spark, *(partial(_sampled_features, own, familiar) for own in samples))
     if not (len(positive) and len(unlabelled)):
-        return QualityModel(np.zeros(_WIDTH), np.ones(_WIDTH), 1.0, np.zeros(2 * _WIDTH + 1))
+        return QualityModel(familiar, np.zeros(_WIDTH), np.ones(_WIDTH), 1.0, np.zeros(2 * _WIDTH + 1))
     low, high = np.quantile(positive, [0.02, 0.98], axis=0)
     positive, unlabelled = _departures(positive, low, high), _departures(unlabelled, low, high)
     prior = estimate_prior(positive, unlabelled) if prior is None else prior
-    return QualityModel(low, high, prior, fit_non_negative_risk(positive, unlabelled, prior))
+    weights = fit_non_negative_risk(positive, unlabelled, prior, _WEIGHT_CEILINGS)
+    return QualityModel(familiar, low, high, prior, weights)
 
 
-def _sampled_features(docs: DataFrame, eligible: DataFrame, limit: int) -> np.ndarray:
+def _sampled_features(sample: DataFrame, familiar: Familiar) -> np.ndarray:
     def describe(part: pa.RecordBatch) -> Iterator[list]:
-        yield [part["draw"], [row.tobytes() for row in quality_features(part["text"])]]
+        yield [part["draw"], [row.tobytes() for row in quality_features(part["text"], familiar)]]
 
-    sample = sample_documents(docs, eligible, limit).select(F.xxhash64("doc_id").alias("draw"), "text")
-    table = map_texts(sample, describe, "draw long, features binary").toArrow().sort_by("draw")
+    drawn = sample.select(F.xxhash64("doc_id").alias("draw"), "text")
+    table = map_texts(drawn, describe, "draw long, features binary").toArrow().sort_by("draw")
     rows = from_binary(table["features"], np.float64)[0].reshape(-1, _WIDTH)
     return rows[~np.isnan(rows).any(axis=1)]
 

@@ -1,13 +1,16 @@
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelens.llm import queries
 from pricelens.llm.positive_unlabelled import estimate_prior, fit_non_negative_risk
-from pricelens.llm.quality import fit_quality
+from pricelens.llm.quality import CHARACTER_KINDS, Familiar, fit_quality, quality_features
 from tests.builders import bag, by_key
-from tests.llm.corpus import DOCS, ODD_DOCS, prose, with_clashing_columns
+from tests.llm.corpus import DOCS, ODD_DOCS, prose, split, windows, with_clashing_columns
 
 
 @pytest.mark.parametrize("prior", [0.3, 0.85])
@@ -46,3 +49,59 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     labels = queries.read_corpus_table(spark, data_dir, "labels")
     test = queries.quality_scores(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
     assert test.predicted[test.quality == 1].mean() >= 0.97 and test.predicted[test.quality == 0].mean() <= 0.1
+
+
+def test_thirty_trusted_texts_do_not_make_the_others_of_their_language_look_strange(spark, tiny_data_dir):
+    docs, labels = (queries.read_corpus_table(spark, tiny_data_dir, name) for name in ("documents", "labels"))
+    good = docs.where("lang = 'en'").join(labels.where("quality = 1"), "doc_id")
+    test = queries.quality_scores(spark, tiny_data_dir).where("held_out").join(good, "doc_id").toPandas()
+    assert test.predicted.mean() >= 0.9
+
+
+def test_gibberish_shaped_like_good_text_is_rejected(spark, table, data_dir):
+    docs, labels = (queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good, draw = docs.join(labels, "doc_id").where("quality = 1").orderBy("doc_id").take(200), random.Random(0)
+    # Good texts, garbled on purpose.
+    garbled = [(row.doc_id, re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), row.text)) for row in good]
+    assert queries.quality_model(spark, docs, data_dir).keep_good(table(DOCS, garbled)).count() <= 10
+
+
+def test_the_features_equal_plainly_counted_ones(table):
+    def triples(word):
+        return windows(b" " + word + b" ", 3)
+
+    def plain(text):
+        words, lines = [word.encode() for word in split(text)], [line for line in text.split("\n") if split(line)]
+        letters, runs = b"".join(words), windows(words, 3)
+        of_words = [
+            sum(word in (b"the", b"cat") for word in words),
+            len(letters) / 20,
+            sum(2 <= len(word) <= 3 for word in words),
+            sum(len(word) > 20 for word in words),
+            sum(not any(map(str.isalnum, word.decode())) for word in words),
+            sum(one == other for one, other in windows(words, 2)),
+            sum(word[-1] in b"".join(CHARACTER_KINDS[2:]) for word in words),
+            len(runs) - len(set(runs)),
+            len(lines) - len(set(lines)),
+        ]
+        of_bytes = [sum(byte in kind for byte in letters) for kind in CHARACTER_KINDS]
+        of_bytes.append(sum(own not in triples(b"the") + triples(b"cat") for word in words for own in triples(word)))
+        return [count / len(words) for count in of_words] + [count / len(letters) for count in of_bytes]
+
+    texts = ["the cat", "The cats, é 12!\n$$ $$ $$ $$\n\n$$ $$ $$ $$", "x" * 30 + "\tthem"]
+    familiar = Familiar.from_texts(table("text string", [("the cat\n" * 5 + letter,) for letter in "abcdefghij"]))
+    assert quality_features(pa.array(texts), familiar) == pytest.approx(np.array(list(map(plain, texts))))
+
+
+def test_the_fitted_weights_have_the_least_non_negative_risk_on_a_grid():
+    draw = np.random.default_rng(1)
+    positive, unlabelled = draw.normal(1, 1, 400), draw.normal(np.where(draw.random(800) < 0.5, 1, -1))
+
+    def risk(slope, bias):
+        def loss(values, sign):
+            return sum(math.log1p(math.exp(-sign * (slope * value + bias))) for value in values) / len(values)
+
+        return loss(positive, 1) / 2 + max(loss(unlabelled, -1) - loss(positive, -1) / 2, 0)
+
+    weights = fit_non_negative_risk(*(np.column_stack([own, np.ones(len(own))]) for own in (positive, unlabelled)), 0.5)
+    assert risk(*weights) <= min(risk(slope / 4, bias / 4) for slope in range(20) for bias in range(-8, 8)) + 1e-3
