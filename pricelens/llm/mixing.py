@@ -43,6 +43,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null source is a source, and a null ``doc_id`` is an id like any other. A text without words gets no copies.
     Rows equal in id, source and text are rounded together, as one larger document. An empty table gives no rows.
+    A text of any length is counted whole.
     """
     planned = _rounded_documents(docs, recipe).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies")

@@ -44,7 +44,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     Words are compared as written, and a text shorter than a shingle matches only the same words. A text without
     words is alone in its class. Rows that share an id are one document and get one class. A null id gets a null
-    class and links nothing. An empty table gives no rows, and other columns are ignored.
+    class and links nothing. An empty table gives no rows, and other columns are ignored. A text of any length is
+    taken whole, for which its task needs about 20 times its size in memory.
     """
     classes = lookup(ids_and_texts(docs).select("doc_id"), _duplicates(docs, likeness), ["doc_id"])
     return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))

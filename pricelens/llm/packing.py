@@ -93,7 +93,7 @@ def pack_documents(
     consecutive, and which documents share a sequence depends on the partitioning.
 
     A null or empty text is just the end id. Rows with a repeated or null ``doc_id`` are each packed in full.
-    An empty table gives no pieces, and other columns are ignored.
+    An empty table gives no pieces, and other columns are ignored. A text of any length is tokenised whole, in one task.
     """
     if capacity < 1 or pool_sequences < 1 or max_padding < 0:
         raise ValueError("capacity and pool_sequences must be positive, and max_padding must not be negative.")

@@ -42,7 +42,8 @@ def remove_duplicate_spans(docs: DataFrame, width: int = 13, with_counts: bool =
     Runs are judged on the input, and the white space between kept words stays as it was. ``with_counts`` adds
     ``n_words`` and ``n_removed``. Rows are never dropped: a full copy keeps an empty or blank text, and a null text
     stays null. Rows with the same id don't count as earlier than each other. A row with a null id loses nothing and
-    makes no other row lose anything. An empty table gives no rows.
+    makes no other row lose anything. An empty table gives no rows. A text of any length is taken whole, for which
+    its task needs about 20 times its size in memory.
     """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     by_document = duplicate_spans(docs, width).groupBy("doc_id", "text_hash")

@@ -8,7 +8,10 @@ from pricelens.llm.words import WORD
 
 DOCS = "doc_id bigint, text string, lang string, source string"
 # Columns named like the operators' own, working or final.
-CLASHING = ("found", "key", "spans", "place", "root", "copies", "size", "score", "start", "n_words", "host")
+CLASHING = (
+    "found", "key", "spans", "place", "root", "copies", "size", "score", "start", "n_words", "host", "rank", "cluster",
+    "_lookup_0", "_lookup_doc_id", "_lookup_key", "_salt",
+)
 
 # Made-up rows with nulls, blank and unusual texts, one very long text, and repeated rows and ids.
 ODD_DOCS = [

@@ -1,6 +1,7 @@
 """The ready-made corpus queries against their SQL, and they and the pipeline on odd and empty tables."""
 
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from pricelens.llm import queries, queries_sql
 from pricelens.llm.__main__ import QUERIES, main
-from tests.builders import bag
+from tests.builders import bag, by_key
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import ODD_DOCS, prose, split, with_clashing_columns, without_earlier_passages
 
@@ -22,8 +23,9 @@ SCHEMAS = {
 
 
 @pytest.fixture
-def write_tables(table, tmp_path):
+def write_tables(table, tmp_path_factory):
     def write(**rows):
+        tmp_path = tmp_path_factory.mktemp("tables")
         for name, schema in SCHEMAS.items():
             table(schema, rows.get(name, ())).coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
@@ -44,6 +46,55 @@ def test_empty_tables_give_no_rows(spark, write_tables, query):
     assert query(spark, write_tables()).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query, folds, fold",
+    [(queries.document_languages, 5, 0), (queries.toxicity_scores, 4, 2), (queries.quality_scores, 3, 1)],
+)
+def test_held_out_labels_change_no_score(spark, write_tables, query, folds, fold):
+    draw, held_out = random.Random(4), {i for i in range(160) if zlib.crc32(str(i).encode()) % folds == fold}
+    # Made-up texts, every other one with a made-up insult.
+    texts = [" ".join([*prose(draw, 30), *["BLORSAT!"] * (i % 2)]) for i in range(160)]
+
+    def scores(flipped):
+        marks = [(i % 2) ^ (i in flipped) for i in range(160)]
+        docs = [(i, text, "ab"[mark]) for i, (text, mark) in enumerate(zip(texts, marks))]
+        folder = write_tables(documents=docs, labels=[(i, 1 - mark, mark) for i, mark in enumerate(marks)])
+        return by_key(query(spark, folder), "doc_id", "held_out", "score")
+
+    found = scores(flipped=())
+    assert {i for i, (is_held_out, _) in found.items() if is_held_out} == held_out
+    assert scores(held_out) == found and len({score for _, score in found.values()}) > 1
+
+
+@pytest.mark.parametrize(
+    "query, column, expected",
+    [
+        (queries.quality_scores, "score > 0", {1: True, 2: True}),
+        (queries.toxicity_scores, "score", {1: 0, 2: 0}),
+        (queries.document_languages, "element_at(lang_spans, -1).end", {1: 400_000, 2: 400_001}),
+        (queries.duplicate_classes, "class_id", {1: 1, 2: 1}),
+        (queries.removed_passages, "n_words - n_removed", {1: 400_000, 2: 1}),
+        (queries.source_mix, "size", {1: 400_000, 2: 400_001}),
+        (queries.sequence_layout, "sum(length) OVER (PARTITION BY doc_id) = doc_tokens", {1: True, 2: True}),
+    ],
+)
+def test_texts_of_several_megabytes_are_taken_whole(spark, write_tables, query, column, expected):
+    text = " ".join(f"w{i}" for i in range(400_000))
+    result = query(spark, write_tables(documents=[(1, text, "aa", "s"), (2, f"{text} end", "aa", "s")]))
+    assert set(bag(result.selectExpr("doc_id", column))) == set(expected.items())
+
+
+def test_a_host_of_junk_pages_is_blocked_without_any_rule(spark, write_tables):
+    draw = random.Random(5)
+    # Made-up pages, of which those of one host are junk, and one has an address of several megabytes.
+    texts = [" ".join(f"{word.upper()}$$$" if i % 5 == 0 else word for word in prose(draw, 60)) for i in range(200)]
+    paths = ["x" * 3_000_000, *range(1, 200)]
+    pages = [(i, f"https://site{i % 5}.org/{paths[i]}", f"<p>{text}</p>") for i, text in enumerate(texts)]
+    folder = write_tables(documents=enumerate(texts), labels=[(i, 1, 0) for i in range(200) if i % 5], pages=pages)
+    verdicts = bag(queries.url_verdicts(spark, folder), "host", "rule", "verdict")
+    assert verdicts == {(f"site{i}.org", None, "allow" if i else "block"): 40 for i in range(5)}
+
+
 def test_the_command_line_writes_a_result(spark, tiny_data_dir, tmp_path):
     main(["sequence_layout", f"--data={tiny_data_dir}", f"--output={tmp_path}/layout"])
     assert bag(spark.read.parquet(f"{tmp_path}/layout")) == bag(queries.sequence_layout(spark, tiny_data_dir))
