@@ -26,11 +26,19 @@ def table_of(*columns) -> np.ndarray:
 
 
 def encoded(table: np.ndarray) -> bytes:
-    """A table as a block. Each column gives only the bytes that it uses, all lowest ones first, which packs well."""
+    """A table as a block. Each byte position that a column uses is compressed on its own.
+
+    The first column should be about sorted, since only the bits in which its neighbours differ are kept.
+    """
+    table = table.copy()
+    table[0, 1:] ^= table[0, :-1]
     widths = [max(int(top).bit_length() + 7, 8) // 8 for top in table.max(axis=1, initial=0)]
-    octets = np.ascontiguousarray(table).view(np.uint8).reshape(*table.shape, 8)
-    planes = b"".join(column[:, :width].T.tobytes() for column, width in zip(octets, widths))
-    return bytes([len(widths), *widths]) + zstandard.compress(planes, 1)
+    stream = zstandard.ZstdCompressor(1).compressobj(sum(widths) * table.shape[1])
+    parts = [bytes([len(widths), *widths])]
+    for column, width in zip(table.view(np.uint8).reshape(*table.shape, 8), widths):
+        for plane in np.ascontiguousarray(column[:, :width].T):
+            parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
 def decoded(block: bytes) -> np.ndarray:
@@ -41,7 +49,9 @@ def decoded(block: bytes) -> np.ndarray:
     places = ((column, place) for column, width in enumerate(widths) for place in range(width))
     for (column, place), plane in zip(places, planes):
         octets[column, :, place] = plane
-    return octets.view(np.uint64)[..., 0]
+    table = octets.view(np.uint64)[..., 0]
+    table[0] = np.bitwise_xor.accumulate(table[0])
+    return table
 
 
 def opened(rows: pa.Table) -> np.ndarray:
@@ -71,7 +81,7 @@ class Exchange(NamedTuple):
             order = np.argsort((homes - homes.min()).astype(np.uint16), kind="stable")
             table, homes = table.take(order, axis=1), homes[order]
         starts = np.flatnonzero(opens_run(homes))
-        firsts, draw = homes[starts].astype(np.int64) * near, int(hashes.sum()) >> 8
+        firsts, draw = homes[starts].astype(np.int64) * near, int(hashes.sum()) >> 24
         return firsts + draw % np.minimum(near, self.shards - firsts), np.split(table, starts, axis=1)[1:]
 
     def sent(self, table: np.ndarray, step: int = 0) -> list:

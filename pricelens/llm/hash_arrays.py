@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import bounds_of, opens_run
@@ -18,6 +17,7 @@ from pricelens.llm.frames import batch_maker, map_texts, per_shard, scratch_tabl
 # A question holds some of its asker's sorted keys, from place ``start`` on. A reply has the places of those found.
 _QUESTIONS = "asker long, start long, shard int, block binary"
 _REPLIES = "asker long, block binary"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,21 @@ class HashArrays:
     shards: int
     width: int
 
+    @classmethod
+    def of(cls, blocks: DataFrame, shards: int, width: int, keep: Callable[[DataFrame], DataFrame]) -> "HashArrays":
+        """Have ``keep`` store blocks so that Spark knows where each shard lies, and never shuffles them again.
+
+        A checkpoint remembers its partitioning only if it was planned without adaptive execution.
+        """
+        placed, settings = blocks.repartition(shards, "shard"), blocks.sparkSession.conf
+        adaptive = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, False)
+        try:
+            placed._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(_ADAPTIVE, adaptive)
+        return cls(keep(placed), shards, width)
+
     def consult(
         self,
         texts: DataFrame,
@@ -58,23 +73,28 @@ class HashArrays:
             with scratch_tables(texts.sparkSession) as keep:
                 slices = keep(packed.withColumn("asker", F.monotonically_increasing_id()))
                 replies = self._replies(slices.mapInArrow(ask, _QUESTIONS), exchange, 0)
-                sides = (side.repartition(self.shards, "asker").groupBy("asker") for side in (slices, replies))
-                return settle(next(sides).cogroup(next(sides)).applyInArrow(finish, schema))
+                answered = self._by(slices, "asker").cogroup(self._by(replies, "asker"))
+                return settle(answered.applyInArrow(finish, schema))
 
         return reduce(DataFrame.union, map(consult_share, range(passes)))
 
+    def _by(self, rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(self.shards, key).groupBy(key)
+
     def _replies(self, questions: DataFrame, exchange: Exchange, step: int) -> DataFrame:
         """A shard on the way asks on for all keys that it was asked for, and answers from what it gets back."""
-        held, passes_on = self.stored, step < exchange.last_step()
+        held, passes_on, to_replies = self.stored.groupBy("shard"), step < exchange.last_step(), batch_maker(_REPLIES)
 
         def ask_on(own: pa.Table) -> Iterator[list]:
             yield _questions(own["shard"][0].as_py(), _different(opened(own)), exchange, step + 1)
 
+        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([to_replies(_answer(asked, known, passes_on))])
+
         if passes_on:
             further = self._replies(per_shard(questions, self.shards, ask_on, _QUESTIONS), exchange, step + 1)
-            held = further.selectExpr("int(asker) AS shard", "block")
-        both = questions.unionByName(held, allowMissingColumns=True)
-        return per_shard(both, self.shards, partial(_answer, passes_on=passes_on), _REPLIES)
+            held = self._by(further.selectExpr("int(asker) AS shard", "block"), "shard")
+        return self._by(questions, "shard").cogroup(held).applyInArrow(answer, _REPLIES)
 
 
 def _different(keys: np.ndarray) -> np.ndarray:
@@ -87,8 +107,7 @@ def _questions(asker: int, keys: np.ndarray, exchange: Exchange, step: int) -> l
     return [[asker] * len(parts), bounds_of([part.size for part in parts])[:-1], shards, list(map(encoded, parts))]
 
 
-def _answer(rows: pa.Table, passes_on: bool) -> Iterator[list]:
-    questions, held = rows.filter(pc.field("asker").is_valid()), rows.filter(pc.field("asker").is_null())
+def _answer(questions: pa.Table, held: pa.Table, passes_on: bool) -> list:
     arrays, askers, replies = [decoded(block) for block in held["block"].to_pylist()], [], []
     if passes_on and arrays:
         (asked,), entries = _different(opened(questions)), np.hstack(arrays)
@@ -105,7 +124,7 @@ def _answer(rows: pa.Table, passes_on: bool) -> Iterator[list]:
         if any(part.size for part in found):
             askers.append(question["asker"])
             replies.append(encoded(np.hstack(found)))
-    yield [askers, replies]
+    return [askers, replies]
 
 
 def _packed(part: pa.RecordBatch) -> bytes:

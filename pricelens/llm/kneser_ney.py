@@ -29,13 +29,15 @@ TEXT_BYTES_PER_SHARD = 4 << 20
 # Texts are hashed into this many slots, and those of the slots that hold copies are broadcast.
 COPY_SLOTS = 1 << 22
 
-# Words travel as 40 bits of their hash, of which 0 marks the edge of a text, and n-grams as 56 bits.
-_WORD_SHIFT, _KEY_BITS, _EDGE = np.uint64(24), ~np.uint64(0xFF), np.uint64(0)
+# Words travel as 40 bits of their hash, of which 0 marks the edge of a text.
+_WORD_SHIFT, _EDGE = np.uint64(24), np.uint64(0)
+# The bits that tell a shard's keys apart. At any size of corpus, about one lookup in a million finds a wrong entry.
+_KEY_BITS_IN_SHARD = 40
 # An entry has an n-gram's Kneser-Ney count. As a context, it has the total of its extensions' counts, the part of that
 # which counts above 1 make up, and how many are 2 and how many more. While counting, a word also names its language.
 _WIDTH = 5
 # For each order, the entry that tells how many n-grams have a count of 1, 2, 3 and 4.
-_CENSUS_KEYS = mix(np.arange(1, 4, dtype=np.uint64) * GOLDEN) & _KEY_BITS
+_CENSUS_KEYS = mix(np.arange(1, 4, dtype=np.uint64) * GOLDEN)
 
 
 def language_key() -> Column:
@@ -44,7 +46,11 @@ def language_key() -> Column:
 
 
 def _key(language: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    return reduce(lambda keys, word: mix(keys + word) & _KEY_BITS, reversed(words), language & _KEY_BITS)
+    return reduce(lambda keys, word: mix(keys + word), reversed(words), language)
+
+
+def _shortened(keys: np.ndarray, shards: int) -> np.ndarray:
+    return keys & ~np.uint64((1 << max(64 - _KEY_BITS_IN_SHARD - shards.bit_length(), 0)) - 1)
 
 
 class Trigrams(NamedTuple):
@@ -62,12 +68,12 @@ class Trigrams(NamedTuple):
         first[words.bounds[:-1] + np.arange(len(words.counts))] = _EDGE
         return cls(np.repeat(languages.to_numpy().view(np.uint64), words.counts + 1), first, second, third)
 
-    def keys(self) -> np.ndarray:
+    def keys(self, shards: int) -> np.ndarray:
         """The keys to look up: of each place's word, bigram and trigram, of each text's language, and of the census."""
         singles = _key(self.language, self.third)
         pairs = _key(singles, self.second)
         languages = _key(self.language[self.third == _EDGE])
-        return np.concatenate([singles, pairs, _key(pairs, self.first), languages, _CENSUS_KEYS])
+        return _shortened(np.concatenate([singles, pairs, _key(pairs, self.first), languages, _CENSUS_KEYS]), shards)
 
 
 def plan_passes(texts: DataFrame, most: int) -> tuple[int, int]:
@@ -83,30 +89,31 @@ def count_model(texts: DataFrame, passes: int, shards: int, keep: Callable[[Data
     Trigrams are summed in each slice and then sharded by their last two words, which is what the bigrams'
     continuation counts need. Passes only save disk: each reads the whole corpus and shuffles its share of them.
     """
-    by_pair = Exchange(shards, lambda grams: _key(grams[0], grams[2], grams[3]), _merged_trigrams)
+    by_pair = Exchange(shards, lambda grams: mix(grams[0] * GOLDEN + grams[1]), _merged_trigrams)
     by_key, to_blocks = Exchange(shards, itemgetter(0), _merged_entries), batch_maker(BLOCKS)
 
     def count_share(turn: int) -> DataFrame:
         sent = map_texts(different, partial(_share_of_trigrams, turn=turn, passes=passes, exchange=by_pair), BLOCKS)
-        tallies = by_pair.in_shards(by_pair.delivered(sent), lambda grams: [by_key.sent(_tally(grams))])
+        tallies = by_pair.in_shards(by_pair.delivered(sent), lambda grams: [by_key.sent(_tally(grams, shards))])
         return by_key.in_shards(by_key.delivered(tallies), lambda entries: [by_key.kept(entries)])
 
     def finish(entries: np.ndarray) -> Iterator[list]:
         """A shard's arrays, and under the shard number -1 what its words add to other entries."""
         yield by_key.kept(entries[:-1])
-        yield [[-1], [encoded(_of_words(entries))]]
+        yield [[-1], [encoded(_of_words(entries, shards))]]
 
     def send_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (to_blocks(by_key.sent(decoded(block))) for batch in batches for block in batch["block"].to_pylist())
 
-    with scratch_tables(texts.sparkSession) as keep_briefly:
-        different = _without_copies(texts, keep_briefly)
-        shares = reduce(DataFrame.union, (keep_briefly(count_share(turn)) for turn in range(passes)))
-        halves = (shares.where(F.col("shard") % min(passes, 2) == half) for half in range(min(passes, 2)))
-        merged = reduce(DataFrame.union, (keep(by_key.in_shards(half, finish)) for half in halves))
-    of_words = by_key.delivered(merged.where("shard < 0").mapInArrow(send_on, BLOCKS))
-    languages = keep(by_key.in_shards(of_words, lambda entries: [by_key.kept(entries[:-1])]))
-    return HashArrays(merged.where("shard >= 0").union(languages), shards, _WIDTH)
+    with scratch_tables(texts.sparkSession) as keep_merged:
+        with scratch_tables(texts.sparkSession) as keep_shares:
+            different = _without_copies(texts, keep_shares)
+            shares = reduce(DataFrame.union, (keep_shares(count_share(turn)) for turn in range(passes)))
+            halves = (shares.where(F.col("shard") % min(passes, 2) == half) for half in range(min(passes, 2)))
+            merged = reduce(DataFrame.union, (keep_merged(by_key.in_shards(half, finish)) for half in halves))
+        of_words = by_key.delivered(merged.where("shard < 0").mapInArrow(send_on, BLOCKS))
+        languages = by_key.in_shards(of_words, lambda entries: [by_key.kept(entries[:-1])])
+        return HashArrays.of(merged.where("shard >= 0").union(languages), shards, _WIDTH, keep)
 
 
 def _without_copies(texts: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -123,7 +130,7 @@ def _share_of_trigrams(part: pa.RecordBatch, turn: int, passes: int, exchange: E
     # A sum of 0 is that of two edges, and so of a text without words.
     sums = grams.second + grams.third
     chosen = np.flatnonzero((sums.astype(np.uint16) % passes == turn) & (sums > 0))
-    yield exchange.sent(_merged_trigrams(table_of(*(column[chosen] for column in grams), 1)))
+    yield exchange.sent(_merged_trigrams(table_of(*(column[chosen] for column in reversed(grams)), 1)))
 
 
 def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -135,8 +142,11 @@ def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _merged_trigrams(grams: np.ndarray) -> np.ndarray:
-    """Equal trigrams summed. A language's come together, so that a block spends next to nothing on naming it."""
-    _, examples, counts = _sum_by(grams[0] << np.uint64(60) | _key(*grams[:4]) >> np.uint64(4), grams[4])
+    """Sum a table of third, second and first word, language and count. The order it gets makes its blocks small."""
+    third, second, first, language, counts = grams
+    own = mix((third * GOLDEN + second) * GOLDEN + first + language)
+    order = language << np.uint64(61) | third >> np.uint64(26) << np.uint64(47) | own >> np.uint64(17)
+    _, examples, counts = _sum_by(order, counts)
     return np.vstack([grams[:4].take(examples, axis=1), counts])
 
 
@@ -154,11 +164,11 @@ def _census(order: int, counts: np.ndarray) -> np.ndarray:
     return table_of(_CENSUS_KEYS[order - 1 : order], *(np.count_nonzero(counts == n) for n in range(1, 5)), 0, 0)
 
 
-def _tally(grams: np.ndarray) -> np.ndarray:
+def _tally(grams: np.ndarray, shards: int) -> np.ndarray:
     """What all trigrams with some last two words add to the entries of trigrams, bigrams and words."""
-    language, _, second, third, counts = grams
+    third, second, _, language, counts = grams
     inner = counts[second != _EDGE]
-    *repeated, repeats = grams.compress((counts > 1) & (second != _EDGE), axis=1)
+    repeats, *repeated = grams.compress((counts > 1) & (second != _EDGE), axis=1)[::-1]
     pairs, examples, occurrences, predecessors = _sum_by(_key(language, second, third), counts, np.ones_like(counts))
     language, second, third, stored = language[examples], second[examples], third[examples], occurrences > 1
     # Nothing precedes the start of a text, so there the plain count stands in for the continuation count.
@@ -175,14 +185,20 @@ def _tally(grams: np.ndarray) -> np.ndarray:
         _census(3, inner),
         _census(2, pair_counts),
     ]
-    return _merged_entries(np.hstack(entries))
+    return _merged_entries(_with_short_keys(entries, shards))
+
 
+def _with_short_keys(tables: list[np.ndarray], shards: int) -> np.ndarray:
+    entries = np.hstack(tables)
+    entries[0] = _shortened(entries[0], shards)
+    return entries
 
-def _of_words(entries: np.ndarray) -> np.ndarray:
+
+def _of_words(entries: np.ndarray, shards: int) -> np.ndarray:
     """What the words among some complete entries add to those of their languages and to the census."""
     words = entries.compress(entries[-1] != 0, axis=1)
     languages, _, *extensions = _sum_by(_key(words[-1]), *_as_extensions(words[1]))
-    return np.hstack([table_of(languages, 0, *extensions, 0), _census(1, words[1])])
+    return _with_short_keys([table_of(languages, 0, *extensions, 0), _census(1, words[1])], shards)
 
 
 def _discounts(census: np.ndarray) -> np.ndarray:
@@ -200,10 +216,9 @@ class _Grams(NamedTuple):
     entries: np.ndarray
 
 
-def _looked_up(grams: Trigrams, owners: np.ndarray, found: np.ndarray) -> tuple[list[_Grams], np.ndarray]:
+def _looked_up(keys: np.ndarray, owners: np.ndarray, found: np.ndarray) -> tuple[list[_Grams], np.ndarray]:
     """The n-grams of 0 to 3 words and the census, from the ``found`` entries among the sorted different keys."""
-    keys, size = grams.keys(), len(owners)
-    order, keys = sorted_hashes(keys)
+    (order, keys), size = sorted_hashes(keys), len(owners)
     opens = opens_run(keys)
     # Column 0 stands for an n-gram without an entry: it occurs once, and so has one extension.
     entries = np.hstack([[[1.0], [1.0], [0.0], [0.0], [0.0]], found[1:]])
@@ -242,7 +257,7 @@ def _smoothed(
     return np.where((totals > 0) & (spare > 0), (left - after + spare * lower) / np.maximum(totals, 1), lower)
 
 
-def log_perplexities(words: Words, languages: pa.Array, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_perplexities(words: Words, languages: pa.Array, found: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
     """Two means of the negative log probability of each text's words and of its end.
 
     The first is under the model of all other texts. The second is under its bigrams alone, which get no credit for
@@ -250,7 +265,7 @@ def log_perplexities(words: Words, languages: pa.Array, found: np.ndarray) -> tu
     """
     bounds = words.bounds + np.arange(len(words.bounds))
     grams, owners = Trigrams.of(words, languages), np.repeat(np.arange(len(words.counts)), words.counts + 1)
-    (texts, singles, pairs, triples), census = _looked_up(grams, owners, found)
+    (texts, singles, pairs, triples), census = _looked_up(grams.keys(shards), owners, found)
     # The context of a text's first word is the edge, which is also at its end.
     previous = np.arange(len(owners)) - 1
     previous[bounds[:-1]] = bounds[1:] - 1

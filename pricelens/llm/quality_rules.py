@@ -1,6 +1,7 @@
 """Rejecting texts that are too short, too repetitive, or unusually easy or hard to predict for their language."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,8 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     passes, shards = plan_passes(texts, rules.passes)
     with scratch_tables(docs.sparkSession) as keep:
         model = count_model(texts.select("text", "language"), passes, shards, keep)
-        measured = model.consult(texts, _model_keys, _measure, _MEASURES, passes)
+        wanted, measure = partial(_model_keys, shards=shards), partial(_measure, shards=shards)
+        measured = model.consult(texts, wanted, measure, _MEASURES, passes)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     judged = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)
     bands = materialize(_bands(judged.where("NOT base_failed"), rules))
@@ -84,11 +86,11 @@ def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     return quartiles.select("lang", low.alias("low"), high.alias("high"))
 
 
-def _model_keys(part: pa.RecordBatch) -> np.ndarray:
-    return Trigrams.of(Words(part["text"]), part["language"]).keys()
+def _model_keys(part: pa.RecordBatch, shards: int) -> np.ndarray:
+    return Trigrams.of(Words(part["text"]), part["language"]).keys(shards)
 
 
-def _measure(part: pa.RecordBatch, found: np.ndarray) -> list:
+def _measure(part: pa.RecordBatch, found: np.ndarray, shards: int) -> list:
     words = Words(part["text"])
     firsts, windows = words.windows(REPEAT_WINDOW)
     order, windows = sorted_hashes(salted(windows, words.owners[firsts]))
@@ -103,5 +105,5 @@ def _measure(part: pa.RecordBatch, found: np.ndarray) -> list:
         words.count_bytes(np.any([words.content == symbol for symbol in SYMBOLS], axis=0)),
         words.repeated_lines(),
         words.per_text(covered(len(words.starts), repeats, repeats + REPEAT_WINDOW)),
-        *log_perplexities(words, part["language"], found),
+        *log_perplexities(words, part["language"], found, shards),
     ]
