@@ -16,9 +16,6 @@ from pricelens.operators.joins import lookup, lookup_evenly
 from pricelens.operators.ordering import top_rows
 from pricelens.workspace import materialize
 
-# A model with more features sends every task only its terms, its numbers and this many of its commonest categories.
-MAX_SHIPPED_FEATURES = 50_000
-
 
 class Entries(NamedTuple):
     """Cells of a sparse matrix."""
@@ -138,8 +135,8 @@ class Encoder:
         self._spark = features.sparkSession
         self.rare, self._rare_fills = None, {}
         features = features.drop("feature_index")
-        shipped = in_feature_order(features.limit(MAX_SHIPPED_FEATURES + 1))
-        if shipped.num_rows <= MAX_SHIPPED_FEATURES:
+        shipped = in_feature_order(features.limit(spec.max_terms + len(spec.numbers) + spec.common_categories + 1))
+        if shipped.filter(pc.field("block") == "cat").num_rows <= spec.common_categories:
             self.size, self.shipped = shipped.num_rows, _numbered(shipped, "feature_index")
         else:
             self._split(with_feature_index(features))
@@ -150,7 +147,7 @@ class Encoder:
     def _split(self, features: DataFrame) -> None:
         """The spec bounds the vocabulary, and there is one fill and one number for each column."""
         categories = features.where("block = 'cat'")
-        common = materialize(top_rows(categories, [F.desc("n_rows"), "feature_index"], MAX_SHIPPED_FEATURES))
+        common = materialize(top_rows(categories, [F.desc("n_rows"), "feature_index"], self.spec.common_categories))
         self.size, self.shipped = features.count(), in_feature_order(features.where("block != 'cat'").union(common))
         if self.size > self.shipped.num_rows:
             self.rare = materialize(lookup(categories, common.select("feature_index"), ["feature_index"], "left_anti"))

@@ -26,6 +26,7 @@ class FeatureSpec:
 
     A term enters the vocabulary if it is in ``min_documents`` rows and among the ``max_terms`` commonest.
     The text column may already hold the list of its terms, as ``with_terms`` leaves it.
+    Tasks get at most ``common_categories`` categories. Any others stay distributed, which changes no feature.
     """
 
     text: str | None = "description"
@@ -34,6 +35,7 @@ class FeatureSpec:
     min_documents: int = 3
     max_terms: int = 30_000
     missing_text: str = ""
+    common_categories: int = 50_000
 
     @property
     def columns(self) -> list[str]:

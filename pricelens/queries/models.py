@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelens.learning.classifier import COEFFICIENT_SCHEMA, Classifier, Setting, with_margins
 from pricelens.learning.fitting import fit_classifiers
-from pricelens.learning.spec import FeatureSpec
+from pricelens.learning.spec import CATEGORY_COLUMNS, FeatureSpec
 from pricelens.learning.tuning import LOGISTIC_GRID, SVM_GRID, grid_search, tune_threshold
 from pricelens.operators import splits, tiers
 from pricelens.plans import end_to_end, exports, promotion, training
@@ -21,11 +21,14 @@ LOGISTIC = Setting("logistic", max_iter=2000)
 SVM = Setting("svm", max_iter=5000)
 # Coefficients that people will read are fitted until the objective is provably this close to its minimum.
 COEFFICIENT_GAP = 0.01
+# Names grow with the catalog, and a task has only a few of them, so their weights stay distributed.
+WITH_NAMES = FeatureSpec(categories=(*CATEGORY_COLUMNS, "name"), common_categories=512)
+PREMIUM_SCHEMA = "name string, n_printings bigint, premium double"
 EXPORT_SCORE_SCHEMA = "model string, row_id bigint, price_tier int, score double, original_score double, prediction int"
 
 
 def _fit_closely(
-    spark: SparkSession, data_dir: str, folder: str, *settings: Setting
+    spark: SparkSession, data_dir: str, folder: str, *settings: Setting, spec: FeatureSpec = FeatureSpec()
 ) -> tuple[DataFrame, list[Classifier]]:
     """All training rows with any tier, and models fitted on the priced ones and saved. One tier alone gives none."""
     rows = inputs.training_rows(spark, data_dir)
@@ -33,7 +36,7 @@ def _fit_closely(
     rows = rows.withColumn("price_tier", F.when(~F.isnan("price_market"), tiers.tier_at(cut.threshold)))
     if cut.n_positive == cut.n_priced:
         return rows, []
-    classifiers = fit_classifiers(tiers.priced(rows), [replace(own, max_gap=COEFFICIENT_GAP) for own in settings])
+    classifiers = fit_classifiers(tiers.priced(rows), [replace(own, max_gap=COEFFICIENT_GAP) for own in settings], spec)
     SavedModels.publish(spark, folder, classifiers)
     return rows, classifiers
 
@@ -56,6 +59,21 @@ def fit_svm_weights(spark: SparkSession, data_dir: str, output: str | None = Non
     return _coefficients(spark, data_dir, SVM, output)
 
 
+def card_premiums(
+    spark: SparkSession, data_dir: str, output: str | None = None, spec: FeatureSpec = WITH_NAMES
+) -> DataFrame:
+    """Show what each card's name adds to the log odds of the top tier, beyond what its text, rarity and set explain.
+
+    Printings without a name count towards the commonest one's premium, like any missing category.
+    """
+    _, fitted = _fit_closely(spark, data_dir, output or new_folder(spark, "models"), LOGISTIC, spec=spec)
+    nothing = small_table(spark, PREMIUM_SCHEMA)
+    if not fitted:
+        return nothing
+    names = fitted[0].weighted_features(spark).where("source = 'name'")
+    return names.select("token", "n_rows", "coefficient").toDF(*nothing.columns)
+
+
 def _tune(spark: SparkSession, data_dir: str, grid: tuple[Setting, ...], output: str | None) -> DataFrame:
     folded = splits.stratified_folds(inputs.labelled_rows(spark, data_dir))
     search = grid_search(as_parquet(FeatureSpec().with_terms(spread(folded))), grid)

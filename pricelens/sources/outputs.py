@@ -5,6 +5,7 @@ it, and only if a note in ``_pricelens`` shows that the library made it. Nothing
 touched. A folder takes one job at a time.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,7 +22,6 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._marker = self._note("_run")
         self._running = None
 
     def _note(self, name: str) -> str:
@@ -51,24 +51,25 @@ class OutputFolder:
     @contextmanager
     def run(self, number: int | None = None) -> Iterator["OutputFolder"]:
         """Tie the outputs that the block writes together: none counts as finished unless all are."""
-        latest = (find_document(self.spark, self._marker) or {}).get("number", 0)
-        self._running = latest + 1 if number is None else number
+        number, self._running = number or self._last_run().get("number", 0) + 1, uuid.uuid4().hex
         try:
-            write_document(self.spark, self._marker, {"number": self._running, "finished": False})
+            write_document(self.spark, self._note("_run"), {"number": number})
             yield self
-            write_document(self.spark, self._marker, {"number": self._running, "finished": True})
+            write_document(self.spark, self._note("_run"), {"number": number, "finished": self._running})
         finally:
             self._running = None
 
     def finished_run(self) -> int:
         """The number of the last run, or 0 if there was none or it stopped halfway."""
-        marker = find_document(self.spark, self._marker) or {}
-        return marker["number"] if marker.get("finished") else 0
+        return marker["number"] if "finished" in (marker := self._last_run()) else 0
+
+    def _last_run(self) -> dict:
+        return find_document(self.spark, self._note("_run")) or {}
 
     def holds(self, name: str) -> bool:
         """Whether an output is finished and, if a run wrote it, is that of the last run."""
         run = (find_document(self.spark, self._note(name)) or {}).get("run", -1)
-        return run is None or run == (self._running or self.finished_run())
+        return run is None or run == (self._running or self._last_run().get("finished"))
 
     def path_of(self, name: str) -> str:
         """The path of an output that the folder holds."""

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import pytest
 
@@ -60,8 +61,8 @@ def test_no_training_rows_give_no_features(table):
 
 
 @pytest.mark.parametrize("max_shipped", [100, 1], ids=["shipped", "joined"])
-def test_vectors_hold_exactly_the_values_of_the_matrix(features, table, monkeypatch, as_if_large, max_shipped):
-    monkeypatch.setattr("pricelens.learning.encoder.MAX_SHIPPED_FEATURES", max_shipped)
+def test_vectors_hold_exactly_the_values_of_the_matrix(features, table, as_if_large, max_shipped):
+    features = replace(features, spec=replace(features.spec, common_categories=max_shipped))
     rows = table(SCHEMA, [*TRAINING, (5, None, None, "x", 1e100), (6, "card", "unseen", None, 0.1)])
     vectors = by_key(features.with_vectors(rows), "row_id", "features")
     cells = [(row_id, *cell) for row_id, own in sorted(vectors.items()) for cell in zip(own.indices, own.values)]

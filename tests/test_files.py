@@ -185,20 +185,20 @@ def test_quoted_values_load_alike_at_every_size_and_with_either_line_end(spark,
     assert by_key(rows, "id", "a", "b") == {1: ("l1\r\nl2", "l3\nl4\r"), 2: ('"B" x', "last"), 3: (None, None)}
 
 
-@pytest.mark.parametrize("line_breaks", ["", "\n\n\r"], ids=["one_line_each", "spanning_lines"])
+@pytest.mark.parametrize("hazards", ["", "\ufeff", "\n\n\r\ufeff"], ids=["plain", "marked", "spanning_lines"])
 def test_one_large_table_is_read_by_many_tasks_with_unchanged_values(
-    spark, tmp_path, configure, as_if_large, line_breaks
+    spark, tmp_path, configure, as_if_large, hazards
 ):
     draw, text = random.Random(3), io.StringIO()
     # Made-up noise from the characters that CSV tools tend to treat specially.
-    characters = "aa ,\"'\\\t#\x00\x1f\x85\ufeff\u2028𝒜" + line_breaks
+    characters = "aa ,\"'\\\t#\x00\x1f\x85\u2028𝒜" + hazards
     rows = [tuple("".join(draw.choices(characters, k=draw.randrange(9))) or None for _ in "abc") for _ in range(4000)]
     csv.writer(text).writerows([("a", "b `c`", ""), *rows])
     configure({"spark.sql.files.maxPartitionBytes": "5000"})
     loaded = read_csv_text(spark, write_files(tmp_path, {"table.csv": "\ufeff" + text.getvalue() + " \r\n"}))
     assert loaded.columns == ["a", "b `c`", "_c2"] and bag(loaded) == Counter(rows)
     assert max(bag(loaded, F.spark_partition_id()).values()) < len(rows) / 4
-    assert ("FileScan csv" in loaded._jdf.queryExecution().executedPlan().toString()) == (not line_breaks)
+    assert ("FileScan csv" in loaded._jdf.queryExecution().executedPlan().toString()) == (not hazards)
 
 
 def test_one_value_that_spans_lines_changes_how_no_other_record_is_read(spark, tmp_path):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.learning import encoder, fitting, matrix, ranges
+from pricelens.learning import fitting, matrix, ranges
 from pricelens.learning.classifier import Setting, with_margins
 from pricelens.learning.descent import Descent
 from pricelens.learning.features import FittedFeatures
@@ -94,7 +94,6 @@ def test_a_search_that_finds_no_lower_point_has_stalled():
 
 
 def test_weights_in_ranges_reach_the_dense_solution_though_the_cache_is_lost(spark, rows, dense, tmp_path, monkeypatch):
-    monkeypatch.setattr(encoder, "MAX_SHIPPED_FEATURES", 1)
     monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 120)
     monkeypatch.setattr(ranges, "MAX_FEATURES_PER_RANGE", 8)
     monkeypatch.setattr(ranges, "PASSES_PER_CHECKPOINT", 3)
@@ -106,7 +105,8 @@ def test_weights_in_ranges_reach_the_dense_solution_though_the_cache_is_lost(spa
         return evaluate(own, *arguments)
 
     monkeypatch.setattr(ranges.FeatureRanges, "evaluate", losing_the_cache_once)
-    fitted = fit_classifiers(rows, [Setting("logistic", 10, tol=1e-10), Setting("svm", 0.1, tol=1e-10)])
+    settings = [Setting("logistic", 10, tol=1e-10), Setting("svm", 0.1, tol=1e-10)]
+    fitted = fit_classifiers(rows, settings, FeatureSpec(common_categories=1))
     saved = SavedModels.publish(spark, str(tmp_path), fitted)
     loaded = [saved.classifier(model) for model in saved.models()]
     weights = [np.roll([row.coefficient for row in sorted(own.coefficients(spark).collect())], -1) for own in loaded]
@@ -126,7 +126,7 @@ def test_half_a_million_categories_are_fitted_without_broadcasting_their_weights
     assert classifier.report.stop == "converged" and classifier.report.gap_bound <= 0.01 * classifier.report.objective
     assert classifier.coefficients(spark).count() == 510_006
     assert classifier.transform(rows).where("prediction = price_tier").count() == 260_000
-    assert len(classifier.weights) == encoder.MAX_SHIPPED_FEATURES + 1 and max(sizes) < 9 * len(classifier.weights)
+    assert len(classifier.weights) == FeatureSpec().common_categories + 1 and max(sizes) < 9 * len(classifier.weights)
 
 
 def test_a_saved_model_scores_like_the_original(spark, rows, tmp_path):
@@ -207,6 +207,15 @@ def test_tuning_scores_the_whole_grid_and_saves_its_first_best_setting(spark, da
     assert tuple(getattr(saved, name) for name in axes) == best
 
 
+def test_premiums_are_the_same_whether_the_names_are_shipped_or_stay_in_ranges(spark, tiny_data_dir):
+    specs = (replace(models.WITH_NAMES, common_categories=count) for count in (20, 10_000))
+    found = (models.card_premiums(spark, tiny_data_dir, spec=spec).toPandas() for spec in specs)
+    in_ranges, shipped = (own.set_index("name").sort_index() for own in found)
+    names = run_sql(labels_sql.GROUP_SPLIT, tiny_data_dir).to_pandas().name
+    assert dict(in_ranges.n_printings) == dict(names.value_counts())
+    assert np.linalg.norm(in_ranges.premium - shipped.premium) < 0.1 * np.linalg.norm(shipped.premium)
+
+
 def test_streamed_scores_rank_the_priced_rows_well(spark, data_dir):
     tiers = run_sql(labels_sql.BALANCED_WEIGHTS, data_dir).to_pandas()
     scores = streams.stream_score_printings(spark, data_dir).toPandas().merge(tiers)

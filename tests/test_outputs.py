@@ -43,11 +43,11 @@ def test_no_output_of_a_stopped_run_counts_as_finished(spark, tmp_path):
     with OutputFolder(spark, f"{tmp_path}//odd, 100% name/").run() as folder:
         for name in ("first.json", "second.json"):
             folder.write_document(name, {"run": 1})
-    with pytest.raises(Stop), folder.run():
-        folder.write_document("first.json", {"run": 2})
+    with pytest.raises(Stop), folder.run(2):
+        folder.write_document("second.json", {"run": 2})
         raise Stop
     assert not (folder.finished_run() or folder.holds("first.json") or folder.holds("second.json"))
-    with folder.run():
+    with folder.run(2):
         folder.write_document("first.json", {"run": 3})
     assert (folder.read_document("first.json"), folder.holds("second.json")) == ({"run": 3}, False)
 
