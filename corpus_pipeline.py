@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the standard tables.
-All but the last return the documents' own columns. Odd rows fare as each stage's operator describes.
+All but the last return the documents' own columns. Odd rows fare as each stage's operator describes. Every
+stage takes a text of any length whole, in up to about 30 times its size of memory, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
