@@ -29,8 +29,8 @@ class Rules:
     """The limits that a text must keep.
 
     A language's band runs from ``lower_fence`` interquartile ranges of log perplexity below its first quartile to
-    ``upper_fence`` above its third. The range counts as at least ``min_range``, so that a mass of copies can't
-    close the band on all other texts.
+    ``upper_fence`` above its third. The range is that of the reworded perplexities, which shared passages don't
+    stretch. It counts as at least ``min_range``, so that a mass of copies can't close the band on all other texts.
 
     Counting and scoring each go in up to ``passes``, which trade time for disk and change no result.
     """
@@ -78,10 +78,13 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     """Quartiles of all texts, from a histogram in steps of 0.01 that has a few thousand rows per language at most."""
-    histogram = measured.groupBy("lang", F.round("log_perplexity", 2).alias("step")).count()
-    quartiles = histogram.groupBy("lang").agg(F.percentile("step", [0.25, 0.75], F.col("count")).alias("quartiles"))
-    first, third = F.col("quartiles")[0], F.col("quartiles")[1]
-    spread = F.greatest(third - first, F.lit(rules.min_range))
+    names = ["log_perplexity", "log_reworded"]
+    steps = measured.unpivot("lang", names, "measure", "value")
+    histogram = steps.groupBy("lang", "measure", F.round("value", 2).alias("step")).count()
+    of_each = (f"percentile(if(measure = '{name}', step, NULL), array(0.25, 0.75), count) AS {name}" for name in names)
+    quartiles = histogram.groupBy("lang").agg(*map(F.expr, of_each))
+    first, third = F.col("log_perplexity")[0], F.col("log_perplexity")[1]
+    spread = F.greatest(F.expr("log_reworded[1] - log_reworded[0]"), F.lit(rules.min_range))
     low, high = first - rules.lower_fence * spread, third + rules.upper_fence * spread
     return quartiles.select("lang", low.alias("low"), high.alias("high"))
 
