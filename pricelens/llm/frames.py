@@ -21,7 +21,9 @@ from pricelens.sources.documents import locate
 from pricelens.workspace import cores, materialize
 
 # The text whose words or windows one task can sort in memory.
-TEXT_BYTES_PER_SHARD = 8 << 20
+TEXT_BYTES_PER_SHARD = 4 << 20
+# A set of hashes of any size is broadcast as those of this many slots that it falls in.
+FILTER_SLOTS = 1 << 22
 # Stored partitions that are smaller than this on average are read several to a task.
 STORED_BYTES_PER_TASK = 8 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -200,6 +202,13 @@ def _value_bytes(field: StructField) -> Column:
     return 8 + 8 * F.zeroifnull(F.array_size(field.name)) if isinstance(field.dataType, ArrayType) else F.lit(8)
 
 
+def split_by_listing(rows: DataFrame, digest: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``digest`` may be in the one column of ``listed``, and the others, without shuffling either."""
+    slots = F.broadcast(listed.select(F.pmod(*listed.columns, F.lit(FILTER_SLOTS)).alias("slot")).distinct())
+    in_slot = F.pmod(digest, F.lit(FILTER_SLOTS)) == slots["slot"]
+    return rows.join(slots, in_slot, "left_semi"), rows.join(slots, in_slot, "left_anti")
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on the keys alone, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

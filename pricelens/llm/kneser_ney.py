@@ -19,16 +19,11 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import GOLDEN, mix, opens_run, run_sums, sorted_hashes
 from pricelens.llm.exchange import BLOCKS, Exchange, decoded, encoded, table_of
-from pricelens.llm.frames import batch_maker, map_texts, scratch_tables
+from pricelens.llm.frames import TEXT_BYTES_PER_SHARD, batch_maker, map_texts, scratch_tables, split_by_listing
 from pricelens.llm.hash_arrays import HashArrays
 from pricelens.llm.words import Words
 from pricelens.workspace import cores
 
-# The text whose trigrams one task sorts in memory.
-TEXT_BYTES_PER_SHARD = 4 << 20
-# Texts are hashed into this many slots, and those of the slots that hold copies are broadcast.
-COPY_SLOTS = 1 << 22
-
 # Words travel as 40 bits of their hash, of which 0 marks the edge of a text.
 _WORD_SHIFT, _EDGE = np.uint64(24), np.uint64(0)
 # The bits that tell a shard's keys apart. At any size of corpus, about one lookup in a million finds a wrong entry.
@@ -117,12 +112,11 @@ def count_model(texts: DataFrame, passes: int, shards: int, keep: Callable[[Data
 
 
 def _without_copies(texts: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each different row once. Only the texts of slots that hold copies are shuffled for that."""
+    """Each different row once. Only the texts that may have copies are shuffled for that."""
     digest = F.xxhash64(*texts.columns)
-    copied = texts.groupBy(digest.alias("digest")).count().where("count > 1")
-    slots = F.broadcast(keep(copied.select(F.pmod("digest", F.lit(COPY_SLOTS)).alias("slot")).distinct()))
-    in_slot = F.pmod(digest, F.lit(COPY_SLOTS)) == F.col("slot")
-    return texts.join(slots, in_slot, "left_anti").union(keep(texts.join(slots, in_slot, "left_semi").distinct()))
+    copied = keep(texts.groupBy(digest.alias("digest")).count().where("count > 1").drop("count"))
+    suspects, others = split_by_listing(texts, digest, copied)
+    return others.union(keep(suspects.distinct()))
 
 
 def _share_of_trigrams(part: pa.RecordBatch, turn: int, passes: int, exchange: Exchange) -> Iterator[list]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.frames import uniform, unused_name
 from pricelens.llm.words import WORD
-from pricelens.operators.joins import lookup, with_group_values
+from pricelens.operators.joins import broadcast_if_small, lookup, with_group_values
 from pricelens.workspace import materialize
 
 # The mean number of residuals that meet at a node of the reduction tree.
@@ -51,12 +51,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``plan_mix`` says."""
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-    taken = _rounded_documents(docs, recipe).where("copies > 0")
-    taken = taken.select(F.struct("doc_id", "identity").alias(key), F.col("copies").alias(copies))
-    keyed = docs.withColumn(key, F.struct("doc_id", _identity(recipe)))
-    repeated = lookup(keyed, taken, [key], "inner").withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return repeated.drop(key, copies)
+    identity, copies = unused_name(docs, "identity"), unused_name(docs, "copies")
+    taken = _rounded_documents(docs, recipe).where("copies > 0").select("doc_id", "identity", "copies")
+    taken = broadcast_if_small(materialize(taken.toDF("doc_id", identity, copies)))
+    keyed = docs.withColumn(identity, _identity(recipe))
+    counted = lookup(keyed, taken, ["doc_id", identity], "inner", match_nulls=True)
+    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(identity, copies)
 
 
 def _identity(recipe: Recipe) -> Column:

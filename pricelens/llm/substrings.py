@@ -7,6 +7,7 @@ names the reference blocks worth parsing against. The index only routes: every s
 
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -14,26 +15,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import bounds_of, covered, expand, from_binary, opens_run, salted, to_binary
+from pricelens.llm.arrays import bounds_of, covered, expand, opens_run, salted, sorted_hashes, to_binary
+from pricelens.llm.exchange import BLOCKS, Exchange, opened, table_of
 from pricelens.llm.frames import (
     batch_maker,
     ids_and_texts,
     map_texts,
     per_shard,
     settle,
+    split_by_listing,
     text_shards,
     unused_name,
     with_text_columns,
 )
 from pricelens.llm.relative_lz import ReferenceBlock
 from pricelens.llm.words import Words
-from pricelens.operators.joins import lookup
+from pricelens.operators.joins import lookup, lookup_evenly
 
 # The windows that start in one block.
 BLOCK_WINDOWS = 256
 
 _ROUTES = "doc_id long, block int, reference_id long, reference_block int"
-_INDEX = "shard int, prints binary, doc_ids binary, blocks binary, routes binary"
 
 
 def remove_duplicate_spans(docs: DataFrame, width: int = 13, with_counts: bool = True) -> DataFrame:
@@ -50,7 +52,8 @@ def remove_duplicate_spans(docs: DataFrame, width: int = 13, with_counts: bool =
     found = by_document.agg(F.collect_set(F.struct("start", "end")).alias(spans))
     found = settle(found.select(F.struct("doc_id", "text_hash").alias(key), spans))
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    marked = lookup(docs.withColumn(key, own_key), found, [key])
+    touched, others = split_by_listing(docs, F.xxhash64(own_key), found.select(F.xxhash64(key).alias("digest")))
+    marked = lookup(touched.withColumn(key, own_key), found, [key]).unionByName(others, allowMissingColumns=True)
     added = ["text string", "n_words long", "n_removed long"][: 3 if with_counts else 1]
     cut = with_text_columns(marked, lambda part: _cut_spans(part)[: len(added)], ", ".join(added), spans=F.col(spans))
     return cut.drop(key, spans)
@@ -62,11 +65,15 @@ def duplicate_spans(docs: DataFrame, width: int = 13) -> DataFrame:
         raise ValueError("width must be positive.")
     texts = ids_and_texts(docs, F.xxhash64("text").alias("text_hash")).where(F.col("doc_id").isNotNull())
     routes = settle(_routes(texts.drop("text_hash"), width))
-    blocks = map_texts(texts, partial(_blocks, width=width), "doc_id long, block int, text_hash long, words binary")
+    references = routes.selectExpr("reference_id AS doc_id", "reference_block AS block")
+    blocks = _routed_blocks(texts, routes.select("doc_id", "block").union(references), width)
     targets = lookup(routes, blocks, ["doc_id", "block"], "inner").selectExpr(
-        "reference_id AS doc_id", "reference_block AS block", "struct(doc_id, block, text_hash, words) AS target"
+        "reference_id AS doc_id",
+        "reference_block AS block",
+        "xxhash64(doc_id, block) AS draw",
+        "struct(doc_id, block, text_hash, words) AS target",
     )
-    pairs = lookup(targets, blocks, ["doc_id", "block"], "inner")
+    pairs = lookup_evenly(targets, blocks, ["doc_id", "block"], references, "inner").drop("draw")
     schema = "doc_id long, text_hash long, start long, end long"
     to_batch = batch_maker(schema)
 
@@ -88,6 +95,16 @@ def duplicate_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     return pairs.mapInArrow(parse, schema)
 
 
+def _routed_blocks(texts: DataFrame, routed: DataFrame, width: int) -> DataFrame:
+    """The ``words`` of the blocks at either end of a route, and of few others."""
+
+    def likely(rows: DataFrame, *key: str) -> DataFrame:
+        return split_by_listing(rows, F.xxhash64(*key), routed.select(F.xxhash64(*key).alias("digest")))[0]
+
+    schema = "doc_id long, block int, text_hash long, words binary"
+    return likely(map_texts(likely(texts, "doc_id"), partial(_blocks, width=width), schema), "doc_id", "block")
+
+
 def _blocks(part: pa.RecordBatch, width: int) -> Iterator[list]:
     words = Words(part["text"])
     owners, blocks = expand(-(-np.maximum(words.counts - width + 1, 0) // BLOCK_WINDOWS))
@@ -102,61 +119,41 @@ def _routes(texts: DataFrame, width: int) -> DataFrame:
 
     Repeats within a slice of the input are routed on the spot. Only the least document that holds a window there
     enters the index, once for each of its blocks with that window, as another slice may have an earlier holder.
-    So a window that a third of the corpus shares has one document's entries per slice, and many references.
+    The same happens at every step on the way to its shard, so a window that a third of the corpus shares crowds none.
     Two different windows with one 64-bit fingerprint can cost a route, but can never remove a word wrongly.
     """
     shards = text_shards(texts)
-    index = map_texts(texts, partial(_index_entries, width=width, shards=shards), _INDEX)
+    by_window = Exchange(shards, itemgetter(0), _first_holders)
+    by_block = Exchange(shards, lambda routes: salted(routes[0], routes[1]), _different)
+    index = map_texts(texts, lambda part: [by_window.sent(_first_holders(_index_entries(part, width)))], BLOCKS)
+
+    def send_routes(entries: np.ndarray) -> list:
+        return [by_block.sent(entries[1:-1].compress(entries[-1], axis=1))]
+
     # Every shard that holds one of a block's windows finds its route, so routes stay packed until each is left once.
-    found = per_shard(index, shards, partial(_route_shard, shards=shards), "shard int, routes binary")
-    return per_shard(found, shards, lambda own: [_different_rows(_routes_in(own)).T], _ROUTES)
+    found = by_block.delivered(by_window.in_shards(by_window.delivered(index), send_routes))
+    return per_shard(found, shards, lambda own: [_different(opened(own)).view(np.int64)], _ROUTES)
 
 
-def _index_entries(part: pa.RecordBatch, width: int, shards: int) -> Iterator[list]:
-    """One row for each shard: its windows' first holders in this slice, and a share of the slice's own routes."""
+def _index_entries(part: pa.RecordBatch, width: int) -> np.ndarray:
+    """A table of each window's fingerprint, id and block, with room for a reference's id and block and a mark."""
     words = Words(part["text"])
     firsts, prints = words.windows(width)
     owners = words.owners[firsts]
-    doc_ids = part["doc_id"].to_numpy()[owners]
-    blocks = ((firsts - words.bounds[owners]) // BLOCK_WINDOWS).astype(np.int32)
-    is_first, routes = _first_holders(prints, doc_ids, blocks)
-    order, homes, bounds = _by_shard(prints[is_first], shards)
-    shares = np.linspace(0, len(routes), len(bounds)).astype(np.int64)
-    packed = (to_binary(column[is_first][order], bounds) for column in (prints, doc_ids, blocks))
-    yield [homes, *packed, to_binary(routes.ravel(), 4 * shares)]
-
-
-def _route_shard(entries: pa.Table, shards: int) -> Iterator[list]:
-    kinds = {"prints": np.uint64, "doc_ids": np.int64, "blocks": np.int32}
-    _, found = _first_holders(*(from_binary(entries[name], kind)[0] for name, kind in kinds.items()))
-    routes = np.concatenate([found, _routes_in(entries)])
-    order, homes, bounds = _by_shard(salted(routes[:, 0].astype(np.uint64), routes[:, 1]), shards)
-    yield [homes, to_binary(routes[order].ravel(), 4 * bounds)]
-
-
-def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that groups hashes by shard, those shards, and their bounds.
-
-    The order is stable, which keeps equal ids and blocks together, where the shuffle's compression removes them.
-    """
-    homes = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    opens = np.flatnonzero(opens_run(homes[order]))
-    return order, homes[order[opens]].astype(np.int32), np.append(opens, len(order))
-
-
-def _routes_in(rows: pa.Table) -> np.ndarray:
-    return from_binary(rows["routes"], np.int64)[0].reshape(-1, 4)
+    blocks = (firsts - words.bounds[owners]) // BLOCK_WINDOWS
+    return table_of(prints, part["doc_id"].to_numpy()[owners], blocks, 0, 0, 0)
 
 
-def _different_rows(table: np.ndarray) -> np.ndarray:
-    return pd.DataFrame(table).drop_duplicates().to_numpy()
+def _different(table: np.ndarray, from_column: int = 0) -> np.ndarray:
+    return table.compress(~pd.DataFrame(table[from_column:].T).duplicated().to_numpy(), axis=1)
 
 
-def _first_holders(prints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries stand for each fingerprint's least document, one per block, and the routes from later ones."""
-    order = np.argsort(prints)
-    opens = opens_run(prints[order])
+def _first_holders(table: np.ndarray) -> np.ndarray:
+    """Leave each fingerprint's least document, once per block. Later ones become routes to it, and are marked so."""
+    windows, routes = (table.compress(table[-1] == mark, axis=1) for mark in (0, 1))
+    prints, doc_ids, blocks = windows[0], windows[1].view(np.int64), windows[2]
+    order, in_order = sorted_hashes(prints)
+    opens = opens_run(in_order)
     shared = ~(opens & np.roll(opens, -1))
     entries, opens = order[shared], opens[shared]
     groups, starts = opens.cumsum() - 1, np.flatnonzero(opens)
@@ -166,9 +163,8 @@ def _first_holders(prints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray)
     is_first[entries] = entries == holders[groups]
     elsewhere = entries[~later & (blocks[entries] != blocks[holders][groups])]
     is_first[elsewhere] = ~pd.DataFrame({"print": prints[elsewhere], "block": blocks[elsewhere]}).duplicated()
-    targets, references = entries[later], holders[groups[later]]
-    routes = np.column_stack([doc_ids[targets], blocks[targets], doc_ids[references], blocks[references]])
-    return is_first, _different_rows(routes)
+    found = table_of(*windows[:3, entries[later]], *windows[1:3, holders[groups[later]]], 1)
+    return np.hstack([windows.compress(is_first, axis=1), _different(np.hstack([routes, found]), from_column=1)])
 
 
 def _cut_spans(part: pa.RecordBatch) -> list:

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm import components
+from pricelens.llm import components, exchange
 from pricelens.llm.mixing import Recipe, plan_mix
 from pricelens.llm.quality_rules import apply_quality_rules
+from pricelens.llm.substrings import remove_duplicate_spans
 from pricelens.llm.urls import judge_urls
 from pricelens.operators import joins
 from tests.builders import bag
@@ -57,3 +58,10 @@ def test_a_huge_star_moves_to_its_root_in_many_tasks(rows, table, largest_task):
     edges = rows.selectExpr("id + 1000 AS node", "key + 1 AS root").union(table("node bigint, root bigint", [(1, 0)]))
     assert components._large_star(edges).where("root = 0").count() == ROWS * 2 // 3 + 1
     assert largest_task() < 0.25
+
+
+def test_a_passage_of_most_documents_is_routed_in_steps_and_parsed_in_many_tasks(rows, largest_task, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 2)
+    docs = rows.coalesce(2).selectExpr("id AS doc_id", "if(key = 0, 'a b c d e f g h i j k l m ', '') || id AS text")
+    assert bag(remove_duplicate_spans(docs), "n_removed") == {(13,): ROWS * 2 // 3 - 1, (0,): ROWS // 3 + 1}
+    assert largest_task() < 0.25

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pricelens.llm import exchange, kneser_ney
+from pricelens.llm import exchange, frames
 from pricelens.llm.quality_rules import apply_quality_rules
 from pricelens.llm.queries import RULES
 from tests.builders import bag
@@ -96,7 +96,7 @@ def test_the_plain_model_is_a_distribution(rows):
 @pytest.mark.parametrize("passes, fan_out", [(1, 256), (2, 3)], ids=["direct", "in_passes_and_steps"])
 def test_measures_and_perplexities_equal_the_plain_ones(table, rows, monkeypatch, passes, fan_out):
     monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
-    monkeypatch.setattr(kneser_ney, "COPY_SLOTS", 4)
+    monkeypatch.setattr(frames, "FILTER_SLOTS", 4)
     monkeypatch.setattr("pricelens.llm.quality_rules.plan_passes", lambda *_: (passes, 7))
     judged = apply_quality_rules(with_clashing_columns(table(DOCS, rows)).repartition(3))
     assert bag(judged, *judged.columns[:7]) == Counter((doc_id, *base_measures(text)) for doc_id, text, *_ in rows)
@@ -131,7 +131,7 @@ def test_a_text_of_several_megabytes_is_measured_whole(table):
 
 def test_a_slice_sends_few_blocks_however_many_shards_there_are():
     keys = np.sort(np.random.default_rng(0).integers(2**64, size=(1, 100_000), dtype=np.uint64))
-    terabyte = exchange.Exchange(10**12 // kneser_ney.TEXT_BYTES_PER_SHARD, lambda table: table[0], lambda table: table)
+    terabyte = exchange.Exchange(10**12 // frames.TEXT_BYTES_PER_SHARD, lambda table: table[0], lambda table: table)
     for step in range(terabyte.last_step() + 1):
         shards, blocks = terabyte.sent(keys, step)
         assert len(blocks) <= exchange.FAN_OUT and (np.hstack(list(map(exchange.decoded, blocks))) == keys).all()
