@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.sources.documents import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
@@ -38,9 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def as_parquet(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for readers that each need only a few columns or more tasks than ``rows`` has."""
+    """Like ``materialize``, for readers that each need only a few columns or more tasks than ``rows`` has.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    files, location = locate(rows.sparkSession, path)
+    files.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
