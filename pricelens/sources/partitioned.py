@@ -39,7 +39,8 @@ class PartitionedTable:
     ):
         self.spark, self.schema, self.column = spark, schema, column
         self.columns = StructType.fromDDL(schema).names
-        self.part_of = (F.col(column) if part_of is None else part_of).cast("string").alias(column)
+        part = (F.col(column) if part_of is None else part_of).cast("string")
+        self.part_of = F.coalesce(part, F.lit("none")).alias(column)
         self._folder, self._name, self._staged = OutputFolder(spark, folder), name, f"{name}_staged"
         self.path = f"{self._folder.path}/{name}"
 

@@ -85,7 +85,7 @@ def test_a_partition_is_written_whole_or_not_at_all_and_never_doubled(spark, tab
 @pytest.mark.parametrize("parts_by_name", [100, 0], ids=["filtered", "joined"])
 def test_upserts_replace_whole_keys_and_only_their_partitions(spark, table, tmp_path, monkeypatch, parts_by_name):
     monkeypatch.setattr("pricelens.sources.partitioned.MAX_PARTS_BY_NAME", parts_by_name)
-    stored = PartitionedTable(spark, str(tmp_path), "pairs", PAIRS, "size", F.zeroifnull(F.length("k")))
+    stored = PartitionedTable(spark, str(tmp_path), "pairs", PAIRS, "size", F.length("k"))
     stored.upsert(table(PAIRS, [("a", 1), ("a", 1), ("b", 2), (None, 3), ("long", 4)]), ["k"])
     untouched = files_in(tmp_path / "pairs" / "size=4")
     stored.upsert(table(PAIRS, [("a", 5), (None, 6), ("c", 7)]), ["k"])
