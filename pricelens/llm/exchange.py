@@ -18,6 +18,8 @@ from pricelens.llm.frames import per_shard
 # No table is cut into more blocks than this. Beyond as many shards, blocks are merged and passed on in steps.
 FAN_OUT = 256
 BLOCKS = "shard int, block binary"
+# From this many rows on, it pays to give each byte position a Huffman code of its own.
+_ROWS_WORTH_OWN_CODES = 4096
 
 
 def table_of(*columns) -> np.ndarray:
@@ -26,18 +28,18 @@ def table_of(*columns) -> np.ndarray:
 
 
 def encoded(table: np.ndarray) -> bytes:
-    """A table as a block. Each byte position that a column uses is compressed on its own.
+    """A table as a block. Its columns are laid out by the byte positions that they use, which compresses well.
 
     The first column should be about sorted, since only the bits in which its neighbours differ are kept.
     """
     table = table.copy()
     table[0, 1:] ^= table[0, :-1]
     widths = [max(int(top).bit_length() + 7, 8) // 8 for top in table.max(axis=1, initial=0)]
-    stream = zstandard.ZstdCompressor(1).compressobj(sum(widths) * table.shape[1])
-    parts = [bytes([len(widths), *widths])]
-    for column, width in zip(table.view(np.uint8).reshape(*table.shape, 8), widths):
-        for plane in np.ascontiguousarray(column[:, :width].T):
-            parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    octets = table.view(np.uint8).reshape(*table.shape, 8)
+    planes = np.concatenate([column[:, :width].T.ravel() for column, width in zip(octets, widths)])
+    stream, parts = zstandard.ZstdCompressor(1).compressobj(planes.size), [bytes([len(widths), *widths])]
+    for piece in np.split(planes, sum(widths) if table.shape[1] >= _ROWS_WORTH_OWN_CODES else 1):
+        parts += [stream.compress(piece), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import bounds_of, opens_run
-from pricelens.llm.exchange import Exchange, decoded, encoded, opened
+from pricelens.llm.arrays import bounds_of, opens_run, sorted_hashes
+from pricelens.llm.exchange import Exchange, decoded, encoded, opened, table_of
 from pricelens.llm.frames import batch_maker, map_texts, per_shard, scratch_tables, settle
 
 # A question holds some of its asker's sorted keys, from place ``start`` on. A reply has the places of those found.
@@ -108,23 +108,22 @@ def _questions(asker: int, keys: np.ndarray, exchange: Exchange, step: int) -> l
 
 
 def _answer(questions: pa.Table, held: pa.Table, passes_on: bool) -> list:
-    arrays, askers, replies = [decoded(block) for block in held["block"].to_pylist()], [], []
-    if passes_on and arrays:
-        (asked,), entries = _different(opened(questions)), np.hstack(arrays)
-        entries[0] = asked[entries[0]]
-        arrays = [entries[:, np.argsort(entries[0])]]
-    for question in questions.to_pylist():
-        (keys,), found = decoded(question["block"]), []
-        for entries in arrays:
-            low, high = np.searchsorted(keys, entries[0, 0]), np.searchsorted(keys, entries[0, -1], "right")
-            places = np.searchsorted(entries[0], keys[low:high])
-            hits = np.flatnonzero(entries[0, places] == keys[low:high])
-            found.append(entries.take(places[hits], axis=1))
-            found[-1][0] = question["start"] + low + hits
-        if any(part.size for part in found):
-            askers.append(question["asker"])
-            replies.append(encoded(np.hstack(found)))
-    return [askers, replies]
+    if not (len(questions) and len(held)):
+        return [[], []]
+    entries, asked = opened(held), [decoded(block)[0] for block in questions["block"].to_pylist()]
+    if passes_on:
+        entries[0] = _different(np.concatenate(asked))[0, entries[0]]
+    # The arrays are sorted in runs, which a stable sort only merges.
+    merged, (order, keys) = np.argsort(entries[0], kind="stable"), sorted_hashes(np.concatenate(asked))
+    stored, matches = entries[0].take(merged), np.full(len(keys), -1, np.int32)
+    places = np.searchsorted(stored[:-1], keys)
+    hits = np.flatnonzero(stored.take(places) == keys)
+    matches[order.take(hits)] = merged.take(places.take(hits))
+    replies = []
+    for start, own in zip(questions["start"].to_pylist(), np.split(matches, bounds_of(list(map(len, asked)))[1:])):
+        hits = np.flatnonzero(own >= 0)
+        replies.append(encoded(table_of(start + hits, *entries[1:].take(own.take(hits), axis=1))))
+    return [questions["asker"].to_numpy(), replies]
 
 
 def _packed(part: pa.RecordBatch) -> bytes:

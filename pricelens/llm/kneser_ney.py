@@ -41,7 +41,8 @@ def language_key() -> Column:
 
 
 def _key(language: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    return reduce(lambda keys, word: mix(keys + word), reversed(words), language)
+    """The words are hashes already, and only a key's high bits are used, so multiplying mixes them enough."""
+    return reduce(lambda keys, word: (keys + word) * GOLDEN, reversed(words), language)
 
 
 def _shortened(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -84,7 +85,7 @@ def count_model(texts: DataFrame, passes: int, shards: int, keep: Callable[[Data
     Trigrams are summed in each slice and then sharded by their last two words, which is what the bigrams'
     continuation counts need. Passes only save disk: each reads the whole corpus and shuffles its share of them.
     """
-    by_pair = Exchange(shards, lambda grams: mix(grams[0] * GOLDEN + grams[1]), _merged_trigrams)
+    by_pair = Exchange(shards, lambda grams: _key(_EDGE, grams[1], grams[0]), _merged_trigrams)
     by_key, to_blocks = Exchange(shards, itemgetter(0), _merged_entries), batch_maker(BLOCKS)
 
     def count_share(turn: int) -> DataFrame:
@@ -138,7 +139,7 @@ def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
 def _merged_trigrams(grams: np.ndarray) -> np.ndarray:
     """Sum a table of third, second and first word, language and count. The order it gets makes its blocks small."""
     third, second, first, language, counts = grams
-    own = mix((third * GOLDEN + second) * GOLDEN + first + language)
+    own = _key(language, first, second, third)
     order = language << np.uint64(61) | third >> np.uint64(26) << np.uint64(47) | own >> np.uint64(17)
     _, examples, counts = _sum_by(order, counts)
     return np.vstack([grams[:4].take(examples, axis=1), counts])
@@ -213,42 +214,49 @@ class _Grams(NamedTuple):
 def _looked_up(keys: np.ndarray, owners: np.ndarray, found: np.ndarray) -> tuple[list[_Grams], np.ndarray]:
     """The n-grams of 0 to 3 words and the census, from the ``found`` entries among the sorted different keys."""
     (order, keys), size = sorted_hashes(keys), len(owners)
-    opens = opens_run(keys)
+    opens, order = opens_run(keys), order.astype(np.min_scalar_type(-len(keys)))
     # Column 0 stands for an n-gram without an entry: it occurs once, and so has one extension.
-    entries = np.hstack([[[1.0], [1.0], [0.0], [0.0], [0.0]], found[1:]])
-    columns = np.zeros(np.count_nonzero(opens), np.int32)
-    columns[found[0].view(np.int64)] = np.arange(1, found.shape[1] + 1)
-    columns = columns[opens.cumsum() - 1]
-    further = np.flatnonzero(order >= 3 * size)
-    languages, census = np.split(entries[:, columns[further[np.argsort(order[further])]]], [-3], axis=1)
+    entries = np.hstack([[[1], [1], [0], [0], [0]], found[1:].view(np.int64)], dtype=np.float32)
+    columns = np.zeros(np.count_nonzero(opens) + 1, np.int32)
+    columns[found[0].view(np.int64) + 1] = np.arange(1, found.shape[1] + 1)
+    columns, kinds = columns.take(opens.cumsum()), (order // size).astype(np.int8)
+    further = np.flatnonzero(kinds >= 3)
+    languages, census = np.split(entries[:, columns[further[np.argsort(order[further])]]].astype(float), [-3], axis=1)
     orders = [_Grams(owners, np.empty(0), languages)]
-    for start in range(0, 3 * size, size):
-        own = np.flatnonzero((order >= start) & (order < start + size))
-        places, at = order[own] - start, np.empty(size, np.int64)
-        new = opens[own] | opens_run(owners[places])
-        at[places] = new.cumsum() - 1
-        # A trigram is no context, so only its count is needed.
-        needed = entries[:1] if start == 2 * size else entries
-        orders.append(_Grams(at, places[new], needed.take(columns[own[new]], axis=1)))
+    # A trigram is no context, so only its count is needed.
+    for kind, needed in enumerate([entries, entries, entries[:1]]):
+        own = np.flatnonzero(kinds == kind)
+        places, at = order.take(own) - np.int64(kind * size), np.empty(size, np.int64)
+        new = opens.take(own) | opens_run(owners.take(places))
+        at[places], firsts = new.cumsum() - 1, np.flatnonzero(new)
+        orders.append(_Grams(at, places.take(firsts), needed.take(columns.take(own.take(firsts)), axis=1)))
     return orders, census.T
 
 
-def _smoothed(
-    counts: np.ndarray,
-    own: np.ndarray,
-    context_of: np.ndarray,
-    contexts: np.ndarray,
-    census: np.ndarray,
-    lower: np.ndarray,
-) -> np.ndarray:
-    """The chance of each of the texts' n-grams, once their ``own`` part is taken from them and from their contexts."""
-    discounts, (_, totals, repeated, twos, more) = _discounts(census), contexts
-    left = np.maximum(counts - own, 0)
-    before, after = (discounts[np.minimum(values, 3).astype(np.intp)] for values in (counts, left))
-    spare = discounts[1] * (totals - repeated) + discounts[2] * twos + discounts[3] * more
-    spare = (spare - np.bincount(context_of, before - after, len(totals)))[context_of]
-    totals = (totals - np.bincount(context_of, counts - left, len(totals)))[context_of]
-    return np.where((totals > 0) & (spare > 0), (left - after + spare * lower) / np.maximum(totals, 1), lower)
+class _Order:
+    """One order of the model as some texts see it: their n-grams with their contexts, and the lower order's chances."""
+
+    def __init__(self, grams: _Grams, context_of: np.ndarray, contexts: _Grams, census: np.ndarray, lower: np.ndarray):
+        self._counts, self._context_of, self._lower = grams.entries[0], context_of, lower
+        _, self._totals, repeated, twos, more = contexts.entries
+        _, of_one, of_two, of_more = self._discounts = _discounts(census).astype(np.float32)
+        self._spare = of_one * (self._totals - repeated) + of_two * twos + of_more * more
+        self._taken = self._discount(self._counts)
+
+    def _discount(self, counts: np.ndarray) -> np.ndarray:
+        return self._discounts.take(counts.astype(np.intp), mode="clip")
+
+    def chances(self, own: np.ndarray) -> np.ndarray:
+        """The chance of each n-gram, once its text's ``own`` part is taken from it and from its context."""
+        own = np.minimum(own, self._counts, dtype=np.float32)
+        left = self._counts - own
+        taken = self._discount(left)
+        spare, totals = (
+            (whole - np.bincount(self._context_of, part, len(whole))).astype(np.float32).take(self._context_of)
+            for whole, part in ((self._spare, self._taken - taken), (self._totals, own))
+        )
+        smoothed = (left - taken + spare * self._lower) / np.maximum(totals, 1)
+        return np.where((totals > 0) & (spare > 0), smoothed, self._lower)
 
 
 def log_perplexities(words: Words, languages: pa.Array, found: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
@@ -258,13 +266,14 @@ def log_perplexities(words: Words, languages: pa.Array, found: np.ndarray, shard
     any of the text's own trigrams, wherever else they occur. Texts that repeat its wording can't lower that one.
     """
     bounds = words.bounds + np.arange(len(words.bounds))
-    grams, owners = Trigrams.of(words, languages), np.repeat(np.arange(len(words.counts)), words.counts + 1)
+    grams = Trigrams.of(words, languages)
+    owners = np.repeat(np.arange(len(languages), dtype=np.int32), np.diff(bounds))
     (texts, singles, pairs, triples), census = _looked_up(grams.keys(shards), owners, found)
     # The context of a text's first word is the edge, which is also at its end.
     previous = np.arange(len(owners)) - 1
     previous[bounds[:-1]] = bounds[1:] - 1
 
-    is_inner, pair_of = grams.second[triples.places] != _EDGE, pairs.at[triples.places]
+    is_inner, pair_of = (grams.second != _EDGE)[triples.places], pairs.at[triples.places]
     single_of, text_of = singles.at[pairs.places], owners[singles.places]
     own_triples = np.bincount(triples.at)
     own_pairs = np.bincount(pair_of, ~is_inner | (triples.entries[0] <= own_triples))
@@ -272,11 +281,11 @@ def log_perplexities(words: Words, languages: pa.Array, found: np.ndarray, shard
     _, totals, repeated, twos, more = texts.entries
     vocabulary = totals - repeated + twos + more - np.bincount(text_of, singles.entries[0] <= own_singles)
 
-    evenly = 1 / (np.maximum(vocabulary, 0) + 1)
-    of_singles = _smoothed(singles.entries[0], own_singles, text_of, texts.entries, census[0], evenly[text_of])
-    around_pairs = singles.at[previous[pairs.places]], singles.entries, census[1], of_singles[single_of]
-    of_pairs, reworded = (_smoothed(pairs.entries[0], own, *around_pairs) for own in (own_pairs, np.bincount(pair_of)))
-    around_triples = pairs.at[previous[triples.places]], pairs.entries, census[2], of_pairs[pair_of]
-    of_triples = np.where(is_inner, _smoothed(triples.entries[0], own_triples, *around_triples), around_triples[-1])
+    evenly = (1 / (np.maximum(vocabulary, 0) + 1)).astype(np.float32)
+    of_singles = _Order(singles, text_of, texts, census[0], evenly[text_of]).chances(own_singles)
+    bigrams = _Order(pairs, singles.at[previous][pairs.places], singles, census[1], of_singles[single_of])
+    of_pairs, reworded = bigrams.chances(own_pairs)[pair_of], bigrams.chances(np.bincount(pair_of))
+    trigrams = _Order(triples, pairs.at[previous][triples.places], pairs, census[2], of_pairs)
+    of_triples = np.where(is_inner, trigrams.chances(own_triples), of_pairs)
     surprises = -np.log(of_triples)[triples.at], -np.log(reworded)[pairs.at]
-    return tuple(run_sums(values, bounds) / (words.counts + 1) for values in surprises)
+    return tuple(run_sums(values.astype(float), bounds) / (words.counts + 1) for values in surprises)

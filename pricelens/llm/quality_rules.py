@@ -40,7 +40,7 @@ class Rules:
     lower_fence: float = 3.0
     upper_fence: float = 3.0
     min_range: float = 0.25
-    passes: int = 6
+    passes: int = 5
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:

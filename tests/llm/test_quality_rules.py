@@ -102,7 +102,7 @@ def test_measures_and_perplexities_equal_the_plain_ones(table, rows, monkeypatch
     assert bag(judged, *judged.columns[:7]) == Counter((doc_id, *base_measures(text)) for doc_id, text, *_ in rows)
     found = judged.collect()
     for doc_id, text, lang, *_ in [*rows[:240:24], *rows[240:]]:
-        expected = pytest.approx(left_out_perplexity(rows, text, lang)) if split(text) else None
+        expected = pytest.approx(left_out_perplexity(rows, text, lang), rel=1e-4) if split(text) else None
         assert expected in [row.perplexity for row in found if row.doc_id == doc_id]
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
@@ -113,7 +113,8 @@ def test_fixed_wording_is_scored_by_its_trigrams(table, rows):
     docs = rows[:240] + [(i, f"{notice} {i}", "bb" if i < 30 else "cc") for i in range(40)]
     found = {row.doc_id: row.perplexity for row in apply_quality_rules(table(DOCS, docs)).collect()}
     assert found[0] < 2
-    assert [found[0], found[39]] == pytest.approx([left_out_perplexity(docs, *docs[i][1:]) for i in (240, 279)])
+    expected = [left_out_perplexity(docs, *docs[i][1:]) for i in (240, 279)]
+    assert [found[0], found[39]] == pytest.approx(expected, rel=1e-4)
 
 
 def test_sound_texts_are_not_rejected_for_having_exact_or_near_copies(table, rows):
