@@ -57,8 +57,8 @@ def decoded(block: bytes) -> np.ndarray:
 
 
 def opened(rows: pa.Table) -> np.ndarray:
-    """The tables in the ``block`` of some rows, end to end."""
-    return np.hstack([decoded(block) for block in rows["block"].to_pylist()])
+    """The tables in the ``block`` of some rows, end to end, in an order that a retried task finds again."""
+    return np.hstack([decoded(block) for block in sorted(rows["block"].to_pylist())])
 
 
 class Exchange(NamedTuple):
