@@ -58,7 +58,8 @@ def rows(table):
 def test_the_exported_matrix_feeds_an_estimator_as_it_is(spark, data_dir, tmp_path, capsys):
     export_feature_matrix(inputs.training_rows(spark, data_dir).where("row_id % 2 = 0"), str(tmp_path))
     cli.main(["export-features", f"--input={data_dir}/training_rows.parquet", f"--output={tmp_path}"])
-    matrix = spark.read.parquet(json.loads(capsys.readouterr().out)["path"])
+    # A fitted MLlib model holds on to its session, which Spark can't serialise once a job has observed metrics in it.
+    matrix = spark.newSession().read.parquet(json.loads(capsys.readouterr().out)["path"])
     assert matrix.count() == inputs.labelled_rows(spark, data_dir).count()
     assert isinstance(matrix.first().features, SparseVector)
     model = LogisticRegression(labelCol="price_tier", regParam=1e-3, standardization=False, maxIter=60)
