@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import bounds_of, opens_run, sorted_hashes
-from pricelens.llm.exchange import Exchange, decoded, encoded, opened, table_of
+from pricelens.llm.arrays import bounds_of, opens_run
+from pricelens.llm.exchange import Exchange, decoded, encoded, opened
 from pricelens.llm.frames import batch_maker, map_texts, per_shard, scratch_tables, settle
 
 # A question holds some of its asker's sorted keys, from place ``start`` on. A reply has the places of those found.
@@ -110,22 +110,48 @@ def _questions(asker: int, keys: np.ndarray, exchange: Exchange, step: int) -> l
 def _answer(questions: pa.Table, held: pa.Table, passes_on: bool) -> list:
     if not (len(questions) and len(held)):
         return [[], []]
-    entries, asked = opened(held), [decoded(block)[0] for block in questions["block"].to_pylist()]
-    if passes_on:
-        entries[0] = _different(np.concatenate(asked))[0, entries[0]]
-    # The arrays are sorted in runs, which a stable sort only merges.
-    merged, (order, keys) = np.argsort(entries[0], kind="stable"), sorted_hashes(np.concatenate(asked))
-    stored, matches = entries[0].take(merged), np.full(len(keys), -1, np.int32)
-    places = np.searchsorted(stored[:-1], keys)
-    hits = np.flatnonzero(stored.take(places) == keys)
-    matches[order.take(hits)] = merged.take(places.take(hits))
-    replies = []
-    for start, own in zip(questions["start"].to_pylist(), np.split(matches, bounds_of(list(map(len, asked)))[1:])):
-        hits = np.flatnonzero(own >= 0)
-        replies.append(encoded(table_of(start + hits, *entries[1:].take(own.take(hits), axis=1))))
+    asked, arrays = ([decoded(block) for block in rows["block"].to_pylist()] for rows in (questions, held))
+    # With each entry's numbers side by side, fetching one costs a single miss of the cache.
+    entries = np.empty((sum(array.shape[1] for array in arrays), len(arrays[0])), np.uint64)
+    np.concatenate([array.T for array in arrays], out=entries)
+    keys = np.concatenate([array[0] for array in arrays])
+    directory, replies = _Directory(_different(np.hstack(asked))[0, keys] if passes_on else keys), []
+    for start, (wanted,) in zip(questions["start"].to_pylist(), asked):
+        hits, places = directory.find(wanted)
+        found = entries.take(places, axis=0).T
+        found[0] = start + hits
+        replies.append(encoded(found))
     return [questions["asker"].to_numpy(), replies]
 
 
+class _Directory:
+    """Where each narrow range starts among some evenly spread keys, so that finding one takes a step or two."""
+
+    def __init__(self, keys: np.ndarray):
+        # The keys come in sorted runs, which a stable sort only merges.
+        self._order = np.argsort(keys, kind="stable").astype(np.int32)
+        self._keys = keys.take(self._order)
+        if len(keys):
+            self._shift = np.uint64(max(int(np.ptp(keys)).bit_length() - len(keys).bit_length(), 0))
+            self._starts = bounds_of(np.bincount(self._ranges(self._keys))).astype(np.int32)
+
+    def _ranges(self, keys: np.ndarray) -> np.ndarray:
+        return (keys - self._keys[0] >> self._shift).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted keys are there, and their places among the keys as they were given."""
+        if not len(self._keys):
+            return self._order, self._order
+        within = wanted.clip(self._keys[0], self._keys[-1])
+        places = self._starts.take(self._ranges(within)).astype(np.intp)
+        behind = np.flatnonzero(self._keys.take(places) < within)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys.take(places[behind]) < within[behind]]
+        hits = np.flatnonzero(self._keys.take(places) == wanted)
+        return hits, self._order.take(places.take(hits))
+
+
 def _packed(part: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:

@@ -125,15 +125,19 @@ def _share_of_trigrams(part: pa.RecordBatch, turn: int, passes: int, exchange: E
     # A sum of 0 is that of two edges, and so of a text without words.
     sums = grams.second + grams.third
     chosen = np.flatnonzero((sums.astype(np.uint16) % passes == turn) & (sums > 0))
-    yield exchange.sent(_merged_trigrams(table_of(*(column[chosen] for column in reversed(grams)), 1)))
+    yield exchange.sent(_merged_trigrams(table_of(*(column.take(chosen) for column in reversed(grams)), 1)))
 
 
 def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The sorted different keys, the place of one example of each, and the sums of the amounts."""
     order, keys = sorted_hashes(keys)
-    ends = np.flatnonzero(np.roll(opens_run(keys), -1))
-    running = (amount[order].cumsum(dtype=np.uint64)[ends] for amount in amounts)
-    return keys[ends], order[ends], *(np.diff(reached, prepend=np.uint64(0)) for reached in running)
+    opens = opens_run(keys)
+    firsts, repeats = np.flatnonzero(opens), np.flatnonzero(~opens)
+    examples, others, groups = order.take(firsts), order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
+    sums = [amount.take(examples).astype(np.uint64, copy=False) for amount in amounts]
+    for total, amount in zip(sums, amounts):
+        np.add.at(total, groups, amount.take(others).astype(np.uint64, copy=False))
+    return keys.take(firsts), examples, *sums
 
 
 def _merged_trigrams(grams: np.ndarray) -> np.ndarray:
