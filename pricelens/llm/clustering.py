@@ -87,14 +87,14 @@ def _packed(rows: DataFrame, first: Orchard) -> DataFrame:
 
     Each has its first centroid as the guess from which its searches start.
     """
-    to_batch, shared = batch_maker(_BLOCKS), rows.sparkSession.sparkContext.broadcast(first)
+    to_batch = batch_maker(_BLOCKS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(start, _BLOCK_ROWS) for start in range(0, len(batch), _BLOCK_ROWS)):
                 points = part["point"].flatten().to_numpy().reshape(len(part), -1)
                 points = points.astype(np.min_scalar_type(max(-magnitude(points) - 1, -(2**63))))
-                guesses = shared.value.nearest(points, np.zeros(len(part))).clusters.astype(np.int16)
+                guesses = first.nearest(points, np.zeros(len(part))).clusters.astype(np.int16)
                 ids = pa.ListArray.from_arrays([0, len(part)], part["vec_id"])
                 yield to_batch([ids, [points.tobytes()], [points.dtype.str], [guesses.tobytes()]])
 
@@ -110,12 +110,12 @@ def _searched(batches: Iterator[pa.RecordBatch], orchard: Orchard) -> Iterator[t
 def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """One round. Only each task's sums are shuffled, and only one row for each cluster and component is fetched."""
     schema = "cluster long, component long, total decimal(38, 0), size long"
-    to_batch, shared = batch_maker(schema), blocks.sparkSession.sparkContext.broadcast(Orchard(centroids))
+    to_batch, orchard = batch_maker(schema), Orchard(centroids)
     count, width = centroids.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, sizes = np.zeros((count, width), object), np.zeros(count, np.int64)
-        for _, points, found in _searched(batches, shared.value):
+        for _, points, found in _searched(batches, orchard):
             kind = np.int64 if magnitude(points) * len(points) < 2**63 else object
             own, own_sizes = np.unique(found.clusters, return_counts=True)
             totals[own] += run_sums(points[np.argsort(found.clusters)].astype(kind), bounds_of(own_sizes))
@@ -125,7 +125,6 @@ def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
     sums = blocks.mapInArrow(add_up, schema).groupBy("cluster", "component")
     means = sums.agg(F.expr("(sum(total) - pmod(sum(total), sum(size))) DIV sum(size)")).toArrow()
-    shared.destroy()
     clusters, components, values = (column.to_numpy() for column in means.columns)
     moved = centroids.copy()
     moved[clusters, components] = values
@@ -133,10 +132,10 @@ def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 
 def _assigned(blocks: DataFrame, centroids: np.ndarray) -> DataFrame:
-    to_batch, shared = batch_maker(_MEMBERS), blocks.sparkSession.sparkContext.broadcast(Orchard(centroids))
+    to_batch, orchard = batch_maker(_MEMBERS), Orchard(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, _, found in _searched(batches, shared.value):
+        for ids, _, found in _searched(batches, orchard):
             too_far = found.distances > 2**63 - 1
             distances = pa.array(np.where(too_far, 0, found.distances).astype(np.int64), mask=too_far)
             yield to_batch([ids, found.clusters, distances])
