@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from pricelens.llm.arrays import opens_run
+from pricelens.llm.arrays import bounds_of, opens_run
 from pricelens.llm.frames import per_shard
 
 # No table is cut into more blocks than this. Beyond as many shards, blocks are merged and passed on in steps.
@@ -32,33 +32,44 @@ def encoded(table: np.ndarray) -> bytes:
 
     The first column should be about sorted, since only the bits in which its neighbours differ are kept.
     """
-    table = table.copy()
-    table[0, 1:] ^= table[0, :-1]
-    widths = [max(int(top).bit_length() + 7, 8) // 8 for top in table.max(axis=1, initial=0)]
-    octets = table.view(np.uint8).reshape(*table.shape, 8)
-    planes = np.concatenate([column[:, :width].T.ravel() for column, width in zip(octets, widths)])
+    columns = [table[0].copy(), *map(np.ascontiguousarray, table[1:])]
+    columns[0][1:] ^= table[0, :-1]
+    widths = [max(int(column.max(initial=0)).bit_length() + 7, 8) // 8 for column in columns]
+    planes = np.empty((sum(widths), table.shape[1]), np.uint8)
+    np.concatenate([_byte_planes(column)[:width] for column, width in zip(columns, widths)], out=planes)
     stream, parts = zstandard.ZstdCompressor(1).compressobj(planes.size), [bytes([len(widths), *widths])]
-    for piece in np.split(planes, sum(widths) if table.shape[1] >= _ROWS_WORTH_OWN_CODES else 1):
+    for piece in np.split(planes.ravel(), sum(widths) if table.shape[1] >= _ROWS_WORTH_OWN_CODES else 1):
         parts += [stream.compress(piece), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
 def decoded(block: bytes) -> np.ndarray:
     """The table in a block."""
-    widths = block[1 : 1 + block[0]]
-    planes = np.frombuffer(zstandard.decompress(block[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
-    octets = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    places = ((column, place) for column, width in enumerate(widths) for place in range(width))
-    for (column, place), plane in zip(places, planes):
-        octets[column, :, place] = plane
-    table = octets.view(np.uint64)[..., 0]
-    table[0] = np.bitwise_xor.accumulate(table[0])
+    return joined([block])
+
+
+def joined(blocks: Sequence[bytes]) -> np.ndarray:
+    """The tables in one or more blocks, end to end. Each is decoded into its place, so none is held twice."""
+    layouts = [(block[1 : 1 + block[0]], memoryview(block)[1 + block[0] :]) for block in blocks]
+    bounds = bounds_of([zstandard.frame_content_size(frame) // sum(widths) for widths, frame in layouts])
+    table = np.zeros((blocks[0][0], bounds[-1]), np.uint64)
+    for (widths, frame), start, end in zip(layouts, bounds, bounds[1:]):
+        planes = iter(np.frombuffer(zstandard.decompress(frame), np.uint8).reshape(sum(widths), -1))
+        for column, width in zip(table[:, start:end], widths):
+            for plane in _byte_planes(column)[:width]:
+                plane[:] = next(planes)
+        table[0, start:end] = np.bitwise_xor.accumulate(table[0, start:end])
     return table
 
 
+def _byte_planes(column: np.ndarray) -> np.ndarray:
+    """A view with one row for each byte position, from the lowest."""
+    return column.view(np.uint8).reshape(-1, 8).T
+
+
 def opened(rows: pa.Table) -> np.ndarray:
     """The tables in the ``block`` of some rows, end to end, in an order that a retried task finds again."""
-    return np.hstack([decoded(block) for block in sorted(rows["block"].to_pylist())])
+    return joined(sorted(rows["block"].to_pylist()))
 
 
 class Exchange(NamedTuple):

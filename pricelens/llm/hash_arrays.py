@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricelens.llm.arrays import bounds_of, opens_run
-from pricelens.llm.exchange import Exchange, decoded, encoded, opened
+from pricelens.llm.exchange import Exchange, decoded, encoded, joined, opened
 from pricelens.llm.frames import batch_maker, map_texts, per_shard, scratch_tables, settle
+from pricelens.workspace import cores
 
 # A question holds some of its asker's sorted keys, from place ``start`` on. A reply has the places of those found.
 _QUESTIONS = "asker long, start long, shard int, block binary"
 _REPLIES = "asker long, block binary"
+# An asker is its partition's number, and in this many low bits its place there.
+_PLACE_BITS = 33
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -54,7 +57,8 @@ class HashArrays:
         """Run ``work`` on slices of ``texts``, each of which sends for the keys that ``wanted`` lists.
 
         ``work`` gets a table of the entries found: their places among the slice's sorted different keys, and their
-        counts. The messages outweigh the texts, so the texts go in ``passes``, each of which frees its shuffles.
+        counts. The texts are read once and kept compressed. The messages outweigh them, so the slices take turns in
+        ``passes``, each of which frees its shuffles.
         """
         to_questions, to_results = batch_maker(_QUESTIONS), batch_maker(schema)
         exchange, nothing = Exchange(self.shards, itemgetter(0), _different), np.empty((1 + self.width, 0), np.uint64)
@@ -67,16 +71,14 @@ class HashArrays:
             found = opened(replies) if len(replies) else nothing
             return pa.Table.from_batches([to_results(work(_unpacked(own["rows"][0].as_py()), found))])
 
-        def consult_share(turn: int) -> DataFrame:
-            share = texts.where(F.pmod(F.xxhash64("*"), F.lit(passes)) == turn)
-            packed = map_texts(share, lambda part: [[[_packed(part)]]], "rows binary")
-            with scratch_tables(texts.sparkSession) as keep:
-                slices = keep(packed.withColumn("asker", F.monotonically_increasing_id()))
-                replies = self._replies(slices.mapInArrow(ask, _QUESTIONS), exchange, 0)
-                answered = self._by(slices, "asker").cogroup(self._by(replies, "asker"))
-                return settle(answered.applyInArrow(finish, schema))
+        def consult_share(share: DataFrame) -> DataFrame:
+            replies = self._replies(share.mapInArrow(ask, _QUESTIONS), exchange, 0)
+            return settle(self._by(share, "asker").cogroup(self._by(replies, "asker")).applyInArrow(finish, schema))
 
-        return reduce(DataFrame.union, map(consult_share, range(passes)))
+        packed = map_texts(texts, lambda part: [[[_packed(part)]]], "rows binary")
+        with scratch_tables(texts.sparkSession) as keep:
+            slices = keep(packed.withColumn("asker", F.monotonically_increasing_id()))
+            return reduce(DataFrame.union, map(consult_share, _in_turns(slices, passes)))
 
     def _by(self, rows: DataFrame, key: str) -> GroupedData:
         return rows.repartition(self.shards, key).groupBy(key)
@@ -97,6 +99,13 @@ class HashArrays:
         return self._by(questions, "shard").cogroup(held).applyInArrow(answer, _REPLIES)
 
 
+def _in_turns(slices: DataFrame, passes: int) -> list[DataFrame]:
+    """Deal every partition's slices round the passes, each of which gets only its share of the tasks too."""
+    turn = (F.shiftright("asker", _PLACE_BITS) + F.col("asker") % (1 << _PLACE_BITS)) % passes
+    tasks = max(slices.rdd.getNumPartitions() // passes, cores(slices.sparkSession))
+    return [slices.where(turn == own).coalesce(tasks) for own in range(passes)]
+
+
 def _different(keys: np.ndarray) -> np.ndarray:
     keys = np.sort(keys, axis=None)
     return keys[None, opens_run(keys)]
@@ -110,15 +119,11 @@ def _questions(asker: int, keys: np.ndarray, exchange: Exchange, step: int) -> l
 def _answer(questions: pa.Table, held: pa.Table, passes_on: bool) -> list:
     if not (len(questions) and len(held)):
         return [[], []]
-    asked, arrays = ([decoded(block) for block in rows["block"].to_pylist()] for rows in (questions, held))
-    # With each entry's numbers side by side, fetching one costs a single miss of the cache.
-    entries = np.empty((sum(array.shape[1] for array in arrays), len(arrays[0])), np.uint64)
-    np.concatenate([array.T for array in arrays], out=entries)
-    keys = np.concatenate([array[0] for array in arrays])
-    directory, replies = _Directory(_different(np.hstack(asked))[0, keys] if passes_on else keys), []
+    asked, entries = list(map(decoded, questions["block"].to_pylist())), joined(held["block"].to_pylist())
+    directory, replies = _Directory(_different(np.hstack(asked))[0, entries[0]] if passes_on else entries[0]), []
     for start, (wanted,) in zip(questions["start"].to_pylist(), asked):
         hits, places = directory.find(wanted)
-        found = entries.take(places, axis=0).T
+        found = entries.take(places, axis=1)
         found[0] = start + hits
         replies.append(encoded(found))
     return [questions["asker"].to_numpy(), replies]
@@ -153,11 +158,12 @@ class _Directory:
 
 
 def _packed(part: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    """A slice, compressed on the task's own thread: the other cores have tasks of their own."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
         writer.write_batch(part)
     return sink.getvalue().to_pybytes()
 
 
 def _unpacked(packed: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed).read_next_batch()
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()

@@ -7,7 +7,7 @@ then asked for only by its own text, which knows of it, so it needs no entry and
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from operator import itemgetter
 from typing import NamedTuple
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.arrays import GOLDEN, mix, opens_run, run_sums, sorted_hashes
+from pricelens.llm.arrays import GOLDEN, bounds_of, mix, opens_run, run_sums, sorted_hashes
 from pricelens.llm.exchange import BLOCKS, Exchange, decoded, encoded, table_of
 from pricelens.llm.frames import TEXT_BYTES_PER_SHARD, batch_maker, map_texts, scratch_tables, split_by_listing
 from pricelens.llm.hash_arrays import HashArrays
@@ -128,30 +128,64 @@ def _share_of_trigrams(part: pa.RecordBatch, turn: int, passes: int, exchange: E
     yield exchange.sent(_merged_trigrams(table_of(*(column.take(chosen) for column in reversed(grams)), 1)))
 
 
+class _Groups:
+    """The places of some hashes, grouped: one of the ``examples`` for each different hash, in their order."""
+
+    def __init__(self, keys: np.ndarray):
+        order, keys = sorted_hashes(keys)
+        opens = opens_run(keys)
+        repeats = np.flatnonzero(~opens)
+        self.examples, self._others = order.compress(opens), order.take(repeats)
+        self._groups = repeats - np.arange(1, len(repeats) + 1)
+
+    def add_others(self, totals: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """Complete ``totals``, which hold the amounts of the examples, in place."""
+        np.add.at(totals, self._groups, amounts.take(self._others).astype(np.uint64, copy=False))
+        return totals
+
+
 def _sum_by(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The sorted different keys, the place of one example of each, and the sums of the amounts."""
-    order, keys = sorted_hashes(keys)
-    opens = opens_run(keys)
-    firsts, repeats = np.flatnonzero(opens), np.flatnonzero(~opens)
-    examples, others, groups = order.take(firsts), order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
-    sums = [amount.take(examples).astype(np.uint64, copy=False) for amount in amounts]
-    for total, amount in zip(sums, amounts):
-        np.add.at(total, groups, amount.take(others).astype(np.uint64, copy=False))
-    return keys.take(firsts), examples, *sums
+    groups = _Groups(keys)
+    totals = (amount.take(groups.examples).astype(np.uint64, copy=False) for amount in amounts)
+    return keys.take(groups.examples), groups.examples, *map(groups.add_others, totals, amounts)
+
+
+def _merged(table: np.ndarray, keys: np.ndarray, summed: slice) -> np.ndarray:
+    """One entry for each different key, in their order. The columns that aren't ``summed`` are any one entry's."""
+    groups = _Groups(keys)
+    merged = table.take(groups.examples, axis=1)
+    for totals, amounts in zip(merged[summed], table[summed]):
+        groups.add_others(totals, amounts)
+    return merged
 
 
 def _merged_trigrams(grams: np.ndarray) -> np.ndarray:
     """Sum a table of third, second and first word, language and count. The order it gets makes its blocks small."""
-    third, second, first, language, counts = grams
+    third, second, first, language, _ = grams
     own = _key(language, first, second, third)
     order = language << np.uint64(61) | third >> np.uint64(26) << np.uint64(47) | own >> np.uint64(17)
-    _, examples, counts = _sum_by(order, counts)
-    return np.vstack([grams[:4].take(examples, axis=1), counts])
+    return _merged(grams, order, slice(-1, None))
 
 
 def _merged_entries(entries: np.ndarray) -> np.ndarray:
-    keys, examples, *sums = _sum_by(*entries[:-1])
-    return np.vstack([keys, *sums, entries[-1, examples]])
+    return _merged(entries, entries[0], slice(1, -1))
+
+
+def _entries_of(parts: list[Sequence], shards: int) -> np.ndarray:
+    """Sum parts that have the columns of entries. Most columns are a plain 0, and are never spelled out."""
+    order, keys = sorted_hashes(_shortened(np.concatenate([part[0] for part in parts]), shards))
+    opens, places = opens_run(keys), np.empty(len(keys), np.intp)
+    places[order] = opens.cumsum() - 1
+    entries = np.zeros((_WIDTH + 2, np.count_nonzero(opens)), np.uint64)
+    entries[0], bounds = keys.compress(opens), bounds_of([len(part[0]) for part in parts])
+    for own, (_, *columns, language) in zip(np.split(places, bounds[1:-1]), parts):
+        for totals, amounts in zip(entries[1:], columns):
+            if np.ndim(amounts):
+                np.add.at(totals, own, amounts.astype(np.uint64, copy=False))
+        if np.ndim(language):
+            entries[-1, own] = language
+    return entries
 
 
 def _as_extensions(counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -169,35 +203,30 @@ def _tally(grams: np.ndarray, shards: int) -> np.ndarray:
     inner = counts[second != _EDGE]
     repeats, *repeated = grams.compress((counts > 1) & (second != _EDGE), axis=1)[::-1]
     pairs, examples, occurrences, predecessors = _sum_by(_key(language, second, third), counts, np.ones_like(counts))
-    language, second, third, stored = language[examples], second[examples], third[examples], occurrences > 1
+    language, second, third = language[examples], second[examples], third[examples]
+    stored = np.flatnonzero(occurrences > 1)
     # Nothing precedes the start of a text, so there the plain count stands in for the continuation count.
     pair_counts = np.where(second == _EDGE, occurrences, predecessors)
     leading, leaders, *extensions = _sum_by(_key(language, second), *_as_extensions(pair_counts))
     trailing, trailers, continuations = _sum_by(_key(language, third), np.ones_like(pair_counts))
-    entries = [
-        table_of(_key(*repeated), repeats, 0, 0, 0, 0, 0),
+    parts = [
+        (_key(*repeated), repeats, 0, 0, 0, 0, 0),
         # The total of a bigram's extensions is the number of its own occurrences.
-        table_of(_key(*repeated[:3]), 0, 0, *_as_extensions(repeats)[1:], 0),
-        table_of(pairs[stored], pair_counts[stored], occurrences[stored], 0, 0, 0, 0),
-        table_of(leading, 0, *extensions, language[leaders]),
-        table_of(trailing, continuations, 0, 0, 0, 0, language[trailers]),
+        (_key(*repeated[:3]), 0, 0, *_as_extensions(repeats)[1:], 0),
+        (pairs.take(stored), pair_counts.take(stored), occurrences.take(stored), 0, 0, 0, 0),
+        (leading, 0, *extensions, language[leaders]),
+        (trailing, continuations, 0, 0, 0, 0, language[trailers]),
         _census(3, inner),
         _census(2, pair_counts),
     ]
-    return _merged_entries(_with_short_keys(entries, shards))
-
-
-def _with_short_keys(tables: list[np.ndarray], shards: int) -> np.ndarray:
-    entries = np.hstack(tables)
-    entries[0] = _shortened(entries[0], shards)
-    return entries
+    return _entries_of(parts, shards)
 
 
 def _of_words(entries: np.ndarray, shards: int) -> np.ndarray:
     """What the words among some complete entries add to those of their languages and to the census."""
     words = entries.compress(entries[-1] != 0, axis=1)
     languages, _, *extensions = _sum_by(_key(words[-1]), *_as_extensions(words[1]))
-    return _with_short_keys([table_of(languages, 0, *extensions, 0), _census(1, words[1])], shards)
+    return _entries_of([(languages, 0, *extensions, 0), _census(1, words[1])], shards)
 
 
 def _discounts(census: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The words of a batch of texts, found and hashed on the UTF-8 bytes without a Python object per word."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from pricelens.llm.arrays import GOLDEN, bounds_of, expand, from_binary, mix, ru
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 2 << 20
+# Hashing this many spans at a time keeps the working arrays in the processor's cache.
+_SPANS_AT_ONCE = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -29,14 +32,22 @@ def hash_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """A 64-bit hash of each span of bytes, read eight at a time."""
     padded = np.concatenate([content, np.zeros(8, np.uint8)])
     octets = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
-    lengths = ends - starts
-    hashes = mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    span, step = expand(further)
-    places = starts[long][span] + 8 * (step + 1)
-    rest = octets[places] & _LOW_BYTES[np.minimum(ends[long][span] - places, 8)]
-    hashes[long] += run_sums(salted(mix(rest), step), bounds_of(further))
+    steps = (slice(first, first + _SPANS_AT_ONCE) for first in range(0, len(starts) + 1, _SPANS_AT_ONCE))
+    return np.concatenate([_hash_octets(octets, starts[step], ends[step] - starts[step]) for step in steps])
+
+
+def _hash_octets(octets: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Few words reach beyond their second eight bytes, so only the rest of those is treated as ragged."""
+
+    def mixed(spans: np.ndarray | slice, skipped: np.ndarray | int) -> np.ndarray:
+        return mix(octets[starts[spans] + skipped] & _LOW_BYTES.take(np.minimum(lengths[spans] - skipped, 8)))
+
+    hashes, long = mixed(slice(None), 0), np.flatnonzero(lengths > 8)
+    hashes[long] += salted(mixed(long, 8), 0)
+    if len(longer := long[lengths[long] > 16]):
+        further = (lengths[longer] - 9) // 8
+        span, step = expand(further)
+        hashes[longer] += run_sums(salted(mixed(longer[span], 8 * step + 16), step + 1), bounds_of(further))
     return salted(hashes, lengths)
 
 
@@ -70,9 +81,12 @@ class Words:
         self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
-        self.owners = np.repeat(np.arange(len(texts)), self.counts)
         self.hashes = hash_spans(self.content, self.starts, self.ends)
 
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sum one value for each word over each text."""
         return run_sums(values, self.bounds)
