@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,16 @@ class Likeness:
     band_size: int = 4
 
 
+class _Duplicates(NamedTuple):
+    """The ``root`` of every ``doc_id`` that is not the first of its class, and the links that put it there.
+
+    ``links`` has each verified ``doc_id``, ``other_id`` and ``similarity`` from both sides, and one for every copy.
+    """
+
+    roots: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Every row's ``doc_id``, with the least id that it is linked to, directly or not, as ``class_id``.
 
@@ -47,13 +58,25 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     class and links nothing. An empty table gives no rows, and other columns are ignored. A text of any length is
     taken whole, for which its task needs about 20 times its size in memory.
     """
-    classes = lookup(ids_and_texts(docs).select("doc_id"), _duplicates(docs, likeness), ["doc_id"])
-    return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
+    return _with_classes(ids_and_texts(docs).select("doc_id"), _duplicates(docs, likeness).roots)
+
+
+def near_duplicate_partners(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """``near_duplicate_classes`` with the evidence: a linked document as ``partner_id``, and its exact ``similarity``.
+
+    A class can chain texts that are far apart, so the partner shows what a document was dropped for. An exact copy
+    names the first of its copies, which names the last. Any other document names the most similar of those that it
+    was compared with, the least id on a tie. Both columns are null for a null id and for a document that is alone.
+    """
+    roots, links = _duplicates(docs, likeness)
+    closest = F.min(F.struct(-F.col("similarity"), F.col("other_id").alias("partner_id"), "similarity"))
+    partners = links.groupBy("doc_id").agg(closest.alias("link")).select("doc_id", "link.partner_id", "link.similarity")
+    return lookup(_with_classes(ids_and_texts(docs).select("doc_id"), roots), partners, ["doc_id"])
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, with all its columns: that of the least id, then text. Rows with a null id all stay."""
-    duplicates = _duplicates(docs, likeness)
+    duplicates = _duplicates(docs, likeness).roots
     firsts = lookup(docs, _id_set(Stored(duplicates, duplicates.count())), ["doc_id"], "left_anti")
     if docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").count() == 0:
         return firsts
@@ -68,8 +91,8 @@ def _id_set(documents: Stored) -> DataFrame:
     return F.broadcast(ids) if documents.size <= MAX_BROADCAST_IDS else ids
 
 
-def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``root`` of every ``doc_id`` that is not the first of its class.
+def _duplicates(docs: DataFrame, likeness: Likeness) -> _Duplicates:
+    """Find enough links to connect every class.
 
     Only the first document with each multiset takes part in the search. Each bucket of a band checks its members
     against one of them, which settles a group of near copies in linear work. Only buckets that still span several
@@ -84,14 +107,18 @@ def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = store(lookup(texts, _id_set(company), ["doc_id"], "left_semi").distinct()).rows
 
     followers = store(_with_leaders(members.drop("bucket_size"), company.rows).where("doc_id != leader")).rows
-    near = connected_components(_verified(followers.select("doc_id", "leader"), candidates, likeness))
-    copied = _with_classes(originals.where("doc_id < last"), near).select(*_FINGERPRINT, "class_id")
+    verified = _verified(followers.select("doc_id", "leader"), candidates, likeness)
+    near = connected_components(verified.drop("similarity"))
+    copied = _with_classes(originals.where("doc_id < last").drop("buckets"), near).withColumnRenamed("doc_id", "first")
     copies = lookup_evenly(sketches.drop("buckets"), copied, _FINGERPRINT, sketches, "inner")
     links = near.union(copies.select("doc_id", "class_id"))
     if (unsettled := store(_in_mixed_buckets(followers, near))).size:
         searched = store(lookup(candidates, unsettled.rows, ["doc_id"], "inner")).rows
-        links = links.union(_verified(_possible_links(searched, likeness), searched.drop("class_id"), likeness))
-    return connected_components(links).toDF("doc_id", "root")
+        further = _verified(_possible_links(searched, likeness), searched.drop("class_id"), likeness)
+        links, verified = links.union(further.drop("similarity")), verified.union(further)
+    of_copies = copies.selectExpr("doc_id", "if(doc_id = first, last, first)", "1D")
+    both_sides = verified.union(verified.select("other_id", "doc_id", "similarity"))
+    return _Duplicates(connected_components(links).toDF("doc_id", "root"), both_sides.union(of_copies))
 
 
 def _sketch(part: pa.RecordBatch, likeness: Likeness) -> Iterator[list]:
@@ -175,10 +202,13 @@ def _occurrences(part: pa.RecordBatch, width: int) -> Iterator[list]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ids whose whole texts reach the threshold. The second id may be that of a huge group's leader."""
+    """The pairs of ids whose whole texts reach the threshold, stored with their ``similarity``.
+
+    The second id may be that of a huge group's leader.
+    """
     pairs, count = store(pairs.toDF("doc_id", "other_id").distinct())
     if not count:
-        return pairs
+        return pairs.withColumn("similarity", F.lit(None).cast("double"))
     halves = lookup(pairs, texts, ["doc_id"], "inner")
     wholes = lookup_evenly(halves, texts.toDF("other_id", "other_text"), ["other_id"], pairs, "inner")
 
@@ -186,10 +216,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
         both = pa.concat_arrays([part["text"], part["other_text"]]).dictionary_encode()
         bags = shingle_bags(Words(both.dictionary), likeness.shingle_words)
         worded = bags.sizes() > 0
-        alike = [
-            worded[one] and worded[other] and bags.similarity(one, other) >= likeness.threshold
-            for one, other in both.indices.to_numpy().reshape(2, -1).T
-        ]
-        yield part.select(["doc_id", "other_id"]).filter(np.array(alike)).columns
+        compared = both.indices.to_numpy().reshape(2, -1).T
+        scores = np.array([bags.similarity(*pair) if worded[pair].all() else np.nan for pair in compared])
+        alike = scores >= likeness.threshold
+        yield [*part.select(["doc_id", "other_id"]).filter(alike).columns, scores[alike]]
 
-    return map_texts(wholes, verify, "doc_id long, other_id long")
+    return store(map_texts(wholes, verify, "doc_id long, other_id long, similarity double")).rows

@@ -7,7 +7,7 @@ from pricelens.llm.clustering import Lloyd, cluster_vectors
 from pricelens.llm.jaccard_join import Overlap, jaccard_components
 from pricelens.llm.language import fit_language_tagger
 from pricelens.llm.mixing import Recipe, plan_mix
-from pricelens.llm.near_duplicates import near_duplicate_classes
+from pricelens.llm.near_duplicates import near_duplicate_partners
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.quality import QualityModel, fit_quality
 from pricelens.llm.quality_rules import Rules, apply_quality_rules
@@ -118,8 +118,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and whether it is the one that stays."""
-    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    """Each document's class of near duplicates, a partner that proves it, and whether it is the one that stays."""
+    classes = near_duplicate_partners(read_corpus_table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 

@@ -8,7 +8,12 @@ import pytest
 from pricelens.llm import near_duplicates, queries
 from pricelens.llm.bagminhash import shingle_bags, signatures
 from pricelens.llm.components import connected_components
-from pricelens.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from pricelens.llm.near_duplicates import (
+    Likeness,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_duplicate_partners,
+)
 from pricelens.llm.words import Words
 from tests.builders import bag, by_key
 from tests.llm.corpus import DOCS, ODD_DOCS, least_linked, prose, shingles, weighted_jaccard, with_clashing_columns
@@ -18,6 +23,19 @@ def signature_of(texts, size):
     return signatures(shingle_bags(Words(pa.array(texts)), 1), size)
 
 
+def assert_classes_and_partners(result, bags, links):
+    rows, linked = result.collect(), {*links, *((other, one) for one, other in links)}
+    assert len(rows) == len(bags)
+    assert {row.doc_id: row.class_id for row in rows} == least_linked(bags, links)
+    assert {row.doc_id for row in rows if row.partner_id is not None} == {one for one, _ in linked}
+    for row in rows:
+        if row.partner_id is None:
+            assert row.similarity is None
+        else:
+            assert (row.doc_id, row.partner_id) in linked
+            assert row.similarity == pytest.approx(weighted_jaccard(bags[row.doc_id], bags[row.partner_id]))
+
+
 @pytest.mark.parametrize(
     "one, other",
     [({"a": 1}, {"a": 3}), ({"a": 1000, "b": 5}, {"a": 700, "c": 90}), ({"a": 5, "b": 6}, {"a": 6, "b": 5, "c": 1})],
@@ -59,7 +77,7 @@ def test_classes_equal_those_of_comparing_all_pairs(table, as_if_large, monkeypa
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
     bags = {doc_id: shingles(text) for doc_id, text in rows}
     links = [pair for pair in combinations(bags, 2) if weighted_jaccard(*map(bags.get, pair)) >= 0.8]
-    assert by_key(near_duplicate_classes(table(DOCS, rows)), "doc_id", "class_id") == least_linked(bags, links)
+    assert_classes_and_partners(near_duplicate_partners(table(DOCS, rows)), bags, links)
 
 
 def test_the_standard_documents_get_the_classes_of_an_exhaustive_search(spark, data_dir):
@@ -70,7 +88,7 @@ def test_the_standard_documents_get_the_classes_of_an_exhaustive_search(spark, d
             holders[shingle].append(doc_id)
     overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     links = [pair for pair in overlapping if weighted_jaccard(*map(bags.get, pair)) >= 0.8]
-    assert by_key(queries.duplicate_classes(spark, data_dir), "doc_id", "class_id") == least_linked(bags, links)
+    assert_classes_and_partners(queries.duplicate_classes(spark, data_dir), bags, links)
 
 
 def test_neither_a_common_passage_nor_a_joined_group_is_paired_up(table):
@@ -90,6 +108,14 @@ def test_exact_copies_follow_their_original_and_an_id_with_two_texts_joins_their
     assert classes == {1: 1, 2: 1, 5: 1, 6: 1, 7: 1, 8: 8, 9: 8}
 
 
+def test_copies_name_each_other_and_a_near_copy_names_their_first(table):
+    text = " ".join(f"word{place}" for place in range(13))
+    rows = [(1, f"{text} more"), (5, text), (6, text), (7, text), (7, text), (8, "alone"), (9, None), (None, text)]
+    found = near_duplicate_partners(with_clashing_columns(table(DOCS, rows)))
+    linked = [(1, 1, 5, 0.9), (5, 1, 7, 1.0), (6, 1, 5, 1.0), (7, 1, 5, 1.0), (7, 1, 5, 1.0)]
+    assert bag(found) == Counter([*linked, *((doc_id, doc_id, None, None) for doc_id in (8, 9, None))])
+
+
 def test_odd_rows_get_their_stated_classes(table):
     classes = near_duplicate_classes(with_clashing_columns(table(DOCS, ODD_DOCS)))
     assert bag(classes) == Counter((doc_id, -(2**63) if text == "a word" else doc_id) for doc_id, text, *_ in ODD_DOCS)
