@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.statistics import FEATURE_ORDER, with_feature_index
-from pricelens.operators.columns import with_costly_column
+from pricelens.learning.terms import batch_terms
 from pricelens.operators.joins import lookup, lookup_evenly
 from pricelens.operators.ordering import top_rows
 from pricelens.workspace import materialize
@@ -38,26 +38,26 @@ def _present(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TextCoder(NamedTuple):
-    """Each row's list of terms to TF-IDF weights of unit length."""
+    """Each row's list of words to the TF-IDF weights of its terms, of unit length."""
 
     terms: pa.Array
     idf: np.ndarray
 
-    def __call__(self, term_lists: pa.ListArray) -> Entries:
-        (rows, features, occurrences), norms = self._counted(term_lists)
+    def __call__(self, word_lists: pa.ListArray) -> Entries:
+        (rows, features, occurrences), norms = self._counted(word_lists)
         return Entries(rows, features, occurrences * self.idf[features] / norms)
 
-    def without_idf(self, term_lists: pa.ListArray) -> Entries:
+    def without_idf(self, word_lists: pa.ListArray) -> Entries:
         """The weights over their idf, by number of occurrences. Terms that a row has equally often get equal values."""
-        (rows, features, occurrences), norms = self._counted(term_lists)
+        (rows, features, occurrences), norms = self._counted(word_lists)
         order = np.argsort(occurrences.astype(np.uint8), kind="stable")
         return Entries(rows[order], features[order], (occurrences / norms)[order])
 
-    def _counted(self, term_lists: pa.ListArray) -> tuple[Entries, np.ndarray]:
+    def _counted(self, word_lists: pa.ListArray) -> tuple[Entries, np.ndarray]:
         """How often each row has each feature, and beside each such cell the length of its row's raw weights."""
-        found, features = _present(pc.index_in(term_lists.flatten(), self.terms))
-        rows = pc.list_parent_indices(term_lists).to_numpy()[found]
-        cells, occurrences = np.unique(rows << 32 | features, return_counts=True)
+        terms, rows, places = batch_terms(word_lists)
+        features = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[places]
+        cells, occurrences = np.unique((rows << 32 | features)[features >= 0], return_counts=True)
         rows, features = cells >> 32, cells.astype(np.int32)
         raw = occurrences * self.idf[features]
         return Entries(rows, features, occurrences), np.sqrt(np.bincount(rows, raw * raw))[rows]
@@ -199,12 +199,9 @@ class Encoder:
         ``value`` that ``rare_values`` has for that index. The list may hold nulls.
         """
         cleaned = dict(zip(self.spec.columns, self.spec.cleaned(rows)))
-        inputs = lay_out(self._with_rare(rows, cleaned, rare_values)).withColumn("_inputs", F.struct(*cleaned.values()))
-        if not self.spec.text or self.spec.is_cut(rows):
-            return inputs
-        # Spark can't plan a Python UDF whose argument holds lambdas, so the terms must stay a column of their own.
-        cut = with_costly_column(inputs, "_terms", self.spec.terms(rows))
-        return cut.withColumn("_inputs", F.col("_inputs").withField(self.spec.text, F.col("_terms"))).drop("_terms")
+        if self.spec.text:
+            cleaned[self.spec.text] = self.spec.words(rows).alias(self.spec.text)
+        return lay_out(self._with_rare(rows, cleaned, rare_values)).withColumn("_inputs", F.struct(*cleaned.values()))
 
     def _with_rare(self, rows: DataFrame, cleaned: Mapping[str, Column], values: DataFrame | None) -> DataFrame:
         """One join for each column that has rare categories. A table's commonest values are spread over all tasks."""

@@ -52,11 +52,11 @@ class FittedFeatures:
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                places, features, values = coder(batch["terms"])
+                places, features, values = coder(batch["words"])
                 columns = [batch[key].take(places), coder.terms.take(features), features, values]
                 yield pa.record_batch(columns, [key, "token", "feature_index", "value"])
 
-        cut = spread(rows).select(key, self.spec.terms(rows).alias("terms"))
+        cut = spread(rows).select(key, self.spec.words(rows).alias("words"))
         key_type = rows.schema[key].dataType.simpleString()
         weights = cut.mapInArrow(weigh, f"{key} {key_type}, token string, feature_index int, value double")
         return weights.withColumn("feature_name", F.expr("'text:' || token"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pricelens.functions.numbers import finite_or_null
-from pricelens.functions.text import terms, text_or_default
+from pricelens.functions.text import text_or_default, words
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ class FeatureSpec:
     """One text column, some categories and some numbers.
 
     A term enters the vocabulary if it is in ``min_documents`` rows and among the ``max_terms`` commonest.
-    The text column may already hold the list of its terms, as ``with_terms`` leaves it.
+    The text column may already hold the list of its words, as ``with_words`` leaves it.
     Tasks get at most ``common_categories`` categories. Any others stay distributed, which changes no feature.
     """
 
@@ -65,16 +65,16 @@ class FeatureSpec:
         return _cleaned(self, frozenset(self.columns) - frozenset(rows.columns), self.is_cut(rows))
 
     def is_cut(self, rows: DataFrame) -> bool:
-        """Whether the text column holds lists of terms."""
+        """Whether the text column holds lists of words."""
         return self.text in rows.columns and isinstance(rows.schema[self.text].dataType, ArrayType)
 
-    def terms(self, rows: DataFrame) -> Column:
-        """The list of terms of each row's text."""
-        return F.col(self.text) if self.is_cut(rows) else terms(self.cleaned(rows)[0])
+    def words(self, rows: DataFrame) -> Column:
+        """The list of words of each row's text, from which tasks form its terms."""
+        return F.col(self.text) if self.is_cut(rows) else words(self.cleaned(rows)[0])
 
-    def with_terms(self, rows: DataFrame) -> DataFrame:
-        """Replace the text by its terms, for rows that are stored and then read by several fits."""
-        return rows.withColumn(self.text, self.terms(rows)) if self.text else rows
+    def with_words(self, rows: DataFrame) -> DataFrame:
+        """Replace the text by its words, for rows that are stored and then read by several fits."""
+        return rows.withColumn(self.text, self.words(rows)) if self.text else rows
 
     @classmethod
     def from_document(cls, document: dict) -> "FeatureSpec":

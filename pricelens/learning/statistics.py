@@ -5,13 +5,16 @@ results: ``IDF`` zeroes a term found in every row, ``Imputer`` takes no text and
 and ``StandardScaler`` uses the sample deviation and zeroes constant columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.learning.spec import FeatureSpec
+from pricelens.learning.terms import batch_terms
 from pricelens.operators.joins import lookup
 from pricelens.operators.ordering import numbered, running_totals, top_rows
 from pricelens.sources.tables import small_table
@@ -31,15 +34,24 @@ def cells(rows: DataFrame, columns: Sequence[str], value: str, *carry: str) -> D
 
 def count_terms(rows: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
     """The ``doc_freq`` and ``total_count`` of every term in each ``by`` group. Every row is a document."""
-    return (
-        spread(rows)
-        .select(*by, spec.terms(rows).alias("terms"))
-        .withColumn("n", F.size("terms"))
-        # Each row lists its distinct terms after all its occurrences, so one aggregation gives both counts.
-        .selectExpr(*by, "n", "posexplode(terms || array_distinct(terms)) AS (place, term)")
-        .groupBy(*by, "term")
-        .agg(F.expr("count_if(place >= n) AS doc_freq"), F.expr("count_if(place < n) AS total_count"))
-    )
+    cut = spread(rows).select(*by, spec.words(rows).alias("words"))
+    schema = cut.select(*by).selectExpr("*", "'' AS term", "0L AS doc_freq", "0L AS total_count").schema
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, owners, places = batch_terms(batch["words"])
+            found, occurrences = np.unique(owners << 32 | places, return_counts=True)
+            keys = {name: batch[name].take(found >> 32) for name in by} | {"term": found.astype(np.int32)}
+            groups = pa.table({**keys, "n": occurrences}).group_by(list(keys), use_threads=False)
+            sums = groups.aggregate([("n", "count"), ("n", "sum")])
+            columns = [*(sums[name] for name in by), terms.take(sums["term"]), sums["n_count"], sums["n_sum"]]
+            yield from pa.table(columns, schema.names).to_batches()
+
+    return _term_totals(cut.mapInArrow(count, schema), by)
+
+
+def _term_totals(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return counted.groupBy(*by, "term").agg(*(F.sum(name).alias(name) for name in ("doc_freq", "total_count")))
 
 
 def fit_vocabulary(rows: DataFrame, spec: FeatureSpec, counted: DataFrame | None = None) -> DataFrame:
@@ -48,8 +60,7 @@ def fit_vocabulary(rows: DataFrame, spec: FeatureSpec, counted: DataFrame | None
     ``counted`` is the result of ``count_terms`` for these rows, by any groups, if that is at hand.
     """
     documents = rows.select(F.count("*")).scalar()
-    totals = (F.sum(name).alias(name) for name in ("doc_freq", "total_count"))
-    counts = count_terms(rows, spec) if counted is None else counted.groupBy("term").agg(*totals)
+    counts = count_terms(rows, spec) if counted is None else _term_totals(counted)
     frequent = counts.where(F.col("doc_freq") >= spec.min_documents)
     kept = top_rows(frequent, [F.desc("total_count"), "term"], spec.max_terms)
     return kept.withColumn("idf", F.log((documents + 1) / F.expr("doc_freq + 1")) + 1)

@@ -133,7 +133,7 @@ def _group_of(rows: DataFrame, key: str) -> str:
 
 
 def label_and_split(priced_catalog: DataFrame, settings: TrainingSettings, key: str) -> Labelled:
-    """Label the priced rows and hold out names. They are kept as Parquet, with their texts cut into terms once.
+    """Label the priced rows and hold out names. They are kept as Parquet, with their texts cut into words once.
 
     ``key`` is a unique column that gives the rows their order; if the input lacks it, rows are
     numbered as they are read. Without a ``name`` column, every row is a group of its own.
@@ -142,7 +142,7 @@ def label_and_split(priced_catalog: DataFrame, settings: TrainingSettings, key:
     if key not in rows.columns:
         rows = rows.withColumn(key, F.monotonically_increasing_id())
     rows = tiers.priced(tiers.strict_matches(rows) if settings.strict else rows)
-    rows = as_parquet(spec.with_terms(spread(rows.select(*dict.fromkeys([key, group, "price_market", *spec.columns])))))
+    rows = as_parquet(spec.with_words(spread(rows.select(*dict.fromkeys([key, group, "price_market", *spec.columns])))))
     cut, rows = concurrently(
         rows.sparkSession,
         partial(tiers.tier_cut, rows, settings.top_fraction),

@@ -76,7 +76,7 @@ def card_premiums(
 
 def _tune(spark: SparkSession, data_dir: str, grid: tuple[Setting, ...], output: str | None) -> DataFrame:
     folded = splits.stratified_folds(inputs.labelled_rows(spark, data_dir))
-    search = grid_search(as_parquet(FeatureSpec().with_terms(spread(folded))), grid)
+    search = grid_search(as_parquet(FeatureSpec().with_words(spread(folded))), grid)
     SavedModels.publish(spark, output or new_folder(spark, "models"), search.best.values())
     return search.table(spark).drop("model")
 
