@@ -17,7 +17,7 @@ from pricelens.sources.overlooked import overlooked_files
 from pricelens.sources.partitioned import BUCKETS, PartitionedTable
 from pricelens.sources.price_files import DUMP_SUFFIX, LARGE_FILE_BYTES, PriceFiles, choose_dumps
 from pricelens.streaming.job import StreamJob
-from pricelens.workspace import materialize
+from pricelens.workspace import listing_in_few_tasks, materialize
 
 
 class PriceFileStream(StreamJob):
@@ -48,9 +48,10 @@ class PriceFileStream(StreamJob):
         """Take in the new dumps of a folder, and stop or look again ``every`` so many seconds."""
         trigger = {"processingTime": f"{every} seconds"} if every else {}
         self.take_overlooked(dumps)
-        running = self.start(watch_folder(self.table.spark, dumps, large_file_bytes=large_file_bytes), **trigger)
-        while running.awaitTermination(every) is False:
-            self.take_overlooked(dumps)
+        with listing_in_few_tasks(self.table.spark):
+            running = self.start(watch_folder(self.table.spark, dumps, large_file_bytes=large_file_bytes), **trigger)
+            while running.awaitTermination(every) is False:
+                self.take_overlooked(dumps)
         return self.result()
 
     def take_overlooked(self, dumps: str) -> None:
