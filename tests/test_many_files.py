@@ -2,8 +2,10 @@
 
 from contextlib import contextmanager
 
+import pytest
 from pyspark import TaskContext
 
+from pricelens.sources.snapshots import SnapshotFolder
 from pricelens.streaming.listings import PriceFileStream
 
 N_FILES = 300
@@ -29,3 +31,19 @@ def test_a_watched_folder_is_listed_by_few_tasks(spark, table, tmp_path):
         (dumps / f"{i}_data.csv").write_text(f"set,name,price\ns,card {i},1\n")
     with fewer_tasks_than_files(spark):
         assert PriceFileStream(table("slug_rules"), str(tmp_path / "job")).watch(str(dumps)).count() == N_FILES
+
+
+@pytest.fixture(scope="module")
+def scanned(spark, tmp_path_factory):
+    """A scanner's folder with one card in each of many sets."""
+    folder = tmp_path_factory.mktemp("scanned")
+    scans = spark.range(N_FILES).selectExpr("'set-' || id AS set_slug", "1 AS stop_offset")
+    texts = (f"'x' AS {name}" for name in ("name", "variant", "condition", "rarity"))
+    listings = scans.selectExpr("set_slug", "0 AS place", *texts, "1D AS price")
+    SnapshotFolder(spark, str(folder)).replace(listings, ["place"], scans)
+    return folder
+
+
+def test_snapshots_to_reconcile_are_listed_by_few_tasks(spark, scanned):
+    with fewer_tasks_than_files(spark):
+        assert SnapshotFolder(spark, str(scanned)).files().count() == N_FILES
