@@ -5,6 +5,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark import TaskContext
 
+from pricelens.plans.publishing import take_inventory
+from pricelens.plans.reconcile import TABLES
 from pricelens.sources.snapshots import SnapshotFolder
 from pricelens.streaming.listings import PriceFileStream
 
@@ -47,3 +49,10 @@ def scanned(spark, tmp_path_factory):
 def test_snapshots_to_reconcile_are_listed_by_few_tasks(spark, scanned):
     with fewer_tasks_than_files(spark):
         assert SnapshotFolder(spark, str(scanned)).files().count() == N_FILES
+
+
+def test_an_inventory_lists_the_snapshots_by_few_tasks(spark, table, scanned):
+    for name in TABLES:
+        (scanned / name).write_text("price_market\n1\n")
+    with fewer_tasks_than_files(spark):
+        assert take_inventory(spark, str(scanned), table("set_slug string")).count() == N_FILES + len(TABLES)
