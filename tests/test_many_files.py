@@ -56,3 +56,9 @@ def test_an_inventory_lists_the_snapshots_by_few_tasks(spark, table, scanned):
         (scanned / name).write_text("price_market\n1\n")
     with fewer_tasks_than_files(spark):
         assert take_inventory(spark, str(scanned), table("set_slug string")).count() == N_FILES + len(TABLES)
+
+
+def test_a_snapshot_is_one_file_and_all_are_read_back_by_few_tasks(spark, scanned):
+    assert len(list(scanned.glob("snapshots/slug=*/*"))) == N_FILES
+    with fewer_tasks_than_files(spark):
+        assert SnapshotFolder(spark, str(scanned)).read().distinct().count() == N_FILES
