@@ -2,21 +2,13 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    NGram,
-    Normalizer,
-    RegexTokenizer,
-    SQLTransformer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer, VectorAssembler
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,19 +53,36 @@ def as_pipeline(spark: SparkSession, classifier: Classifier) -> PipelineModel:
     return PipelineModel([_adding(cleaned), *stages, assembler, tidying, _model(classifier, weights, intercept.item())])
 
 
+def shared_preprocessing(pipelines: Sequence[PipelineModel]) -> list[Transformer]:
+    """The stages ahead of the model if they are the same in all the exported pipelines, and otherwise none."""
+    first, *others = [pipeline.stages[:-1] for pipeline in pipelines] or [[]]
+    return first if all(len(own) == len(first) and all(map(_alike, first, own)) for own in others) else []
+
+
+def _alike(left: Transformer, right: Transformer) -> bool:
+    settings = [{param.name: value for param, value in own.extractParamMap().items()} for own in (left, right)]
+    if type(left) is not type(right) or settings[0] != settings[1]:
+        return False
+    if not isinstance(left, CountVectorizerModel):
+        return True
+    # Python would fetch a vocabulary one call at a time.
+    vocabularies = (own._java_obj.vocabulary() for own in (left, right))
+    return SparkSession.active()._jvm.java.util.Objects.deepEquals(*vocabularies)
+
+
 def _blocks(spec: FeatureSpec, features: DataFrame) -> Iterator[_Block]:
     text, categories, numbers = (features.where(F.col("block") == name) for name in ("text", "cat", "num"))
     if len(idf := in_feature_order(text)["idf"].to_numpy()):
         lowered = f"lower(coalesce(string({_column(spec.text)}), {_text(spec.missing_text)}))"
+        # MLlib's tokenizer and n-grams would each convert every word to a Java string and back.
+        pairs = "transform(slice(_words, 2, size(_words)), (_word, _place) -> _words[_place] || ' ' || _word)"
         stages = [
-            RegexTokenizer(pattern=TERM_PATTERN, gaps=False, toLowercase=False, inputCol="_text", outputCol="_words"),
-            NGram(n=2, inputCol="_words", outputCol="_pairs"),
-            _adding({"_terms": "_words || _pairs"}),
+            _adding({"_terms": f"_words || {pairs}"}),
             _counting(text, "token", "_terms", "_counts"),
             ElementwiseProduct(scalingVec=DenseVector(idf), inputCol="_counts", outputCol="_weighted"),
             Normalizer(p=2.0, inputCol="_weighted", outputCol="_tfidf"),
         ]
-        yield _Block({"_text": lowered}, stages, ["_tfidf"])
+        yield _Block({"_words": f"regexp_extract_all({lowered}, {_text(TERM_PATTERN)}, 0)"}, stages, ["_tfidf"])
     if fills := sorted(categories.select("source_place", "source", "fill").distinct().collect()):
         # Counting tagged values gives the indicators. Unlike an indexer, it takes empty text and ignores the unseen.
         tagged = ", ".join(f"'{at}=' || coalesce(string({_column(name)}), {_text(fill)})" for at, name, fill in fills)

@@ -1,5 +1,6 @@
 """Feature matrices and models in MLlib's own forms and at fixed paths, for tools that don't have this package."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numbers import nearest_finite
 from pricelens.learning.features import FittedFeatures
-from pricelens.learning.standard import as_pipeline
+from pricelens.learning.standard import as_pipeline, shared_preprocessing
 from pricelens.plans.training import SavedModels, TrainingSettings, label_and_split
 from pricelens.sources.outputs import OutputFolder
 from pricelens.workspace import concurrently
@@ -45,9 +46,26 @@ def export_standard_models(saved: SavedModels, output: str) -> dict[str, str]:
         return dict(zip(models, concurrently(folder.spark, *(partial(export, model) for model in models))))
 
 
-def score_with_export(rows: DataFrame, path: str) -> DataFrame:
-    """Add an exported model's ``score``, its probability of tier 1 or else its margin, and its ``prediction``."""
-    pipeline = PipelineModel.load(path)
+def score_with_export(rows: DataFrame, export: str | PipelineModel) -> DataFrame:
+    """Add an exported model's ``score``, its probability of tier 1 or else its margin, and its ``prediction``.
+
+    ``export`` is its path, or those of its loaded stages that the rows have yet to pass.
+    """
+    pipeline = export if isinstance(export, PipelineModel) else PipelineModel.load(export)
     scores = "probability" if pipeline.stages[-1].hasParam("probabilityCol") else "rawPrediction"
     score = nearest_finite(vector_to_array(scores)[1]).alias("score")
     return pipeline.transform(rows).select(*rows.columns, score, F.col("prediction").cast("int"))
+
+
+def score_with_exports(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Add for each export a struct of its ``score`` and ``prediction``, named as in ``paths``, all in one pass.
+
+    Preprocessing is nearly all of the work, so it is applied once if every export holds the same.
+    """
+    pipelines = concurrently(rows.sparkSession, *(partial(PipelineModel.load, path) for path in paths.values()))
+    shared = shared_preprocessing(pipelines)
+    scored = PipelineModel(shared).transform(rows)
+    for name, pipeline in zip(paths, pipelines):
+        own = score_with_export(scored, PipelineModel(pipeline.stages[len(shared) :]))
+        scored = own.select(*scored.columns, F.struct("score", "prediction").alias(name))
+    return scored.select(*rows.columns, *paths)

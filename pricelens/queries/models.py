@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.learning.classifier import COEFFICIENT_SCHEMA, Classifier, Setting, with_margins
@@ -154,12 +154,14 @@ def export_standard_models(spark: SparkSession, data_dir: str, output: str | Non
         return nothing
     paths = exports.export_standard_models(SavedModels.latest(spark, f"{folder}/models"), f"{folder}/export")
 
-    def compare(classifier: Classifier) -> DataFrame:
-        model, original = classifier.setting.model, classifier.transform(rows, "original_score").drop("prediction")
-        scored = exports.score_with_export(original, paths[model])
-        return scored.withColumn("model", F.lit(model)).select(*nothing.columns)
+    def compare(place: int, classifier: Classifier) -> Column:
+        model, original = classifier.setting.model, classifier.score(F.col("margins")[place])
+        exported = (F.col(model)[name].alias(name) for name in ("score", "prediction"))
+        return F.struct(F.lit(model).alias("model"), original.alias("original_score"), *exported)
 
-    return DataFrame.union(*concurrently(spark, *(partial(compare, classifier) for classifier in classifiers)))
+    scored = exports.score_with_exports(with_margins(rows, classifiers), paths)
+    compared = F.array(*(compare(place, classifier) for place, classifier in enumerate(classifiers)))
+    return scored.select("row_id", "price_tier", F.inline(compared)).select(*nothing.columns)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
