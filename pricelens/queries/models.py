@@ -15,7 +15,7 @@ from pricelens.plans import end_to_end, exports, promotion, training
 from pricelens.plans.training import SavedModels
 from pricelens.queries import inputs
 from pricelens.sources.tables import read_table, small_table
-from pricelens.workspace import as_parquet, concurrently, materialize, new_folder, spread
+from pricelens.workspace import as_parquet, concurrently, new_folder, spread
 
 LOGISTIC = Setting("logistic", max_iter=2000)
 SVM = Setting("svm", max_iter=5000)
@@ -94,7 +94,8 @@ def tune_svm(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 def tune_decision_threshold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pick the logistic model's cut-off on out-of-fold scores, save it with the model, and apply it to all rows."""
     rows = splits.group_split(inputs.labelled_rows(spark, data_dir))
-    classifier, out_of_fold = tune_threshold(materialize(splits.grouped_folds(rows.where("split = 'train'"))), LOGISTIC)
+    folded = splits.grouped_folds(rows.where("split = 'train'"))
+    classifier, out_of_fold = tune_threshold(as_parquet(FeatureSpec().with_words(spread(folded))), LOGISTIC)
     SavedModels.publish(spark, output or new_folder(spark, "models"), [classifier])
     test = classifier.transform(rows.where("split = 'test'")).select("row_id", "price_tier", "split", "score")
     scores = test.unionByName(out_of_fold.withColumn("split", F.lit("train"))).withColumnRenamed("score", "probability")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 
+from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.standard import shared_preprocessing
 from pricelens.queries import models
 
@@ -36,3 +37,11 @@ def test_preprocessing_is_shared_only_if_terms_and_weights_agree(spark):
     assert shared_preprocessing([first, pipeline(["draw", "toll"], [1.0, 2.0])]) == first.stages[:2]
     assert shared_preprocessing([first, pipeline(["draw", "ford"], [1.0, 2.0])]) == []
     assert shared_preprocessing([first, pipeline(["draw", "toll"], [1.0, 3.0])]) == []
+
+
+def test_tuning_the_threshold_cuts_the_texts_of_each_side_once(spark, folder, monkeypatch):
+    were_cut, words = [], FeatureSpec.words
+    monkeypatch.setattr(FeatureSpec, "words", lambda own, rows: were_cut.append(own.is_cut(rows)) or words(own, rows))
+    scores = models.tune_decision_threshold(spark, folder).collect()
+    assert were_cut.count(False) == 2
+    assert len(scores) == 60 and all((row.probability > 0.5) == row.price_tier for row in scores)
