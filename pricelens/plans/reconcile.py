@@ -19,7 +19,7 @@ from pricelens.sources.folders import read_folder
 from pricelens.sources.outputs import OutputFolder
 from pricelens.sources.price_files import Aliases, NoUsableFilesError, PriceFiles
 from pricelens.sources.snapshots import SnapshotFolder, snapshot_files
-from pricelens.workspace import concurrently, materialize
+from pricelens.workspace import concurrently, materialize, reading_in_few_tasks
 
 log = logging.getLogger(__name__)
 
@@ -126,11 +126,13 @@ def reconcile(
     Files that lack a required column are skipped and listed. If none is usable, the run fails unless told not to
     ``require_files``. No output is touched until the catalog is priced, and after a stop none counts as finished.
     """
-    spark, dumps = files.sparkSession, PriceFiles(files, aliases)
-    if require_files:
-        dumps.require_usable()
-    ruled, count_read = _counted(prices.apply_rules(dumps.listings(), rules))
-    clean = materialize(prices.keep_clean(ruled).select(*prices.CLEAN_COLUMNS))
+    spark = files.sparkSession
+    with reading_in_few_tasks(spark):
+        dumps = PriceFiles(files, aliases)
+        if require_files:
+            dumps.require_usable()
+        ruled, count_read = _counted(prices.apply_rules(dumps.listings(), rules))
+        clean = materialize(prices.keep_clean(ruled).select(*prices.CLEAN_COLUMNS))
     result = price_catalog(clean, catalog, settings)
     best = result.best_prices(settings.legacy).orderBy(*prices.dearest_first())
     tables = dict(zip(TABLES, (clean, best, result.full(), result.labelled())), skipped_files=dumps.skipped())

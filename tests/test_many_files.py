@@ -5,8 +5,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark import TaskContext
 
+from pricelens.operators.catalog import Catalog
 from pricelens.plans.publishing import take_inventory
-from pricelens.plans.reconcile import TABLES
+from pricelens.plans.reconcile import TABLES, reconcile
 from pricelens.sources.snapshots import SnapshotFolder
 from pricelens.streaming.listings import PriceFileStream
 
@@ -62,3 +63,13 @@ def test_a_snapshot_is_one_file_and_all_are_read_back_by_few_tasks(spark, scanne
     assert len(list(scanned.glob("snapshots/slug=*/*"))) == N_FILES
     with fewer_tasks_than_files(spark):
         assert SnapshotFolder(spark, str(scanned)).read().distinct().count() == N_FILES
+
+
+def test_reconciling_reads_small_files_by_few_tasks(spark, table, configure, scanned, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "4m"})
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    catalog = Catalog(table("cards", [(1, "x")]), table("card_sets", [(1, "s")]), table("card_set_links", [(1, 1, 1)]))
+    files, rules = SnapshotFolder(spark, str(scanned)).files(), table("slug_rules", [("set-7", "s", False)])
+    with fewer_tasks_than_files(spark):
+        summary = reconcile(files, rules, catalog, str(tmp_path)).summary()
+    assert (summary.n_files, summary.n_clean, summary.n_priced) == (N_FILES, N_FILES, 1)
