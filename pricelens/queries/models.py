@@ -126,9 +126,14 @@ def save_models(spark: SparkSession, data_dir: str, *settings: Setting, output:
 
 def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save both models as fitted on the training export, load them, and score the priced catalog."""
-    saved = SavedModels.latest(spark, save_models(spark, data_dir, LOGISTIC, SVM, output=output))
-    logistic, svm = saved.classifier("logistic"), saved.classifier("svm")
-    links = tiers.priced(inputs.priced_catalog(spark, data_dir).full())
+
+    def reloaded() -> list[Classifier]:
+        saved = SavedModels.latest(spark, save_models(spark, data_dir, LOGISTIC, SVM, output=output))
+        return [saved.classifier("logistic"), saved.classifier("svm")]
+
+    (logistic, svm), links = concurrently(
+        spark, reloaded, lambda: tiers.priced(inputs.priced_catalog(spark, data_dir).full())
+    )
     probability, margin = logistic.score(F.col("margins")[0]), svm.score(F.col("margins")[1])
     return with_margins(links, [logistic, svm]).select(
         "link_id",

@@ -1,12 +1,14 @@
 """Model queries don't preprocess a row more often than they must. All rows here are made up for the tests."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.standard import shared_preprocessing
-from pricelens.queries import models
+from pricelens.queries import inputs, models
 
 
 @pytest.fixture
@@ -45,3 +47,25 @@ def test_tuning_the_threshold_cuts_the_texts_of_each_side_once(spark, folder, mo
     scores = models.tune_decision_threshold(spark, folder).collect()
     assert were_cut.count(False) == 2
     assert len(scores) == 60 and all((row.probability > 0.5) == row.price_tier for row in scores)
+
+
+def test_the_catalog_is_priced_while_the_models_to_score_it_are_fitted(spark, table, folder, monkeypatch):
+    tables = {
+        "cards": [(1, "Ash", "Banish a card"), (2, "Oak", "Draw one card")],
+        "card_sets": [(1, "Ember")],
+        "card_set_links": [(1, 1, 1), (2, 2, 1), (3, 3, 1)],
+        "slug_rules": [("ember", "Ember", False)],
+        "price_listings": [("ember", name, None, None, None, price) for name, price in (("Ash", "9"), ("Oak", "1"))],
+    }
+    for name, rows in tables.items():
+        table(name, rows).write.parquet(f"{folder}/{name}.parquet")
+    meeting = Barrier(2, timeout=60)
+
+    def meet_at(module, name):
+        job = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given, **named: (meeting.wait(), job(*given, **named))[1])
+
+    meet_at(models, "save_models")
+    meet_at(inputs, "priced_catalog")
+    scores = sorted(models.score_with_saved_models(spark, folder).drop("probability", "margin").collect())
+    assert scores == [(1, 1, 1, 1), (2, 0, 0, 0)]
