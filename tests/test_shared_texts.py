@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 
 from pricelens.functions.text import words
-from pricelens.learning import encoder
+from pricelens.learning import encoder, matrix
 from pricelens.learning.encoder import CategoryCoder, Coders, NumberCoder, TextCoder
+from pricelens.learning.fitting import TrainingSet
+from pricelens.learning.losses import LOSSES
 from pricelens.learning.spec import FeatureSpec
 from pricelens.learning.terms import SPACED, different_texts
 
@@ -58,3 +60,28 @@ def test_scoring_forms_the_terms_of_equal_texts_once(coders, inputs, dense, monk
     points = np.random.default_rng(0).normal(size=(2, coders.size + 1))
     assert coders.margins(inputs, points) == pytest.approx(points @ dense.T, abs=1e-12)
     assert sizes == [len(TEXTS)]
+
+
+@pytest.mark.parametrize("chosen", [[7, 0, 6, 3, 4], [2, 1], [5]])
+def test_a_block_holds_equal_texts_once_and_gives_the_sums_of_all_rows(coders, inputs, dense, chosen):
+    signed, units = np.where(np.arange(N_ROWS) % 4, -0.7, 2.0), np.linspace(1, 3, coders.size + 1)
+    block = matrix.block_of(coders, inputs, pa.array([[]] * N_ROWS, pa.list_(pa.int32())), signed)
+    assert np.count_nonzero(block.features[block.by_run[1]] < 4) == np.count_nonzero(dense[: len(TEXTS), :4])
+    points = np.random.default_rng(0).normal(size=(2, coders.size + 1))
+    for model, point, loss, gradient, _ in zip(LOSSES, points, *matrix.loss_sums([block], list(LOSSES), points)):
+        losses, slopes, _ = LOSSES[model](np.sign(signed) * (dense @ point))
+        assert [loss, *gradient] == pytest.approx([losses @ np.abs(signed), *(slopes * signed @ dense)], abs=1e-9)
+    products = (dense / units).T * np.abs(signed) @ (dense / units)
+    assert matrix._energies([block], units)[0] == pytest.approx(products.diagonal(), abs=1e-9)
+    assert matrix._gram([block], units, np.array(chosen))[0] == pytest.approx(products[chosen][:, chosen], abs=1e-9)
+
+
+def test_scattered_reprints_meet_in_a_block_and_a_common_text_overloads_no_task(spark):
+    text = "if(id % 2 = 0, 'common', 'card' || id % 4000) AS description"
+    rows = spark.range(40_000).selectExpr("id AS row_id", text, "int(id % 7 = 0) AS price_tier")
+    with TrainingSet(rows, FeatureSpec().available_in(rows)) as training:
+        tasks = [list(map(matrix.Block._make, own)) for own in training._matrix.blocks.glom().collect()]
+    sizes = [sum(len(block.signed_weights) for block in blocks) for blocks in tasks]
+    assert sum(sizes) == 40_000 and max(sizes) < 1.3 * np.mean(sizes)
+    # Each row has a cell for the intercept, and each of the 2,001 texts one for its word.
+    assert sum(len(block.by_run[1]) for blocks in tasks for block in blocks) < 40_000 + 2_100
