@@ -234,8 +234,8 @@ class Encoder:
         return lay_out(self._with_rare(rows, cleaned, rare_values)).withColumn("_inputs", F.struct(*cleaned.values()))
 
     def shipped_inputs(self, rows: DataFrame) -> dict[str, Column]:
-        """What the coders read of each column that ``rows`` have and that needs no rare feature."""
-        names = (self.coders.by_column.keys() & rows.columns) - self._rare_fills.keys()
+        """Each of the spec's columns that ``rows`` have and that needs no rare feature, as the coders read it."""
+        names = set(self.spec.columns).intersection(rows.columns) - self._rare_fills.keys()
         return {name: column for name, column in self._cleaned(rows).items() if name in names}
 
     def _cleaned(self, rows: DataFrame) -> dict[str, Column]:
