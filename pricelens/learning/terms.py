@@ -7,15 +7,16 @@ import pyarrow.compute as pc
 # The one field of a struct that holds a text's ``spaced_words``.
 SPACED = "spaced_words"
 _BLANKED = bytes(byte if byte > 127 or chr(byte).isalnum() or chr(byte) == "_" else ord(" ") for byte in range(256))
-# The typographic marks, U+2000 to U+203F, are the characters of three bytes that begin with these two.
-_MARK_PREFIX = b"\xe2\x80"
+# The typographic marks, U+2000 to U+203F and U+2500 to U+26FF, have three bytes and are known by the first two.
+_MARK_LEAD = 0xE2
+_FOLLOWS_IN_MARK = np.isin(np.arange(256), [0x80, *range(0x94, 0x9C)])
 
 
 def _only_words(content: pa.Buffer) -> pa.Buffer:
     """The bytes of ``spaced_words`` in lower case, with blanks for all that belong to no word."""
     codes = np.frombuffer(bytearray(content).translate(_BLANKED.lower()), np.uint8)
-    leads = np.flatnonzero(codes[:-2] == _MARK_PREFIX[0])
-    codes[leads[codes[leads + 1] == _MARK_PREFIX[1], None] + np.arange(3)] = ord(" ")
+    leads = np.flatnonzero(codes[:-2] == _MARK_LEAD)
+    codes[leads[_FOLLOWS_IN_MARK[codes[leads + 1]], None] + np.arange(3)] = ord(" ")
     return pa.py_buffer(codes)
 
 

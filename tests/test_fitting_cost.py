@@ -29,6 +29,16 @@ def test_typeset_ascii_reaches_the_tasks_untouched_and_gives_the_same_words(tabl
     assert [sent[SPACED] for sent in both["sent"].to_pylist()[: len(plain)]] == plain
 
 
+def test_texts_with_bullets_and_stars_reach_the_tasks_untouched_and_give_the_same_words(table):
+    plain = [*(f"{own}Aa{own}BB {own}{own}c{own}" for own in map(chr, range(0x2500, 0x2700))), "● Toll\n" * 50_000]
+    others = [f"● Aa{chr(code)}BB" for code in (0xC9, 0x2460, 0x24B6, 0x24FF, 0x2700, 0x2776, 0x2C00, 0x3500)]
+    rows = table("description string", [(text,) for text in plain + others])
+    both = rows.select(FeatureSpec().words(rows).alias("sent"), words("description").alias("expected")).toArrow()
+    word_lists, places = different_texts(both["sent"].combine_chunks())
+    assert word_lists.take(places).to_pylist() == both["expected"].to_pylist()
+    assert [sent[SPACED] for sent in both["sent"].to_pylist()[: len(plain)]] == plain
+
+
 def test_a_block_takes_under_three_bytes_for_each_term_of_its_texts():
     vocabulary, draw = [f"w{number}" for number in range(1000)], np.random.default_rng(0)
     texts = [" ".join(draw.choice(vocabulary, 100, replace=False)) for _ in range(1000)]
